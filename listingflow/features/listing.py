@@ -25,7 +25,7 @@ SELLER_TEXT_STATS = (
     "user_len_title_sum",
 )
 
-_ALL_PRICE_STATS = (prices.CATEGORY_STATS, prices.COMPOSITE_STATS, prices.SELLER_STATS, prices.IMAGE_CLASS_STATS)
+_ALL_PRICE_STATS = (prices.CATEGORY_STATS, prices.COMPOSITE_STATS, prices.IMAGE_CLASS_STATS, prices.SELLER_STATS)
 _NOT_DERIVED = (*ROW_KEY, "image_top_1", *prices.PRICE_VARIANTS)
 
 

@@ -26,9 +26,6 @@ CHARACTER_CLASSES = {
 # What symbol1_count to symbol13_count count. None stands for every character but the line feed.
 ORNAMENTS = ("↓", "*", "✔", "❀", "➚", "ஜ", None, "!", "?", "  ", "-", ",", "/")
 
-# Stop words become a constant of the plan, which suits a list of filler words and nothing much larger.
-MAX_STOP_WORDS = 20_000
-
 
 def joined_params() -> Column:
     """The three params as one text; a missing middle one leaves two spaces."""
@@ -95,11 +92,3 @@ def word_usage_features(stop_words: Sequence[str]) -> dict[str, Column]:
         "upper_case_word_count": text.count_upper_case_words(_clean("description")),
         "stopword_count": text.count_listed(words, stop_words),
     }
-
-
-def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """Fetch the column ``word`` of a table of stop words."""
-    words = [row.word for row in stop_words.select("word").take(MAX_STOP_WORDS + 1)]
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"a list of stop words may have {MAX_STOP_WORDS} entries at most")
-    return words

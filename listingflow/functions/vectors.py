@@ -21,6 +21,11 @@ def feature_array(columns: Sequence[str], missing: float) -> Column:
     return F.array(*(F.expr(f"coalesce(double(`{column}`), {missing}D)") for column in columns))
 
 
+def vector_metadata(size: int) -> dict:
+    """Column metadata that tells MLlib the length of a vector, which it would otherwise run a job to find."""
+    return {"ml_attr": {"num_attrs": size}}
+
+
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Build an MLlib sparse vector from rising ``indices`` and their ``values``.
 

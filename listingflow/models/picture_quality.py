@@ -14,7 +14,7 @@ from listingflow.functions.paths import file_key
 from listingflow.operators.images import INPUT_SIDE, PictureModel, picture_scores, scale_input
 from listingflow.operators.joins import Lookup
 from listingflow.runtime import core_count, spread
-from listingflow.sources.files import exists
+from listingflow.sources.files import exists, matching_names, read_bytes
 
 SCORE_SCHEMA = "file_path string, file_key string, scores array<double>, model_name string"
 GRID_SIDE = 7
@@ -74,6 +74,14 @@ class OnnxModel:
         return self._session.run(None, inputs)[0]
 
 
+def load_onnx_models(spark: SparkSession, folder: str) -> dict[str, OnnxModel]:
+    """Read every ``<name>.onnx`` in a folder. The format limits a network to 2 GB."""
+    file_names = matching_names(spark, f"{folder}/*.onnx")
+    if not file_names:
+        raise FileNotFoundError(f"no .onnx network in {folder}")
+    return {name.removesuffix(".onnx"): OnnxModel(spark, read_bytes(spark, f"{folder}/{name}")) for name in file_names}
+
+
 def score_and_store(
     pictures: DataFrame, models: Mapping[str, PictureModel], path: str, files_per_save: int | None = None
 ) -> DataFrame:

@@ -1,0 +1,85 @@
+"""Features of a text that depend on the order of its words.
+
+A recurrent layer reads the word vectors in both directions, convolutions of three widths slide over its
+states, and their outputs are pooled by mean and maximum. These layers keep their seeded random weights, as
+in an echo state network (Jaeger, 2001; Wieting and Kiela, 2019). Only the model on top is trained, so the
+corpus is read once and needs no backward pass.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from listingflow.operators.pooling import to_lists, to_matrix
+
+_TEXTS_PER_CHUNK = 128
+# Below 1, so that a state forgets distant words and cannot blow up.
+_RECURRENT_GAIN = 0.5
+
+
+@dataclass(frozen=True)
+class SequenceReader:
+    """The sizes of the layers."""
+
+    units: int = 64
+    filters: int = 64
+    kernel_sizes: tuple[int, ...] = (3, 4, 5)
+    seed: int = 42
+
+    @property
+    def width(self) -> int:
+        """The number of features per text: two pools of the states and of every convolution."""
+        return 2 * (2 * self.units + self.filters * len(self.kernel_sizes))
+
+    def features(self, word_ids: str, vectors: DataFrame, id_limit: int, vector_width: int) -> Column:
+        """Read left-padded id sequences; ``vectors`` has word_id and embedding, and any other id stands for zeros.
+
+        The executors get one row of 2 × ``units`` numbers per id below ``id_limit``.
+        """
+        random = np.random.default_rng(self.seed)
+
+        def weights(*shape: int) -> np.ndarray:
+            return random.standard_normal(shape, np.float32) / np.float32(np.prod(shape[:-1]) ** 0.5)
+
+        known = vectors.where(F.col("word_id") < id_limit).toArrow()
+        projected = to_matrix(known["embedding"], vector_width) @ weights(vector_width, 2 * self.units)
+        inputs = np.zeros((known["word_id"].to_numpy().max(initial=0) + 2, 2 * self.units), np.float32)
+        inputs[known["word_id"].to_numpy()] = projected / projected.std() if projected.any() else 0
+        recurrence = _RECURRENT_GAIN * np.linalg.qr(weights(self.units, self.units)).Q
+        kernels = [weights(size, 2 * self.units, self.filters) for size in self.kernel_sizes]
+        layers = vectors.sparkSession.sparkContext.broadcast((inputs, recurrence, kernels))
+
+        @F.arrow_udf("array<double>")
+        def read(sequences: pa.Array) -> pa.Array:
+            ids = to_matrix(sequences, len(sequences[0]))
+            lengths = np.count_nonzero(ids, axis=1)
+            features = np.empty((len(ids), self.width))
+            # Texts of like length go together, so that little of the padding is computed on.
+            for chunk in np.array_split(lengths.argsort(), -(-len(ids) // _TEXTS_PER_CHUNK)):
+                features[chunk] = _read_chunk(ids[chunk, -max(1, lengths[chunk].max()) :], *layers.value)
+            return to_lists(features)
+
+        return read(word_ids)
+
+
+def _read_chunk(ids: np.ndarray, inputs: np.ndarray, recurrence: np.ndarray, kernels: list[np.ndarray]) -> np.ndarray:
+    """The pooled layers of some texts. Padding has state 0 and is not pooled, so its amount does not matter."""
+    is_word = (ids.T > 0)[:, :, None]
+    states = inputs.take(ids.T, axis=0, mode="clip")
+    steps, units = len(states), len(recurrence)
+    for direction, order in ((states[:, :, :units], range(steps)), (states[:, :, units:], reversed(range(steps)))):
+        state = np.zeros_like(direction[0])
+        for step in order:
+            direction[step] = state = np.tanh(direction[step] + state @ recurrence) * is_word[step]
+
+    layers = [states]
+    for kernel in kernels:
+        padded = np.pad(states, [(0, len(kernel) - 1), (0, 0), (0, 0)])
+        layers.append(np.maximum(sum(padded[k : k + steps] @ tap for k, tap in enumerate(kernel)), 0) * is_word)
+    outputs = np.concatenate(layers, axis=2)
+    return np.hstack([outputs.sum(axis=0) / np.maximum(is_word.sum(axis=0), 1), outputs.max(axis=0, initial=0)])

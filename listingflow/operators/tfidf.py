@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions.tokens import ngrams
-from listingflow.functions.vectors import array_literal, sparse_entries, sparse_vector
+from listingflow.functions.vectors import array_literal, sparse_entries, sparse_vector, vector_metadata
 from listingflow.operators.combine import stack
 from listingflow.operators.joins import Lookup
 from listingflow.runtime import spread
@@ -121,7 +121,7 @@ class Tfidf:
         gathered = gathered.agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.array(*lengths).alias("lengths"))
         values = F.transform("entries", lambda e: e["weight"] / F.get("lengths", e["field_no"]))
         vector = sparse_vector(self.width, F.col("entries.column_no"), values)
-        return gathered.select(*carried, vector.alias(output, metadata={"ml_attr": {"num_attrs": self.width}}))
+        return gathered.select(*carried, vector.alias(output, metadata=vector_metadata(self.width)))
 
     def entries(self, vectors: DataFrame, vector: str = "features") -> DataFrame:
         """Spell vectors out as one row per stored entry, with its field, term, column_no and weight."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from listingflow.features.pictures import keypoints_per_ad, keypoints_per_file, side_features
 from listingflow.functions.numeric import confident_class
 from listingflow.functions.paths import file_key, folder_name
-from listingflow.models.picture_quality import load_grid_models, score_and_store
+from listingflow.models.picture_quality import load_grid_models, load_onnx_models, score_and_store
 from listingflow.operators.images import PictureModel, model_inputs, picture_shape
 from listingflow.runtime import spread
 from listingflow.schema import IMAGE_SCORES, MODEL_SPLITS
@@ -81,6 +81,15 @@ def image_quality_scores(
     return score_and_store(read_picture_table(spark, data_dir), stored_models, path)
 
 
+def image_quality_deep_networks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, networks_dir: str | None = None
+) -> DataFrame:
+    """Grade every picture with each ONNX network in ``networks_dir``, by default the data folder's 'networks'."""
+    networks = load_onnx_models(spark, networks_dir or f"{data_dir}/networks")
+    path = JobOutput(spark, output_dir).path("quality_scores")
+    return score_and_store(read_picture_table(spark, data_dir), networks, path)
+
+
 def score_picture_files(
     spark: SparkSession,
     models: Mapping[str, PictureModel],

@@ -16,10 +16,7 @@ from listingflow.operators.metrics import area_under_curve, correlation_matrix,
 from listingflow.runtime import map_concurrently, materialize
 from listingflow.schema import LABEL
 from listingflow.sources.outputs import JobOutput
-from listingflow.sources.tables import read_table
-
-# The file that lists the ads to hand in.
-TEMPLATE = "template"
+from listingflow.sources.tables import TEMPLATE, read_table
 
 # The standing blends, as files and their weights.
 QUARTER_EACH = {"test_1": 0.25, "test_2": 0.25, "test_3": 0.25, "test_4": 0.25}
@@ -41,11 +38,6 @@ def _labelled_lines(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     return lines.join(read_table(spark, data_dir, "ads_train").select("item_id", LABEL), "item_id", how)
 
 
-def read_template(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item_ids to hand in."""
-    return _side_by_side(spark, data_dir, TEMPLATE, {})
-
-
 def _publish_blend(output: JobOutput, name: str, blended: DataFrame, column: str) -> None:
     output.csv(name, blended.select("item_id", F.col(column).alias(LABEL)))
     output.report(name, mean_prediction=blended.agg(F.avg(column)).first()[0])

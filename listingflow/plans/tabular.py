@@ -16,12 +16,7 @@ from listingflow.operators.impute import FILL_LEVEL, fill_with_means
 from listingflow.runtime import materialize, spread
 from listingflow.schema import AD_KEY, MODEL_SPLITS, ROW_KEY, SPLITS
 from listingflow.sources.outputs import JobOutput
-from listingflow.sources.tables import read_ads, read_table
-
-
-def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop words of a data folder."""
-    return wording.stop_word_list(read_table(spark, data_dir, "stop_words"))
+from listingflow.sources.tables import read_ads, read_stop_words
 
 
 def _per_row(ads: DataFrame, features: Mapping[str, Column]) -> DataFrame:

@@ -45,8 +45,13 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.write(json.dumps(document, indent=2).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a file written by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file whole."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a file written by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))

@@ -11,6 +11,11 @@ from listingflow.operators.combine import stack
 from listingflow.runtime import map_concurrently
 from listingflow.schema import ACTIVE_SPLITS, SPLITS
 
+# The prediction file that lists the ads to hand in.
+TEMPLATE = "template"
+# Stop words become a constant of the plan, which suits a list of filler words and nothing much larger.
+MAX_STOP_WORDS = 20_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return the path of a table, which may be one file or a folder of files."""
@@ -50,3 +55,17 @@ def split_rank() -> Column:
 def read_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pretrained vectors, as word and embedding."""
     return read_table(spark, data_dir, "word_vectors").select("word", "embedding")
+
+
+def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+    """The lower-case filler words of the language."""
+    words = [row.word for row in read_table(spark, data_dir, "stop_words").take(MAX_STOP_WORDS + 1)]
+    if len(words) > MAX_STOP_WORDS:
+        raise ValueError(f"a list of stop words may have {MAX_STOP_WORDS} entries at most")
+    return words
+
+
+def read_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item_ids to hand in."""
+    lines = read_table(spark, data_dir, "prediction_files")
+    return lines.where(F.col("file_name") == TEMPLATE).select("item_id").distinct()
