@@ -43,16 +43,26 @@ def awkward_dir(tiny_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(spark):
-    """Make operators take the paths meant for huge tables: no lookup is broadcast and medians are narrowed."""
-    settings = {BROADCAST_SETTING: "-1", MAX_LEVELS_SETTING: "4"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def configure(spark):
+    """Give Spark settings that the session leaves at their default a value for one test."""
+    changed = []
+
+    def apply(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield apply
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def as_if_huge(configure):
+    """Make operators take the paths meant for huge tables: no lookup is broadcast and medians are narrowed."""
+    configure({BROADCAST_SETTING: "-1", MAX_LEVELS_SETTING: "4"})
+
+
 @pytest.fixture(params=["small", "huge"])
 def at_any_size(request):
     """Run a test on the paths for small tables and again on those for huge ones."""
