@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from listingflow.features import prices, wording
 from listingflow.functions.numeric import null_flag
+from listingflow.functions.vectors import pack_numbers
 from listingflow.operators.combine import keep_first, with_copy_count
 from listingflow.operators.joins import Lookup
-from listingflow.runtime import materialize, spread
+from listingflow.runtime import materialize_columns, run_concurrently, spread
 from listingflow.schema import CATEGORIES, PARAMS, ROW_KEY
 from listingflow.sources.tables import split_rank
 
 REPOSTS = "duplicated_item_id"
 # Rows that agree in these columns are copies of one ad; the same item at another price is a new one.
-COPY_KEY = ("user_id", "item_id", "price")
+COPY_KEY = ("item_id", "user_id", "price")
 SELLER_TEXT_STATS = (
     "user_len_description_mean",
     "user_len_title_mean",
@@ -25,6 +26,7 @@ SELLER_TEXT_STATS = (
     "user_len_title_sum",
 )
 
+_LENGTHS = ("len_description", "len_title")
 _ALL_PRICE_STATS = (prices.CATEGORY_STATS, prices.COMPOSITE_STATS, prices.IMAGE_CLASS_STATS, prices.SELLER_STATS)
 _NOT_DERIVED = (*ROW_KEY, "image_top_1", *prices.PRICE_VARIANTS)
 
@@ -48,11 +50,11 @@ def flag_features() -> dict[str, Column]:
     }
 
 
-def with_seller_text_stats(ads: DataFrame) -> DataFrame:
-    """Add the seller's mean and sum of len_description and len_title."""
-    totals = [aggregate(length) for aggregate in (F.avg, F.sum) for length in ("len_description", "len_title")]
+def seller_text_stats(ads: DataFrame) -> Lookup:
+    """Per user_id, the mean and sum of len_description and len_title."""
+    totals = [aggregate(length) for aggregate in (F.avg, F.sum) for length in _LENGTHS]
     sellers = ads.groupBy("user_id").agg(*totals).toDF("user_id", *SELLER_TEXT_STATS)
-    return Lookup.of(sellers).attach(ads, ["user_id"])
+    return Lookup.of(sellers)
 
 
 def listing_features(ads: DataFrame, stop_words: Sequence[str], log_price: bool = True) -> DataFrame:
@@ -69,17 +71,19 @@ def listing_features(ads: DataFrame, stop_words: Sequence[str], log_price: bool
         **wording.ornament_features(),
         **wording.word_usage_features(stop_words),
     }
-    measured = with_repost_count(wording.with_clean_texts(spread(ads)).withColumns(per_row))
     inputs = [*ROW_KEY, *CATEGORIES, "user_id", "activation_date", "price", "image_top_1"]
-    base = materialize(first_copies(measured.select(*inputs, REPOSTS, *per_row)))
+    measured = wording.with_clean_texts(spread(ads)).withColumns(per_row).select(*inputs, "description", *per_row)
+    measured, unpacked = pack_numbers(measured, [name for name in per_row if name not in _LENGTHS], "own")
+    base = materialize_columns(first_copies(with_repost_count(measured).drop("description")))
 
     price = F.log1p("filled_price") if log_price else F.col("filled_price")
     priced = prices.with_price_variants(prices.with_filled_price(base).withColumn(prices.PRICE_VALUE, price))
-    grouped = prices.with_price_stats(with_seller_text_stats(priced), *_ALL_PRICE_STATS)
-    group_columns = [column for family in _ALL_PRICE_STATS for column in family.columns]
-    return grouped.withColumn("image_top_1", prices.image_class()).select(
-        *_NOT_DERIVED, REPOSTS, *per_row, *group_columns, *SELLER_TEXT_STATS
+    grouped, sellers = run_concurrently(
+        ads.sparkSession, lambda: prices.with_price_stats(priced, *_ALL_PRICE_STATS), lambda: seller_text_stats(base)
     )
+    group_columns = [column for family in _ALL_PRICE_STATS for column in family.columns]
+    complete = sellers.attach(grouped, ["user_id"]).withColumns({"image_top_1": prices.image_class(), **unpacked})
+    return complete.select(*_NOT_DERIVED, REPOSTS, *per_row, *group_columns, *SELLER_TEXT_STATS)
 
 
 def derived_columns(features: DataFrame) -> list[str]:

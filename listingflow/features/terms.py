@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from listingflow.features.wording import NO_TEXT
 from listingflow.functions.text import clean_text, join_texts, text_or
 from listingflow.functions.tokens import social_tokens, word_tokens
-from listingflow.operators.tfidf import TextField, Tfidf, tokenized
+from listingflow.operators.tfidf import TextField, Tfidf
+from listingflow.runtime import spread
 from listingflow.schema import AD_KEY, PARAMS
 from listingflow.sources.tables import in_split
 
@@ -23,19 +24,14 @@ class TermRecipe:
     sublinear: bool = False
     smooth: bool = True
 
-    def documents(self, ads: DataFrame, keys: Sequence[str] = AD_KEY, keep: Sequence[str] = ()) -> DataFrame:
-        """Tokenize ads, keeping ``keys`` and ``keep``."""
-        return tokenized(ads, keys, keep, **{field.name: tokens() for field, tokens in self.fields.items()})
-
-    def fit(self, ads: DataFrame) -> Tfidf:
-        """Fit the vocabulary on the train ads alone."""
-        train = self.documents(ads.where(in_split("train")), ["row_no"])
-        return Tfidf.fit(train, ["row_no"], list(self.fields), self.sublinear, self.smooth)
+    def documents(self, ads: DataFrame, keep: Sequence[str] = AD_KEY) -> DataFrame:
+        """The ``keep`` columns of the ads, and the tokens of each field."""
+        return spread(ads).select(*keep, *(tokens().alias(field.name) for field, tokens in self.fields.items()))
 
     def fit_transform(self, ads: DataFrame, keep: Sequence[str] = ()) -> tuple[Tfidf, DataFrame]:
-        """Fit on the train ads, and give every ad its vector in ``features``."""
-        tfidf = self.fit(ads)
-        return tfidf, tfidf.transform(self.documents(ads, keep=keep))
+        """Fit on the train ads alone, and give every ad its key, the ``keep`` columns and its ``features``."""
+        tfidf = Tfidf.fit(self.documents(ads.where(in_split("train"))), list(self.fields), self.sublinear, self.smooth)
+        return tfidf, tfidf.transform(self.documents(ads, [*AD_KEY, *keep]))
 
 
 # The input of the stored text model and of the single linear fits.

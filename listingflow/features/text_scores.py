@@ -9,7 +9,7 @@ from listingflow.features.terms import ALL_FIELD_TERMS, DESCRIPTION_TERMS
 from listingflow.features.validation import STACKING_FOLDS, fold_of
 from listingflow.models.linear import Huber, Lasso, Ridge, WeakRidge
 from listingflow.models.stacking import FOLD, out_of_fold
-from listingflow.models.stored import StoredModel, linear_term_scores
+from listingflow.models.stored import StoredModel, linear_term_score
 from listingflow.runtime import materialize_for_passes
 from listingflow.schema import AD_KEY, LABEL
 
@@ -18,9 +18,8 @@ TEXT_MODELS = {"ridge": Ridge(), "sgd": WeakRidge(), "lasso": Lasso(), "huber":
 
 def transfer_scores(ads: DataFrame, model_weights: DataFrame, model_name: str = "text_linear") -> DataFrame:
     """A stored linear model's ``score`` of each description, and ``log_score``, which is ln(1 + score)."""
-    tfidf = DESCRIPTION_TERMS.fit(ads)
-    weights = tfidf.weights(DESCRIPTION_TERMS.documents(ads))
-    scores = linear_term_scores(StoredModel(model_weights, model_name), weights, tfidf.vocabulary.rows, AD_KEY)
+    tfidf, vectors = DESCRIPTION_TERMS.fit_transform(ads)
+    scores = vectors.select(*AD_KEY, linear_term_score(StoredModel(model_weights, model_name), tfidf).alias("score"))
     return scores.withColumn("log_score", F.log1p("score"))
 
 

@@ -33,14 +33,15 @@ def joined_params() -> Column:
 
 
 def with_clean_texts(ads: DataFrame) -> DataFrame:
-    """Add clean_description, clean_title and clean_params, none of them null."""
-    return ads.withColumns(
+    """Add ``clean_<field>``, which is never null, and its ``marks_<field>`` for description, title and params."""
+    cleaned = ads.withColumns(
         {
             "clean_description": text.clean_text("description", NO_TEXT),
             "clean_title": text.text_or("title"),
             "clean_params": joined_params(),
         }
     )
+    return cleaned.withColumns({f"marks_{field}": text.marks_of(_clean(field)) for field in FIELDS})
 
 
 def _clean(field: str) -> Column:
@@ -64,7 +65,7 @@ def length_features() -> dict[str, Column]:
 def character_features() -> dict[str, Column]:
     """Digits, punctuation, unusual symbols and capitals per text, and the description's share of capitals."""
     counts = {
-        f"{name}_{field}": text.count_class(_clean(field), characters)
+        f"{name}_{field}": text.count_class(F.col(f"marks_{field}"), characters)
         for field in FIELDS
         for name, characters in CHARACTER_CLASSES.items()
     }
@@ -79,7 +80,7 @@ def ornament_features() -> dict[str, Column]:
     def count(ornament: str | None) -> Column:
         if ornament is None:
             return F.length(description) - text.count_literal(description, "\n")
-        return text.count_literal(description, ornament)
+        return text.count_literal(description if ornament.isspace() else F.col("marks_description"), ornament)
 
     return {f"symbol{number}_count": count(ornament) for number, ornament in enumerate(ORNAMENTS, 1)}
 

@@ -40,13 +40,13 @@ def fit_word_index(ads: DataFrame, scope: str = "all", tokenizer: Tokenizer = wo
         raise ValueError(f"the word index is fitted on one of {INDEX_SCOPES}, not on {scope!r}")
     fitted_on = ads.where(in_split("train")) if scope == "train" else ads
     order = ["split_rank", "row_no"]
-    docs = spread(fitted_on.withColumn("split_rank", split_rank()), *order)
+    docs = spread(fitted_on).withColumn("split_rank", split_rank())
     return WordIndex.fit(docs.withColumn("words", tokenizer(text_or("description", NO_TEXT))), "words", order)
 
 
 def description_sequences(ads: DataFrame, index: WordIndex, tokenizer: Tokenizer = word_sequence) -> DataFrame:
     """Replace the description by its padded ``word_ids``; the other columns are carried along."""
-    docs = spread(ads, *AD_KEY).withColumn("description", tokenizer(text_or("description", NO_TEXT)))
+    docs = spread(ads, "item_id").withColumn("description", tokenizer(text_or("description", NO_TEXT)))
     return index.sequences(docs, "description", WORD_ID_LIMIT, SEQUENCE_LENGTH)
 
 

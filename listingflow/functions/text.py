@@ -14,11 +14,12 @@ WHITE_SPACE = r"\t-\r\x85\p{Z}"
 CLEANUP = (("/\n", " "), ("\N{NO-BREAK SPACE}", " "), (".", ". "), (",", ", "))
 
 # The character classes that ads are measured by. A symbol is whatever is neither one of the other three
-# nor ordinary running text; the capital Ё lies outside А-Я and therefore counts as a symbol.
+# nor running text, a line feed or a slash; the capital Ё lies outside А-Я and therefore counts as a symbol.
 DIGITS = "0-9"
 PUNCTUATION = r""".,!?"'():;\-"""
 CAPITALS = "A-ZА-Я"
-SYMBOLS = rf"^а-яёa-z \n/{DIGITS}{PUNCTUATION}{CAPITALS}"
+RUNNING_TEXT = "а-яёa-z "
+SYMBOLS = rf"^{RUNNING_TEXT}\n/{DIGITS}{PUNCTUATION}{CAPITALS}"
 
 
 def text_or(text: Column | str, null_text: str = "") -> Column:
@@ -51,6 +52,11 @@ def split_on_space(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
 
 
+def marks_of(text: Column) -> Column:
+    """Drop small letters and spaces. Counting anything else in the little that is left is much faster."""
+    return F.regexp_replace(text, f"[{RUNNING_TEXT}]+", "")
+
+
 def count_class(text: Column, characters: str) -> Column:
     """Count the characters of a regular-expression class, given without its brackets."""
     return F.regexp_count(text, F.lit(f"[{characters}]"))

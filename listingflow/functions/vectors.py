@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,17 @@ def feature_array(columns: Sequence[str], missing: float) -> Column:
     return F.array(*(F.expr(f"coalesce(double(`{column}`), {missing}D)") for column in columns))
 
 
+def pack_numbers(rows: DataFrame, columns: Sequence[str], name: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Replace numeric columns by one array of doubles; return the expressions that restore them as well.
+
+    Spark generates no whole-stage code for rows of over a hundred fields, and then copies every field at
+    every join. Columns that are only carried through many joins are therefore far cheaper as one array.
+    """
+    packed = rows.withColumn(name, F.expr(f"array({', '.join(f'double(`{c}`)' for c in columns)})"))
+    types = dict(rows.dtypes)
+    return packed.drop(*columns), {c: F.expr(f"cast({name}[{k}] AS {types[c]})") for k, c in enumerate(columns)}
+
+
 def vector_metadata(size: int) -> dict:
     """Column metadata that tells MLlib the length of a vector, which it would otherwise run a job to find."""
     return {"ml_attr": {"num_attrs": size}}
@@ -39,6 +50,11 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
 
 
 def sparse_entries(vector: str) -> Column:
-    """List the stored entries of a sparse vector as (column_no, weight) structs."""
+    """List the entries of a mostly empty vector as (column_no, weight) structs.
+
+    MLlib stores a vector densely whenever that is shorter; the zeros of such a vector are left out.
+    """
     parts = F.unwrap_udt(vector)
-    return F.arrays_zip(parts["indices"], parts["values"]).cast("array<struct<column_no:int,weight:double>>")
+    numbered = F.transform(parts["values"], lambda weight, k: F.struct(k.alias("column_no"), weight.alias("weight")))
+    stored = F.arrays_zip(parts["indices"].alias("column_no"), parts["values"].alias("weight"))
+    return F.coalesce(stored, F.filter(numbered, lambda entry: entry["weight"] != 0))

@@ -134,13 +134,11 @@ class Boosting:
         return Trees.of_forest(forest.fit(fit_rows), features, self.learning_rate)
 
     def _promising_terms(self, fit_rows: DataFrame) -> list[int]:
-        """The terms whose rows, set apart, would lower the squared error most; those with enough rows first."""
+        """Of the terms with enough rows for a leaf, those whose rows, set apart, would lower the error most."""
         by_term = fit_rows.select("residual", F.inline(sparse_entries("terms"))).groupBy("column_no")
-        gains = by_term.agg(
-            (F.count("*") * self.row_share >= self.min_leaf_rows).alias("fills_a_leaf"),
-            (F.pow(F.sum("residual"), 2) / F.count("*")).alias("gain"),
-        )
-        best = gains.orderBy(F.desc("fills_a_leaf"), F.desc("gain"), "column_no").take(self.terms_per_stage)
+        gains = by_term.agg(F.expr("count(*) AS size"), F.expr("pow(sum(residual), 2) / count(*) AS gain"))
+        usable = gains.where(F.col("size") * self.row_share >= self.min_leaf_rows)
+        best = usable.orderBy(F.desc("gain"), "column_no").take(self.terms_per_stage)
         return sorted(row.column_no for row in best) or [0]
 
 
@@ -149,9 +147,7 @@ def _no_values(element_type: str) -> Column:
 
 
 def _sparse_part(rows: DataFrame) -> Column:
-    if "terms" in rows.columns:
-        return F.unwrap_udt("terms")
-    return F.struct(_no_values("int").alias("indices"), _no_values("double").alias("values"))
+    return sparse_entries("terms") if "terms" in rows.columns else _no_values("struct<column_no:int,weight:double>")
 
 
 def _apply_stage(state: DataFrame, stage: Trees) -> tuple[DataFrame, list[float]]:

@@ -107,7 +107,7 @@ def score_and_store(
         if finished:
             due = F.coalesce(F.array_except("due", "scored_by"), "due")
             batch = finished.attach(batch, ["file_path"]).withColumn("due", due).where(F.size("due") > 0)
-        scored = spread(batch).withColumn("by_model", picture_scores("content", models))
+        scored = spread(batch, "file_path").withColumn("by_model", picture_scores("content", models))
         scored.withColumn("model_name", F.explode("due")).select(
             "file_path",
             file_key("file_path").alias("file_key"),

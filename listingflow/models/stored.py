@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.numeric import add_up, logistic
+from listingflow.functions.vectors import array_literal, sparse_entries
 from listingflow.operators.joins import Lookup
+from listingflow.operators.tfidf import Tfidf
 
 
 class StoredModel:
@@ -30,19 +32,18 @@ class StoredModel:
         return [found[name] for name in input_names]
 
 
-def linear_term_scores(model: StoredModel, term_weights: DataFrame, vocabulary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Score documents with a model that has a weight per term; terms it lacks add nothing.
+def linear_term_score(model: StoredModel, tfidf: Tfidf, vector: str = "features") -> Column:
+    """The output of a model with a weight per term for a vector of ``tfidf``; terms it lacks add nothing.
 
-    ``term_weights`` has the unscaled weight per document and column_no, and ``vocabulary`` names the terms.
-    Each document is scaled to length 1 within the same aggregation.
+    Only the weights of the vocabulary's terms are fetched, so their number is bounded.
     """
     [[bias]] = model.constants("bias")
-    stored = model.rows.where(F.col("input_name") == "term")
-    stored = stored.select(F.col("feature").alias("term"), F.col("weights")[0].alias("coefficient"))
-    coefficients = Lookup.of(vocabulary.join(stored, "term").select("column_no", "coefficient"))
-    product = F.expr("sum(weight * coefficient) / sqrt(sum(weight * weight))")
-    per_doc = coefficients.attach(term_weights, ["column_no"]).groupBy(*keys)
-    return per_doc.agg((bias + F.coalesce(product, F.lit(0.0))).alias("score"))
+    stored = model.rows.where(F.col("input_name") == "term").withColumnRenamed("feature", "term")
+    known = dict(tfidf.vocabulary.join(stored, "term").select("column_no", F.col("weights")[0]).collect())
+    coefficients = array_literal((known.get(column, 0.0) for column in range(tfidf.width)), "double")
+    return F.aggregate(
+        sparse_entries(vector), F.lit(bias), lambda total, e: total + e["weight"] * F.get(coefficients, e["column_no"])
+    )
 
 
 def network_predictions(

@@ -76,7 +76,7 @@ class Trees:
     def running_sums(self, spark: SparkSession, dense: Column, sparse: Column, last: int) -> Column:
         """An array with a row's summed output after each of the ``last`` trees.
 
-        ``dense`` is an array of features. ``sparse`` is a struct of ``indices`` and ``values``, whose
+        ``dense`` is an array of features. ``sparse`` is an array of (column_no, weight), whose
         features are numbered on from there.
         """
         shared = spark.sparkContext.broadcast(self.nodes)
@@ -108,9 +108,9 @@ def _gather(dense: pa.Array, sparse: pa.Array, features: np.ndarray) -> np.ndarr
     is_dense = (features >= 0) & (features < values.shape[1])
     matrix[:, is_dense] = values[:, features[is_dense]]
 
-    indices = sparse.field("indices")
-    stored = np.asarray(indices.flatten()) + values.shape[1]
-    owners = np.repeat(np.arange(len(dense)), np.asarray(indices.value_lengths()))
+    column_nos, weights = map(np.asarray, sparse.flatten().flatten())
+    stored = column_nos + values.shape[1]
+    owners = np.repeat(np.arange(len(dense)), np.asarray(sparse.value_lengths()))
     wanted = np.isin(stored, features)
-    matrix[owners[wanted], features.searchsorted(stored[wanted])] = np.asarray(sparse.field("values").flatten())[wanted]
+    matrix[owners[wanted], features.searchsorted(stored[wanted])] = weights[wanted]
     return matrix

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from listingflow.operators.joins import Lookup
 from listingflow.operators.pooling import pool_vectors, to_lists, to_matrix
+from listingflow.operators.tfidf import term_counts
 from listingflow.runtime import core_count, materialize, run_concurrently
 
 # What one tile may hold: entries of the matrix, and numbers of the vectors that it multiplies.
@@ -50,7 +51,7 @@ class VectorTraining:
         exactly if it does not occur. New words get the stored words' mean length, or else length 1.
         """
         spark = sentences.sparkSession
-        counts = sentences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("word_count"))
+        counts = term_counts(sentences, "words").select("term", "total_count").toDF("word", "word_count")
         if stored is None:
             words = counts.withColumn("old", F.lit(None).cast("array<float>"))
         else:
@@ -121,7 +122,7 @@ def _associations(pairs: DataFrame, words: DataFrame) -> DataFrame:
     pair_total = pairs.agg(F.sum("count")).first()[0] or 1
     word_total = words.agg(F.sum("word_count")).first()[0] or 1
     for side in ("low", "high"):
-        pairs = frequencies.part(lambda t, side=side: t.toDF(side, f"{side}_count")).attach(pairs, [side], "inner")
+        pairs = frequencies.renamed(side, f"{side}_count").attach(pairs, [side], "inner")
     by_chance = 2 * pair_total * (F.col("low_count") / word_total) * (F.col("high_count") / word_total)
     related = pairs.withColumn("weight", F.log(F.col("count") / by_chance).cast("float")).where("weight > 0")
     return related.select(F.expr("stack(2, low, high, high, low)").alias("id", "neighbour"), "weight")

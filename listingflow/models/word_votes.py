@@ -72,10 +72,10 @@ class WordVotes:
         )
 
     def save(self, path: str) -> None:
-        """Store the model as a Parquet table."""
-        self.votes.rows.write.parquet(path, mode="overwrite")
+        """Store the model under ``path``."""
+        self.votes.rows.write.parquet(f"{path}/votes", mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordVotes:
         """Read a stored model."""
-        return cls(Lookup.of_stored(spark.read.parquet(path)))
+        return cls(Lookup.of_stored(spark.read.parquet(f"{path}/votes")))

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.numeric import logistic
 from listingflow.functions.vectors import array_literal
-from listingflow.operators.joins import Lookup
+from listingflow.operators.joins import Lookup, look_up_each
 from listingflow.operators.metrics import fold_summary
 from listingflow.operators.ordering import BLOCK, POSITION, rank_rows, with_earlier_totals, with_order_blocks
-from listingflow.runtime import spread
 from listingflow.sources.files import read_json, write_json
 
 COLUMN, VALUE = CATEGORY = ("column_name", "category_value")
@@ -41,14 +40,8 @@ def _known_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[st
 
 def _with_codes(rows: DataFrame, codes: Lookup, columns: Sequence[str], unseen: Column) -> DataFrame:
     """Look up each column in a table of (column_name, category_value, code)."""
-
-    def codes_of(column: str, name: str) -> Lookup:
-        return codes.part(lambda t: t.where(F.col(COLUMN) == column).select(VALUE, F.col("code").alias(name)))
-
     names = code_columns(columns)
-    result = rows
-    for column, name in zip(columns, names):
-        result = codes_of(column, name).attach(result.withColumn(VALUE, F.col(column).cast("string")), [VALUE])
+    result = look_up_each(rows, {n: (F.col(c).cast("string"), codes.part(COLUMN, c)) for c, n in zip(columns, names)})
     return result.select(*rows.columns, *(F.coalesce(name, unseen).alias(name) for name in names))
 
 
@@ -129,7 +122,7 @@ def fit_target_encoder(
 ) -> CategoryEncoder:
     """Encode each value by its smoothed mean label in ``rows``; unseen values get the overall mean."""
     prior = _mean_label(rows, label)
-    codes = label_statistics(rows, columns, label).withColumn("code", target_code(prior, setting))
+    codes = label_statistics(rows, columns, label).select(*CATEGORY, target_code(prior, setting).alias("code"))
     return CategoryEncoder(columns, Lookup.of(codes), prior)
 
 
@@ -148,6 +141,15 @@ def target_code_grid(
     return _under_each(stats, settings).select(*CATEGORY, "leaf", "smoothing", "n", "label_mean", "prior", "code")
 
 
+def encoder_from_grid(grid: DataFrame, columns: Sequence[str], setting: Smoothing) -> CategoryEncoder:
+    """The encoder for one setting of a stored :func:`target_code_grid`; only that setting's files are read."""
+    rows = grid.where((F.col("leaf") == setting.leaf) & (F.col("smoothing") == setting.smoothing))
+    first = rows.select("prior").first()
+    if first is None:
+        raise ValueError(f"the grid has no codes for {setting}")
+    return CategoryEncoder(columns, Lookup.of_stored(rows.select(*CATEGORY, "code")), first.prior)
+
+
 def _priors_outside(rows: DataFrame, label: str, fold: str, folds: int) -> Column:
     """A constant array with the mean label outside each fold."""
     means = rows.agg(*(F.avg(F.when(F.col(fold) != k, F.col(label))) for k in range(folds))).first()
@@ -207,7 +209,7 @@ def expanding_mean_codes(
     Rows are shuffled by their block of the order, and everything after that stays inside the block.
     """
     narrow = with_order_blocks(rows.select(*dict.fromkeys([*keep, order, label, *columns])), order)
-    long = long_categories(spread(narrow, BLOCK), columns, list(dict.fromkeys([BLOCK, *keep, order, label])))
+    long = long_categories(narrow.repartition(BLOCK), columns, list(dict.fromkeys([BLOCK, *keep, order, label])))
     earlier = with_earlier_totals(long, CATEGORY, order, {"_sum": F.col(label), "_count": F.lit(1)})
     code = F.when(F.isnotnull(VALUE), F.try_divide("_sum", "_count"))
     prior = F.lit(_mean_label(rows, label))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.operators.joins import Lookup
+from listingflow.operators.joins import Lookup, look_up_each
 from listingflow.operators.medians import LEVEL, WEIGHT, clamp_large_groups, counted_median, has_many_levels
 
 SUMMARY = ("mean", "median", "max", "sum")
@@ -36,52 +36,44 @@ def output_columns(groupings: Sequence[Grouping]) -> list[str]:
     return [name for grouping in groupings for name in grouping.outputs.values()]
 
 
+def _group_text(keys: Sequence[str]) -> Column:
+    """One text for the values of the keys, null if any is; lengths keep ('a', 'bc') apart from ('ab', 'c')."""
+    *leading, last = (f"string(`{key}`)" for key in keys)
+    return F.expr(" || ".join([*(f"length({text}) || ':' || {text}" for text in leading), last]))
+
+
 def with_group_stats(rows: DataFrame, value: str, groupings: Sequence[Grouping]) -> DataFrame:
     """Give each row the statistics of ``value`` over the rows that share its keys, itself included.
 
     Null values are skipped: a group without any has count and sum 0 and the other statistics null.
     A row with a null key belongs to no group and gets nulls. Medians are exact.
     """
-    keys = list(dict.fromkeys(key for grouping in groupings for key in grouping.keys))
-    columns = [*keys, LEVEL]
-
-    def grouping_set(grouping: Grouping) -> tuple[str, ...]:
-        return (*grouping.keys, LEVEL) if "median" in grouping.outputs else grouping.keys
-
-    def set_id(grouping: Grouping) -> int:
-        """Spark's grouping_id: one bit per column, set if the column is left out."""
-        return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grouping_set(grouping))
+    for_medians = list(dict.fromkeys(grouping.keys for grouping in groupings if "median" in grouping.outputs))
+    key_sets = list(dict.fromkeys([*for_medians, *(grouping.keys for grouping in groupings)]))
+    groups = [_group_text(keys) for keys in key_sets]
 
-    sets = list({set_id(grouping): grouping_set(grouping) for grouping in groupings}.values())
+    memberships = rows.select(F.col(value).alias("value"), F.posexplode(F.array(*groups)).alias("key_set", "group"))
+    level = F.when(F.col("key_set") < len(for_medians), F.col("value")).alias(LEVEL)
     counts = (
-        rows.select(*keys, F.col(value).alias("_value"), F.col(value).alias(LEVEL))
-        .groupingSets(sets, *columns)
-        .agg(
-            F.grouping_id().alias("_set"),
-            F.count("_value").alias(WEIGHT),
-            F.sum("_value").alias("_sum"),
-            F.max("_value").alias("_max"),
-        )
+        memberships.where(F.isnotnull("group"))
+        .groupBy("group", "key_set", level)
+        .agg(F.count("value").alias(WEIGHT), F.sum("value").alias("sum"), F.max("value").alias("max"))
     )
-    if any("median" in grouping.outputs for grouping in groupings) and has_many_levels(rows, value):
-        counts = clamp_large_groups(counts, ["_set", *keys])
-    stats = Lookup.of(
-        counts.groupBy("_set", *keys).agg(
-            F.try_divide(F.sum("_sum"), F.sum(WEIGHT)).alias("_mean"),
-            counted_median().alias("_median"),
-            F.max("_max").alias("_max"),
-            F.coalesce(F.sum("_sum"), F.lit(0)).alias("_sum"),
-            F.sum(WEIGHT).alias("_count"),
-        )
-    )
-
-    def stats_of(grouping: Grouping) -> Lookup:
-        outputs = [F.col(f"_{statistic}").alias(name) for statistic, name in grouping.outputs.items()]
-        return stats.part(lambda t: t.where(F.col("_set") == set_id(grouping)).select(*grouping.keys, *outputs))
-
-    # Lookups that need a shuffle go first, while the rows are still narrow.
-    lookups = sorted(((stats_of(g), g.keys) for g in groupings), key=lambda pair: pair[0].is_small)
-    result = rows
-    for lookup, lookup_keys in lookups:
-        result = lookup.attach(result, lookup_keys)
-    return result.select(*rows.columns, *output_columns(groupings))
+    if for_medians and has_many_levels(rows, value):
+        counts = clamp_large_groups(counts, ["group", "key_set"])
+    statistics = {
+        "mean": F.try_divide(F.sum("sum"), F.sum(WEIGHT)),
+        "median": counted_median(),
+        "max": F.max("max"),
+        "sum": F.coalesce(F.sum("sum"), F.lit(0)),
+        "count": F.sum(WEIGHT),
+    }
+    # One array per group keeps the chain of joins narrow enough for whole-stage code generation.
+    table = Lookup.of(counts.groupBy("group", "key_set").agg(F.array(*statistics.values()).alias("statistics")))
+    joined = look_up_each(rows, {f"_set_{k}": (group, table.part("key_set", k)) for k, group in enumerate(groups)})
+
+    def output(keys: tuple[str, ...], statistic: str, name: str) -> Column:
+        element = f"_set_{key_sets.index(keys)}[{list(statistics).index(statistic)}]"
+        return F.expr(f"bigint({element})" if statistic == "count" else element).alias(name)
+
+    return joined.select(*rows.columns, *(output(g.keys, *pair) for g in groupings for pair in g.outputs.items()))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # A key that holds more than this share of the rows is salted, so at most 1 / share keys are.
 _HOT_KEY_SHARE = 0.001
-_SALT = "_salt"
+_MIN_SALTS = 64
+_KEY, _SALT = "_key", "_salt"
 
 
 @dataclass(frozen=True)
@@ -49,16 +50,21 @@ class Lookup:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.size_bytes <= int(limit)
 
-    def part(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
-        """Filter or project the table. A part of a small table is small; any other is measured anew."""
-        rows = narrow(self.rows)
+    def part(self, column: str, value: str | int) -> Lookup:
+        """The rows with one value of a column, without that column. Parts of a large table are measured anew."""
+        rows = self.rows.where(F.col(column) == value).drop(column)
         return Lookup(rows, self.size_bytes) if self.is_small else Lookup.of_stored(rows)
 
+    def renamed(self, *names: str) -> Lookup:
+        """The same table with other column names."""
+        return Lookup(self.rows.toDF(*names), self.size_bytes)
+
     def attach(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table onto ``facts``: 'left', 'inner', 'left_semi' or 'left_anti'. Nulls match nothing."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(facts, self.rows, keys, how)
+        [hot_hashes] = _hot_hashes(facts, [[F.col(key) for key in keys]])
+        return _salted_join(facts, self.rows, keys, how, hot_hashes)
 
 
 def _bytes_sql(value: str, data_type: T.DataType) -> str:
@@ -74,20 +80,43 @@ def _bytes_sql(value: str, data_type: T.DataType) -> str:
     return f"16L + 8L * coalesce(length(string({value})), 0)"
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up_each(facts: DataFrame, lookups: Mapping[str, tuple[Column, Lookup]]) -> DataFrame:
+    """Add a column per entry: what a table of (key, value) holds for the row's key expression, or null.
+
+    One scan finds the hot keys for all large tables, which are joined first, while the rows are narrow.
+    """
+    large = [name for name, (_, lookup) in lookups.items() if not lookup.is_small]
+    result = facts
+    for name, hot_hashes in zip(large, _hot_hashes(facts, [[lookups[name][0]] for name in large])):
+        key, lookup = lookups[name]
+        result = _salted_join(result.withColumn(_KEY, key), lookup.rows.toDF(_KEY, name), [_KEY], "left", hot_hashes)
+    for name, (key, lookup) in lookups.items():
+        if name not in large:
+            result = lookup.renamed(_KEY, name).attach(result.withColumn(_KEY, key), [_KEY])
+    return result.drop(_KEY)
+
+
+def _key_hash(key: Sequence[Column]) -> Column:
+    return F.xxhash64(*(column.cast("string") for column in key))
+
+
+def _hot_hashes(facts: DataFrame, keys: Sequence[Sequence[Column]]) -> list[list[int]]:
+    """For each key, the hashes of all its hot values and maybe some others, from a summary of bounded size."""
+    hashes = facts.select(*(_key_hash(key).alias(f"key_{k}") for k, key in enumerate(keys)))
+    return list(hashes.freqItems(hashes.columns, _HOT_KEY_SHARE).first()) if keys else []
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_hashes: list[int]) -> DataFrame:
     """Shuffle-join ``facts`` to a table with few rows per key, dividing each hot key among all cores.
 
-    One pass over the key columns finds the hot keys. Their fact rows get a salt, and only their lookup
-    rows are copied once per salt. The salt is a hash of the row, so a retried task routes it the same way.
+    The fact rows of hot keys get a salt, and only their lookup rows are copied once per salt. The salt is
+    a hash of the row, so a retried task routes it the same way.
     """
-    key_hash = "xxhash64({})".format(", ".join(f"string(`{key}`)" for key in keys))
-    hot_hashes = facts.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], _HOT_KEY_SHARE).first()[0]
-    if not hot_hashes:
-        return facts.join(lookup.hint("merge"), list(keys), how)
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})")
-    salts = core_count(facts.sparkSession)
-    salted = facts.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*facts.columns), salts)).otherwise(0))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    key_hash = _key_hash([F.col(key) for key in keys])
+    is_hot = F.expr(f"{_SALT} IN ({', '.join(map(str, hot_hashes)) or 'NULL'})")
+    salts = F.when(is_hot, max(_MIN_SALTS, core_count(facts.sparkSession))).otherwise(1)
+    salted = facts.withColumn(_SALT, key_hash).withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
+    copied = lookup.withColumn(_SALT, key_hash).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 

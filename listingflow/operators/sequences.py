@@ -27,16 +27,22 @@ class WordIndex:
         The ``order`` columns identify a document and put the documents in sequence. The vocabulary stays
         distributed throughout, so it needs no cap.
         """
-        in_docs = (
-            docs.select(*order, F.posexplode_outer(words).alias("at", "word"))
-            .groupBy(*order, "word")
-            .agg(F.count("*").alias("times"), F.min("at").alias("at"))
+        *coarse_order, fine_order = order
+        # Each word comes once for every occurrence, and once more, flagged, for the document as a whole.
+        twice = docs.select(*order, F.posexplode(F.array(words, F.array_distinct(words))).alias("flag", "words"))
+        tokens = twice.select(*order, "flag", F.posexplode("words").alias("at", "word"))
+        doc_no = F.when(F.col("flag") == 1, F.col(fine_order))
+        # Minima of plain numbers allow a hash aggregation, where a minimum of structs would sort all tokens.
+        parts = tokens.groupBy("word", *coarse_order).agg(
+            F.sum(1 - F.col("flag")).alias("word_count"),
+            F.sum("flag").alias("doc_count"),
+            F.min(doc_no).alias("first_doc"),
+            F.min_by("at", doc_no).alias("at"),
         )
-        counts = in_docs.where(F.isnotnull("word")).groupBy("word")
-        counts = counts.agg(
-            F.sum("times").alias("word_count"),
-            F.count("*").alias("doc_count"),
-            F.min(F.struct(*order, "at")).alias("first_seen"),
+        counts = parts.groupBy("word").agg(
+            F.sum("word_count").alias("word_count"),
+            F.sum("doc_count").alias("doc_count"),
+            F.min(F.struct(*coarse_order, "first_doc", "at")).alias("first_seen"),
         )
         ranking = rank_rows(counts, F.desc("word_count"), "first_seen")
         word_id = (F.col(POSITION) + 1).cast("int").alias("word_id")
@@ -52,10 +58,12 @@ class WordIndex:
         The other columns must identify a document.
         """
         carried = [column for column in docs.columns if column != words]
-        tokens = docs.select(*carried, F.posexplode_outer(words).alias("at", "word"))
+        tokens = docs.select(F.xxhash64(*carried).alias("_hash"), *carried, F.posexplode_outer(words).alias("at", "word"))
         numbered = Lookup.of_stored(self.commonest(id_limit)).attach(tokens, ["word"])
         in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("word_id"), F.struct("at", "word_id"))))
-        return numbered.groupBy(*carried).agg(pad_left(in_order["word_id"], length).alias("word_ids"))
+        # Collecting sorts the tokens by document, which is several times faster with a hash as the first key.
+        by_doc = numbered.groupBy("_hash", *carried)
+        return by_doc.agg(pad_left(in_order["word_id"], length).alias("word_ids")).drop("_hash")
 
     def embedding_matrix(self, vectors: DataFrame, id_limit: int, width: int, spare_rows: int = 2) -> DataFrame:
         """One row per word_id from 0, with the word's vector from ``vectors``, or zeros if none is ``found``.
@@ -73,11 +81,11 @@ class WordIndex:
         return self.words.select("word", "word_id").join(weights.withColumnRenamed(word_id, "word_id"), "word_id")
 
     def save(self, path: str) -> None:
-        """Store the index as a Parquet table."""
-        self.words.write.parquet(path, mode="overwrite")
+        """Store the index under ``path``."""
+        self.words.write.parquet(f"{path}/words", mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordIndex:
         """Read a stored index."""
-        words = spark.read.parquet(path)
+        words = spark.read.parquet(f"{path}/words")
         return cls(words, words.count())

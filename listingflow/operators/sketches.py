@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from listingflow.runtime import materialize
 
-# HyperLogLog sketches with 2^16 registers have a standard error of about 0.4%.
-_HLL_PRECISION = 16
+# HyperLogLog sketches with 2^15 registers have a standard error of about 0.6%.
+_HLL_PRECISION = 15
+# The sketches of all tasks are merged in this many groups first, and not in one task per scope.
+_MERGE_GROUPS = 256
 
 
 def distinct_estimates(rows: DataFrame, scope: str, columns: Sequence[str], overall: str) -> DataFrame:
@@ -31,11 +33,14 @@ def distinct_estimates(rows: DataFrame, scope: str, columns: Sequence[str], over
         )
         for column in columns
     ]
-    per_scope = rows.groupBy(scope).agg(F.array(*sketches).alias("sketches")).select(scope, F.inline("sketches"))
-    twice = per_scope.withColumn(scope, F.explode(F.array(scope, F.lit(overall))))
+    groups = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(scope, "_group")
+    partial = groups.agg(F.array(*sketches).alias("sketches")).select(scope, F.inline("sketches"))
+    twice = partial.withColumn(scope, F.explode(F.array(scope, F.lit(overall))))
+    # A sketch that was never merged remembers the order of its values; merging it with itself forgets that.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     return twice.groupBy(scope, "column_name").agg(
         F.sum("rows").alias("non_null_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        F.hll_sketch_estimate(merged).alias("distinct_estimate"),
     )
 
 

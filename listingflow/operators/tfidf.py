@@ -1,23 +1,26 @@
 """Vocabularies of word n-grams, and TF-IDF vectors over one or several text fields.
 
-Documents are partitioned by their key before they are exploded. Counting terms within a document and
-gathering them into its vector then needs no further shuffle.
+Fitting is one aggregation by term. Its result is bounded by ``max_terms``, so applying it needs no shuffle.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import accumulate
+from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions.tokens import ngrams
 from listingflow.functions.vectors import array_literal, sparse_entries, sparse_vector, vector_metadata
 from listingflow.operators.combine import stack
-from listingflow.operators.joins import Lookup
-from listingflow.runtime import spread
+from listingflow.runtime import materialize
 from listingflow.sources.files import read_json, write_json
 
 
@@ -37,16 +40,21 @@ class TextField:
     max_doc_share: float = 0.9
 
 
-def top_terms(docs: DataFrame, keys: Sequence[str], field: TextField, doc_total: int) -> DataFrame:
+def term_counts(docs: DataFrame, terms: str) -> DataFrame:
+    """Each ``term`` of an array column with its doc_count and total_count; ``docs`` may be a stream.
+
+    In a sorted list, a term is new to its document exactly where it differs from the one before it, so the
+    documents are counted without grouping by them.
+    """
+    in_order = docs.select(F.sort_array(terms).alias("term"))
+    neighbours = in_order.select(F.inline(F.arrays_zip("term", F.array_prepend("term", "").alias("previous"))))
+    by_term = neighbours.where(F.isnotnull("term")).groupBy("term")
+    return by_term.agg(F.expr("count_if(term != previous)").alias("doc_count"), F.count("*").alias("total_count"))
+
+
+def top_terms(docs: DataFrame, field: TextField, doc_total: int) -> DataFrame:
     """Select a field's vocabulary: term, term_index in code-point order, doc_count and total_count."""
-    terms = F.explode(ngrams(field.name, field.shortest, field.longest)).alias("term")
-    counts = (
-        docs.select(*keys, terms)
-        .groupBy(*keys, "term")
-        .count()
-        .groupBy("term")
-        .agg(F.count("*").alias("doc_count"), F.sum("count").alias("total_count"))
-    )
+    counts = term_counts(docs.select(ngrams(field.name, field.shortest, field.longest).alias("terms")), "terms")
     eligible = counts.where(F.col("doc_count").between(field.min_docs, field.max_doc_share * doc_total))
     kept = eligible.orderBy(F.desc("total_count"), "term").limit(field.max_terms)
     # The window sees at most max_terms rows.
@@ -54,94 +62,89 @@ def top_terms(docs: DataFrame, keys: Sequence[str], field: TextField, doc_total:
     return kept.select("term", term_index.alias("term_index"), "doc_count", "total_count")
 
 
-def tokenized(rows: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), **tokens) -> DataFrame:
-    """Make documents for this module: partitioned by ``keys``, with a token column per keyword argument."""
-    return spread(rows, *keys).select(*keys, *keep, *(column.alias(name) for name, column in tokens.items()))
-
-
 @dataclass(frozen=True)
 class Tfidf:
-    """A fitted vocabulary of (field_no, term, column_no, factor) that turns documents into sparse vectors.
+    """A fitted vocabulary of (field, term, column_no, factor) that turns documents into sparse vectors.
 
     Fields lie side by side in the vector, and each is scaled to length 1 on its own.
     """
 
     fields: Sequence[TextField]
-    vocabulary: Lookup
-    size: int
+    vocabulary: DataFrame
     sublinear: bool = False
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        keys: Sequence[str],
-        fields: Sequence[TextField],
-        sublinear: bool = False,
-        smooth: bool = True,
-    ) -> Tfidf:
+    def fit(cls, docs: DataFrame, fields: Sequence[TextField], sublinear: bool = False, smooth: bool = True) -> Tfidf:
         """Choose the terms and their factors ln(N / df) + 1.
 
         ``smooth`` adds one to N and to df. ``sublinear`` damps a term's count to 1 + ln(count).
         """
         doc_total = docs.count()
-        terms = stack({k: top_terms(docs, keys, field, doc_total) for k, field in enumerate(fields)}, "field_no")
+        terms = stack({field.name: top_terms(docs, field, doc_total) for field in fields}, "field")
+        field_no = F.array_position(F.lit([field.name for field in fields]), F.col("field"))
+        column_no = F.row_number().over(Window.orderBy(field_no, "term")) - 1
         factor = F.log((doc_total + int(smooth)) / (F.col("doc_count") + int(smooth))) + 1
-        chosen = Lookup.of(terms.withColumn("factor", factor))
-        sizes = dict(chosen.rows.groupBy("field_no").count().collect())
-        *starts, size = accumulate((sizes.get(k, 0) for k in range(len(fields))), initial=0)
-        column_no = (F.get(array_literal(starts, "int"), F.col("field_no")) + F.col("term_index")).alias("column_no")
-        return cls(fields, chosen.part(lambda t: t.select("field_no", "term", column_no, "factor")), size, sublinear)
+        vocabulary = terms.select("field", "term", column_no.alias("column_no"), factor.alias("factor"))
+        return cls(fields, materialize(vocabulary), sublinear)
+
+    @cached_property
+    def _terms(self) -> pa.Table:
+        return self.vocabulary.toArrow().sort_by("column_no")
 
     @property
     def width(self) -> int:
         """The length of the vectors. MLlib rejects vectors of length 0, so an empty vocabulary gets 1."""
-        return max(self.size, 1)
-
-    def weights(self, docs: DataFrame) -> DataFrame:
-        """One row per document and known term: field_no, column_no and the ``weight`` before scaling.
-
-        The columns that are no fields identify a document and are carried along. Unknown terms fold into
-        one row of nulls, so every document has a row.
-        """
-        carried = self._carried(docs)
-        by_field = F.array(*(ngrams(field.name, field.shortest, field.longest) for field in self.fields))
-        terms = docs.select(*carried, F.posexplode(by_field).alias("field_no", "terms"))
-        terms = terms.select(*carried, "field_no", F.explode_outer("terms").alias("term"))
-        count = 1 + F.log(F.count("*")) if self.sublinear else F.count("*")
-        known = self.vocabulary.attach(terms, ["field_no", "term"]).groupBy(*carried, "column_no")
-        return known.agg(F.max("field_no").alias("field_no"), (count * F.max("factor")).alias("weight"))
+        return max(len(self._terms), 1)
 
     def transform(self, docs: DataFrame, output: str = "features") -> DataFrame:
-        """Replace the token columns by one sparse vector; a document without known terms gets an empty one."""
-        carried = self._carried(docs)
-        entry = F.when(F.isnotnull("column_no"), F.struct("column_no", "field_no", "weight"))
-        lengths = [F.expr(f"sqrt(sum(if(field_no = {k}, weight * weight, 0)))") for k in range(len(self.fields))]
-        gathered = self.weights(docs).groupBy(*carried)
-        gathered = gathered.agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.array(*lengths).alias("lengths"))
-        values = F.transform("entries", lambda e: e["weight"] / F.get("lengths", e["field_no"]))
-        vector = sparse_vector(self.width, F.col("entries.column_no"), values)
-        return gathered.select(*carried, vector.alias(output, metadata=vector_metadata(self.width)))
+        """Replace the token columns by one vector; a document without known terms gets an empty one."""
+        carried = docs.drop(*(field.name for field in self.fields)).columns
+        parts = []
+        for field in self.fields:
+            if terms := self._terms.filter(pc.field("field") == field.name):
+                parts.append(f"_{field.name}_vector")
+                docs = self._with_field_vector(docs, field, terms, parts[-1])
+        if len(parts) > 1:
+            docs, parts = VectorAssembler(inputCols=parts, outputCol="_vector").transform(docs), ["_vector"]
+        vector = F.col(parts[0]) if parts else sparse_vector(1, array_literal([], "int"), array_literal([], "double"))
+        return docs.select(*carried, vector.alias(output, metadata=vector_metadata(self.width)))
+
+    def _with_field_vector(self, docs: DataFrame, field: TextField, terms: pa.Table, output: str) -> DataFrame:
+        counter = _term_counter(docs.sparkSession, terms["term"].to_pylist()).setInputCol("_terms").setOutputCol("_counts")
+        counted = counter.transform(docs.withColumn("_terms", ngrams(field.name, field.shortest, field.longest)))
+        counts = F.col("_counts")
+        if self.sublinear:
+            entries = F.unwrap_udt(counts)
+            counts = sparse_vector(len(terms), entries["indices"], F.transform(entries["values"], lambda n: 1 + F.log(n)))
+        counted = counted.select(*docs.columns, counts.alias("_counts", metadata=vector_metadata(len(terms))))
+        factors = Vectors.dense(terms["factor"].to_numpy())
+        weighted = ElementwiseProduct(inputCol="_counts", outputCol="_weights", scalingVec=factors).transform(counted)
+        return Normalizer(inputCol="_weights", outputCol=output).transform(weighted).drop("_counts", "_weights")
 
     def entries(self, vectors: DataFrame, vector: str = "features") -> DataFrame:
-        """Spell vectors out as one row per stored entry, with its field, term, column_no and weight."""
-        carried = [column for column in vectors.columns if column != vector]
-        long = self.vocabulary.attach(vectors.select(*carried, F.inline(sparse_entries(vector))), ["column_no"])
-        field = F.get(F.lit([field.name for field in self.fields]), F.col("field_no"))
-        return long.select(*carried, field.alias("field"), "term", "column_no", "weight")
+        """Spell vectors out as one row per term that they hold, with its field, term, column_no and weight."""
+        carried = vectors.drop(vector).columns
+        long = vectors.select(*carried, F.inline(sparse_entries(vector)))
+        # The vocabulary has at most max_terms rows per field.
+        return long.join(F.broadcast(self.vocabulary), "column_no").select(*carried, "field", "term", "column_no", "weight")
 
     def save(self, path: str) -> None:
         """Store the vocabulary and its settings under ``path``."""
-        self.vocabulary.rows.write.parquet(f"{path}/terms", mode="overwrite")
-        settings = {"fields": list(map(asdict, self.fields)), "size": self.size, "sublinear": self.sublinear}
-        write_json(self.vocabulary.rows.sparkSession, f"{path}/settings.json", settings)
+        self.vocabulary.write.parquet(f"{path}/terms", mode="overwrite")
+        settings = {"fields": list(map(asdict, self.fields)), "sublinear": self.sublinear}
+        write_json(self.vocabulary.sparkSession, f"{path}/settings.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Tfidf:
         """Read a stored vocabulary."""
         settings = read_json(spark, f"{path}/settings.json")
-        fields = [TextField(**field) for field in settings.pop("fields")]
-        return cls(fields, Lookup.of_stored(spark.read.parquet(f"{path}/terms")), **settings)
+        fields = [TextField(**field) for field in settings["fields"]]
+        return cls(fields, spark.read.parquet(f"{path}/terms"), settings["sublinear"])
+
 
-    def _carried(self, docs: DataFrame) -> list[str]:
-        return [column for column in docs.columns if column not in {field.name for field in self.fields}]
+def _term_counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
+    """Do what ``CountVectorizerModel.from_vocabulary`` does, without its call to the JVM for every term."""
+    jvm = spark._jvm
+    string_array = spark.sparkContext._gateway.new_array(jvm.String, 0).getClass()
+    vocabulary = jvm.com.fasterxml.jackson.databind.ObjectMapper().readValue(json.dumps(terms), string_array)
+    return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))

@@ -31,10 +31,10 @@ def load_deliveries(
 ) -> DataFrame:
     """Write the good records of ``files`` to the table 'ads' and the rest to 'quarantine'; return the ads.
 
-    A record is judged on all its fields, whichever ``columns`` are kept. A rerun replaces both tables.
+    A record is checked on all its fields, whichever ``columns`` are kept. A rerun replaces both tables.
     """
     output = JobOutput(files.sparkSession, output_dir)
-    checked = materialize(check_ads(spread(files)))
+    checked = materialize(check_ads(spread(files, "file_name")))
     ads, _ = run_concurrently(
         files.sparkSession,
         lambda: output.table("ads", delivered_ads(checked, columns), ["split"]),
@@ -54,8 +54,8 @@ def ingest_listing_archives(
 
 
 def archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivered file's good records and its faults by kind, to judge a delivery before loading it."""
-    return archives.load_report(check_ads(spread(read_table(spark, data_dir, "ad_archives"))))
+    """Count each delivered file's good records and its faults by kind, to vet a delivery before loading it."""
+    return archives.load_report(check_ads(spread(read_table(spark, data_dir, "ad_archives"), "file_name")))
 
 
 def combine_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

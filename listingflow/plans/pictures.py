@@ -23,7 +23,7 @@ QUALITY_MODELS = ("quality_a", "quality_b", "quality_c")
 
 def _inventory(pictures: DataFrame) -> DataFrame:
     return (
-        spread(pictures)
+        spread(pictures, "file_path")
         .withColumn("shape", picture_shape("content"))
         .select(
             "file_path",
@@ -50,7 +50,7 @@ def scan_picture_files(
 
 def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resize every readable picture into a model's input, and report its digest and channel means."""
-    return model_inputs(spread(read_picture_table(spark, data_dir))).select(
+    return model_inputs(spread(read_picture_table(spark, data_dir), "file_path")).select(
         "file_path",
         "height",
         "width",
@@ -61,14 +61,14 @@ def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_keypoint_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the corner points of every picture and store them per folder; a broken file counts 0."""
-    counts = keypoints_per_file(spread(read_picture_table(spark, data_dir)))
+    counts = keypoints_per_file(spread(read_picture_table(spark, data_dir), "file_path"))
     by_folder = counts.withColumn("folder", folder_name("file_path"))
     return JobOutput(spark, output_dir).table("keypoints", by_folder, ["folder"]).drop("folder")
 
 
 def ad_keypoint_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the corner count of its picture to each ad."""
-    counts = keypoints_per_file(spread(read_picture_table(spark, data_dir)))
+    counts = keypoints_per_file(spread(read_picture_table(spark, data_dir), "file_path"))
     return keypoints_per_ad(read_ads(spark, data_dir, MODEL_SPLITS), counts)
 
 

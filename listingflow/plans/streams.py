@@ -21,6 +21,7 @@ from listingflow.functions.paths import file_key
 from listingflow.functions.text import clean_text, text_or
 from listingflow.operators import encoders
 from listingflow.operators.combine import stack
+from listingflow.operators.tfidf import term_counts
 from listingflow.plans.encodings import stored_target_encoder
 from listingflow.plans.ingest import check_ads, delivered_ads
 from listingflow.runtime import map_concurrently, materialize
@@ -62,7 +63,7 @@ def stream_first_listings(spark: SparkSession, data_dir: str, output_dir: str |
     own = ["row_no", "activation_date", "title"]
     copies = _arriving_ads(output, data_dir, ["train_active"], [*COPY_KEY, *own], name).groupBy(*COPY_KEY)
     firsts = copies.agg(F.min(F.struct(*own)).alias("first"), F.count("*").alias("copies"))
-    flat = firsts.select("first.row_no", *COPY_KEY, "first.activation_date", "first.title", "copies")
+    flat = firsts.select("first.row_no", "user_id", "item_id", "price", "first.activation_date", "first.title", "copies")
     return upsert_stream(flat, COPY_KEY, output.path(name))
 
 
@@ -123,13 +124,8 @@ def stream_vocabulary(
 ) -> DataFrame:
     """Grow the vocabulary for word vectors. Rare words are stored too, since later batches may add to them."""
     output, name = JobOutput(spark, output_dir), "word_counts"
-    texts = _arriving_ads(output, data_dir, SPLITS, TEXT_COLUMNS, name).select(F.sort_array(ad_words()).alias("words"))
-    # In a sorted list, a word is new to its ad exactly where it differs from the word before it.
-    with_previous = F.arrays_zip(F.col("words").alias("word"), F.array_prepend("words", "").alias("previous"))
-    occurrences = texts.select(F.inline(with_previous)).where(F.isnotnull("word"))
-    counts = occurrences.groupBy("word").agg(
-        F.count("*").alias("word_count"), F.count_if(F.col("word") != F.col("previous")).alias("doc_count")
-    )
+    texts = _arriving_ads(output, data_dir, SPLITS, TEXT_COLUMNS, name).select(ad_words().alias("words"))
+    counts = term_counts(texts, "words").select("term", "total_count", "doc_count").toDF("word", "word_count", "doc_count")
     return upsert_stream(counts, ["word"], output.path(name)).where(F.col("word_count") >= min_count)
 
 

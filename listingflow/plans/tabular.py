@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from listingflow.features import listing, prices, wording
 from listingflow.functions.numeric import TREE_SENTINEL
 from listingflow.operators.impute import FILL_LEVEL, fill_with_means
-from listingflow.runtime import materialize, spread
+from listingflow.runtime import materialize, run_concurrently, spread
 from listingflow.schema import AD_KEY, MODEL_SPLITS, ROW_KEY, SPLITS
 from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import read_ads, read_stop_words
@@ -24,7 +24,7 @@ def _per_row(ads: DataFrame, features: Mapping[str, Column]) -> DataFrame:
 
 
 def _with_log_price(ads: DataFrame) -> DataFrame:
-    return ads.withColumn(prices.PRICE_VALUE, F.log1p("price"))
+    return ads.drop("title", "description").withColumn(prices.PRICE_VALUE, F.log1p("price"))
 
 
 def _price_stats(spark: SparkSession, data_dir: str, family: prices.PriceStats) -> DataFrame:
@@ -87,8 +87,13 @@ def image_class_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each ad its seller's log price statistics, category shares and text lengths."""
-    ads = wording.with_clean_texts(_with_log_price(read_ads(spark, data_dir))).withColumns(wording.length_features())
-    stats = prices.with_price_stats(listing.with_seller_text_stats(ads), prices.SELLER_STATS)
+    ads = read_ads(spark, data_dir)
+    priced, sellers = run_concurrently(
+        spark,
+        lambda: prices.with_price_stats(_with_log_price(ads), prices.SELLER_STATS),
+        lambda: listing.seller_text_stats(wording.with_clean_texts(ads).withColumns(wording.length_features())),
+    )
+    stats = sellers.attach(priced, ["user_id"])
     return stats.select(*ROW_KEY, *prices.SELLER_STATS.columns, *listing.SELLER_TEXT_STATS)
 
 

@@ -43,8 +43,8 @@ def social_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the 10,000 most frequent n-grams of all descriptions, leaving out rare and ubiquitous ones."""
-    ads, keys = read_ads(spark, data_dir), ["split", "row_no"]
-    return tfidf.top_terms(terms.DESCRIPTION_TERMS.documents(ads, keys), keys, terms.DESCRIPTION_FIELD, ads.count())
+    ads = read_ads(spark, data_dir)
+    return tfidf.top_terms(terms.DESCRIPTION_TERMS.documents(ads), terms.DESCRIPTION_FIELD, ads.count())
 
 
 def _stored_term_weights(spark: SparkSession, data_dir: str, output_dir: str | None, recipe: terms.TermRecipe) -> DataFrame:

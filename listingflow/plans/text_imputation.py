@@ -15,7 +15,6 @@ from listingflow.operators.splits import FIT, holdout_role
 from listingflow.operators.tfidf import TextField, Tfidf
 from listingflow.runtime import materialize, materialize_for_passes, spread
 from listingflow.schema import AD_KEY, MODEL_SPLITS
-from listingflow.sources.csv import write_csv
 from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import read_ads
 
@@ -31,12 +30,12 @@ def _documents(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     ads = read_ads(spark, data_dir, MODEL_SPLITS)
     known_role = holdout_role(ads.where(F.isnotnull(column)), AD_KEY, *NETWORK_HOLDOUT)
     role = F.when(F.isnull(column), "missing").otherwise(known_role)
-    return spread(ads, *AD_KEY).select(*AD_KEY, role.alias("role"), column, ad_words(NO_TEXT).alias("words"))
+    return spread(ads, "item_id").select(*AD_KEY, role.alias("role"), column, ad_words(NO_TEXT).alias("words"))
 
 
 def _publish(output: JobOutput, filled: DataFrame, column: str, name: str) -> DataFrame:
     result = materialize(filled)
-    write_csv(result.select(*AD_KEY, F.col(column).alias(name)), output.path(column), ["split"])
+    output.csv(column, result.select(*AD_KEY, F.col(column).alias(name)), ["split"])
     return result
 
 
@@ -58,7 +57,7 @@ def impute_price_from_text(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output = JobOutput(spark, output_dir)
     docs = _documents(spark, data_dir, "price")
-    tfidf = Tfidf.fit(docs.where(F.col("role") == FIT), AD_KEY, [_PRICE_TERMS], sublinear=True)
+    tfidf = Tfidf.fit(docs.where(F.col("role") == FIT), [_PRICE_TERMS], sublinear=True)
     vectors = materialize_for_passes(tfidf.transform(docs).withColumn("label", F.log1p("price")))
     fit_rows = vectors.where(F.col("role") == FIT)
     model = Ridge(tolerance=1e-5).fit(fit_rows)

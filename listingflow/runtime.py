@@ -45,6 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for a wide table of which most readers need few columns."""
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def core_count(spark: SparkSession) -> int:
     """Return the number of tasks that can run at once."""
     return spark.sparkContext.defaultParallelism
@@ -55,17 +62,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, *row_key: str) -> DataFrame:
-    """Prepare ``rows`` for work that is heavy per row.
-
-    A small input is dealt out to all cores; a large one is left as it is scanned. With ``row_key``, the
-    rows are always partitioned by that key, so that they can be exploded and grouped back by it without
-    shuffling the much larger exploded form.
-    """
+def spread(rows: DataFrame, row_key: str = "row_no") -> DataFrame:
+    """Deal a small input out to all cores, for work that is heavy per row; leave a large one as it is scanned."""
     cores = core_count(rows.sparkSession)
-    if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores, *row_key)
-    return rows.repartition(*row_key) if row_key else rows
+    return rows.repartition(cores, row_key) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def materialize_for_passes(rows: DataFrame, rows_per_task: int = 5_000) -> DataFrame:

@@ -9,21 +9,31 @@ from typing import Any
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow import __version__
 from listingflow.runtime import new_folder
 from listingflow.sources.blocks import BlockStore
 from listingflow.sources.csv import read_csv, write_csv
-from listingflow.sources.files import exists, write_json
+from listingflow.sources.files import exists, matching_names, write_json
 
 log = logging.getLogger(__name__)
 
+_MARKER = "_listingflow.json"
+
 
 class JobOutput:
-    """Writes each artefact under its own name; a rerun replaces those and touches nothing else."""
+    """Writes each artefact under its own name, where a rerun writes over it.
+
+    So that this can never hit anyone else's files, the folder must be new, empty, or marked by an earlier run.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
         self.blocks = BlockStore(spark, self.path("blocks"))
+        if folder and not self.has(_MARKER):
+            if matching_names(spark, self.path("*")):
+                raise FileExistsError(f"{self.folder} holds files that no job wrote; name a new or empty folder")
+            write_json(spark, self.path(_MARKER), {"version": __version__})
 
     def path(self, name: str) -> str:
         """Return the path of an artefact."""
@@ -38,9 +48,9 @@ class JobOutput:
         rows.write.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
-    def csv(self, name: str, rows: DataFrame) -> DataFrame:
+    def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write CSV with a header and return what reads back from it."""
-        write_csv(rows, self.path(name))
+        write_csv(rows, self.path(name), partition_by, mode="overwrite")
         return read_csv(self.spark, self.path(name), rows.schema, null_markers=[""])
 
     def model(self, name: str, model: MLWritable) -> None:

@@ -1,4 +1,4 @@
-"""The jobs that lead from raw ads to predictions, judged on ads that they did not learn from."""
+"""The jobs that lead from raw ads to predictions, measured on ads that they did not learn from."""
 
 import json
 import math

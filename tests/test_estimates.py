@@ -60,6 +60,13 @@ def test_sketches_merge_overlapping_scopes_and_ignore_nulls(spark):
     assert found["all", "never"] == 0
 
 
+def test_repeating_or_reordering_rows_does_not_change_an_estimate(spark):
+    rows = spark.range(50_000, numPartitions=1).withColumn("scope", F.lit("one"))
+    shuffled = rows.union(rows).repartition(5)
+    once, twice = (sorted(distinct_estimates(table, "scope", ["id"], "all").collect()) for table in (rows, shuffled))
+    assert [row.distinct_estimate for row in once] == [row.distinct_estimate for row in twice]
+
+
 def assert_frequent(found, counts, share, error):
     total = counts.total()
     assert {row[0] for row in found} >= {item for item, count in counts.items() if count >= share * total} != set()

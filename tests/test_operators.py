@@ -12,7 +12,7 @@ from listingflow.operators import encoders
 from listingflow.operators.combine import keep_first, with_copy_count
 from listingflow.operators.group_stats import Grouping, with_group_stats
 from listingflow.operators.impute import fill_with_group_medians, fill_with_means
-from listingflow.operators.joins import BROADCAST_SETTING, Lookup, align, salted_join
+from listingflow.operators.joins import BROADCAST_SETTING, Lookup, align
 from listingflow.operators.medians import LEVEL, WEIGHT, clamp_large_groups
 from listingflow.operators.metrics import area_under_curve
 from listingflow.operators.ordering import rank_rows, row_range, with_earlier_totals, with_order_blocks
@@ -33,17 +33,17 @@ def test_a_lookup_joins_like_a_plain_join(spark, skewed, at_any_size, how):
     )
 
 
-def test_salting_spreads_hot_and_null_keys_over_the_tasks(spark, skewed, configure):
+def test_salting_spreads_hot_and_null_keys_over_the_tasks(spark, skewed, configure, as_if_huge):
     configure({"spark.sql.adaptive.enabled": "false"})
-    joined = salted_join(skewed, spark.range(6_000).toDF("key"), ["key"])
+    joined = Lookup.of(spark.range(6_000).toDF("key")).attach(skewed, ["key"])
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6_000 / 3
 
 
 def test_only_lookups_within_the_limit_are_broadcast(spark, skewed, configure):
     configure({BROADCAST_SETTING: "5000"})
-    lookup = Lookup.of(spark.range(10).selectExpr("id AS key", "repeat('x', 1000) AS text"))
+    lookup = Lookup.of(spark.range(10).selectExpr("id AS key", "id % 3 AS third", "repeat('x', 1000) AS text"))
     assert "BroadcastHashJoin" not in plan_of(lookup.attach(skewed, ["key"]))
-    assert "BroadcastHashJoin" in plan_of(lookup.part(lambda t: t.where("key < 3")).attach(skewed, ["key"]))
+    assert "BroadcastHashJoin" in plan_of(lookup.part("third", 0).attach(skewed, ["key"]))
 
 
 def test_align_rejects_a_column_that_two_tables_have(skewed):
@@ -155,6 +155,14 @@ def test_a_reloaded_target_encoder_encodes_rows_without_labels(spark, labelled,
     assert codes == pytest.approx([0.588080, 0.35, 0.5, 0.5], abs=1e-6)
 
 
+def test_one_setting_of_a_grid_encodes_like_an_encoder_fitted_with_it(labelled, unlabelled):
+    settings = [encoders.Smoothing(1, 1), encoders.Smoothing(2, 5)]
+    grid = encoders.target_code_grid(labelled, ["k"], "y", settings)
+    from_grid = encoders.encoder_from_grid(grid, ["k"], settings[1]).transform(unlabelled)
+    fitted = encoders.fit_target_encoder(labelled, ["k"], "y", settings[1]).transform(unlabelled)
+    assert column(from_grid, "k_code", "no") == pytest.approx(column(fitted, "k_code", "no"))
+
+
 def test_expanding_mean_codes(labelled, unlabelled):
     assert column(encoders.expanding_mean_codes(labelled, ["k"], "y", "no", ["no"]), "k_code", "no") == [0.5, 1, 0.9, 0.5]
     later = encoders.fit_expanding_encoder(labelled, ["k"], "y", "no").transform(unlabelled)

@@ -47,6 +47,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_folder_with_foreign_files_is_never_written_to(spark, tiny_dir, tmp_path):
+    (tmp_path / "submission").write_text("someone's notes")
+    with pytest.raises(FileExistsError):
+        predictions.write_submission(spark, tiny_dir, tmp_path)
+    assert (tmp_path / "submission").read_text() == "someone's notes"
+
+
 def test_a_rerun_replaces_the_submission(spark, tiny_dir, tmp_path):
     first = sorted(predictions.write_submission(spark, tiny_dir, tmp_path, "test_1").collect())
     second = sorted(predictions.write_submission(spark, tiny_dir, tmp_path).collect())

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from listingflow.models.word_votes import WordVotes
 from listingflow.plans import text_imputation
