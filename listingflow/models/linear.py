@@ -10,9 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +22,13 @@ _MIN_SCALE = 1e-9
 
 def _least_squares(rows: DataFrame, alpha: float, **settings) -> LinearRegressionModel:
     """Minimise Σerror² + alpha·Σweight² by L-BFGS; errors are weighted by the ``weightCol`` setting, if any."""
-    row_weight = F.col(settings["weightCol"]) if "weightCol" in settings else F.lit(1.0)
-    moments = Summarizer.metrics("std").summary(array_to_vector(F.array("label")), row_weight)
-    total, summary = rows.agg(F.sum(row_weight), moments).first()
-    penalty = alpha * float(summary["std"][0]) / total
+    w, y = F.col(settings["weightCol"]) if "weightCol" in settings else F.lit(1.0), F.col("label")
+    # The unbiased weighted variance, by whose root MLlib scales the label.
+    variance = F.try_divide(F.sum(w) * F.sum(w * y * y) - F.sum(w * y) ** 2, F.sum(w) ** 2 - F.sum(w * w))
+    total, variance = rows.agg(F.sum(w), F.greatest(variance, F.lit(0.0))).first()
+    if not total:
+        raise ValueError("there are no rows to fit a regression on")
+    penalty = alpha * variance**0.5 / total
     return LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", **settings).fit(rows)
 
 
