@@ -12,8 +12,9 @@ between stages, so ``trees_per_stage=1`` is classic stochastic gradient boosting
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
@@ -65,8 +66,9 @@ class Boosting:
     """The settings of a boosted model.
 
     Training ends after ``patience`` rounds without a lower validation error. A leaf holds at least
-    ``min_leaf_rows`` rows and 1 / ``max_leaves`` of all rows. Of the sparse features, each stage is offered
-    the ``terms_per_stage`` that best explain the residuals at that point, chosen anew from all of them.
+    1 / ``max_leaves`` of the rows, and at least ``min_leaf_rows``, by default twice the root of their number.
+    Of the sparse features, each stage is offered the ``terms_per_stage`` that best explain the residuals at
+    that point, chosen anew from all of them.
     """
 
     learning_rate: float = 0.05
@@ -74,7 +76,7 @@ class Boosting:
     max_rounds: int = 10_000
     patience: int = 100
     max_leaves: int = 256
-    min_leaf_rows: int = 50
+    min_leaf_rows: int | None = None
     row_share: float = 0.8
     feature_share: float = 0.3
     max_bins: int = 32
@@ -93,14 +95,16 @@ class Boosting:
         if "features" in rows.columns:
             width = rows.select(F.size("features")).first()[0]
             inputs.append(array_to_vector("features").alias("dense", metadata=vector_metadata(width)))
-        base, held_out = rows.agg(F.avg(F.when(~F.col("held_out"), F.col("label"))), F.count_if("held_out")).first()
-        if base is None or not held_out:
+        fit_label = F.when(~F.col("held_out"), F.col("label"))
+        base, size, held_out = rows.agg(F.avg(fit_label), F.count(fit_label), F.count_if("held_out")).first()
+        if not size or not held_out:
             raise ValueError("boosting needs both rows to learn from and held-out rows")
+        sized = replace(self, min_leaf_rows=self.min_leaf_rows or 2 * math.isqrt(size))
         state = materialize_for_passes(rows.select("held_out", (F.col("label") - base).alias("residual"), *inputs))
 
         trees, errors, best = Trees(NODE_SCHEMA.empty_table()), [], 0
         while len(errors) < self.max_rounds and len(errors) - best < self.patience:
-            stage = self._grow_stage(state.where(~F.col("held_out")), width, len(trees))
+            stage = sized._grow_stage(state.where(~F.col("held_out")), width, len(trees))
             state, stage_errors = _apply_stage(state, stage)
             trees += stage
             for error in stage_errors:

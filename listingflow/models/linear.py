@@ -1,123 +1,138 @@
-"""Penalised linear regressions, stated by their objective and solved by MLlib.
+"""Penalised linear regressions, each stated by its objective.
 
-All of them learn ``label`` from the vector ``features``, leave the features unscaled, and do not penalise
-the intercept. MLlib states its penalty per row and on a scaled label; each class converts to that.
+All learn ``label`` from the vector ``features``, leave the features unscaled, do not penalise the intercept,
+and return an ordinary MLlib ``LinearRegressionModel``.
 """
 
 from __future__ import annotations
 
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.vectors import array_literal
+from listingflow.models.least_squares import Block, SharedRows
 
-_MAX_ITERATIONS = 500
-_MIN_SCALE = 1e-9
+# The edges of the bins in which errors are counted to find Huber's scale: one percent apart.
+_ERROR_BINS = np.geomspace(1e-9, 1e15, 5_000)
 
 
-def _least_squares(rows: DataFrame, alpha: float, **settings) -> LinearRegressionModel:
-    """Minimise Σerror² + alpha·Σweight² by L-BFGS; errors are weighted by the ``weightCol`` setting, if any."""
-    w, y = F.col(settings["weightCol"]) if "weightCol" in settings else F.lit(1.0), F.col("label")
-    # The unbiased weighted variance, by whose root MLlib scales the label.
-    variance = F.try_divide(F.sum(w) * F.sum(w * y * y) - F.sum(w * y) ** 2, F.sum(w) ** 2 - F.sum(w * w))
-    total, variance = rows.agg(F.sum(w), F.greatest(variance, F.lit(0.0))).first()
-    if not total:
-        raise ValueError("there are no rows to fit a regression on")
-    penalty = alpha * variance**0.5 / total
-    return LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", **settings).fit(rows)
+def _as_model(coefficients: np.ndarray, scale: float = 1.0) -> LinearRegressionModel:
+    """Wrap coefficients, intercept first, so that they predict, save and load like any MLlib model."""
+    arguments = (f"linear_{uuid.uuid4().hex[:12]}", Vectors.dense(coefficients[1:]), float(coefficients[0]), float(scale))
+    java_class = "org.apache.spark.ml.regression.LinearRegressionModel"
+    return LinearRegressionModel(LinearRegressionModel._new_java_obj(java_class, *arguments))
 
 
-@dataclass(frozen=True)
-class Ridge:
-    """Minimises Σerror² + alpha·Σweight².
+class SharedPassRegressor(ABC):
+    """A regressor that can fit several subsets of the same rows in the passes that one fit takes."""
 
-    ``direct`` solves the normal equations in one pass, which is exact and suits a few hundred features.
-    Otherwise L-BFGS runs until the objective improves by less than the share ``tolerance``.
-    """
+    def fit(self, rows: DataFrame) -> LinearRegressionModel:
+        """Fit one model on all rows."""
+        return self.fit_each(rows, [F.lit(True)])[0]
 
-    alpha: float = 1.0
-    direct: bool = False
-    tolerance: float = 1e-6
+    def fit_each(self, rows: DataFrame, subsets: Sequence[Column]) -> list[LinearRegressionModel]:
+        """Fit one model per condition, on the rows that meet it."""
+        with SharedRows(rows, subsets) as shared:
+            return self._fit(shared)
 
-    def fit(self, rows: DataFrame) -> LinearRegressionModel:
-        if not self.direct:
-            return _least_squares(rows, self.alpha, maxIter=_MAX_ITERATIONS, tol=self.tolerance)
-        # This solver scales the label by its population deviation, and L-BFGS by the sample's.
-        penalty = self.alpha * rows.agg(F.stddev_pop("label") / F.count("*")).first()[0]
-        return LinearRegression(regParam=penalty, standardization=False, solver="normal").fit(rows)
+    @abstractmethod
+    def _fit(self, shared: SharedRows) -> list[LinearRegressionModel]: ...
 
 
 @dataclass(frozen=True)
-class WeakRidge:
-    """Aims at the least mean(error²) + alpha·Σweight² within a budget of passes over the rows."""
+class Ridge(SharedPassRegressor):
+    """Minimises Σerror² + alpha·Σweight²; ``alpha`` may also list one value per subset."""
 
-    alpha: float = 1e-5
-    max_passes: int = 100
+    alpha: float | Sequence[float] = 1.0
+    tolerance: float = 1e-4
+    max_passes: int = 1_000
 
-    def fit(self, rows: DataFrame) -> LinearRegressionModel:
-        # An iteration takes one pass as a rule and more if its line search misses, so half is held back.
-        return _least_squares(rows, self.alpha * rows.count(), maxIter=self.max_passes // 2)
+    def _fit(self, shared: SharedRows) -> list[LinearRegressionModel]:
+        return list(map(_as_model, shared.solve(np.asarray(self.alpha), self.max_passes, self.tolerance)))
 
 
 @dataclass(frozen=True)
-class Lasso:
-    """Minimises mean(error²) / 2 + alpha·Σ|weight|; the weights it has no use for are exactly 0."""
+class WeakRidge(SharedPassRegressor):
+    """Aims at the least mean(error²) + alpha·Σweight² within a budget of passes over the rows."""
 
-    alpha: float = 1.0
+    alpha: float = 1e-5
+    tolerance: float = 1e-2
+    max_passes: int = 100
 
-    def fit(self, rows: DataFrame) -> LinearRegressionModel:
-        return LinearRegression(
-            regParam=self.alpha, elasticNetParam=1.0, standardization=False, solver="l-bfgs", maxIter=_MAX_ITERATIONS
-        ).fit(rows)
+    def _fit(self, shared: SharedRows) -> list[LinearRegressionModel]:
+        sizes = shared.total(lambda block: block.weights.sum(axis=1))
+        return list(map(_as_model, shared.solve(self.alpha * sizes, self.max_passes - 1, self.tolerance)))
 
 
 @dataclass(frozen=True)
-class Huber:
+class Huber(SharedPassRegressor):
     """Aims at the least Σ(s + s·H(error / s)) + alpha·Σweight², with a fitted scale s (Owen, 2007).
 
-    H is quadratic up to ``threshold`` and linear beyond it, so outlying labels pull less. MLlib's own Huber
-    solver starts with every weight at 1 and is still far off after a hundred passes over text features.
-    Here a least-squares fit is instead repeated ``refits`` times with the outliers weighted down.
+    H is quadratic up to ``threshold`` and linear beyond it, so outlying labels pull less. From a rough ridge
+    fit, each refit takes the best scale, weights the outliers down and goes on; each lowers the objective.
     """
 
     threshold: float = 1.35
     alpha: float = 1e-4
-    refits: int = 2
-    iterations_per_fit: int = 50
+    refits: int = 3
+    passes_per_fit: int = 10
 
-    def fit(self, rows: DataFrame) -> LinearRegressionModel:
-        model = Ridge(tolerance=1e-2).fit(rows)
+    def _fit(self, shared: SharedRows) -> list[LinearRegressionModel]:
+        solve = partial(shared.solve, max_passes=self.passes_per_fit, tolerance=1e-6)
+        coefficients = solve(1.0)
         for _ in range(self.refits):
-            scale = self.best_scale(model, rows)
-            bound = self.threshold * scale
-            weighted = model.transform(rows).select("label", "features", (bound / F.greatest(_miss(), F.lit(bound))).alias("w"))
-            model = _least_squares(weighted, self.alpha * scale, weightCol="w", maxIter=self.iterations_per_fit, tol=1e-3)
-        return model
-
-    def best_scale(self, model: LinearRegressionModel, rows: DataFrame) -> float:
-        """The s that suits a model's errors: s² = mean(min(error², (threshold·s)²)), from a fine histogram."""
-        misses = model.transform(rows).select(F.greatest(_miss(), F.lit(_MIN_SCALE)).alias("miss"))
-        bins = misses.groupBy(F.floor(100 * F.log("miss"))).agg(F.count("*"), F.avg(F.pow("miss", 2)))
-        _, counts, squares = np.array(bins.collect()).T
-        variance = np.average(squares, weights=counts)
+            scales = self._scales(shared, coefficients)
+            weights_of = partial(_outliers_weighted_down, coefficients, self.threshold * scales[:, None])
+            coefficients = solve(self.alpha * scales, start=coefficients, weights_of=weights_of)
+        return list(map(_as_model, coefficients, self._scales(shared, coefficients)))
+
+    def _scales(self, shared: SharedRows, coefficients: np.ndarray) -> np.ndarray:
+        """The best s per model, which solves s² = mean(min(error², (threshold·s)²))."""
+
+        def histogram(block: Block) -> np.ndarray:
+            bins = _ERROR_BINS[:-1].searchsorted(np.abs(block.outputs(coefficients) - block.labels))
+            return np.stack([np.bincount(*own, len(_ERROR_BINS)) for own in zip(bins, block.weights)])
+
+        counts = shared.total(histogram)
+        shares = counts / counts.sum(axis=1, keepdims=True)
+        variance = shares @ _ERROR_BINS**2
         for _ in range(200):
-            variance = np.average(np.minimum(squares, self.threshold**2 * variance), weights=counts)
-        return float(np.sqrt(variance))
+            variance = np.vecdot(shares, np.minimum(_ERROR_BINS**2, self.threshold**2 * variance[:, None]))
+        return np.sqrt(variance)
+
+
+def _outliers_weighted_down(coefficients: np.ndarray, bounds: np.ndarray, block: Block) -> np.ndarray:
+    return block.weights * bounds / np.maximum(np.abs(block.outputs(coefficients) - block.labels), bounds)
+
 
+@dataclass(frozen=True)
+class Lasso:
+    """Minimises mean(error²) / 2 + alpha·Σ|weight|; the weights it has no use for are exactly 0."""
+
+    alpha: float = 1.0
+    max_iterations: int = 500
 
-def _miss() -> Column:
-    return F.abs(F.col("prediction") - F.col("label"))
+    def fit(self, rows: DataFrame) -> LinearRegressionModel:
+        """Fit one model on all rows, with MLlib's solver."""
+        return LinearRegression(
+            regParam=self.alpha, elasticNetParam=1.0, standardization=False, solver="l-bfgs", maxIter=self.max_iterations
+        ).fit(rows)
 
 
-def named_weights(model: LinearRegressionModel, vocabulary: DataFrame, scale: float | None = None) -> DataFrame:
-    """One row of term and weight per row of ``vocabulary``, one for the intercept, and one for any ``scale``."""
+def named_weights(model: LinearRegressionModel, vocabulary: DataFrame, with_scale: bool = False) -> DataFrame:
+    """One row of term and weight per row of ``vocabulary``, one for the intercept, and maybe one for the scale."""
     coefficients = array_literal(model.coefficients.toArray().tolist(), "double")
     terms = vocabulary.select("term", F.get(coefficients, F.col("column_no")).alias("weight"))
-    constants = {"(intercept)": model.intercept} | ({} if scale is None else {"(scale)": scale})
+    constants = {"(intercept)": model.intercept} | ({"(scale)": model.scale} if with_scale else {})
     others = pa.table({"term": list(constants), "weight": list(constants.values())})
     return terms.unionByName(vocabulary.sparkSession.createDataFrame(others))

@@ -11,6 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.models.linear import SharedPassRegressor
 from listingflow.runtime import map_concurrently
 
 FOLD = "fold"
@@ -34,7 +35,7 @@ def own_fold_or_mean(per_fold: str, folds: int) -> Column:
     return F.expr(f"if({FOLD} IS NULL, ({total}) / {folds}, `{per_fold}`[{FOLD}])")
 
 
-def with_fold_predictions(rows: DataFrame, models: Sequence[Predictor], name: str) -> DataFrame:
+def with_predictions(rows: DataFrame, models: Sequence[Predictor], name: str) -> DataFrame:
     """Add an array with the prediction of every model, all in one pass over the rows."""
     columns = [f"_{name}_{k}" for k in range(len(models))]
     for model, column in zip(models, columns):
@@ -42,21 +43,22 @@ def with_fold_predictions(rows: DataFrame, models: Sequence[Predictor], name: st
     return rows.withColumn(name, F.array(*columns)).drop(*columns)
 
 
+def fit_folds(rows: DataFrame, regressor: Regressor, folds: int) -> list[Predictor]:
+    """Fit model k on the labelled rows outside fold k: in shared passes if the regressor can, else side by side."""
+    labelled, outside = rows.where(F.isnotnull(FOLD)), [F.col(FOLD) != k for k in range(folds)]
+    if isinstance(regressor, SharedPassRegressor):
+        return regressor.fit_each(labelled, outside)
+    return map_concurrently(rows.sparkSession, lambda subset: regressor.fit(labelled.where(subset)), outside)
+
+
 def out_of_fold(rows: DataFrame, regressors: Mapping[str, Regressor], folds: int) -> DataFrame:
     """Add a column of stacked predictions per regressor.
 
     A labelled row is predicted by the model that did not see its fold, and any other row gets the mean of
-    all fold models. All fits run side by side, so ``rows`` should be cheap to read again.
+    all fold models. Every fit reads ``rows``, so they should be cheap to read again.
     """
-    fits = [(name, k) for name in regressors for k in range(folds)]
-
-    def fit(name_and_fold: tuple[str, int]) -> Predictor:
-        name, k = name_and_fold
-        return regressors[name].fit(rows.where(F.col(FOLD) != k))
-
-    models = dict(zip(fits, map_concurrently(rows.sparkSession, fit, fits)))
+    fitted = map_concurrently(rows.sparkSession, lambda regressor: fit_folds(rows, regressor, folds), regressors.values())
     stacked = rows
-    for name in regressors:
-        stacked = with_fold_predictions(stacked, [models[name, k] for k in range(folds)], name)
-        stacked = stacked.withColumn(name, own_fold_or_mean(name, folds))
+    for name, models in zip(regressors, fitted):
+        stacked = with_predictions(stacked, models, name).withColumn(name, own_fold_or_mean(name, folds))
     return stacked

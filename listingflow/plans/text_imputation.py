@@ -60,7 +60,7 @@ def impute_price_from_text(spark: SparkSession, data_dir: str, output_dir: str |
     tfidf = Tfidf.fit(docs.where(F.col("role") == FIT), [_PRICE_TERMS], sublinear=True)
     vectors = materialize_for_passes(tfidf.transform(docs).withColumn("label", F.log1p("price")))
     fit_rows = vectors.where(F.col("role") == FIT)
-    model = Ridge(tolerance=1e-5).fit(fit_rows)
+    model = Ridge(tolerance=1e-3).fit(fit_rows)
     tfidf.save(output.path("models/price_vocabulary"))
     output.model("models/price", model)
 

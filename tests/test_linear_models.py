@@ -4,11 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, LinearRegressionModel
 from pyspark.sql import functions as F
 
 from listingflow.features.terms import DESCRIPTION_TERMS
-from listingflow.models.linear import Ridge
+from listingflow.models.linear import Huber, Ridge
 from listingflow.models.stacking import out_of_fold
 from listingflow.operators.tfidf import Tfidf
 from listingflow.plans import linear_models, text_sql
@@ -115,6 +115,16 @@ def test_huber_beats_ridge_on_its_own_objective(spark, data_dir, problem):
     assert objective(*fitted(result, x.columns), scale) < min(objective(*ridge, s) for s in np.geomspace(1e-3, 1, 200))
 
 
+def test_huber_shrugs_off_outliers_and_finds_the_minimum_that_mllib_finds(spark):
+    random = np.random.default_rng(0)
+    x = random.normal(size=(400, 3))
+    y = x @ [1, -2, 0] + 3 + random.normal(0, 0.1, 400) + 50 * (np.arange(400) % 20 == 0)
+    rows = spark.createDataFrame(zip(y.tolist(), map(Vectors.dense, x)), ["label", "features"]).coalesce(2)
+    ours, theirs = Huber(refits=8).fit(rows), LinearRegression(loss="huber", epsilon=1.35).fit(rows)
+    assert [ours.intercept, *ours.coefficients] == pytest.approx([theirs.intercept, *theirs.coefficients], abs=2e-3)
+    assert ours.scale == pytest.approx(theirs.scale, rel=0.02) and ours.intercept == pytest.approx(3, abs=0.05)
+
+
 def test_tabular_stack_is_exact(spark, data_dir, ads):
     lengths = [ads[name].fillna("").str.len() for name in ("title", "description")]
     logs = np.log1p([ads.price.fillna(0), ads.item_seq_number, *lengths])
