@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="the folder for the result, tables, models and reports")
     parser.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
     parser.add_argument(
-        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a job parameter, as JSON or text"
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter, JSON or text"
     )
     options = parser.parse_args(arguments)
 

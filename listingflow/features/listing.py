@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from listingflow.features import prices, wording
 from listingflow.functions.numeric import null_flag
-from listingflow.functions.vectors import pack_numbers
 from listingflow.operators.combine import keep_first, with_copy_count
-from listingflow.operators.joins import Lookup
+from listingflow.operators.joins import Lookup, pack_numbers
 from listingflow.runtime import materialize_columns, run_concurrently, spread
 from listingflow.schema import CATEGORIES, PARAMS, ROW_KEY
 from listingflow.sources.tables import split_rank

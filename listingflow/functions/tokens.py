@@ -61,6 +61,13 @@ def ngrams(tokens: str, shortest: int, longest: int) -> Column:
     return F.concat(*(of_length(length) for length in range(shortest, longest + 1)))
 
 
+def word_pieces(word: Column | str, shortest: int = 3, longest: int = 6) -> Column:
+    """The distinct runs of ``shortest`` to ``longest`` characters of '<word>' (Bojanowski et al., 2017)."""
+    marked = F.concat(F.lit("<"), word, F.lit(">"))
+    runs = [F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in range(shortest, longest + 1)]
+    return F.array_distinct(F.concat(*runs))
+
+
 def pad_left(ids: Column, length: int) -> Column:
     """Keep the last ``length`` ids and pad them on the left with 0."""
     return F.slice(F.concat(F.array_repeat(F.lit(0), length), ids), -length, length)

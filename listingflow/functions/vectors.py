@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,15 +23,14 @@ def feature_array(columns: Sequence[str], missing: float) -> Column:
     return F.array(*(F.expr(f"coalesce(double(`{column}`), {missing}D)") for column in columns))
 
 
-def pack_numbers(rows: DataFrame, columns: Sequence[str], name: str) -> tuple[DataFrame, dict[str, Column]]:
-    """Replace numeric columns by one array of doubles; return the expressions that restore them as well.
+def array_sum(arrays: str) -> Column:
+    """The aggregate element-wise sum of equally long arrays, as floats."""
+    return vector_to_array(Summarizer.sum(array_to_vector(arrays)), "float32")
 
-    Spark generates no whole-stage code for rows of over a hundred fields, and then copies every field at
-    every join. Columns that are only carried through many joins are therefore far cheaper as one array.
-    """
-    packed = rows.withColumn(name, F.expr(f"array({', '.join(f'double(`{c}`)' for c in columns)})"))
-    types = dict(rows.dtypes)
-    return packed.drop(*columns), {c: F.expr(f"cast({name}[{k}] AS {types[c]})") for k, c in enumerate(columns)}
+
+def array_mean(arrays: str) -> Column:
+    """The aggregate element-wise mean of equally long arrays, as floats."""
+    return vector_to_array(Summarizer.mean(array_to_vector(arrays)), "float32")
 
 
 def vector_metadata(size: int) -> dict:

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.operators.pooling import to_matrix
+from listingflow.arrays import to_matrix
 
 # How many partial sums one task, or the application itself, adds up.
 _FAN_IN = 64
@@ -61,7 +61,7 @@ class SharedRows:
         if first is None:
             raise ValueError("there are no rows to fit a regression on")
         self.shape = (len(weights), 1 + first.features.size)
-        parts = rows.select("label", F.array(*weights).cast("array<double>").alias("weights"), F.unwrap_udt("features").alias("v"))
+        parts = rows.withColumns({"weights": F.array(*weights).cast("array<double>"), "v": F.unwrap_udt("features")})
         arrays = parts.selectExpr(
             "concat(array(-1), coalesce(v.indices, sequence(0, size(v.values) - 1))) AS columns",
             "concat(array(1D), v.values) AS values",
@@ -106,6 +106,9 @@ class SharedRows:
             misses = weights * (block.labels - block.outputs(start))
             return np.stack([block.column_sums(misses, width), squared.column_sums(weights, width)])
 
+        def effect_of(move: np.ndarray) -> np.ndarray:
+            return penalty * move + self.total(lambda b: b.column_sums(weights_of(b) * b.outputs(move), width))
+
         slope, curvature = self.total(slope_and_curvature)
         # Scaling by the bare diagonal would blow up rare terms, which mostly occur together; hence the damping.
         scaling = 1 / (curvature + penalty + 30 * np.median(curvature[curvature > 0]))
@@ -116,7 +119,7 @@ class SharedRows:
             unfinished = size > goal
             if not unfinished.any():
                 break
-            effect = penalty * direction + self.total(lambda b, d=direction: b.column_sums(weights_of(b) * b.outputs(d), width))
+            effect = effect_of(direction)
             step = _ratio(unfinished * size, np.vecdot(direction, effect))[:, None]
             solution, residual = solution + step * direction, residual - step * effect
             previous, size = size, np.vecdot(residual, scaling * residual)

@@ -28,7 +28,8 @@ _ERROR_BINS = np.geomspace(1e-9, 1e15, 5_000)
 
 def _as_model(coefficients: np.ndarray, scale: float = 1.0) -> LinearRegressionModel:
     """Wrap coefficients, intercept first, so that they predict, save and load like any MLlib model."""
-    arguments = (f"linear_{uuid.uuid4().hex[:12]}", Vectors.dense(coefficients[1:]), float(coefficients[0]), float(scale))
+    name = f"linear_{uuid.uuid4().hex[:12]}"
+    arguments = (name, Vectors.dense(coefficients[1:]), float(coefficients[0]), float(scale))
     java_class = "org.apache.spark.ml.regression.LinearRegressionModel"
     return LinearRegressionModel(LinearRegressionModel._new_java_obj(java_class, *arguments))
 
@@ -124,9 +125,8 @@ class Lasso:
 
     def fit(self, rows: DataFrame) -> LinearRegressionModel:
         """Fit one model on all rows, with MLlib's solver."""
-        return LinearRegression(
-            regParam=self.alpha, elasticNetParam=1.0, standardization=False, solver="l-bfgs", maxIter=self.max_iterations
-        ).fit(rows)
+        lasso = LinearRegression(regParam=self.alpha, elasticNetParam=1.0, standardization=False, solver="l-bfgs")
+        return lasso.setMaxIter(self.max_iterations).fit(rows)
 
 
 def named_weights(model: LinearRegressionModel, vocabulary: DataFrame, with_scale: bool = False) -> DataFrame:

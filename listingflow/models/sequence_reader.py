@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.operators.pooling import to_lists, to_matrix
+from listingflow.arrays import to_lists, to_matrix
 
 _TEXTS_PER_CHUNK = 128
 # Below 1, so that a state forgets distant words and cannot blow up.

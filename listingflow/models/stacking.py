@@ -57,7 +57,7 @@ def out_of_fold(rows: DataFrame, regressors: Mapping[str, Regressor], folds: int
     A labelled row is predicted by the model that did not see its fold, and any other row gets the mean of
     all fold models. Every fit reads ``rows``, so they should be cheap to read again.
     """
-    fitted = map_concurrently(rows.sparkSession, lambda regressor: fit_folds(rows, regressor, folds), regressors.values())
+    fitted = map_concurrently(rows.sparkSession, lambda one: fit_folds(rows, one, folds), regressors.values())
     stacked = rows
     for name, models in zip(regressors, fitted):
         stacked = with_predictions(stacked, models, name).withColumn(name, own_fold_or_mean(name, folds))

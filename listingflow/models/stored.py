@@ -70,7 +70,8 @@ def network_predictions(
         *(entry(name, F.lit(""), amount) for name, amount in numbers.items()),
     )
     entries = F.concat(fixed, F.transform(words, lambda word: entry("word", word, F.lit(1.0))))
-    weighted = Lookup.of_stored(model.rows).attach(rows.select(*keys, F.inline_outer(entries)), ["input_name", "feature"])
+    inputs = rows.select(*keys, F.inline_outer(entries))
+    weighted = Lookup.of_stored(model.rows).attach(inputs, ["input_name", "feature"])
 
     def hidden(unit: int) -> Column:
         others = f"sum(if(input_name = 'word', NULL, amount * weights[{unit}]))"

@@ -17,7 +17,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.operators.pooling import to_lists
+from listingflow.arrays import to_lists
 
 LEAF = -1
 

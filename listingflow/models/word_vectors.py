@@ -2,35 +2,30 @@
 
 Skip-gram training implicitly factorises the matrix of pointwise mutual information between words and their
 neighbours (Levy and Goldberg, 2014). This module factorises it directly, which suits Spark far better: the
-corpus is read for counting only, and neither the vocabulary nor the vectors are ever held in one place.
+corpus is read for counting only, and neither the vocabulary nor the vectors are ever held in one place, as
+MLlib's Word2Vec would need. It can also go on from stored vectors, which that cannot.
 
 Each pass replaces a word's vector by the weighted sum of its neighbours' vectors and then evens out the
-directions, which is subspace iteration (Halko, Martinsson and Tropp, 2011). The product runs on square
-tiles of the matrix, so even a word that neighbours every other word is divided among many tasks.
+directions, which is subspace iteration (Halko, Martinsson and Tropp, 2011).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.operators.joins import Lookup
-from listingflow.operators.pooling import pool_vectors, to_lists, to_matrix
+from listingflow.arrays import to_lists, to_matrix
+from listingflow.functions.tokens import word_pieces
+from listingflow.functions.vectors import array_mean, array_sum
+from listingflow.operators.neighbours import TiledMatrix, associations, neighbour_counts, word_id
+from listingflow.operators.pooling import pool_vectors
 from listingflow.operators.tfidf import term_counts
-from listingflow.runtime import core_count, materialize, run_concurrently
-
-# What one tile may hold: entries of the matrix, and numbers of the vectors that it multiplies.
-_LINKS_PER_TILE = 4_000_000
-_VECTOR_NUMBERS_PER_TILE = 16_000_000
-_LINKS_WORTH_A_TASK = 200_000
+from listingflow.runtime import materialize, run_concurrently
 
 
 @dataclass(frozen=True)
@@ -50,97 +45,43 @@ class VectorTraining:
         word is trained however rare it is and stays tied to its old vector and length, or keeps that vector
         exactly if it does not occur. New words get the stored words' mean length, or else length 1.
         """
-        spark = sentences.sparkSession
-        counts = term_counts(sentences, "words").select("term", "total_count").toDF("word", "word_count")
-        if stored is None:
-            words = counts.withColumn("old", F.lit(None).cast("array<float>"))
-        else:
-            words = counts.join(stored.toDF("word", "old"), "word", "full").fillna({"word_count": 0})
-        length = F.expr("sqrt(aggregate(old, 0D, (total, x) -> total + x * x))")
         words, pairs = run_concurrently(
-            spark,
-            lambda: materialize(words.withColumns({"id": F.xxhash64("word"), "length": length})),
+            sentences.sparkSession,
+            lambda: materialize(_word_table(sentences, stored)),
             lambda: materialize(neighbour_counts(sentences, self.window)),
         )
         trained = words.where(F.col("word_count") >= F.when(F.isnull("old"), self.min_count).otherwise(1))
-        vectors = self._iterate(trained, _associations(pairs, trained))
-
-        usual_length = 1.0 if stored is None else words.agg(F.avg("length")).first()[0] or 1.0
-        rescaled = F.transform("vector", lambda x: (x * F.coalesce("length", F.lit(usual_length))).cast("float"))
-        return words.join(vectors, "id", "left").select(
-            "word", "word_count", F.isnull("old").alias("is_new"), F.coalesce(rescaled, "old").alias("embedding")
-        )
-
-    def _iterate(self, words: DataFrame, links: DataFrame) -> DataFrame:
-        """Run the passes; return the id and unit vector of every word."""
-        links = materialize(links)
-        link_count = links.count()
-        tiles = max(link_count / _LINKS_PER_TILE, min(link_count / _LINKS_WORTH_A_TASK, 2 * core_count(links.sparkSession)))
-        bands = math.ceil(max(1, math.sqrt(tiles), words.count() * self.width / _VECTOR_NUMBERS_PER_TILE))
-
-        def band(word_id: str) -> Column:
-            return F.pmod(word_id, bands)
-
-        tile = ["row_band", "column_band"]
-        by_word = links.groupBy(band("id").alias("row_band"), band("neighbour").alias("column_band"), "id")
-        rows = by_word.agg(F.sort_array(F.collect_list(F.struct("neighbour", "weight"))).alias("links"))
-        rows = materialize(rows.select(*tile, "id", "links.neighbour", "links.weight"))
-        tasks = bands * bands
+        matrix = TiledMatrix(associations(pairs, trained), trained.count() * self.width)
 
         start = F.arrow_udf(self._start_vectors, "array<float>")("id", "old")
-        vectors = materialize(words.select("id", start.alias("vector"), F.isnotnull("old").alias("anchored")))
-        anchors = vectors.select("id", F.col("vector").alias("start"), "anchored")
+        starts = materialize(trained.select("id", start.alias("start"), F.isnotnull("old").alias("anchored")))
+        vectors = starts.select("id", F.col("start").alias("vector"))
         for _ in range(self.passes):
-            every_band = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bands - 1))).alias("row_band")
-            copies = vectors.select(every_band, band("id").alias("column_band"), "id", "vector")
-            tiled = rows.repartition(tasks, *tile).groupBy(*tile).cogroup(copies.repartition(tasks, *tile).groupBy(*tile))
-            parts = tiled.applyInArrow(_multiply_tile, "id long, part array<float>")
-            sums = materialize(anchors.join(parts.groupBy("id").agg(_vector_sum("part").alias("total")), "id", "left"))
+            sums = materialize(starts.join(matrix.times(vectors), "id", "left"))
             vectors = sums.select("id", _next_vector(_evening_map(sums, self.width)).alias("vector"))
-        return vectors.select("id", "vector")
+
+        length = F.coalesce("length", F.lit(words.agg(F.avg("length")).first()[0] or 1.0))
+        embedding = F.coalesce(F.transform("vector", lambda x: (x * length).cast("float")), "old")
+        joined = words.join(vectors, "id", "left")
+        return joined.select("word", "word_count", F.isnull("old").alias("is_new"), embedding.alias("embedding"))
 
     def _start_vectors(self, ids: pa.Array, stored: pa.Array) -> pa.Array:
         """The stored direction of a word, or a random one that depends only on the word and the seed."""
         matrix = np.empty((len(ids), self.width), np.float32)
-        for row, word_id, old in zip(matrix, ids.to_numpy().view(np.uint64), stored):
-            row[:] = old.values if old.is_valid else np.random.default_rng([self.seed, word_id]).normal(size=self.width)
+        for row, own_id, old in zip(matrix, ids.to_numpy().view(np.uint64), stored):
+            row[:] = old.values if old.is_valid else np.random.default_rng([self.seed, own_id]).normal(size=self.width)
         return to_lists(_unit_rows(matrix))
 
 
-def neighbour_counts(sentences: DataFrame, window: int) -> DataFrame:
-    """How often two different words stand at most ``window`` apart: their hashes ``low`` and ``high``, and count."""
-    hashed = sentences.select(F.transform("words", lambda word: F.xxhash64(word)).alias("ids"))
-    shifted = [F.slice("ids", gap + 1, F.size("ids")).alias(f"at_{gap}") for gap in range(window + 1)]
-    following = F.explode(F.array(*(f"at_{gap}" for gap in range(1, window + 1)))).alias("other")
-    pairs = hashed.select(F.inline(F.arrays_zip(*shifted))).select("at_0", following).where("at_0 != other")
-    return pairs.groupBy(F.least("at_0", "other").alias("low"), F.greatest("at_0", "other").alias("high")).count()
-
-
-def _associations(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The positive pointwise mutual information of ``words``, as id, neighbour and weight in both directions."""
-    frequencies = Lookup.of_stored(words.select("id", "word_count"))
-    pair_total = pairs.agg(F.sum("count")).first()[0] or 1
-    word_total = words.agg(F.sum("word_count")).first()[0] or 1
-    for side in ("low", "high"):
-        pairs = frequencies.renamed(side, f"{side}_count").attach(pairs, [side], "inner")
-    by_chance = 2 * pair_total * (F.col("low_count") / word_total) * (F.col("high_count") / word_total)
-    related = pairs.withColumn("weight", F.log(F.col("count") / by_chance).cast("float")).where("weight > 0")
-    return related.select(F.expr("stack(2, low, high, high, low)").alias("id", "neighbour"), "weight")
-
-
-def _multiply_tile(rows: pa.Table, vectors: pa.Table) -> pa.Table:
-    """For each word of a tile, the weighted sum of the vectors of its neighbours in that tile."""
-    vectors = vectors.sort_by("id")
-    ids, width = vectors["id"].to_numpy(), len(vectors["vector"][0])
-    matrix = to_matrix(vectors["vector"], width)
-    parts = np.empty((len(rows), width), np.float32)
-    for part, neighbours, weights in zip(parts, rows["neighbour"], rows["weight"]):
-        part[:] = weights.values.to_numpy() @ matrix[ids.searchsorted(neighbours.values.to_numpy())]
-    return pa.table({"id": rows["id"], "part": to_lists(parts)})
-
-
-def _vector_sum(arrays: str) -> Column:
-    return vector_to_array(Summarizer.sum(array_to_vector(arrays)), "float32")
+def _word_table(sentences: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Every word that occurs or is stored: its word_count, its id, and its ``old`` vector with that one's length."""
+    counts = term_counts(sentences, "words").select("term", "total_count").toDF("word", "word_count")
+    if stored is None:
+        words = counts.withColumn("old", F.lit(None).cast("array<float>"))
+    else:
+        words = counts.join(stored.toDF("word", "old"), "word", "full").fillna({"word_count": 0})
+    length = F.expr("sqrt(aggregate(old, 0D, (total, x) -> total + x * x))")
+    return words.withColumns({"id": word_id("word"), "length": F.nullif(length, F.lit(0.0))})
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -151,7 +92,7 @@ def _evening_map(sums: DataFrame, width: int) -> np.ndarray:
     """The symmetric map that damps the strong directions of the summed vectors, lest they all become alike.
 
     With the power -1/3 of their Gram matrix, the passes settle on eigenvectors weighted by the square root
-    of their eigenvalues, which is known to give the best similarities (Levy, Goldberg and Dagan, 2015).
+    of their eigenvalues, which is known to give good similarities (Levy, Goldberg and Dagan, 2015).
     """
 
     def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +104,7 @@ def _evening_map(sums: DataFrame, width: int) -> np.ndarray:
 
     rows = sums.select("total").mapInArrow(partial_gram, "row long, values array<double>").groupBy("row")
     gram = np.zeros((width, width))
-    for row, values in rows.agg(_vector_sum("values")).collect():
+    for row, values in rows.agg(array_sum("values")).collect():
         gram[row] = values
     strengths, directions = np.linalg.eigh(gram)
     floor = 1e-6 * max(strengths[-1], 1.0)
@@ -183,17 +124,10 @@ def _next_vector(evening_map: np.ndarray) -> Column:
     return step("total", "start", "anchored")
 
 
-def word_pieces(word: str, shortest: int = 3, longest: int = 6) -> Column:
-    """The distinct runs of ``shortest`` to ``longest`` characters of '<word>' (Bojanowski et al., 2017)."""
-    marked = F.concat(F.lit("<"), word, F.lit(">"))
-    runs = [F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in range(shortest, longest + 1)]
-    return F.array_distinct(F.concat(*runs))
-
-
 def piece_vectors(word_vectors: DataFrame) -> DataFrame:
     """The vector of each ``piece``: the mean vector of the words that contain it."""
-    pieces = word_vectors.select(F.explode(word_pieces("word")).alias("piece"), array_to_vector("embedding").alias("vector"))
-    return pieces.groupBy("piece").agg(vector_to_array(Summarizer.mean(F.col("vector")), "float32").alias("embedding"))
+    pieces = word_vectors.select(F.explode(word_pieces("word")).alias("piece"), "embedding")
+    return pieces.groupBy("piece").agg(array_mean("embedding").alias("embedding"))
 
 
 def compose_from_pieces(words: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -106,7 +106,9 @@ def _hot_hashes(facts: DataFrame, keys: Sequence[Sequence[Column]]) -> list[list
     return list(hashes.freqItems(hashes.columns, _HOT_KEY_SHARE).first()) if keys else []
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_hashes: list[int]) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_hashes: Sequence[int]
+) -> DataFrame:
     """Shuffle-join ``facts`` to a table with few rows per key, dividing each hot key among all cores.
 
     The fact rows of hot keys get a salt, and only their lookup rows are copied once per salt. The salt is
@@ -133,3 +135,14 @@ def align(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "left") -
     if clashes := sorted(name for name, count in names.items() if count > 1):
         raise ValueError(f"columns occur in more than one table: {clashes}")
     return reduce(lambda left, right: left.join(right, list(keys), how), tables)
+
+
+def pack_numbers(rows: DataFrame, columns: Sequence[str], name: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Replace numeric columns by one array of doubles; return the expressions that restore them as well.
+
+    Spark generates no whole-stage code for rows of over a hundred fields, and then copies every field at
+    every join. Columns that are only carried through many joins are therefore far cheaper as one array.
+    """
+    packed = rows.withColumn(name, F.expr(f"array({', '.join(f'double(`{c}`)' for c in columns)})"))
+    types = dict(rows.dtypes)
+    return packed.drop(*columns), {c: F.expr(f"cast({name}[{k}] AS {types[c]})") for k, c in enumerate(columns)}

@@ -12,22 +12,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.arrays import to_lists, to_matrix
 from listingflow.operators.joins import Lookup
 
 POOLS = ("mean", "max")
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """View an Arrow column of equally long lists as a matrix."""
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), width)
-
-
-def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
-    """Turn the rows of a matrix into an Arrow column of lists, null where ``missing`` is true."""
-    offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
-    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if missing is None else pa.array(missing))
-
-
 def pool_vectors(
     docs: DataFrame, tokens: str, vectors: DataFrame, pools: Sequence[str] = ("mean",), output: str = "pooled"
 ) -> DataFrame:
@@ -42,8 +32,8 @@ def pool_vectors(
     if not pools or not set(pools) <= set(POOLS):
         raise ValueError(f"pools must be among {POOLS}, not {pools}")
     table = Lookup.of_stored(vectors.toDF("_token", "_vector"))
-    pooled = _pool_by_matrix(docs, tokens, table, pools) if table.is_small else _pool_by_join(docs, tokens, table, pools)
-    return pooled.withColumnRenamed("_pooled", output)
+    pool = _pool_by_matrix if table.is_small else _pool_by_join
+    return pool(docs, tokens, table, pools).withColumnRenamed("_pooled", output)
 
 
 def _pool_by_matrix(docs: DataFrame, tokens: str, table: Lookup, pools: Sequence[str]) -> DataFrame:

@@ -58,7 +58,8 @@ class WordIndex:
         The other columns must identify a document.
         """
         carried = [column for column in docs.columns if column != words]
-        tokens = docs.select(F.xxhash64(*carried).alias("_hash"), *carried, F.posexplode_outer(words).alias("at", "word"))
+        hashed = docs.withColumn("_hash", F.xxhash64(*carried))
+        tokens = hashed.select("_hash", *carried, F.posexplode_outer(words).alias("at", "word"))
         numbered = Lookup.of_stored(self.commonest(id_limit)).attach(tokens, ["word"])
         in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("word_id"), F.struct("at", "word_id"))))
         # Collecting sorts the tokens by document, which is several times faster with a hash as the first key.

@@ -110,12 +110,13 @@ class Tfidf:
         return docs.select(*carried, vector.alias(output, metadata=vector_metadata(self.width)))
 
     def _with_field_vector(self, docs: DataFrame, field: TextField, terms: pa.Table, output: str) -> DataFrame:
-        counter = _term_counter(docs.sparkSession, terms["term"].to_pylist()).setInputCol("_terms").setOutputCol("_counts")
-        counted = counter.transform(docs.withColumn("_terms", ngrams(field.name, field.shortest, field.longest)))
+        counter = _term_counter(docs.sparkSession, terms["term"].to_pylist())
+        with_terms = docs.withColumn("_terms", ngrams(field.name, field.shortest, field.longest))
+        counted = counter.setInputCol("_terms").setOutputCol("_counts").transform(with_terms)
         counts = F.col("_counts")
         if self.sublinear:
-            entries = F.unwrap_udt(counts)
-            counts = sparse_vector(len(terms), entries["indices"], F.transform(entries["values"], lambda n: 1 + F.log(n)))
+            damped = F.transform(F.unwrap_udt(counts)["values"], lambda count: 1 + F.log(count))
+            counts = sparse_vector(len(terms), F.unwrap_udt(counts)["indices"], damped)
         counted = counted.select(*docs.columns, counts.alias("_counts", metadata=vector_metadata(len(terms))))
         factors = Vectors.dense(terms["factor"].to_numpy())
         weighted = ElementwiseProduct(inputCol="_counts", outputCol="_weights", scalingVec=factors).transform(counted)
@@ -126,7 +127,8 @@ class Tfidf:
         carried = vectors.drop(vector).columns
         long = vectors.select(*carried, F.inline(sparse_entries(vector)))
         # The vocabulary has at most max_terms rows per field.
-        return long.join(F.broadcast(self.vocabulary), "column_no").select(*carried, "field", "term", "column_no", "weight")
+        named = long.join(F.broadcast(self.vocabulary), "column_no")
+        return named.select(*carried, "field", "term", "column_no", "weight")
 
     def save(self, path: str) -> None:
         """Store the vocabulary and its settings under ``path``."""

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from listingflow.features import categories
 from listingflow.features.categories import CODES, MODEL_SMOOTHING, SMOOTHING_GRID, with_filled_params
-from listingflow.features.validation import BAGGING_FOLDS, NETWORK_HOLDOUT, STACKING_FOLDS, TREE_HOLDOUT, fold_of, role_of
+from listingflow.features.validation import (
+    BAGGING_FOLDS,
+    NETWORK_HOLDOUT,
+    STACKING_FOLDS,
+    TREE_HOLDOUT,
+    fold_of,
+    role_of,
+)
 from listingflow.models.stacking import own_fold_or_mean
 from listingflow.operators import encoders
 from listingflow.operators.encoders import CategoryEncoder

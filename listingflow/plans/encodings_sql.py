@@ -7,11 +7,13 @@ _CODES_SIDE_BY_SIDE = each("avg(code) FILTER (column_name = '$') AS $_code", CAT
 
 
 def _under_each_setting(table: str) -> str:
-    return f"(SELECT *, unnest([1, 5, 10, 20]) AS smoothing FROM (SELECT *, unnest([1, 10, 50, 100]) AS leaf FROM {table}))"
+    by_leaf = f"SELECT *, unnest([1, 10, 50, 100]) AS leaf FROM {table}"
+    return f"(SELECT *, unnest([1, 5, 10, 20]) AS smoothing FROM ({by_leaf}))"
 
 
 LABEL_CODES = f"""
-SELECT split, item_id, {each("(dense_rank() OVER (ORDER BY coalesce($::VARCHAR, '-1')) - 1)::INT AS $_code", CATEGORIES)}
+SELECT split, item_id,
+    {each("(dense_rank() OVER (ORDER BY coalesce($::VARCHAR, '-1')) - 1)::INT AS $_code", CATEGORIES)}
 FROM {MODEL_ADS}
 """
 
@@ -26,7 +28,9 @@ FROM (
 )
 """
 
-_TARGET_CODE = smoothed("count(deal_probability) OVER (PARTITION BY $)", "avg(deal_probability) OVER (PARTITION BY $)", "prior")
+_TARGET_CODE = smoothed(
+    "count(deal_probability) OVER (PARTITION BY $)", "avg(deal_probability) OVER (PARTITION BY $)", "prior"
+)
 TARGET_CODES = f"""
 SELECT split, row_no, item_id, {each(f"coalesce({_TARGET_CODE}, prior) AS $_code", CATEGORIES)}
 FROM (SELECT {FILLED_PARAMS}, avg(deal_probability) OVER () AS prior FROM {ALL_ADS})

@@ -15,6 +15,7 @@ FROM (
 )
 """
 
+_NUMBERS = ("price", "item_seq_number")
 STORED_NETWORK_PREDICTIONS = f"""
 WITH ads AS MATERIALIZED {ALL_ADS}, model AS MATERIALIZED (
     SELECT input_name, feature, unnest(weights) AS w, unnest(range(len(weights))) AS unit
@@ -22,7 +23,7 @@ WITH ads AS MATERIALIZED {ALL_ADS}, model AS MATERIALIZED (
 ), inputs AS (
     SELECT split, row_no, item_id, 'bias' AS input_name, '' AS feature, 1::DOUBLE AS amount FROM ads
     {each("UNION ALL SELECT split, row_no, item_id, '$', $, 1 FROM ads", CATEGORIES[:6], " ")}
-    {each("UNION ALL SELECT split, row_no, item_id, '$', '', ln(1 + $::DOUBLE) FROM ads", ("price", "item_seq_number"), " ")}
+    {each("UNION ALL SELECT split, row_no, item_id, '$', '', ln(1 + $::DOUBLE) FROM ads", _NUMBERS, " ")}
     UNION ALL SELECT split, row_no, item_id, 'word', unnest({sequence_words("description")}), 1 FROM ads
 ), hidden AS (
     SELECT split, row_no, item_id, unit, greatest(sum(contribution), 0) AS h

@@ -63,8 +63,8 @@ def stream_first_listings(spark: SparkSession, data_dir: str, output_dir: str |
     own = ["row_no", "activation_date", "title"]
     copies = _arriving_ads(output, data_dir, ["train_active"], [*COPY_KEY, *own], name).groupBy(*COPY_KEY)
     firsts = copies.agg(F.min(F.struct(*own)).alias("first"), F.count("*").alias("copies"))
-    flat = firsts.select("first.row_no", "user_id", "item_id", "price", "first.activation_date", "first.title", "copies")
-    return upsert_stream(flat, COPY_KEY, output.path(name))
+    columns = ["first.row_no", "user_id", "item_id", "price", "first.activation_date", "first.title", "copies"]
+    return upsert_stream(firsts.select(*columns), COPY_KEY, output.path(name))
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,7 +125,7 @@ def stream_vocabulary(
     """Grow the vocabulary for word vectors. Rare words are stored too, since later batches may add to them."""
     output, name = JobOutput(spark, output_dir), "word_counts"
     texts = _arriving_ads(output, data_dir, SPLITS, TEXT_COLUMNS, name).select(ad_words().alias("words"))
-    counts = term_counts(texts, "words").select("term", "total_count", "doc_count").toDF("word", "word_count", "doc_count")
+    counts = term_counts(texts, "words").selectExpr("term AS word", "total_count AS word_count", "doc_count")
     return upsert_stream(counts, ["word"], output.path(name)).where(F.col("word_count") >= min_count)
 
 

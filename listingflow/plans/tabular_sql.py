@@ -125,12 +125,16 @@ def _with_filled_price(ads: str) -> str:
         SELECT *, coalesce(by_region, median(by_region) OVER (PARTITION BY category_name)) AS filled_price
         FROM (
             SELECT *, coalesce(by_city, median(by_city) OVER (PARTITION BY region, category_name)) AS by_region
-            FROM (SELECT *, coalesce(price, median(price) OVER (PARTITION BY city, category_name)) AS by_city FROM {ads})
+            FROM (
+                SELECT *, coalesce(price, median(price) OVER (PARTITION BY city, category_name)) AS by_city FROM {ads}
+            )
         )
     )"""
 
 
-_PRICE_VARIANTS = "CASE WHEN price IS NULL THEN -999 ELSE p END AS price_tree, coalesce(p, avg(p) OVER ()) AS price_non_tree"
+_PRICE_VARIANTS = """
+    CASE WHEN price IS NULL THEN -999 ELSE p END AS price_tree, coalesce(p, avg(p) OVER ()) AS price_non_tree
+"""
 
 
 def _per_row(columns: str) -> str:

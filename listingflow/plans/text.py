@@ -47,7 +47,9 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.top_terms(terms.DESCRIPTION_TERMS.documents(ads), terms.DESCRIPTION_FIELD, ads.count())
 
 
-def _stored_term_weights(spark: SparkSession, data_dir: str, output_dir: str | None, recipe: terms.TermRecipe) -> DataFrame:
+def _stored_term_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None, recipe: terms.TermRecipe
+) -> DataFrame:
     """Store a vocabulary and a sparse vector per ad, and spell the stored vectors out term by term."""
     output = JobOutput(spark, output_dir)
     model, vectors = recipe.fit_transform(read_ads(spark, data_dir, MODEL_SPLITS))

@@ -35,7 +35,7 @@ def _term_counts(ads: str, tokens: str, longest: int) -> str:
     grams = each("[array_to_string(t[i : i + $ - 1], ' ') FOR i IN range(1, len(t) - $ + 2)]", range(1, longest + 1))
     return f"""(
         SELECT split, row_no, item_id, term, count(*) AS times
-        FROM (SELECT split, row_no, item_id, unnest(flatten([{grams}])) AS term FROM (SELECT *, {tokens} AS t FROM {ads}))
+        FROM (SELECT *, unnest(flatten([{grams}])) AS term FROM (SELECT *, {tokens} AS t FROM {ads}))
         GROUP BY ALL
     )"""
 

@@ -19,13 +19,17 @@ def _sentences(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLIT
     return spread(read_ads(spark, data_dir, splits)).select(ad_words().alias("words"))
 
 
-def train_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = 100) -> DataFrame:
+def train_word_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = 100
+) -> DataFrame:
     """Train vectors from scratch for the words that occur at least five times in the four ads tables."""
     words = VectorTraining(width).fit(_sentences(spark, data_dir))
     return JobOutput(spark, output_dir).table("word_vectors", words.where(F.isnotnull("embedding")).drop("is_new"))
 
 
-def train_subword_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = 64) -> DataFrame:
+def train_subword_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = 64
+) -> DataFrame:
     """Train vectors for frequent words and for their pieces, from which rare and unseen words get theirs."""
     output = JobOutput(spark, output_dir)
     words = materialize(VectorTraining(width).fit(_sentences(spark, data_dir)))

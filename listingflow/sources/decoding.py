@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import io
 import struct
+import warnings
 import zlib
 
 import numpy as np
 
+_JPEG_SIGNATURE = b"\xff\xd8\xff"
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Channels by PNG colour type: grey, RGB, grey with alpha, RGBA.
 _PNG_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
@@ -88,6 +90,8 @@ def _decode_with_pillow(content: bytes) -> np.ndarray | None:
     try:
         from PIL import Image
     except ImportError:
+        if content.startswith((_JPEG_SIGNATURE, _PNG_SIGNATURE)):
+            warnings.warn("without Pillow, JPEG and unusual PNG pictures count as unreadable", stacklevel=1)
         return None
     try:
         with Image.open(io.BytesIO(content)) as image:

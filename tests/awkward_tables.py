@@ -13,11 +13,11 @@ AWKWARD_TEXTS = [
     "...",
     "\n",
     "\t\r\n",
-    "   　",
+    "\u00a0\u2009\u2028\u3000",
     "Ёлка,ТОРГ./\nторг и 25✔",
     "NAN nan NaN",
     'a"b\\c,"" d',
-    "👍 🔥🔥 é й̆ №5 м²",
+    "👍 🔥🔥 é й\u0306 №5 м²",
     "don't_stop-me   now!!! :-) <b> @me #tag 1,5/2 https://shop.example/a?b=1",
     "ΑΒΓ δεζ ABC123 1 2 3 A-B aB",
     "слово " * 3_000 + "конец",
@@ -44,7 +44,8 @@ def write_awkward_tables(source, target):
             if number % 3 == 0:
                 ad.update(user_id="hot", city="Hot", category_name="hot", description="Один и тот же текст.")
             if number % 4 == 1:
-                ad.update(description=AWKWARD_TEXTS[number // 4 % len(AWKWARD_TEXTS)], title=chance.choice(AWKWARD_TEXTS[:-2]))
+                ad.update(description=AWKWARD_TEXTS[number // 4 % len(AWKWARD_TEXTS)])
+                ad.update(title=chance.choice(AWKWARD_TEXTS[:-2]))
             if number % 5 == 2:
                 ad.update({f"param_{k}": chance.choice(AWKWARD_PARAMS) for k in (1, 2, 3)})
             if number % 7 == 3:

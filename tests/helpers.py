@@ -63,5 +63,5 @@ def assert_matches_sql(rows, data_dir, statement, keys):
     assert wanted, "the statement returns no rows"
     assert actual.keys() == wanted.keys()
     for key, row in wanted.items():
-        differences = {name: (actual[key][name], value) for name, value in row.items() if not is_close(actual[key][name], value)}
-        assert not differences, key
+        for name, value in row.items():
+            assert is_close(actual[key][name], value), f"{name} of {key} is {actual[key][name]!r}, not {value!r}"

@@ -30,10 +30,13 @@ def encode_png(pixels, filters=(0,)):
     return b"\x89PNG\r\n\x1a\n" + b"".join(chunk(*parts) for parts in chunks)
 
 
+def as_rgb(pixels):
+    return (pixels[:, :, :1].repeat(3, axis=2) if pixels.shape[2] < 3 else pixels[:, :, :3]).tolist()
+
+
 def corners_by_loops(pixels):
-    height, width, channels = pixels.shape
-    values = pixels.astype(int).tolist()
-    grey = [[p[0] if channels < 3 else (299 * p[0] + 587 * p[1] + 114 * p[2] + 500) // 1000 for p in row] for row in values]
+    height, width, _ = pixels.shape
+    grey = [[(299 * r + 587 * g + 114 * b + 500) // 1000 for r, g, b in row] for row in as_rgb(pixels)]
     corners = {}
     for y in range(3, height - 3):
         for x in range(3, width - 3):
@@ -46,8 +49,8 @@ def corners_by_loops(pixels):
 
 
 def resize_by_loops(pixels):
-    height, width, channels = pixels.shape
-    rgb = (pixels[:, :, :1].repeat(3, axis=2) if channels < 3 else pixels[:, :, :3]).tolist()
+    height, width, _ = pixels.shape
+    rgb = as_rgb(pixels)
     rows = [[rgb[int((y + 0.5) * height / 224)][int((x + 0.5) * width / 224)] for x in range(224)] for y in range(224)]
     return np.array(rows, np.uint8)
 

@@ -49,7 +49,8 @@ def test_dense_and_sparse_signals_are_found_and_survive_saving(spark, rows, tmp_
     assert {1, 3 + TELLING_TERM} <= model.trees.split_counts().keys()
 
     model.save(spark, str(tmp_path))
-    assert column(BoostedModel.load(spark, str(tmp_path)).transform(rows), "prediction", "id") == list(scored.prediction)
+    reloaded = BoostedModel.load(spark, str(tmp_path))
+    assert column(reloaded.transform(rows), "prediction", "id") == list(scored.prediction)
 
 
 def test_terms_alone_are_enough(rows):

@@ -1,10 +1,10 @@
 """Reading delivered CSV files. The dirty files here are made up for the tests."""
 
 import csv
-import datetime
 import io
 import zipfile
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import types as T
@@ -74,10 +74,10 @@ def test_good_records_are_typed_bad_ones_quarantined_and_a_rerun_adds_nothing(sp
     assert sorted(map(tuple, ads.collect())) == [
         ("test_2.csv.zip", 1, "test", "z", None, None, None, None),
         ("test_2.csv.zip", 2, "test", "z", None, None, None, None),
-        ("train_active_1.csv", 1, "train_active", "a", 'two\r\nlines, "quoted" \\', 1.5, datetime.date(2024, 2, 29), None),
+        ("train_active_1.csv", 1, "train_active", "a", 'two\r\nlines, "quoted" \\', 1.5, date(2024, 2, 29), None),
         ("train_active_1.csv", 2, "train_active", "b", " lone\rreturn ", None, None, None),
         ("train_active_1.csv", 3, "train_active", "c", None, 1000.0, None, None),
-        ("train_active_1.csv", 13, "train_active", "k", '"', 2.0, datetime.date(2024, 1, 1), None),
+        ("train_active_1.csv", 13, "train_active", "k", '"', 2.0, date(2024, 1, 1), None),
     ]
     quarantine = set(map(tuple, spark.read.parquet(str(tmp_path / "out/quarantine")).collect()))
     assert len(quarantine) == 11
@@ -86,7 +86,7 @@ def test_good_records_are_typed_bad_ones_quarantined_and_a_rerun_adds_nothing(sp
 
 
 def good_records_by_csv_module(data_dir):
-    parsers = {T.DoubleType(): float, T.IntegerType(): int, T.DateType(): datetime.date.fromisoformat, T.StringType(): str}
+    parsers = {T.DoubleType(): float, T.IntegerType(): int, T.DateType(): date.fromisoformat, T.StringType(): str}
     for name, content in read_pandas(data_dir, "ad_archives").itertuples(index=False):
         if name.endswith(".zip"):
             if not zipfile.is_zipfile(io.BytesIO(content)):

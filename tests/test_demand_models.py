@@ -48,9 +48,10 @@ def with_labels(result, data_dir):
 
 def test_training_matrix_holds_the_blocks_in_order(spark, awkward_dir, tmp_path):
     matrix = boosted_models.training_matrix(spark, awkward_dir, tmp_path).toPandas().set_index(KEY)
+    statements = (linear_models_sql.TRANSFER_TEXT_SCORES, tabular_sql.MODEL_AD_FEATURES, encodings_sql.TARGET_CODES)
     score, listing, codes = (
         run_sql(awkward_dir, statement).to_pandas().query("split in ('train', 'test')").set_index(KEY)
-        for statement in (linear_models_sql.TRANSFER_TEXT_SCORES, tabular_sql.MODEL_AD_FEATURES, encodings_sql.TARGET_CODES)
+        for statement in statements
     )
     derived = sorted(set(listing.columns) - {"row_no", "image_top_1", "price_tree", "price_non_tree"})
     expected = score[["log_score"]].join(listing[["price_tree", "image_top_1", *derived]]).join(codes[CODES])
@@ -113,7 +114,8 @@ def test_bagged_submission(spark, data_dir, tmp_path):
 
     figures = report(tmp_path, "validation")
     errors = [rmse(fold.prediction, fold.label) for _, fold in train.groupby("fold")]
-    assert len(errors) == 10 and (figures["rmse_mean"], figures["rmse_std"]) == pytest.approx((np.mean(errors), np.std(errors)))
+    assert len(errors) == 10
+    assert (figures["rmse_mean"], figures["rmse_std"]) == pytest.approx((np.mean(errors), np.std(errors)))
     assert [fold["mean_test_prediction"] for fold in figures["folds"]] == pytest.approx(outputs.mean(axis=0))
     assert_submitted(tmp_path, result)
 
@@ -154,10 +156,12 @@ def test_mixed_regression_uses_every_input_and_reloads(spark, tmp_path):
         text, number, city = random.normal(size=2), random.normal(), "abc"[k % 3]
         label = 0.5 + 0.05 * (text[0] + number) + 0.1 * (city == "a")
         table.append(("valid" if k % 5 == 0 else "fit", float(label), Vectors.dense(text), city, float(number)))
-    rows = spark.createDataFrame([*table, ("test", None, Vectors.dense(0, 0), "unseen", 0.0)], ["role", "label", "text", "city", "x"])
+    table.append(("test", None, Vectors.dense(0, 0), "unseen", 0.0))
+    rows = spark.createDataFrame(table, ["role", "label", "text", "city", "x"])
     model = MixedInputRegression(2, ["city"], ["x"], penalties=(1e4, 0.1)).fit(rows)
     model.save(str(tmp_path / "model"))
-    scored, again = (m.transform(rows).select("label", "prediction").toPandas() for m in (model, PipelineModel.load(f"{tmp_path}/model")))
+    reloaded = PipelineModel.load(f"{tmp_path}/model")
+    scored, again = (m.transform(rows).select("label", "prediction").toPandas() for m in (model, reloaded))
     assert scored.equals(again) and scored.prediction.notna().all() and error_ratio(scored.dropna()) < 0.05
 
 

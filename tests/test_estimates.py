@@ -18,7 +18,8 @@ def is_near_the_middle(estimate, values):
 
 
 def test_price_medians(spark, data_dir):
-    priced = ads_in_pandas(data_dir).dropna(subset="price").fillna(dict.fromkeys(PARAMS, "-1")).astype({"item_seq_number": "Int64"})
+    priced = ads_in_pandas(data_dir).dropna(subset="price").fillna(dict.fromkeys(PARAMS, "-1"))
+    priced = priced.astype({"item_seq_number": "Int64"})
     groups = {
         (column, str(value)): np.log1p(prices.to_numpy())
         for column in (*CATEGORIES, "user_id")
@@ -31,7 +32,8 @@ def test_price_medians(spark, data_dir):
 
 
 def test_price_fills(spark, data_dir):
-    ads = ads_in_pandas(data_dir).merge(estimates.approx_price_impute(spark, data_dir).toPandas(), how="left", validate="1:1")
+    fills = estimates.approx_price_impute(spark, data_dir).toPandas()
+    ads = ads_in_pandas(data_dir).merge(fills, how="left", validate="1:1")
     known = ads.price.notna()
     assert ads.filled_price[known].equals(ads.price[known]) and list(known) == list(ads.fill_level == "given")
     for level, keys in FILL_HIERARCHY.items():
@@ -50,12 +52,14 @@ def test_cardinalities(spark, awkward_dir):
     assert len(found) == 5 * 11
     for row in found:
         values = ads[row.column_name] if row.scope == "all" else ads[row.column_name][ads.split == row.scope]
-        assert row.non_null_rows == values.count() and row.distinct_estimate == pytest.approx(values.nunique(), rel=0.02)
+        assert row.non_null_rows == values.count()
+        assert row.distinct_estimate == pytest.approx(values.nunique(), rel=0.02)
 
 
 def test_sketches_merge_overlapping_scopes_and_ignore_nulls(spark):
-    rows = spark.range(600_000).selectExpr("string(id DIV 300000) AS scope", "id % 400000 AS x", "string(NULL) AS never")
-    found = {row[:2]: row.distinct_estimate for row in distinct_estimates(rows, "scope", ["x", "never"], "all").collect()}
+    rows = spark.range(600_000).selectExpr("string(id DIV 300000) AS scope", "id % 400000 AS x")
+    sketched = distinct_estimates(rows.withColumn("never", F.expr("string(NULL)")), "scope", ["x", "never"], "all")
+    found = {row[:2]: row.distinct_estimate for row in sketched.collect()}
     assert [found[scope, "x"] for scope in ("0", "1", "all")] == pytest.approx([300_000, 300_000, 400_000], rel=0.02)
     assert found["all", "never"] == 0
 
@@ -76,11 +80,11 @@ def assert_frequent(found, counts, share, error):
 
 
 def test_frequent_words(spark, awkward_dir):
-    counts = Counter(word for words in run_sql(awkward_dir, text_sql.TEXT_CORPUS)["words"].to_pylist() for word in words)
+    counts = Counter(run_sql(awkward_dir, f"SELECT unnest(words) FROM ({text_sql.TEXT_CORPUS})")[0].to_pylist())
     assert_frequent(estimates.approx_frequent_words(spark, awkward_dir).collect(), counts, 0.001, 0.0001)
 
 
 def test_frequent_items_with_far_more_values_than_counters(spark):
-    rows = spark.range(90_000, numPartitions=3).selectExpr("string(CASE WHEN id % 3 = 0 THEN id % 7 ELSE id END) AS item")
+    rows = spark.range(90_000, numPartitions=3).selectExpr("string(if(id % 3 = 0, id % 7, id)) AS item")
     found = frequent_items(rows.select(F.array("item").alias("items")), "items", share=0.04, error=0.01).collect()
     assert_frequent(found, Counter(row.item for row in rows.collect()), 0.04, 0.01)

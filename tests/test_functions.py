@@ -75,8 +75,13 @@ def test_ngrams(spark):
         tokens.ngrams("x", 3, 2)
 
 
+def test_word_pieces(spark):
+    assert evaluate(spark, tokens.word_pieces, ["ё👍a"]) == [["<ё👍", "ё👍a", "👍a>", "<ё👍a", "ё👍a>", "<ё👍a>"]]
+
+
 def test_padding_keeps_the_end(spark):
-    assert evaluate(spark, lambda x: tokens.pad_left(x, 2), [[1, 2, 3], [4], []], "array<int>") == [[2, 3], [0, 4], [0, 0]]
+    padded = evaluate(spark, lambda x: tokens.pad_left(x, 2), [[1, 2, 3], [4], []], "array<int>")
+    assert padded == [[2, 3], [0, 4], [0, 0]]
 
 
 def test_clip_keeps_null(spark):
@@ -101,6 +106,7 @@ def test_path_parts(spark):
 
 def test_sparse_vectors_keep_every_digit(spark):
     values = [0.1 + 0.2, -1e-300]
-    rows = spark.range(1).select(sparse_vector(9, array_literal([1, 8], "int"), array_literal(values, "double")).alias("v"))
+    built = sparse_vector(9, array_literal([1, 8], "int"), array_literal(values, "double"))
+    rows = spark.range(1).select(built.alias("v"))
     vector, entries = rows.select("v", sparse_entries("v")).first()
     assert vector == Vectors.sparse(9, [1, 8], values) and entries == list(zip([1, 8], values))

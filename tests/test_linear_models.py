@@ -12,6 +12,7 @@ from listingflow.models.linear import Huber, Ridge
 from listingflow.models.stacking import out_of_fold
 from listingflow.operators.tfidf import Tfidf
 from listingflow.plans import linear_models, text_sql
+from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import read_ads
 from tests.helpers import ads_in_pandas, rmse, run_sql
 
@@ -141,7 +142,7 @@ def test_text_stack(spark, data_dir, ads, tmp_path):
     means = pd.Series([ads.deal_probability[ads.fold != k].mean() for k in range(5)])
     np.testing.assert_allclose(result.lasso, ads.fold.map(means).fillna(means.mean()), rtol=0, atol=1e-12)
     assert result[["sgd", "huber"]].corrwith(ads.deal_probability).min() > 0.1
-    assert sorted(p.name for p in (tmp_path / "blocks").iterdir()) == ["text_huber", "text_lasso", "text_ridge", "text_sgd"]
+    assert JobOutput(spark, tmp_path).blocks.names() == ["text_huber", "text_lasso", "text_ridge", "text_sgd"]
 
 
 @pytest.mark.parametrize("regressor", [Ridge, DecisionTreeRegressor])

@@ -113,7 +113,8 @@ def test_medians_are_exact_for_every_shape_of_group(spark, at_any_size):
         "neighbours": [1 + k * math.ulp(1) for k in range(41)] + [0.0, 1e300],
         "single": [4.0],
     }
-    table = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("empty", None), (None, 1.0)]
+    table = [(name, value) for name, values in groups.items() for value in [*values, None]]
+    table += [("empty", None), (None, 1.0)]
     stats = with_group_stats(spark.createDataFrame(table, "key string, x double"), "x", [Grouping.named("x", ["key"])])
     found = {row.key: row for row in stats.collect()}
     assert {name: found[name].x_median for name in groups} == {n: statistics.median(v) for n, v in groups.items()}
@@ -141,7 +142,8 @@ def test_mean_fill(spark):
 
 @pytest.fixture
 def labelled(spark):
-    return spark.createDataFrame([(1, "a", 1.0), (2, "a", 0.8), (3, "a", 0.0), (4, "b", 0.2)], "no int, k string, y double")
+    table = [(1, "a", 1.0), (2, "a", 0.8), (3, "a", 0.0), (4, "b", 0.2)]
+    return spark.createDataFrame(table, "no int, k string, y double")
 
 
 @pytest.fixture
@@ -164,7 +166,8 @@ def test_one_setting_of_a_grid_encodes_like_an_encoder_fitted_with_it(labelled,
 
 
 def test_expanding_mean_codes(labelled, unlabelled):
-    assert column(encoders.expanding_mean_codes(labelled, ["k"], "y", "no", ["no"]), "k_code", "no") == [0.5, 1, 0.9, 0.5]
+    running = encoders.expanding_mean_codes(labelled, ["k"], "y", "no", ["no"])
+    assert column(running, "k_code", "no") == [0.5, 1, 0.9, 0.5]
     later = encoders.fit_expanding_encoder(labelled, ["k"], "y", "no").transform(unlabelled)
     assert column(later, "k_code", "no") == [0.9, 0.5, 0.5, 0.5]
 
@@ -179,4 +182,5 @@ def test_auc_counts_the_pairs(spark):
     table = [("mixed", round(chance.random(), 1), chance.random() < 0.4) for _ in range(200)]
     wins = [(p > n) + (p == n) / 2 for _, p, is_p in table if is_p for _, n, is_n in table if not is_n]
     rows = spark.createDataFrame([*table, ("one-sided", 0.5, True)], "key string, score double, sold boolean")
-    assert column(area_under_curve(rows, ["key"], "score", F.col("sold")), "auc", "key") == [pytest.approx(statistics.mean(wins)), None]
+    areas = area_under_curve(rows, ["key"], "score", F.col("sold"))
+    assert column(areas, "auc", "key") == [pytest.approx(statistics.mean(wins)), None]

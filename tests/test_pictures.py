@@ -42,7 +42,8 @@ some_pixels = arrays(np.uint8, st.tuples(st.integers(1, 14), st.integers(1, 14),
 @pytest.fixture(scope="module")
 def packed_dir(tmp_path_factory, tiny_dir):
     folder = tmp_path_factory.mktemp("packed")
-    pq.write_table(pa.table({"file_path": list(FILES), "content": list(FILES.values())}), folder / "image_files.parquet")
+    files = pa.table({"file_path": list(FILES), "content": list(FILES.values())})
+    pq.write_table(files, folder / "image_files.parquet")
     for split, images in {"train": ["aA", None, "cut", "v1.2", "nowhere"], "test": ["aa", "cut"]}.items():
         ads = pa.table({"item_id": [f"{split}{k}" for k in range(len(images))], "image": images})
         pq.write_table(ads, folder / f"ads_{split}.parquet")
@@ -129,8 +130,8 @@ def test_keypoints_in_batch_and_stream(spark, packed_dir, tmp_path):
 
 def test_ads_get_the_best_count_among_their_files_in_their_own_folder(spark, packed_dir):
     corners = {path: corners_by_loops(pixels) for path, pixels in READABLE.items()}
-    found = {row.item_id: (row.files, row.keypoints) for row in pictures.ad_keypoint_features(spark, packed_dir).collect()}
-    assert found == {
+    found = pictures.ad_keypoint_features(spark, packed_dir).collect()
+    assert {row.item_id: (row.files, row.keypoints) for row in found} == {
         "train0": (2, max(corners["train_img/aa.png"], corners["train_img/AA.JPG"])),
         "train1": (0, 0),
         "train2": (1, 0),
@@ -176,7 +177,7 @@ def test_a_stopped_run_keeps_its_scores_and_a_restart_adds_only_the_rest(spark,
 
     score_and_store(files.where("file_path LIKE 'train%'"), {"a": constant(1.0)}, path)
     rows = score_and_store(files, {"a": constant(2.0), "b": constant(3.0)}, path, files_per_save=4).collect()
-    assert sorted((row.model_name, row.file_path) for row in rows) == sorted((m, p) for m in "ab" for p in READABLE | BROKEN)
+    assert sorted(row[:2] for row in rows) == sorted((model, path) for model in "ab" for path in READABLE | BROKEN)
     for row in rows:
         if row.file_path in READABLE:
             assert row.scores == [3.0 if row.model_name == "b" else 1.0 if "train" in row.file_path else 2.0]

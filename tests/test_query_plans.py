@@ -55,7 +55,13 @@ def test_a_row_range_is_pushed_into_the_scan(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [encodings.expanding_mean_encode, encodings.encoder_cv_summary, predictions.prediction_auc, predictions.prediction_correlation]
+    "job",
+    [
+        encodings.expanding_mean_encode,
+        encodings.encoder_cv_summary,
+        predictions.prediction_auc,
+        predictions.prediction_correlation,
+    ],
 )
 def test_no_single_task_and_no_cross_join(spark, tiny_dir, job):
     plan = plan_of(job(spark, tiny_dir))

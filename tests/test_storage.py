@@ -24,7 +24,11 @@ def test_rewriting_one_split_of_one_block_leaves_the_rest_alone(spark, block, tm
     store.write("b", block.withColumnRenamed("x", "y"))
     store.write("empty", block.withColumnRenamed("x", "z").where(F.lit(False)))
     store.write("a", block.where("split = 'test'").withColumn("item_id", F.lit("2")))
-    assert sorted(store.load().collect()) == [("test", "1", None, 2, None), ("test", "2", 2, None, None), ("train", "1", 1, 1, None)]
+    assert sorted(store.load().collect()) == [
+        ("test", "1", None, 2, None),
+        ("test", "2", 2, None, None),
+        ("train", "1", 1, 1, None),
+    ]
 
 
 def test_a_repeated_key_is_rejected_and_nothing_is_written(spark, block, tmp_path):
@@ -58,14 +62,16 @@ def test_a_rerun_replaces_the_submission(spark, tiny_dir, tmp_path):
     first = sorted(predictions.write_submission(spark, tiny_dir, tmp_path, "test_1").collect())
     second = sorted(predictions.write_submission(spark, tiny_dir, tmp_path).collect())
     assert len(first) == len(second) == 40 and first != second
-    assert {part.read_text().splitlines()[0] for part in (tmp_path / "submission").glob("*.csv")} == {"item_id,deal_probability"}
+    headers = {part.read_text().splitlines()[0] for part in (tmp_path / "submission").glob("*.csv")}
+    assert headers == {"item_id,deal_probability"}
 
 
 def test_the_command_line_runs_a_job_with_parameters(spark, tiny_dir, tmp_path):
     cli.main(["blend_four_files", "--data", tiny_dir, "--output", str(tmp_path), "--set", 'weights={"test_3": 2}'])
     result = spark.read.parquet(f"{tmp_path}/result").toPandas()
     assert list(result.columns) == ["item_id", "dp1", "deal_probability"]
-    assert json.loads((tmp_path / "reports/blend.json").read_text())["mean_prediction"] == pytest.approx(2 * result.dp1.mean())
+    report = json.loads((tmp_path / "reports/blend.json").read_text())
+    assert report["mean_prediction"] == pytest.approx(2 * result.dp1.mean())
 
 
 def test_the_command_line_rejects_unknown_parameters(capsys):

@@ -32,7 +32,9 @@ def crash_once_after_batch(monkeypatch, batch_no):
     ],
     ids=["upsert", "append"],
 )
-def test_a_crashed_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_path, monkeypatch, job, statement, key):
+def test_a_crashed_stream_resumes_without_losing_or_doubling_rows(
+    spark, awkward_dir, tmp_path, monkeypatch, job, statement, key
+):
     crash_once_after_batch(monkeypatch, 1)
     with pytest.raises(StreamingQueryException):
         job(spark, awkward_dir, tmp_path)

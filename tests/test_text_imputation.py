@@ -44,7 +44,8 @@ def test_prices(spark, data_dir):
 
 def test_votes_follow_telling_words_and_fall_back_on_the_commonest_class(spark, at_any_size, tmp_path):
     labelled = [(["the", "cat"], 1.0)] * 4 + [(["the", "car"], 2.0)] * 6 + [([], 3.0)]
-    WordVotes.fit(spark.createDataFrame(labelled, "words array<string>, y double"), "words", "y").save(str(tmp_path / "m"))
+    model = WordVotes.fit(spark.createDataFrame(labelled, "words array<string>, y double"), "words", "y")
+    model.save(str(tmp_path / "m"))
     texts = [(0, ["cat", "the"]), (1, ["the", "cat", "cat", "new"]), (2, ["car"]), (3, ["new"]), (4, [])]
     docs = spark.createDataFrame(texts, "id int, words array<string>")
     result = sorted(WordVotes.load(spark, str(tmp_path / "m")).transform(docs, "words").collect())

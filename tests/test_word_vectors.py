@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listingflow.models import word_vectors as model
+from listingflow.operators import neighbours
 from listingflow.plans import text_sql, word_vectors
 from tests.helpers import ads_in_pandas, read_pandas, run_sql
 
@@ -66,7 +67,8 @@ def test_updated_vectors_move_but_stay_their_own(spark, data_dir, occurrences):
     old = read_pandas(data_dir, "word_vectors").set_index("word").embedding
     vectors = word_vectors.update_word_vectors(spark, data_dir).toPandas().set_index("word")
     counts = arrived.words.value_counts()
-    assert vectors.word_count.to_dict() == {word: counts.get(word, 0) for word in {*old.index, *counts[counts >= 5].index}}
+    expected_words = {*old.index, *counts[counts >= 5].index}
+    assert vectors.word_count.to_dict() == {word: counts.get(word, 0) for word in expected_words}
     assert set(vectors.index[~vectors.is_new]) == set(old.index)
     assert np.stack(vectors.embedding).any(axis=1).all()
 
@@ -82,10 +84,10 @@ def test_updated_vectors_move_but_stay_their_own(spark, data_dir, occurrences):
 def test_neighbour_counts_match_plain_loops(spark):
     sentences = [list("abcabdeafg"), [], ["a"], list("aab")]
     rows = spark.createDataFrame([(words,) for words in sentences], "words array<string>")
-    hashes = dict(rows.select(F.explode("words").alias("word")).select("word", F.xxhash64("word")).collect())
+    hashes = dict(rows.select(F.explode("words").alias("word")).select("word", neighbours.word_id("word")).collect())
     pairs = [(a, b) for words in sentences for k, a in enumerate(words) for b in words[k + 1 : k + 4] if a != b]
     expected = Counter(tuple(sorted((hashes[a], hashes[b]))) for a, b in pairs)
-    assert {(low, high): n for low, high, n in model.neighbour_counts(rows, window=3).collect()} == expected
+    assert {(low, high): n for low, high, n in neighbours.neighbour_counts(rows, window=3).collect()} == expected
 
 
 def test_tiling_does_not_change_the_vectors_and_a_word_without_neighbours_gets_one(spark, monkeypatch):
@@ -97,11 +99,6 @@ def test_tiling_does_not_change_the_vectors_and_a_word_without_neighbours_gets_o
         return np.stack(model.VectorTraining(width=6, passes=2).fit(rows).orderBy("word").toPandas().embedding)
 
     whole = train()
-    monkeypatch.setattr(model, "_LINKS_PER_TILE", 20)
+    monkeypatch.setattr(neighbours, "_LINKS_PER_TILE", 20)
     assert whole.shape == (49, 6) and whole.any(axis=1).all()
     np.testing.assert_allclose(train(), whole, atol=1e-3)
-
-
-def test_word_pieces(spark):
-    pieces = spark.createDataFrame([("ё👍a",)], "word string").select(model.word_pieces("word")).first()[0]
-    assert pieces == ["<ё👍", "ё👍a", "👍a>", "<ё👍a", "ё👍a>", "<ё👍a>"]
