@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
@@ -29,6 +30,8 @@ from listingflow.sources.files import read_json, write_json
 
 log = logging.getLogger(__name__)
 
+_TREES_PER_CHECKPOINT = 200
+
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -90,28 +93,24 @@ class Boosting:
 
     def fit(self, rows: DataFrame) -> BoostedModel:
         """Learn from the rows that are not ``held_out``; the others only decide where to stop."""
-        inputs = [F.col("terms")] if "terms" in rows.columns else []
-        width = 0
-        if "features" in rows.columns:
-            width = rows.select(F.size("features")).first()[0]
-            inputs.append(array_to_vector("features").alias("dense", metadata=vector_metadata(width)))
         fit_label = F.when(~F.col("held_out"), F.col("label"))
-        base, size, held_out = rows.agg(F.avg(fit_label), F.count(fit_label), F.count_if("held_out")).first()
+        dense = F.col("features") if "features" in rows.columns else _no_values("double")
+        summary = rows.agg(F.avg(fit_label), F.count(fit_label), F.count_if("held_out"), F.max(F.size(dense)))
+        base, size, held_out, width = summary.first()
         if not size or not held_out:
             raise ValueError("boosting needs both rows to learn from and held-out rows")
         sized = replace(self, min_leaf_rows=self.min_leaf_rows or 2 * math.isqrt(size))
-        state = materialize_for_passes(rows.select("held_out", (F.col("label") - base).alias("residual"), *inputs))
-
-        trees, errors, best = Trees(NODE_SCHEMA.empty_table()), [], 0
-        while len(errors) < self.max_rounds and len(errors) - best < self.patience:
-            stage = sized._grow_stage(state.where(~F.col("held_out")), width, len(trees))
-            state, stage_errors = _apply_stage(state, stage)
-            trees += stage
-            for error in stage_errors:
-                if len(errors) - best < self.patience:
-                    errors.append(error)
-                    best = len(errors) if not best or error < errors[best - 1] else best
-            log.debug("round %d: validation RMSE %.6f, best round %d", len(errors), errors[-1], best)
+
+        trees, errors, best = Trees.none(), [], 0
+        with closing(_Residuals(rows, base, width)) as residuals:
+            while len(errors) < self.max_rounds and len(errors) - best < self.patience:
+                stage = sized._grow_stage(residuals.rows.where(~F.col("held_out")), width, len(trees))
+                trees += stage
+                for error in residuals.subtract(stage):
+                    if len(errors) - best < self.patience:
+                        errors.append(error)
+                        best = len(errors) if not best or error < errors[best - 1] else best
+                log.debug("round %d: validation RMSE %.6f, best round %d", len(errors), errors[-1], best)
         return BoostedModel(base, trees.first(best), errors)
 
     def _grow_stage(self, fit_rows: DataFrame, width: int, rounds_done: int) -> Trees:
@@ -154,16 +153,36 @@ def _sparse_part(rows: DataFrame) -> Column:
     return sparse_entries("terms") if "terms" in rows.columns else _no_values("struct<column_no:int,weight:double>")
 
 
-def _apply_stage(state: DataFrame, stage: Trees) -> tuple[DataFrame, list[float]]:
-    """Take a stage's output off the residuals, and measure the validation error after each of its trees."""
-    dense = F.unwrap_udt("dense")["values"] if "dense" in state.columns else _no_values("double")
-    sums = stage.running_sums(state.sparkSession, dense, _sparse_part(state), last=len(stage))
-    scored = materialize(state.withColumn("sums", sums))
-    errors = (
-        scored.where("held_out")
-        .select("residual", F.posexplode("sums").alias("tree", "sum"))
-        .groupBy("tree")
-        .agg(F.expr("sqrt(avg(pow(residual - sum, 2)))"))
-    )
-    updated = scored.withColumn("residual", F.expr("residual - element_at(sums, -1)")).drop("sums")
-    return updated, [error for _, error in sorted(errors.collect())]
+class _Residuals:
+    """The ``rows`` with the ``residual`` that the trees so far leave unexplained.
+
+    A stage's rows are only cached. If an executor is lost, they follow again from the last checkpoint and
+    the trees since, so the wide matrix is written to the shared folder only now and then.
+    """
+
+    def __init__(self, rows: DataFrame, base: float, width: int):
+        inputs = [F.col("terms")] if "terms" in rows.columns else []
+        if width:
+            inputs.append(array_to_vector("features").alias("dense", metadata=vector_metadata(width)))
+        self.rows = materialize_for_passes(rows.select("held_out", (F.col("label") - base).alias("residual"), *inputs))
+        self._inputs = (F.unwrap_udt("dense")["values"] if width else _no_values("double"), _sparse_part(rows))
+        self._checkpoint, self._trees_since, self._cached = self.rows, Trees.none(), None
+
+    def subtract(self, stage: Trees) -> list[float]:
+        """Take a stage's output off the residuals, and return the validation error after each of its trees."""
+        if len(self._trees_since) >= _TREES_PER_CHECKPOINT:
+            self._checkpoint, self._trees_since = materialize(self.rows), Trees.none()
+        self.close()
+        self._trees_since += stage
+        sums = self._trees_since.running_sums(self.rows.sparkSession, *self._inputs, last=len(stage))
+        self._cached = self._checkpoint.withColumn("sums", sums).persist()
+        self.rows = self._cached.withColumn("residual", F.expr("residual - element_at(sums, -1)")).drop("sums")
+
+        by_tree = self._cached.where("held_out").selectExpr("residual", "posexplode(sums) AS (tree, total)")
+        errors = by_tree.groupBy("tree").agg(F.expr("sqrt(avg(pow(residual - total, 2)))"))
+        return [error for _, error in sorted(errors.collect())]
+
+    def close(self) -> None:
+        """Free the cache."""
+        if self._cached is not None:
+            self._cached.unpersist()

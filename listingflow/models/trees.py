@@ -36,6 +36,11 @@ class Trees:
 
     nodes: pa.Table
 
+    @classmethod
+    def none(cls) -> Trees:
+        """No trees yet."""
+        return cls(NODE_SCHEMA.empty_table())
+
     @classmethod
     def of_forest(cls, forest: RandomForestRegressionModel, features: Sequence[int], weight: float) -> Trees:
         """Read a forest's trees from its description, with its inputs renamed to ``features``."""

@@ -9,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from listingflow.models import boosting
 from listingflow.models.boosting import BoostedModel, Boosting
 from listingflow.models.trees import Trees
 from listingflow.runtime import materialize
@@ -64,6 +65,12 @@ def test_training_ends_after_the_patience_and_keeps_the_best_round(rows):
     assert len(model.validation_errors) == model.rounds + 7
 
 
+def test_checkpoints_between_stages_do_not_change_the_model(rows, monkeypatch):
+    without = QUICK.fit(rows)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 1)
+    assert QUICK.fit(rows).validation_errors == pytest.approx(without.validation_errors)
+
+
 def test_held_out_labels_do_not_shape_the_trees(rows):
     changed = rows.withColumn("label", F.expr("if(held_out, 9 - label, label)"))
     first, second = (replace(QUICK, max_rounds=1).fit(table) for table in (rows, changed))
