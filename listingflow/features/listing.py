@@ -81,7 +81,8 @@ def listing_features(ads: DataFrame, stop_words: Sequence[str], log_price: bool
         ads.sparkSession, lambda: prices.with_price_stats(priced, *_ALL_PRICE_STATS), lambda: seller_text_stats(base)
     )
     group_columns = [column for family in _ALL_PRICE_STATS for column in family.columns]
-    complete = sellers.attach(grouped, ["user_id"]).withColumns({"image_top_1": prices.image_class(), **unpacked})
+    complete = sellers.attach(grouped, ["user_id"], hot_keys_from=base)
+    complete = complete.withColumns({"image_top_1": prices.image_class(), **unpacked})
     return complete.select(*_NOT_DERIVED, REPOSTS, *per_row, *group_columns, *SELLER_TEXT_STATS)
 
 

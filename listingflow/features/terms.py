@@ -45,11 +45,16 @@ LONG_DESCRIPTION_TERMS = TermRecipe(
     smooth=False,
 )
 
-# All three texts with their punctuation: the input of the stacked linear models and of the sparse trees.
-ALL_FIELD_TERMS = TermRecipe(
-    {
-        TextField("title", max_terms=10_000, max_doc_share=1.0): lambda: social_tokens(text_or("title")),
-        TextField("description", max_terms=50_000): lambda: social_tokens(clean_text("description")),
-        TextField("params", max_terms=50_000): lambda: social_tokens(join_texts(PARAMS)),
-    }
-)
+
+def all_field_terms(longest: int = 3) -> TermRecipe:
+    """All three texts with their punctuation: the input of the stacked linear models and of the sparse trees.
+
+    ``longest`` is the longest n-gram of description and params; titles are short and stay at three words.
+    """
+    return TermRecipe(
+        {
+            TextField("title", max_terms=10_000, max_doc_share=1.0): lambda: social_tokens(text_or("title")),
+            TextField("description", 50_000, longest=longest): lambda: social_tokens(clean_text("description")),
+            TextField("params", 50_000, longest=longest): lambda: social_tokens(join_texts(PARAMS)),
+        }
+    )

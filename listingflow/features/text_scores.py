@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.features.terms import ALL_FIELD_TERMS, DESCRIPTION_TERMS
+from listingflow.features.terms import DESCRIPTION_TERMS, all_field_terms
 from listingflow.features.validation import STACKING_FOLDS, fold_of
 from listingflow.models.linear import Huber, Lasso, Ridge, WeakRidge
 from listingflow.models.stacking import FOLD, out_of_fold
@@ -23,10 +23,10 @@ def transfer_scores(ads: DataFrame, model_weights: DataFrame, model_name: str =
     return scores.withColumn("log_score", F.log1p("score"))
 
 
-def text_matrix(ads: DataFrame, folds: int = STACKING_FOLDS) -> DataFrame:
+def text_matrix(ads: DataFrame, folds: int = STACKING_FOLDS, longest: int = 3) -> DataFrame:
     """Each ad's fold, label and TF-IDF ``features`` over title, description and params."""
     folded = ads.withColumns({FOLD: fold_of(ads, folds), "label": F.col(LABEL)})
-    return ALL_FIELD_TERMS.fit_transform(folded, keep=[FOLD, "label"])[1]
+    return all_field_terms(longest).fit_transform(folded, keep=[FOLD, "label"])[1]
 
 
 def stacked_text_scores(matrix: DataFrame, folds: int = STACKING_FOLDS) -> DataFrame:

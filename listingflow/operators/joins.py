@@ -59,11 +59,16 @@ class Lookup:
         """The same table with other column names."""
         return Lookup(self.rows.toDF(*names), self.size_bytes)
 
-    def attach(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """Join the table onto ``facts``: 'left', 'inner', 'left_semi' or 'left_anti'. Nulls match nothing."""
+    def attach(
+        self, facts: DataFrame, keys: Sequence[str], how: str = "left", hot_keys_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Join the table onto ``facts``: 'left', 'inner', 'left_semi' or 'left_anti'. Nulls match nothing.
+
+        For a large table, hot keys are looked for in ``facts``, or in a cheaper table that has the same keys.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        [hot_hashes] = _hot_hashes(facts, [[F.col(key) for key in keys]])
+        [hot_hashes] = _hot_hashes(hot_keys_from or facts, [[F.col(key) for key in keys]])
         return _salted_join(facts, self.rows, keys, how, hot_hashes)
 
 
@@ -111,13 +116,15 @@ def _salted_join(
 ) -> DataFrame:
     """Shuffle-join ``facts`` to a table with few rows per key, dividing each hot key among all cores.
 
-    The fact rows of hot keys get a salt, and only their lookup rows are copied once per salt. The salt is
-    a hash of the row, so a retried task routes it the same way.
+    The fact rows of hot keys get a salt, and only their lookup rows are copied once per salt. The salt comes
+    from a row's partition and its whole numbers, such as its row number. Unlike a random one, it is the same
+    when a task is retried, and unlike a hash of the whole row it lets Spark prune unused texts.
     """
     key_hash = _key_hash([F.col(key) for key in keys])
     is_hot = F.expr(f"{_SALT} IN ({', '.join(map(str, hot_hashes)) or 'NULL'})")
     salts = F.when(is_hot, max(_MIN_SALTS, core_count(facts.sparkSession))).otherwise(1)
-    salted = facts.withColumn(_SALT, key_hash).withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
+    row_hash = F.hash(F.spark_partition_id(), *(name for name, kind in facts.dtypes if kind in ("int", "bigint")))
+    salted = facts.withColumn(_SALT, key_hash).withColumn(_SALT, F.pmod(row_hash, salts))
     copied = lookup.withColumn(_SALT, key_hash).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 

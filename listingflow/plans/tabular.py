@@ -24,7 +24,7 @@ def _per_row(ads: DataFrame, features: Mapping[str, Column]) -> DataFrame:
 
 
 def _with_log_price(ads: DataFrame) -> DataFrame:
-    return ads.drop("title", "description").withColumn(prices.PRICE_VALUE, F.log1p("price"))
+    return ads.withColumn(prices.PRICE_VALUE, F.log1p("price"))
 
 
 def _price_stats(spark: SparkSession, data_dir: str, family: prices.PriceStats) -> DataFrame:
@@ -93,7 +93,7 @@ def seller_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: prices.with_price_stats(_with_log_price(ads), prices.SELLER_STATS),
         lambda: listing.seller_text_stats(wording.with_clean_texts(ads).withColumns(wording.length_features())),
     )
-    stats = sellers.attach(priced, ["user_id"])
+    stats = sellers.attach(priced, ["user_id"], hot_keys_from=ads)
     return stats.select(*ROW_KEY, *prices.SELLER_STATS.columns, *listing.SELLER_TEXT_STATS)
 
 

@@ -71,9 +71,9 @@ def sublinear_tfidf(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _stored_term_weights(spark, data_dir, output_dir, terms.LONG_DESCRIPTION_TERMS).drop("field", "column_no")
 
 
-def multi_field_tfidf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def multi_field_tfidf(spark: SparkSession, data_dir: str, output_dir: str | None = None, longest: int = 3) -> DataFrame:
     """Vectorize title, description and params into one sparse matrix, with a vocabulary for each."""
-    return _stored_term_weights(spark, data_dir, output_dir, terms.ALL_FIELD_TERMS)
+    return _stored_term_weights(spark, data_dir, output_dir, terms.all_field_terms(longest))
 
 
 def word_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -46,8 +46,8 @@ def test_pictures_are_decoded_once_and_where_they_are_read(spark, tiny_dir):
     assert not shuffles(plan) and plan.count("measure_pictures(") == 1
 
 
-def test_price_statistics_read_no_text(spark, tiny_dir):
-    assert "description" not in plan_of(tabular.composite_price_stats(spark, tiny_dir))
+def test_lookups_let_the_scan_skip_the_texts(spark, tiny_dir, at_any_size):
+    assert "description#" not in plan_of(encodings.target_encode(spark, tiny_dir))
 
 
 def test_a_row_range_is_pushed_into_the_scan(spark, tiny_dir):
