@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from listingflow.functions.text import WHITE_SPACE
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 # Space, tab, line feed and all ASCII punctuation and symbols except the apostrophe.
-_WORD_SEPARATORS = r" \t\n!-&(-/:-@\[-`{-~"
+_WORD_SEPARATORS = r" \t\n" + re.escape(string.punctuation.replace("'", ""))
 # Kinds of token, by priority. Repeated groups are possessive, which keeps long chains off the JVM's stack.
 _SOCIAL_TOKEN_KINDS = {
     "link": rf"https?://[^{WHITE_SPACE}]+",

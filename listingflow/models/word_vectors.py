@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from listingflow.arrays import to_lists, to_matrix
 from listingflow.functions.tokens import word_pieces
 from listingflow.functions.vectors import array_mean, array_sum
+from listingflow.operators.joins import align
 from listingflow.operators.neighbours import TiledMatrix, associations, neighbour_counts, word_id
 from listingflow.operators.pooling import pool_vectors
 from listingflow.operators.tfidf import term_counts
@@ -57,12 +58,12 @@ class VectorTraining:
         starts = materialize(trained.select("id", start.alias("start"), F.isnotnull("old").alias("anchored")))
         vectors = starts.select("id", F.col("start").alias("vector"))
         for _ in range(self.passes):
-            sums = materialize(starts.join(matrix.times(vectors), "id", "left"))
+            sums = materialize(align([starts, matrix.times(vectors)], ["id"]))
             vectors = sums.select("id", _next_vector(_evening_map(sums, self.width)).alias("vector"))
 
         length = F.coalesce("length", F.lit(words.agg(F.avg("length")).first()[0] or 1.0))
         embedding = F.coalesce(F.transform("vector", lambda x: (x * length).cast("float")), "old")
-        joined = words.join(vectors, "id", "left")
+        joined = align([words, vectors], ["id"])
         return joined.select("word", "word_count", F.isnull("old").alias("is_new"), embedding.alias("embedding"))
 
     def _start_vectors(self, ids: pa.Array, stored: pa.Array) -> pa.Array:

@@ -137,11 +137,14 @@ def require_unique(rows: DataFrame, keys: Sequence[str], name: str) -> None:
 
 
 def align(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Put tables with unique keys side by side. With 'left' the first decides the rows; 'full' keeps all."""
+    """Put tables with unique keys side by side. With 'left' the first decides the rows; 'full' keeps all.
+
+    All of them grow with the data, so none is broadcast; each is shuffled once, and the joins share that layout.
+    """
     names = Counter(column for table in tables for column in table.columns if column not in keys)
     if clashes := sorted(name for name, count in names.items() if count > 1):
         raise ValueError(f"columns occur in more than one table: {clashes}")
-    return reduce(lambda left, right: left.join(right, list(keys), how), tables)
+    return reduce(lambda left, right: left.join(right.hint("merge"), list(keys), how), tables)
 
 
 def pack_numbers(rows: DataFrame, columns: Sequence[str], name: str) -> tuple[DataFrame, dict[str, Column]]:

@@ -82,6 +82,7 @@ class Tfidf:
         doc_total = docs.count()
         terms = stack({field.name: top_terms(docs, field, doc_total) for field in fields}, "field")
         field_no = F.array_position(F.lit([field.name for field in fields]), F.col("field"))
+        # The window sees at most max_terms rows per field.
         column_no = F.row_number().over(Window.orderBy(field_no, "term")) - 1
         factor = F.log((doc_total + int(smooth)) / (F.col("doc_count") + int(smooth))) + 1
         vocabulary = terms.select("field", "term", column_no.alias("column_no"), factor.alias("factor"))

@@ -63,7 +63,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, row_key: str = "row_no") -> DataFrame:
-    """Deal a small input out to all cores, for work that is heavy per row; leave a large one as it is scanned."""
+    """Deal a small input out to all cores by a column of many values, for work that is heavy per row.
+
+    A large input already has enough partitions, and is left as it is scanned.
+    """
     cores = core_count(rows.sparkSession)
     return rows.repartition(cores, row_key) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
 

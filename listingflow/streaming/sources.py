@@ -26,17 +26,18 @@ def stream_table(
     """
     table = spark.read.schema(schema).parquet(path)
     if is_file(spark, path):
-        _slice_once(table, staging, batches)
-        path, table = staging, spark.read.schema(schema).parquet(staging)
+        path = _slice_once(table, staging, batches)
+        table = spark.read.schema(schema).parquet(path)
     backlog_share = math.ceil(len(table.inputFiles()) / batches)
     files_per_batch = max(1, min(backlog_share, _MAX_FILES_PER_CORE_AND_BATCH * core_count(spark)))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _slice_once(table: DataFrame, staging: str, batches: int) -> None:
-    """Rewritten slices would get new names and look like new data, so a marker guards finished ones."""
-    spark, marker = table.sparkSession, f"{staging}/_sliced.json"
+def _slice_once(table: DataFrame, staging: str, batches: int) -> str:
+    """Return the folder of slices. Rewritten ones would look like new data, so a marker guards finished ones."""
+    spark, slices, marker = table.sparkSession, f"{staging}/slices", f"{staging}/sliced.json"
     if not exists(spark, marker):
         per_batch = min(core_count(spark), 1 + estimated_bytes(table) // (batches * _MIN_SLICE_BYTES))
-        table.repartition(batches * per_batch).write.parquet(staging, mode="overwrite")
+        table.repartition(batches * per_batch).write.parquet(slices, mode="overwrite")
         write_json(spark, marker, {"batches": batches})
+    return slices
