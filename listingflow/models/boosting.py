@@ -15,7 +15,7 @@ import logging
 import math
 from collections.abc import Sequence
 from contextlib import closing
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
@@ -99,12 +99,12 @@ class Boosting:
         base, size, held_out, width = summary.first()
         if not size or not held_out:
             raise ValueError("boosting needs both rows to learn from and held-out rows")
-        sized = replace(self, min_leaf_rows=self.min_leaf_rows or 2 * math.isqrt(size))
+        grower = _StageGrower(self, size, width, "terms" in rows.columns)
 
         trees, errors, best = Trees.none(), [], 0
         with closing(_Residuals(rows, base, width)) as residuals:
             while len(errors) < self.max_rounds and len(errors) - best < self.patience:
-                stage = sized._grow_stage(residuals.rows.where(~F.col("held_out")), width, len(trees))
+                stage = grower.grow(residuals.rows.where("NOT held_out"), len(trees))
                 trees += stage
                 for error in residuals.subtract(stage):
                     if len(errors) - best < self.patience:
@@ -113,35 +113,47 @@ class Boosting:
                 log.debug("round %d: validation RMSE %.6f, best round %d", len(errors), errors[-1], best)
         return BoostedModel(base, trees.first(best), errors)
 
-    def _grow_stage(self, fit_rows: DataFrame, width: int, rounds_done: int) -> Trees:
-        features, vector = list(range(width)), "dense"
-        if "terms" in fit_rows.columns:
-            terms = self._promising_terms(fit_rows)
-            features += [width + term for term in terms]
-            fit_rows = VectorSlicer(inputCol="terms", outputCol="offered", indices=terms).transform(fit_rows)
-            parts, vector = ["dense", "offered"] if width else ["offered"], "assembled"
-            fit_rows = VectorAssembler(inputCols=parts, outputCol=vector).transform(fit_rows)
-        forest = RandomForestRegressor(
-            featuresCol=vector,
+
+class _StageGrower:
+    """Grows one stage after another with the same MLlib objects, which are slow to set up from Python."""
+
+    def __init__(self, settings: Boosting, row_count: int, width: int, has_terms: bool):
+        self._settings, self._width = settings, width
+        self._min_leaf_rows = settings.min_leaf_rows or 2 * math.isqrt(row_count)
+        self._term_entries = F.inline(sparse_entries("terms")) if has_terms else None
+        self._slicer = VectorSlicer(inputCol="terms", outputCol="offered")
+        self._assembler = VectorAssembler(inputCols=["dense", "offered"] if width else ["offered"], outputCol="both")
+        self._forest = RandomForestRegressor(
+            featuresCol="both" if has_terms else "dense",
             labelCol="residual",
-            numTrees=min(self.trees_per_stage, self.max_rounds - rounds_done),
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=min(self.row_share / self.max_leaves, 0.49),
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            minInstancesPerNode=self._min_leaf_rows,
+            minWeightFractionPerNode=min(settings.row_share / settings.max_leaves, 0.49),
             bootstrap=False,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed + rounds_done,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
         )
-        return Trees.of_forest(forest.fit(fit_rows), features, self.learning_rate)
+        # The JVM side is called directly, as the Python side would copy every parameter to and fro for each fit.
+        self._learner = self._forest._to_java()
+
+    def grow(self, fit_rows: DataFrame, rounds_done: int) -> Trees:
+        """Fit the next trees to the residuals of ``fit_rows``."""
+        settings, features = self._settings, list(range(self._width))
+        if self._term_entries is not None:
+            terms = self._promising_terms(fit_rows)
+            features += [self._width + term for term in terms]
+            fit_rows = self._assembler.transform(self._slicer.setIndices(terms).transform(fit_rows))
+        count = min(settings.trees_per_stage, settings.max_rounds - rounds_done)
+        forest = self._learner.setNumTrees(count).setSeed(settings.seed + rounds_done).fit(fit_rows._jdf)
+        return Trees.of_forest(forest.toDebugString(), features, settings.learning_rate)
 
     def _promising_terms(self, fit_rows: DataFrame) -> list[int]:
         """Of the terms with enough rows for a leaf, those whose rows, set apart, would lower the error most."""
-        by_term = fit_rows.select("residual", F.inline(sparse_entries("terms"))).groupBy("column_no")
+        by_term = fit_rows.select("residual", self._term_entries).groupBy("column_no")
         gains = by_term.agg(F.expr("count(*) AS size"), F.expr("pow(sum(residual), 2) / count(*) AS gain"))
-        usable = gains.where(F.col("size") * self.row_share >= self.min_leaf_rows)
-        best = usable.orderBy(F.desc("gain"), "column_no").take(self.terms_per_stage)
+        usable = gains.where(f"size * {self._settings.row_share} >= {self._min_leaf_rows}")
+        best = usable.orderBy(F.desc("gain"), "column_no").take(self._settings.terms_per_stage)
         return sorted(row.column_no for row in best) or [0]
 
 

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +41,11 @@ class Trees:
         return cls(NODE_SCHEMA.empty_table())
 
     @classmethod
-    def of_forest(cls, forest: RandomForestRegressionModel, features: Sequence[int], weight: float) -> Trees:
-        """Read a forest's trees from its description, with its inputs renamed to ``features``."""
+    def of_forest(cls, description: str, features: Sequence[int], weight: float) -> Trees:
+        """Read the trees of an MLlib forest from its ``toDebugString``, with its inputs renamed to ``features``."""
         trees: list[list[dict]] = []
         open_splits = []
-        for kind, feature, number in _NODE_LINE.findall(forest.toDebugString):
+        for kind, feature, number in _NODE_LINE.findall(description):
             if kind == "Tree":
                 trees.append([])
             elif kind == "Else":

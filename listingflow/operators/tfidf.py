@@ -23,6 +23,9 @@ from listingflow.operators.combine import stack
 from listingflow.runtime import materialize
 from listingflow.sources.files import read_json, write_json
 
+# Every task sends its best max_terms to one final task, so there must not be arbitrarily many of them.
+_MAX_TOP_K_TASKS = 512
+
 
 @dataclass(frozen=True)
 class TextField:
@@ -56,6 +59,8 @@ def top_terms(docs: DataFrame, field: TextField, doc_total: int) -> DataFrame:
     """Select a field's vocabulary: term, term_index in code-point order, doc_count and total_count."""
     counts = term_counts(docs.select(ngrams(field.name, field.shortest, field.longest).alias("terms")), "terms")
     eligible = counts.where(F.col("doc_count").between(field.min_docs, field.max_doc_share * doc_total))
+    if int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_TOP_K_TASKS:
+        eligible = eligible.repartition(_MAX_TOP_K_TASKS, "term")
     kept = eligible.orderBy(F.desc("total_count"), "term").limit(field.max_terms)
     # The window sees at most max_terms rows.
     term_index = F.row_number().over(Window.orderBy("term")) - 1

@@ -65,10 +65,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame, row_key: str = "row_no") -> DataFrame:
     """Deal a small input out to all cores by a column of many values, for work that is heavy per row.
 
-    A large input already has enough partitions, and is left as it is scanned.
+    An input that is large or has a file per core has enough partitions already, and is left as it is scanned.
     """
     cores = core_count(rows.sparkSession)
-    return rows.repartition(cores, row_key) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+    is_small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+    return rows.repartition(cores, row_key) if is_small else rows
 
 
 def materialize_for_passes(rows: DataFrame, rows_per_task: int = 5_000) -> DataFrame:

@@ -34,7 +34,7 @@ def rows(spark):
 def test_the_node_table_predicts_what_the_forest_predicts(rows):
     vectors = rows.withColumn("vector", array_to_vector("features"))
     forest = RandomForestRegressor(featuresCol="vector", numTrees=4, maxDepth=7, seed=1).fit(vectors)
-    model = BoostedModel(0.0, Trees.of_forest(forest, range(3), weight=0.25), [])
+    model = BoostedModel(0.0, Trees.of_forest(forest.toDebugString, range(3), weight=0.25), [])
     assert sum(model.trees.split_counts().values()) == (forest.totalNumNodes - 4) / 2
     expected = column(forest.transform(vectors), "prediction", "id")
     assert column(model.transform(rows), "prediction", "id") == pytest.approx(expected, abs=1e-12)
