@@ -51,7 +51,7 @@ def anchor_copies(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Copy each ``fingerprint`` to every ``anchor`` within reach of one of its halves, marking the two homes."""
     moves = _moves_by_syndrome(_COVERING_RADIUS + max_distance // 2)
     moves_table = F.from_json(F.lit(str(moves)), "array<array<long>>")
-    both = F.array(F.col("fingerprint").bitwiseAND((1 << _HALF_BITS) - 1), F.shiftrightunsigned("fingerprint", _HALF_BITS))
+    both = F.array(F.pmod("fingerprint", F.lit(1 << _HALF_BITS)), F.shiftrightunsigned("fingerprint", _HALF_BITS))
     halves = fingerprints.select("fingerprint", F.posexplode(both).alias("side", "half"))
     moved = halves.select("*", F.posexplode(moves_table[_syndrome(F.col("half"))]).alias("nearness", "move"))
     anchor = 2 * F.col("half").bitwiseXOR(F.col("move")) + F.col("side")
@@ -67,7 +67,8 @@ def _tiled(copies: DataFrame, tile_rows: int) -> DataFrame:
     def slices(count: Column) -> Column:
         return F.ceil(count / tile_rows)
 
-    grids = copies.groupBy("anchor").agg(slices(F.count_if("at_home")).alias("rows"), slices(F.count("*")).alias("columns"))
+    shape = [slices(F.count_if("at_home")).alias("rows"), slices(F.count("*")).alias("columns")]
+    grids = copies.groupBy("anchor").agg(*shape)
     sized = Lookup.of(grids.where(F.col("columns") > 1)).attach(copies, ["anchor"])
     rows, columns = F.col("rows"), F.col("columns")
     own_row, own_column = (F.pmod(F.xxhash64("fingerprint"), count) for count in (rows, columns))
@@ -76,7 +77,7 @@ def _tiled(copies: DataFrame, tile_rows: int) -> DataFrame:
         return F.struct(tile.cast("long").alias("tile"), F.lit(at_home).alias("at_home"), F.lit(visits).alias("visits"))
 
     as_visitor = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: seat(row * columns + own_column, False, True))
-    as_host = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: seat(own_row * columns + column, True, False))
+    as_host = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: seat(own_row * columns + at, True, False))
     seats = (
         F.when(columns.isNull(), F.array(seat(F.lit(0), F.col("at_home"), True)))
         .when(F.col("at_home"), F.concat(as_visitor, as_host))

@@ -52,7 +52,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_and_verify_tokens(documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def write_and_verify_tokens(
+    documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write token files, by default to the shared folder, and index them by what decodes from them."""
     spark = documents.sparkSession
     folder = folder or new_folder(spark, "token-files")

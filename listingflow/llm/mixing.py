@@ -60,9 +60,10 @@ def _candidates(documents: DataFrame, mix: Mix) -> DataFrame:
     measures = over_blocks("text", "size long, prose double", lambda: _measure)
     measured = texts.select(document_key().alias(DOCUMENT), "source", "given", measures.alias("measures"))
     quality = F.coalesce("given", F.lit(1.0)) if mix.quality else F.col("measures.prose")
+    weight = F.greatest(F.max(quality), F.lit(MIN_QUALITY))
     return measured.groupBy(DOCUMENT, "measures.size").agg(
         F.struct(F.min("source").alias("source")).alias(_POOL),
-        (-F.log(uniform(F.lit(mix.seed), F.col(DOCUMENT))) / F.greatest(F.max(quality), F.lit(MIN_QUALITY))).alias("draw"),
+        (-F.log(uniform(F.lit(mix.seed), F.col(DOCUMENT))) / weight).alias("draw"),
     )
 
 
@@ -83,7 +84,10 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     while True:
         is_full = limit <= level * F.col("weight")
         total, full, taken, open_weight = sources.agg(
-            F.sum("source_size"), F.count_if(is_full), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight")))
+            F.sum("source_size"),
+            F.count_if(is_full),
+            F.sum(F.when(is_full, limit)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if full == full_before or not open_weight:
             return sources.withColumn("target", F.least(limit.cast("double"), level * F.col("weight")))

@@ -62,7 +62,7 @@ def passes_mod_97(account: Column) -> Column:
     """The check of an IBAN: with its first four characters last and A to Z as 10 to 35, it is 1 modulo 97."""
     rotated = F.regexp_replace(F.replace(account, F.lit(" ")), "^(.{4})(.*)$", "$2$1")
     values = F.transform(F.split(rotated, ""), lambda character: F.conv(character, 36, 10).cast("int"))
-    rest = F.aggregate(values, F.lit(0), lambda left, value: (left * F.when(value < 10, 10).otherwise(100) + value) % 97)
+    rest = F.aggregate(values, F.lit(0), lambda left, new: (left * F.when(new < 10, 10).otherwise(100) + new) % 97)
     return F.length(rotated).between(15, 34) & (rest == 1)
 
 

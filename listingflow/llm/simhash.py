@@ -71,9 +71,8 @@ def near_duplicate_groups(
 
     Equal fingerprints are collapsed before the search, so exact copies cost no comparisons.
     """
-    prints = materialize_columns(
-        texts_of(documents).select(document_key().alias(DOCUMENT), fingerprint("text", shingle_words).alias("fingerprint"))
-    )
+    own_print = fingerprint("text", shingle_words).alias("fingerprint")
+    prints = materialize_columns(texts_of(documents).select(document_key().alias(DOCUMENT), own_print))
     links = spanning_links(materialize(prints.select("fingerprint").distinct()), max_distance, tile_rows)
     rooted = component_roots(links).renamed("fingerprint", "root").attach(prints, ["fingerprint"])
     members = rooted.withColumn("root", F.coalesce("root", "fingerprint"))

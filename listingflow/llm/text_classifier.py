@@ -48,7 +48,8 @@ def _word_log_odds(examples: DataFrame, target_count: int) -> np.ndarray:
                 buckets, bounds = _word_buckets(batch["text"][run])
                 for target, labels in enumerate(to_matrix(batch["labels"][run], target_count).T):
                     for label in (0, 1):
-                        np.add.at(counts[target, label], buckets[np.repeat(labels == label, np.diff(bounds))], np.int32(1))
+                        held = buckets[np.repeat(labels == label, np.diff(bounds))]
+                        np.add.at(counts[target, label], held, np.int32(1))
                         counts[target, label, -1] += np.count_nonzero(labels == label)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 

@@ -70,7 +70,9 @@ def test_matches_are_the_longest_and_say_where_they_lie(spark):
     item = words(prose("item", 60))
     rows = [(1, " ".join(["zz"] * 7 + list(item[10:45]) + ["zz"] + list(item[:12]))), (2, " ".join(item[:7]))]
     rows += [(3, " ".join(item[7:14]))]
-    found = find_contamination(table(spark, rows, 1), benchmark(spark, [(5, " ".join(item))])).orderBy("doc_id").collect()
+    found = find_contamination(
+        table(spark, rows, 1), benchmark(spark, [(5, " ".join(item))])
+    ).orderBy("doc_id").collect()
     assert [list(map(tuple, row.matches)) for row in found] == [[(7, 42, "5", 10)], [], []]
 
 
@@ -80,19 +82,25 @@ def test_only_documents_at_the_threshold_are_dropped(spark, at_any_size):
     documents = table(spark, rows + odd_rows())
     kept = drop_contaminated(documents, benchmark(spark, [(0, passage)]))
     assert kept.columns == documents.columns
-    assert as_tuples(kept, "doc_id", "text", "document") == in_order((*r[:2], "document") for r in [rows[1], *odd_rows()])
+    assert as_tuples(kept, "doc_id", "text", "document") == in_order(
+        (*r[:2], "document") for r in [rows[1], *odd_rows()]
+    )
 
 
 def test_empty_tables(spark):
     assert find_contamination(table(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
-    assert as_tuples(find_contamination(table(spark, [(1, "a b")]), benchmark(spark, [])), "n_words", "n_hit") == [(2, 0)]
+    assert as_tuples(
+        find_contamination(table(spark, [(1, "a b")]), benchmark(spark, [])), "n_words", "n_hit"
+    ) == [(2, 0)]
 
 
 def test_the_report(spark, data_dir):
     documents, items = (read_pandas(data_dir, name) for name in ("documents", "benchmark"))
     expected = [
         (*counts, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), contaminated)
-        for *counts, found, contaminated in by_windows(zip(documents.doc_id, documents.text), zip(items.item_id, items.text))
+        for *counts, found, contaminated in by_windows(
+            zip(documents.doc_id, documents.text), zip(items.item_id, items.text)
+        )
     ]
     report = contamination_report(spark, data_dir)
     assert any(row[-1] for row in expected) and as_tuples(report, *report.columns[:6]) == in_order(expected)

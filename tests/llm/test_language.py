@@ -53,7 +53,9 @@ def test_odd_rows(spark):
     assert in_order((row.doc_id, row.lang_pred in LANGUAGES) for row in predicted) == expected
     assert all(row.score == 0 if row.lang_pred == "und" else 0 < row.score <= 1 for row in predicted)
     kept = keep_languages(documents, model)
-    assert as_tuples(kept, "doc_id", "prediction") == in_order((r[0], "prediction") for r in odd_rows() if has_letter(r[1]))
+    assert as_tuples(kept, "doc_id", "prediction") == in_order(
+        (r[0], "prediction") for r in odd_rows() if has_letter(r[1])
+    )
     assert keep_languages(table(spark, EXAMPLES), model, ["cc"], 0.9).count() == 15
 
 
@@ -69,7 +71,9 @@ def test_ties_and_missing_labels(spark):
 
 def test_held_out_documents_teach_nothing(spark):
     documents = table(spark, EXAMPLES)
-    changed = documents.withColumns({name: F.when(is_held_out(), "other").otherwise(F.col(name)) for name in ("lang", "text")})
+    changed = documents.withColumns(
+        {name: F.when(is_held_out(), "other").otherwise(F.col(name)) for name in ("lang", "text")}
+    )
     assert documents.where(is_held_out()).count() and learn_languages(changed) == learn_languages(documents)
 
 

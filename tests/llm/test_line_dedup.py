@@ -23,13 +23,17 @@ def by_loops(rows, min_documents):
     for doc_id, text, *_ in rows:
         lines = (text or "").split("\n")
         shared = [len(key(line)) >= 10 and len(holders[key(line)]) >= min_documents for line in lines]
-        kept = [line for line, is_shared in zip(lines, shared) if not is_shared or doc_id in (None, min(holders[key(line)]))]
+        kept = [
+            line for line, is_shared in zip(lines, shared) if not is_shared or doc_id in (None, min(holders[key(line)]))
+        ]
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
 @pytest.mark.parametrize("min_documents", [2, 40])
 def test_lines_go_as_in_a_plain_loop(spark, at_any_size, min_documents):
-    lines = ["All rights reserved", " ALL RIGHTS RESERVED\r", "nine char", "ten chars!", "ÉCOLE du soir", "école du soir"]
+    lines = [
+        "All rights reserved", " ALL RIGHTS RESERVED\r", "nine char", "ten chars!", "ÉCOLE du soir", "école du soir"
+    ]
     lines += ["École DU soir", "", "\x0b", "😀" * 9, " All rights reserved"]
     draw = random.Random(2)
     rows = [(k, "\n".join([*draw.choices(lines, k=draw.randint(0, 5)), f"own line number {k}"][k % 2 :])) for k in range(150)]

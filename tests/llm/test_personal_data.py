@@ -38,7 +38,9 @@ def plain_spans(text):
 
 def spans_of(spark, *texts):
     found = find_personal_data(table(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
-    return [[(span.kind, text[span.start : span.end], span.score) for span in row.spans] for row, text in zip(found, texts)]
+    return [
+        [(span.kind, text[span.start : span.end], span.score) for span in row.spans] for row, text in zip(found, texts)
+    ]
 
 
 def test_certain_kinds_match_plain_patterns_on_tricky_text(spark):
@@ -73,7 +75,9 @@ def test_context_moves_the_score_of_a_certain_span_but_never_drops_it(spark):
 
 
 def test_long_runs_and_many_matches_neither_overflow_nor_crawl(spark):
-    run, dots, letters, many = spans_of(spark, "1 " * 300_000, "a@b" + ".c" * 100_000, "a" * 500_000 + "@", "é a@b.c " * 30_000)
+    run, dots, letters, many = spans_of(
+        spark, "1 " * 300_000, "a@b" + ".c" * 100_000, "a" * 500_000 + "@", "é a@b.c " * 30_000
+    )
     assert not run and not letters and len(dots[0][1]) == 200_003
     assert len(many) == 30_000 and {text for _, text, _ in many} == {"a@b.c"}
 

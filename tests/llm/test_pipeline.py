@@ -22,7 +22,9 @@ PLANTED = {
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     table(spark, [*CLEAN, LONG, *sum(PLANTED.values(), [])]).write.parquet(f"{path}/documents.parquet")
-    spark.createDataFrame([(0, LEAK)], "item_id long, text string").coalesce(1).write.parquet(f"{path}/benchmark.parquet")
+    spark.createDataFrame(
+        [(0, LEAK)], "item_id long, text string"
+    ).coalesce(1).write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -36,7 +38,9 @@ def test_each_stage_drops_its_own_cases_and_run_chains_them(spark, folder, tmp_p
     assert docs.count() > docs.distinct().count()
 
     index = corpus_pipeline.run(spark, folder, str(tmp_path))
-    assert as_tuples(index, "doc_id") == as_tuples(docs, "doc_id") == as_tuples(read_token_files(spark, tmp_path), "doc_id")
+    assert as_tuples(index, "doc_id") == as_tuples(docs, "doc_id") == as_tuples(
+        read_token_files(spark, tmp_path), "doc_id"
+    )
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -73,7 +73,9 @@ def test_the_rule_verdicts(spark, data_dir):
     documents = read_pandas(data_dir, "documents")
     expected = [(doc_id, *base_by_loops(text)) for doc_id, text in zip(documents.doc_id, documents.text)]
     assert as_tuples(verdicts, "doc_id", *BASE) == in_order(expected)
-    kept = verdicts.where("NOT base_failed").toPandas().merge(read_pandas(data_dir, "labels")).groupby("quality").kept.mean()
+    kept = verdicts.where("NOT base_failed").toPandas().merge(
+        read_pandas(data_dir, "labels")
+    ).groupby("quality").kept.mean()
     assert kept[1] > 0.97 and kept[0] < 0.2
 
 
@@ -83,7 +85,9 @@ def test_sites_speak_in_proportion_to_their_size(spark, at_any_size):
 
     rows = site("spam", "", 180, 20) + site("sparse", None, 1, 0) + site("alone", "", 0, 0) + site(None, "", 50, 0)
     rows += site("mixed", "ads", 70, 30) + site("mixed", "news", 10, 90) + site("fine", "", 20, 180)
-    scored = with_site_scores(spark.createDataFrame(rows, "host string, path string, quality_log_odds double"), ["quality"])
+    scored = with_site_scores(
+        spark.createDataFrame(rows, "host string, path string, quality_log_odds double"), ["quality"]
+    )
     unsure = {(row.host, row.path): row.quality_score for row in scored.where("quality_log_odds = 0").collect()}
     assert scored.count() == len(rows) and unsure["alone", ""] == pytest.approx(0.5) == unsure[None, ""]
     assert unsure["spam", ""] < unsure["sparse", ""] < 0.5 < unsure["fine", ""]
@@ -92,7 +96,9 @@ def test_sites_speak_in_proportion_to_their_size(spark, at_any_size):
 
 def test_sites_that_do_not_differ_are_shrunk_to_the_global_rate(spark):
     rows = [(f"host{k % 10}", "", 3.0 if k // 10 % 2 else -3.0) for k in range(400)]
-    scored = with_site_scores(spark.createDataFrame(rows, "host string, path string, quality_log_odds double"), ["quality"])
+    scored = with_site_scores(
+        spark.createDataFrame(rows, "host string, path string, quality_log_odds double"), ["quality"]
+    )
     assert [row.quality_prior for row in scored.collect()] == pytest.approx([0.5] * 400)
 
 
@@ -116,7 +122,9 @@ def test_empty_tables(spark):
 
 def test_accuracy_on_labels_that_were_kept_back(spark, data_dir):
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    scored = score_documents(documents, labels.where("doc_id % 3 > 0"), F.col("source"), F.col("lang"), ["quality", "toxic"])
+    scored = score_documents(
+        documents, labels.where("doc_id % 3 > 0"), F.col("source"), F.col("lang"), ["quality", "toxic"]
+    )
     unseen = scored.join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
     assert not unseen.is_example.any() and ((unseen.quality_score > 0.5) == unseen.quality).mean() > 0.96
     assert unseen.toxic_score.rank(pct=True)[unseen.toxic == 1].mean() > 0.7

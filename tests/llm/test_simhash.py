@@ -33,7 +33,9 @@ def smallest_reachable(nodes, links):
 
 
 def close_pairs(prints, distance=3):
-    return [(a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
+    return [
+        (a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance
+    ]
 
 
 def fingerprints(spark, values):
@@ -43,7 +45,9 @@ def fingerprints(spark, values):
 def crowds(count, size, flips):
     draw = random.Random(count)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(count))]
-    near = {c ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, flips))) for c in centres for _ in range(size)}
+    near = {
+        c ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, flips))) for c in centres for _ in range(size)
+    }
     return sorted(value - 2**63 for value in near)
 
 
@@ -82,7 +86,9 @@ def test_a_forest_in_bounded_memory_connects_the_same(monkeypatch):
 
 def test_components_of_chains_and_a_giant_star(spark, at_any_size):
     shuffled = random.Random(4).sample(range(100, 130), 30)
-    links = [*zip(range(12), range(1, 13)), *zip(shuffled, shuffled[1:]), *((999, k) for k in range(500, 900)), (50, 50)]
+    links = [
+        *zip(range(12), range(1, 13)), *zip(shuffled, shuffled[1:]), *((999, k) for k in range(500, 900)), (50, 50)
+    ]
     expected = smallest_reachable({node for link in links for node in link}, links)
     roots = component_roots(spark.createDataFrame(links, "node long, other long")).rows
     assert sorted(map(tuple, roots.collect())) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
@@ -103,7 +109,9 @@ def test_one_row_of_each_group_stays(spark):
     documents = table(spark, [*rows, (12, None), (11, " ")])
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert as_tuples(kept, "doc_id", "text", "copies") == in_order((*r, "copies") for r in [rows[0], *rows[4:], (11, " ")])
+    assert as_tuples(kept, "doc_id", "text", "copies") == in_order(
+        (*r, "copies") for r in [rows[0], *rows[4:], (11, " ")]
+    )
 
 
 def test_an_empty_table(spark):
@@ -115,4 +123,6 @@ def test_the_report(spark, tiny_dir):
     prints = dict(zip(documents.doc_id, map(simhash, documents.text)))
     firsts = smallest_reachable(prints, close_pairs(prints))
     expected = [(doc_id, f"{value:016x}", firsts[doc_id]) for doc_id, value in prints.items()]
-    assert as_tuples(near_duplicate_report(spark, tiny_dir), "doc_id", "fingerprint", "component_id") == in_order(expected)
+    assert as_tuples(
+        near_duplicate_report(spark, tiny_dir), "doc_id", "fingerprint", "component_id"
+    ) == in_order(expected)

@@ -123,4 +123,6 @@ def test_the_file_index(spark, tiny_dir):
         ids = np.array([*library(ENCODING_TOKENIZER)(document.text), 0], "<u4")
         expected.append((document.doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert as_tuples(token_file_index(spark, tiny_dir), "doc_id", "start", "n_tokens", "ids_crc32") == in_order(expected)
+    assert as_tuples(
+        token_file_index(spark, tiny_dir), "doc_id", "start", "n_tokens", "ids_crc32"
+    ) == in_order(expected)
