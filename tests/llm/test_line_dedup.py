@@ -36,7 +36,8 @@ def test_lines_go_as_in_a_plain_loop(spark, at_any_size, min_documents):
     ]
     lines += ["École DU soir", "", "\x0b", "😀" * 9, " All rights reserved"]
     draw = random.Random(2)
-    rows = [(k, "\n".join([*draw.choices(lines, k=draw.randint(0, 5)), f"own line number {k}"][k % 2 :])) for k in range(150)]
+    drawn = [[*draw.choices(lines, k=draw.randint(0, 5)), f"own line number {k}"] for k in range(150)]
+    rows = [(k, "\n".join(own[k % 2 :])) for k, own in enumerate(drawn)]
     rows += [*odd_rows(), (None, lines[0]), (999, lines[0])]
     cleaned = drop_shared_lines(table(spark, rows), min_documents)
     assert as_tuples(cleaned, *cleaned.columns) == in_order(by_loops(rows, min_documents))

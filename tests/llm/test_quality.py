@@ -47,7 +47,8 @@ def test_allowed_rejections_follow_the_exact_binomial_tail(trials, rate):
 
 def test_base_counts_and_too_few_labels(spark):
     draw = random.Random(5)
-    rows = [(k, "".join(draw.choices(["a", "é", "#", " ", " ", "\n", "\r", "b c"], k=draw.randint(0, 200)))) for k in range(200)]
+    parts = ["a", "é", "#", " ", " ", "\n", "\r", "b c"]
+    rows = [(k, "".join(draw.choices(parts, k=draw.randint(0, 200)))) for k in range(200)]
     rows += [*odd_rows(), *((2_000 + k, junk(k)) for k in range(9))]
     labels = label_table(spark, [*((2_000 + k, 0) for k in range(9)), (1_050, 1), (1_050, 0), (None, 1), (3, None)])
     verdicts = apply_quality_rules(table(spark, rows), labels).rows
