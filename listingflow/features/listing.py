@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.features import prices, wording
+from listingflow.fitted import UNSAVED, FittedParts
 from listingflow.functions.numeric import null_flag
 from listingflow.operators.combine import keep_first, with_copy_count
 from listingflow.operators.joins import Lookup, pack_numbers
-from listingflow.runtime import materialize_columns, run_concurrently, spread
+from listingflow.runtime import materialize_columns, spread
 from listingflow.schema import CATEGORIES, PARAMS, ROW_KEY
 from listingflow.sources.tables import split_rank
 
 REPOSTS = "duplicated_item_id"
 # Rows that agree in these columns are copies of one ad; the same item at another price is a new one.
 COPY_KEY = ("item_id", "user_id", "price")
-SELLER_TEXT_STATS = (
-    "user_len_description_mean",
-    "user_len_title_mean",
-    "user_len_description_sum",
-    "user_len_title_sum",
-)
 
 _LENGTHS = ("len_description", "len_title")
-_ALL_PRICE_STATS = (prices.CATEGORY_STATS, prices.COMPOSITE_STATS, prices.IMAGE_CLASS_STATS, prices.SELLER_STATS)
+_GROUP_STATS = (
+    prices.CATEGORY_STATS,
+    prices.COMPOSITE_STATS,
+    prices.IMAGE_CLASS_STATS,
+    prices.SELLER_STATS,
+    prices.SELLER_TEXT_STATS,
+)
 _NOT_DERIVED = (*ROW_KEY, "image_top_1", *prices.PRICE_VARIANTS)
 
 
-def with_repost_count(ads: DataFrame) -> DataFrame:
+def with_repost_count(ads: DataFrame, parts: FittedParts = UNSAVED) -> DataFrame:
     """Count the priced rows in which the seller posted the very same description."""
-    return with_copy_count(ads, ["user_id", "description"], "price", REPOSTS)
+    return with_copy_count(ads, ["user_id", "description"], "price", REPOSTS, parts)
 
 
 def first_copies(ads: DataFrame) -> DataFrame:
@@ -49,14 +48,9 @@ def flag_features() -> dict[str, Column]:
     }
 
 
-def seller_text_stats(ads: DataFrame) -> Lookup:
-    """Per user_id, the mean and sum of len_description and len_title."""
-    totals = [aggregate(length) for aggregate in (F.avg, F.sum) for length in _LENGTHS]
-    sellers = ads.groupBy("user_id").agg(*totals).toDF("user_id", *SELLER_TEXT_STATS)
-    return Lookup.of(sellers)
-
-
-def listing_features(ads: DataFrame, stop_words: Sequence[str], log_price: bool = True) -> DataFrame:
+def listing_features(
+    ads: DataFrame, stop_words: Lookup, log_price: bool = True, parts: FittedParts = UNSAVED
+) -> DataFrame:
     """One row per first copy of an ad, with image_top_1, both price variants and 114 derived columns.
 
     The order of the steps is part of their meaning: reposts are counted before copies go, flags are taken
@@ -68,22 +62,20 @@ def listing_features(ads: DataFrame, stop_words: Sequence[str], log_price: bool
         **wording.length_features(),
         **wording.character_features(),
         **wording.ornament_features(),
-        **wording.word_usage_features(stop_words),
+        **wording.word_usage_features(),
     }
     inputs = [*ROW_KEY, *CATEGORIES, "user_id", "activation_date", "price", "image_top_1"]
-    measured = wording.with_clean_texts(spread(ads)).withColumns(per_row).select(*inputs, "description", *per_row)
+    texts = wording.with_stop_word_count(wording.with_clean_texts(spread(ads)), stop_words)
+    measured = texts.withColumns(per_row).select(*inputs, "description", *per_row)
     measured, unpacked = pack_numbers(measured, [name for name in per_row if name not in _LENGTHS], "own")
-    base = materialize_columns(first_copies(with_repost_count(measured).drop("description")))
+    base = materialize_columns(first_copies(with_repost_count(measured, parts).drop("description")))
 
     price = F.log1p("filled_price") if log_price else F.col("filled_price")
-    priced = prices.with_price_variants(prices.with_filled_price(base).withColumn(prices.PRICE_VALUE, price))
-    grouped, sellers = run_concurrently(
-        ads.sparkSession, lambda: prices.with_price_stats(priced, *_ALL_PRICE_STATS), lambda: seller_text_stats(base)
-    )
-    group_columns = [column for family in _ALL_PRICE_STATS for column in family.columns]
-    complete = sellers.attach(grouped, ["user_id"], hot_keys_from=base)
-    complete = complete.withColumns({"image_top_1": prices.image_class(), **unpacked})
-    return complete.select(*_NOT_DERIVED, REPOSTS, *per_row, *group_columns, *SELLER_TEXT_STATS)
+    filled = prices.with_filled_price(base, parts=parts).withColumn(prices.PRICE_VALUE, price)
+    grouped = prices.with_price_stats(prices.with_price_variants(filled, parts), *_GROUP_STATS, parts=parts)
+    group_columns = [column for family in _GROUP_STATS for column in family.columns]
+    complete = grouped.withColumns({"image_top_1": prices.image_class(), **unpacked})
+    return complete.select(*_NOT_DERIVED, REPOSTS, *per_row, *group_columns)
 
 
 def derived_columns(features: DataFrame) -> list[str]:

@@ -8,26 +8,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.features import prices, wording
 from listingflow.features.categories import MODEL_SMOOTHING, with_filled_params
-from listingflow.features.listing import derived_columns, listing_features
-from listingflow.features.prices import PRICE_VARIANTS
+from listingflow.features.listing import REPOSTS, derived_columns, flag_features, listing_features
+from listingflow.fitted import UNSAVED, FittedParts
 from listingflow.functions.numeric import TREE_SENTINEL
-from listingflow.functions.vectors import feature_array
+from listingflow.functions.vectors import array_literal, feature_array
+from listingflow.models.boosting import BoostedModel, Boosting, Trial, fit_together
 from listingflow.models.stacking import FOLD
 from listingflow.operators.encoders import code_columns, with_fold_target_codes
-from listingflow.operators.joins import align
+from listingflow.operators.joins import Lookup, align
+from listingflow.operators.splits import FIT, VALID
 from listingflow.runtime import materialize
 from listingflow.schema import AD_KEY, CATEGORIES, LABEL
 
 # The fold of labelled rows that every model learns from.
 NEVER_HELD_OUT = -1
 
+_SMALLEST_DEVIATION = 1e-9
 
-def listing_block(ads: DataFrame, stop_words: Sequence[str], price: str = "price_tree") -> DataFrame:
+
+def listing_block(
+    ads: DataFrame, stop_words: Lookup, price: str = "price_tree", parts: FittedParts = UNSAVED
+) -> DataFrame:
     """One price variant, the picture class and the 114 derived columns of each ad, in model order."""
-    if price not in PRICE_VARIANTS:
-        raise ValueError(f"the price variant must be one of {PRICE_VARIANTS}, not {price!r}")
-    features = listing_features(ads, stop_words)
+    if price not in prices.PRICE_VARIANTS:
+        raise ValueError(f"the price variant must be one of {prices.PRICE_VARIANTS}, not {price!r}")
+    features = listing_features(ads, stop_words, parts=parts)
     return features.select(*AD_KEY, price, "image_top_1", *derived_columns(features))
 
 
@@ -46,16 +53,56 @@ def with_features(rows: DataFrame, blocks: Sequence[DataFrame]) -> DataFrame:
     return align([rows, *packed], AD_KEY).select(*rows.columns, F.concat(*parts).alias("features"))
 
 
+def choose_features(names: Sequence[str], wanted: Sequence[str]) -> Column:
+    """The ``wanted`` entries, in that order, of an array ``features`` whose entries are called ``names``."""
+    positions = array_literal(map(list(names).index, wanted), "int")
+    return F.transform(positions, lambda position: F.col("features")[position])
+
+
+def feature_groups() -> dict[str, list[str]]:
+    """The features of the standard matrix by what they describe; each is in exactly one group."""
+    counts = wording.length_features() | wording.character_features() | wording.ornament_features()
+    return {
+        "transfer": ["log_score"],
+        "price": ["price_tree"],
+        "codes": code_columns(CATEGORIES),
+        "wording": [*counts, *wording.word_usage_features()],
+        "groups": [*prices.CATEGORY_STATS.columns, *prices.COMPOSITE_STATS.columns],
+        "seller": [*prices.SELLER_STATS.columns, *prices.SELLER_TEXT_STATS.columns, REPOSTS],
+        "picture": [*prices.IMAGE_CLASS_STATS.columns, "image_top_1"],
+        "flags": list(flag_features()),
+    }
+
+
+def standardised(rows: DataFrame, names: Sequence[str], fitted_on: Column) -> tuple[DataFrame, list[str]]:
+    """Scale ``features`` by their mean and deviation in the rows ``fitted_on``; -999 is skipped and becomes 0.
+
+    Features that do not vary there are removed, so the names of the remaining ones are returned as well.
+    """
+    known = rows.where(fitted_on).select(F.posexplode("features")).where(F.col("col") != TREE_SENTINEL)
+    moments = known.groupBy("pos").agg(F.avg("col").alias("mean"), F.stddev_pop("col").alias("deviation"))
+    varying = sorted(moments.where(F.col("deviation") > _SMALLEST_DEVIATION).collect())
+
+    def scale(own: Column) -> Column:
+        value = F.col("features")[own["pos"]]
+        return F.when(value != TREE_SENTINEL, (value - own["mean"]) / own["deviation"]).otherwise(0.0)
+
+    constants = array_literal((row.asDict() for row in varying), "struct<pos:int,mean:double,deviation:double>")
+    return rows.withColumn("features", F.transform(constants, scale)), [names[row.pos] for row in varying]
+
+
 @dataclass(frozen=True)
 class FoldMatrix:
     """The input of one model per fold, stored once.
 
-    Only the target codes differ between the models: model k gets codes that were fitted without fold k,
-    so no held-out label reaches it through a feature.
+    The array ``features`` holds the ``shared`` features and then every fold's own ``codes``, the target codes fitted
+    without it. So no held-out row's label is in its own features. Stacked text scores, where they are among the
+    shared ones, are out of fold row by row: those of other rows may come from models that saw the held-out rows.
     """
 
     rows: DataFrame
-    names: Sequence[str]
+    shared: Sequence[str]
+    codes: Sequence[str]
     folds: int
 
     @classmethod
@@ -67,18 +114,46 @@ class FoldMatrix:
         blocks: Sequence[DataFrame],
         encoded: Sequence[str] = CATEGORIES,
         terms: DataFrame | None = None,
+        parts: FittedParts = UNSAVED,
     ) -> FoldMatrix:
         """Line up ``blocks``, the target codes of the ``encoded`` columns, and sparse ``terms`` if given."""
         folded = with_filled_params(ads).withColumn(FOLD, fold)
         codes = code_columns(encoded)
-        coded = with_fold_target_codes(folded, encoded, LABEL, FOLD, folds, MODEL_SMOOTHING)
-        rows = coded.select(*AD_KEY, FOLD, F.col(LABEL).alias("label"), F.array(*codes).alias("codes"))
-        rows = with_features(rows, blocks)
+        coded = with_fold_target_codes(folded, encoded, LABEL, FOLD, folds, MODEL_SMOOTHING, parts)
+        by_fold = F.expr(f"array({', '.join(f'{code}[{k}]' for k in range(folds) for code in codes)})")
+        rows = with_features(coded.select(*AD_KEY, FOLD, F.col(LABEL).alias("label"), by_fold.alias("codes")), blocks)
+        rows = rows.withColumn("features", F.concat("features", "codes")).drop("codes")
         if terms is not None:
             rows = align([rows, terms], AD_KEY)
-        return cls(materialize(rows), [*feature_names(blocks), *codes], folds)
+        return cls(materialize(rows), feature_names(blocks), codes, folds)
+
+    @property
+    def input_names(self) -> list[str]:
+        """The features that each model gets."""
+        return [*self.shared, *self.codes]
+
+    @property
+    def names(self) -> list[str]:
+        """The entries of the stored array."""
+        return [*self.shared, *(name for fold in range(self.folds) for name in self._codes_of(fold))]
+
+    def _codes_of(self, fold: int) -> list[str]:
+        return [f"{code}_without_fold_{fold}" if self.folds > 1 else code for code in self.codes]
 
     def for_fold(self, fold: int) -> DataFrame:
-        """All rows as the model of one fold sees them, with that fold ``held_out``."""
-        features = F.expr(f"concat(features, transform(codes, by_fold -> by_fold[{fold}]))")
-        return self.rows.withColumns({"features": features, "held_out": F.col(FOLD) == fold}).drop("codes")
+        """All rows with only the ``input_names`` of one fold's model, and with that fold ``held_out``."""
+        features = choose_features(self.names, [*self.shared, *self._codes_of(fold)])
+        return self.rows.withColumns({"features": features, "held_out": F.col(FOLD) == fold})
+
+    def with_roles(self) -> DataFrame:
+        """The rows with their ``role``, where the holdout is the one fold."""
+        return self.rows.withColumn("role", F.when(F.isnull(FOLD), "test").when(F.col(FOLD) == 0, VALID).otherwise(FIT))
+
+    def trial(self, settings: Boosting, fold: int, uses_features: bool = True, uses_terms: bool = True) -> Trial:
+        """Boosted trees that ``fold`` only stops, and that see no other fold's codes."""
+        inputs = [*self.shared, *self._codes_of(fold)] if uses_features else []
+        return Trial(settings, F.col(FOLD) == fold, list(map(self.names.index, inputs)), uses_terms)
+
+    def boost(self, trials: Sequence[Trial]) -> list[BoostedModel]:
+        """Fit the trials on the labelled rows, in shared passes."""
+        return fit_together(self.rows.where(F.isnotnull(FOLD)).withColumnRenamed("item_id", "id"), trials)

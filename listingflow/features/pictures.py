@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.numeric import row_mean, row_std
 from listingflow.functions.paths import file_stem, folder_name
-from listingflow.operators.images import keypoint_count
+from listingflow.operators.images import colour_measures, keypoint_count
 from listingflow.operators.joins import Lookup, align
 from listingflow.schema import AD_KEY, IMAGE_MEASURES, IMAGE_SCORES
 
+# What each measurement column of the models holds.
+_MEASURES = {
+    "img_size_x": "width",
+    "img_size_y": "height",
+    "img_mean_color": "all_mean",
+    "img_std_color": "all_std",
+    "img_blue_mean": "blue_mean",
+    "img_green_mean": "green_mean",
+    "img_red_mean": "red_mean",
+    "img_blue_std": "blue_std",
+    "image_green_std": "green_std",
+    "image_red_std": "red_std",
+}
+
 
 def side_features(ads: DataFrame, image_stats: DataFrame, image_scores: DataFrame) -> DataFrame:
     """Each ad's ten picture measurements, two networks' grades, and the mean and spread of a third's.
@@ -39,11 +53,23 @@ def keypoints_per_file(pictures: DataFrame) -> DataFrame:
     return counted.select("file_path", F.isnotnull("keypoints").alias("readable"), "keypoints").fillna(0)
 
 
-def keypoints_per_ad(ads: DataFrame, file_counts: DataFrame) -> DataFrame:
-    """How many files in its split's folder bear the ad's image id, and their largest corner count."""
+def _per_ad(ads: DataFrame, files: DataFrame, *aggregates: Column) -> DataFrame:
+    """Give each ad aggregates over the files in its split's folder that bear its image id, in any case."""
     file_id = {"folder": folder_name("file_path"), "stem": file_stem("file_path")}
     ad_id = {"folder": F.concat("split", F.lit("_img")), "stem": F.lower("image")}
-    per_image = file_counts.withColumns(file_id).groupBy(*file_id)
-    per_image = per_image.agg(F.count("*").cast("int").alias("files"), F.max("keypoints").alias("keypoints"))
-    matched = Lookup.of(per_image).attach(ads.select(*AD_KEY, "image").withColumns(ad_id), list(ad_id))
+    per_image = Lookup.of(files.withColumns(file_id).groupBy(*file_id).agg(*aggregates))
+    return per_image.attach(ads.select(*AD_KEY, "image").withColumns(ad_id), list(ad_id))
+
+
+def keypoints_per_ad(ads: DataFrame, file_counts: DataFrame) -> DataFrame:
+    """How many files an ad has, and their largest corner count."""
+    matched = _per_ad(ads, file_counts, F.count("*").cast("int").alias("files"), F.max("keypoints").alias("keypoints"))
     return matched.select(*AD_KEY, "files", "keypoints").fillna(0)
+
+
+def measurements_per_ad(ads: DataFrame, pictures: DataFrame) -> DataFrame:
+    """The file_path and the ten size and colour measurements of each ad's first readable file; else null and 0."""
+    measured = pictures.select("file_path", colour_measures("content").alias("measures"))
+    first = F.min(F.when(F.isnotnull("measures"), F.struct("file_path", "measures"))).alias("first")
+    numbers = [F.coalesce(f"first.measures.{_MEASURES[name]}", F.lit(0.0)).alias(name) for name in IMAGE_MEASURES]
+    return _per_ad(ads, measured, first).select(*AD_KEY, "first.file_path", *numbers)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.features.categories import with_filled_params
+from listingflow.fitted import UNSAVED, FittedParts
 from listingflow.functions.numeric import TREE_SENTINEL
 from listingflow.operators.group_stats import Grouping, output_columns, with_group_stats
 from listingflow.operators.impute import fill_with_group_medians, fill_with_means
@@ -71,6 +72,14 @@ SELLER_STATS = PriceStats(
         for key in ("user_id", "category_name")
     },
 )
+# Not about prices, but joined on the same key as the seller's prices and so in the same step.
+SELLER_TEXT_STATS = PriceStats(
+    [
+        Grouping(("user_id",), {statistic: f"user_{length}_{statistic}"}, length)
+        for statistic in ("mean", "sum")
+        for length in ("len_description", "len_title")
+    ]
+)
 IMAGE_CLASS_STATS = PriceStats(
     [
         Grouping.named("image_top_1_price", ["image_class"]),
@@ -82,16 +91,16 @@ IMAGE_CLASS_STATS = PriceStats(
 )
 
 
-def with_filled_price(ads: DataFrame, rank_error: float | None = None) -> DataFrame:
+def with_filled_price(ads: DataFrame, rank_error: float | None = None, parts: FittedParts = UNSAVED) -> DataFrame:
     """Add filled_price and fill_level; with ``rank_error`` the medians are approximate."""
-    return fill_with_group_medians(ads, "price", FILL_HIERARCHY, "filled_price", rank_error)
+    return fill_with_group_medians(ads, "price", FILL_HIERARCHY, "filled_price", rank_error, parts)
 
 
-def with_price_variants(ads: DataFrame) -> DataFrame:
+def with_price_variants(ads: DataFrame, parts: FittedParts = UNSAVED) -> DataFrame:
     """Add price_tree, which marks every price that was missing, and price_non_tree, which hides that it was."""
     marked = F.when(F.isnull("price"), TREE_SENTINEL).otherwise(F.col(PRICE_VALUE))
     variants = ads.withColumns({"price_tree": marked, "price_non_tree": F.col(PRICE_VALUE)})
-    return fill_with_means(variants, ["price_non_tree"])
+    return fill_with_means(variants, ["price_non_tree"], parts)
 
 
 def image_class() -> Column:
@@ -99,7 +108,7 @@ def image_class() -> Column:
     return F.coalesce("image_top_1", F.lit(NO_IMAGE_CLASS))
 
 
-def with_price_stats(ads: DataFrame, *families: PriceStats) -> DataFrame:
+def with_price_stats(ads: DataFrame, *families: PriceStats, parts: FittedParts = UNSAVED) -> DataFrame:
     """Add the columns of the families, all from one aggregation."""
     has_pictures = in_split(*MODEL_SPLITS)
     keyed = with_filled_params(ads).withColumn("image_class", F.when(has_pictures, image_class()))
@@ -113,4 +122,4 @@ def with_price_stats(ads: DataFrame, *families: PriceStats) -> DataFrame:
             derived[name] = F.try_divide(part, name)
         if family.by_picture:
             derived |= {name: F.when(has_pictures, F.col(name)).otherwise(0.0) for name in family.columns}
-    return with_group_stats(keyed, PRICE_VALUE, groupings).withColumns(derived).drop("image_class")
+    return with_group_stats(keyed, PRICE_VALUE, groupings, parts).withColumns(derived).drop("image_class")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from listingflow.features.wording import NO_TEXT
+from listingflow.fitted import UNSAVED, FittedParts
 from listingflow.functions.text import clean_text, join_texts, text_or
 from listingflow.functions.tokens import social_tokens, word_tokens
 from listingflow.operators.tfidf import TextField, Tfidf
@@ -28,9 +29,15 @@ class TermRecipe:
         """The ``keep`` columns of the ads, and the tokens of each field."""
         return spread(ads).select(*keep, *(tokens().alias(field.name) for field, tokens in self.fields.items()))
 
-    def fit_transform(self, ads: DataFrame, keep: Sequence[str] = ()) -> tuple[Tfidf, DataFrame]:
-        """Fit on the train ads alone, and give every ad its key, the ``keep`` columns and its ``features``."""
-        tfidf = Tfidf.fit(self.documents(ads.where(in_split("train"))), list(self.fields), self.sublinear, self.smooth)
+    def fit(self, ads: DataFrame) -> Tfidf:
+        """Choose the terms and their factors from the train ads alone."""
+        return Tfidf.fit(self.documents(ads.where(in_split("train"))), list(self.fields), self.sublinear, self.smooth)
+
+    def fit_transform(
+        self, ads: DataFrame, keep: Sequence[str] = (), parts: FittedParts = UNSAVED
+    ) -> tuple[Tfidf, DataFrame]:
+        """Fit, and give every ad its key, the ``keep`` columns and its ``features``."""
+        tfidf = parts.table("vocabulary", Tfidf, lambda: self.fit(ads))
         return tfidf, tfidf.transform(self.documents(ads, [*AD_KEY, *keep]))
 
 
@@ -46,15 +53,18 @@ LONG_DESCRIPTION_TERMS = TermRecipe(
 )
 
 
-def all_field_terms(longest: int = 3) -> TermRecipe:
+def all_field_terms(longest: int = 3, sublinear: bool = False, smooth: bool = True) -> TermRecipe:
     """All three texts with their punctuation: the input of the stacked linear models and of the sparse trees.
 
     ``longest`` is the longest n-gram of description and params; titles are short and stay at three words.
+    ``sublinear`` damps the counts, and ``smooth`` the factors of rare terms.
     """
     return TermRecipe(
         {
             TextField("title", max_terms=10_000, max_doc_share=1.0): lambda: social_tokens(text_or("title")),
             TextField("description", 50_000, longest=longest): lambda: social_tokens(clean_text("description")),
             TextField("params", 50_000, longest=longest): lambda: social_tokens(join_texts(PARAMS)),
-        }
+        },
+        sublinear,
+        smooth,
     )

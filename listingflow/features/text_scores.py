@@ -2,33 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.features.terms import DESCRIPTION_TERMS, all_field_terms
+from listingflow.features.terms import DESCRIPTION_TERMS, TermRecipe, all_field_terms
 from listingflow.features.validation import STACKING_FOLDS, fold_of
-from listingflow.models.linear import Huber, Lasso, Ridge, WeakRidge
-from listingflow.models.stacking import FOLD, out_of_fold
-from listingflow.models.stored import StoredModel, linear_term_score
-from listingflow.runtime import materialize_for_passes
+from listingflow.fitted import UNSAVED, FittedParts
+from listingflow.models.linear import Huber, Lasso, Ridge, WeakRidge, load_linear_models, save_linear_models
+from listingflow.models.stacking import FOLD, Predictor, fit_folds, with_stacked_predictions
+from listingflow.models.stored import StoredModel, linear_term_score, term_weights
+from listingflow.runtime import map_concurrently, materialize_for_passes
 from listingflow.schema import AD_KEY, LABEL
 
 TEXT_MODELS = {"ridge": Ridge(), "sgd": WeakRidge(), "lasso": Lasso(), "huber": Huber()}
 
 
-def transfer_scores(ads: DataFrame, model_weights: DataFrame, model_name: str = "text_linear") -> DataFrame:
+def transfer_scores(
+    ads: DataFrame,
+    model_weights: Callable[[], DataFrame],
+    model_name: str = "text_linear",
+    parts: FittedParts = UNSAVED,
+) -> DataFrame:
     """A stored linear model's ``score`` of each description, and ``log_score``, which is ln(1 + score)."""
-    tfidf, vectors = DESCRIPTION_TERMS.fit_transform(ads)
-    scores = vectors.select(*AD_KEY, linear_term_score(StoredModel(model_weights, model_name), tfidf).alias("score"))
+    tfidf, vectors = DESCRIPTION_TERMS.fit_transform(ads, parts=parts)
+    weights = parts.value("weights", lambda: term_weights(StoredModel(model_weights(), model_name), tfidf))
+    scores = vectors.select(*AD_KEY, linear_term_score(*weights).alias("score"))
     return scores.withColumn("log_score", F.log1p("score"))
 
 
-def text_matrix(ads: DataFrame, folds: int = STACKING_FOLDS, longest: int = 3) -> DataFrame:
-    """Each ad's fold, label and TF-IDF ``features`` over title, description and params."""
+def text_matrix(
+    ads: DataFrame, folds: int = STACKING_FOLDS, recipe: TermRecipe = all_field_terms(), parts: FittedParts = UNSAVED
+) -> tuple[DataFrame, int]:
+    """Each ad's fold, label and TF-IDF ``features`` over title, description and params; and the number of terms."""
     folded = ads.withColumns({FOLD: fold_of(ads, folds), "label": F.col(LABEL)})
-    return all_field_terms(longest).fit_transform(folded, keep=[FOLD, "label"])[1]
+    tfidf, matrix = recipe.fit_transform(folded, [FOLD, "label"], parts)
+    return matrix, tfidf.term_count
 
 
-def stacked_text_scores(matrix: DataFrame, folds: int = STACKING_FOLDS) -> DataFrame:
+def stacked_text_scores(matrix: DataFrame, folds: int = STACKING_FOLDS, parts: FittedParts = UNSAVED) -> DataFrame:
     """The out-of-fold predictions of the four linear models on a :func:`text_matrix`."""
-    return out_of_fold(materialize_for_passes(matrix), TEXT_MODELS, folds).select(*AD_KEY, FOLD, *TEXT_MODELS)
+    rows = matrix if parts.frozen else materialize_for_passes(matrix)
+
+    def fold_models(name: str) -> list[Predictor]:
+        fit = partial(fit_folds, rows, TEXT_MODELS[name], folds)
+        return parts.part(name, fit, save_linear_models, load_linear_models)
+
+    models = dict(zip(TEXT_MODELS, map_concurrently(rows.sparkSession, fold_models, TEXT_MODELS)))
+    return with_stacked_predictions(rows, models).select(*AD_KEY, FOLD, *TEXT_MODELS)

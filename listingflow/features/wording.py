@@ -5,12 +5,12 @@ Each function returns output names with their expressions, over the texts that :
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions import text
+from listingflow.operators.joins import Lookup
+from listingflow.operators.word_lists import with_listed_count
 from listingflow.schema import PARAMS
 
 # A missing description is read as this word, so that models can tell it from an empty one.
@@ -85,11 +85,19 @@ def ornament_features() -> dict[str, Column]:
     return {f"symbol{number}_count": count(ornament) for number, ornament in enumerate(ORNAMENTS, 1)}
 
 
-def word_usage_features(stop_words: Sequence[str]) -> dict[str, Column]:
-    """The most repeated word, the shouted words and the stop words of the description."""
-    words = text.split_on_space(F.lower(_clean("description")))
+def _description_words() -> Column:
+    return text.split_on_space(F.lower(_clean("description")))
+
+
+def with_stop_word_count(ads: DataFrame, stop_words: Lookup) -> DataFrame:
+    """Add ``stopword_count`` to ads with clean texts."""
+    return with_listed_count(ads, _description_words(), stop_words, "stopword_count")
+
+
+def word_usage_features() -> dict[str, Column]:
+    """The most repeated word, the shouted words and, after :func:`with_stop_word_count`, the stop words."""
     return {
-        "max_repeats_description": text.max_repeats(words),
+        "max_repeats_description": text.max_repeats(_description_words()),
         "upper_case_word_count": text.count_upper_case_words(_clean("description")),
-        "stopword_count": text.count_listed(words, stop_words),
+        "stopword_count": F.col("stopword_count"),
     }

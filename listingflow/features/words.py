@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from listingflow.features.categories import with_filled_params
 from listingflow.features.prices import PRICE_VALUE, with_filled_price, with_price_variants
 from listingflow.features.wording import NO_TEXT
+from listingflow.fitted import UNSAVED, FittedParts
 from listingflow.functions.text import join_texts, text_or
 from listingflow.functions.tokens import word_sequence
 from listingflow.operators.sequences import WordIndex
@@ -50,10 +51,10 @@ def description_sequences(ads: DataFrame, index: WordIndex, tokenizer: Tokenizer
     return index.sequences(docs, "description", WORD_ID_LIMIT, SEQUENCE_LENGTH)
 
 
-def network_side_inputs(ads: DataFrame) -> DataFrame:
+def network_side_inputs(ads: DataFrame, parts: FittedParts = UNSAVED) -> DataFrame:
     """The six categories, the mean-filled log price and the log sequence number of each ad."""
-    priced = with_price_variants(with_filled_price(ads).withColumn(PRICE_VALUE, F.log1p("filled_price")))
-    return with_filled_params(priced).select(
+    filled = with_filled_price(ads, parts=parts).withColumn(PRICE_VALUE, F.log1p("filled_price"))
+    return with_filled_params(with_price_variants(filled, parts)).select(
         *AD_KEY,
         *NETWORK_CATEGORIES,
         F.col("price_non_tree").alias("price"),

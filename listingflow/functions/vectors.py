@@ -50,6 +50,12 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), holder)["vector"]
 
 
+def vector_parts(vector: str) -> tuple[Column, Column]:
+    """The positions and the values that a vector stores, whether it is sparse or dense."""
+    parts = F.unwrap_udt(vector)
+    return F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1)), parts["values"]
+
+
 def sparse_entries(vector: str) -> Column:
     """List the entries of a mostly empty vector as (column_no, weight) structs.
 

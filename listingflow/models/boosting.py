@@ -1,39 +1,85 @@
-"""Boosted regression trees under squared error, with early stopping, on dense and sparse features.
+"""Gradient-boosted regression trees under squared error (Friedman, 2002), on dense and sparse features.
 
-Rows have a ``label``, a ``held_out`` flag, and an array ``features``, a sparse vector ``terms``, or both.
+Rows have a unique ``id``, a ``label``, and an array ``features``, a sparse vector ``terms``, or both. Every round
+fits one tree to the residuals that all earlier trees leave, and searches all features and terms for its splits.
 
-MLlib's own booster scans the rows once per level of every tree, cannot wait for a later gain before it
-stops, and makes sparse input dense. Here MLlib's forest learner grows a whole stage of trees on the
-current residuals in the same scans, each from its own sample of rows and features. Every tree is one
-round: it is added at the learning rate and the validation error is taken after it. Residuals are renewed
-between stages, so ``trees_per_stage=1`` is classic stochastic gradient boosting (Friedman, 2002).
+MLlib's booster cannot wait for a later gain before it stops, has neither a leaf limit nor penalties, makes sparse
+input dense, and fits one model at a time. Here one Spark pass over the rows adds up the histograms for the next
+level of *every* model, so all folds or settings of a job share their scans.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Sequence
-from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.functions.vectors import sparse_entries, vector_metadata
-from listingflow.models.trees import NODE_SCHEMA, Trees
-from listingflow.runtime import materialize, materialize_for_passes
+from listingflow.arrays import to_lists
+from listingflow.models.binned_rows import BinnedRows, Cells, Request, feature_columns, to_row_block
+from listingflow.models.trees import LEAF, Trees, join_trees, reached_leaves
 from listingflow.sources.files import read_json, write_json
 
 log = logging.getLogger(__name__)
 
-_TREES_PER_CHECKPOINT = 200
+MAX_BINS = 32
+
+# Passes apply a model's newest trees on the fly, until it has this many and the cached residuals are rewritten.
+_TREES_APPLIED_ON_THE_FLY = 4
+_TREES_PREDICTED_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
+class Boosting:
+    """The settings of a boosted model.
+
+    Training ends after ``patience`` rounds without a lower validation error. A tree grows level by level, the best
+    splits of a level first, until it has ``max_leaves``. It sees a new ``feature_share`` of the features, and a
+    ``row_share`` of the rows that is redrawn every ``redraw_every`` rounds. ``l1`` and ``l2`` penalise leaf values.
+    """
+
+    learning_rate: float = 0.05
+    max_depth: int = 13
+    max_rounds: int = 10_000
+    patience: int = 100
+    max_leaves: int = 32
+    min_leaf_rows: int = 10
+    row_share: float = 0.8
+    redraw_every: int = 1
+    feature_share: float = 1.0
+    l1: float = 0.0
+    l2: float = 0.0
+    seed: int = 19
+
+    def __post_init__(self) -> None:
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
+            raise ValueError("learning_rate, row_share and feature_share must lie in (0, 1]")
+        counts = (self.max_depth, self.max_rounds, self.patience, self.max_leaves, self.min_leaf_rows)
+        if min(*counts, self.redraw_every) < 1 or min(self.l1, self.l2) < 0:
+            raise ValueError("limits and counts must be 1 or more, and penalties 0 or more")
+
+    def fit(self, rows: DataFrame) -> BoostedModel:
+        """Learn from the rows whose flag ``held_out`` is false; the others only decide where to stop."""
+        return fit_together(rows, [Trial(self, F.col("held_out"))])[0]
+
+
+@dataclass(frozen=True, eq=False)
+class Trial:
+    """One model to fit: the rows that only stop it, the dense features it may use (None: all), and whether terms."""
+
+    settings: Boosting
+    held_out: Column
+    features: Sequence[int] | None = None
+    uses_terms: bool = True
+
+
+@dataclass(frozen=True, eq=False)
 class BoostedModel:
     """A constant plus the trees up to the best round, and the validation error of every round that was tried."""
 
@@ -44,157 +90,185 @@ class BoostedModel:
     @property
     def rounds(self) -> int:
         """The best round, from 1."""
-        return len(self.trees)
+        return len(self.trees.roots)
+
+    @property
+    def most_leaves(self) -> int:
+        """The leaf count of the largest tree."""
+        return int(np.diff(self.trees.roots, append=len(self.trees.left)).max() + 1) // 2
+
+    def split_counts(self) -> Counter[int]:
+        """How often each feature is split on; terms are numbered after the dense features."""
+        return Counter(self.trees.feature[self.trees.left != LEAF].tolist())
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``."""
-        dense = F.col("features") if "features" in rows.columns else _no_values("double")
-        total = self.trees.running_sums(rows.sparkSession, dense, _sparse_part(rows), last=1)[0]
-        return rows.withColumn("prediction", self.base + total)
+        return rows.withColumn("prediction", boosted_outputs(rows, [self])[0])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model under ``path``."""
-        spark.createDataFrame(self.trees.nodes).write.parquet(f"{path}/nodes", mode="overwrite")
-        write_json(spark, f"{path}/model.json", {"base": self.base, "validation_errors": list(self.validation_errors)})
+        columns = self.trees._asdict()
+        summary = {"base": self.base, "roots": columns.pop("roots").tolist(), "errors": list(self.validation_errors)}
+        nodes = pa.table({"node": np.arange(len(self.trees.left)), **columns})
+        spark.createDataFrame(nodes).write.parquet(f"{path}/nodes", mode="overwrite")
+        write_json(spark, f"{path}/model.json", summary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
         """Read a stored model, whose size the limits on rounds and leaves have bounded."""
-        nodes = spark.read.parquet(f"{path}/nodes").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        return cls(trees=Trees(nodes.cast(NODE_SCHEMA)), **read_json(spark, f"{path}/model.json"))
-
+        summary = read_json(spark, f"{path}/model.json")
+        nodes = spark.read.parquet(f"{path}/nodes").toArrow().sort_by("node")
+        trees = Trees(np.array(summary["roots"]), *(nodes[name].to_numpy() for name in Trees._fields[1:]))
+        return cls(summary["base"], trees, summary["errors"])
+
+
+def boosted_outputs(rows: DataFrame, models: Sequence[BoostedModel]) -> Column:
+    """An array with every model's unclipped prediction for ``rows``."""
+    shared = rows.sparkSession.sparkContext.broadcast([(model.base, *model.trees) for model in models])
+
+    @F.arrow_udf("array<double>")
+    def predict(dense: pa.Array, terms: pa.Array, weights: pa.Array) -> pa.Array:
+        block = to_row_block(dense, terms, weights)
+        outputs = np.empty((len(dense), len(shared.value)))
+        for output, (base, roots, *nodes) in zip(outputs.T, shared.value):
+            output[:] = base
+            for first in range(0, len(roots), _TREES_PREDICTED_AT_ONCE):
+                trees = Trees(roots[first : first + _TREES_PREDICTED_AT_ONCE], *nodes)
+                for leaves in reached_leaves(trees, block):
+                    output += trees.value[leaves]
+        return to_lists(outputs)
+
+    return predict(*feature_columns(rows))
+
+
+class _Booster:
+    """One model in training: it asks for the histograms of its open nodes and turns them into splits."""
+
+    def __init__(self, number: int, trial: Trial, binned: BinnedRows):
+        self.number, self.settings = number, trial.settings
+        self.base, self.unit = binned.bases[number], binned.unit
+        self.trees: list[Trees] = []
+        self.errors: list[float] = []
+        self.best_round, self.subtracted = 0, 0
+
+        dense = range(binned.width) if trial.features is None else trial.features
+        is_term = binned.cells.feature >= binned.width
+        first_term = np.count_nonzero(~is_term)
+        self.span = slice(0 if len(dense) else first_term, len(is_term) if trial.uses_terms else first_term)
+        cells = Cells(*(array[self.span] for array in binned.cells))
+        self.cells = cells._replace(last=cells.last - self.span.start)
+        self.usable = np.unique(cells.feature[is_term[self.span] | np.isin(cells.feature, dense)])
+        self._plant()
 
-@dataclass(frozen=True)
-class Boosting:
-    """The settings of a boosted model.
-
-    Training ends after ``patience`` rounds without a lower validation error. A leaf holds at least
-    1 / ``max_leaves`` of the rows, and at least ``min_leaf_rows``, by default twice the root of their number.
-    Of the sparse features, each stage is offered the ``terms_per_stage`` that best explain the residuals at
-    that point, chosen anew from all of them.
-    """
-
-    learning_rate: float = 0.05
-    max_depth: int = 13
-    max_rounds: int = 10_000
-    patience: int = 100
-    max_leaves: int = 256
-    min_leaf_rows: int | None = None
-    row_share: float = 0.8
-    feature_share: float = 0.3
-    max_bins: int = 32
-    trees_per_stage: int = 20
-    terms_per_stage: int = 100
-    seed: int = 19
-
-    def __post_init__(self) -> None:
-        if self.max_rounds < 1 or not 0 < self.learning_rate * self.trees_per_stage <= 1:
-            raise ValueError("boosting needs a round or more, and learning_rate × trees_per_stage in (0, 1]")
-
-    def fit(self, rows: DataFrame) -> BoostedModel:
-        """Learn from the rows that are not ``held_out``; the others only decide where to stop."""
-        fit_label = F.when(~F.col("held_out"), F.col("label"))
-        dense = F.col("features") if "features" in rows.columns else _no_values("double")
-        summary = rows.agg(F.avg(fit_label), F.count(fit_label), F.count_if("held_out"), F.max(F.size(dense)))
-        base, size, held_out, width = summary.first()
-        if not size or not held_out:
-            raise ValueError("boosting needs both rows to learn from and held-out rows")
-        grower = _StageGrower(self, size, width, "terms" in rows.columns)
-
-        trees, errors, best = Trees.none(), [], 0
-        with closing(_Residuals(rows, base, width)) as residuals:
-            while len(errors) < self.max_rounds and len(errors) - best < self.patience:
-                stage = grower.grow(residuals.rows.where("NOT held_out"), len(trees))
-                trees += stage
-                for error in residuals.subtract(stage):
-                    if len(errors) - best < self.patience:
-                        errors.append(error)
-                        best = len(errors) if not best or error < errors[best - 1] else best
-                log.debug("round %d: validation RMSE %.6f, best round %d", len(errors), errors[-1], best)
-        return BoostedModel(base, trees.first(best), errors)
-
-
-class _StageGrower:
-    """Grows one stage after another with the same MLlib objects, which are slow to set up from Python."""
-
-    def __init__(self, settings: Boosting, row_count: int, width: int, has_terms: bool):
-        self._settings, self._width = settings, width
-        self._min_leaf_rows = settings.min_leaf_rows or 2 * math.isqrt(row_count)
-        self._term_entries = F.inline(sparse_entries("terms")) if has_terms else None
-        self._slicer = VectorSlicer(inputCol="terms", outputCol="offered")
-        self._assembler = VectorAssembler(inputCols=["dense", "offered"] if width else ["offered"], outputCol="both")
-        self._forest = RandomForestRegressor(
-            featuresCol="both" if has_terms else "dense",
-            labelCol="residual",
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=self._min_leaf_rows,
-            minWeightFractionPerNode=min(settings.row_share / settings.max_leaves, 0.49),
-            bootstrap=False,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-        )
-        # The JVM side is called directly, as the Python side would copy every parameter to and fro for each fit.
-        self._learner = self._forest._to_java()
-
-    def grow(self, fit_rows: DataFrame, rounds_done: int) -> Trees:
-        """Fit the next trees to the residuals of ``fit_rows``."""
-        settings, features = self._settings, list(range(self._width))
-        if self._term_entries is not None:
-            terms = self._promising_terms(fit_rows)
-            features += [self._width + term for term in terms]
-            fit_rows = self._assembler.transform(self._slicer.setIndices(terms).transform(fit_rows))
-        count = min(settings.trees_per_stage, settings.max_rounds - rounds_done)
-        forest = self._learner.setNumTrees(count).setSeed(settings.seed + rounds_done).fit(fit_rows._jdf)
-        return Trees.of_forest(forest.toDebugString(), features, settings.learning_rate)
-
-    def _promising_terms(self, fit_rows: DataFrame) -> list[int]:
-        """Of the terms with enough rows for a leaf, those whose rows, set apart, would lower the error most."""
-        by_term = fit_rows.select("residual", self._term_entries).groupBy("column_no")
-        gains = by_term.agg(F.expr("count(*) AS size"), F.expr("pow(sum(residual), 2) / count(*) AS gain"))
-        usable = gains.where(f"size * {self._settings.row_share} >= {self._min_leaf_rows}")
-        best = usable.orderBy(F.desc("gain"), "column_no").take(self._settings.terms_per_stage)
-        return sorted(row.column_no for row in best) or [0]
-
-
-def _no_values(element_type: str) -> Column:
-    return F.array().cast(f"array<{element_type}>")
-
-
-def _sparse_part(rows: DataFrame) -> Column:
-    return sparse_entries("terms") if "terms" in rows.columns else _no_values("struct<column_no:int,weight:double>")
-
-
-class _Residuals:
-    """The ``rows`` with the ``residual`` that the trees so far leave unexplained.
-
-    A stage's rows are only cached. If an executor is lost, they follow again from the last checkpoint and
-    the trees since, so the wide matrix is written to the shared folder only now and then.
+    @property
+    def is_done(self) -> bool:
+        rounds = len(self.errors)
+        return rounds >= self.settings.max_rounds or rounds - self.best_round >= self.settings.patience
+
+    def _plant(self) -> None:
+        settings, round_no = self.settings, len(self.trees)
+        self.tree, self.depth = _leaves(np.zeros(1))._replace(roots=np.zeros(1, np.int64)), 0
+        # Of two new siblings only the smaller is measured; the other is their parent less that one.
+        self.measured, self.inferred = np.zeros(1, np.int64), np.zeros(0, np.int64)
+        self.parents = np.zeros((0, len(self.cells.bin) + 1), complex)
+        shuffled = np.random.default_rng([settings.seed, round_no]).permutation(self.usable)
+        self.is_offered = np.isin(self.cells.feature, shuffled[: math.ceil(settings.feature_share * len(shuffled))])
+        draws = np.random.default_rng([settings.seed, round_no // settings.redraw_every, 1])
+        self.draw = draws.integers(2**64, dtype=np.uint64) | 1
+
+    def request(self, trees: slice) -> Request:
+        return Request(self.number, trees, self.measured, self.span, self.settings.row_share, self.draw)
+
+    def advance(self, error: float, histograms: np.ndarray) -> None:
+        """Take the answer to :meth:`request`. The first level of a tree also brings the error of the one before."""
+        if self.trees and not self.depth:
+            if not self.errors or error < self.errors[self.best_round - 1]:
+                self.best_round = len(self.trees)
+            self.errors.append(error)
+            log.debug("model %d, round %d: validation RMSE %.6f", self.number, len(self.errors), error)
+        if self.is_done:
+            return
+        if not self.depth:
+            self.tree.value[0] = self._leaf_value(histograms[0, -1])
+        siblings = self.parents - histograms[: len(self.parents)]
+        self._split(np.append(self.measured, self.inferred), np.concatenate((histograms, siblings)))
+        self.depth += 1
+        if not len(self.measured) or self.depth == self.settings.max_depth or not self._splits_left():
+            self.trees.append(self.tree)
+            self._plant()
+
+    def _splits_left(self) -> int:
+        return self.settings.max_leaves - (len(self.tree.left) + 1) // 2
+
+    def _shrunk_sum(self, totals: np.ndarray) -> np.ndarray:
+        limit = self.settings.l1 / self.unit
+        return totals.real - totals.real.clip(-limit, limit)
+
+    def _gain(self, totals: np.ndarray) -> np.ndarray:
+        return self._shrunk_sum(totals) ** 2 / np.maximum(totals.imag + self.settings.l2, 1)
+
+    def _leaf_value(self, totals: np.ndarray) -> np.ndarray:
+        return self.settings.learning_rate * self._shrunk_sum(totals) / np.maximum(totals.imag + self.settings.l2, 1)
+
+    def _split(self, nodes: np.ndarray, histograms: np.ndarray) -> None:
+        """Split each node at its best cell, if that gains anything: the cell and its feature's later ones go right."""
+        totals, fewest = histograms[:, -1], self.settings.min_leaf_rows
+        running = histograms.cumsum(axis=1)
+        at, cell = np.nonzero((histograms[:, :-1].imag > 0) & self.is_offered)
+        right = running[at, self.cells.last[cell]] - running[at, cell] + histograms[at, cell]
+        is_large = (right.imag >= fewest) & (right.imag <= totals.imag[at] - fewest)
+        at, cell, right = at[is_large], cell[is_large], right[is_large]
+        gains = self._gain(right) + self._gain(totals[at] - right) - (1 + 1e-9) * self._gain(totals)[at]
+
+        bounds = at.searchsorted(np.arange(len(nodes) + 1))
+        best = np.array([low + gains[low:high].argmax() for low, high in zip(bounds, bounds[1:]) if low < high], int)
+        best = best[gains[best] > 0]
+        best = best[np.argsort(-gains[best], kind="stable")[: self._splits_left()]]
+        at, cell = at[best], cell[best]
+        children = np.column_stack((totals[at] - right[best], right[best]))
+        lefts = len(self.tree.left) + 2 * np.arange(len(best))
+        self.tree = tree = join_trees([self.tree, _leaves(self._leaf_value(children.ravel()))])
+        tree.left[nodes[at]] = lefts
+        tree.feature[nodes[at]], tree.threshold[nodes[at]] = self.cells.feature[cell], self.cells.bin[cell] - 1
+
+        can_grow, smaller = children.imag.max(axis=1) >= 2 * fewest, children.imag.argmin(axis=1)
+        self.measured, self.inferred = (lefts + smaller)[can_grow], (lefts + 1 - smaller)[can_grow]
+        self.parents = histograms[at[can_grow]]
+
+    def model(self) -> BoostedModel:
+        """The trees up to the best round, in the units of the features and of the label."""
+        trees = join_trees(self.trees[: self.best_round])
+        splits, thresholds = trees.left != LEAF, np.zeros(len(trees.left))
+        first_cells = self.cells.feature.searchsorted(trees.feature[splits])
+        thresholds[splits] = self.cells.floor[first_cells + trees.threshold[splits] + 1 - self.cells.bin[first_cells]]
+        return BoostedModel(self.base, trees._replace(threshold=thresholds, value=self.unit * trees.value), self.errors)
+
+
+def _leaves(values: np.ndarray) -> Trees:
+    feature, threshold = np.zeros((2, len(values)), np.int64)
+    return Trees(np.zeros(0, np.int64), feature, threshold, np.full(len(values), LEAF), values)
+
+
+def fit_together(rows: DataFrame, trials: Sequence[Trial], max_bins: int = MAX_BINS) -> list[BoostedModel]:
+    """Fit one model per trial in shared passes. Each is what it would have been if fitted alone.
+
+    What a pass returns is bounded by the models, their leaves and the cells, however many rows there are.
     """
-
-    def __init__(self, rows: DataFrame, base: float, width: int):
-        inputs = [F.col("terms")] if "terms" in rows.columns else []
-        if width:
-            inputs.append(array_to_vector("features").alias("dense", metadata=vector_metadata(width)))
-        self.rows = materialize_for_passes(rows.select("held_out", (F.col("label") - base).alias("residual"), *inputs))
-        self._inputs = (F.unwrap_udt("dense")["values"] if width else _no_values("double"), _sparse_part(rows))
-        self._checkpoint, self._trees_since, self._cached = self.rows, Trees.none(), None
-
-    def subtract(self, stage: Trees) -> list[float]:
-        """Take a stage's output off the residuals, and return the validation error after each of its trees."""
-        if len(self._trees_since) >= _TREES_PER_CHECKPOINT:
-            self._checkpoint, self._trees_since = materialize(self.rows), Trees.none()
-        self.close()
-        self._trees_since += stage
-        sums = self._trees_since.running_sums(self.rows.sparkSession, *self._inputs, last=len(stage))
-        self._cached = self._checkpoint.withColumn("sums", sums).persist()
-        self.rows = self._cached.withColumn("residual", F.expr("residual - element_at(sums, -1)")).drop("sums")
-
-        by_tree = self._cached.where("held_out").selectExpr("residual", "posexplode(sums) AS (tree, total)")
-        errors = by_tree.groupBy("tree").agg(F.expr("sqrt(avg(pow(residual - total, 2)))"))
-        return [error for _, error in sorted(errors.collect())]
-
-    def close(self) -> None:
-        """Free the cache."""
-        if self._cached is not None:
-            self._cached.unpersist()
+    if not 2 <= max_bins <= 256:
+        raise ValueError("max_bins must be from 2 to 256")
+    with BinnedRows(rows, [trial.held_out for trial in trials], max_bins) as binned:
+        boosters = [_Booster(number, trial, binned) for number, trial in enumerate(trials)]
+        while active := [booster for booster in boosters if not booster.is_done]:
+            finished = [(booster.number, tree) for booster in active for tree in booster.trees[booster.subtracted :]]
+            if len(finished) >= _TREES_APPLIED_ON_THE_FLY * len(active):
+                binned.subtract(finished)
+                for booster in active:
+                    booster.subtracted = len(booster.trees)
+            trees, requests = [], []
+            for booster in active:
+                own = [*booster.trees[booster.subtracted :], booster.tree]
+                requests.append(booster.request(slice(len(trees), len(trees) + len(own))))
+                trees += own
+            for booster, answer in zip(active, binned.histograms(join_trees(trees), requests)):
+                booster.advance(*answer)
+    return [booster.model() for booster in boosters]

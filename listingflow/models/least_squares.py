@@ -8,7 +8,6 @@ partition multiplies its rows with the current directions, and Spark adds the pr
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple, Self
@@ -20,9 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.arrays import to_matrix
-
-# How many partial sums one task, or the application itself, adds up.
-_FAN_IN = 64
+from listingflow.runtime import add_in_a_tree
 
 
 class Block(NamedTuple):
@@ -79,8 +76,7 @@ class SharedRows:
 
     def total(self, part: Callable[[Block], np.ndarray]) -> np.ndarray:
         """One pass: the sum of ``part`` over all blocks."""
-        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN)))
-        return self._blocks.map(lambda arrays: part(Block(*arrays))).treeReduce(np.add, depth)
+        return add_in_a_tree(self._blocks.map(lambda arrays: part(Block(*arrays))))
 
     def solve(
         self,

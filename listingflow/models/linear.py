@@ -1,12 +1,11 @@
 """Penalised linear regressions, each stated by its objective.
 
 All learn ``label`` from the vector ``features``, leave the features unscaled, do not penalise the intercept,
-and return an ordinary MLlib ``LinearRegressionModel``.
+and return a :class:`LinearModel`.
 """
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,40 +13,91 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.functions.vectors import array_literal
+from listingflow.arrays import to_lists, to_matrix
+from listingflow.functions.vectors import array_literal, vector_parts
 from listingflow.models.least_squares import Block, SharedRows
+from listingflow.models.quasi_newton import minimise_together
 
-# The edges of the bins in which errors are counted to find Huber's scale: one percent apart.
-_ERROR_BINS = np.geomspace(1e-9, 1e15, 5_000)
+# Huber's scale tends to 0 where the rows can be fitted exactly.
+_SMALLEST_SCALE = 1e-9
 
 
-def _as_model(coefficients: np.ndarray, scale: float = 1.0) -> LinearRegressionModel:
-    """Wrap coefficients, intercept first, so that they predict, save and load like any MLlib model."""
-    name = f"linear_{uuid.uuid4().hex[:12]}"
-    arguments = (name, Vectors.dense(coefficients[1:]), float(coefficients[0]), float(scale))
-    java_class = "org.apache.spark.ml.regression.LinearRegressionModel"
-    return LinearRegressionModel(LinearRegressionModel._new_java_obj(java_class, *arguments))
+@dataclass(frozen=True, eq=False)
+class LinearModel:
+    """An intercept and a coefficient per feature; ``scale`` is that of the errors, where it was fitted."""
+
+    intercept: float
+    coefficients: np.ndarray
+    scale: float = 1.0
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction``."""
+        return rows.withColumn("prediction", linear_outputs([self])[0])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model under ``path``."""
+        save_linear_models([self], spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        """Read a stored model."""
+        return load_linear_models(spark, path)[0]
+
+
+def save_linear_models(models: Sequence[LinearModel], spark: SparkSession, path: str) -> None:
+    """Store models as a Parquet table with one row each."""
+    table = pa.Table.from_pylist([{"model_no": number, **vars(model)} for number, model in enumerate(models)])
+    spark.createDataFrame(table).write.parquet(path, mode="overwrite")
+
+
+def load_linear_models(spark: SparkSession, path: str) -> list[LinearModel]:
+    """Read what :func:`save_linear_models` stored."""
+    table = spark.read.parquet(path).toArrow().sort_by("model_no")
+    coefficients = to_matrix(table["coefficients"], len(table["coefficients"][0]))
+    return list(map(LinearModel, table["intercept"].to_pylist(), coefficients, table["scale"].to_pylist()))
+
+
+def linear_outputs(models: Sequence[LinearModel]) -> Column:
+    """An array with every model's prediction for the vector ``features``."""
+    weights = [(model.intercept, model.coefficients) for model in models]
+
+    @F.arrow_udf("array<double>")
+    def predict(positions: pa.Array, values: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(values)), values.value_lengths())
+        columns, amounts = positions.flatten().to_numpy(), values.flatten().to_numpy()
+        outputs = [intercept + np.bincount(rows, amounts * own[columns], len(values)) for intercept, own in weights]
+        return to_lists(np.column_stack(outputs))
+
+    return predict(*vector_parts("features"))
+
+
+def _as_model(solution: np.ndarray, scale: float = 1.0) -> LinearModel:
+    return LinearModel(float(solution[0]), solution[1:], float(scale))
+
+
+def _fit_with_mllib(regression: LinearRegression, rows: DataFrame) -> LinearModel:
+    fitted = regression.setStandardization(False).fit(rows)
+    return LinearModel(fitted.intercept, fitted.coefficients.toArray())
 
 
 class SharedPassRegressor(ABC):
     """A regressor that can fit several subsets of the same rows in the passes that one fit takes."""
 
-    def fit(self, rows: DataFrame) -> LinearRegressionModel:
+    def fit(self, rows: DataFrame) -> LinearModel:
         """Fit one model on all rows."""
         return self.fit_each(rows, [F.lit(True)])[0]
 
-    def fit_each(self, rows: DataFrame, subsets: Sequence[Column]) -> list[LinearRegressionModel]:
+    def fit_each(self, rows: DataFrame, subsets: Sequence[Column]) -> list[LinearModel]:
         """Fit one model per condition, on the rows that meet it."""
         with SharedRows(rows, subsets) as shared:
             return self._fit(shared)
 
     @abstractmethod
-    def _fit(self, shared: SharedRows) -> list[LinearRegressionModel]: ...
+    def _fit(self, shared: SharedRows) -> list[LinearModel]: ...
 
 
 @dataclass(frozen=True)
@@ -58,7 +108,7 @@ class Ridge(SharedPassRegressor):
     tolerance: float = 1e-4
     max_passes: int = 1_000
 
-    def _fit(self, shared: SharedRows) -> list[LinearRegressionModel]:
+    def _fit(self, shared: SharedRows) -> list[LinearModel]:
         return list(map(_as_model, shared.solve(np.asarray(self.alpha), self.max_passes, self.tolerance)))
 
 
@@ -70,50 +120,73 @@ class WeakRidge(SharedPassRegressor):
     tolerance: float = 1e-2
     max_passes: int = 100
 
-    def _fit(self, shared: SharedRows) -> list[LinearRegressionModel]:
+    def _fit(self, shared: SharedRows) -> list[LinearModel]:
         sizes = shared.total(lambda block: block.weights.sum(axis=1))
         return list(map(_as_model, shared.solve(self.alpha * sizes, self.max_passes - 1, self.tolerance)))
 
 
 @dataclass(frozen=True)
 class Huber(SharedPassRegressor):
-    """Aims at the least Σ(s + s·H(error / s)) + alpha·Σweight², with a fitted scale s (Owen, 2007).
+    """Minimises Σ(s + s·H(error / s)) + alpha·Σweight², together with its scale s (Owen, 2007).
 
-    H is quadratic up to ``threshold`` and linear beyond it, so outlying labels pull less. From a rough ridge
-    fit, each refit takes the best scale, weights the outliers down and goes on; each lowers the objective.
+    H is quadratic up to ``threshold`` and linear beyond it, so outlying labels pull less. There is no budget of
+    passes: a fit goes on until ten steps lower its objective by less than the share ``tolerance``.
     """
 
     threshold: float = 1.35
     alpha: float = 1e-4
-    refits: int = 3
-    passes_per_fit: int = 10
-
-    def _fit(self, shared: SharedRows) -> list[LinearRegressionModel]:
-        solve = partial(shared.solve, max_passes=self.passes_per_fit, tolerance=1e-6)
-        coefficients = solve(1.0)
-        for _ in range(self.refits):
-            scales = self._scales(shared, coefficients)
-            weights_of = partial(_outliers_weighted_down, coefficients, self.threshold * scales[:, None])
-            coefficients = solve(self.alpha * scales, start=coefficients, weights_of=weights_of)
-        return list(map(_as_model, coefficients, self._scales(shared, coefficients)))
-
-    def _scales(self, shared: SharedRows, coefficients: np.ndarray) -> np.ndarray:
-        """The best s per model, which solves s² = mean(min(error², (threshold·s)²))."""
+    tolerance: float = 1e-3
+
+    def _fit(self, shared: SharedRows) -> list[LinearModel]:
+        """A point is the intercept, the weights and the logarithm of the scale."""
+        problems, width = shared.shape
+
+        def moments(block: Block) -> np.ndarray:
+            squares = block._replace(values=block.values**2).column_sums(block.weights, width)
+            return np.column_stack((squares, block.weights @ block.labels, block.weights @ block.labels**2))
+
+        totals = shared.total(moments)
+        squares, sizes = totals[:, :width], np.maximum(totals[:, :1], 1)
+        means, mean_squares = (totals[:, width:] / sizes).T
+        deviations = np.sqrt(np.maximum(mean_squares - means**2, _SMALLEST_SCALE**2))
+        starts = np.column_stack((means, np.zeros((problems, width - 1)), np.log(deviations)))
+        # Scaling by the bare squares would blow up rare terms, which mostly occur together; hence the damping.
+        damped = squares + 3 * np.median(squares[squares > 0])
+        scalings = deviations[:, None] / (2 * np.column_stack((damped, sizes)))
+
+        def evaluate(active: list[int], points: np.ndarray) -> np.ndarray:
+            answers, weights = shared.total(partial(_huber_loss, active, points, self.threshold)), points[:, 1:-1]
+            answers[:, 0] += self.alpha * np.vecdot(weights, weights)
+            answers[:, 2:-1] += 2 * self.alpha * weights
+            return answers
+
+        best = minimise_together(evaluate, starts, scalings, self.tolerance)
+        return [_as_model(point[:-1], np.exp(point[-1]) + _SMALLEST_SCALE) for point in best]
+
+
+def _huber_loss(problems: list[int], points: np.ndarray, threshold: float, block: Block) -> np.ndarray:
+    """Per problem, a block's part of the loss and then of its gradient."""
+    weights, free_scales = block.weights[problems], np.exp(points[:, -1].clip(max=100))
+    scales = free_scales + _SMALLEST_SCALE
+    errors = (block.outputs(points[:, :-1]) - block.labels) / scales[:, None]
+    pulls = errors.clip(-threshold, threshold)
+    losses = scales * np.vecdot(weights, 1 + pulls * (2 * errors - pulls))
+    slopes = block.column_sums(2 * weights * pulls, points.shape[1] - 1)
+    return np.column_stack((losses, slopes, free_scales * np.vecdot(weights, 1 - pulls**2)))
 
-        def histogram(block: Block) -> np.ndarray:
-            bins = _ERROR_BINS[:-1].searchsorted(np.abs(block.outputs(coefficients) - block.labels))
-            return np.stack([np.bincount(*own, len(_ERROR_BINS)) for own in zip(bins, block.weights)])
 
-        counts = shared.total(histogram)
-        shares = counts / counts.sum(axis=1, keepdims=True)
-        variance = shares @ _ERROR_BINS**2
-        for _ in range(200):
-            variance = np.vecdot(shares, np.minimum(_ERROR_BINS**2, self.threshold**2 * variance[:, None]))
-        return np.sqrt(variance)
+@dataclass(frozen=True)
+class NarrowRidge:
+    """Minimises what :class:`Ridge` does, exactly and from the normal equations, for up to 4,096 features."""
 
+    alpha: float = 1.0
 
-def _outliers_weighted_down(coefficients: np.ndarray, bounds: np.ndarray, block: Block) -> np.ndarray:
-    return block.weights * bounds / np.maximum(np.abs(block.outputs(coefficients) - block.labels), bounds)
+    def fit(self, rows: DataFrame) -> LinearModel:
+        """Fit one model on all rows. MLlib states its penalty per row and in units of the labels' deviation."""
+        size, deviation = rows.agg(F.count("*"), F.stddev_pop("label")).first()
+        if not size:
+            raise ValueError("there are no rows to fit a regression on")
+        return _fit_with_mllib(LinearRegression(regParam=self.alpha * deviation / size, solver="normal"), rows)
 
 
 @dataclass(frozen=True)
@@ -123,15 +196,15 @@ class Lasso:
     alpha: float = 1.0
     max_iterations: int = 500
 
-    def fit(self, rows: DataFrame) -> LinearRegressionModel:
+    def fit(self, rows: DataFrame) -> LinearModel:
         """Fit one model on all rows, with MLlib's solver."""
-        lasso = LinearRegression(regParam=self.alpha, elasticNetParam=1.0, standardization=False, solver="l-bfgs")
-        return lasso.setMaxIter(self.max_iterations).fit(rows)
+        lasso = LinearRegression(regParam=self.alpha, elasticNetParam=1.0, maxIter=self.max_iterations, solver="l-bfgs")
+        return _fit_with_mllib(lasso, rows)
 
 
-def named_weights(model: LinearRegressionModel, vocabulary: DataFrame, with_scale: bool = False) -> DataFrame:
+def named_weights(model: LinearModel, vocabulary: DataFrame, with_scale: bool = False) -> DataFrame:
     """One row of term and weight per row of ``vocabulary``, one for the intercept, and maybe one for the scale."""
-    coefficients = array_literal(model.coefficients.toArray().tolist(), "double")
+    coefficients = array_literal(model.coefficients.tolist(), "double")
     terms = vocabulary.select("term", F.get(coefficients, F.col("column_no")).alias("weight"))
     constants = {"(intercept)": model.intercept} | ({"(scale)": model.scale} if with_scale else {})
     others = pa.table({"term": list(constants), "weight": list(constants.values())})

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ SCORE_SCHEMA = "file_path string, file_key string, scores array<double>, model_n
 GRID_SIDE = 7
 GRID_FEATURES = GRID_SIDE * GRID_SIDE * 3
 
-# How many source files each core works through between two saves.
-_FILES_PER_CORE_AND_SAVE = 100
+_PICTURES_PER_CORE_AND_SAVE = 5_000
+_FEWEST_SAVES = 4
 
 
 @dataclass(frozen=True)
@@ -82,13 +83,25 @@ def load_onnx_models(spark: SparkSession, folder: str) -> dict[str, OnnxModel]:
     return {name.removesuffix(".onnx"): OnnxModel(spark, read_bytes(spark, f"{folder}/{name}")) for name in file_names}
 
 
+def _instalments(pictures: DataFrame, pictures_per_save: int | None) -> Iterator[DataFrame]:
+    """Cut pictures into about equal parts: by source file, on which Spark prunes, and by path if those are few."""
+    size = pictures_per_save or _PICTURES_PER_CORE_AND_SAVE * core_count(pictures.sparkSession)
+    count, sources = pictures.agg(F.count("*"), F.approx_count_distinct("source_file")).first()
+    parts = max(_FEWEST_SAVES, math.ceil(count / size))
+    groups = max(1, min(parts, sources // _FEWEST_SAVES))
+    slices = math.ceil(parts / groups)
+    for group, own in product(range(groups), range(slices)):
+        in_group = pictures.where(F.pmod(F.hash("source_file"), groups) == group)
+        yield in_group.where(F.pmod(F.xxhash64("file_path"), slices) == own)
+
+
 def score_and_store(
-    pictures: DataFrame, models: Mapping[str, PictureModel], path: str, files_per_save: int | None = None
+    pictures: DataFrame, models: Mapping[str, PictureModel], path: str, pictures_per_save: int | None = None
 ) -> DataFrame:
     """Append the scores that the table at ``path`` still lacks, partitioned by model, and return the table.
 
-    The work goes in instalments of source files, each saved before the next begins, so a stopped run
-    loses one instalment at most. Spark prunes on the source file, and so reads every picture once.
+    At any size the work goes in several instalments of at most about ``pictures_per_save``, each saved before the
+    next begins, so a stopped run loses one at most.
     """
     spark = pictures.sparkSession
 
@@ -99,10 +112,7 @@ def score_and_store(
     if exists(spark, path):
         finished = Lookup.of(stored().groupBy("file_path").agg(F.collect_set("model_name").alias("scored_by")))
 
-    files_per_save = files_per_save or _FILES_PER_CORE_AND_SAVE * core_count(spark)
-    instalments = max(1, math.ceil(len(pictures.inputFiles()) / files_per_save))
-    for instalment in range(instalments):
-        batch = pictures.where(F.pmod(F.hash("source_file"), instalments) == instalment)
+    for batch in _instalments(pictures, pictures_per_save):
         batch = batch.withColumn("due", F.lit(list(models)))
         if finished:
             due = F.coalesce(F.array_except("due", "scored_by"), "due")

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.models.linear import SharedPassRegressor
+from listingflow.models.linear import LinearModel, SharedPassRegressor, linear_outputs
 from listingflow.runtime import map_concurrently
 
 FOLD = "fold"
@@ -37,6 +37,8 @@ def own_fold_or_mean(per_fold: str, folds: int) -> Column:
 
 def with_predictions(rows: DataFrame, models: Sequence[Predictor], name: str) -> DataFrame:
     """Add an array with the prediction of every model, all in one pass over the rows."""
+    if all(isinstance(model, LinearModel) for model in models):
+        return rows.withColumn(name, linear_outputs(models))
     columns = [f"_{name}_{k}" for k in range(len(models))]
     for model, column in zip(models, columns):
         rows = model.transform(rows).withColumnRenamed("prediction", column)
@@ -51,6 +53,13 @@ def fit_folds(rows: DataFrame, regressor: Regressor, folds: int) -> list[Predict
     return map_concurrently(rows.sparkSession, lambda subset: regressor.fit(labelled.where(subset)), outside)
 
 
+def with_stacked_predictions(rows: DataFrame, fold_models: Mapping[str, Sequence[Predictor]]) -> DataFrame:
+    """Add a column per name: the prediction of the row's own fold model, or the mean of all if it has no fold."""
+    for name, models in fold_models.items():
+        rows = with_predictions(rows, models, name)
+    return rows.withColumns({name: own_fold_or_mean(name, len(models)) for name, models in fold_models.items()})
+
+
 def out_of_fold(rows: DataFrame, regressors: Mapping[str, Regressor], folds: int) -> DataFrame:
     """Add a column of stacked predictions per regressor.
 
@@ -58,7 +67,4 @@ def out_of_fold(rows: DataFrame, regressors: Mapping[str, Regressor], folds: int
     all fold models. Every fit reads ``rows``, so they should be cheap to read again.
     """
     fitted = map_concurrently(rows.sparkSession, lambda one: fit_folds(rows, one, folds), regressors.values())
-    stacked = rows
-    for name, models in zip(regressors, fitted):
-        stacked = with_predictions(stacked, models, name).withColumn(name, own_fold_or_mean(name, folds))
-    return stacked
+    return with_stacked_predictions(rows, dict(zip(regressors, fitted)))

@@ -32,15 +32,20 @@ class StoredModel:
         return [found[name] for name in input_names]
 
 
-def linear_term_score(model: StoredModel, tfidf: Tfidf, vector: str = "features") -> Column:
-    """The output of a model with a weight per term for a vector of ``tfidf``; terms it lacks add nothing.
+def term_weights(model: StoredModel, tfidf: Tfidf) -> tuple[float, list[float]]:
+    """The bias of a model with a weight per term, and its weight for each column of ``tfidf``, 0 if it has none.
 
     Only the weights of the vocabulary's terms are fetched, so their number is bounded.
     """
     [[bias]] = model.constants("bias")
     stored = model.rows.where(F.col("input_name") == "term").withColumnRenamed("feature", "term")
     known = dict(tfidf.vocabulary.join(stored, "term").select("column_no", F.col("weights")[0]).collect())
-    coefficients = array_literal((known.get(column, 0.0) for column in range(tfidf.width)), "double")
+    return bias, [known.get(column, 0.0) for column in range(tfidf.width)]
+
+
+def linear_term_score(bias: float, weights: Sequence[float], vector: str = "features") -> Column:
+    """The output of :func:`term_weights` for a sparse vector."""
+    coefficients = array_literal(weights, "double")
     return F.aggregate(
         sparse_entries(vector), F.lit(bias), lambda total, e: total + e["weight"] * F.get(coefficients, e["column_no"])
     )

@@ -1,120 +1,66 @@
-"""A sum of regression trees as a flat table of nodes.
-
-MLlib grows the trees, but it can neither add up several forests nor cut one off at a given tree. In this
-form, thousands of trees score a table in one pass and are stored as one Parquet table.
-"""
+"""Regression trees as flat arrays, and the way of a block of rows through them."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-from listingflow.arrays import to_lists
 
 LEAF = -1
-
-# Nodes are in depth-first order: a row goes on to the next node if its feature is at most the node's
-# value, and otherwise ``skip`` nodes ahead. A leaf's value is its output.
-NODE_SCHEMA = pa.schema({"tree": "int32", "node": "int32", "feature": "int32", "value": "float64", "skip": "int32"})
-
-_NODE_LINE = re.compile(r"(Tree|If|Else|Predict)(?: \(feature (\d+) [<=>]+|:)? ([^\s)]+)")
-# How many feature values or tree outputs are held at once while scoring.
-_CELLS_PER_CHUNK = 1 << 21
-
-
-@dataclass(frozen=True)
-class Trees:
-    """Trees numbered from 0."""
-
-    nodes: pa.Table
-
-    @classmethod
-    def none(cls) -> Trees:
-        """No trees yet."""
-        return cls(NODE_SCHEMA.empty_table())
-
-    @classmethod
-    def of_forest(cls, description: str, features: Sequence[int], weight: float) -> Trees:
-        """Read the trees of an MLlib forest from its ``toDebugString``, with its inputs renamed to ``features``."""
-        trees: list[list[dict]] = []
-        open_splits = []
-        for kind, feature, number in _NODE_LINE.findall(description):
-            if kind == "Tree":
-                trees.append([])
-            elif kind == "Else":
-                split = open_splits.pop()
-                split["skip"] = len(trees[-1]) - split["node"]
-            else:
-                node = {"tree": len(trees) - 1, "node": len(trees[-1]), "skip": 0}
-                if kind == "If":
-                    node |= {"feature": features[int(feature)], "value": float(number)}
-                    open_splits.append(node)
-                else:
-                    node |= {"feature": LEAF, "value": weight * float(number)}
-                trees[-1].append(node)
-        return cls(pa.Table.from_pylist([node for tree in trees for node in tree], NODE_SCHEMA))
-
-    def __len__(self) -> int:
-        return self.nodes["tree"][-1].as_py() + 1 if self.nodes else 0
-
-    def __add__(self, later: Trees) -> Trees:
-        renumbered = later.nodes.set_column(0, "tree", pc.add(later.nodes["tree"], np.int32(len(self))))
-        return Trees(pa.concat_tables([self.nodes, renumbered]))
-
-    def first(self, count: int) -> Trees:
-        """The first ``count`` trees."""
-        return Trees(self.nodes.filter(pc.field("tree") < count))
-
-    def split_counts(self) -> dict[int, int]:
-        """How often each feature is split on."""
-        features, counts = np.unique(self.nodes["feature"], return_counts=True)
-        return {int(feature): int(count) for feature, count in zip(features, counts) if feature != LEAF}
-
-    def running_sums(self, spark: SparkSession, dense: Column, sparse: Column, last: int) -> Column:
-        """An array with a row's summed output after each of the ``last`` trees.
-
-        ``dense`` is an array of features. ``sparse`` is an array of (column_no, weight), whose
-        features are numbered on from there.
-        """
-        shared = spark.sparkContext.broadcast(self.nodes)
-
-        @F.arrow_udf("array<double>")
-        def tree_sums(dense_rows: pa.Array, sparse_rows: pa.Array) -> pa.Array:
-            node, feature, value, skip = (shared.value[name].to_numpy() for name in NODE_SCHEMA.names[1:])
-            used, slot = np.unique(feature, return_inverse=True)
-            roots = np.flatnonzero(node == 0)
-            sums = np.empty((len(dense_rows), last))
-            size = max(1, _CELLS_PER_CHUNK // max(len(used), len(roots)))
-            for start in range(0, len(sums), size):
-                inputs = _gather(dense_rows.slice(start, size), sparse_rows.slice(start, size), used)
-                at = np.tile(roots, len(inputs))
-                moving = np.arange(len(at))
-                while len(moving := moving[skip[at[moving]] > 0]):
-                    here = at[moving]
-                    at[moving] += np.where(inputs[moving // len(roots), slot[here]] <= value[here], 1, skip[here])
-                sums[start : start + size] = value[at].reshape(len(inputs), -1).cumsum(axis=1)[:, -last:]
-            return to_lists(sums)
-
-        return tree_sums(dense, sparse)
-
-
-def _gather(dense: pa.Array, sparse: pa.Array, features: np.ndarray) -> np.ndarray:
-    """A matrix with the values of some features, given in rising order, for every row."""
-    values = np.asarray(dense.flatten()).reshape(len(dense), len(dense[0]))
-    matrix = np.zeros((len(dense), len(features)))
-    is_dense = (features >= 0) & (features < values.shape[1])
-    matrix[:, is_dense] = values[:, features[is_dense]]
-
-    column_nos, weights = map(np.asarray, sparse.flatten().flatten())
-    stored = column_nos + values.shape[1]
-    owners = np.repeat(np.arange(len(dense)), np.asarray(sparse.value_lengths()))
-    wanted = np.isin(stored, features)
-    matrix[owners[wanted], features.searchsorted(stored[wanted])] = weights[wanted]
-    return matrix
+TERM_BITS = 32
+
+
+class RowBlock(NamedTuple):
+    """Dense features, and sparse entries under ascending keys of row and term. Terms follow the dense features."""
+
+    dense: np.ndarray
+    keys: np.ndarray
+    weights: np.ndarray
+
+
+class Trees(NamedTuple):
+    """Each node is a leaf with a ``value``, or sends rows above its ``threshold`` to the node after ``left``."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+
+def join_trees(parts: Sequence[Trees]) -> Trees:
+    """Put several sets of trees into one."""
+    starts = np.cumsum([0, *(len(part.left) for part in parts)])
+    shifted = (
+        part._replace(roots=part.roots + start, left=np.where(part.left == LEAF, LEAF, part.left + start))
+        for part, start in zip(parts, starts)
+    )
+    return Trees(*map(np.concatenate, zip(*shifted)))
+
+
+def _values_at(block: RowBlock, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+    width = block.dense.shape[1]
+    is_dense = features < width
+    if is_dense.all():
+        return block.dense.take(rows * width + features)
+    values = np.zeros(len(rows), block.dense.dtype)
+    values[is_dense] = block.dense[rows[is_dense], features[is_dense]]
+    if len(block.keys):
+        wanted = rows[~is_dense] << TERM_BITS | features[~is_dense] - width
+        nearest = block.keys.searchsorted(wanted).clip(max=len(block.keys) - 1)
+        values[~is_dense] = block.weights[nearest] * (block.keys[nearest] == wanted)
+    return values
+
+
+def reached_leaves(trees: Trees, block: RowBlock) -> np.ndarray:
+    """For each tree and row, the node in which the row ends."""
+    row_count = len(block.dense)
+    nodes = np.repeat(trees.roots, row_count)
+    moving = np.flatnonzero(trees.left[nodes] != LEAF)
+    while len(moving):
+        here = nodes[moving]
+        goes_right = _values_at(block, moving % row_count, trees.feature[here]) > trees.threshold[here]
+        nodes[moving] = there = trees.left[here] + goes_right
+        moving = moving[trees.left[there] != LEAF]
+    return nodes.reshape(len(trees.roots), row_count)

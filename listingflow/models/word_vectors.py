@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from listingflow.arrays import to_lists, to_matrix
 from listingflow.functions.tokens import word_pieces
 from listingflow.functions.vectors import array_mean, array_sum
-from listingflow.operators.joins import align
+from listingflow.operators.joins import Lookup, align
 from listingflow.operators.neighbours import TiledMatrix, associations, neighbour_counts, word_id
 from listingflow.operators.pooling import pool_vectors
 from listingflow.operators.tfidf import term_counts
@@ -46,20 +46,19 @@ class VectorTraining:
         word is trained however rare it is and stays tied to its old vector and length, or keeps that vector
         exactly if it does not occur. New words get the stored words' mean length, or else length 1.
         """
-        words, pairs = run_concurrently(
-            sentences.sparkSession,
-            lambda: materialize(_word_table(sentences, stored)),
-            lambda: materialize(neighbour_counts(sentences, self.window)),
-        )
+        words = materialize(_word_table(sentences, stored))
         trained = words.where(F.col("word_count") >= F.when(F.isnull("old"), self.min_count).otherwise(1))
-        matrix = TiledMatrix(associations(pairs, trained), trained.count() * self.width)
-
         start = F.arrow_udf(self._start_vectors, "array<float>")("id", "old")
-        starts = materialize(trained.select("id", start.alias("start"), F.isnotnull("old").alias("anchored")))
+        starts, pairs = run_concurrently(
+            sentences.sparkSession,
+            lambda: materialize(trained.select("id", start.alias("start"), F.isnotnull("old").alias("anchored"))),
+            lambda: materialize(neighbour_counts(sentences, self.window, Lookup.of_stored(trained.select("id")))),
+        )
         vectors = starts.select("id", F.col("start").alias("vector"))
-        for _ in range(self.passes):
-            sums = materialize(align([starts, matrix.times(vectors)], ["id"]))
-            vectors = sums.select("id", _next_vector(_evening_map(sums, self.width)).alias("vector"))
+        with TiledMatrix(associations(pairs, trained), trained.count() * self.width) as matrix:
+            for _ in range(self.passes):
+                sums = materialize(align([starts, matrix.times(vectors)], ["id"]))
+                vectors = sums.select("id", _next_vector(_evening_map(sums, self.width)).alias("vector"))
 
         length = F.coalesce("length", F.lit(words.agg(F.avg("length")).first()[0] or 1.0))
         embedding = F.coalesce(F.transform("vector", lambda x: (x * length).cast("float")), "old")

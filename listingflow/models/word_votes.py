@@ -1,81 +1,102 @@
 """A text classifier for thousands of classes, made of one table of counts.
 
-A weight per word and class would be too large to fit or to apply at that size. Here each distinct word of a
-text votes with its own class distribution, weighted by how decisive that is, and only the few classes that
-it really points to are stored. Fitting and predicting are joins and aggregations.
+A weight per word and class would be too large to fit at that size. Here each distinct word of a text votes with its
+whole class distribution, weighted by how decisive that is. A class's probability is its share of all votes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.operators.joins import Lookup
+from listingflow.operators.joins import Lookup, broadcast_limit
 
 # Votes are whole numbers of this unit. Their sums then do not depend on the order of adding, so equal
 # texts get exactly equal predictions.
 _VOTE_UNIT = 1e-9
+_BYTES_PER_VOTE, _BYTES_PER_WORD = 12, 16
 
 
 def _voters(words: str) -> Column:
     """The distinct words, and the empty word, which every text has and which thus votes for the prior."""
-    return F.explode(F.array_union(words, F.lit([""]))).alias("word")
+    return F.array_union(words, F.lit([""]))
 
 
 @dataclass(frozen=True)
 class WordVotes:
-    """A table of word, class, that class's ``vote``, and on the word's best class its whole ``weight``."""
+    """A table of each ``word`` with the ``classes`` of the texts that hold it and its ``votes`` for them."""
 
     votes: Lookup
 
     @classmethod
-    def fit(cls, docs: DataFrame, words: str, label: str, min_share: float = 0.05, doubt: float = 3.0) -> WordVotes:
-        """Count the classes of the texts that hold each word.
+    def fit(cls, docs: DataFrame, words: str, label: str, doubt: float = 3.0) -> WordVotes:
+        """Count the classes, from 0, of the texts that hold each word.
 
-        A word keeps its best class and those with ``min_share`` of its texts. ``doubt`` is a number of
-        imagined texts of no class, which weakens rare words.
+        ``doubt`` is a number of imagined texts of no class, which weakens rare words.
         """
-        counts = docs.select(_voters(words), F.col(label).cast("int").alias("class")).groupBy("word", "class").count()
-        # A word has one row per class here, however many texts hold it.
-        classes = Window.partitionBy("word")
-        texts = F.sum("count").over(classes)
-        ranked = counts.withColumns(
-            {
-                "share": F.col("count") / texts,
-                "probability": F.col("count") / (texts + doubt),
-                "decisiveness": F.max("count").over(classes) / (texts + doubt),
-                "is_best": F.row_number().over(classes.orderBy(F.desc("count"), "class")) == 1,
-            }
+        pairs = docs.select(F.explode(_voters(words)).alias("word"), F.col(label).cast("int").alias("class"))
+        # A word has one entry per class here, however many texts hold it.
+        by_word = pairs.groupBy("word", "class").count().groupBy("word").agg(
+            F.sort_array(F.collect_list(F.struct("class", "count"))).alias("counts"),
+            (F.max("count") ** 2 / (F.sum("count") + doubt) ** 3 / _VOTE_UNIT).alias("per_text"),
         )
-        weight = F.pow("decisiveness", 2) / _VOTE_UNIT
-        votes = ranked.where(F.col("is_best") | (F.col("share") >= min_share)).select(
-            "word",
-            "class",
-            F.ceil(weight * F.col("probability")).alias("vote"),
-            F.when(F.col("is_best"), F.ceil(weight)).otherwise(0).alias("weight"),
-        )
-        return cls(Lookup.of(votes))
+        votes = F.transform("counts.count", lambda count: F.ceil(count * F.col("per_text"))).alias("votes")
+        return cls(Lookup.of(by_word.select("word", F.col("counts.class").alias("classes"), votes)))
+
+    def _fewest_broadcast_classes(self) -> int:
+        """The words with at least so many classes fit into one broadcast."""
+        size = F.octet_length("word") + _BYTES_PER_WORD + _BYTES_PER_VOTE * F.size("classes")
+        by_width = sorted(self.votes.rows.groupBy(F.size("classes")).agg(F.sum(size)).collect(), reverse=True)
+        limit, totals = broadcast_limit(self.votes.rows.sparkSession), accumulate(size for _, size in by_width)
+        return next((width + 1 for (width, _), total in zip(by_width, totals) if total > limit), 0)
 
     def transform(self, docs: DataFrame, words: str) -> DataFrame:
         """Replace ``words`` by predicted_class, the lowest on a tie, and its probability ``confidence``.
 
-        The other columns must identify a document.
+        The other columns must identify a document. The words with the most classes are the few common ones, and as
+        many of them as fit are broadcast. Any others have short lists of votes, and are joined.
         """
         carried = [column for column in docs.columns if column != words]
-        cast = self.votes.attach(docs.select(*carried, _voters(words)), ["word"], "inner")
-        tally = cast.groupBy(*carried, "class").agg(F.sum("vote").alias("vote"), F.sum("weight").alias("weight"))
-        return tally.groupBy(*carried).agg(
-            F.min_by("class", F.struct(-F.col("vote"), "class")).alias("predicted_class"),
-            (F.max("vote") / F.sum("weight")).alias("confidence"),
-        )
+        texts = docs.select(F.struct(*carried).alias("doc"), _voters(words).alias("voters"))
+        fewest = self._fewest_broadcast_classes()
+        common = self.votes.rows.where(F.size("classes") >= fewest).toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in common.columns])
+        joined = [F.array().cast("array<int>"), F.array().cast("array<long>")]
+        if fewest:
+            rare = Lookup.of_stored(self.votes.rows.where(F.size("classes") < fewest))
+            found = rare.attach(texts.select("doc", F.explode("voters").alias("word")), ["word"], "inner")
+            lists = found.groupBy("doc").agg(F.collect_list(F.struct("classes", "votes")).alias("rare"))
+            texts = texts.join(lists.hint("merge"), "doc", "left")
+            joined = [F.coalesce(F.flatten(f"rare.{name}"), none) for name, none in zip(("classes", "votes"), joined)]
+
+        @F.arrow_udf("predicted_class int, confidence double")
+        def tally(voters: pa.Array, rare_classes: pa.Array, rare_votes: pa.Array) -> pa.Array:
+            known, *common_lists = shared.value
+            rows = pc.index_in(voters.flatten(), known)
+            winners, shares = np.empty(len(voters), np.int32), np.empty(len(voters))
+            for text, end in enumerate(np.cumsum(voters.value_lengths())):
+                own = rows[end - len(voters[text]) : end].drop_null()
+                classes, votes = (
+                    np.append(lists.take(own).flatten(), more[text].values)
+                    for lists, more in zip(common_lists, (rare_classes, rare_votes))
+                )
+                totals = np.bincount(classes, votes)
+                winners[text], shares[text] = totals.argmax(), totals.max() / totals.sum()
+            return pa.StructArray.from_arrays([winners, shares], ["predicted_class", "confidence"])
+
+        return texts.select("doc", tally("voters", *joined).alias("tally")).select("doc.*", "tally.*")
 
     def save(self, path: str) -> None:
         """Store the model under ``path``."""
-        self.votes.rows.write.parquet(f"{path}/votes", mode="overwrite")
+        self.votes.save(f"{path}/votes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordVotes:
         """Read a stored model."""
-        return cls(Lookup.of_stored(spark.read.parquet(f"{path}/votes")))
+        return cls(Lookup.load(spark, f"{path}/votes"))

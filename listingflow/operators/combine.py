@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.fitted import UNSAVED, FittedParts
 from listingflow.operators.joins import Lookup
 
 
@@ -27,7 +28,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame
     return firsts.select(*keys, "_first.*").select(*rows.columns)
 
 
-def with_copy_count(rows: DataFrame, keys: Sequence[str], counted: str, name: str) -> DataFrame:
+def with_copy_count(
+    rows: DataFrame, keys: Sequence[str], counted: str, name: str, parts: FittedParts = UNSAVED
+) -> DataFrame:
     """Add ``name``: the number of non-null ``counted`` values among the rows with the same keys.
 
     It is null where a key is. Keys may be long texts, because only their SHA-256 digest is shuffled, and
@@ -36,6 +39,6 @@ def with_copy_count(rows: DataFrame, keys: Sequence[str], counted: str, name: st
     complete = reduce(Column.__and__, (F.isnotnull(key) for key in keys))
     keyed = rows.withColumn("_digest", F.when(complete, F.unhex(F.sha2(F.to_json(F.struct(*keys)), 256))))
     counts = keyed.groupBy("_digest").agg(F.count("_digest").alias("_rows"), F.count(counted).alias(name))
-    repeated = Lookup.of(counts.where(F.col("_rows") > 1).drop("_rows"))
+    repeated = parts.table(name, Lookup, lambda: Lookup.of(counts.where(F.col("_rows") > 1).drop("_rows")))
     on_its_own = F.when(complete, F.isnotnull(counted).cast("long"))
     return repeated.attach(keyed, ["_digest"]).select(*rows.columns, F.coalesce(name, on_its_own).alias(name))

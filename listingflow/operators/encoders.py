@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listingflow.fitted import UNSAVED, FittedParts
 from listingflow.functions.numeric import logistic
 from listingflow.functions.vectors import array_literal
 from listingflow.operators.joins import Lookup, look_up_each
@@ -41,7 +42,8 @@ def _known_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[st
 def _with_codes(rows: DataFrame, codes: Lookup, columns: Sequence[str], unseen: Column) -> DataFrame:
     """Look up each column in a table of (column_name, category_value, code)."""
     names = code_columns(columns)
-    result = look_up_each(rows, {n: (F.col(c).cast("string"), codes.part(COLUMN, c)) for c, n in zip(columns, names)})
+    values = [F.col(column).cast("string") for column in columns]
+    result = look_up_each(rows, dict(zip(names, zip(values, codes.parts(COLUMN, columns)))))
     return result.select(*rows.columns, *(F.coalesce(name, unseen).alias(name) for name in names))
 
 
@@ -150,21 +152,27 @@ def encoder_from_grid(grid: DataFrame, columns: Sequence[str], setting: Smoothin
     return CategoryEncoder(columns, Lookup.of_stored(rows.select(*CATEGORY, "code")), first.prior)
 
 
-def _priors_outside(rows: DataFrame, label: str, fold: str, folds: int) -> Column:
+def _priors_outside(rows: DataFrame, label: str, fold: str, folds: int, parts: FittedParts = UNSAVED) -> Column:
     """A constant array with the mean label outside each fold."""
-    means = rows.agg(*(F.avg(F.when(F.col(fold) != k, F.col(label))) for k in range(folds))).first()
-    return array_literal(means, "double")
+    means = rows.agg(*(F.avg(F.when(F.col(fold) != k, F.col(label))) for k in range(folds)))
+    return array_literal(parts.value("priors", means.first), "double")
 
 
 def with_fold_target_codes(
-    rows: DataFrame, columns: Sequence[str], label: str, fold: str, folds: int, setting: Smoothing
+    rows: DataFrame,
+    columns: Sequence[str],
+    label: str,
+    fold: str,
+    folds: int,
+    setting: Smoothing,
+    parts: FittedParts = UNSAVED,
 ) -> DataFrame:
     """Add an array of target codes per column, in which element k is fitted without the rows of fold k.
 
     Rows with a null fold are only encoded. Rows with a fold outside 0 to ``folds`` - 1 are never held out.
     """
     labelled = rows.where(F.isnotnull(fold))
-    priors = _priors_outside(labelled, label, fold, folds)
+    priors = _priors_outside(labelled, label, fold, folds, parts)
 
     def code_without(k: int) -> Column:
         outside = F.when(F.col(fold) != k, F.col(label))
@@ -172,7 +180,7 @@ def with_fold_target_codes(
 
     categories = _known_categories(labelled, columns, [label, fold]).groupBy(*CATEGORY)
     codes = categories.agg(F.array(*map(code_without, range(folds))).alias("code"))
-    return _with_codes(rows, Lookup.of(codes), columns, priors)
+    return _with_codes(rows, parts.table("codes", Lookup, lambda: Lookup.of(codes)), columns, priors)
 
 
 def cross_validate_target_codes(

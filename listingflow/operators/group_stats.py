@@ -1,7 +1,7 @@
 """Statistics of one value over many groupings, attached to every row.
 
 A window would send each group through one task, once per grouping. Here all groupings share one
-aggregation with map-side combining, and their results are joined back as lookups.
+aggregation with map-side combining. Its result is stored by set of keys, and each set is joined back once.
 """
 
 from __future__ import annotations
@@ -11,19 +11,37 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from listingflow.fitted import UNSAVED, FittedParts
 from listingflow.operators.joins import Lookup, look_up_each
 from listingflow.operators.medians import LEVEL, WEIGHT, clamp_large_groups, counted_median, has_many_levels
 
 SUMMARY = ("mean", "median", "max", "sum")
 
+# How each statistic follows from the partial totals of a numbered column.
+_FROM_TOTALS = {
+    "mean": "try_divide(sum(sum_{0}), sum(count_{0}))",
+    "max": "max(max_{0})",
+    "sum": "coalesce(sum(sum_{0}), 0)",
+    "count": "sum(count_{0})",
+}
+
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns, and the output column of each wanted statistic: mean, median, max, sum or count."""
+    """Key columns, and the output column of each wanted statistic: mean, median, max, sum or count.
+
+    A grouping may summarise a ``column`` of its own in place of the common value, though not by its median.
+    """
 
     keys: tuple[str, ...]
     outputs: Mapping[str, str]
+    column: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.column and "median" in self.outputs:
+            raise ValueError("only the common value has medians")
 
     @classmethod
     def named(cls, prefix: str, keys: Sequence[str], statistics: Sequence[str] = SUMMARY) -> Grouping:
@@ -42,38 +60,51 @@ def _group_text(keys: Sequence[str]) -> Column:
     return F.expr(" || ".join([*(f"length({text}) || ':' || {text}" for text in leading), last]))
 
 
-def with_group_stats(rows: DataFrame, value: str, groupings: Sequence[Grouping]) -> DataFrame:
+def _statistics_table(
+    rows: DataFrame, value: str, wanted: Mapping[tuple[str, ...], list[tuple[str, str]]]
+) -> DataFrame:
+    """Per ``key_set`` and ``group``, an array with the wanted pairs of column and statistic."""
+    columns = list(dict.fromkeys([value, *(column for pairs in wanted.values() for column, _ in pairs)]))
+    with_medians = [key_set for key_set, pairs in enumerate(wanted.values()) if (value, "median") in pairs]
+    groups = F.posexplode(F.array(*map(_group_text, wanted))).alias("key_set", "group")
+    memberships = rows.select(*(F.col(column).alias(f"value_{k}") for k, column in enumerate(columns)), groups)
+    totals = [F.expr(f"{how}(value_{k}) AS {how}_{k}") for k in range(len(columns)) for how in ("count", "sum", "max")]
+    level = F.when(F.col("key_set").isin(with_medians), F.col("value_0")).alias(LEVEL)
+    counts = memberships.where(F.isnotnull("group")).groupBy("group", "key_set", level).agg(*totals)
+    counts = counts.withColumn(WEIGHT, F.col("count_0"))
+    if with_medians and has_many_levels(rows, value):
+        counts = clamp_large_groups(counts, ["group", "key_set"])
+
+    def aggregate(column: str, statistic: str) -> Column:
+        if statistic == "median":
+            return counted_median()
+        return F.expr(_FROM_TOTALS[statistic].format(columns.index(column)))
+
+    # One array per group keeps the chain of joins narrow enough for whole-stage code generation.
+    arrays = [F.array(*(aggregate(*pair) for pair in pairs)).cast("array<double>") for pairs in wanted.values()]
+    own_array = F.coalesce(*(F.when(F.col("key_set") == key_set, array) for key_set, array in enumerate(arrays)))
+    return counts.groupBy("group", "key_set").agg(own_array.alias("statistics"))
+
+
+def with_group_stats(
+    rows: DataFrame, value: str, groupings: Sequence[Grouping], parts: FittedParts = UNSAVED
+) -> DataFrame:
     """Give each row the statistics of ``value`` over the rows that share its keys, itself included.
 
     Null values are skipped: a group without any has count and sum 0 and the other statistics null.
     A row with a null key belongs to no group and gets nulls. Medians are exact.
     """
-    for_medians = list(dict.fromkeys(grouping.keys for grouping in groupings if "median" in grouping.outputs))
-    key_sets = list(dict.fromkeys([*for_medians, *(grouping.keys for grouping in groupings)]))
-    groups = [_group_text(keys) for keys in key_sets]
-
-    memberships = rows.select(F.col(value).alias("value"), F.posexplode(F.array(*groups)).alias("key_set", "group"))
-    level = F.when(F.col("key_set") < len(for_medians), F.col("value")).alias(LEVEL)
-    counts = (
-        memberships.where(F.isnotnull("group"))
-        .groupBy("group", "key_set", level)
-        .agg(F.count("value").alias(WEIGHT), F.sum("value").alias("sum"), F.max("value").alias("max"))
-    )
-    if for_medians and has_many_levels(rows, value):
-        counts = clamp_large_groups(counts, ["group", "key_set"])
-    statistics = {
-        "mean": F.try_divide(F.sum("sum"), F.sum(WEIGHT)),
-        "median": counted_median(),
-        "max": F.max("max"),
-        "sum": F.coalesce(F.sum("sum"), F.lit(0)),
-        "count": F.sum(WEIGHT),
-    }
-    # One array per group keeps the chain of joins narrow enough for whole-stage code generation.
-    table = Lookup.of(counts.groupBy("group", "key_set").agg(F.array(*statistics.values()).alias("statistics")))
-    joined = look_up_each(rows, {f"_set_{k}": (group, table.part("key_set", k)) for k, group in enumerate(groups)})
-
-    def output(keys: tuple[str, ...], statistic: str, name: str) -> Column:
-        element = f"_set_{key_sets.index(keys)}[{list(statistics).index(statistic)}]"
-        return F.expr(f"bigint({element})" if statistic == "count" else element).alias(name)
-
-    return joined.select(*rows.columns, *(output(g.keys, *pair) for g in groupings for pair in g.outputs.items()))
+    wanted: dict[tuple[str, ...], list[tuple[str, str]]] = {}
+    outputs = []
+    for grouping in groupings:
+        pairs, column = wanted.setdefault(grouping.keys, []), grouping.column or value
+        for statistic, name in grouping.outputs.items():
+            element = f"_set_{list(wanted).index(grouping.keys)}[{len(pairs)}]"
+            adds_whole_numbers = statistic == "sum" and isinstance(rows.schema[column].dataType, T.IntegralType)
+            kind = "bigint" if statistic == "count" or adds_whole_numbers else "double"
+            outputs.append(F.expr(f"{kind}({element})").alias(name))
+            pairs.append((column, statistic))
+
+    stored = parts.partitioned("group_statistics", "key_set", lambda: _statistics_table(rows, value, wanted))
+    lookups = zip(map(_group_text, wanted), Lookup.of_parts(stored, "key_set", range(len(wanted))))
+    return look_up_each(rows, {f"_set_{k}": lookup for k, lookup in enumerate(lookups)}).select(*rows.columns, *outputs)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from listingflow.sources.decoding import decode_picture
+from listingflow.sources.decoding import decode_picture, decoded_shape
 
 INPUT_SIDE = 224
 
@@ -32,13 +32,18 @@ _RING_RADIUS, _ARC_LENGTH = 3, 9
 CORNER_THRESHOLD = 10
 
 _PICTURES_PER_BATCH = 32
+_COLOURS = ("red", "green", "blue", "all")
+
+
+def _as_rgb(pixels: np.ndarray) -> np.ndarray:
+    return pixels[:, :, [0, 0, 0] if pixels.shape[2] < 3 else [0, 1, 2]]
 
 
 def resize_to_input(pixels: np.ndarray) -> np.ndarray:
     """Make 224 × 224 RGB bytes by nearest neighbour: grey is repeated, alpha dropped, the aspect not kept."""
-    height, width, channels = pixels.shape
+    height, width, _ = pixels.shape
     centres = 2 * np.arange(INPUT_SIDE) + 1
-    rgb = pixels[:, :, [0, 0, 0] if channels < 3 else [0, 1, 2]]
+    rgb = _as_rgb(pixels)
     return rgb.take(centres * width // (2 * INPUT_SIDE), axis=1).take(centres * height // (2 * INPUT_SIDE), axis=0)
 
 
@@ -69,21 +74,43 @@ def count_corners(pixels: np.ndarray, threshold: int = CORNER_THRESHOLD) -> int:
     return int((at_least_as_strong == 1).sum())
 
 
-def _per_picture(content: Column | str, result_type: str, measure: Callable[[np.ndarray], Any]) -> Column:
+def measure_colours(pixels: np.ndarray) -> dict[str, float]:
+    """The size, and the mean and population deviation of each RGB channel and of all three together."""
+    rgb = _as_rgb(pixels)
+    counts = [np.bincount(rgb[:, :, channel].ravel(), minlength=256) for channel in range(3)]
+    measures = {"height": rgb.shape[0], "width": rgb.shape[1]}
+    for name, own in zip(_COLOURS, [*counts, sum(counts)]):
+        measures[f"{name}_mean"] = mean = np.average(np.arange(256), weights=own)
+        measures[f"{name}_std"] = np.sqrt(np.average((np.arange(256) - mean) ** 2, weights=own))
+    return measures
+
+
+def _per_picture(
+    content: Column | str,
+    result_type: str,
+    measure: Callable[[Any], Any],
+    decode: Callable[[bytes | None], Any] = decode_picture,
+) -> Column:
     data_type = T.DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
     @F.arrow_udf(data_type)
     def measure_pictures(contents: pa.Array) -> pa.Array:
-        pictures = (decode_picture(item.as_py()) for item in contents)
-        return pa.array([None if pixels is None else measure(pixels) for pixels in pictures], arrow_type)
+        pictures = (decode(item.as_py()) for item in contents)
+        return pa.array([None if picture is None else measure(picture) for picture in pictures], arrow_type)
 
     return measure_pictures(content)
 
 
 def picture_shape(content: Column | str) -> Column:
     """A struct of height, width and channels."""
-    return _per_picture(content, "struct<height:int,width:int,channels:int>", lambda pixels: pixels.shape)
+    return _per_picture(content, "struct<height:int,width:int,channels:int>", tuple, decoded_shape)
+
+
+def colour_measures(content: Column | str) -> Column:
+    """A struct of height and width, and of ``<colour>_mean`` and ``<colour>_std`` for red, green, blue and all."""
+    names = ["height", "width", *(f"{colour}_{figure}" for colour in _COLOURS for figure in ("mean", "std"))]
+    return _per_picture(content, ", ".join(f"{name} double" for name in names), measure_colours)
 
 
 def keypoint_count(content: Column | str, threshold: int = CORNER_THRESHOLD) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listingflow.fitted import UNSAVED, FittedParts
 from listingflow.operators.joins import Lookup
 from listingflow.operators.medians import LEVEL, WEIGHT, clamp_large_groups, counted_median, has_many_levels
 from listingflow.runtime import materialize
@@ -15,12 +16,31 @@ from listingflow.runtime import materialize
 FILL_LEVEL = "fill_level"
 
 
+def _step_medians(
+    rows: DataFrame, value: str, hierarchy: Mapping[str, Sequence[str]], rank_error: float | None
+) -> Iterator[Lookup]:
+    """The medians by the keys of each step in turn."""
+    keys = list(dict.fromkeys(key for step_keys in hierarchy.values() for key in step_keys))
+    values = rows.select(*keys, F.col(value).alias(LEVEL))
+    if rank_error is None:
+        values = materialize(values.groupBy(*keys, LEVEL).agg(F.count("*").alias(WEIGHT)))
+        median, clamp = counted_median(), has_many_levels(values, LEVEL)
+    else:
+        median, clamp = F.percentile_approx(LEVEL, 0.5, round(1 / rank_error)), False
+    for step_keys in hierarchy.values():
+        bounded = clamp_large_groups(values, step_keys) if clamp else values
+        medians = Lookup.of(bounded.groupBy(*step_keys).agg(median.alias("_median")))
+        yield medians
+        values = medians.attach(values, step_keys).withColumn(LEVEL, F.coalesce(LEVEL, "_median")).drop("_median")
+
+
 def fill_with_group_medians(
     rows: DataFrame,
     value: str,
     hierarchy: Mapping[str, Sequence[str]],
     filled: str,
     rank_error: float | None = None,
+    parts: FittedParts = UNSAVED,
 ) -> DataFrame:
     """Add ``filled``: ``value``, or else the median of the first group in ``hierarchy`` that has one.
 
@@ -30,34 +50,24 @@ def fill_with_group_medians(
     Medians are exact, and all come from one scan that counts the rows per keys and value. With
     ``rank_error`` they come from sketches instead, and may be off by that share of the group's rows.
     """
-    keys = list(dict.fromkeys(key for step_keys in hierarchy.values() for key in step_keys))
-    values = rows.select(*keys, F.col(value).alias(LEVEL))
-    if rank_error is None:
-        values = materialize(values.groupBy(*keys, LEVEL).agg(F.count("*").alias(WEIGHT)))
-        median, clamp = counted_median(), has_many_levels(values, LEVEL)
-    else:
-        median, clamp = F.percentile_approx(LEVEL, 0.5, round(1 / rank_error)), False
-
-    sources = {"given": value}
+    steps = _step_medians(rows, value, hierarchy, rank_error)
+    sources = {"given": value} | {step: f"_median_by_{step}" for step in hierarchy}
     result = rows
     for step, step_keys in hierarchy.items():
-        sources[step] = fill = f"_median_by_{step}"
-        bounded = clamp_large_groups(values, step_keys) if clamp else values
-        medians = Lookup.of(bounded.groupBy(*step_keys).agg(median.alias(fill)))
-        values = medians.attach(values, step_keys).withColumn(LEVEL, F.coalesce(LEVEL, fill)).drop(fill)
-        result = medians.attach(result, step_keys)
+        medians = parts.table(f"median_by_{step}", Lookup, lambda: next(steps))
+        result = medians.renamed(*step_keys, sources[step]).attach(result, step_keys)
 
     level = F.coalesce(*(F.when(F.isnotnull(column), name) for name, column in sources.items()), F.lit("none"))
     return result.select(*rows.columns, F.coalesce(*sources.values()).alias(filled), level.alias(FILL_LEVEL))
 
 
-def fill_with_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fill_with_means(rows: DataFrame, columns: Sequence[str], parts: FittedParts = UNSAVED) -> DataFrame:
     """Fill numbers with their column's mean, as doubles, and texts with ''. An all-null number stays null."""
     texts = [name for name in columns if isinstance(rows.schema[name].dataType, T.StringType)]
     numbers = [name for name in columns if name not in texts]
     fills: dict[str, str | float] = dict.fromkeys(texts, "")
     if numbers:
         rows = rows.withColumns({name: F.expr(f"double(`{name}`)") for name in numbers})
-        means = rows.selectExpr(*(f"avg(`{name}`)" for name in numbers)).first()
+        means = parts.value("means", rows.selectExpr(*(f"avg(`{name}`)" for name in numbers)).first)
         fills |= {name: mean for name, mean in zip(numbers, means) if mean is not None}
     return rows.fillna(fills) if fills else rows

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,11 @@ _MIN_SALTS = 64
 _KEY, _SALT = "_key", "_salt"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that every executor may be sent a copy of."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table of values per key, with an upper bound of its size in memory.
@@ -41,19 +46,34 @@ class Lookup:
     @classmethod
     def of_stored(cls, rows: DataFrame) -> Lookup:
         """Measure rows that are cheap to read again, such as a stored table."""
-        row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
-        return cls(rows, rows.selectExpr(f"sum({row_bytes})").first()[0] or 0)
+        return cls(rows, rows.agg(_total_bytes(rows)).first()[0] or 0)
+
+    @classmethod
+    def of_parts(cls, rows: DataFrame, column: str, values: Iterable[str | int]) -> list[Lookup]:
+        """For each value, the rows that have it in ``column``, without that column. One scan measures them all."""
+        wanted = list(values)
+        sizes = dict(rows.where(F.col(column).isin(wanted)).groupBy(column).agg(_total_bytes(rows)).collect())
+        return [cls(rows.where(F.col(column) == value).drop(column), sizes.get(value, 0)) for value in wanted]
+
+    def save(self, path: str) -> None:
+        """Store the table under ``path``."""
+        self.rows.write.parquet(path, mode="overwrite")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Lookup:
+        """Read a stored table."""
+        return cls.of_stored(spark.read.parquet(path))
 
     @property
     def is_small(self) -> bool:
         """Whether every executor may hold a copy."""
-        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
-    def part(self, column: str, value: str | int) -> Lookup:
-        """The rows with one value of a column, without that column. Parts of a large table are measured anew."""
-        rows = self.rows.where(F.col(column) == value).drop(column)
-        return Lookup(rows, self.size_bytes) if self.is_small else Lookup.of_stored(rows)
+    def parts(self, column: str, values: Iterable[str | int]) -> list[Lookup]:
+        """Like :meth:`of_parts`, but the parts of a small table need no measuring."""
+        if not self.is_small:
+            return Lookup.of_parts(self.rows, column, values)
+        return [Lookup(self.rows.where(F.col(column) == value).drop(column), self.size_bytes) for value in values]
 
     def renamed(self, *names: str) -> Lookup:
         """The same table with other column names."""
@@ -72,6 +92,10 @@ class Lookup:
         return _salted_join(facts, self.rows, keys, how, hot_hashes)
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.expr(f"sum({' + '.join(_bytes_sql(f'`{field.name}`', field.dataType) for field in rows.schema)})")
+
+
 def _bytes_sql(value: str, data_type: T.DataType) -> str:
     """SQL for the bytes that a value takes in a row: a slot of 8, plus any content of variable length."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from listingflow.operators.ordering import with_earlier_totals, with_order_blocks
 from listingflow.runtime import materialize
 
-# A correlation matrix takes one set of aggregates per series, so the plan grows with their number.
-MAX_SERIES = 1_000
-
 
 def rmse(prediction: Column, label: Column) -> Column:
     """The aggregate root mean squared error over the rows that have both values."""
@@ -43,28 +40,24 @@ def correlation_matrix(rows: DataFrame, series: str, key: str, value: str) -> Da
     """Pearson's coefficient of every two series over the keys where both have a value.
 
     The result has ``series_a``, ``series_b``, ``n`` and ``correlation``, which is null if either side is
-    constant there. Repeats of a (series, key) must be copies. Each key becomes one row with a column per
-    series, and each series is then aggregated against all those columns at once.
+    constant there. Repeats of a (series, key) must be copies. Only running sums per pair of series are
+    shuffled, so the plan is the same however many series there are.
     """
-    names = sorted(row[0] for row in rows.select(series).distinct().take(MAX_SERIES + 1))
-    if len(names) > MAX_SERIES:
-        raise ValueError(f"cannot correlate more than {MAX_SERIES} series at once")
-    if not names:
-        return rows.sparkSession.createDataFrame([], "series_a string, series_b string, n long, correlation double")
-
-    def against(name: str, other: str) -> Column:
-        own = f"if({other} IS NOT NULL, own, NULL)"
-        varies = f"min({own}) < max({own}) AND min({other}) < max({other})"
-        scale = f"sqrt(regr_sxx(own, {other}) * regr_syy(own, {other}))"
-        correlation = F.expr(f"if({varies}, try_divide(regr_sxy(own, {other}), {scale}), NULL)")
-        return F.struct(F.lit(name).alias("series_b"), F.count(other).alias("n"), correlation.alias("correlation"))
-
-    columns = {name: f"value_{k}" for k, name in enumerate(names)}
-    wide = rows.groupBy(key).agg(
-        *(F.max(F.when(F.col(series) == name, F.col(value))).alias(column) for name, column in columns.items())
+
+    def pairs(lists: DataFrame) -> DataFrame:
+        return lists.select(F.explode("own").alias("a"), "own").select("a", F.explode("own").alias("b"))
+
+    entry = F.struct(F.col(series).alias("series"), F.col(value).cast("double").alias("value"))
+    entries = rows.select(key, entry.alias("own"))
+    shared = pairs(entries.groupBy(key).agg(F.collect_set("own").alias("own")))
+    # Two series without a common key still get their row, from one list of all names without values.
+    names = F.collect_set(F.col("own").withField("value", F.lit(None).cast("double")))
+    every_pair = pairs(entries.groupBy(F.isnull("own")).agg(names.alias("own")))
+    complete = F.isnotnull("a.value") & F.isnotnull("b.value")
+    values = shared.union(every_pair).select(
+        *(F.col(f"{side}.series").alias(f"series_{side}") for side in "ab"),
+        *(F.when(complete, F.col(f"{side}.value")).alias(side) for side in "ab"),
     )
-    each = F.array(*(F.struct(F.lit(n).alias("series_a"), F.col(c).alias("own")) for n, c in columns.items()))
-    shared = {column: F.when(F.isnotnull("own"), F.col(column)) for column in columns.values()}
-    long = wide.select(F.inline(each), *columns.values()).withColumns(shared)
-    matrix = long.groupBy("series_a").agg(F.array(*(against(n, c) for n, c in columns.items())).alias("cells"))
-    return matrix.select("series_a", F.inline("cells"))
+    coefficient = "try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b) * regr_syy(a, b)))"
+    correlation = F.expr(f"if(min(a) < max(a) AND min(b) < max(b), {coefficient}, NULL)")
+    return values.groupBy("series_a", "series_b").agg(F.count("a").alias("n"), correlation.alias("correlation"))

@@ -6,6 +6,7 @@ Words are known here by their ``id``, a 64-bit hash, so that the corpus never ha
 from __future__ import annotations
 
 import math
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,25 @@ def word_id(word: Column | str) -> Column:
     return F.xxhash64(word)
 
 
-def neighbour_counts(sentences: DataFrame, window: int) -> DataFrame:
-    """How often two different ``words`` stand at most ``window`` apart: their ids ``low`` and ``high``, and count."""
+def neighbour_counts(sentences: DataFrame, window: int, among: Lookup | None = None) -> DataFrame:
+    """How often two different ``words`` stand at most ``window`` apart: their ids ``low`` and ``high``, and count.
+
+    Only pairs ``among`` a table of ids count. If that can be broadcast, the others go before anything is shuffled.
+    """
     hashed = sentences.select(F.transform("words", word_id).alias("ids"))
     shifted = [F.slice("ids", gap + 1, F.size("ids")).alias(f"at_{gap}") for gap in range(window + 1)]
     following = F.explode(F.array(*(f"at_{gap}" for gap in range(1, window + 1)))).alias("other")
     pairs = hashed.select(F.inline(F.arrays_zip(*shifted))).select("at_0", following).where("at_0 != other")
-    return pairs.groupBy(F.least("at_0", "other").alias("low"), F.greatest("at_0", "other").alias("high")).count()
+    pairs = pairs.select(F.least("at_0", "other").alias("low"), F.greatest("at_0", "other").alias("high"))
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        for side in ("low", "high") if among else ():
+            rows = among.renamed(side).attach(rows, [side], "left_semi")
+        return rows
+
+    if among and not among.is_small:
+        return wanted(materialize(pairs.groupBy("low", "high").count())).select("low", "high", "count")
+    return wanted(pairs).groupBy("low", "high").count()
 
 
 def associations(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -57,7 +70,8 @@ class TiledMatrix:
     """Rows of (id, neighbour, weight), cut into square tiles by the hashes of both words.
 
     A task multiplies one tile with one band of the vectors. Even a word that neighbours every other word is
-    thus divided among as many tasks as there are bands, and their number grows with the matrix.
+    thus divided among as many tasks as there are bands, and their number grows with the matrix. Within a
+    ``with`` block the tiles stay cached where they are, and only the vectors are shuffled for a product.
     """
 
     def __init__(self, links: DataFrame, vector_numbers: int):
@@ -69,14 +83,22 @@ class TiledMatrix:
 
         by_word = links.groupBy(self._band("id", "row_band"), self._band("neighbour", "column_band"), "id")
         rows = by_word.agg(F.sort_array(F.collect_list(F.struct("neighbour", "weight"))).alias("links"))
-        self._rows = materialize(rows.select(*_TILE, "id", "links.neighbour", "links.weight"))
+        tiles = rows.select(*_TILE, "id", "links.neighbour", "links.weight").repartition(self._bands**2, *_TILE)
+        self._tiles = tiles.sortWithinPartitions(*_TILE)
+
+    def __enter__(self) -> Self:
+        self._tiles.persist().count()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._tiles.unpersist()
 
     def times(self, vectors: DataFrame) -> DataFrame:
         """Per id with neighbours, the weighted ``total`` of their ``vector``; every neighbour must have one."""
         every_band = F.explode(F.sequence(F.lit(0), F.lit(self._bands - 1))).alias("row_band")
         copies = vectors.select(every_band, self._band("id", "column_band"), "id", "vector")
-        rows, copies = (side.repartition(self._bands**2, *_TILE).groupBy(*_TILE) for side in (self._rows, copies))
-        parts = rows.cogroup(copies).applyInArrow(_multiply_tile, "id long, part array<float>")
+        by_tile = self._tiles.groupBy(*_TILE).cogroup(copies.repartition(self._bands**2, *_TILE).groupBy(*_TILE))
+        parts = by_tile.applyInArrow(_multiply_tile, "id long, part array<float>")
         return parts.groupBy("id").agg(array_sum("part").alias("total"))
 
     def _band(self, ids: str, name: str) -> Column:

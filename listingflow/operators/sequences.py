@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions.tokens import pad_left
-from listingflow.operators.joins import Lookup
 from listingflow.operators.ordering import POSITION, rank_rows
 
 
@@ -55,16 +57,19 @@ class WordIndex:
     def sequences(self, docs: DataFrame, words: str, id_limit: int, length: int) -> DataFrame:
         """Replace ``words`` by ``word_ids``: the last ``length`` ids below ``id_limit``, padded on the left.
 
-        The other columns must identify a document.
+        The fewer than ``id_limit`` words are broadcast, so the documents are neither exploded nor shuffled.
         """
-        carried = [column for column in docs.columns if column != words]
-        hashed = docs.withColumn("_hash", F.xxhash64(*carried))
-        tokens = hashed.select("_hash", *carried, F.posexplode_outer(words).alias("at", "word"))
-        numbered = Lookup.of_stored(self.commonest(id_limit)).attach(tokens, ["word"])
-        in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("word_id"), F.struct("at", "word_id"))))
-        # Collecting sorts the tokens by document, which is several times faster with a hash as the first key.
-        by_doc = numbered.groupBy("_hash", *carried)
-        return by_doc.agg(pad_left(in_order["word_id"], length).alias("word_ids")).drop("_hash")
+        by_id = self.commonest(id_limit).toArrow().sort_by("word_id")["word"].combine_chunks()
+        shared = docs.sparkSession.sparkContext.broadcast(by_id)
+
+        @F.arrow_udf("array<int>")
+        def known_ids(texts: pa.Array) -> pa.Array:
+            places = pc.index_in(pc.list_flatten(texts), shared.value)
+            counts = np.bincount(pc.list_parent_indices(texts).filter(places.is_valid()), minlength=len(texts))
+            return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), places.drop_null().to_numpy() + 1)
+
+        numbered = docs.withColumn("word_ids", known_ids(words)).drop(words)
+        return numbered.withColumn("word_ids", pad_left(F.col("word_ids"), length))
 
     def embedding_matrix(self, vectors: DataFrame, id_limit: int, width: int, spare_rows: int = 2) -> DataFrame:
         """One row per word_id from 0, with the word's vector from ``vectors``, or zeros if none is ``found``.

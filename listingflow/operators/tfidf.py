@@ -5,7 +5,6 @@ Fitting is one aggregation by term. Its result is bounded by ``max_terms``, so a
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -97,10 +96,15 @@ class Tfidf:
     def _terms(self) -> pa.Table:
         return self.vocabulary.toArrow().sort_by("column_no")
 
+    @property
+    def term_count(self) -> int:
+        """The number of terms in all fields."""
+        return len(self._terms)
+
     @property
     def width(self) -> int:
         """The length of the vectors. MLlib rejects vectors of length 0, so an empty vocabulary gets 1."""
-        return max(len(self._terms), 1)
+        return max(self.term_count, 1)
 
     def transform(self, docs: DataFrame, output: str = "features") -> DataFrame:
         """Replace the token columns by one vector; a document without known terms gets an empty one."""
@@ -116,9 +120,8 @@ class Tfidf:
         return docs.select(*carried, vector.alias(output, metadata=vector_metadata(self.width)))
 
     def _with_field_vector(self, docs: DataFrame, field: TextField, terms: pa.Table, output: str) -> DataFrame:
-        counter = _term_counter(docs.sparkSession, terms["term"].to_pylist())
-        with_terms = docs.withColumn("_terms", ngrams(field.name, field.shortest, field.longest))
-        counted = counter.setInputCol("_terms").setOutputCol("_counts").transform(with_terms)
+        counter = CountVectorizerModel.from_vocabulary(terms["term"].to_pylist(), "_terms", "_counts")
+        counted = counter.transform(docs.withColumn("_terms", ngrams(field.name, field.shortest, field.longest)))
         counts = F.col("_counts")
         if self.sublinear:
             damped = F.transform(F.unwrap_udt(counts)["values"], lambda count: 1 + F.log(count))
@@ -148,11 +151,3 @@ class Tfidf:
         settings = read_json(spark, f"{path}/settings.json")
         fields = [TextField(**field) for field in settings["fields"]]
         return cls(fields, spark.read.parquet(f"{path}/terms"), settings["sublinear"])
-
-
-def _term_counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
-    """Do what ``CountVectorizerModel.from_vocabulary`` does, without its call to the JVM for every term."""
-    jvm = spark._jvm
-    string_array = spark.sparkContext._gateway.new_array(jvm.String, 0).getClass()
-    vocabulary = jvm.com.fasterxml.jackson.databind.ObjectMapper().readValue(json.dumps(terms), string_array)
-    return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.features.listing import REPOSTS, first_copies, with_repost_count
-from listingflow.runtime import map_concurrently, materialize, run_concurrently, spread
+from listingflow.runtime import core_count, map_concurrently, materialize, run_concurrently, spread
 from listingflow.schema import AD_KEY, AD_SCHEMA, LABEL, MODEL_SPLITS, ROW_KEY
 from listingflow.sources import archives
 from listingflow.sources.outputs import JobOutput
@@ -21,8 +21,8 @@ def check_ads(files: DataFrame) -> DataFrame:
 
 
 def delivered_ads(checked: DataFrame, columns: Sequence[str] = tuple(AD_SCHEMA.names)) -> DataFrame:
-    """The good records, with the split that their file name gives before its last underscore."""
-    split = F.regexp_extract("file_name", r"\A(.*)_", 1).alias("split")
+    """The good records, with the split that their file name gives before any number and its ending."""
+    split = F.regexp_extract("file_name", r"\A(.*?)(_\d+)?\.csv", 1).alias("split")
     return archives.good_records(checked).select("file_name", "record_no", split, *columns)
 
 
@@ -43,6 +43,11 @@ def load_deliveries(
     return ads
 
 
+def load_delivery_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Do :func:`load_deliveries` for the files under a folder, such as whole tables dumped as '<split>.csv.zip'."""
+    return load_deliveries(archives.read_deliveries(spark, folder).repartition(core_count(spark), "path"), output_dir)
+
+
 def ingest_listing_archives(
     spark: SparkSession,
     data_dir: str,

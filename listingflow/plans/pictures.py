@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.features.pictures import keypoints_per_ad, keypoints_per_file, side_features
+from listingflow.features.pictures import keypoints_per_ad, keypoints_per_file, measurements_per_ad, side_features
 from listingflow.functions.numeric import confident_class
 from listingflow.functions.paths import file_key, folder_name
-from listingflow.models.picture_quality import load_grid_models, load_onnx_models, score_and_store
+from listingflow.models.picture_quality import load_grid_models, score_and_store
 from listingflow.operators.images import PictureModel, model_inputs, picture_shape
 from listingflow.runtime import spread
 from listingflow.schema import IMAGE_SCORES, MODEL_SPLITS
@@ -29,7 +29,7 @@ def _inventory(pictures: DataFrame) -> DataFrame:
             "file_path",
             folder_name("file_path").alias("folder"),
             file_key("file_path").alias("file_key"),
-            F.octet_length("content").cast("long").alias("size_bytes"),
+            "size_bytes",
             F.isnotnull("shape").alias("readable"),
             "shape.*",
         )
@@ -72,6 +72,13 @@ def ad_keypoint_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return keypoints_per_ad(read_ads(spark, data_dir, MODEL_SPLITS), counts)
 
 
+def ad_picture_measurements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Measure the size and the colours of each ad's picture, and store them as a feature block."""
+    pictures = spread(read_picture_table(spark, data_dir), "file_path")
+    measurements = measurements_per_ad(read_ads(spark, data_dir, MODEL_SPLITS), pictures)
+    return JobOutput(spark, output_dir).blocks.write("picture_measurements", measurements)
+
+
 def image_quality_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Sequence[str] = QUALITY_MODELS
 ) -> DataFrame:
@@ -81,15 +88,6 @@ def image_quality_scores(
     return score_and_store(read_picture_table(spark, data_dir), stored_models, path)
 
 
-def image_quality_deep_networks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, networks_dir: str | None = None
-) -> DataFrame:
-    """Grade every picture with each ONNX network in ``networks_dir``, by default the data folder's 'networks'."""
-    networks = load_onnx_models(spark, networks_dir or f"{data_dir}/networks")
-    path = JobOutput(spark, output_dir).path("quality_scores")
-    return score_and_store(read_picture_table(spark, data_dir), networks, path)
-
-
 def score_picture_files(
     spark: SparkSession,
     models: Mapping[str, PictureModel],

@@ -29,7 +29,7 @@ from listingflow.schema import ACTIVE_SPLITS, AD_SCHEMA, CATEGORIES, LABEL, SPLI
 from listingflow.sources import archives, pictures
 from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import table_path
-from listingflow.streaming.sinks import append_stream, route_stream, upsert_stream
+from listingflow.streaming.sinks import route_stream, upsert_stream
 from listingflow.streaming.sources import stream_table
 
 _STORED_AD_SCHEMA = T.StructType([*AD_SCHEMA, T.StructField("row_no", T.LongType())])
@@ -133,5 +133,9 @@ def stream_image_keypoints(spark: SparkSession, data_dir: str, output_dir: str |
     """Count the corner points of pictures as they arrive, never redoing a finished file."""
     output, name = JobOutput(spark, output_dir), "arrived_keypoints"
     files = _arriving(output, data_dir, "image_files", pictures.FILE_SCHEMA, name).where(pictures.is_picture())
-    counts = keypoints_per_file(files).select("file_path", file_key("file_path").alias("file_key"), "keypoints")
-    return append_stream(counts, output.path(name))
+
+    def count(batch: DataFrame) -> DataFrame:
+        counts = keypoints_per_file(pictures.made_decodable(batch))
+        return counts.select("file_path", file_key("file_path").alias("file_key"), "keypoints")
+
+    return route_stream(files, output.path(name), {"counts": count})["counts"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from listingflow.features import listing, prices, wording
 from listingflow.functions.numeric import TREE_SENTINEL
 from listingflow.operators.impute import FILL_LEVEL, fill_with_means
-from listingflow.runtime import materialize, run_concurrently, spread
+from listingflow.runtime import materialize, spread
 from listingflow.schema import AD_KEY, MODEL_SPLITS, ROW_KEY, SPLITS
 from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import read_ads, read_stop_words
@@ -54,8 +54,8 @@ def symbol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the most repeated word, the shouted words and the stop words of each description."""
-    features = wording.word_usage_features(read_stop_words(spark, data_dir))
-    return _per_row(spread(read_ads(spark, data_dir)), features)
+    ads = wording.with_clean_texts(spread(read_ads(spark, data_dir)))
+    return _per_row(wording.with_stop_word_count(ads, read_stop_words(spark, data_dir)), wording.word_usage_features())
 
 
 def price_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +87,9 @@ def image_class_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each ad its seller's log price statistics, category shares and text lengths."""
-    ads = read_ads(spark, data_dir)
-    priced, sellers = run_concurrently(
-        spark,
-        lambda: prices.with_price_stats(_with_log_price(ads), prices.SELLER_STATS),
-        lambda: listing.seller_text_stats(wording.with_clean_texts(ads).withColumns(wording.length_features())),
-    )
-    stats = sellers.attach(priced, ["user_id"], hot_keys_from=ads)
-    return stats.select(*ROW_KEY, *prices.SELLER_STATS.columns, *listing.SELLER_TEXT_STATS)
+    ads = wording.with_clean_texts(_with_log_price(read_ads(spark, data_dir))).withColumns(wording.length_features())
+    stats = prices.with_price_stats(ads, prices.SELLER_STATS, prices.SELLER_TEXT_STATS)
+    return stats.select(*ROW_KEY, *prices.SELLER_STATS.columns, *prices.SELLER_TEXT_STATS.columns)
 
 
 def _listing_features(spark: SparkSession, data_dir: str, splits: Sequence[str], log_price: bool = True) -> DataFrame:

@@ -62,7 +62,7 @@ def impute_price_from_text(spark: SparkSession, data_dir: str, output_dir: str |
     fit_rows = vectors.where(F.col("role") == FIT)
     model = Ridge(tolerance=1e-3).fit(fit_rows)
     tfidf.save(output.path("models/price_vocabulary"))
-    output.model("models/price", model)
+    model.save(spark, output.path("models/price"))
 
     predicted = F.expm1(clip(F.col("prediction"), 0.0, fit_rows.agg(F.max("label")).first()[0]))
     filled = model.transform(vectors).select(

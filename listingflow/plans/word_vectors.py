@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.features.words import PRETRAINED_WIDTH, ad_words
+from listingflow.features.words import PRETRAINED_WIDTH, WORD_ID_LIMIT, ad_words, fit_word_index
 from listingflow.models.word_vectors import VectorTraining, compose_from_pieces, piece_vectors
+from listingflow.operators.joins import align
+from listingflow.operators.sequences import WordIndex
 from listingflow.runtime import materialize, run_concurrently, spread
-from listingflow.schema import ACTIVE_SPLITS, SPLITS
+from listingflow.schema import ACTIVE_SPLITS, MODEL_SPLITS, SPLITS
 from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import read_ads, read_word_vectors
 
+SUBWORD_WIDTH = 64
+
 
 def _sentences(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
     return spread(read_ads(spark, data_dir, splits)).select(ad_words().alias("words"))
@@ -27,19 +31,47 @@ def train_word_vectors(
     return JobOutput(spark, output_dir).table("word_vectors", words.where(F.isnotnull("embedding")).drop("is_new"))
 
 
+def _store_subword_vectors(output: JobOutput, data_dir: str, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return the stored vectors of the vocabulary and of its pieces, and the words that were too rare."""
+    words = materialize(VectorTraining(width).fit(_sentences(output.spark, data_dir)))
+    words = words.select("word", "word_count", F.isnotnull("embedding").alias("in_vocabulary"), "embedding")
+    vocabulary, pieces = run_concurrently(
+        output.spark,
+        lambda: output.table("word_vectors", words.where("in_vocabulary")),
+        lambda: output.table("piece_vectors", piece_vectors(words.where("in_vocabulary"))),
+    )
+    return vocabulary, pieces, words.where("NOT in_vocabulary").drop("embedding")
+
+
 def train_subword_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = 64
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = SUBWORD_WIDTH
 ) -> DataFrame:
     """Train vectors for frequent words and for their pieces, from which rare and unseen words get theirs."""
+    vocabulary, pieces, rare = _store_subword_vectors(JobOutput(spark, output_dir), data_dir, width)
+    return vocabulary.unionByName(compose_from_pieces(rare, pieces))
+
+
+def fill_embedding_matrix(index: WordIndex, vocabulary: DataFrame, pieces: DataFrame, width: int) -> DataFrame:
+    """Line stored word and piece vectors up with a word index; ``source`` is 'word', 'pieces' or 'none' (zeros)."""
+    matrix = materialize(index.embedding_matrix(vocabulary, WORD_ID_LIMIT, width))
+    unknown = matrix.where(F.isnotnull("word") & ~F.col("found")).select("word_id", "word")
+    composed = compose_from_pieces(unknown, pieces).select("word_id", F.col("embedding").alias("composed"))
+    source = F.when(F.col("found"), "word").when(F.isnotnull("composed"), "pieces").otherwise("none")
+    embedding = F.coalesce("composed", "embedding").alias("embedding")
+    return align([matrix, composed], ["word_id"]).select("word_id", "word", source.alias("source"), embedding)
+
+
+def subword_embedding_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = SUBWORD_WIDTH
+) -> DataFrame:
+    """Train and store subword vectors, and fill a sequence model's lookup matrix from them, rare words included."""
     output = JobOutput(spark, output_dir)
-    words = materialize(VectorTraining(width).fit(_sentences(spark, data_dir)))
-    words = words.select("word", "word_count", F.isnotnull("embedding").alias("in_vocabulary"), "embedding")
-    vocabulary, pieces = run_concurrently(
+    index, (vocabulary, pieces, _) = run_concurrently(
         spark,
-        lambda: output.table("word_vectors", words.where("in_vocabulary")),
-        lambda: output.table("piece_vectors", piece_vectors(words.where("in_vocabulary"))),
+        lambda: fit_word_index(read_ads(spark, data_dir, MODEL_SPLITS)),
+        lambda: _store_subword_vectors(output, data_dir, width),
     )
-    return vocabulary.unionByName(compose_from_pieces(words.where("NOT in_vocabulary").drop("embedding"), pieces))
+    return fill_embedding_matrix(index, vocabulary, pieces, width)
 
 
 def update_word_vectors(

@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+import numpy as np
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Below this many bytes per core, an input has too few row groups to keep every core busy.
 _SMALL_BYTES_PER_CORE = 64 << 20
 _MAX_CONCURRENT_JOBS = 16
+# How many partial sums one task, or the application itself, adds up.
+_FAN_IN = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,6 +84,12 @@ def materialize_for_passes(rows: DataFrame, rows_per_task: int = 5_000) -> DataF
     return stored if wanted == current else materialize(stored.repartition(wanted))
 
 
+def add_in_a_tree(arrays: RDD[np.ndarray]) -> np.ndarray:
+    """Add up equally shaped arrays, in as many stages as keep each receiver's share bounded."""
+    depth = math.ceil(math.log(arrays.getNumPartitions(), _FAN_IN))
+    return arrays.treeReduce(np.add, depth) if depth > 1 else arrays.reduce(np.add)
+
+
 def map_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply ``work`` to all items side by side, so that independent Spark jobs share the cluster."""
     shared_folder(spark)

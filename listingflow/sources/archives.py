@@ -9,16 +9,18 @@ from __future__ import annotations
 import io
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from listingflow.sources.csv import NULL_MARKERS, unless_marker
+from listingflow.sources.task_files import list_files, open_store
 
 FILE_SCHEMA = "file_name string, content binary"
 
@@ -26,8 +28,15 @@ FILE_SCHEMA = "file_name string, content binary"
 RECORD_FAULTS = WRONG_WIDTH, MISSING_ID, BAD_VALUE = ("wrong_width", "missing_id", "bad_value")
 UNREADABLE = "unreadable_archive"
 
-_RECORDS_PER_BATCH = 5_000
-_BROKEN_ZIP = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
+_CHUNK_BYTES = 1 << 19
+_CHUNK_SCHEMA = (
+    T.StructType()
+    .add("file_name", T.StringType())
+    .add("first_no", T.LongType())
+    .add("header", T.StringType())
+    .add("records", T.ArrayType(T.StringType()))
+)
+_BROKEN_ZIP = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
 # A field runs up to the next comma outside quotes.
 _FIELD = r'((?:[^,"]++|"[^"]*+"|")*+),'
 # Spark's casts also accept '12d', 'Infinity' or '2024-5', so a value must first have the right form.
@@ -40,20 +49,21 @@ _VALUE_FORMS = {
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """List the .csv and .csv.zip files of a folder as rows of file_name and content."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,csv.zip}").load(str(folder))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    """List the .csv and .csv.zip files under a folder. Tasks stream them from there, so they may be of any size."""
+    files = list_files(spark, [str(folder)]).where(F.col("path").rlike(r"\.csv(\.zip)?\z"))
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "store", "path")
 
 
-def _open(file_name: str, content: bytes) -> IO[bytes] | None:
+def _open_csv(file_name: str, stream: IO[bytes], broken: tuple[type[Exception], ...]) -> IO[bytes] | None:
     """Open the CSV in a file. An archive is checked in full first, so a broken one gives no records at all."""
     if not file_name.endswith(".zip"):
-        return io.BytesIO(content)
+        return stream
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(stream)
         (member,) = archive.infolist()
-        return archive.open(member) if archive.testzip() is None else None
-    except _BROKEN_ZIP:
+        is_sound = member.header_offset >= 0 and archive.testzip() is None
+        return io.BufferedReader(archive.open(member), _CHUNK_BYTES) if is_sound else None
+    except broken:
         return None
 
 
@@ -70,21 +80,37 @@ def _records(lines: Iterable[bytes]) -> Iterator[str]:
         yield "".join(pending)
 
 
-def _unpack(file_name: str, content: bytes) -> Iterator[dict]:
-    """Yield record 0, which stands for the file and has no header if that is unreadable, then its records."""
-    stream = _open(file_name, content)
-    records = _records(stream or ())
-    header = next(records, "").removeprefix("\N{BYTE ORDER MARK}") if stream else None
-    yield {"file_name": file_name, "record_no": 0, "header": header}
-    for record_no, record in enumerate(records, 1):
-        yield {"file_name": file_name, "record_no": record_no, "header": header, "record": record}
+def _unpack(file_name: str, content: bytes | None = None, store: str | None = None, path: str = "") -> Iterator[dict]:
+    """Yield a file's records in chunks. Record 0 is null and stands for the file; an unreadable one has no header."""
+    # An error of the store says nothing about the archive, and must fail the task so that it is retried.
+    broken = _BROKEN_ZIP if store else (*_BROKEN_ZIP, OSError)
+    with io.BufferedReader(open_store(store).open_input_file(path)) if store else io.BytesIO(content) as file:
+        stream = _open_csv(file_name, file, broken)
+        records = _records(stream or ())
+        header = next(records, "").removeprefix("\N{BYTE ORDER MARK}") if stream else None
+        first_no = 0
+        for chunk in _in_chunks(chain([None], records), lambda record: len(record or "")):
+            yield {"file_name": file_name, "first_no": first_no, "header": header, "records": chunk}
+            first_no += len(chunk)
+
+
+def _in_chunks[I](items: Iterable[I], size_of: Callable[[I], int]) -> Iterator[list[I]]:
+    chunk, size = [], 0
+    for item in items:
+        chunk.append(item)
+        size += size_of(item) + 1
+        if size >= _CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout = pa.schema({"file_name": "string", "record_no": "int64", "header": "string", "record": "string"})
-    records = (record for batch in batches for file in batch.to_pylist() for record in _unpack(**file))
-    for chunk in batched(records, _RECORDS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), layout)
+    layout = to_arrow_schema(_CHUNK_SCHEMA)
+    chunks = (chunk for batch in batches for file in batch.to_pylist() for chunk in _unpack(**file))
+    for rows in _in_chunks(chunks, lambda chunk: sum(len(record or "") + 1 for record in chunk["records"])):
+        yield pa.RecordBatch.from_pylist(rows, layout)
 
 
 def _fields(record: str) -> Column:
@@ -109,24 +135,31 @@ def check_records(
 ) -> DataFrame:
     """Parse files into file_name, record_no, the raw ``record``, its ``fault`` and the typed columns.
 
+    ``files`` have a file_name and either their ``content`` or, from :func:`read_deliveries`, their place.
     The header names a file's columns in any order; absent ones are null. Records count from 1, bad ones
     included. Each file also has a row with record_no 0, whose fault says whether it could be opened.
     """
-    raw = files.select("file_name", "content").mapInArrow(
-        _unpack_batches, "file_name string, record_no long, header string, record string"
-    )
-    split = raw.withColumns({"header": _fields("header"), "fields": _fields("record")})
+    in_place = "content" not in files.columns
+    origin = ["store", "path"] if in_place else ["content"]
+    chunks = files.select("file_name", *origin).mapInArrow(_unpack_batches, _CHUNK_SCHEMA)
+    if in_place:
+        # Only inflating a file must happen in one task. Its chunks are parsed everywhere.
+        chunks = chunks.repartition("file_name", "first_no")
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
+    headed = chunks.withColumn("header", _fields("header"))
+    headed = headed.withColumns({"places": places, "width": F.array_size("header")})
+    records = headed.select("file_name", "first_no", "places", "width", F.posexplode("records").alias("at", "record"))
+    split = records.withColumns({"record_no": F.col("first_no") + F.col("at"), "fields": _fields("record")})
 
     def text_of(name: str) -> Column:
-        at = F.array_position("header", name).cast("int") - 1
-        return unless_marker(F.get("fields", at), null_markers).alias(name)
+        return unless_marker(F.get("fields", F.col("places")[schema.names.index(name)]), null_markers).alias(name)
 
     texts = split.withColumn("texts", F.struct(*map(text_of, schema.names)))
     typed = texts.withColumns({f.name: _typed(F.col("texts")[f.name], f.dataType) for f in schema})
     invalid = [F.col("texts")[name].isNotNull() & F.isnull(name) for name in schema.names]
     fault = (
-        F.when(F.col("record_no") == 0, F.when(F.isnull("header"), UNREADABLE))
-        .when(F.size("fields") != F.size("header"), WRONG_WIDTH)
+        F.when(F.col("record_no") == 0, F.when(F.isnull("width"), UNREADABLE))
+        .when(F.size("fields") != F.col("width"), WRONG_WIDTH)
         .when(F.isnull(id_column), MISSING_ID)
         .when(F.array_contains(F.array(*invalid), True), BAD_VALUE)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from listingflow.operators.joins import align, require_unique
+from listingflow.runtime import materialize
 from listingflow.schema import AD_KEY
 from listingflow.sources.files import matching_names, read_json, write_json
 
@@ -23,8 +24,9 @@ class BlockStore:
     def write(self, name: str, block: DataFrame) -> DataFrame:
         """Store the splits that ``block`` holds, leave its other splits alone, and return the stored block.
 
-        A block that holds a key twice is rejected before anything is written.
+        The block is computed once. If it holds a key twice, it is rejected before anything is written.
         """
+        block = materialize(block)
         require_unique(block, self.keys, f"block {name!r}")
         writer = block.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.keys[0])
         writer.parquet(f"{self.folder}/{name}", mode="overwrite")

@@ -1,44 +1,78 @@
 """Turning the bytes of a picture file into pixels.
 
-Plain 8-bit PNG needs only zlib. Every other format, JPEG included, needs Pillow on the executors.
+Plain 8-bit PNG needs only zlib. Other formats go to Pillow or, without it, have been made raw pixels by Spark.
 """
 
 from __future__ import annotations
 
 import io
 import struct
-import warnings
 import zlib
 
 import numpy as np
 
-_JPEG_SIGNATURE = b"\xff\xd8\xff"
-_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+JPEG_SIGNATURE = b"\xff\xd8\xff"
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# Followed by height, width and channels in eight bytes each, and then by the pixels of Spark's image source.
+RAW_SIGNATURE = b"\x89listingflow pixels\n"
+
+_START_OF_SCAN, _END_OF_IMAGE = b"\xff\xda", b"\xff\xd9"
 # Channels by PNG colour type: grey, RGB, grey with alpha, RGBA.
 _PNG_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_PNG_FILTERS = 5
+_BROKEN = (KeyError, OverflowError, ValueError, struct.error, zlib.error)
 
 
 def decode_picture(content: bytes | None) -> np.ndarray | None:
     """Return height × width × channels bytes, or None if the content is empty, cut off or no picture."""
+    pixels, filters = _read(content)
+    return pixels if filters is None or not filters.any() else _unfiltered(pixels, filters)
+
+
+def decoded_shape(content: bytes | None) -> tuple[int, int, int] | None:
+    """The shape that :func:`decode_picture` would return, without working out the pixels of a PNG."""
+    pixels, _ = _read(content)
+    return None if pixels is None else pixels.shape
+
+
+def is_complete(content: bytes) -> bool:
+    """Whether a JPEG or PNG reaches its end marker; that of a thumbnail in the JPEG's header does not count."""
+    try:
+        if content.startswith(PNG_SIGNATURE):
+            return bool(_png_chunks(content))
+        at = 2
+        while not content.startswith(_START_OF_SCAN, at):
+            at += 1 if content.startswith(b"\xff\xff", at) else 2 + struct.unpack_from(">H", content, at + 2)[0]
+        return content.find(_END_OF_IMAGE, at) > 0
+    except _BROKEN:
+        return False
+
+
+def _read(content: bytes | None) -> tuple[np.ndarray | None, np.ndarray | None]:
+    """The pixels, and the filter of each line where that is still to be undone."""
     if not content:
-        return None
-    if not content.startswith(_PNG_SIGNATURE):
-        return _decode_with_pillow(content)
+        return None, None
     try:
-        chunks = _png_chunks(content)
-        width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-        if depth != 8 or interlaced or colour not in _PNG_CHANNELS:
-            return _decode_with_pillow(content)
-        return _png_pixels(chunks[b"IDAT"], height, width, _PNG_CHANNELS[colour])
-    except (KeyError, OverflowError, ValueError, struct.error, zlib.error):
-        return None
+        if content.startswith(RAW_SIGNATURE):
+            shape = struct.unpack_from(">3Q", content, len(RAW_SIGNATURE))
+            pixels = np.frombuffer(content, np.uint8, offset=len(RAW_SIGNATURE) + 24).reshape(shape)
+            return pixels if shape[2] == 1 else pixels[:, :, [2, 1, 0, 3][: shape[2]]], None
+        if content.startswith(PNG_SIGNATURE):
+            chunks = _png_chunks(content)
+            width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+            if depth == 8 and not interlaced and colour in _PNG_CHANNELS:
+                return _png_lines(chunks[b"IDAT"], height, width, _PNG_CHANNELS[colour])
+        elif not content.startswith(JPEG_SIGNATURE):
+            return None, None
+    except _BROKEN:
+        return None, None
+    return _decode_with_pillow(content), None
 
 
 def _png_chunks(content: bytes) -> dict[bytes, bytearray]:
     """Read all chunks up to the end marker, joined per type, and verify their checksums."""
     chunks: dict[bytes, bytearray] = {}
-    at = len(_PNG_SIGNATURE)
+    at = len(PNG_SIGNATURE)
     while b"IEND" not in chunks:
         (length,) = struct.unpack_from(">I", content, at)
         kind, body, checksum = struct.unpack_from(f">4s{length}sI", content, at + 4)
@@ -49,50 +83,35 @@ def _png_chunks(content: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _png_pixels(data: bytes, height: int, width: int, channels: int) -> np.ndarray:
-    """Inflate the scan lines and undo the filter that each one names in its first byte."""
+def _png_lines(data: bytes, height: int, width: int, channels: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inflate the scan lines, each of which names its filter in its first byte."""
     if not height or not width:
         raise ValueError("no pixels")
-    stride = width * channels
-    inflated = zlib.decompressobj().decompress(data, height * (stride + 1))
-    lines = np.frombuffer(inflated, np.uint8).reshape(height, stride + 1)
-    pixels = lines[:, 1:].copy()
-    above = np.zeros(stride, np.uint8)
-    for kind, line in zip(lines[:, 0].tolist(), pixels):
-        if kind == _SUB:
-            line[:] = line.reshape(width, channels).cumsum(axis=0, dtype=np.uint8).ravel()
-        elif kind == _UP:
-            line += above
-        elif kind in (_AVERAGE, _PAETH):
-            for c in range(channels):
-                line[c::channels] = _undo_sequential(kind, line[c::channels].tolist(), above[c::channels].tolist())
-        elif kind != _NONE:
-            raise ValueError("unknown filter")
-        above = line
-    return pixels.reshape(height, width, channels)
-
-
-def _undo_sequential(kind: int, residuals: list[int], above: list[int]) -> list[int]:
-    """Undo the two filters in which each byte depends on the decoded byte to its left."""
-    decoded, left, corner = [], 0, 0
-    for residual, up in zip(residuals, above):
-        if kind == _AVERAGE:
-            guess = (left + up) >> 1
-        else:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            guess = left if to_left <= min(to_up, to_corner) else up if to_up <= to_corner else corner
-        left, corner = (residual + guess) & 0xFF, up
-        decoded.append(left)
-    return decoded
+    inflated = zlib.decompressobj().decompress(data, height * (width * channels + 1))
+    lines = np.frombuffer(inflated, np.uint8).reshape(height, width * channels + 1)
+    if lines[:, 0].max() >= _PNG_FILTERS:
+        raise ValueError("unknown filter")
+    return lines[:, 1:].reshape(height, width, channels), lines[:, 0]
+
+
+def _unfiltered(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """A pixel is guessed from those to its left and above, so a whole anti-diagonal can be restored at once."""
+    height, width, channels = residuals.shape
+    padded = np.pad(residuals.astype(np.int16), [(1, 0), (1, 0), (0, 0)])
+    flat, kinds = padded.reshape(-1, channels), filters.astype(np.intp)[:, None]
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        start, stop = diagonal + top * width, diagonal + bottom * width
+        corner, up, left, own = (flat[start + shift : stop + shift : width] for shift in (0, 1, width + 1, width + 2))
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+        own[:] = own + kinds[top:bottom].choose([0, left, up, left + up >> 1, nearest]) & 0xFF
+    return padded[1:, 1:].astype(np.uint8)
 
 
 def _decode_with_pillow(content: bytes) -> np.ndarray | None:
-    try:
-        from PIL import Image
-    except ImportError:
-        if content.startswith((_JPEG_SIGNATURE, _PNG_SIGNATURE)):
-            warnings.warn("without Pillow, JPEG and unusual PNG pictures count as unreadable", stacklevel=1)
-        return None
+    from PIL import Image
+
     try:
         with Image.open(io.BytesIO(content)) as image:
             return np.atleast_3d(np.asarray(image if image.mode in ("L", "RGBA") else image.convert("RGB")))

@@ -26,10 +26,39 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """Return a path from the root of its file system, without scheme or host."""
+def version_of(spark: SparkSession, path: str) -> list[int]:
+    """The size and the modification time of a file, which tell whether it has changed."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    status = file_system.getFileStatus(location)
+    return [status.getLen(), status.getModificationTime()]
+
+
+def store_and_path(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Split a path into the address of its file system and the path from the root of that."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}/", uri.getPath()
+
+
+class OwnFiles:
+    """Remembers the files and folders that this run has made, and can remove those and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def claim(self, path: str) -> str:
+        """Note a path that is about to be written. If something is there already, it is not this run's."""
+        if not exists(self._spark, path):
+            self._made.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove a path if this run made it."""
+        if path in self._made:
+            self._made.remove(path)
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:

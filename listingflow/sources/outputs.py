@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from listingflow import __version__
@@ -53,10 +52,6 @@ class JobOutput:
         write_csv(rows, self.path(name), partition_by, mode="overwrite")
         return read_csv(self.spark, self.path(name), rows.schema, null_markers=[""])
 
-    def model(self, name: str, model: MLWritable) -> None:
-        """Save an MLlib model."""
-        model.write().overwrite().save(self.path(name))
-
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and keep them as ``reports/<name>.json``."""
         log.info("%s: %s", name, figures)

@@ -1,16 +1,22 @@
-"""Picture files as rows of file_path, content and source_file, the stored file that a row is read from."""
+"""Picture files as rows of file_path, content, size_bytes and source_file, the stored file that a row is read from."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote, urlparse
+import importlib.util
+import posixpath
+import textwrap
+import zlib
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.sources.files import absolute_path
+from listingflow.runtime import new_folder
+from listingflow.sources import decoding
+from listingflow.sources.files import store_and_path
 from listingflow.sources.tables import read_table
+from listingflow.sources.task_files import list_files, open_store
 
 FILE_SCHEMA = "file_path string, content binary"
 
@@ -20,10 +26,59 @@ def is_picture(path: str = "file_path") -> Column:
     return F.col(path).rlike(r"(?i)\.(png|jpg|jpeg)\z")
 
 
+def _needs_a_codec() -> Column:
+    """JPEG, and PNG whose header does not say 8 bits, no palette and not interlaced."""
+    is_plain = F.hex(F.substring("content", 25, 5)).rlike("^080[0246]000000")
+    is_jpeg, is_png = (F.startswith("content", F.lit(own)) for own in (decoding.JPEG_SIGNATURE, decoding.PNG_SIGNATURE))
+    return is_jpeg | is_png & ~is_plain
+
+
+def made_decodable(pictures: DataFrame) -> DataFrame:
+    """Without Pillow, have Spark's image source turn the pictures that need a codec into raw pixels.
+
+    That source reads only loose files, so tasks first write those pictures to the shared folder. A file's name
+    there spells its file_path, which spares joining, and so shuffling, the pixels.
+    """
+    coded = pictures.where(_needs_a_codec()).select("file_path", "content")
+    if importlib.util.find_spec("PIL") or coded.isEmpty():
+        return pictures
+    folder = new_folder(pictures.sparkSession, "pictures")
+    store, root = store_and_path(pictures.sparkSession, folder)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system = open_store(store)
+        for batch in batches:
+            for name, content in zip(batch["file_path"].cast(pa.binary()).to_pylist(), batch["content"].to_pylist()):
+                path = f"{root}/{zlib.crc32(name) % 4096}.part/{'/'.join(textwrap.wrap(name.hex(), 128))}.picture"
+                file_system.create_dir(posixpath.dirname(path))
+                with file_system.open_output_stream(path) as stream:
+                    # Java would paint the missing part of a cut-off picture grey and call it sound.
+                    stream.write(content if decoding.is_complete(content) else bytes(len(content)))
+            yield batch.select(["file_path"])
+
+    coded.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
+    images = pictures.sparkSession.read.format("image").option("recursiveFileLookup", True).load(folder)
+    spelled_path = F.replace(F.regexp_extract("image.origin", r"\.part/([0-9a-f/]*)\.picture\z", 1), F.lit("/"))
+    shape = [F.unhex(F.lpad(F.hex(f"image.{side}"), 16, "0")) for side in ("height", "width", "nChannels")]
+    columns = {
+        "file_path": F.unhex(spelled_path).cast("string"),
+        "content": F.concat(F.lit(decoding.RAW_SIGNATURE), *shape, "image.data"),
+        "size_bytes": F.col("_metadata.file_size"),
+        "source_file": F.col("_metadata.file_path"),
+    }
+    decoded = images.select(*(columns[name].alias(name) for name in pictures.columns))
+    return pictures.where(~F.coalesce(_needs_a_codec(), F.lit(False))).union(decoded)
+
+
+def _with_origin(scan: DataFrame, file_path: Column) -> DataFrame:
+    size, source = F.octet_length("content").cast("long"), F.col("_metadata.file_path")
+    return scan.select(file_path.alias("file_path"), "content", size.alias("size_bytes"), source.alias("source_file"))
+
+
 def read_picture_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the pictures that are packed into the table image_files, the layout that suits many small files."""
-    files = read_table(spark, data_dir, "image_files")
-    return files.select("file_path", "content", F.col("_metadata.file_path").alias("source_file")).where(is_picture())
+    files = _with_origin(read_table(spark, data_dir, "image_files"), F.col("file_path"))
+    return made_decodable(files.where(is_picture()))
 
 
 def read_picture_files(
@@ -32,18 +87,13 @@ def read_picture_files(
     """Read the pictures under ``folder``, with paths relative to it, or else the files in ``paths``."""
     if folder is None and not paths:
         raise ValueError("pass a folder or a list of picture paths")
-    sources = [folder] if folder is not None else paths
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(str, sources)))
-    without_scheme = F.regexp_replace("path", r"\A\w+:(//[^/]*)?", "").alias("file_path")
-    files = scan.select(without_scheme, "content", F.col("_metadata.file_path").alias("source_file"))
-
-    # Spark lists empty files but gives no row for them; they are broken pictures and must be reported.
-    uris = scan.inputFiles()
-    listing = pa.table([[unquote(urlparse(uri).path) for uri in uris], uris], ["file_path", "source_file"])
-    empty = spark.createDataFrame(listing, "file_path string, source_file string").join(files, "file_path", "left_anti")
-    files = files.unionByName(empty.withColumn("content", F.lit(b"")))
-
-    if folder is None:
-        return files
-    prefix = absolute_path(spark, folder).rstrip("/") + "/"
-    return files.withColumn("file_path", F.substr("file_path", F.lit(len(prefix) + 1))).where(is_picture())
+    sources = list(map(str, [folder] if folder is not None else paths))
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sources)
+    files = _with_origin(scan, F.regexp_replace("path", r"\A\w+:(//[^/]*)?", ""))
+    # Spark gives no row for an empty file, but that is a broken picture and must be reported.
+    empty = list_files(spark, sources).where("size_bytes = 0")
+    files = files.union(empty.select("path", F.lit(b""), "size_bytes", F.concat("store", "path")))
+    if folder is not None:
+        prefix = store_and_path(spark, folder)[1].rstrip("/") + "/"
+        files = files.withColumn("file_path", F.substr("file_path", F.lit(len(prefix) + 1))).where(is_picture())
+    return made_decodable(files)

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.operators.combine import stack
+from listingflow.operators.joins import Lookup
 from listingflow.runtime import map_concurrently
-from listingflow.schema import ACTIVE_SPLITS, SPLITS
+from listingflow.schema import SPLITS
 
 # The prediction file that lists the ads to hand in.
 TEMPLATE = "template"
-# Stop words become a constant of the plan, which suits a list of filler words and nothing much larger.
-MAX_STOP_WORDS = 20_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,19 +26,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def with_picture_columns(ads: DataFrame) -> DataFrame:
+    """Give a table that has no picture columns, such as a dump, 0 in both."""
+    defaults = {"image": "0", "image_top_1": 0.0}
+    return ads.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in ads.columns})
+
+
 def read_ads(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
     """Stack the ads tables of ``splits`` and name each row's origin in ``split``.
 
     The dumps have no picture columns and get 0 in both. The label is null outside train.
     """
-
-    def read_split(split: str) -> DataFrame:
-        ads = read_table(spark, data_dir, f"ads_{split}")
-        if split in ACTIVE_SPLITS:
-            ads = ads.withColumns({"image": F.lit("0"), "image_top_1": F.lit(0.0)})
-        return ads
-
-    return stack(dict(zip(splits, map_concurrently(spark, read_split, splits))), "split")
+    tables = map_concurrently(spark, lambda split: read_table(spark, data_dir, f"ads_{split}"), splits)
+    return stack(dict(zip(splits, map(with_picture_columns, tables))), "split")
 
 
 def in_split(*splits: str) -> Column:
@@ -57,12 +56,9 @@ def read_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "word_vectors").select("word", "embedding")
 
 
-def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+def read_stop_words(spark: SparkSession, data_dir: str) -> Lookup:
     """The lower-case filler words of the language."""
-    words = [row.word for row in read_table(spark, data_dir, "stop_words").take(MAX_STOP_WORDS + 1)]
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"a list of stop words may have {MAX_STOP_WORDS} entries at most")
-    return words
+    return Lookup.of_stored(read_table(spark, data_dir, "stop_words").select("word"))
 
 
 def read_template(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,72 +13,108 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingflow.operators.combine import keep_first
-from listingflow.sources.files import matching_names, write_json
+from listingflow.sources.files import OwnFiles, matching_names, write_json
 
 _BATCH = "batch_no"
-# Every so many batches, a keyed table is written in full, so that a reader never merges more than that.
+# So many batches are merged into one folder at a time.
 SNAPSHOT_INTERVAL = 10
 
+# Keyed state goes to disk, and only its changes are uploaded, unless the session has chosen otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class BatchTable:
-    """A Parquet table that grows by numbered batches."""
+    """A Parquet table that grows by numbered batches.
+
+    Every tenth batch takes in the nine before it, every hundredth the nine such tens, and so on. A reader thus opens
+    a few dozen folders at most. Folders that were taken in are removed, if this run wrote them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._own = OwnFiles(spark)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        """Store and commit one batch."""
-        rows.write.parquet(f"{self.path}/{_BATCH}={batch_no}", mode="overwrite")
-        write_json(self.spark, f"{self.path}/_commits/{batch_no}", {})
+        """Store and commit one batch. A replay of a committed one is only computed, which restores its state."""
+        if batch_no < self.batch_count():
+            rows.write.format("noop").mode("append").save()
+            return
+        taken_in = sorted(set(self._current(batch_no)) - set(self._current(batch_no + 1)))
+        if taken_in:
+            rows = self._merged(rows.withColumn(_BATCH, F.lit(batch_no)).unionByName(self._batches(taken_in)))
+        rows.write.parquet(self._own.claim(self._folder(batch_no)), mode="overwrite")
+        write_json(self.spark, self._own.claim(f"{self.path}/_commits/{batch_no}"), {})
+        for superseded in (f"{self.path}/_commits/{batch_no - 1}", *map(self._folder, taken_in)):
+            self._own.discard(superseded)
 
     def batch_count(self) -> int:
         """The number of committed batches."""
         return 1 + max(map(int, matching_names(self.spark, f"{self.path}/_commits/[0-9]*")), default=-1)
 
     def read(self) -> DataFrame:
-        """All committed rows."""
-        return self._batches(range(self.batch_count())).drop(_BATCH)
-
-    def _batches(self, numbers: range) -> DataFrame:
+        """The table as of the last committed batch."""
+        return self._merged(self._batches(self._current(self.batch_count())))
+
+    def _current(self, count: int) -> Sequence[int]:
+        """The folders that hold the table after so many batches."""
+        numbers, span = [], 1
+        while count:
+            while count % (span * SNAPSHOT_INTERVAL) == 0:
+                span *= SNAPSHOT_INTERVAL
+            numbers.append(count - 1)
+            count -= span
+        return numbers
+
+    def _merged(self, batches: DataFrame) -> DataFrame:
+        return batches.drop(_BATCH)
+
+    def _folder(self, batch_no: int) -> str:
+        return f"{self.path}/{_BATCH}={batch_no}"
+
+    def _batches(self, numbers: Sequence[int]) -> DataFrame:
         schema = T.StructType([*self.schema, T.StructField(_BATCH, T.LongType())])
         if not numbers:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{_BATCH}={number}" for number in numbers))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, numbers))
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a later batch replaces the rows whose keys it holds.
 
-    A batch costs only the rows it changes. They are merged with the last snapshot when the table is read.
+    A batch costs only the rows it changes, and every tenth is a full snapshot. They are merged when read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = keys
 
-    def write(self, rows: DataFrame, batch_no: int) -> None:
-        """Upsert one batch."""
-        if batch_no and batch_no % SNAPSHOT_INTERVAL == 0:
-            earlier = self._batches(range(batch_no - SNAPSHOT_INTERVAL, batch_no))
-            rows = self._newest(rows.withColumn(_BATCH, F.lit(batch_no)).unionByName(earlier))
-        super().write(rows, batch_no)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        count = self.batch_count()
-        last_snapshot = max(count - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        return self._newest(self._batches(range(last_snapshot, count)))
+    def _current(self, count: int) -> Sequence[int]:
+        return range(max(count - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL, count)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return keep_first(versions, self.keys, -F.col(_BATCH)).drop(_BATCH)
+    def _merged(self, batches: DataFrame) -> DataFrame:
+        return keep_first(batches, self.keys, -F.col(_BATCH)).drop(_BATCH)
 
 
 def _drain(stream: DataFrame, mode: str, progress: str, write: Callable[[DataFrame, int], None]) -> None:
+    """A query copies the session's settings as it starts, so ours are set for just that moment."""
+    settings = stream.sparkSession.conf
+    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress)
-    writer.foreachBatch(write).trigger(availableNow=True).start().awaitTermination()
+    try:
+        for name in unset:
+            settings.set(name, _STATE_SETTINGS[name])
+        query = writer.foreachBatch(write).trigger(availableNow=True).start()
+    finally:
+        for name in unset:
+            settings.unset(name)
+    query.awaitTermination()
 
 
 def append_stream(stream: DataFrame, path: str) -> DataFrame:
@@ -114,7 +150,7 @@ def route_stream(
 def upsert_stream(aggregates: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Keep the table at ``path`` equal to a streaming aggregation by ``keys``, and return the table.
 
-    There is no watermark, so a row counts however late it is; the state holds one entry per key.
+    There is no watermark, so a row counts however late it is; the state holds one entry per key, in RocksDB.
     """
     table = KeyedTable(aggregates.sparkSession, path, aggregates.schema, keys)
     _drain(aggregates, "update", f"{path}/_progress", table.write)

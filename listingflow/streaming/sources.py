@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from listingflow.runtime import core_count, estimated_bytes
-from listingflow.sources.files import exists, is_file, write_json
+from listingflow.sources.files import exists, is_file, read_json, version_of, write_json
 
 DEFAULT_BATCHES = 3
 
@@ -22,22 +22,25 @@ def stream_table(
     """Read the columns of ``schema`` from a table as a stream, with its backlog in several batches.
 
     A folder is watched in place, so a restarted stream takes up the files that arrived since. A single
-    file cannot arrive in parts, and is first cut into slices under ``staging``, once.
+    file cannot arrive in parts, and is first cut into slices under ``staging``, once. If it has changed
+    since, nothing tells its new rows from the old ones, so that raises ``ValueError``.
     """
     table = spark.read.schema(schema).parquet(path)
     if is_file(spark, path):
-        path = _slice_once(table, staging, batches)
+        path = _slice_once(table, version_of(spark, path), staging, batches)
         table = spark.read.schema(schema).parquet(path)
     backlog_share = math.ceil(len(table.inputFiles()) / batches)
     files_per_batch = max(1, min(backlog_share, _MAX_FILES_PER_CORE_AND_BATCH * core_count(spark)))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _slice_once(table: DataFrame, staging: str, batches: int) -> str:
+def _slice_once(table: DataFrame, version: list[int], staging: str, batches: int) -> str:
     """Return the folder of slices. Rewritten ones would look like new data, so a marker guards finished ones."""
     spark, slices, marker = table.sparkSession, f"{staging}/slices", f"{staging}/sliced.json"
     if not exists(spark, marker):
         per_batch = min(core_count(spark), 1 + estimated_bytes(table) // (batches * _MIN_SLICE_BYTES))
         table.repartition(batches * per_batch).write.parquet(slices, mode="overwrite")
-        write_json(spark, marker, {"batches": batches})
+        write_json(spark, marker, {"batches": batches, "version": version})
+    elif read_json(spark, marker).get("version") != version:
+        raise ValueError("the input file changed after it was streamed; deliver new rows as new files in a folder")
     return slices

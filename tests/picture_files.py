@@ -30,6 +30,14 @@ def encode_png(pixels, filters=(0,)):
     return b"\x89PNG\r\n\x1a\n" + b"".join(chunk(*parts) for parts in chunks)
 
 
+def encode_jpeg(spark, pixels):
+    """Have Java's encoder write a JPEG."""
+    streams, codecs = spark._jvm.java.io, spark._jvm.javax.imageio.ImageIO
+    encoded = streams.ByteArrayOutputStream()
+    codecs.write(codecs.read(streams.ByteArrayInputStream(encode_png(pixels))), "jpg", encoded)
+    return bytes(encoded.toByteArray())
+
+
 def as_rgb(pixels):
     return (pixels[:, :, :1].repeat(3, axis=2) if pixels.shape[2] < 3 else pixels[:, :, :3]).tolist()
 

@@ -1,61 +1,115 @@
-"""The boosted trees themselves, on small planted problems."""
+"""The boosted trees themselves, on small planted problems and against a brute-force learner."""
 
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from listingflow.models import boosting
-from listingflow.models.boosting import BoostedModel, Boosting
-from listingflow.models.trees import Trees
+from listingflow.models import binned_rows, boosting
+from listingflow.models.boosting import BoostedModel, Boosting, Trial, fit_together
 from listingflow.runtime import materialize
 from tests.helpers import column, rmse
 
-QUICK = Boosting(learning_rate=0.2, trees_per_stage=5, max_depth=3, max_rounds=12, min_leaf_rows=5, feature_share=1.0)
+QUICK = Boosting(learning_rate=0.2, max_depth=3, max_rounds=12)
 TELLING_TERM = 40_000
+COLUMNS = ["id", "held_out", "label", "features", "terms"]
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """The label steps with feature 1 and with one term among many."""
+    """The label steps with feature 1 and with one term among many. Each feature has fewer values than bins."""
     random, table = np.random.default_rng(5), []
     for k in range(600):
-        features, has_term = random.normal(size=3).tolist(), random.random() < 0.3
-        terms = {int(t): 0.3 for t in random.integers(0, 300, 3)} | ({TELLING_TERM: 0.5} if has_term else {})
+        features, has_term = (random.integers(-4, 5, 3) / 2).tolist(), random.random() < 0.3
+        terms = {int(t): 0.3 for t in random.integers(0, 30, 3)} | ({TELLING_TERM: 0.5} if has_term else {})
         label = (features[1] > 0) + has_term + random.normal(0, 0.1)
         table.append((k, k % 4 == 0, float(label), features, Vectors.sparse(50_000, terms if k else {})))
-    return materialize(spark.createDataFrame(table, ["id", "held_out", "label", "features", "terms"]))
+    return materialize(spark.createDataFrame(table, COLUMNS))
 
 
-def test_the_node_table_predicts_what_the_forest_predicts(rows):
-    vectors = rows.withColumn("vector", array_to_vector("features"))
-    forest = RandomForestRegressor(featuresCol="vector", numTrees=4, maxDepth=7, seed=1).fit(vectors)
-    model = BoostedModel(0.0, Trees.of_forest(forest.toDebugString, range(3), weight=0.25), [])
-    assert sum(model.trees.split_counts().values()) == (forest.totalNumNodes - 4) / 2
-    expected = column(forest.transform(vectors), "prediction", "id")
-    assert column(model.transform(rows), "prediction", "id") == pytest.approx(expected, abs=1e-12)
+def same_trees(first, second):
+    return all(
+        map(np.array_equal, first.trees[:-1], second.trees[:-1])
+    ) and np.allclose(*(m.trees.value for m in (first, second)))
+
+
+def tree_by_brute_force(x, residuals, learns, settings, depth):
+    def shrunk(chosen):
+        total = residuals[chosen & learns].sum()
+        return np.sign(total) * max(abs(total) - settings.l1, 0), (chosen & learns).sum() + settings.l2
+
+    def score(chosen):
+        total, size = shrunk(chosen)
+        return total**2 / size
+
+    everything = np.ones(len(x), bool)
+    splits = [feature > value for feature in x.T for value in np.unique(feature)] if depth else []
+    splits = [
+        right for right in splits if min((right & learns).sum(), (~right & learns).sum()) >= settings.min_leaf_rows
+    ]
+    best = max(splits, key=lambda right: score(right) + score(~right), default=None)
+    outputs = np.full(len(x), np.divide(*shrunk(everything)))
+    if best is not None and score(best) + score(~best) > score(everything):
+        for side in (best, ~best):
+            outputs[side] = tree_by_brute_force(x[side], residuals[side], learns[side], settings, depth - 1)
+    return outputs
+
+
+def test_every_round_fits_the_best_tree_to_the_current_residuals(rows):
+    settings = replace(QUICK, max_rounds=6, row_share=1.0, l1=0.3, l2=2.0)
+    table = rows.orderBy("id").toPandas()
+    x = np.hstack([np.stack(table.features), np.stack([v.toArray()[[*range(30), TELLING_TERM]] for v in table.terms])])
+    y, learns = table.label.to_numpy(), ~table.held_out.to_numpy()
+    expected = np.full(len(y), y[learns].mean())
+    for _ in range(settings.max_rounds):
+        expected += settings.learning_rate * tree_by_brute_force(x, y - expected, learns, settings, settings.max_depth)
+    predicted = np.array(column(settings.fit(rows).transform(rows), "prediction", "id"))
+    assert predicted[learns] == pytest.approx(expected[learns], abs=1e-6)
+
+
+def test_under_the_default_settings_each_round_takes_a_twentieth_off_a_clean_step(spark):
+    step = spark.range(400).selectExpr(
+        "id", "id % 5 = 0 AS held_out", "double(id % 2) AS label", "array(id % 2) AS features"
+    )
+    errors = Boosting(max_rounds=20).fit(step).validation_errors
+    assert errors == pytest.approx([0.5 * 0.95**rounds for rounds in range(1, 21)], rel=1e-6)
+
+
+def test_under_the_default_settings_a_term_in_one_row_of_500_is_split_on(spark):
+    def row(k):
+        terms = {k % 3_000: 0.7} | ({TELLING_TERM: 0.1} if k % 500 == 1 else {})
+        return k, k % 7 == 0, float(k % 500 == 1), Vectors.sparse(50_000, terms)
+
+    table = spark.createDataFrame(map(row, range(15_000)), ["id", "held_out", "label", "terms"])
+    assert Boosting(max_rounds=2).fit(table).split_counts() == {TELLING_TERM: 2}
 
 
 def test_dense_and_sparse_signals_are_found_and_survive_saving(spark, rows, tmp_path):
-    model = replace(QUICK, terms_per_stage=3).fit(rows)
+    model = QUICK.fit(rows)
     scored = model.transform(rows).select("id", "held_out", "label", "prediction").orderBy("id").toPandas()
     valid = scored[scored.held_out]
     assert len(model.validation_errors) == 12
     assert rmse(valid.prediction, valid.label) == pytest.approx(min(model.validation_errors))
     assert min(model.validation_errors) < 0.25
-    assert {1, 3 + TELLING_TERM} <= model.trees.split_counts().keys()
+    assert {1, 3 + TELLING_TERM} <= model.split_counts().keys()
 
     model.save(spark, str(tmp_path))
     reloaded = BoostedModel.load(spark, str(tmp_path))
     assert column(reloaded.transform(rows), "prediction", "id") == list(scored.prediction)
 
 
-def test_terms_alone_are_enough(rows):
-    assert TELLING_TERM in replace(QUICK, max_rounds=3).fit(rows.drop("features")).trees.split_counts()
+def test_models_fitted_together_equal_those_fitted_alone_and_keep_to_their_limits(rows):
+    few = replace(QUICK, max_rounds=5)
+    trials = [
+        Trial(replace(few, max_leaves=5, max_depth=9, feature_share=0.7, redraw_every=2), F.col("id") % 3 == 0),
+        Trial(few, F.col("held_out"), features=[]),
+        Trial(few, F.col("held_out"), features=[1, 2], uses_terms=False),
+    ]
+    leafy, on_terms, on_features = together = fit_together(rows, trials)
+    assert all(same_trees(model, fit_together(rows, [trial])[0]) for model, trial in zip(together, trials))
+    assert leafy.most_leaves == 5 and min(on_terms.split_counts()) >= 3 and set(on_features.split_counts()) == {1, 2}
 
 
 def test_training_ends_after_the_patience_and_keeps_the_best_round(rows):
@@ -65,16 +119,26 @@ def test_training_ends_after_the_patience_and_keeps_the_best_round(rows):
     assert len(model.validation_errors) == model.rounds + 7
 
 
-def test_checkpoints_between_stages_do_not_change_the_model(rows, monkeypatch):
-    without = QUICK.fit(rows)
-    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 1)
-    assert QUICK.fit(rows).validation_errors == pytest.approx(without.validation_errors)
+def test_partitions_checkpoints_and_lost_caches_do_not_change_the_model(rows, monkeypatch):
+    settings = replace(QUICK, max_rounds=5)
+    expected = settings.fit(rows)
+    measure = binned_rows.BinnedRows.histograms
+
+    def lose_the_cache_first(binned, *arguments):
+        binned._blocks.unpersist(blocking=True).cache()
+        return measure(binned, *arguments)
+
+    monkeypatch.setattr(binned_rows.BinnedRows, "histograms", lose_the_cache_first)
+    monkeypatch.setattr(binned_rows, "materialize_for_passes", lambda table, _: materialize(table.repartition(3)))
+    monkeypatch.setattr(binned_rows, "_RENEWALS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_TREES_APPLIED_ON_THE_FLY", 1)
+    assert same_trees(settings.fit(rows), expected)
 
 
 def test_held_out_labels_do_not_shape_the_trees(rows):
     changed = rows.withColumn("label", F.expr("if(held_out, 9 - label, label)"))
     first, second = (replace(QUICK, max_rounds=1).fit(table) for table in (rows, changed))
-    assert first.base == second.base and first.trees == second.trees
+    assert first.base == pytest.approx(second.base) and same_trees(first, second)
 
 
 def test_a_constant_label_gives_a_constant_model(rows):
@@ -84,6 +148,6 @@ def test_a_constant_label_gives_a_constant_model(rows):
 
 def test_unusable_settings_and_rows_are_rejected(rows):
     with pytest.raises(ValueError, match="learning_rate"):
-        Boosting(learning_rate=0.5)
+        Boosting(learning_rate=1.5)
     with pytest.raises(ValueError, match="held-out"):
         QUICK.fit(rows.where("NOT held_out"))

@@ -85,6 +85,16 @@ def test_good_records_are_typed_bad_ones_quarantined_and_a_rerun_adds_nothing(sp
     assert ("test_4.csv.zip", 0, "unreadable_archive", None) in quarantine
 
 
+def test_a_dump_is_streamed_in_chunks_and_keeps_its_record_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "_CHUNK_BYTES", 300)
+    (tmp_path / "train_active.csv.zip").write_bytes(
+        zipped("title,item_id\n" + "".join(f'"a\nb",{k}\n' for k in range(1, 901)))
+    )
+    assert "content" not in archives.read_deliveries(spark, tmp_path).columns
+    loaded = ingest.load_delivery_folder(spark, tmp_path).select("split", "record_no", "item_id", "title").collect()
+    assert sorted(loaded) == [("train_active", k, str(k), "a\nb") for k in range(1, 901)]
+
+
 def good_records_by_csv_module(data_dir):
     parsers = {T.DoubleType(): float, T.IntegerType(): int, T.DateType(): date.fromisoformat, T.StringType(): str}
     for name, content in read_pandas(data_dir, "ad_archives").itertuples(index=False):

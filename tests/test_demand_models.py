@@ -6,22 +6,39 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from listingflow.demand import score_ads
+from listingflow.features import text_scores
 from listingflow.features.categories import CODES
-from listingflow.features.matrix import FoldMatrix
+from listingflow.features.matrix import FoldMatrix, feature_groups
 from listingflow.features.validation import fold_of
-from listingflow.models.mixed_inputs import MixedInputRegression
-from listingflow.models.sequence_reader import SequenceReader
-from listingflow.plans import boosted_models, encodings_sql, linear_models_sql, tabular_sql, vector_models
-from listingflow.sources.tables import read_ads
+from listingflow.models.linear import Huber
+from listingflow.models.mixed_inputs import MixedInputModel, MixedInputRegression
+from listingflow.plans import (
+    boosted_models,
+    encodings_sql,
+    ensembles,
+    linear_models_sql,
+    tabular_sql,
+    tuning,
+    vector_models,
+)
+from listingflow.schema import CATEGORIES
+from listingflow.sources.tables import read_ads, read_table
 from tests.helpers import ads_in_pandas, rmse, run_sql
 
 KEY = ["split", "item_id"]
 # Enough rounds to pass the accuracy bars; stopping by patience is covered by the sweep and in test_boosting.
-ROUNDS = 40
+ROUNDS = 12
+
+
+@pytest.fixture(autouse=True)
+def rough_huber_scores(monkeypatch):
+    """Huber's many passes to convergence are covered in test_linear_models."""
+    monkeypatch.setitem(text_scores.TEXT_MODELS, "huber", Huber(tolerance=0.5))
 
 
 def error_ratio(rows):
@@ -91,7 +108,6 @@ def test_a_folds_labels_are_in_none_of_its_models_features(spark, tiny_dir):
         (boosted_models.boosted_sparse_image_submission, {"max_rounds": ROUNDS}, 0.2),
         (vector_models.text_only_submission, {}, 0.1),
         (vector_models.mixed_input_submission, {}, 0.1),
-        (vector_models.recurrent_conv_submission, {}, 0.1),
         (vector_models.stacked_input_submission, {}, 0.1),
     ],
 )
@@ -104,6 +120,57 @@ def test_holdout_submission(spark, data_dir, tmp_path, job, parameters, share):
     assert report(tmp_path, "validation")["validation_rmse"] == pytest.approx(rmse(valid.prediction, valid.label))
     assert_submitted(tmp_path, result)
 
+    pictures = {name: read_table(spark, data_dir, name) for name in ("image_stats", "image_scores")}
+    again = score_ads(
+        f"{tmp_path}/run", read_table(spark, data_dir, "ads_test"), pictures
+    ).toPandas().set_index("item_id")
+    unseen = result.drop_duplicates("item_id", keep=False).query("split == 'test'")
+    np.testing.assert_allclose(again.prediction[unseen.item_id], unseen.prediction, rtol=0, atol=1e-9)
+
+
+def test_saved_runs_score_each_ad_on_its_own_and_without_the_fitting_tables(spark, awkward_dir, tmp_path):
+    scored = ensembles.score_from_saved_run(spark, awkward_dir, tmp_path, 3).toPandas()
+    assert len(scored) == 2 * len(ads_in_pandas(awkward_dir)) and scored.prediction.between(0, 1).all()
+    compared = scored.dropna()
+    assert set(compared.split) == {"test"} and np.allclose(
+        compared.prediction, compared.run_prediction, rtol=0, atol=1e-9
+    )
+
+    dump = read_table(spark, awkward_dir, "ads_train_active")
+    ad = dump.first().asDict()
+    strangers = [
+        ad, {**ad, "row_no": -1, "item_id": "other"}, {"row_no": -2}, {**ad, "row_no": -3, "price": 1e12, "city": "?"}
+    ]
+    for model in ("boosted", "mixed"):
+        alone = score_ads(f"{tmp_path}/runs/{model}", spark.createDataFrame(strangers, dump.schema))
+        assert not any(str(awkward_dir) in path for path in alone.inputFiles())
+        found = dict(alone.select("row_no", "prediction").collect())
+        (expected,) = scored.query(
+            f"model == @model and split == 'train_active' and row_no == {ad['row_no']}"
+        ).prediction
+        assert found[
+            ad["row_no"]
+        ] == found[-1] == pytest.approx(expected) and 0 <= found[-2] <= 1 and 0 <= found[-3] <= 1
+
+
+def test_the_ensemble_is_the_mean_of_three_different_members(spark, data_dir, tmp_path):
+    result = ensembles.ensemble_submission(spark, data_dir, tmp_path, ROUNDS).toPandas()
+    members, valid = result.filter(like="_prediction"), result[result.role == "valid"]
+    np.testing.assert_allclose(result.prediction, members.mean(axis=1))
+    assert len(valid) == 300 and all(error_ratio(valid.assign(prediction=valid[name])) < 0.95 for name in members)
+    assert report(tmp_path, "validation")["blend"]["validation_rmse"] == pytest.approx(
+        rmse(valid.prediction, valid.label)
+    )
+    assert report(tmp_path, "validation")["mixed"]["validation_rmse"] == pytest.approx(
+        rmse(valid.mixed_prediction, valid.label)
+    )
+    expected = members[result.split == "test"].corr()
+    for pair in report(tmp_path, "correlation")["pairs"]:
+        assert pair["correlation"] == pytest.approx(
+            expected[f"{pair['series_a']}_prediction"][f"{pair['series_b']}_prediction"]
+        )
+    assert_submitted(tmp_path, result)
+
 
 def test_bagged_submission(spark, data_dir, tmp_path):
     result = boosted_models.cv_bagged_submission(spark, data_dir, tmp_path, ROUNDS).toPandas()
@@ -126,24 +193,59 @@ def test_boosted_stack_learns_in_every_mode(spark, data_dir):
     assert ratios["text"] < 1 and ratios["table"] < 0.95 and ratios["all"] < 0.95
 
 
-def test_image_stack(spark, data_dir):
-    result = boosted_models.oof_image_stack(spark, data_dir, max_rounds=ROUNDS).toPandas()
+def test_image_stack(spark, data_dir, tmp_path):
+    result = boosted_models.oof_image_stack(spark, data_dir, tmp_path, ROUNDS).toPandas()
+    assert len(spark.read.parquet(f"{tmp_path}/matrix").first().features) == len(report(tmp_path, "matrix")["features"])
     assert error_ratio(with_labels(result, data_dir)) < 0.95
 
 
 def test_sweep_marks_the_depth_with_the_lowest_error(spark, data_dir, tmp_path):
-    depths = dict(list(boosted_models.parameter_sweep(spark, data_dir, tmp_path).toPandas().groupby("max_depth")))
+    depths = dict(list(tuning.parameter_sweep(spark, data_dir, tmp_path).toPandas().groupby("max_depth")))
     valid = {depth: rows[rows.role == "valid"] for depth, rows in depths.items()}
     best = min(valid, key=lambda depth: error_ratio(valid[depth]))
     assert list(depths) == [3, 5, 7] and error_ratio(valid[best]) < 0.95
     for depth, rows in depths.items():
         ((rounds, error, is_best),) = set(zip(rows.rounds, rows.rmse, rows.is_best))
-        curve = report(tmp_path, f"depth_{depth}")["validation_rmse_by_round"]
+        curve = report(tmp_path, f"max_depth_{depth}")["validation_rmse_by_round"]
         assert set(valid[depth].item_id) == set(valid[3].item_id)
         assert error == pytest.approx(rmse(valid[depth].prediction, valid[depth].label)) and is_best == (depth == best)
         assert rounds == 1 + np.argmin(curve) == len(curve) - 50
 
 
+def test_the_search_over_tree_settings_marks_the_lowest_error(spark, data_dir):
+    settings = {**tuning.TREE_SETTINGS, "stumps": {"max_leaves": 2}}
+    result = tuning.tree_settings_search(spark, data_dir, max_rounds=ROUNDS, settings=settings).toPandas()
+    valid, summary = dict(list(result[result.role == "valid"].groupby("setting"))), result.groupby("setting").first()
+    assert len(result) == 5 * 1_500 and all(error_ratio(valid[name]) < 0.95 for name in tuning.TREE_SETTINGS)
+    assert dict(summary.rmse) == pytest.approx(
+        {name: rmse(rows.prediction, rows.label) for name, rows in valid.items()}
+    )
+    assert list(summary.is_best) == list(summary.index == summary.rmse.idxmin())
+    assert summary.most_leaves["stumps"] == 2 < summary.most_leaves["share_85"] <= 32
+
+
+def test_ablation_errors_equal_an_exact_ridge_in_numpy(spark, tiny_dir):
+    ads = ads_in_pandas(tiny_dir, ["train"]).sort_values("row_no").set_index(KEY)
+    y, fold = ads.deal_probability, np.arange(len(ads)) // 30
+    statements = (linear_models_sql.TRANSFER_TEXT_SCORES, tabular_sql.MODEL_AD_FEATURES)
+    score, listing = (run_sql(tiny_dir, statement).to_pandas().set_index(KEY) for statement in statements)
+    groups = {"none": [], **{name: feature_groups()[name] for name in ("codes", "wording")}}
+    found = tuning.feature_group_ablation(spark, tiny_dir, groups).toPandas().set_index(["left_out", "fold"])
+    for k in range(5):
+        x, fits = score.join(listing).loc[ads.index], fold != k
+        for name, values in ads[list(CATEGORIES)].fillna("-1").items():
+            seen = y[fits].groupby(values[fits]).agg(["size", "mean"])
+            lift = (seen["mean"] - y[fits].mean()) / (1 + np.exp(-(seen["size"] - 100) / 20))
+            x[f"{name}_code"] = y[fits].mean() + values.map(lift).fillna(0)
+        x = x[sum(feature_groups().values(), [])].astype(float).replace(-999, np.nan)
+        x = ((x - x[fits].mean()) / x[fits].std(ddof=0).where(lambda deviation: deviation > 1e-9)).fillna(0)
+        for name, dropped in groups.items():
+            own = x.drop(columns=dropped).to_numpy()
+            weights = np.linalg.solve(own[fits].T @ own[fits] + np.eye(own.shape[1]), own[fits].T @ y[fits])
+            error = rmse((own[~fits] @ weights + y[fits].mean()).clip(0, 1), y[~fits])
+            assert tuple(found.loc[name, k]) == pytest.approx((126 - len(dropped), error), abs=1e-9)
+
+
 def test_feature_importance_is_ranked(spark, data_dir):
     result = boosted_models.top_feature_importance(spark, data_dir, max_rounds=ROUNDS).orderBy("rank").toPandas()
     assert list(result["rank"]) == list(range(1, 31)) and result.feature.is_unique
@@ -159,20 +261,16 @@ def test_mixed_regression_uses_every_input_and_reloads(spark, tmp_path):
     table.append(("test", None, Vectors.dense(0, 0), "unseen", 0.0))
     rows = spark.createDataFrame(table, ["role", "label", "text", "city", "x"])
     model = MixedInputRegression(2, ["city"], ["x"], penalties=(1e4, 0.1)).fit(rows)
-    model.save(str(tmp_path / "model"))
-    reloaded = PipelineModel.load(f"{tmp_path}/model")
+    model.save(spark, f"{tmp_path}/model")
+    reloaded = MixedInputModel.load(spark, f"{tmp_path}/model")
     scored, again = (m.transform(rows).select("label", "prediction").toPandas() for m in (model, reloaded))
     assert scored.equals(again) and scored.prediction.notna().all() and error_ratio(scored.dropna()) < 0.05
 
 
-def test_the_sequence_reader_sees_word_order_but_not_the_other_texts(spark):
-    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "word_id int, embedding array<float>")
-    reader = SequenceReader(units=4, filters=3)
-
-    def read(*sequences):
-        rows = spark.createDataFrame([(ids,) for ids in sequences], "ids array<int>").coalesce(1)
-        return np.array([row[0] for row in rows.select(reader.features("ids", vectors, 100, 2)).collect()])
-
-    forward, backward, empty, _ = read([0, 0, 0, 1, 2], [0, 0, 0, 2, 1], [0] * 5, [1, 99, 2, 2, 1])
-    assert len(forward) == reader.width and not empty.any() and not np.allclose(forward, backward)
-    np.testing.assert_allclose(read([0, 0, 0, 1, 2])[0], forward, atol=1e-6)
+def test_every_category_value_has_a_weight_of_its_own(spark):
+    columns = ["if(id < 20000, 'fit', 'valid') AS role", "double(id % 2) AS label", "string(id) AS city"]
+    rows = spark.range(20_010).selectExpr(*columns).withColumn("text", array_to_vector(F.array(F.lit(0.0))))
+    model = MixedInputRegression(1, ["city"], penalties=(1.0,)).fit(rows)
+    outcomes = model.transform(rows).selectExpr("role", "label", "round(prediction, 6)").distinct().collect()
+    assert len(model.regression.coefficients) == 1 + 20_000
+    assert set(outcomes) == {("fit", 0, 0.25), ("fit", 1, 0.75), ("valid", 0, 0.5), ("valid", 1, 0.5)}

@@ -4,14 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from listingflow.features.terms import DESCRIPTION_TERMS
-from listingflow.models.linear import Huber, Ridge
+from listingflow.features.text_scores import TEXT_MODELS
+from listingflow.models.linear import Huber, LinearModel, Ridge
 from listingflow.models.stacking import out_of_fold
 from listingflow.operators.tfidf import Tfidf
-from listingflow.plans import linear_models, text_sql
+from listingflow.plans import linear_models, text_sql, tuning
 from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import read_ads
 from tests.helpers import ads_in_pandas, rmse, run_sql
@@ -62,6 +63,14 @@ def fitted(rows, terms):
     return weights[terms].to_numpy(), weights["(intercept)"]
 
 
+def assert_reloads(spark, data_dir, folder, x, weights, intercept):
+    (saved,) = (folder / "models").iterdir()
+    documents = DESCRIPTION_TERMS.documents(read_ads(spark, data_dir, ["train"]))
+    vectors = Tfidf.load(spark, f"{folder}/vocabulary").transform(documents)
+    again = LinearModel.load(spark, str(saved)).transform(vectors).drop("features").toPandas().set_index(KEY)
+    np.testing.assert_allclose(again.prediction[x.index], x @ weights + intercept, rtol=0, atol=1e-9)
+
+
 def gap_closed(objective, model, best, y):
     constant = objective(0 * best[0], y.mean())
     return (constant - objective(*model)) / (constant - objective(*best))
@@ -71,14 +80,16 @@ def gap_closed(objective, model, best, y):
     ("job", "alpha_of_count", "required"),
     [(linear_models.ridge_text_fit, lambda n: 1.0, 0.9999), (linear_models.weak_l2_text_fit, lambda n: 1e-5 * n, 0.95)],
 )
-def test_l2_fits_reach_the_exact_minimum(spark, data_dir, problem, job, alpha_of_count, required):
+def test_l2_fits_reach_the_exact_minimum(spark, data_dir, problem, tmp_path, job, alpha_of_count, required):
     x, y = problem
     alpha = alpha_of_count(len(y))
 
     def objective(weights, intercept):
         return np.sum((x @ weights + intercept - y) ** 2) + alpha * weights @ weights
 
-    assert gap_closed(objective, fitted(job(spark, data_dir), x.columns), exact_ridge(x, y, alpha), y) > required
+    model = fitted(job(spark, data_dir, tmp_path), x.columns)
+    assert gap_closed(objective, model, exact_ridge(x, y, alpha), y) > required
+    assert_reloads(spark, data_dir, tmp_path, x, *model)
 
 
 def test_lasso_matches_coordinate_descent(spark, data_dir, problem):
@@ -103,17 +114,20 @@ def test_lasso_matches_coordinate_descent(spark, data_dir, problem):
     assert np.mean((small[0] == 0) == (exact == 0)) > 0.95
 
 
-def test_huber_beats_ridge_on_its_own_objective(spark, data_dir, problem):
+def test_huber_beats_ridge_on_its_own_objective_and_has_settled(spark, data_dir, problem, tmp_path):
     x, y = problem
 
     def objective(weights, intercept, scale):
         z = np.abs(x @ weights + intercept - y) / scale
         return np.sum(scale + scale * np.where(z < 1.35, z**2, 2.7 * z - 1.8225)) + 1e-4 * weights @ weights
 
-    result = linear_models.huber_text_fit(spark, data_dir)
+    result = linear_models.huber_text_fit(spark, data_dir, tmp_path)
     scale, ridge = result.where("term = '(scale)'").first().weight, exact_ridge(x, y, 1.0)
     assert scale > 0
-    assert objective(*fitted(result, x.columns), scale) < min(objective(*ridge, s) for s in np.geomspace(1e-3, 1, 200))
+    model = fitted(result, x.columns)
+    assert objective(*model, scale) < 0.55 * min(objective(*ridge, s) for s in np.geomspace(1e-3, 1, 200))
+    assert objective(*model, scale) < 1.001 * min(objective(*model, s) for s in np.geomspace(1e-4, 1, 200))
+    assert_reloads(spark, data_dir, tmp_path, x, *model)
 
 
 def test_huber_shrugs_off_outliers_and_finds_the_minimum_that_mllib_finds(spark):
@@ -121,7 +135,7 @@ def test_huber_shrugs_off_outliers_and_finds_the_minimum_that_mllib_finds(spark)
     x = random.normal(size=(400, 3))
     y = x @ [1, -2, 0] + 3 + random.normal(0, 0.1, 400) + 50 * (np.arange(400) % 20 == 0)
     rows = spark.createDataFrame(zip(y.tolist(), map(Vectors.dense, x)), ["label", "features"]).coalesce(2)
-    ours, theirs = Huber(refits=8).fit(rows), LinearRegression(loss="huber", epsilon=1.35).fit(rows)
+    ours, theirs = Huber().fit(rows), LinearRegression(loss="huber", epsilon=1.35).fit(rows)
     assert [ours.intercept, *ours.coefficients] == pytest.approx([theirs.intercept, *theirs.coefficients], abs=2e-3)
     assert ours.scale == pytest.approx(theirs.scale, rel=0.02) and ours.intercept == pytest.approx(3, abs=0.05)
 
@@ -145,6 +159,20 @@ def test_text_stack(spark, data_dir, ads, tmp_path):
     assert JobOutput(spark, tmp_path).blocks.names() == ["text_huber", "text_lasso", "text_ridge", "text_sgd"]
 
 
+def test_the_search_over_text_settings_stores_both_and_marks_the_better(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(TEXT_MODELS, "huber", Huber(tolerance=0.5))
+    result = tuning.text_settings_search(spark, tiny_dir, tmp_path).toPandas()
+    labelled = result.merge(ads_in_pandas(tiny_dir, ["train"]), on=KEY).groupby("setting")
+    errors = pd.Series({name: rmse(rows.ridge.clip(0, 1), rows.deal_probability) for name, rows in labelled})
+    summary = result.groupby("setting").first()
+    assert list(summary.rmse) == pytest.approx(list(errors)) and errors.is_unique
+    assert list(summary.is_best) == list(errors == errors.min())
+    plain_terms = run_sql(tiny_dir, text_sql.MULTI_FIELD_TFIDF).to_pandas().column_no.nunique()
+    assert summary.terms["plain_3"] == plain_terms <= summary.terms["damped_5"]
+    stored = tuning.stored_text_scores(spark, tmp_path, "damped_5").toPandas()
+    assert len(stored.merge(result[result.setting == "damped_5"])) == len(result) / 2 == 190
+
+
 @pytest.mark.parametrize("regressor", [Ridge, DecisionTreeRegressor])
 def test_a_folds_labels_never_reach_its_own_predictions(spark, regressor):
     table = [(k, k % 3 if k < 30 else None, k * k / 100, Vectors.dense(k, k % 4)) for k in range(34)]
@@ -161,5 +189,5 @@ def test_transfer_model_predicts_prices_and_reloads(spark, data_dir, ads, tmp_pa
 
     documents = DESCRIPTION_TERMS.documents(read_ads(spark, data_dir, ["test"]))
     vectors = Tfidf.load(spark, f"{tmp_path}/vocabulary").transform(documents)
-    again = LinearRegressionModel.load(f"{tmp_path}/models/transfer").transform(vectors).drop("features").toPandas()
+    again = LinearModel.load(spark, f"{tmp_path}/models/transfer").transform(vectors).drop("features").toPandas()
     np.testing.assert_allclose(again.prediction, result["test"][again.item_id])

@@ -43,7 +43,7 @@ def test_only_lookups_within_the_limit_are_broadcast(spark, skewed, configure):
     configure({BROADCAST_SETTING: "5000"})
     lookup = Lookup.of(spark.range(10).selectExpr("id AS key", "id % 3 AS third", "repeat('x', 1000) AS text"))
     assert "BroadcastHashJoin" not in plan_of(lookup.attach(skewed, ["key"]))
-    assert "BroadcastHashJoin" in plan_of(lookup.part("third", 0).attach(skewed, ["key"]))
+    assert "BroadcastHashJoin" in plan_of(lookup.parts("third", [0])[0].attach(skewed, ["key"]))
 
 
 def test_align_rejects_a_column_that_two_tables_have(skewed):

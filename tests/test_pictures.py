@@ -11,13 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from listingflow.models.picture_quality import score_and_store
+from listingflow.models import picture_quality
+from listingflow.models.picture_quality import load_onnx_models, score_and_store
 from listingflow.operators.images import count_corners, model_inputs, scaled_tensor
 from listingflow.plans import pictures, streams
 from listingflow.sources.decoding import decode_picture
 from listingflow.sources.pictures import read_picture_files, read_picture_table
 from tests.helpers import read_pandas
-from tests.picture_files import channel_mean_network, corners_by_loops, encode_png, resize_by_loops
+from tests.picture_files import as_rgb, channel_mean_network, corners_by_loops, encode_jpeg, encode_png, resize_by_loops
 
 _random = np.random.default_rng(3)
 READABLE = {
@@ -176,19 +177,71 @@ def test_a_stopped_run_keeps_its_scores_and_a_restart_adds_only_the_rest(spark,
         return lambda batch: np.full((len(batch), 1), value)
 
     score_and_store(files.where("file_path LIKE 'train%'"), {"a": constant(1.0)}, path)
-    rows = score_and_store(files, {"a": constant(2.0), "b": constant(3.0)}, path, files_per_save=4).collect()
+    rows = score_and_store(files, {"a": constant(2.0), "b": constant(3.0)}, path, pictures_per_save=2).collect()
     assert sorted(row[:2] for row in rows) == sorted((model, path) for model in "ab" for path in READABLE | BROKEN)
     for row in rows:
         if row.file_path in READABLE:
             assert row.scores == [3.0 if row.model_name == "b" else 1.0 if "train" in row.file_path else 2.0]
 
 
-def test_onnx_networks_get_the_scaled_picture(spark, packed_dir, tmp_path):
+def test_the_job_survives_a_crash_halfway_through_a_table_of_one_file(spark, data_dir, tmp_path, monkeypatch):
+    scorer, calls = picture_quality.picture_scores, []
+
+    def crash_at_the_third_save(*arguments):
+        calls.append(arguments)
+        if len(calls) == 3:
+            raise ConnectionError("made-up failure")
+        return scorer(*arguments)
+
+    monkeypatch.setattr(picture_quality, "picture_scores", crash_at_the_third_save)
+    with pytest.raises(ConnectionError):
+        pictures.image_quality_scores(spark, data_dir, tmp_path, ["quality_a"])
+    saved = by_path(spark.read.parquet(f"{tmp_path}/quality_scores"))
+
+    monkeypatch.setattr(pictures, "load_grid_models", lambda *_: {"quality_a": lambda batch: np.zeros((len(batch), 1))})
+    finished = by_path(pictures.image_quality_scores(spark, data_dir, tmp_path, ["quality_a"]))
+    assert 0.3 < len(saved) / len(finished) < 0.7 and len(finished) == read_picture_table(spark, data_dir).count()
+    for path, row in finished.items():
+        assert row.scores == saved[path].scores if path in saved else row.scores in ([0.0], None)
+
+
+def test_ads_get_the_measurements_of_their_first_readable_file(spark, packed_dir):
+    found = {row.item_id: row for row in pictures.ad_picture_measurements(spark, packed_dir).collect()}
+    firsts = {"train0": "train_img/AA.JPG", "train3": "train_img/v1.2.png", "test0": "test_img/aa.jpeg"}
+    assert len(found) == 7 and all(row[2:] == (None, *[0] * 10) for ad, row in found.items() if ad not in firsts)
+    for ad, path in firsts.items():
+        bgr = np.array(as_rgb(READABLE[path]))[:, :, ::-1]
+        expected = (*bgr.shape[1::-1], bgr.mean(), bgr.std(), *bgr.mean(axis=(0, 1)), *bgr.std(axis=(0, 1)))
+        assert found[ad].file_path == path and found[ad][3:] == pytest.approx(expected)
+
+
+def test_jpeg_is_read_from_folders_tables_and_streams(spark, tmp_path):
+    colour, grey = (
+        encode_jpeg(spark, np.full((24, 40, len(pixel)), pixel, np.uint8)) for pixel in ([200, 100, 30], [77])
+    )
+    files = {"train_img/ä 1%.png": colour, f"train_img/{'g' * 200}.jpg": grey, "train_img/cut.jpg": colour[:-9]}
+    files["train_img/plain.png"] = FILES["train_img/aa.png"]
+    (tmp_path / "loose/train_img").mkdir(parents=True)
+    for path, content in files.items():
+        (tmp_path / "loose" / path.replace("ä", "a")).write_bytes(content)
+    pq.write_table(
+        pa.table({"file_path": list(files), "content": list(files.values())}), tmp_path / "image_files.parquet"
+    )
+
+    expected = sorted(zip(map(len, files.values()), (24, 24, None, 20), (40, 40, None, 31), (3, 1, None, 3)))
+    for scan in (pictures.scan_picture_files(spark, f"{tmp_path}/loose"), pictures.image_folder_scan(spark, tmp_path)):
+        assert sorted(scan.select("size_bytes", "height", "width", "channels").collect()) == expected
+    means = by_path(pictures.preprocess_images(spark, tmp_path))["train_img/ä 1%.png"][4:]
+    assert (np.array(means) + 1) * 127.5 == pytest.approx([200, 100, 30], abs=3)
+    assert by_path(streams.stream_image_keypoints(spark, tmp_path)).keys() == files.keys()
+
+
+def test_onnx_networks_get_the_scaled_picture(spark, loose_dir, tmp_path):
     pytest.importorskip("onnxruntime")
     with pytest.raises(FileNotFoundError):
-        pictures.image_quality_deep_networks(spark, packed_dir)
+        load_onnx_models(spark, tmp_path)
     (tmp_path / "means.onnx").write_bytes(channel_mean_network())
-    found = by_path(pictures.image_quality_deep_networks(spark, packed_dir, networks_dir=str(tmp_path)))
+    found = by_path(pictures.score_picture_files(spark, load_onnx_models(spark, tmp_path), str(loose_dir)))
     for path, pixels in READABLE.items():
         assert found[path].model_name == "means"
         assert found[path].scores == pytest.approx((resize_by_loops(pixels) / 127.5 - 1).mean(axis=(0, 1)), abs=1e-3)

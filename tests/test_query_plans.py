@@ -5,7 +5,10 @@ import re
 import pytest
 
 from listingflow import runtime
+from listingflow.features import words
+from listingflow.operators.joins import BROADCAST_SETTING
 from listingflow.plans import encodings, pictures, predictions, tabular, text
+from listingflow.sources.tables import read_ads
 from tests.helpers import plan_of
 
 
@@ -50,6 +53,20 @@ def test_lookups_let_the_scan_skip_the_texts(spark, tiny_dir, at_any_size):
     assert "description#" not in plan_of(encodings.target_encode(spark, tiny_dir))
 
 
+def test_each_huge_lookup_of_the_feature_table_reads_only_its_own_part(spark, tiny_dir, configure):
+    configure({BROADCAST_SETTING: "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(tabular.tree_sentinel_fill(spark, tiny_dir))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "group_statistics" in line]
+    parts = [int(re.search(r"PartitionFilters: \[[^\]]*key_set#\d+ = (\d+)", scan)[1]) for scan in scans]
+    assert sorted(parts) == list(range(21))
+    assert len(re.findall(r"[ \[]user_id#\d+ AS _key", plan)) == 1
+
+
+def test_word_ids_are_looked_up_in_place(spark, tiny_dir):
+    ads = read_ads(spark, tiny_dir, ["train"])
+    assert not shuffles(plan_of(words.description_sequences(ads, words.fit_word_index(ads))))
+
+
 def test_a_row_range_is_pushed_into_the_scan(spark, tiny_dir):
     assert "GreaterThanOrEqual(row_no" in plan_of(text.corpus_row_range(spark, tiny_dir))
 

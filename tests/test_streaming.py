@@ -61,6 +61,28 @@ def test_snapshots_keep_keys_that_later_batches_never_touch(spark, tmp_path, mon
     table = sinks.upsert_stream(stream.groupBy("key").count(), ["key"], f"{tmp_path}/out")
     assert column(table, "count", "key") == [6, 1, 1, 1, 1, 1, 1]
     assert {path.split("/")[-2] for path in table.inputFiles()} == {"batch_no=4", "batch_no=5"}
+    assert len(list((tmp_path / "out").glob("batch_no=*"))) == 2
+    assert list((tmp_path / "out/_progress/state").rglob("*.changelog")), "the state is not in RocksDB"
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_appended_batches_are_compacted_and_a_run_removes_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_INTERVAL", 2)
+    for numbers in (range(1), range(1, 7)):
+        table = sinks.BatchTable(spark, str(tmp_path), spark.range(0).schema)
+        for number in numbers:
+            table.write(spark.range(number, number + 1), number)
+    assert column(table.read(), "id", "id") == list(range(7))
+    assert {path.split("/")[-2][-1] for path in table.read().inputFiles()} == set("356")
+    assert {folder.name[-1] for folder in tmp_path.glob("batch_no=*")} == set("0356")
+
+
+def test_a_single_input_file_that_has_changed_is_refused(spark, tmp_path):
+    pq.write_table(pa.table({"key": [1]}), tmp_path / "in.parquet")
+    stream_table(spark, f"{tmp_path}/in.parquet", "key long", f"{tmp_path}/staging")
+    pq.write_table(pa.table({"key": [1, 2]}), tmp_path / "in.parquet")
+    with pytest.raises(ValueError, match="changed"):
+        stream_table(spark, f"{tmp_path}/in.parquet", "key long", f"{tmp_path}/staging")
 
 
 def test_a_single_file_arrives_in_several_batches(spark, tiny_dir, tmp_path):

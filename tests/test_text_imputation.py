@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from listingflow.models.word_votes import WordVotes
+from listingflow.operators.joins import BROADCAST_SETTING
 from listingflow.plans import text_imputation
 from tests.helpers import ads_in_pandas
 
@@ -52,3 +54,16 @@ def test_votes_follow_telling_words_and_fall_back_on_the_commonest_class(spark,
     assert [row.predicted_class for row in result] == [1, 1, 2, 2, 2]
     assert result[0].confidence == result[1].confidence
     assert result[2].confidence > result[3].confidence == result[4].confidence
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1500", "1000000"])
+def test_confidence_is_a_share_of_the_votes_for_all_classes(spark, configure, broadcast_bytes):
+    configure({BROADCAST_SETTING: broadcast_bytes})
+    labelled = [(["the"], k) for k in range(1, 49)] + [(["the", "cat"], 0)] * 2
+    model = WordVotes.fit(spark.createDataFrame(labelled, "words array<string>, y int"), "words", "y", doubt=0)
+    docs = spark.createDataFrame([(0, ["the"]), (1, ["the", "cat"])], "id int, words array<string>")
+    # 'the' and the prior each weigh 0.04 squared and give class 0 a share of 0.04. 'cat' weighs 1 and gives it all.
+    expected = [0.04, (2 * 0.04**3 + 1) / (2 * 0.04**2 + 1)]
+    assert [
+        row.confidence for row in sorted(model.transform(docs, "words").collect())
+    ] == pytest.approx(expected, rel=1e-4)

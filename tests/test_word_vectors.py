@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from listingflow.models import word_vectors as model
 from listingflow.operators import neighbours
+from listingflow.operators.joins import Lookup
 from listingflow.plans import text_sql, word_vectors
 from tests.helpers import ads_in_pandas, read_pandas, run_sql
 
@@ -62,6 +63,23 @@ def test_subword_vectors_serve_rare_and_unseen_words(spark, data_dir, occurrence
     assert composed.pop("ωωω") is None and [len(vector) for vector in composed.values()] == [64]
 
 
+def test_the_subword_matrix_takes_stored_vectors_then_pieces_then_zeros(spark, tiny_dir, tmp_path):
+    matrix = word_vectors.subword_embedding_matrix(spark, tiny_dir, tmp_path).orderBy("word_id").collect()
+    known = dict(spark.read.parquet(f"{tmp_path}/word_vectors").select("word", "embedding").collect())
+
+    def pieces(word):
+        return {f"<{word}>"[start : start + 3] for start in range(len(word or ""))}
+
+    known_pieces = set().union(*map(pieces, known))
+    assert [row.word for row in matrix] == run_sql(
+        tiny_dir, text_sql.EMBEDDING_MATRIX
+    ).sort_by("word_id")["word"].to_pylist()
+    assert {row.source for row in matrix} == {"word", "pieces", "none"}
+    for _, word, source, embedding in matrix:
+        assert source == ("word" if word in known else "pieces" if pieces(word) & known_pieces else "none")
+        assert len(embedding) == 64 and any(embedding) == (source != "none") and embedding == known.get(word, embedding)
+
+
 def test_updated_vectors_move_but_stay_their_own(spark, data_dir, occurrences):
     arrived = occurrences[occurrences.split.str.endswith("active")]
     old = read_pandas(data_dir, "word_vectors").set_index("word").embedding
@@ -81,13 +99,16 @@ def test_updated_vectors_move_but_stay_their_own(spark, data_dir, occurrences):
     assert cosines.diagonal().max() < 0.999 and cosines.diagonal().mean() > cosines.mean() + 0.3
 
 
-def test_neighbour_counts_match_plain_loops(spark):
+def test_neighbour_counts_match_plain_loops(spark, at_any_size):
     sentences = [list("abcabdeafg"), [], ["a"], list("aab")]
     rows = spark.createDataFrame([(words,) for words in sentences], "words array<string>")
     hashes = dict(rows.select(F.explode("words").alias("word")).select("word", neighbours.word_id("word")).collect())
     pairs = [(a, b) for words in sentences for k, a in enumerate(words) for b in words[k + 1 : k + 4] if a != b]
     expected = Counter(tuple(sorted((hashes[a], hashes[b]))) for a, b in pairs)
     assert {(low, high): n for low, high, n in neighbours.neighbour_counts(rows, window=3).collect()} == expected
+    among = Lookup.of(spark.createDataFrame([(hashes[word],) for word in "ab"]))
+    pair = tuple(sorted(hashes[word] for word in "ab"))
+    assert neighbours.neighbour_counts(rows, 3, among).collect() == [(*pair, expected[pair])]
 
 
 def test_tiling_does_not_change_the_vectors_and_a_word_without_neighbours_gets_one(spark, monkeypatch):
