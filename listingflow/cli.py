@@ -9,6 +9,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,18 +17,25 @@ from listingflow import plans
 from listingflow.session import build_session
 from listingflow.sources.outputs import JobOutput
 
+type Jobs = dict[str, Callable[..., DataFrame]]
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in :mod:`listingflow.plans` that need only a session and a data folder."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The public functions of a module that need only a session and a data folder."""
     jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
-            if function.__module__ == found.name and not name.startswith("_") and required == ["spark", "data_dir"]:
-                jobs[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+        if function.__module__ == module.__name__ and not name.startswith("_") and required == ["spark", "data_dir"]:
+            jobs[name] = function
     return jobs
 
 
+def available_jobs() -> Jobs:
+    """The jobs in :mod:`listingflow.plans`."""
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    return {name: job for module in map(importlib.import_module, names) for name, job in jobs_in(module).items()}
+
+
 def _parameter(assignment: str) -> tuple[str, object]:
     name, separator, text = assignment.partition("=")
     if not separator:
@@ -38,9 +46,9 @@ def _parameter(assignment: str) -> tuple[str, object]:
         return name, text
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the command line names, and store what it returns as the table 'result'."""
-    jobs = available_jobs()
+    jobs = jobs or available_jobs()
     purposes = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="listingflow", epilog=f"jobs:\n{purposes}", formatter_class=argparse.RawDescriptionHelpFormatter
