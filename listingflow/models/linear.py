@@ -130,7 +130,8 @@ class Huber(SharedPassRegressor):
     """Minimises Σ(s + s·H(error / s)) + alpha·Σweight², together with its scale s (Owen, 2007).
 
     H is quadratic up to ``threshold`` and linear beyond it, so outlying labels pull less. There is no budget of
-    passes: a fit goes on until ten steps lower its objective by less than the share ``tolerance``.
+    passes: a fit goes on until ten steps lower its objective by less than the share ``tolerance``. The scale,
+    which lags behind the weights, is then fitted once more on its own.
     """
 
     threshold: float = 1.35
@@ -161,6 +162,8 @@ class Huber(SharedPassRegressor):
             return answers
 
         best = minimise_together(evaluate, starts, scalings, self.tolerance)
+        only_the_scale = (np.arange(width + 1) == width) / (2 * sizes * (np.exp(best[:, -1:]) + _SMALLEST_SCALE))
+        best = minimise_together(evaluate, best, only_the_scale, self.tolerance)
         return [_as_model(point[:-1], np.exp(point[-1]) + _SMALLEST_SCALE) for point in best]
 
 

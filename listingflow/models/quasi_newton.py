@@ -9,14 +9,19 @@ import numpy as np
 
 # How many steps are remembered, and over how many the gain is measured.
 _MEMORY = 10
-_SMALLEST_STEP = 1e-9
+_SMALLEST_STEP = 1e-6
+
+
+def _has_settled(values: list[float], tolerance: float) -> bool:
+    gains = np.diff(values[::-_MEMORY][:3])
+    return len(gains) == 2 and gains.max() <= tolerance * values[-1]
 
 
 def _search(point: np.ndarray, scaling: np.ndarray, tolerance: float) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
     """Yield the points to evaluate, receive each one's value followed by its gradient, and return the best."""
     answer = yield point
-    values, slope, memory = deque([answer[0]], _MEMORY + 1), answer[1:], deque(maxlen=_MEMORY)
-    while len(values) <= _MEMORY or values[0] - values[-1] > tolerance * values[-1]:
+    values, slope, memory = [answer[0]], answer[1:], deque(maxlen=_MEMORY)
+    while not _has_settled(values, tolerance):
         direction, shares = -slope, []
         for move, change in reversed(memory):
             shares.append(move @ direction / (move @ change))
@@ -41,7 +46,7 @@ def _search(point: np.ndarray, scaling: np.ndarray, tolerance: float) -> Generat
 def minimise_together(
     evaluate: Callable[[list[int], np.ndarray], np.ndarray], starts: np.ndarray, scalings: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Minimise positive objectives, each until ten steps lower it by less than the share ``tolerance``.
+    """Minimise positive objectives, each until ten steps twice in a row gain under the share ``tolerance``.
 
     ``evaluate`` takes the numbers of the unfinished problems and a point for each, and returns for each a row of
     the value and then the gradient. ``scalings`` are first guesses of the inverse curvatures.
