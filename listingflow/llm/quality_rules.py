@@ -81,13 +81,23 @@ def _share(rule: str) -> Column:
 
 
 def _propose_cutoffs(examples: DataFrame) -> dict[str, float]:
-    """For each rule, the middle of the cheapest cutoffs on a grid; 1, which rejects nothing, if none pays."""
-    cells = examples.select("is_good", F.posexplode(F.array(*(F.ceil(_share(rule) * _GRID) for rule in SHARES))))
-    gains = np.zeros((len(SHARES), _GRID + 1))
-    for is_good, rule, cell, count in cells.groupBy(*cells.columns).count().collect():
-        gains[rule, :cell] += -_COST_OF_LOSS * count if is_good else count
-    best = [np.flatnonzero(gain == gain.max()) if gain.max() > 0 else [_GRID] for gain in gains]
-    return {rule: int(cells[(len(cells) - 1) // 2]) / _GRID for rule, cells in zip(SHARES, best)}
+    """Tighten the rule that gains most on the examples still kept, to the middle of its best cutoffs, and repeat.
+
+    A rule that adds nothing to the others stays at 1, where it rejects nothing.
+    """
+    cutoffs = dict.fromkeys(SHARES, 1.0)
+    for _ in SHARES:
+        cells = examples.select("is_good", F.posexplode(F.array(*(F.ceil(_share(rule) * _GRID) for rule in SHARES))))
+        gains = np.zeros((len(SHARES), _GRID + 1))
+        for is_good, rule_no, cell, count in cells.groupBy(*cells.columns).count().collect():
+            gains[rule_no, :cell] += -_COST_OF_LOSS * count if is_good else count
+        if gains.max() <= 0:
+            break
+        rule_no = gains.max(axis=1).argmax()
+        rule, best = list(SHARES)[rule_no], np.flatnonzero(gains[rule_no] == gains.max())
+        cutoffs[rule] = int(best[(len(best) - 1) // 2]) / _GRID
+        examples = examples.where(_share(rule) <= cutoffs[rule])
+    return cutoffs
 
 
 def _first_rejecting_step(rule: str, proposed: float) -> Column:
