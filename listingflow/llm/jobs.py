@@ -22,6 +22,7 @@ from listingflow.llm.token_counts import count_tokens
 from listingflow.llm.token_files import read_token_files, write_token_files
 from listingflow.llm.tokenizing import tokenizer_path
 from listingflow.runtime import new_folder
+from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import read_table
 
 TRAINING_MIX = Mix(weights=(3, 1, 2), scale=1.5, max_epochs=2)
@@ -67,7 +68,8 @@ def token_file_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode all documents into token files and report each one's place, length and checksum in them."""
-    return write_and_verify_tokens(read_table(spark, data_dir, "documents"), output_dir, tokenizer_dir)
+    folder = JobOutput(spark, output_dir).path("token_files")
+    return write_and_verify_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer_dir)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
