@@ -161,9 +161,11 @@ class Huber(SharedPassRegressor):
             answers[:, 2:-1] += 2 * self.alpha * weights
             return answers
 
-        best = minimise_together(evaluate, starts, scalings, self.tolerance)
+        # A scale that has jumped far too low hardly moves the objective any more, and would never come back.
+        max_moves = np.append(np.full(width, np.inf), 0.5)
+        best = minimise_together(evaluate, starts, scalings, max_moves, self.tolerance)
         only_the_scale = (np.arange(width + 1) == width) / (2 * sizes * (np.exp(best[:, -1:]) + _SMALLEST_SCALE))
-        best = minimise_together(evaluate, best, only_the_scale, self.tolerance)
+        best = minimise_together(evaluate, best, only_the_scale, max_moves, self.tolerance)
         return [_as_model(point[:-1], np.exp(point[-1]) + _SMALLEST_SCALE) for point in best]
 
 

@@ -10,6 +10,7 @@ import numpy as np
 # How many steps are remembered, and over how many the gain is measured.
 _MEMORY = 10
 _SMALLEST_STEP = 1e-6
+_ROUNDING = 1e-12
 
 
 def _has_settled(values: list[float], tolerance: float) -> bool:
@@ -17,7 +18,9 @@ def _has_settled(values: list[float], tolerance: float) -> bool:
     return len(gains) == 2 and gains.max() <= tolerance * values[-1]
 
 
-def _search(point: np.ndarray, scaling: np.ndarray, tolerance: float) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
+def _search(
+    point: np.ndarray, scaling: np.ndarray, max_moves: np.ndarray, tolerance: float
+) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
     """Yield the points to evaluate, receive each one's value followed by its gradient, and return the best."""
     answer = yield point
     values, slope, memory = [answer[0]], answer[1:], deque(maxlen=_MEMORY)
@@ -29,8 +32,10 @@ def _search(point: np.ndarray, scaling: np.ndarray, tolerance: float) -> Generat
         direction = scaling * direction
         for move, change in memory:
             direction += (shares.pop() - change @ direction / (move @ change)) * move
+        if -slope @ direction <= _ROUNDING * values[-1]:
+            break
 
-        step = 1.0
+        step = 1 / max(1, (np.abs(direction) / max_moves).max())
         while not (answer := (yield point + step * direction))[0] < values[-1] + 1e-4 * step * (slope @ direction):
             if (step := step / 2) < _SMALLEST_STEP:
                 return point
@@ -44,14 +49,19 @@ def _search(point: np.ndarray, scaling: np.ndarray, tolerance: float) -> Generat
 
 
 def minimise_together(
-    evaluate: Callable[[list[int], np.ndarray], np.ndarray], starts: np.ndarray, scalings: np.ndarray, tolerance: float
+    evaluate: Callable[[list[int], np.ndarray], np.ndarray],
+    starts: np.ndarray,
+    scalings: np.ndarray,
+    max_moves: np.ndarray,
+    tolerance: float,
 ) -> np.ndarray:
     """Minimise positive objectives, each until ten steps twice in a row gain under the share ``tolerance``.
 
     ``evaluate`` takes the numbers of the unfinished problems and a point for each, and returns for each a row of
-    the value and then the gradient. ``scalings`` are first guesses of the inverse curvatures.
+    the value and then the gradient. ``scalings`` are first guesses of the inverse curvatures, and
+    ``max_moves`` limits what one step may change in each coordinate.
     """
-    searches = {problem: _search(*own, tolerance) for problem, own in enumerate(zip(starts, scalings))}
+    searches = {problem: _search(*own, max_moves, tolerance) for problem, own in enumerate(zip(starts, scalings))}
     points = np.stack([next(search) for search in searches.values()])
     while problems := list(searches):
         for problem, answer in zip(problems, evaluate(problems, points[problems])):

@@ -20,9 +20,13 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Over TCP, every short Python task waits 40 ms for an acknowledgement. On a cluster the workers' temporary folder
+# may be too long for a socket's name, so there this is left to its owner.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("listingflow").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local[") else {}
+    builder = SparkSession.builder.appName("listingflow").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

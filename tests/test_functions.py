@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from listingflow.features import wording
 from listingflow.functions import numeric, paths, text, tokens
 from listingflow.functions.vectors import array_literal, sparse_entries, sparse_vector
+from listingflow.operators.joins import Lookup
 from tests.awkward_tables import AWKWARD_TEXTS
 
 TEXTS = [t for t in AWKWARD_TEXTS if t is not None]
@@ -25,7 +26,8 @@ def test_wording_of_a_worked_example(spark):
     ads = [("Ёлка,ТОРГ./\nторг и 25✔", "t", "a", None, "c"), (None, None, None, None, None)]
     ads = spark.createDataFrame(ads, "description string, title string, param_1 string, param_2 string, param_3 string")
     features = wording.length_features() | wording.character_features() | wording.ornament_features()
-    worked, missing = wording.with_clean_texts(ads).withColumns(features | wording.word_usage_features(["и"])).collect()
+    texts = wording.with_stop_word_count(wording.with_clean_texts(ads), Lookup.of(spark.createDataFrame([("и",)])))
+    worked, missing = texts.withColumns(features | wording.word_usage_features()).collect()
     expected = {
         "clean_params": "a  c",
         "len_description": 23,
