@@ -19,7 +19,8 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """A document's id with a digest of its text. Being a struct, it also joins where the id is null."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("digest"))
+    # This is exactly the type that Parquet gives back. Any other is cast in a join, at the cost of a new shuffle.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id:long,digest:long>")
 
 
 def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:

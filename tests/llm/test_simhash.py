@@ -6,13 +6,16 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from listingflow.llm import components
 from listingflow.llm.anchors import anchor_copies, spanning_links
 from listingflow.llm.components import component_roots
+from listingflow.llm.documents import DOCUMENT, document_key, take_documents
 from listingflow.llm.jobs import near_duplicate_report
 from listingflow.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import read_pandas
+from listingflow.runtime import materialize_columns
+from tests.helpers import plan_of, read_pandas
 from tests.llm.corpora import as_tuples, in_order, odd_rows, prose, table
 
 
@@ -114,6 +117,13 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_the_texts_are_shuffled_only_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents = materialize_columns(table(spark, odd_rows()))
+    wanted = materialize_columns(documents.select(document_key().alias(DOCUMENT), F.lit(1).alias("copies")))
+    assert plan_of(take_documents(documents, wanted)).count("Exchange") == 2
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
 
