@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterator, Sequence
+from types import SimpleNamespace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -87,7 +88,7 @@ def _bin_edges(stored: DataFrame, width: int, max_bins: int) -> tuple[list[np.nd
 def _add_block(totals: list[np.ndarray], arrays: tuple, trees: Trees, requests: Sequence[Request]) -> None:
     """Add a block's squared validation errors to the first array, and its histograms to the others."""
     dense, keys, weights, first_cells, term_cells, row_hashes, held_out, residuals = arrays
-    leaves = reached_leaves(trees, RowBlock(dense, keys, weights))
+    leaves = reached_leaves(trees, SimpleNamespace(dense=dense, keys=keys, weights=weights))
     entry_rows = keys >> TERM_BITS
     for place, (request, histograms) in enumerate(zip(requests, totals[1:])):
         own, is_held_out = leaves[request.trees], held_out[request.model]
@@ -173,11 +174,13 @@ class BinnedRows:
         """One pass. Per request: the validation RMSE before the growing tree, and a histogram for each node."""
         sizes = [len(requests), *(len(r.nodes) * (r.cells.stop - r.cells.start + 1) for r in requests)]
         cuts = np.cumsum(sizes)[:-1]
+        # Classes would be pickled anew for each of the thousands of passes, so only their fields travel.
+        forest, *wishes = (SimpleNamespace(**part._asdict()) for part in (trees, *requests))
 
         def add_up(blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
             total = np.zeros(sum(sizes), complex)
             for arrays in blocks:
-                _add_block(np.split(total, cuts), arrays, trees, requests)
+                _add_block(np.split(total, cuts), arrays, forest, wishes)
             yield total
 
         squared_errors, *histograms = np.split(add_in_a_tree(self._blocks.mapPartitions(add_up)), cuts)
