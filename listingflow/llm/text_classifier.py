@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,67 +19,88 @@ from listingflow.llm.text_shape import SHARES, measure_shape
 from listingflow.runtime import materialize, materialize_columns
 
 _BUCKETS = 1 << 20
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6)
 _WORD_BYTES = blocks.folding_table(bytes.isalnum)
-# A word's odds start from this many imagined documents with the overall share of each label.
-_IMAGINED_DOCUMENTS = 10
-_MIN_DOCUMENTS = 3
-_TELLING_LOG_ODDS = 1.0
-_FEATURES = len(SHARES) + 6
+# Dwelling on a word says more than mentioning it, but no single text may decide the word's odds.
+_MAX_USES = 4
+# A word's odds start from this many imagined uses with the overall share of each label.
+_IMAGINED_USES = 10
+_TELLING_LOG_ODDS = (1.0, 2.0)
+_FEATURES = len(SHARES) + 4 + 4 * len(_TELLING_LOG_ODDS)
 _PENALTY = 1.0
+_UNKNOWN = -1
 
 
-def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hash buckets of each text's words and word beginnings, as a ragged table."""
+class _Bags(NamedTuple):
+    """One entry for each text of a block and each hash bucket of its words and word beginnings."""
+
+    text: np.ndarray
+    bucket: np.ndarray
+    uses: np.ndarray
+
+
+def _bags(texts: pa.Array) -> _Bags:
     words, bounds = blocks.split_words(texts, _WORD_BYTES)
     numbers, vocabulary = blocks.number_values(words.cast(pa.binary()))
-    forms = pa.concat_arrays([vocabulary, pc.binary_slice(vocabulary, 0, _STEM_BYTES)]).to_numpy(zero_copy_only=False)
-    buckets = np.fromiter(map(xxhash.xxh32_intdigest, forms), np.int64, len(forms)).reshape(2, -1) % _BUCKETS
-    return blocks.distinct_per_row(np.tile(blocks.owners(bounds), 2), buckets[:, numbers].ravel(), len(texts))
+    forms = [vocabulary, *(pc.binary_slice(vocabulary, 0, length) for length in _STEM_BYTES)]
+    spelled = pa.concat_arrays(forms).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.int64, len(spelled)).reshape(len(forms), -1)
+    # The offset keeps a short word apart from its beginnings, which are spelled the same.
+    buckets = (hashes + np.arange(len(forms))[:, None]) % _BUCKETS
+    keys, uses = np.unique(blocks.owners(bounds) * _BUCKETS + buckets[:, numbers], return_counts=True)
+    return _Bags(keys // _BUCKETS, keys % _BUCKETS, np.minimum(uses, _MAX_USES))
+
 
+def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Bags, np.ndarray]]:
+    """Blocks of examples with their bags, and the uses that each entry adds by target and label."""
+    for batch in batches:
+        for run in blocks.runs_within(blocks.as_bytes(batch["text"])[1], blocks.BLOCK_BYTES):
+            rows = batch[run]
+            bags, labels = _bags(rows["text"]), to_matrix(rows["labels"], len(rows["labels"][0]))
+            has_label = labels.T[:, None, :] == np.arange(2)[:, None]
+            yield rows, bags, has_label[:, :, bags.text] * bags.uses
 
-def _word_log_odds(examples: DataFrame, target_count: int) -> np.ndarray:
-    """For each target and bucket, how much holding it shifts the log odds of label 1. The size is fixed."""
+
+def _count_uses(examples: DataFrame, target_count: int) -> np.ndarray:
+    """The uses of every bucket by target and label. The size is fixed."""
+    shape = (target_count, 2, _BUCKETS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The bucket after the last counts the documents themselves.
-        counts = np.zeros((target_count, 2, _BUCKETS + 1), np.int32)
-        for batch in batches:
-            for run in blocks.runs_within(blocks.as_bytes(batch["text"])[1], blocks.BLOCK_BYTES):
-                buckets, bounds = _word_buckets(batch["text"][run])
-                for target, labels in enumerate(to_matrix(batch["labels"][run], target_count).T):
-                    for label in (0, 1):
-                        held = buckets[np.repeat(labels == label, np.diff(bounds))]
-                        np.add.at(counts[target, label], held, np.int32(1))
-                        counts[target, label, -1] += np.count_nonzero(labels == label)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    cells = examples.select("text", "labels").mapInArrow(count, "cell long, count int")
-    totals = cells.groupBy("cell").agg(F.sum("count").cast("float").alias("count")).toArrow()
-    counts = np.zeros((target_count, 2, _BUCKETS + 1), np.float32)
-    counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-
-    holders, documents = counts[:, :, :-1], counts[:, :, -1:] + 1
-    lifts = np.log(holders / (documents / documents.sum(axis=1, keepdims=True)) + _IMAGINED_DOCUMENTS)
-    return np.where(holders.sum(axis=1) >= _MIN_DOCUMENTS, lifts[:, 1] - lifts[:, 0], 0)
-
-
-def _features(texts: pa.Array, word_log_odds: np.ndarray) -> pa.Array:
-    """``_FEATURES`` numbers per target: the shape, the length, and the mean, extremes and tails of the word odds."""
+        uses = np.zeros(shape, np.int64)
+        for _, bags, added in _labelled_blocks(batches):
+            for cell in np.ndindex(target_count, 2):
+                np.add.at(uses[cell], bags.bucket, added[cell])
+        yield pa.record_batch({"cell": np.flatnonzero(uses), "uses": uses[uses > 0]})
+
+    totals = examples.mapInArrow(count, "cell long, uses long").groupBy("cell").agg(F.sum("uses")).toArrow()
+    uses = np.zeros(shape, np.int32)
+    uses.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return uses
+
+
+def _log_odds(uses: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How much a use shifts the log odds of label 1, from its bucket's ``uses`` and those of all buckets."""
+    lifts = np.log(uses * (totals + 1).sum(axis=1, keepdims=True) / (totals + 1) + _IMAGINED_USES)
+    return lifts[:, 1] - lifts[:, 0]
+
+
+def _features(texts: pa.Array, bags: _Bags, log_odds: np.ndarray) -> np.ndarray:
+    """By text and target: the shape, the length, and the mean, extremes and tails of the word odds."""
     shape = measure_shape(texts)
     common = [np.sqrt(shape[part] / np.maximum(shape[whole], 1)) for part, whole in SHARES.values()]
-    buckets, bounds = _word_buckets(texts)
-    text_of = blocks.owners(bounds)
+    size = np.maximum(np.bincount(bags.text, bags.uses, len(texts)), 1)
     columns = []
-    for odds in word_log_odds[:, buckets].astype(np.float64):
-        mean = np.bincount(text_of, odds, len(texts)) / np.maximum(np.diff(bounds), 1)
-        columns += [*common, np.log1p(shape["n_words"]), mean]
+    for odds in log_odds.astype(np.float64):
+        columns += [*common, np.log1p(shape["n_words"]), np.bincount(bags.text, odds * bags.uses, len(texts)) / size]
         for signed in (odds, -odds):
             extreme = np.zeros(len(texts))
-            np.maximum.at(extreme, text_of, signed)
-            tail = np.bincount(text_of, np.maximum(signed - _TELLING_LOG_ODDS, 0), len(texts))
-            columns += [extreme, np.log1p(tail)]
-    return to_lists(np.column_stack(columns).astype(np.float32))
+            np.maximum.at(extreme, bags.text, signed)
+            columns.append(extreme)
+            for threshold in _TELLING_LOG_ODDS:
+                telling = np.flatnonzero(signed > threshold)
+                tail = np.bincount(bags.text[telling], (signed[telling] - threshold) * bags.uses[telling], len(texts))
+                columns += [np.log1p(tail), np.sqrt(tail / size)]
+    return np.column_stack(columns).reshape(len(texts), len(log_odds), _FEATURES)
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
@@ -103,31 +125,57 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.nd
             return float(weights[0] - weights[1:] @ (centre / scale)), weights[1:] / scale
 
 
+def _fit_regressions(examples: DataFrame, uses: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The intercept and weights of each target.
+
+    An example is described by the word odds of all the *others*, so the regression learns how far to trust these
+    odds on unseen text, and no label has to be kept back for that.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(uses)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bags, own in _labelled_blocks(batches):
+            features = _features(rows["text"], bags, _log_odds(shared.value[:, :, bags.bucket] - own, totals))
+            flat = to_lists(features.reshape(len(rows), -1).astype(np.float32))
+            yield pa.record_batch({"doc_id": rows["doc_id"], "labels": rows["labels"], "features": flat})
+
+    described = examples.mapInArrow(describe, "doc_id long, labels array<int>, features array<float>")
+    per_id = described.groupBy("doc_id").agg(F.min(F.struct("labels", "features")).alias("example"))
+    gathered = per_id.select("doc_id", "example.*").toArrow().sort_by("doc_id")
+    shared.unpersist()
+    features = to_matrix(gathered["features"], len(uses) * _FEATURES).reshape(-1, len(uses), _FEATURES)
+    fits = [
+        fit_logistic(features[labels != _UNKNOWN, target].astype(np.float64), labels[labels != _UNKNOWN])
+        for target, labels in enumerate(to_matrix(gathered["labels"], len(uses)).T)
+    ]
+    return np.array([intercept for intercept, _ in fits]), np.array([weights for _, weights in fits])
+
+
 def with_text_log_odds(texts: DataFrame, labels: DataFrame, targets: Sequence[str], max_labelled: int) -> DataFrame:
     """Replace ``text`` by ``<target>_log_odds`` for each 0/1 column of ``labels``, and add ``is_example``.
 
-    At most ``max_labelled`` labelled ids are drawn by hash, which bounds all that is broadcast or collected. One
-    half gives the odds of the words. The other fits the regression, which so learns how far to trust these odds on
-    unseen text. Null labels are ignored and contradictory ones count as 0; without labels the odds are even.
+    At most ``max_labelled`` labelled ids are drawn by hash, which bounds all that is broadcast or collected. Copies
+    of a text teach once. Null labels are ignored and contradictory ones count as 0; without labels the odds are even.
     """
-    known = F.array(*(F.coalesce(F.min((F.col(name).cast("int") > 0).cast("int")), F.lit(-1)) for name in targets))
-    labelled = labels.groupBy("doc_id").agg(known.alias("labels")).where(F.array_max("labels") >= 0).dropna()
+    answers = [f"answer_{place}" for place in range(len(targets))]
+    lowest = [F.min((F.col(name).cast("int") > 0).cast("int")).alias(answer) for name, answer in zip(targets, answers)]
+    labelled = labels.dropna(subset=["doc_id"]).groupBy("doc_id").agg(*lowest).dropna("all", subset=answers)
     sample = materialize(labelled.orderBy(uniform(F.col("doc_id")), "doc_id").limit(max_labelled))
-    teaches_words = uniform(F.col("doc_id"), F.lit("half")) < 0.5
-    word_log_odds = _word_log_odds(texts.join(F.broadcast(sample.where(teaches_words)), "doc_id"), len(targets))
-
-    shared = texts.sparkSession.sparkContext.broadcast(word_log_odds)
-    features = blocks.over_blocks("text", "array<float>", lambda: lambda block: _features(block, shared.value))
-    described = materialize_columns(texts.withColumn("features", features).drop("text"))
-    examples = described.join(F.broadcast(sample.where(~teaches_words)), "doc_id")
-    gathered = examples.groupBy("doc_id", "labels").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-    matrix = to_matrix(gathered["features"], len(targets) * _FEATURES).astype(np.float64)
-
-    log_odds = {}
-    for place, (name, answers) in enumerate(zip(targets, to_matrix(gathered["labels"], len(targets)).T)):
-        own = range(place * _FEATURES, (place + 1) * _FEATURES)
-        intercept, weights = fit_logistic(matrix[answers >= 0][:, own], answers[answers >= 0])
-        terms = (weight * F.col("features")[feature] for feature, weight in zip(own, weights.tolist()))
-        log_odds[f"{name}_log_odds"] = sum(terms, F.lit(intercept))
-    marked = described.join(F.broadcast(sample), "doc_id", "left").withColumn("is_example", F.isnotnull("labels"))
-    return marked.withColumns(log_odds).drop("features", "labels")
+    known = F.array(*(F.coalesce(F.min(answer), F.lit(_UNKNOWN)) for answer in answers))
+    copies = texts.join(F.broadcast(sample), "doc_id").groupBy("text")
+    examples = materialize_columns(copies.agg(F.min("doc_id").alias("doc_id"), known.alias("labels")))
+
+    uses = _count_uses(examples, len(targets))
+    totals = uses.sum(axis=2, keepdims=True, dtype=np.float64)
+    intercepts, weights = _fit_regressions(examples, uses, totals)
+    shared = texts.sparkSession.sparkContext.broadcast(_log_odds(uses, totals).astype(np.float32))
+
+    def score(block: pa.Array) -> pa.Array:
+        bags = _bags(block)
+        return to_lists(intercepts + (_features(block, bags, shared.value[:, bags.bucket]) * weights).sum(axis=2))
+
+    outputs = blocks.over_blocks("text", "array<double>", lambda: score)
+    scored = materialize_columns(texts.withColumn("log_odds", outputs).drop("text"))
+    marked = scored.join(F.broadcast(sample.select("doc_id", F.lit(True).alias("is_example"))), "doc_id", "left")
+    log_odds = {f"{name}_log_odds": F.col("log_odds")[place] for place, name in enumerate(targets)}
+    return marked.withColumns({"is_example": F.isnotnull("is_example"), **log_odds}).drop("log_odds")

@@ -114,6 +114,24 @@ def test_scores_of_odd_rows_placed_by_url(spark):
     assert list(unseen.quality_score > 0.5) == list(unseen.doc_id % 2 == 0)
 
 
+def test_dwelling_on_a_word_is_told_from_mentioning_it(spark):
+    rows = [(k, f"{prose(k)} {' '.join(f'grobnik {prose(-k, 3)}' for _ in range(1 + 3 * (k % 2)))}") for k in range(80)]
+    rows += [(k, prose(k)) for k in range(80, 400)]
+    labels = label_table(spark, [(k, int(k >= 80 or k % 2 == 0)) for k in range(20, 400)])
+    scored = score_documents(table(spark, rows), labels, F.col("source"), F.col("lang")).where("NOT is_example")
+    assert as_tuples(scored, "doc_id", F.col("quality_score") > 0.5) == in_order((k, k % 2 == 0) for k in range(20))
+
+
+def test_copies_of_an_example_teach_once(spark):
+    def log_odds(copies):
+        rows = [(k, junk(k) if k % 2 else prose(k)) for k in range(60)] + [(100 + k, junk(1)) for k in range(copies)]
+        labels = label_table(spark, [(k, int(k < 40 and k % 2 == 0)) for k, _ in rows if not 40 <= k < 60])
+        scored = score_documents(table(spark, rows), labels, F.col("source"), F.col("lang"))
+        return as_tuples(scored.where("doc_id < 60"), "doc_id", "quality_log_odds")
+
+    assert log_odds(500) == log_odds(0)
+
+
 def test_empty_tables(spark):
     nothing, site = label_table(spark, []), (F.col("source"), F.col("lang"))
     assert apply_quality_rules(table(spark, []), nothing).rows.collect() == []
