@@ -5,13 +5,15 @@ Everything is one column expression, so the search needs neither a shuffle nor a
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.llm.documents import texts_of
+from listingflow.llm.documents import texts_of, unused_name, whole_text
 
 CONTEXT_CHARACTERS = 32
 CONTEXT_WEIGHT = 0.35
@@ -152,15 +154,15 @@ RECOGNIZERS = (
 )
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Running sums of an array by doubling, which takes n log n steps where appending would take n squared."""
+def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """Running sums or maxima of an array by doubling, in n log n steps where appending would take n squared."""
     doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers))).cast("int"))
 
-    def add_earlier(sums: Column, doubling: Column) -> Column:
+    def widen(so_far: Column, doubling: Column) -> Column:
         distance = F.pow(F.lit(2), doubling).cast("int")
-        return F.transform(sums, lambda value, place: value + F.coalesce(F.get(sums, place - distance), F.lit(0)))
+        return F.transform(so_far, lambda value, at: combine(value, F.coalesce(F.get(so_far, at - distance), F.lit(0))))
 
-    return F.aggregate(doublings, numbers, add_earlier)
+    return F.aggregate(doublings, numbers, widen)
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
@@ -189,7 +191,7 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, precedence: int, min_sc
             return F.when(recognizer.is_valid(matches[place]), F.struct(*(v.alias(k) for k, v in fields.items())))
 
         steps = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
-        spans = F.transform(_let(steps, _running_sums), span)
+        spans = F.transform(_let(steps, lambda lengths: _running(add, lengths)), span)
         return F.filter(spans, lambda found: found["score"] >= (0.0 if recognizer.certain else min_score))
 
     def confirm(matches: Column) -> Column:
@@ -231,3 +233,40 @@ def find_personal_data(
     # A generator's output is computed once per row, however often later expressions and filters use it.
     texts = texts_of(documents).select("doc_id", F.explode(F.array("text")).alias("text"))
     return texts.select("doc_id", F.explode(F.array(spans)).alias("spans"))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with a placeholder for each run of overlapping spans, of which there must be at least one.
+
+    It is cut as UTF-32, where an offset is found at once; in UTF-8 every cut would scan the text from its start.
+    """
+
+    def cut_and_join(wide: Column, reaches: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            # The decoder takes one byte order mark for itself, so a U+FEFF of the text survives.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+
+        def up_to(span: Column, place: Column) -> Column:
+            reach = F.coalesce(F.get(reaches, place - 1), F.lit(0))
+            placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= reach, F.concat(between(reach, span["start"]), placeholder))
+
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), between(F.array_max(reaches), F.length(text)))
+
+    reaches = _let(F.transform(spans, lambda span: span["end"]), lambda ends: _running(F.greatest, ends))
+    return _let(F.encode(text, "UTF-32"), lambda wide: _let(reaches, lambda known: cut_and_join(wide, known)))
+
+
+def redact_personal_data(
+    documents: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> DataFrame:
+    """Replace each span of :func:`find_personal_data` in ``text`` by its kind, as in '[EMAIL]'.
+
+    Spans that overlap become one placeholder, that of the first. Every row comes back with its other columns
+    unchanged, and a text without spans, null included, stays as it is. Nothing is shuffled.
+    """
+    text, spans = (unused_name(documents, name) for name in ("whole_text", "spans"))
+    texts = documents.withColumn(text, F.explode(F.array(whole_text())))
+    found = texts.withColumn(spans, F.explode(F.array(personal_data_spans(F.col(text), recognizers, min_score))))
+    redacted = F.when(F.size(spans) > 0, _masked(F.col(text), F.col(spans))).otherwise(F.col("text"))
+    return found.withColumn("text", redacted).drop(text, spans)

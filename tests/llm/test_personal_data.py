@@ -5,9 +5,9 @@ import random
 import re
 
 from listingflow.llm.jobs import personal_data_report
-from listingflow.llm.personal_data import find_personal_data
+from listingflow.llm.personal_data import find_personal_data, redact_personal_data
 from tests.helpers import plan_of, read_pandas
-from tests.llm.corpora import in_order, odd_rows, table
+from tests.llm.corpora import as_tuples, in_order, odd_rows, table
 
 
 def digits(match):
@@ -82,8 +82,23 @@ def test_long_runs_and_many_matches_neither_overflow_nor_crawl(spark):
     assert len(many) == 30_000 and {text for _, text, _ in many} == {"a@b.c"}
 
 
+def test_redaction_replaces_the_spans_and_nothing_else(spark):
+    texts = {
+        "a@b.c": "[EMAIL]",
+        "\ufeff😀 a@b.c\ufeffé, host 10.0.0.1.": "\ufeff😀 [EMAIL]\ufeffé, host [IP].",
+        "to a@10.0.0.1.x.10.0.0.2.y or 4111 1111 1111 1111@b.c!": "to [EMAIL] or [CARD]!",
+        "4111 1111 1111 1112": "4111 1111 1111 1112",
+        "é a@b.c " * 30_000: "é [EMAIL] " * 30_000,
+    }
+    documents, expected = (table(spark, [*enumerate(side), *odd_rows()]) for side in (texts, texts.values()))
+    redacted = redact_personal_data(documents)
+    assert redacted.columns == documents.columns and "Python" not in plan_of(redacted)
+    assert as_tuples(redacted, "*") == as_tuples(expected, "*")
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(table(spark, [])).collect() == []
+    assert redact_personal_data(table(spark, [])).collect() == []
 
 
 def test_the_report_digests_the_spans_without_python(spark, data_dir):
