@@ -59,7 +59,7 @@ class FittedParts:
         if not self.frozen:
             rows = fit()
             spark, path = rows.sparkSession, path if self.folder else new_folder(rows.sparkSession, name)
-            rows.write.partitionBy(column).parquet(path, mode="overwrite")
+            rows.write.partitionBy(column).parquet(path)
             write_json(spark, f"{path}/_schema.json", rows.schema.jsonValue())
         return spark.read.schema(T.StructType.fromJson(read_json(spark, f"{path}/_schema.json"))).parquet(path)
 

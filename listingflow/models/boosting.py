@@ -110,7 +110,7 @@ class BoostedModel:
         columns = self.trees._asdict()
         summary = {"base": self.base, "roots": columns.pop("roots").tolist(), "errors": list(self.validation_errors)}
         nodes = pa.table({"node": np.arange(len(self.trees.left)), **columns})
-        spark.createDataFrame(nodes).write.parquet(f"{path}/nodes", mode="overwrite")
+        spark.createDataFrame(nodes).write.parquet(f"{path}/nodes")
         write_json(spark, f"{path}/model.json", summary)
 
     @classmethod

@@ -51,7 +51,7 @@ class LinearModel:
 def save_linear_models(models: Sequence[LinearModel], spark: SparkSession, path: str) -> None:
     """Store models as a Parquet table with one row each."""
     table = pa.Table.from_pylist([{"model_no": number, **vars(model)} for number, model in enumerate(models)])
-    spark.createDataFrame(table).write.parquet(path, mode="overwrite")
+    spark.createDataFrame(table).write.parquet(path)
 
 
 def load_linear_models(spark: SparkSession, path: str) -> list[LinearModel]:

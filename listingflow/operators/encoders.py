@@ -61,7 +61,7 @@ class CategoryEncoder:
 
     def save(self, path: str) -> None:
         """Store the encoder under ``path``."""
-        self.codes.rows.write.parquet(f"{path}/codes", mode="overwrite")
+        self.codes.rows.write.parquet(f"{path}/codes")
         settings = {"columns": list(self.columns), "unseen": self.unseen}
         write_json(self.codes.rows.sparkSession, f"{path}/settings.json", settings)
 

@@ -57,7 +57,7 @@ class Lookup:
 
     def save(self, path: str) -> None:
         """Store the table under ``path``."""
-        self.rows.write.parquet(path, mode="overwrite")
+        self.rows.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Lookup:

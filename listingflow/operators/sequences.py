@@ -88,7 +88,7 @@ class WordIndex:
 
     def save(self, path: str) -> None:
         """Store the index under ``path``."""
-        self.words.write.parquet(f"{path}/words", mode="overwrite")
+        self.words.write.parquet(f"{path}/words")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordIndex:

@@ -141,7 +141,7 @@ class Tfidf:
 
     def save(self, path: str) -> None:
         """Store the vocabulary and its settings under ``path``."""
-        self.vocabulary.write.parquet(f"{path}/terms", mode="overwrite")
+        self.vocabulary.write.parquet(f"{path}/terms")
         settings = {"fields": list(map(asdict, self.fields)), "sublinear": self.sublinear}
         write_json(self.vocabulary.sparkSession, f"{path}/settings.json", settings)
 

@@ -27,7 +27,7 @@ from listingflow.sources.tables import in_split, read_ads
 
 def saved_and_reloaded(encoder: CategoryEncoder, output: JobOutput, name: str) -> CategoryEncoder:
     """Store an encoder and return the stored copy, so that a job encodes exactly as later jobs will."""
-    encoder.save(output.path(name))
+    encoder.save(output.new_path(name))
     return CategoryEncoder.load(output.spark, output.path(name))
 
 

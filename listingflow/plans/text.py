@@ -56,7 +56,7 @@ def _stored_term_weights(
     stored, _ = run_concurrently(
         spark,
         lambda: output.table("term_vectors", vectors, ["split"]),
-        lambda: model.save(output.path("vocabulary")),
+        lambda: model.save(output.new_path("vocabulary")),
     )
     return model.entries(stored)
 
@@ -78,7 +78,7 @@ def multi_field_tfidf(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def word_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number all description words by frequency, and store that index for sequence models."""
-    path = JobOutput(spark, output_dir).path("word_index")
+    path = JobOutput(spark, output_dir).new_path("word_index")
     words.fit_word_index(read_ads(spark, data_dir, MODEL_SPLITS)).save(path)
     return WordIndex.load(spark, path).words
 
@@ -92,7 +92,7 @@ def sequence_dataset(
     index, role = run_concurrently(
         spark, lambda: words.fit_word_index(ads, scope), lambda: role_of(ads, NETWORK_HOLDOUT)
     )
-    index.save(output.path("word_index"))
+    index.save(output.new_path("word_index"))
     sequences = words.description_sequences(ads.select(*AD_KEY, LABEL, "description"), index)
     dataset = sequences.select(*AD_KEY, role.alias("role"), F.col(LABEL).alias("label"), "word_ids")
     return output.table("sequences", dataset, ["role"])

@@ -44,7 +44,7 @@ def impute_image_class_from_text(spark: SparkSession, data_dir: str, output_dir:
     output = JobOutput(spark, output_dir)
     docs = _documents(spark, data_dir, "image_top_1")
     model = WordVotes.fit(docs.where(F.col("role") == FIT), "words", "image_top_1")
-    model.save(output.path("models/image_class"))
+    model.save(output.new_path("models/image_class"))
     trusted = F.when(F.col("confidence") > MIN_CONFIDENCE, F.col("predicted_class").cast("double"))
     filled = model.transform(docs, "words").withColumn("filled_class", F.coalesce("image_top_1", trusted))
     return _publish(output, filled, "filled_class", "image_top_1")
@@ -61,8 +61,8 @@ def impute_price_from_text(spark: SparkSession, data_dir: str, output_dir: str |
     vectors = materialize_for_passes(tfidf.transform(docs).withColumn("label", F.log1p("price")))
     fit_rows = vectors.where(F.col("role") == FIT)
     model = Ridge(tolerance=1e-3).fit(fit_rows)
-    tfidf.save(output.path("models/price_vocabulary"))
-    model.save(spark, output.path("models/price"))
+    tfidf.save(output.new_path("models/price_vocabulary"))
+    model.save(spark, output.new_path("models/price"))
 
     predicted = F.expm1(clip(F.col("prediction"), 0.0, fit_rows.agg(F.max("label")).first()[0]))
     filled = model.transform(vectors).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import types as T
 from listingflow.operators.joins import align, require_unique
 from listingflow.runtime import materialize
 from listingflow.schema import AD_KEY
-from listingflow.sources.files import matching_names, read_json, write_json
+from listingflow.sources.files import OwnFiles, make_way, matching_names, move, read_json, write_json
+
+_SCHEMA = "_schema.json"
 
 
 class BlockStore:
@@ -24,23 +27,28 @@ class BlockStore:
     def write(self, name: str, block: DataFrame) -> DataFrame:
         """Store the splits that ``block`` holds, leave its other splits alone, and return the stored block.
 
-        The block is computed once. If it holds a key twice, it is rejected before anything is written.
+        The block is computed once. If it holds a key twice, it is rejected before anything is written. A split
+        takes its place only when it is complete, and the version it replaces is kept in ``_earlier``.
         """
         block = materialize(block)
         require_unique(block, self.keys, f"block {name!r}")
-        writer = block.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.keys[0])
-        writer.parquet(f"{self.folder}/{name}", mode="overwrite")
-        write_json(self.spark, self._schema_path(name), block.schema.jsonValue())
+        own = OwnFiles(self.spark)
+        staging = own.claim(f"{self.folder}/_staging-{uuid.uuid4().hex}")
+        block.write.partitionBy(self.keys[0]).parquet(staging)
+        write_json(self.spark, f"{staging}/{_SCHEMA}", block.schema.jsonValue())
+        for part in (*matching_names(self.spark, f"{staging}/*=*"), _SCHEMA):
+            move(self.spark, f"{staging}/{part}", make_way(self.spark, self.folder, f"{name}/{part}"))
+        own.discard(staging)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         """Read one block with the columns and types it was written with, even if it has no rows."""
-        schema = T.StructType.fromJson(read_json(self.spark, self._schema_path(name)))
+        schema = T.StructType.fromJson(read_json(self.spark, f"{self.folder}/{name}/{_SCHEMA}"))
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").select(*schema.names)
 
     def names(self, pattern: str = "*") -> list[str]:
         """List the blocks whose name matches a glob pattern, in name order."""
-        return matching_names(self.spark, f"{self.folder}/{pattern}")
+        return [name for name in matching_names(self.spark, f"{self.folder}/{pattern}") if not name.startswith("_")]
 
     def load(self, pattern: str = "*") -> DataFrame:
         """Put the matching blocks side by side: one row per key in any of them, null where one lacks it."""
@@ -48,6 +56,3 @@ class BlockStore:
         if not names:
             raise FileNotFoundError(f"no block in {self.folder} matches {pattern!r}")
         return align([self.read(name) for name in names], self.keys, how="full")
-
-    def _schema_path(self, name: str) -> str:
-        return f"{self.folder}/{name}/_schema.json"

@@ -38,6 +38,6 @@ def read_csv(
     )
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of CSV files, one per task and each with a header."""
-    rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(str(path), mode=mode)
+    rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(str(path))

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 from contextlib import closing
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over names that begin with an underscore.
+EARLIER_VERSIONS = "_earlier"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -67,6 +71,28 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
+def require_empty(spark: SparkSession, folder: str) -> None:
+    """Raise ``FileExistsError`` unless the folder is new or empty."""
+    if matching_names(spark, f"{folder}/*"):
+        raise FileExistsError(f"{folder} already holds files; name a new or empty folder")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def make_way(spark: SparkSession, folder: str, name: str) -> str:
+    """Return the free path ``folder/name``. An earlier version is kept as ``folder/_earlier/name/<time>``."""
+    path = f"{folder}/{name}"
+    if exists(spark, path):
+        move(spark, path, f"{folder}/{EARLIER_VERSIONS}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    return path
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write settings, a schema or a report as one JSON file."""
     file_system, location = _locate(spark, path)

@@ -12,7 +12,7 @@ from listingflow import __version__
 from listingflow.runtime import new_folder
 from listingflow.sources.blocks import BlockStore
 from listingflow.sources.csv import read_csv, write_csv
-from listingflow.sources.files import exists, matching_names, write_json
+from listingflow.sources.files import exists, make_way, require_empty, write_json
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +20,9 @@ _MARKER = "_listingflow.json"
 
 
 class JobOutput:
-    """Writes each artefact under its own name, where a rerun writes over it.
+    """Writes each artefact under its own name. A rerun takes the name over and keeps the old version in ``_earlier``.
 
-    So that this can never hit anyone else's files, the folder must be new, empty, or marked by an earlier run.
+    So that this can never touch anyone else's files, the folder must be new, empty, or marked by an earlier run.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -30,29 +30,32 @@ class JobOutput:
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
         self.blocks = BlockStore(spark, self.path("blocks"))
         if folder and not self.has(_MARKER):
-            if matching_names(spark, self.path("*")):
-                raise FileExistsError(f"{self.folder} holds files that no job wrote; name a new or empty folder")
+            require_empty(spark, self.folder)
             write_json(spark, self.path(_MARKER), {"version": __version__})
 
     def path(self, name: str) -> str:
         """Return the path of an artefact."""
         return f"{self.folder}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """Return the path of an artefact, free for a new version."""
+        return make_way(self.spark, self.folder, name)
+
     def has(self, name: str) -> bool:
         """Tell whether an earlier run left this artefact."""
         return exists(self.spark, self.path(name))
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        rows.write.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")
+        rows.write.partitionBy(*partition_by).parquet(self.new_path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write CSV with a header and return what reads back from it."""
-        write_csv(rows, self.path(name), partition_by, mode="overwrite")
+        write_csv(rows, self.new_path(name), partition_by)
         return read_csv(self.spark, self.path(name), rows.schema, null_markers=[""])
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and keep them as ``reports/<name>.json``."""
         log.info("%s: %s", name, figures)
-        write_json(self.spark, self.path(f"reports/{name}.json"), figures)
+        write_json(self.spark, self.new_path(f"reports/{name}.json"), figures)

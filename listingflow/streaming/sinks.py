@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingflow.operators.combine import keep_first
-from listingflow.sources.files import OwnFiles, matching_names, write_json
+from listingflow.sources.files import OwnFiles, make_way, matching_names, write_json
 
 _BATCH = "batch_no"
 # So many batches are merged into one folder at a time.
@@ -49,7 +49,7 @@ class BatchTable:
         taken_in = sorted(set(self._current(batch_no)) - set(self._current(batch_no + 1)))
         if taken_in:
             rows = self._merged(rows.withColumn(_BATCH, F.lit(batch_no)).unionByName(self._batches(taken_in)))
-        rows.write.parquet(self._own.claim(self._folder(batch_no)), mode="overwrite")
+        rows.write.parquet(self._own.claim(make_way(self.spark, self.path, f"{_BATCH}={batch_no}")))
         write_json(self.spark, self._own.claim(f"{self.path}/_commits/{batch_no}"), {})
         for superseded in (f"{self.path}/_commits/{batch_no - 1}", *map(self._folder, taken_in)):
             self._own.discard(superseded)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from listingflow.runtime import core_count, estimated_bytes
-from listingflow.sources.files import exists, is_file, read_json, version_of, write_json
+from listingflow.sources.files import exists, is_file, make_way, read_json, version_of, write_json
 
 DEFAULT_BATCHES = 3
 
@@ -39,7 +39,7 @@ def _slice_once(table: DataFrame, version: list[int], staging: str, batches: int
     spark, slices, marker = table.sparkSession, f"{staging}/slices", f"{staging}/sliced.json"
     if not exists(spark, marker):
         per_batch = min(core_count(spark), 1 + estimated_bytes(table) // (batches * _MIN_SLICE_BYTES))
-        table.repartition(batches * per_batch).write.parquet(slices, mode="overwrite")
+        table.repartition(batches * per_batch).write.parquet(make_way(spark, staging, "slices"))
         write_json(spark, marker, {"batches": batches, "version": version})
     elif read_json(spark, marker).get("version") != version:
         raise ValueError("the input file changed after it was streamed; deliver new rows as new files in a folder")

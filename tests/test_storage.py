@@ -4,10 +4,13 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from listingflow import cli
-from listingflow.plans import predictions
+from listingflow.demand import fit_run
+from listingflow.operators.joins import Lookup
+from listingflow.plans import encodings, predictions, text
 from listingflow.runtime import materialize, shared_folder
 from listingflow.sources.blocks import BlockStore
 from listingflow.sources.outputs import JobOutput
@@ -29,6 +32,8 @@ def test_rewriting_one_split_of_one_block_leaves_the_rest_alone(spark, block, tm
         ("test", "2", 2, None, None),
         ("train", "1", 1, 1, None),
     ]
+    (replaced,) = (tmp_path / "_earlier/a/split=test").iterdir()
+    assert spark.read.parquet(str(replaced)).collect() == [("1", 2)] and not list(tmp_path.glob("_staging*"))
 
 
 def test_a_repeated_key_is_rejected_and_nothing_is_written(spark, block, tmp_path):
@@ -64,6 +69,27 @@ def test_a_rerun_replaces_the_submission(spark, tiny_dir, tmp_path):
     assert len(first) == len(second) == 40 and first != second
     headers = {part.read_text().splitlines()[0] for part in (tmp_path / "submission").glob("*.csv")}
     assert headers == {"item_id,deal_probability"}
+    (replaced,) = (tmp_path / "_earlier/submission").iterdir()
+    assert spark.read.csv(str(replaced), header=True).count() == 40
+
+
+@pytest.mark.parametrize("job", [encodings.label_encode, text.word_index])
+def test_a_rerun_keeps_what_the_earlier_run_fitted(spark, tiny_dir, tmp_path, job):
+    def stored_files():
+        return {path.name for path in tmp_path.rglob("part-*")}
+
+    first, before = sorted(job(spark, tiny_dir, tmp_path).collect()), stored_files()
+    assert sorted(job(spark, tiny_dir, tmp_path).collect()) == first
+    assert before and before < stored_files()
+
+
+def test_saving_refuses_a_path_that_is_in_use(spark, block, tiny_dir, tmp_path):
+    (tmp_path / "run.json").write_text("someone's notes")
+    with pytest.raises(AnalysisException, match="already exists"):
+        Lookup.of(block).save(str(tmp_path))
+    with pytest.raises(FileExistsError):
+        fit_run(spark, tiny_dir, "text_only", str(tmp_path))
+    assert (tmp_path / "run.json").read_text() == "someone's notes"
 
 
 def test_the_command_line_runs_a_job_with_parameters(spark, tiny_dir, tmp_path):

@@ -77,6 +77,13 @@ def test_appended_batches_are_compacted_and_a_run_removes_only_its_own(spark, tm
     assert {folder.name[-1] for folder in tmp_path.glob("batch_no=*")} == set("0356")
 
 
+def test_a_batch_that_a_stopped_run_left_uncommitted_is_written_anew(spark, tmp_path):
+    spark.range(5, 9).write.parquet(f"{tmp_path}/batch_no=0")
+    table = sinks.BatchTable(spark, str(tmp_path), spark.range(0).schema)
+    table.write(spark.range(2), 0)
+    assert column(table.read(), "id", "id") == [0, 1] and list(tmp_path.glob("_earlier/batch_no=0/*/part-*"))
+
+
 def test_a_single_input_file_that_has_changed_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"key": [1]}), tmp_path / "in.parquet")
     stream_table(spark, f"{tmp_path}/in.parquet", "key long", f"{tmp_path}/staging")
