@@ -68,7 +68,7 @@ def token_file_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode all documents into token files and report each one's place, length and checksum in them."""
-    folder = JobOutput(spark, output_dir).path("token_files")
+    folder = JobOutput(spark, output_dir).new_path("token_files")
     return write_and_verify_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer_dir)
 
 
