@@ -24,7 +24,7 @@ from listingflow.runtime import spread
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-# Texts are parsed in segments of this many bytes, all side by side. A phrase ends with its segment.
+# Texts are parsed in segments of this many bytes, all side by side. Phrases run on across their borders.
 SEGMENT_BYTES = 256
 
 _LETTER = r"\p{L}"
@@ -79,10 +79,11 @@ def _predict(automata: tuple[tuple[str, int, bytes], ...], texts: pa.Array) -> p
         return blocks.struct_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
     segments, bounds = _segments(texts)
     side_by_side = np.ascontiguousarray(segments.T)
+    continues = ~blocks.starts_run(blocks.owners(bounds))
     bits = np.array(
         [
-            blocks.row_sums(count_phrases(automaton, side_by_side), bounds) * (8 + math.log2(1 + reference_bytes))
-            for _, reference_bytes, automaton in automata
+            blocks.row_sums(count_phrases(automaton, side_by_side, continues), bounds) * (8 + math.log2(1 + size))
+            for _, size, automaton in automata
         ]
     )
     winners = pa.array([lang for lang, _, _ in automata]).take(bits.argmin(axis=0))

@@ -8,6 +8,8 @@ import numpy as np
 FILLER = 0xFF
 
 _EDGE = np.dtype([("source", "<i4"), ("symbol", "u1"), ("target", "<i4")])
+# Two parsings that start at different places nearly always agree after this many bytes.
+_SETTLING_BYTES = 64
 
 
 def build_automaton(reference: bytes) -> bytes:
@@ -38,11 +40,10 @@ def build_automaton(reference: bytes) -> bytes:
     return np.fromiter(((state, *edge) for state, out in enumerate(edges) for edge in out.items()), _EDGE).tobytes()
 
 
-def count_phrases(automaton: bytes, segments: np.ndarray) -> np.ndarray:
-    """Cut each column of bytes greedily into the longest phrases that the reference holds, and count them.
+def _parsing_table(automaton: bytes) -> tuple[np.ndarray, bytes, int]:
+    """The flat table of moves, the column of each byte, and the state in which any byte begins a phrase.
 
-    A byte that the reference lacks is a phrase of its own. All columns advance together through one table, whose
-    entries hold the next state and, in their lowest bit, whether a new phrase began.
+    A state is the offset of its row. A move holds the next state and, in its lowest bit, whether a phrase began.
     """
     edges = np.frombuffer(automaton, _EDGE)
     alphabet = edges["symbol"][edges["source"] == 0]
@@ -52,14 +53,44 @@ def count_phrases(automaton: bytes, segments: np.ndarray) -> np.ndarray:
     width, dead_end = len(alphabet) + 2, int(edges["target"].max(initial=0)) + 1
 
     restarts = np.append([dead_end, dead_end], edges["target"][edges["source"] == 0]).astype(np.int32)
-    table = np.tile(2 * width * restarts + 1, (dead_end + 1, 1))
-    table[edges["source"], column_of[edges["symbol"]]] = 2 * width * edges["target"]
-    table[:, 1] = 2 * width * np.arange(dead_end + 1)
-
-    entries = np.full(segments.shape[1], 2 * width * dead_end, np.int32)
-    phrases = np.zeros(segments.shape[1], np.int32)
-    columns = np.frombuffer(segments.tobytes().translate(column_of.tobytes()), np.uint8).reshape(segments.shape)
-    for step in columns:
-        entries = table.take((entries >> 1) + step)
-        phrases += entries & 1
+    moves = np.tile(2 * width * restarts + 1, (dead_end + 1, 1))
+    moves[edges["source"], column_of[edges["symbol"]]] = 2 * width * edges["target"]
+    moves[:, 1] = 2 * width * np.arange(dead_end + 1)
+    return moves.ravel(), column_of.tobytes(), width * dead_end
+
+
+def _parse_side_by_side(moves: np.ndarray, states: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    phrases = np.zeros(len(states), np.int32)
+    for step in steps:
+        taken = moves.take(states + step)
+        states = taken >> 1
+        phrases += taken & 1
+    return states, phrases
+
+
+def _parse_alone(moves: np.ndarray, state: int, steps: np.ndarray) -> tuple[int, int]:
+    phrases = 0
+    for step in steps.tolist():
+        state, begins_phrase = divmod(moves.item(state + step), 2)
+        phrases += begins_phrase
+    return state, phrases
+
+
+def count_phrases(automaton: bytes, segments: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    """Cut texts greedily into the longest phrases that the reference holds; count those that begin in each segment.
+
+    A segment is a column of bytes that either starts a text or ``continues`` the one before it. A byte that the
+    reference lacks is a phrase of its own. All segments advance together, each from the state that the last bytes of
+    its predecessor suggest. The few wrong guesses are then parsed again in order, so the counts are exact.
+    """
+    moves, column_of, fresh = _parsing_table(automaton)
+    steps = np.frombuffer(segments.tobytes().translate(column_of), np.uint8).reshape(segments.shape)
+    guesses, _ = _parse_side_by_side(moves, np.full(len(continues), fresh, np.int32), steps[-_SETTLING_BYTES:])
+    starts = np.where(continues, np.roll(guesses, 1), fresh)
+    ends, phrases = _parse_side_by_side(moves, starts, steps)
+    for at in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+        while at < len(starts) and continues[at] and starts[at] != ends[at - 1]:
+            starts[at] = ends[at - 1]
+            ends[at], phrases[at] = _parse_alone(moves, int(starts[at]), steps[:, at])
+            at += 1
     return phrases

@@ -31,10 +31,25 @@ def has_letter(text):
 @given(st.text("abc", min_size=1, max_size=40), st.lists(st.text("abcd", max_size=20), min_size=1, max_size=5))
 def test_the_automaton_finds_the_longest_phrases(reference, texts):
     segments = np.array([list(text.encode().ljust(20, bytes([FILLER]))) for text in texts], np.uint8).T
-    counted = count_phrases(build_automaton(reference.encode()), segments)
+    counted = count_phrases(build_automaton(reference.encode()), segments, np.zeros(len(texts), bool))
     assert counted.tolist() == [phrases_by_search(reference, text) for text in texts]
 
 
+@settings(deadline=None)
+@given(
+    st.text("ab", min_size=1, max_size=40),
+    st.lists(st.tuples(st.text("abc", min_size=1, max_size=9), st.integers(1, 60)), min_size=1, max_size=3),
+    st.sampled_from([1, 7, 100]),
+)
+def test_phrases_run_on_across_segments_but_not_across_texts(reference, repeats, width):
+    texts = [motif * times for motif, times in repeats]
+    cuts = [(k, start) for k, text in enumerate(texts) for start in range(0, len(text), width)]
+    segments = [list(texts[k][start : start + width].encode().ljust(width, bytes([FILLER]))) for k, start in cuts]
+    holders, starts = np.array(cuts).T
+    counted = count_phrases(build_automaton(reference.encode()), np.array(segments, np.uint8).T, starts > 0)
+    assert np.bincount(holders, counted).tolist() == [phrases_by_search(reference, text) for text in texts]
+
+
 def test_whole_texts_decide_whatever_their_case_and_the_size_of_the_references(spark, tmp_path):
     model = fit_language_model(table(spark, [*EXAMPLES, (99, "a", "tiny"), *[(98, "ka ka ka", "aa")] * 500]))
     model.save(spark, str(tmp_path / "model"))
