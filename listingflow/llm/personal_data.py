@@ -19,6 +19,27 @@ CONTEXT_CHARACTERS = 32
 CONTEXT_WEIGHT = 0.35
 # Words that announce a number or code that belongs to a thing rather than a person.
 IMPERSONAL_WORDS = ("checksum", "commit", "hash", "invoice", "isbn", "md5", "order", "serial", "sha1", "version")
+# The countries of ISO 13616 by the length of their IBANs. The length tells where one ends and the next word begins.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 _SPANS_TYPE = "array<struct<start:int,precedence:int,end:int,kind:string,score:double>>"
 
@@ -68,6 +89,16 @@ def passes_mod_97(account: Column) -> Column:
     return F.length(rotated).between(15, 34) & (rest == 1)
 
 
+def _iban_pattern() -> str:
+    """An IBAN of its country's length or, failing that, any that is written in groups of four."""
+    by_country = [
+        rf"(?:{'|'.join(countries.split())})..(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    in_fours = r"....(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{'|'.join([*by_country, in_fours])})(?![A-Za-z0-9])"
+
+
 def _is_card(match: Column) -> Column:
     return F.length(_digits(match)).between(12, 19) & passes_luhn(_digits(match))
 
@@ -126,7 +157,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="iban",
-        pattern=r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        pattern=_iban_pattern(),
         score=0.9,
         context_words=("account", "bank", "iban", "transfer"),
         is_valid=passes_mod_97,

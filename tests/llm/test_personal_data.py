@@ -58,6 +58,8 @@ def test_checksums_confirm_and_context_decides(spark):
     texts = {
         "pay GB82 WEST 1234 5698 7654 32 now": ["iban"],
         "pay GB83 WEST 1234 5698 7654 32 now": [],
+        "IBAN BE68 5390 0754 7034 BIC GEBABEBB": ["iban"],
+        "DE89370400440532013000 250 EUR": ["iban"],
         "my SSN is 123-45-6789": ["ssn"],
         "part 123-45-6789": [],
         "my SSN is 666-45-6789": [],
