@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import tempfile
 import uuid
@@ -19,6 +20,8 @@ _SMALL_BYTES_PER_CORE = 64 << 20
 _MAX_CONCURRENT_JOBS = 16
 # How many partial sums one task, or the application itself, adds up.
 _FAN_IN = 16
+# A worker that has imported NumPy holds more objects than this, and a short task makes far fewer.
+_MANY_OBJECTS = 20_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -84,9 +87,22 @@ def materialize_for_passes(rows: DataFrame, rows_per_task: int = 5_000) -> DataF
     return stored if wanted == current else materialize(stored.repartition(wanted))
 
 
+def _with_imports_frozen[T](partition: Iterable[T]) -> Iterable[T]:
+    """Hand a partition on, after exempting what its worker has imported from garbage collection.
+
+    A Python worker collects garbage after every task, and walking through all its modules takes longer than a pass
+    of an iterative learner over a small block.
+    """
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return partition
+
+
 def add_in_a_tree(arrays: RDD[np.ndarray]) -> np.ndarray:
     """Add up equally shaped arrays, in as many stages as keep each receiver's share bounded."""
     depth = math.ceil(math.log(arrays.getNumPartitions(), _FAN_IN))
+    arrays = arrays.mapPartitions(_with_imports_frozen)
     return arrays.treeReduce(np.add, depth) if depth > 1 else arrays.reduce(np.add)
 
 
