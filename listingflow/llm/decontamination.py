@@ -1,7 +1,8 @@
 """Benchmark passages in training text, found with suffix arrays over the training side.
 
 Each task cuts its documents into shards, sorts the suffixes of a shard, and binary-searches every suffix of the
-benchmark in it. Words are compared exactly, never by hash, and no text is shuffled.
+benchmark in it. A match that reaches the length of a window is then followed to its end. Words are compared exactly,
+never by hash, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from listingflow.llm import blocks
 from listingflow.llm.documents import DOCUMENT, document_key, texts_of, whole_text, without_documents
-from listingflow.llm.suffix_array import matching_ranges, sort_suffixes
+from listingflow.llm.suffix_array import longest_matches, matching_ranges, sort_suffixes
 
 _WORD_BYTES = blocks.folding_table(bytes.isalnum)
 _FINDINGS = "n_words long, items array<string>, matches array<struct<start:long,end:long,item:string,item_start:long>>"
@@ -48,7 +49,7 @@ class _BenchmarkBlock:
         numbers, self.vocabulary = blocks.number_values(words)
         self.words, self.bounds = _close_rows(numbers + 1, bounds)
         self.item_at = blocks.owners(self.bounds)
-        self.window_at = np.minimum(np.diff(bounds), window)[self.item_at]
+        self.window, self.window_at = window, np.minimum(np.diff(bounds), window)[self.item_at]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text of a shard: its word count, the items with a window in it, and its longest matches."""
@@ -60,7 +61,7 @@ class _BenchmarkBlock:
 
         longest, origin = np.zeros(len(shard), np.int32), np.zeros(len(shard), np.int32)
         holders, items = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for length, starts, low, high in matching_ranges(shard, order, self.words):
+        for length, starts, low, high in matching_ranges(shard, order, self.words, self.window):
             holds_window = self.window_at[starts] <= length
             starts, low, high = starts[holds_window], low[holds_window], high[holds_window]
             lows, firsts, phrase_of = np.unique(low, return_index=True, return_inverse=True)
@@ -77,12 +78,23 @@ class _BenchmarkBlock:
                 items.append(np.repeat(self.item_at[starts[is_window]], counts))
 
         found, found_bounds = blocks.distinct_per_row(np.concatenate(holders), np.concatenate(items), len(texts))
+        self._follow_to_their_ends(shard, found, longest, origin)
         return blocks.struct_of(
             n_words=np.diff(word_bounds),
             items=blocks.lists_of(self.item_ids.take(found), found_bounds),
             matches=self._outermost_matches(longest, origin, bounds, text_at),
         )
 
+    def _follow_to_their_ends(
+        self, shard: np.ndarray, items: np.ndarray, longest: np.ndarray, origin: np.ndarray
+    ) -> None:
+        """Lengthen the matches of a full window. Only the hit words and the ``items`` that were found take part."""
+        places = np.arange(len(shard), dtype=np.int32)
+        is_hit = np.maximum.accumulate(places + longest) > places
+        positions, lengths, origins = longest_matches(shard * is_hit, self.words * np.isin(self.item_at, items))
+        is_full = lengths >= self.window
+        longest[positions[is_full]], origin[positions[is_full]] = lengths[is_full], origins[is_full]
+
     def _outermost_matches(
         self, longest: np.ndarray, origin: np.ndarray, bounds: np.ndarray, text_at: np.ndarray
     ) -> pa.Array:
@@ -130,6 +142,11 @@ def _covered_words(matches: Column) -> Column:
     return F.aggregate(matches, state(F.lit(0), F.lit(0)), add)["covered"]
 
 
+def _without_repeats(column: str) -> Column:
+    """The distinct entries of a sorted array. For structs, ``array_distinct`` would compare all pairs."""
+    return F.filter(column, lambda entry, place: ~entry.eqNullSafe(F.get(column, place - 1))).alias(column)
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Report what each document repeats from ``benchmark`` (``item_id``, ``text``).
 
@@ -153,14 +170,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Searc
         return texts.select(document_key().alias(DOCUMENT), findings.alias("findings")).select(DOCUMENT, "findings.*")
 
     def gathered(column: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(column)))).alias(column)
+        return F.sort_array(F.flatten(F.collect_set(column))).alias(column)
 
     findings = reduce(DataFrame.union, map(search_block, _benchmark_blocks(benchmark, search.benchmark_block_bytes)))
     merged = findings.groupBy(DOCUMENT, "n_words").agg(gathered("items"), gathered("matches"))
     counted = merged.withColumn("n_hit", _covered_words(F.col("matches")))
     contaminated = (F.col("n_hit") > 0) & (search.one_word_in * F.col("n_hit") >= F.col("n_words"))
+    found = map(_without_repeats, ("items", "matches"))
     return counted.select(
-        DOCUMENT, f"{DOCUMENT}.doc_id", "n_words", "n_hit", contaminated.alias("contaminated"), "items", "matches"
+        DOCUMENT, f"{DOCUMENT}.doc_id", "n_words", "n_hit", contaminated.alias("contaminated"), *found
     )
 
 

@@ -11,6 +11,8 @@ import numpy as np
 
 from listingflow.llm.blocks import starts_run
 
+_COMPARISONS_AT_ONCE = 1 << 14
+
 
 def sort_suffixes(words: np.ndarray) -> np.ndarray:
     """The positions of all words, ordered by what follows them.
@@ -50,9 +52,9 @@ def _first_reaching(
 
 
 def matching_ranges(
-    words: np.ndarray, order: np.ndarray, patterns: np.ndarray
+    words: np.ndarray, order: np.ndarray, patterns: np.ndarray, depth: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Search every suffix of ``patterns`` word by word, up to its longest match.
+    """Search the first ``depth`` words of every suffix of ``patterns``, word by word.
 
     Yields, for each length from 1, the starts of the pattern suffixes whose first words occur, with the range of
     slots in ``order`` (low, high) that holds all their occurrences.
@@ -60,10 +62,55 @@ def matching_ranges(
     starts = np.flatnonzero(patterns)
     low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(order))
     length = 0
-    while len(starts):
+    while len(starts) and length < depth:
         following, wanted = words[length:], patterns[starts + length]
         low = _first_reaching(following, order, low, high, wanted)
         high = _first_reaching(following, order, low, high, wanted + 1)
         occurs = (low < high) & (wanted > 0)
         starts, low, high, length = starts[occurs], low[occurs], high[occurs], length + 1
         yield length, starts, low, high
+
+
+def _shared_with_previous(words: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each slot, the number of first words that its suffix has in common with the one in the slot before.
+
+    Two suffixes that follow the same word share one less than those that begin with it. Only the other pairs are
+    compared, which takes n log n steps in all (Kärkkäinen, Manzini and Puglisi, 2009).
+    """
+    previous = np.append(len(words) - 1, order[:-1])
+    is_compared = (words[order - 1] != words[previous - 1]) | (words[order - 1] == 0) | (words[previous] == 0)
+    starts, gaps = order[is_compared], (previous - order)[is_compared]
+    ends = np.arange(len(words))
+    while len(starts):
+        ahead = ends[starts, None] + np.arange(max(1, _COMPARISONS_AT_ONCE // len(starts)))
+        own = words.take(ahead, mode="clip")
+        agrees = np.logical_and.accumulate((own > 0) & (own == words.take(ahead + gaps[:, None], mode="clip")), axis=1)
+        ends[starts] += agrees.sum(axis=1)
+        starts, gaps = starts[agrees[:, -1]], gaps[agrees[:, -1]]
+    return np.maximum.accumulate(ends)[order] - order
+
+
+def _last_marked(shared: np.ndarray, is_marked: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each slot, the words that it shares with the nearest marked slot before it, and the place of that."""
+    drop = (int(shared.max()) + 1) * np.cumsum(np.append(False, is_marked[:-1]))
+    nearest = np.maximum.accumulate(np.arange(len(shared)) * is_marked)
+    return np.array([np.minimum.accumulate(shared - drop) + drop, places[nearest]])
+
+
+def longest_matches(words: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The position of every word, the length of the longest run from there that ``patterns`` hold, and where.
+
+    With the suffixes of both sides in one order, the best pattern is the nearest one above or below. So the time is
+    near linear, however long or repetitive the matches are.
+    """
+    both = np.concatenate((patterns, words))
+    kept = np.flatnonzero((both > 0) | starts_run(both))
+    order = sort_suffixes(both[kept])
+    if not len(order):
+        return order, order, order
+    shared, places = _shared_with_previous(both[kept], order), kept[order]
+    is_pattern = places < len(patterns)
+    above = _last_marked(shared, is_pattern, places)
+    below = _last_marked(np.append(0, shared[:0:-1]), is_pattern[::-1], places[::-1])[:, ::-1]
+    lengths, origins = np.where(above[0] >= below[0], above, below)[:, ~is_pattern]
+    return places[~is_pattern] - len(patterns), lengths, origins

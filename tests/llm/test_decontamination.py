@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from listingflow.llm.decontamination import Search, drop_contaminated, find_contamination
 from listingflow.llm.jobs import contamination_report
-from listingflow.llm.suffix_array import sort_suffixes
+from listingflow.llm.suffix_array import longest_matches, sort_suffixes
 from tests.helpers import read_pandas
 from tests.llm.corpora import as_tuples, in_order, odd_rows, prose, table
 
@@ -51,6 +51,21 @@ def test_suffixes_are_sorted_up_to_the_next_end(symbols):
     assert sorted(order) == np.flatnonzero(symbols).tolist() and suffixes == sorted(suffixes)
 
 
+@settings(deadline=None, max_examples=500)
+@given(*[st.lists(st.sampled_from([1, 1, 1, 2, 2, 3, 0]), max_size=40)] * 2)
+def test_longest_matches_equal_those_of_all_pairs_of_places(text, patterns):
+    text, patterns = [*text, 0], [*patterns, 0]
+
+    def shared(position, origin):
+        return next(k for k, (a, b) in enumerate(zip(text[position:], patterns[origin:])) if a != b or not a)
+
+    found = sorted(zip(*longest_matches(np.array(text), np.array(patterns))))
+    assert [position for position, _, _ in found] == np.flatnonzero(text).tolist()
+    for position, length, origin in found:
+        assert length == max(shared(position, other) for other in range(len(patterns)))
+        assert not length or shared(position, origin) == length
+
+
 @pytest.mark.parametrize("search", [Search(window=5), Search(window=5, shard_bytes=300, benchmark_block_bytes=700)])
 def test_findings_equal_sliding_windows_whatever_the_shards(spark, search):
     draw = random.Random(3)
@@ -76,6 +91,21 @@ def test_matches_are_the_longest_and_say_where_they_lie(spark):
     assert [list(map(tuple, row.matches)) for row in found] == [[(7, 42, "5", 10)], [], []]
 
 
+def test_very_long_and_repetitive_items_are_matched_whole(spark):
+    size = 100_000
+    book = " ".join(f"w{k}" for k in range(size))
+    rows = [(1, f"zz {book}"), (2, "la " * (size + 1)), (3, "hm " * size)]
+    items = [(7, book), (8, "la " * size), (9, "hm"), (9, "hm")]
+    found = find_contamination(table(spark, rows), benchmark(spark, items), Search(benchmark_block_bytes=1))
+    rows = found.orderBy("doc_id").collect()
+    assert [(row.n_hit, row["items"]) for row in rows] == [(size, ["7"]), (size + 1, ["8"]), (size, ["9"])]
+    assert [list(map(tuple, row.matches)) for row in rows] == [
+        [(1, size + 1, "7", 0)],
+        [(0, size, "8", 0), (1, size + 1, "8", 0)],
+        [(k, k + 1, "9", 0) for k in range(size)],
+    ]
+
+
 def test_only_documents_at_the_threshold_are_dropped(spark, at_any_size):
     passage = " ".join(words(prose("leak", 13)))
     rows = [(1, passage + " zz" * 247), (2, passage + " zz" * 248), (None, passage), (3, passage), (3, passage)]
