@@ -24,6 +24,7 @@ from listingflow.llm.suffix_array import longest_matches, matching_ranges, sort_
 _WORD_BYTES = blocks.folding_table(bytes.isalnum)
 _FINDINGS = "n_words long, items array<string>, matches array<struct<start:long,end:long,item:string,item_start:long>>"
 _BYTES_PER_ITEM = 64
+_FINDINGS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class _BenchmarkBlock:
         text_at = blocks.owners(bounds)
 
         longest, origin = np.zeros(len(shard), np.int32), np.zeros(len(shard), np.int32)
-        holders, items = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        findings = [np.empty(0, np.int64)]
         for length, starts, low, high in matching_ranges(shard, order, self.words, self.window):
             holds_window = self.window_at[starts] <= length
             starts, low, high = starts[holds_window], low[holds_window], high[holds_window]
@@ -71,13 +72,10 @@ class _BenchmarkBlock:
 
             if (is_window := self.window_at[starts] == length).any():
                 phrases = np.repeat(np.arange(len(lows)), sizes)
-                found_in, found_bounds = blocks.distinct_per_row(phrases, text_at[positions], len(lows))
-                windows = phrase_of[is_window]
-                counts = np.diff(found_bounds)[windows]
-                holders.append(found_in[blocks.ranges(found_bounds[windows], counts)])
-                items.append(np.repeat(self.item_at[starts[is_window]], counts))
+                holders = blocks.distinct_per_row(phrases, text_at[positions], len(lows))
+                findings += self._items_in_texts(*holders, phrase_of[is_window], self.item_at[starts[is_window]])
 
-        found, found_bounds = blocks.distinct_per_row(np.concatenate(holders), np.concatenate(items), len(texts))
+        found, found_bounds = blocks.distinct_per_row(*divmod(np.concatenate(findings), len(self.item_ids)), len(texts))
         self._follow_to_their_ends(shard, found, longest, origin)
         return blocks.struct_of(
             n_words=np.diff(word_bounds),
@@ -85,6 +83,22 @@ class _BenchmarkBlock:
             matches=self._outermost_matches(longest, origin, bounds, text_at),
         )
 
+    def _items_in_texts(
+        self, holders: np.ndarray, bounds: np.ndarray, phrases: np.ndarray, items: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Given the ragged table of each phrase's texts, yield ``text * item count + item`` for what they share.
+
+        The windows of an item that occur in the same texts count as one. So a prompt that many items and many texts
+        repeat takes no more memory than the findings themselves, however long it is.
+        """
+        circle_of, _ = blocks.number_values(blocks.from_bytes(holders, holders.itemsize * bounds, pa.binary()))
+        _, firsts = np.unique(items * len(circle_of) + circle_of[phrases], return_index=True)
+        starts, counts, items = bounds[phrases[firsts]], np.diff(bounds)[phrases[firsts]], items[firsts]
+        for run in blocks.runs_within(blocks.bounds_of(counts), _FINDINGS_AT_ONCE):
+            texts = holders[blocks.ranges(starts[run], counts[run])]
+            findings = np.sort(texts * len(self.item_ids) + np.repeat(items[run], counts[run]))
+            yield findings[blocks.starts_run(findings)]
+
     def _follow_to_their_ends(
         self, shard: np.ndarray, items: np.ndarray, longest: np.ndarray, origin: np.ndarray
     ) -> None:

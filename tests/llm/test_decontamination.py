@@ -106,6 +106,16 @@ def test_very_long_and_repetitive_items_are_matched_whole(spark):
     ]
 
 
+def test_a_prompt_that_many_items_and_documents_share_names_every_item(spark):
+    prompt = [f"w{k}" for k in range(400)]
+    items = [(k, " ".join([*prompt, f"question{k}"])) for k in range(500)]
+    rows = [(k, " ".join(prompt[k % 3 :])) for k in range(1_000)]
+    found = find_contamination(table(spark, rows), benchmark(spark, items))
+    assert as_tuples(found.groupBy("n_hit", "items").count(), "n_hit", "items", "count") == [
+        (hit, sorted(map(str, range(500))), count) for hit, count in ((398, 333), (399, 333), (400, 334))
+    ]
+
+
 def test_only_documents_at_the_threshold_are_dropped(spark, at_any_size):
     passage = " ".join(words(prose("leak", 13)))
     rows = [(1, passage + " zz" * 247), (2, passage + " zz" * 248), (None, passage), (3, passage), (3, passage)]
