@@ -16,3 +16,15 @@ def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListAr
     """Turn the rows of a matrix into a column of lists, null where ``missing`` is true."""
     offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if missing is None else pa.array(missing))
+
+
+def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Join ``range(start, start + length)`` for every pair."""
+    return np.repeat(starts - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The positions at which a run of equal values begins."""
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return np.flatnonzero(differs)

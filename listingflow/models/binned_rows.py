@@ -1,16 +1,16 @@
-"""The training rows of boosted trees: binned once, cached once, and with one residual per model.
+"""The training rows of boosted trees, binned and cached once, and the Spark pass that finds their splits.
 
-A *cell* is one bin of one feature. A histogram has a complex number per cell, whose real part is the sum of the
-residuals there and whose imaginary part is their count, so one addition updates both. Its last entry is the total.
-Of sparse terms only the entries that are there are ever touched.
+The rows lie in *bands* of bounded size, one to a partition. A pass makes a sparse histogram per band, model and range
+of features, reduces those by (model, range), and searches each where it was reduced. Only one split per node comes
+back. Where there are fewer bands than cores, several tasks read the same band and divide its ranges.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
-from types import SimpleNamespace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,192 +19,190 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.arrays import to_matrix
-from listingflow.functions.vectors import array_literal, vector_parts
-from listingflow.models.trees import TERM_BITS, RowBlock, Trees, join_trees, reached_leaves
-from listingflow.runtime import add_in_a_tree, materialize_for_passes
-
-# A term that is present has a low, middling or high weight.
-_TERM_BINS = 3
+from listingflow.arrays import run_starts, to_matrix
+from listingflow.models.bins import Bins, binned, feature_columns, to_columns
+from listingflow.models.histograms import (
+    COUNT_BITS,
+    RESIDUAL_BITS,
+    TOTALS,
+    Band,
+    FeatureRange,
+    Histogram,
+    Request,
+    best_splits,
+    better_splits,
+    leaf_totals_and_error,
+    measure,
+    merged,
+)
+from listingflow.models.trees import Columns, Trees, reached_leaves
+from listingflow.runtime import core_count, materialize_for_passes, reduce_in_a_tree
+
+BAND_SETTING = "spark.listingflow.bandBytes"
+DEFAULT_BAND_BYTES = 64 << 20
+
+# A range has about so many entries of a band, or so many bins, which bounds the memory of mappers and reducers.
+_RANGE_ENTRIES, _RANGE_BINS = 1 << 15, 1 << 12
+# A further task is worth its start for so many visits of entries.
+_VISITS_PER_TASK = 400_000
 _RENEWALS_PER_CHECKPOINT = 10
-# Residuals are added up as whole multiples of this share of the labels' range. Such sums are exact, so the trees
-# depend neither on how the rows are partitioned nor on the order in which tasks finish.
-_RESIDUAL_UNIT = 2.0**-24
-
-
-class Cells(NamedTuple):
-    """For each cell: its feature, its bin, the value that rows in it exceed, and the feature's last cell."""
-
-    feature: np.ndarray
-    bin: np.ndarray
-    floor: np.ndarray
-    last: np.ndarray
-
-
-class Request(NamedTuple):
-    """What one model wants from a pass.
-
-    Its ``trees`` are those not yet taken off the cached residuals, and last the one that is growing. Histograms
-    over the span of ``cells`` are made for some ``nodes`` of that, from the ``row_share`` that ``draw`` picks.
-    """
-
-    model: int
-    trees: slice
-    nodes: np.ndarray
-    cells: slice
-    row_share: float
-    draw: np.uint64
-
-
-def feature_columns(rows: DataFrame) -> list[Column]:
-    """The array ``features`` and the two arrays of the sparse vector ``terms``; what the rows lack is empty."""
-    dense = F.col("features") if "features" in rows.columns else F.array()
-    terms, weights = vector_parts("terms") if "terms" in rows.columns else (F.array(), F.array())
-    return [
-        dense.cast("array<double>").alias("dense"),
-        terms.cast("array<int>").alias("terms"),
-        weights.cast("array<double>").alias("weights"),
-    ]
-
-
-def to_row_block(dense: pa.Array, terms: pa.Array, weights: pa.Array) -> RowBlock:
-    """Convert a batch of :func:`feature_columns`."""
-    keys = np.repeat(np.arange(len(terms)) << TERM_BITS, terms.value_lengths()) | terms.flatten().to_numpy()
-    return RowBlock(to_matrix(dense, len(dense[0])), keys, weights.flatten().to_numpy())
-
-
-def _bin_edges(stored: DataFrame, width: int, max_bins: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Quantiles of each dense feature, and of all term weights together, from sketches over all rows."""
-
-    def quantiles(count: int) -> Column:
-        return F.percentile_approx("col", array_literal((k / count for k in range(count)), "double"))
-
-    by_feature = stored.select(F.posexplode("dense")).groupBy("pos").agg(quantiles(max_bins - 1))
-    of_terms = stored.select(F.explode("weights")).where("col > 0").agg(F.lit(width), quantiles(_TERM_BINS))
-    found = dict(by_feature.union(of_terms).collect())
-    return [np.unique(found[feature] or []) for feature in range(width)], np.unique([0.0, *(found[width] or [])[1:]])
-
-
-def _add_block(totals: list[np.ndarray], arrays: tuple, trees: Trees, requests: Sequence[Request]) -> None:
-    """Add a block's squared validation errors to the first array, and its histograms to the others."""
-    dense, keys, weights, first_cells, term_cells, row_hashes, held_out, residuals = arrays
-    leaves = reached_leaves(trees, SimpleNamespace(dense=dense, keys=keys, weights=weights))
-    entry_rows = keys >> TERM_BITS
-    for place, (request, histograms) in enumerate(zip(requests, totals[1:])):
-        own, is_held_out = leaves[request.trees], held_out[request.model]
-        misses = residuals[request.model] - trees.value[own[:-1]].sum(axis=0)
-        totals[0][place] += misses[is_held_out] @ misses[is_held_out]
-
-        size = request.cells.stop - request.cells.start + 1
-        start_of_node = np.full(len(trees.left), -1)
-        start_of_node[trees.roots[request.trees.stop - 1] + request.nodes] = size * np.arange(len(request.nodes))
-        starts, amounts = start_of_node[own[-1]], np.rint(misses) + 1j
-        is_drawn = row_hashes * request.draw >> 32 < request.row_share * 2**32
-        counts = (starts >= 0) & ~is_held_out & is_drawn
-        np.add.at(histograms, starts[counts] + size - 1, amounts[counts])
-        if request.cells.start < first_cells[-1]:
-            cells = dense[counts] + first_cells[:-1] + starts[counts, None]
-            np.add.at(histograms, cells.ravel(), np.repeat(amounts[counts], dense.shape[1]))
-        if request.cells.stop > first_cells[-1]:
-            entries = np.flatnonzero(counts[entry_rows])
-            rows = entry_rows[entries]
-            np.add.at(histograms, starts[rows] + term_cells[entries] - request.cells.start, amounts[rows])
+
+type Unit = tuple[int, FeatureRange]
+
+
+class RowSummary(NamedTuple):
+    """What a fit must know of its rows. Model k starts at ``bases[k]``; residuals and leaves count in ``unit``."""
+
+    count: int
+    width: int
+    held_out_counts: list[int]
+    checksum: int
+    bases: list[float]
+    unit: float
+
+
+class Answer(NamedTuple):
+    """A pass's reply to a request: the validation RMSE of the finished trees, the totals of all leaves, the splits."""
+
+    error: float
+    leaf_totals: np.ndarray
+    splits: np.ndarray
+
+
+def stored_for_boosting(rows: DataFrame, held_out: Sequence[Column]) -> tuple[DataFrame, RowSummary]:
+    """Compute and summarise rows with an ``id`` and a ``label``. Model k learns from those not ``held_out[k]``."""
+    others = [F.xxhash64("id").alias("hash"), F.array(*held_out).alias("held_out"), F.col("label").cast("double")]
+    stored = materialize_for_passes(rows.select(*feature_columns(rows), *others), 2_000)
+    flags = [F.col("held_out")[model] for model in range(len(held_out))]
+    learned_label = F.when(~F.array_min("held_out"), F.col("label"))
+    *figures, label_range = stored.agg(
+        F.count("*"),
+        F.max(F.size("dense")),
+        F.array(*map(F.count_if, flags)),
+        F.bit_xor(F.xxhash64("hash", "held_out", "label")),
+        F.array(*(F.avg(F.when(~flag, F.col("label"))) for flag in flags)),
+        F.max(learned_label) - F.min(learned_label),
+    ).first()
+    summary = RowSummary(*figures, 2.0 ** (math.ceil(math.log2(label_range or 1)) - RESIDUAL_BITS))
+    if None in summary.bases or not all(summary.held_out_counts):
+        raise ValueError("boosting needs both rows to learn from and held-out rows")
+    return stored, summary
+
+
+def _feature_ranges(bins: Bins, width: int, band_count: int) -> dict[FeatureRange, float]:
+    """Cut the features into ranges of only dense ones or only terms, and tell each one's entries per band."""
+    entries = bins.entries / band_count
+    loads = np.maximum(entries / _RANGE_ENTRIES, np.diff(bins.starts) / _RANGE_BINS)
+    bounds = sorted({0, width, len(loads), *run_starts(np.floor(loads.cumsum())).tolist()})
+    return {(low, high): entries[low:high].sum() for low, high in pairwise(bounds)}
+
+
+def _combined(findings: Iterable[tuple[tuple[int, bool], np.ndarray]]) -> dict[tuple[int, bool], np.ndarray]:
+    """Per model, keep its totals under (model, True) and the best of its splits under (model, False)."""
+    kept = {}
+    for key, found in findings:
+        kept[key] = better_splits(kept[key], found) if key in kept else found
+    return kept
 
 
 class BinnedRows:
-    """Rows with an ``id``, a ``label`` and :func:`feature_columns`, cached for a ``with`` block.
-
-    Model k learns from the rows that are not ``held_out[k]``, and starts at their mean, ``bases[k]``. Residuals,
-    histograms and the values of trees count in ``unit``, and the thresholds of trees in bins.
-    """
-
-    def __init__(self, rows: DataFrame, held_out: Sequence[Column], max_bins: int):
-        others = [F.xxhash64("id").alias("hash"), F.array(*held_out).alias("held_out"), F.col("label").cast("double")]
-        self._stored = stored = materialize_for_passes(rows.select(*feature_columns(rows), *others), 2_000)
-        flags = [F.col("held_out")[model] for model in range(len(held_out))]
-        learned_label = F.when(~F.array_min("held_out"), F.col("label"))
-        self.bases, self.held_out_sizes, label_range, self.width, last_term = stored.agg(
-            F.array(*(F.avg(F.when(~flag, F.col("label"))) for flag in flags)),
-            F.array(*map(F.count_if, flags)),
-            F.max(learned_label) - F.min(learned_label),
-            F.max(F.size("dense")),
-            F.coalesce(F.max(F.array_max("terms")), F.lit(-1)),
-        ).first()
-        if None in self.bases or not all(self.held_out_sizes):
-            raise ValueError("boosting needs both rows to learn from and held-out rows")
-        self.unit = unit = 2 ** math.ceil(math.log2(label_range or 1)) * _RESIDUAL_UNIT
-
-        edges, term_edges = _bin_edges(stored, self.width, max_bins)
-        floors = [np.append(-np.inf, own) for own in edges] + [term_edges] * (last_term + 1)
-        bounds = np.cumsum([0, *map(len, floors)])
-        feature = np.repeat(np.arange(len(floors)), np.diff(bounds))
-        bins = np.arange(len(feature)) - bounds[feature] + (feature >= self.width)
-        self.cells = Cells(feature, bins, np.concatenate([[], *floors]), bounds[feature + 1] - 1)
-        first_cells, bases = bounds[: self.width + 1], np.array(self.bases)
+    """The rows of :func:`stored_for_boosting` with one residual per model, cached for a ``with`` block."""
+
+    def __init__(self, stored: DataFrame, summary: RowSummary, bins: Bins):
+        self._spark, self._summary = stored.sparkSession, summary
+        row_bytes = summary.width + 9 * len(summary.bases) + 8
+        size = summary.count * row_bytes + 9 * int(bins.entries[summary.width :].sum())
+        limit = int(self._spark.conf.get(BAND_SETTING, str(DEFAULT_BAND_BYTES)))
+        self.band_count = math.ceil(max(size / limit, summary.count / 2 ** (COUNT_BITS - 1)))
+        self._ranges = _feature_ranges(bins, summary.width, self.band_count)
+        shared_bins = self._spark.sparkContext.broadcast(tuple(bins))
+        bases, unit = np.array(summary.bases), summary.unit
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                raw = to_row_block(*batch.columns[:3])
-                dense = np.empty(raw.dense.shape, np.uint8)
-                for column, own in enumerate(edges):
-                    dense[:, column] = own.searchsorted(np.nan_to_num(raw.dense[:, column], nan=-np.inf))
-                keys = raw.keys[raw.weights > 0]
-                weights = term_edges.searchsorted(raw.weights[raw.weights > 0]).astype(np.uint8)
-                term_cells = first_cells[-1] + keys % (1 << TERM_BITS) * len(term_edges) + weights - 1
-                per_row = (
-                    batch["hash"].to_numpy().view(np.uint64),
-                    to_matrix(batch["held_out"], len(bases)).T.copy(),
-                    (batch["label"].to_numpy() - bases[:, None]) / unit,
-                )
-                arrays = (dense, keys, weights, first_cells, term_cells.astype(np.int32), *per_row)
-                yield pa.record_batch({"block": [pickle.dumps(arrays)]})
-
-        self._blocks = stored.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-        self._outdated, self._renewals = [], 0
+            if not (held := list(batches)):
+                return
+            table, own_bins = pa.Table.from_batches(held), Bins(*shared_bins.value)
+            band = (
+                tuple(binned(own_bins, to_columns(*table.columns[:3]))),
+                own_bins.starts,
+                table["hash"].to_numpy().view(np.uint64),
+                to_matrix(table["held_out"], len(bases)).T.copy(),
+                (table["label"].to_numpy() - bases[:, None]) / unit,
+            )
+            yield pa.record_batch({"band": [pickle.dumps(band)]})
+
+        packed = stored.repartition(self.band_count, "hash").mapInArrow(pack, "band binary")
+        self._bands = packed.rdd.map(lambda row: pickle.loads(row.band))
+        self._outdated, self._renewals, self._readers = [], 0, {}
 
     def __enter__(self) -> Self:
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        # The checkpoint keeps the plan that made the rows out of the tasks of all later passes.
+        self._bands.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         return self
 
     def __exit__(self, *_) -> None:
-        for blocks in (*self._outdated, self._blocks):
-            blocks.unpersist()
-
-    def histograms(self, trees: Trees, requests: Sequence[Request]) -> Iterator[tuple[float, np.ndarray]]:
-        """One pass. Per request: the validation RMSE before the growing tree, and a histogram for each node."""
-        sizes = [len(requests), *(len(r.nodes) * (r.cells.stop - r.cells.start + 1) for r in requests)]
-        cuts = np.cumsum(sizes)[:-1]
-        # Classes would be pickled anew for each of the thousands of passes, so only their fields travel.
-        forest, *wishes = (SimpleNamespace(**part._asdict()) for part in (trees, *requests))
-
-        def add_up(blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
-            total = np.zeros(sum(sizes), complex)
-            for arrays in blocks:
-                _add_block(np.split(total, cuts), arrays, forest, wishes)
-            yield total
-
-        squared_errors, *histograms = np.split(add_in_a_tree(self._blocks.mapPartitions(add_up)), cuts)
+        for bands in (*self._outdated, self._bands):
+            bands.unpersist()
+
+    def _shares(self, requests: Sequence[Request]) -> list[list[Unit]]:
+        """Divide the work on one band among as many tasks as it is worth and as there are cores to spare."""
+        visits = {}
+        for request in requests:
+            visits[request.model, TOTALS] = 1.0
+            for span, entries in self._ranges.items():
+                if len(request.dense_features) if span[0] < self._summary.width else request.uses_terms:
+                    visits[request.model, span] = 1.0 + entries * len(request.row_draws)
+        *before, total = np.cumsum([0.0, *visits.values()])
+        count = math.ceil(min(total / _VISITS_PER_TASK, core_count(self._spark) / self.band_count))
+        bounds, units = run_starts(np.floor(np.array(before) * count / total)).tolist(), list(visits)
+        return [units[low:high] for low, high in pairwise([*bounds, len(units)])]
+
+    def search(self, requests: Sequence[Request]) -> list[Answer]:
+        """One pass, for all requests together."""
+        shares, band_count = self._shares(requests), self.band_count
+        by_model = {request.model: request for request in requests}
+
+        def measure_share(task: int, bands: Iterable[tuple]) -> Iterator[tuple[Unit, Histogram]]:
+            for band in bands:
+                for model, run in groupby(shares[task // band_count], lambda unit: unit[0]):
+                    units = list(run)
+                    yield from zip(units, measure(Band(*band), by_model[model], (span for _, span in units)))
+
+        def find(unit: Unit, histogram: Histogram) -> tuple[tuple[int, bool], np.ndarray]:
+            model, span = unit
+            return (model, span == TOTALS), histogram[2] if span == TOTALS else best_splits(histogram, by_model[model])
+
+        if len(shares) not in self._readers:
+            self._readers[len(shares)] = self._spark.sparkContext.union([self._bands] * len(shares))
+        histograms = self._readers[len(shares)].mapPartitionsWithIndex(measure_share)
+        if band_count > 1:
+            histograms = histograms.reduceByKey(merged, min(band_count * len(shares), sum(map(len, shares))))
+        findings = histograms.mapPartitions(lambda pairs: [_combined(find(*pair) for pair in pairs)])
+        found = reduce_in_a_tree(findings, lambda first, second: _combined([*first.items(), *second.items()]))
         while self._outdated:
             self._outdated.pop().unpersist()
-        for request, squared_error, own in zip(requests, squared_errors.real, histograms):
-            error = self.unit * np.sqrt(squared_error / self.held_out_sizes[request.model])
-            yield float(error), own.reshape(len(request.nodes), -1)
+        return [self._answer(request, found) for request in requests]
+
+    def _answer(self, request: Request, found: Mapping[tuple[int, bool], np.ndarray]) -> Answer:
+        totals, squared_error = leaf_totals_and_error(found[request.model, True])
+        error = self._summary.unit * math.sqrt(squared_error / self._summary.held_out_counts[request.model])
+        return Answer(error, totals, found.get((request.model, False), np.zeros((5, len(request.searched)))))
 
-    def subtract(self, finished: Sequence[tuple[int, Trees]]) -> None:
-        """Take single trees off the cached residuals of their models, as part of the next pass.
+    def subtract(self, finished: Mapping[int, Trees]) -> None:
+        """Take trees off the cached residuals of their models, as part of the next pass.
 
-        If an executor is lost, its blocks follow again from the last checkpoint and the trees since.
+        If an executor is lost, its bands follow again from the last checkpoint and the trees since.
         """
-        models, trees = [model for model, _ in finished], join_trees([tree for _, tree in finished])
 
-        def renew(arrays: tuple) -> tuple:
-            residuals = arrays[-1].copy()
-            for model, leaves in zip(models, reached_leaves(trees, RowBlock(*arrays[:3]))):
-                residuals[model] -= trees.value[leaves]
-            return *arrays[:-1], residuals
+        def renew(band: tuple) -> tuple:
+            residuals = band[-1].copy()
+            for model, trees in finished.items():
+                for leaves in reached_leaves(trees, Columns(*band[0])):
+                    residuals[model] -= trees.value[leaves]
+            return *band[:-1], residuals
 
-        self._outdated.append(self._blocks)
-        self._blocks = self._blocks.map(renew).persist(StorageLevel.MEMORY_AND_DISK)
+        self._outdated.append(self._bands)
+        self._bands, self._readers = self._bands.map(renew).persist(StorageLevel.MEMORY_AND_DISK), {}
         self._renewals += 1
-        if self._renewals % _RENEWALS_PER_CHECKPOINT == 0:
-            self._blocks.checkpoint()
+        if self._renewals % _RENEWALS_PER_CHECKPOINT == 1:
+            self._bands.checkpoint()

@@ -1,20 +1,21 @@
 """Gradient-boosted regression trees under squared error (Friedman, 2002), on dense and sparse features.
 
-Rows have a unique ``id``, a ``label``, and an array ``features``, a sparse vector ``terms``, or both. Every round
-fits one tree to the residuals that all earlier trees leave, and searches all features and terms for its splits.
+Rows have a unique ``id``, a ``label``, and an array ``features``, a sparse vector ``terms``, or both. Every round adds
+one tree, which is grown best-first over all features and terms and whose leaves are fitted to the current residuals.
 
 MLlib's booster cannot wait for a later gain before it stops, has neither a leaf limit nor penalties, makes sparse
-input dense, and fits one model at a time. Here one Spark pass over the rows adds up the histograms for the next
-level of *every* model, so all folds or settings of a job share their scans.
+input dense, and fits one model at a time. Here one Spark pass over the rows finds the next level of splits for
+*every* model, so all folds or settings of a job share their scans.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,39 +23,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.arrays import to_lists
-from listingflow.models.binned_rows import BinnedRows, Cells, Request, feature_columns, to_row_block
-from listingflow.models.trees import LEAF, Trees, join_trees, reached_leaves
-from listingflow.sources.files import read_json, write_json
+from listingflow.models.binned_rows import Answer, BinnedRows, RowSummary, stored_for_boosting
+from listingflow.models.bins import Bins, feature_columns, fit_bins, to_columns
+from listingflow.models.histograms import Request, feature_lots, shrunk
+from listingflow.models.progress import Progress, Record, part_of, prefixed
+from listingflow.models.saplings import Sapling
+from listingflow.models.trees import LEAF, Trees, cut_trees, join_trees, reached_leaves
+from listingflow.sources.files import matching_names, read_json, write_json
 
 log = logging.getLogger(__name__)
 
-MAX_BINS = 32
+SAVE_EVERY = 20
 
-# Passes apply a model's newest trees on the fly, until it has this many and the cached residuals are rewritten.
-_TREES_APPLIED_ON_THE_FLY = 4
-_TREES_PREDICTED_AT_ONCE = 32
+# Passes apply a model's newest finished trees on the fly, until it has this many and the residuals are rewritten.
+_TREES_APPLIED_ON_THE_FLY = 8
 
 
 @dataclass(frozen=True)
 class Boosting:
     """The settings of a boosted model.
 
-    Training ends after ``patience`` rounds without a lower validation error. A tree grows level by level, the best
-    splits of a level first, until it has ``max_leaves``. It sees a new ``feature_share`` of the features, and a
-    ``row_share`` of the rows that is redrawn every ``redraw_every`` rounds. ``l1`` and ``l2`` penalise leaf values.
+    Training ends after ``patience`` rounds without a lower validation error. A tree always splits the leaf that gains
+    most, until it has ``max_leaves``; each feature and each term has up to ``max_bins`` bins of its own. A tree sees a
+    new ``feature_share`` of the features, and a ``row_share`` of the rows that is redrawn every ``redraw_every``
+    rounds. ``l1`` and ``l2`` penalise leaf values.
+
+    A tree takes one pass per level. With ``overlap``, each pass starts the next tree, one level behind the last, so a
+    round takes one pass. A tree's splits are then chosen while the trees just before it still lack their deepest
+    levels. Its leaf values are set only once those are finished, on the exact residuals.
     """
 
     learning_rate: float = 0.05
     max_depth: int = 13
     max_rounds: int = 10_000
     patience: int = 100
-    max_leaves: int = 32
+    max_leaves: int = 256
+    max_bins: int = 255
     min_leaf_rows: int = 10
     row_share: float = 0.8
     redraw_every: int = 1
     feature_share: float = 1.0
     l1: float = 0.0
     l2: float = 0.0
+    overlap: bool = False
     seed: int = 19
 
     def __post_init__(self) -> None:
@@ -63,10 +74,24 @@ class Boosting:
         counts = (self.max_depth, self.max_rounds, self.patience, self.max_leaves, self.min_leaf_rows)
         if min(*counts, self.redraw_every) < 1 or min(self.l1, self.l2) < 0:
             raise ValueError("limits and counts must be 1 or more, and penalties 0 or more")
+        if not 2 <= self.max_bins <= 256:
+            raise ValueError("max_bins must be from 2 to 256")
 
-    def fit(self, rows: DataFrame) -> BoostedModel:
+    def fit(self, rows: DataFrame, state: TrainingState | None = None) -> BoostedModel:
         """Learn from the rows whose flag ``held_out`` is false; the others only decide where to stop."""
-        return fit_together(rows, [Trial(self, F.col("held_out"))])[0]
+        return fit_together(rows, [Trial(self, F.col("held_out"))], state)[0]
+
+
+@dataclass(frozen=True)
+class TrainingState:
+    """Where a fit stores its progress, every ``save_every`` rounds and at its end, and from where it resumes.
+
+    With ``pause_after``, the fit stops once that round is done, as if it had been interrupted there.
+    """
+
+    folder: str
+    save_every: int = SAVE_EVERY
+    pause_after: int | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -128,147 +153,204 @@ def boosted_outputs(rows: DataFrame, models: Sequence[BoostedModel]) -> Column:
 
     @F.arrow_udf("array<double>")
     def predict(dense: pa.Array, terms: pa.Array, weights: pa.Array) -> pa.Array:
-        block = to_row_block(dense, terms, weights)
-        outputs = np.empty((len(dense), len(shared.value)))
-        for output, (base, roots, *nodes) in zip(outputs.T, shared.value):
-            output[:] = base
-            for first in range(0, len(roots), _TREES_PREDICTED_AT_ONCE):
-                trees = Trees(roots[first : first + _TREES_PREDICTED_AT_ONCE], *nodes)
-                for leaves in reached_leaves(trees, block):
-                    output += trees.value[leaves]
-        return to_lists(outputs)
+        block = to_columns(dense, terms, weights)
+        block = block._replace(dense=block.dense.copy())
+        outputs = np.empty((len(shared.value), len(dense)))
+        for output, (base, *nodes) in zip(outputs, shared.value):
+            output[:], trees = base, Trees(*nodes)
+            for leaves in reached_leaves(trees, block):
+                output += trees.value[leaves]
+        return to_lists(outputs.T)
 
     return predict(*feature_columns(rows))
 
 
 class _Booster:
-    """One model in training: it asks for the histograms of its open nodes and turns them into splits."""
+    """One model in training: it asks for the splits of its new leaves, and grows and finishes its trees with them."""
 
-    def __init__(self, number: int, trial: Trial, binned: BinnedRows):
-        self.number, self.settings = number, trial.settings
-        self.base, self.unit = binned.bases[number], binned.unit
+    def __init__(self, number: int, task: dict, summary: RowSummary, bins: Bins):
+        self.number, self.settings, self.bins = number, Boosting(**task["settings"]), bins
+        self.base, self.unit, self.uses_terms = summary.bases[number], summary.unit, task["uses_terms"]
+        self.dense = np.arange(summary.width) if task["features"] is None else np.unique(task["features"]).astype(int)
+        self.usable = np.append(self.dense, np.arange(summary.width, len(bins.entries) if self.uses_terms else 0))
         self.trees: list[Trees] = []
+        self.saplings: list[Sapling] = []
         self.errors: list[float] = []
-        self.best_round, self.subtracted = 0, 0
-
-        dense = range(binned.width) if trial.features is None else trial.features
-        is_term = binned.cells.feature >= binned.width
-        first_term = np.count_nonzero(~is_term)
-        self.span = slice(0 if len(dense) else first_term, len(is_term) if trial.uses_terms else first_term)
-        cells = Cells(*(array[self.span] for array in binned.cells))
-        self.cells = cells._replace(last=cells.last - self.span.start)
-        self.usable = np.unique(cells.feature[is_term[self.span] | np.isin(cells.feature, dense)])
-        self._plant()
+        self.draws: dict[int, np.ndarray] = {}
+        self.best_round = self.subtracted = self.saved = 0
 
     @property
     def is_done(self) -> bool:
         rounds = len(self.errors)
         return rounds >= self.settings.max_rounds or rounds - self.best_round >= self.settings.patience
 
-    def _plant(self) -> None:
-        settings, round_no = self.settings, len(self.trees)
-        self.tree, self.depth = _leaves(np.zeros(1))._replace(roots=np.zeros(1, np.int64)), 0
-        # Of two new siblings only the smaller is measured; the other is their parent less that one.
-        self.measured, self.inferred = np.zeros(1, np.int64), np.zeros(0, np.int64)
-        self.parents = np.zeros((0, len(self.cells.bin) + 1), complex)
-        shuffled = np.random.default_rng([settings.seed, round_no]).permutation(self.usable)
-        self.is_offered = np.isin(self.cells.feature, shuffled[: math.ceil(settings.feature_share * len(shuffled))])
-        draws = np.random.default_rng([settings.seed, round_no // settings.redraw_every, 1])
-        self.draw = draws.integers(2**64, dtype=np.uint64) | 1
-
-    def request(self, trees: slice) -> Request:
-        return Request(self.number, trees, self.measured, self.span, self.settings.row_share, self.draw)
-
-    def advance(self, error: float, histograms: np.ndarray) -> None:
-        """Take the answer to :meth:`request`. The first level of a tree also brings the error of the one before."""
-        if self.trees and not self.depth:
-            if not self.errors or error < self.errors[self.best_round - 1]:
+    def _draws_of(self, round_no: int) -> np.ndarray:
+        """The draw of a round's rows, that of its features, and the highest lot of a feature that is offered."""
+        if round_no not in self.draws:
+            settings, cut = self.settings, 0
+            seeds = ([settings.seed, round_no // settings.redraw_every, 1], [settings.seed, round_no, 2])
+            of_rows, of_features = (np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | 1 for seed in seeds)
+            if settings.feature_share < 1 and len(self.usable):
+                last = math.ceil(settings.feature_share * len(self.usable)) - 1
+                cut = np.partition(feature_lots(self.usable, of_features), last)[last]
+            self.draws[round_no] = np.array([of_rows, of_features, cut], np.uint64)
+        return self.draws[round_no]
+
+    def request(self) -> Request:
+        """Plant the next tree if its turn has come, and say what the next pass is to find."""
+        settings, finished = self.settings, len(self.trees)
+        if not self.saplings or settings.overlap:
+            self.saplings.append(Sapling.planted())
+        trees = join_trees([*self.trees[self.subtracted :], *(sapling.tree for sapling in self.saplings)])
+        unsearched = [sapling.unsearched for sapling in self.saplings]
+        counts = list(map(len, unsearched))
+        searched = np.concatenate(unsearched) + trees.roots[-len(counts) :].repeat(counts)
+        draws = np.column_stack([self._draws_of(finished + place) for place in range(len(counts))])
+        offers = draws[1:].repeat(counts, axis=1) if settings.feature_share < 1 else (None, None)
+        rules = (self.dense, self.uses_terms, settings.min_leaf_rows, settings.l1 / self.unit, settings.l2)
+        return Request(self.number, trees, searched, draws[0], settings.row_share, *offers, *rules)
+
+    def advance(self, request: Request, answer: Answer) -> None:
+        """Take the answer to a request. It also brings the error of the tree that the pass before it finished."""
+        if len(self.errors) < len(self.trees):
+            if not self.errors or answer.error < self.errors[self.best_round - 1]:
                 self.best_round = len(self.trees)
-            self.errors.append(error)
-            log.debug("model %d, round %d: validation RMSE %.6f", self.number, len(self.errors), error)
-        if self.is_done:
-            return
-        if not self.depth:
-            self.tree.value[0] = self._leaf_value(histograms[0, -1])
-        siblings = self.parents - histograms[: len(self.parents)]
-        self._split(np.append(self.measured, self.inferred), np.concatenate((histograms, siblings)))
-        self.depth += 1
-        if not len(self.measured) or self.depth == self.settings.max_depth or not self._splits_left():
-            self.trees.append(self.tree)
-            self._plant()
-
-    def _splits_left(self) -> int:
-        return self.settings.max_leaves - (len(self.tree.left) + 1) // 2
-
-    def _shrunk_sum(self, totals: np.ndarray) -> np.ndarray:
-        limit = self.settings.l1 / self.unit
-        return totals.real - totals.real.clip(-limit, limit)
-
-    def _gain(self, totals: np.ndarray) -> np.ndarray:
-        return self._shrunk_sum(totals) ** 2 / np.maximum(totals.imag + self.settings.l2, 1)
-
-    def _leaf_value(self, totals: np.ndarray) -> np.ndarray:
-        return self.settings.learning_rate * self._shrunk_sum(totals) / np.maximum(totals.imag + self.settings.l2, 1)
-
-    def _split(self, nodes: np.ndarray, histograms: np.ndarray) -> None:
-        """Split each node at its best cell, if that gains anything: the cell and its feature's later ones go right."""
-        totals, fewest = histograms[:, -1], self.settings.min_leaf_rows
-        running = histograms.cumsum(axis=1)
-        at, cell = np.nonzero((histograms[:, :-1].imag > 0) & self.is_offered)
-        right = running[at, self.cells.last[cell]] - running[at, cell] + histograms[at, cell]
-        is_large = (right.imag >= fewest) & (right.imag <= totals.imag[at] - fewest)
-        at, cell, right = at[is_large], cell[is_large], right[is_large]
-        gains = self._gain(right) + self._gain(totals[at] - right) - (1 + 1e-9) * self._gain(totals)[at]
-
-        bounds = at.searchsorted(np.arange(len(nodes) + 1))
-        best = np.array([low + gains[low:high].argmax() for low, high in zip(bounds, bounds[1:]) if low < high], int)
-        best = best[gains[best] > 0]
-        best = best[np.argsort(-gains[best], kind="stable")[: self._splits_left()]]
-        at, cell = at[best], cell[best]
-        children = np.column_stack((totals[at] - right[best], right[best]))
-        lefts = len(self.tree.left) + 2 * np.arange(len(best))
-        self.tree = tree = join_trees([self.tree, _leaves(self._leaf_value(children.ravel()))])
-        tree.left[nodes[at]] = lefts
-        tree.feature[nodes[at]], tree.threshold[nodes[at]] = self.cells.feature[cell], self.cells.bin[cell] - 1
-
-        can_grow, smaller = children.imag.max(axis=1) >= 2 * fewest, children.imag.argmin(axis=1)
-        self.measured, self.inferred = (lefts + smaller)[can_grow], (lefts + 1 - smaller)[can_grow]
-        self.parents = histograms[at[can_grow]]
+            self.errors.append(answer.error)
+            log.debug("model %d, round %d: validation RMSE %.6f", self.number, len(self.errors), answer.error)
+        values, first_split = self._leaf_values(*answer.leaf_totals), 0
+        for place, (sapling, root) in enumerate(zip(self.saplings, request.trees.roots[-len(self.saplings) :])):
+            sapling = sapling._replace(value=values[root : root + len(sapling.left)].copy())
+            if count := len(sapling.unsearched):
+                splits, first_split = answer.splits[:, first_split : first_split + count], first_split + count
+                sapling = self._grown(sapling, answer.leaf_totals[:, root + sapling.unsearched], splits)
+            self.saplings[place] = sapling
+        # Only the oldest sapling has just seen residuals that no unfinished tree has a part in.
+        if not len(self.saplings[0].unsearched):
+            self.trees.append(self.saplings.pop(0).tree)
+
+    def _leaf_values(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        settings = self.settings
+        return settings.learning_rate * shrunk(sums, settings.l1 / self.unit) / np.maximum(counts + settings.l2, 1)
+
+    def _grown(self, sapling: Sapling, totals: np.ndarray, splits: np.ndarray) -> Sapling:
+        settings, gains = self.settings, splits[0] > 0
+        splits = splits[:, gains]
+        sums, counts = np.stack((totals[:, gains] - splits[3:], splits[3:]), axis=2)
+        can_grow = (counts >= 2 * settings.min_leaf_rows) & (sapling.depth + 1 < settings.max_depth)
+        values = self._leaf_values(sums, counts)
+        return sapling.split(sapling.unsearched[gains], splits[:3], values, can_grow, settings.max_leaves)
+
+    def unsaved(self) -> Record:
+        """The trees finished since the last call, the growing ones, and the error curve."""
+        record = {"errors": np.array(self.errors), "growing": np.array(len(self.saplings))}
+        if fresh := self.trees[self.saved :]:
+            record |= prefixed("trees", join_trees(fresh)._asdict())
+        for place, sapling in enumerate(self.saplings):
+            record |= prefixed(f"sapling{place}", sapling._asdict())
+        self.saved = len(self.trees)
+        return record
+
+    def restore(self, record: Record) -> None:
+        """Take in the next of the records that :meth:`unsaved` gave."""
+        if fresh := part_of(record, "trees"):
+            self.trees += cut_trees(Trees(**fresh))
+        self.saplings = [Sapling(**part_of(record, f"sapling{place}")) for place in range(record["growing"])]
+        self.errors, self.saved = record["errors"].tolist(), len(self.trees)
+        self.best_round = 1 + int(np.argmin(self.errors)) if self.errors else 0
 
     def model(self) -> BoostedModel:
         """The trees up to the best round, in the units of the features and of the label."""
+        if not self.best_round:
+            raise ValueError("no round has been completed yet")
         trees = join_trees(self.trees[: self.best_round])
         splits, thresholds = trees.left != LEAF, np.zeros(len(trees.left))
-        first_cells = self.cells.feature.searchsorted(trees.feature[splits])
-        thresholds[splits] = self.cells.floor[first_cells + trees.threshold[splits] + 1 - self.cells.bin[first_cells]]
+        thresholds[splits] = self.bins.floors[self.bins.starts[trees.feature[splits]] + trees.threshold[splits] + 1]
         return BoostedModel(self.base, trees._replace(threshold=thresholds, value=self.unit * trees.value), self.errors)
 
 
-def _leaves(values: np.ndarray) -> Trees:
-    feature, threshold = np.zeros((2, len(values)), np.int64)
-    return Trees(np.zeros(0, np.int64), feature, threshold, np.full(len(values), LEAF), values)
+class _Fit:
+    """Models that share their bins and their passes. The first record of its progress says what is being fitted."""
 
+    def __init__(self, tasks: list[dict], summary: RowSummary, bins: Bins):
+        self.tasks, self.summary, self.bins = tasks, summary, bins
+        self.boosters = [_Booster(number, task, summary, bins) for number, task in enumerate(tasks)]
 
-def fit_together(rows: DataFrame, trials: Sequence[Trial], max_bins: int = MAX_BINS) -> list[BoostedModel]:
-    """Fit one model per trial in shared passes. Each is what it would have been if fitted alone.
+    @classmethod
+    def begin(cls, progress: Progress, tasks: list[dict], stored: DataFrame, summary: RowSummary) -> _Fit:
+        bins = fit_bins(stored, summary.width, tasks[0]["settings"]["max_bins"])
+        progress.append({"tasks": json.dumps(tasks), "rows": json.dumps(summary), **prefixed("bins", bins._asdict())})
+        return cls(tasks, summary, bins)
 
-    What a pass returns is bounded by the models, their leaves and the cells, however many rows there are.
+    @classmethod
+    def restore(cls, progress: Progress) -> _Fit | None:
+        records = progress.records()
+        if (first := next(records, None)) is None:
+            return None
+        tasks, summary = (json.loads(first[name].item()) for name in ("tasks", "rows"))
+        fit = cls(tasks, RowSummary(*summary), Bins(**part_of(first, "bins")))
+        for record in records:
+            for booster in fit.boosters:
+                booster.restore(part_of(record, f"model{booster.number}"))
+        return fit
+
+    def _save(self, progress: Progress) -> None:
+        parts = [prefixed(f"model{booster.number}", booster.unsaved()) for booster in self.boosters]
+        progress.append({name: array for part in parts for name, array in part.items()})
+
+    def run(self, stored: DataFrame, progress: Progress, state: TrainingState | None) -> None:
+        last_round = state and state.pause_after or math.inf
+
+        def unfinished() -> list[_Booster]:
+            return [booster for booster in self.boosters if not booster.is_done and len(booster.errors) < last_round]
+
+        with BinnedRows(stored, self.summary, self.bins) as binned:
+            while active := unfinished():
+                fresh = {b.number: b.trees[b.subtracted :] for b in active if len(b.trees) > b.subtracted}
+                if sum(map(len, fresh.values())) >= _TREES_APPLIED_ON_THE_FLY * len(active):
+                    binned.subtract({number: join_trees(trees) for number, trees in fresh.items()})
+                    for booster in active:
+                        booster.subtracted = len(booster.trees)
+                requests = [booster.request() for booster in active]
+                for booster, request, answer in zip(active, requests, binned.search(requests)):
+                    booster.advance(request, answer)
+                if state and (not unfinished() or max(len(b.trees) - b.saved for b in active) >= state.save_every):
+                    self._save(progress)
+
+    def models(self) -> dict[int, BoostedModel]:
+        return {task["place"]: booster.model() for task, booster in zip(self.tasks, self.boosters)}
+
+
+def fit_together(rows: DataFrame, trials: Sequence[Trial], state: TrainingState | None = None) -> list[BoostedModel]:
+    """Fit one model per trial. Those with equal ``max_bins`` share their passes; each is what it would be alone.
+
+    With a ``state``, the fit goes on from what that folder holds, and ends as if it had never stopped. The folder of
+    a fit with other ids, labels, holdouts or settings is refused.
     """
-    if not 2 <= max_bins <= 256:
-        raise ValueError("max_bins must be from 2 to 256")
-    with BinnedRows(rows, [trial.held_out for trial in trials], max_bins) as binned:
-        boosters = [_Booster(number, trial, binned) for number, trial in enumerate(trials)]
-        while active := [booster for booster in boosters if not booster.is_done]:
-            finished = [(booster.number, tree) for booster in active for tree in booster.trees[booster.subtracted :]]
-            if len(finished) >= _TREES_APPLIED_ON_THE_FLY * len(active):
-                binned.subtract(finished)
-                for booster in active:
-                    booster.subtracted = len(booster.trees)
-            trees, requests = [], []
-            for booster in active:
-                own = [*booster.trees[booster.subtracted :], booster.tree]
-                requests.append(booster.request(slice(len(trees), len(trees) + len(own))))
-                trees += own
-            for booster, answer in zip(active, binned.histograms(join_trees(trees), requests)):
-                booster.advance(*answer)
-    return [booster.model() for booster in boosters]
+    models = {}
+    for max_bins in sorted({trial.settings.max_bins for trial in trials}):
+        alike = {place: trial for place, trial in enumerate(trials) if trial.settings.max_bins == max_bins}
+        tasks = [_as_task(place, trial) for place, trial in alike.items()]
+        stored, summary = stored_for_boosting(rows, [trial.held_out for trial in alike.values()])
+        progress = Progress(rows.sparkSession, state and f"{state.folder}/bins-{max_bins}")
+        fit = _Fit.restore(progress) or _Fit.begin(progress, tasks, stored, summary)
+        if (fit.tasks, fit.summary._replace(bases=[])) != (tasks, summary._replace(bases=[])):
+            raise ValueError(f"{state.folder} holds a fit of other rows or settings; name a new folder")
+        fit.run(stored, progress, state)
+        models |= fit.models()
+    return [models[place] for place in range(len(trials))]
+
+
+def _as_task(place: int, trial: Trial) -> dict:
+    features = None if trial.features is None else list(map(int, trial.features))
+    return {"place": place, "settings": asdict(trial.settings), "features": features, "uses_terms": trial.uses_terms}
+
+
+def best_models_so_far(spark: SparkSession, folder: str) -> list[BoostedModel]:
+    """Read the best model of each trial from the folder of a fit, be that running, interrupted or finished."""
+    models = {}
+    for name in matching_names(spark, f"{folder}/bins-*"):
+        if fit := _Fit.restore(Progress(spark, f"{folder}/{name}")):
+            models |= fit.models()
+    if not models:
+        raise FileNotFoundError(f"{folder} holds no fit")
+    return [models[place] for place in sorted(models)]

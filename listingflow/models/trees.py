@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from listingflow.arrays import concatenated_ranges
+
 LEAF = -1
-TERM_BITS = 32
 
+# Several trees are walked at once, until rows times trees reach this.
+_WALKS_AT_ONCE = 1 << 16
+
+
+class Columns(NamedTuple):
+    """Some rows by column: a matrix of dense features × rows, and the entries of the terms by rising feature.
 
-class RowBlock(NamedTuple):
-    """Dense features, and sparse entries under ascending keys of row and term. Terms follow the dense features."""
+    Terms are numbered after the dense features, and one that a row lacks counts as 0.
+    """
 
     dense: np.ndarray
-    keys: np.ndarray
-    weights: np.ndarray
+    features: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
 
 
 class Trees(NamedTuple):
@@ -31,36 +39,48 @@ class Trees(NamedTuple):
 
 def join_trees(parts: Sequence[Trees]) -> Trees:
     """Put several sets of trees into one."""
-    starts = np.cumsum([0, *(len(part.left) for part in parts)])
-    shifted = (
-        part._replace(roots=part.roots + start, left=np.where(part.left == LEAF, LEAF, part.left + start))
-        for part, start in zip(parts, starts)
-    )
-    return Trees(*map(np.concatenate, zip(*shifted)))
-
-
-def _values_at(block: RowBlock, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
-    width = block.dense.shape[1]
-    is_dense = features < width
-    if is_dense.all():
-        return block.dense.take(rows * width + features)
-    values = np.zeros(len(rows), block.dense.dtype)
-    values[is_dense] = block.dense[rows[is_dense], features[is_dense]]
-    if len(block.keys):
-        wanted = rows[~is_dense] << TERM_BITS | features[~is_dense] - width
-        nearest = block.keys.searchsorted(wanted).clip(max=len(block.keys) - 1)
-        values[~is_dense] = block.weights[nearest] * (block.keys[nearest] == wanted)
-    return values
-
-
-def reached_leaves(trees: Trees, block: RowBlock) -> np.ndarray:
-    """For each tree and row, the node in which the row ends."""
-    row_count = len(block.dense)
-    nodes = np.repeat(trees.roots, row_count)
-    moving = np.flatnonzero(trees.left[nodes] != LEAF)
-    while len(moving):
-        here = nodes[moving]
-        goes_right = _values_at(block, moving % row_count, trees.feature[here]) > trees.threshold[here]
-        nodes[moving] = there = trees.left[here] + goes_right
-        moving = moving[trees.left[there] != LEAF]
-    return nodes.reshape(len(trees.roots), row_count)
+    sizes = [len(part.left) for part in parts]
+    starts, joined = np.cumsum(sizes) - sizes, Trees(*map(np.concatenate, zip(*parts)))
+    roots = joined.roots + starts.repeat([len(part.roots) for part in parts])
+    return joined._replace(roots=roots, left=np.where(joined.left == LEAF, LEAF, joined.left + starts.repeat(sizes)))
+
+
+def cut_trees(trees: Trees, count: int = 1) -> Iterator[Trees]:
+    """Undo :func:`join_trees`: yield sets of ``count`` trees each."""
+    bounds = np.append(trees.roots, len(trees.left))
+    for first in range(0, len(trees.roots), count):
+        roots = trees.roots[first : first + count]
+        feature, threshold, left, value = (array[roots[0] : bounds[first + len(roots)]] for array in trees[1:])
+        yield Trees(roots - roots[0], feature, threshold, np.where(left == LEAF, LEAF, left - roots[0]), value)
+
+
+def _spelled_out(block: Columns, features: np.ndarray) -> np.ndarray:
+    """A matrix with the values of some rising features, be they dense ones or terms."""
+    dense_count = features.searchsorted(len(block.dense))
+    table = np.zeros((len(features), block.dense.shape[1]), block.dense.dtype)
+    table[:dense_count] = block.dense[features[:dense_count]]
+    terms = features[dense_count:].astype(block.features.dtype)
+    starts = block.features.searchsorted(terms)
+    lengths = block.features.searchsorted(terms, "right") - starts
+    entries = concatenated_ranges(starts, lengths)
+    table[np.arange(dense_count, len(features)).repeat(lengths), block.rows[entries]] = block.values[entries]
+    return table
+
+
+def reached_leaves(trees: Trees, block: Columns) -> Iterator[np.ndarray]:
+    """Yield for each tree the node in which every row ends."""
+    row_count, first_node = block.dense.shape[1], 0
+    for some in cut_trees(trees, max(1, _WALKS_AT_ONCE // row_count)):
+        splits = some.left != LEAF
+        used = np.unique(some.feature[splits])
+        table, places = _spelled_out(block, used), used.searchsorted(some.feature) * row_count
+        nodes = some.roots.repeat(row_count)
+        moving = np.flatnonzero(splits[nodes])
+        here, rows = nodes[moving], moving % row_count
+        while len(moving):
+            here = some.left.take(here) + (table.take(places.take(here) + rows) > some.threshold.take(here))
+            nodes[moving] = here
+            onward = np.flatnonzero(splits.take(here))
+            moving, here, rows = moving.take(onward), here.take(onward), rows.take(onward)
+        yield from first_node + nodes.reshape(-1, row_count)
+        first_node += len(some.left)

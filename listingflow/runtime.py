@@ -99,11 +99,16 @@ def _with_imports_frozen[T](partition: Iterable[T]) -> Iterable[T]:
     return partition
 
 
+def reduce_in_a_tree[T](parts: RDD[T], combine: Callable[[T, T], T]) -> T:
+    """Combine partial results, in as many stages as keep each receiver's share bounded."""
+    depth = math.ceil(math.log(parts.getNumPartitions(), _FAN_IN))
+    parts = parts.mapPartitions(_with_imports_frozen)
+    return parts.treeReduce(combine, depth) if depth > 1 else parts.reduce(combine)
+
+
 def add_in_a_tree(arrays: RDD[np.ndarray]) -> np.ndarray:
-    """Add up equally shaped arrays, in as many stages as keep each receiver's share bounded."""
-    depth = math.ceil(math.log(arrays.getNumPartitions(), _FAN_IN))
-    arrays = arrays.mapPartitions(_with_imports_frozen)
-    return arrays.treeReduce(np.add, depth) if depth > 1 else arrays.reduce(np.add)
+    """Add up equally shaped arrays."""
+    return reduce_in_a_tree(arrays, np.add)
 
 
 def map_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

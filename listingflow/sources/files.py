@@ -93,11 +93,16 @@ def make_way(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write settings, a schema or a report as one JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file whole."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write settings, a schema or a report as one JSON file."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

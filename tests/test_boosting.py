@@ -1,14 +1,27 @@
 """The boosted trees themselves, on small planted problems and against a brute-force learner."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from listingflow.models import binned_rows, boosting
-from listingflow.models.boosting import BoostedModel, Boosting, Trial, fit_together
+from listingflow.arrays import to_lists
+from listingflow.functions.vectors import sparse_vector
+from listingflow.models import binned_rows, boosting, histograms, progress
+from listingflow.models.boosting import (
+    BoostedModel,
+    Boosting,
+    TrainingState,
+    Trial,
+    best_models_so_far,
+    boosted_outputs,
+    fit_together,
+)
+from listingflow.models.trees import Columns, reached_leaves
 from listingflow.runtime import materialize
 from tests.helpers import column, rmse
 
@@ -119,20 +132,156 @@ def test_training_ends_after_the_patience_and_keeps_the_best_round(rows):
     assert len(model.validation_errors) == model.rounds + 7
 
 
-def test_partitions_checkpoints_and_lost_caches_do_not_change_the_model(rows, monkeypatch):
-    settings = replace(QUICK, max_rounds=5)
+@pytest.mark.parametrize("overlap", [False, True])
+def test_partitions_checkpoints_and_lost_caches_do_not_change_the_model(rows, monkeypatch, configure, overlap):
+    settings = replace(QUICK, max_rounds=5, feature_share=0.8, overlap=overlap)
     expected = settings.fit(rows)
-    measure = binned_rows.BinnedRows.histograms
+    search = binned_rows.BinnedRows.search
 
     def lose_the_cache_first(binned, *arguments):
-        binned._blocks.unpersist(blocking=True).cache()
-        return measure(binned, *arguments)
+        assert binned.band_count == 3
+        binned._bands.unpersist(blocking=True).cache()
+        return search(binned, *arguments)
 
-    monkeypatch.setattr(binned_rows.BinnedRows, "histograms", lose_the_cache_first)
-    monkeypatch.setattr(binned_rows, "materialize_for_passes", lambda table, _: materialize(table.repartition(3)))
+    configure({binned_rows.BAND_SETTING: "10000"})
+    monkeypatch.setattr(binned_rows.BinnedRows, "search", lose_the_cache_first)
     monkeypatch.setattr(binned_rows, "_RENEWALS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(binned_rows, "_VISITS_PER_TASK", 100)
     monkeypatch.setattr(boosting, "_TREES_APPLIED_ON_THE_FLY", 1)
-    assert same_trees(settings.fit(rows), expected)
+    monkeypatch.setattr(histograms, "_CELLS_PER_ENTRY", 0)
+    found = settings.fit(rows)
+    assert same_trees(found, expected) and found.validation_errors == expected.validation_errors
+
+
+def dense_table(spark, x, y, held_out):
+    columns = {"id": np.arange(len(y)), "held_out": held_out, "label": y.astype(float), "features": to_lists(x * 1.0)}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def leaves_by_one_split_at_a_time(x, y, max_leaves, fewest):
+    def best_split(members):
+        options = []
+        for side in (feature[members] > value for feature in x.T for value in np.unique(feature)):
+            if min(side.sum(), (~side).sum()) >= fewest:
+                halves = members[side], members[~side]
+                options.append((sum(len(h) * (y[h].mean() - y[members].mean()) ** 2 for h in halves), halves))
+        return max(options, key=lambda option: option[0], default=(0, None))
+
+    leaves = [np.arange(len(y))]
+    while len(leaves) < max_leaves:
+        splits = list(map(best_split, leaves))
+        best = int(np.argmax([gain for gain, _ in splits]))
+        leaves[best : best + 1] = splits[best][1]
+    return leaves
+
+
+def test_trees_are_those_that_splitting_the_best_leaf_one_at_a_time_gives(spark):
+    random = np.random.default_rng(8)
+    x = random.integers(0, 12, (900, 4))
+    y = np.exp(x[:, 0] / 4) + 3 * ((x[:, 1] > 5) ^ (x[:, 2] > 5)) + random.normal(size=900)
+    table, limits = dense_table(spark, x, y, np.arange(900) >= 800), (1, 2, 7, 30)
+    settings = Boosting(learning_rate=1, max_depth=30, max_rounds=1, row_share=1)
+    models = fit_together(table, [Trial(replace(settings, max_leaves=limit), F.col("held_out")) for limit in limits])
+    outputs = np.array(column(table.withColumn("outputs", boosted_outputs(table, models)), "outputs", "id"))
+    for limit, model, predicted in zip(limits, models, outputs.T):
+        assert model.most_leaves == limit
+        for members in leaves_by_one_split_at_a_time(x[:800], y[:800], limit, settings.min_leaf_rows):
+            assert predicted[members] == pytest.approx(y[members].mean(), abs=1e-5)
+
+
+def test_the_default_leaves_and_bins_learn_a_rule_of_depth_nine_and_a_step_in_one_row_of_a_hundred(spark):
+    random, held_out = np.random.default_rng(3), np.arange(20_000) % 5 == 0
+    x = np.column_stack((random.random((20_000, 9)) < 0.7, random.normal(size=20_000)))
+    y = x[:, :9].all(axis=1) + 1.0 * (x[:, 9] > np.quantile(x[:, 9], 0.99))
+    one_step = Boosting(learning_rate=1, max_rounds=1)
+    trials = [Trial(replace(one_step, **own), F.col("held_out")) for own in ({}, {"max_bins": 32}, {"max_depth": 6})]
+    models = fit_together(dense_table(spark, x, y, held_out), trials)
+    default, coarse, shallow = (model.validation_errors[0] for model in models)
+    assert default < 0.05 and coarse > 0.07 and shallow > 0.1
+    assert one_step.fit(dense_table(spark, x, x.sum(axis=1), held_out)).most_leaves == 256
+
+
+def test_each_term_has_bins_of_its_own(spark):
+    def row(k):
+        return k, k % 7 == 0, float(k % 100 >= 90), Vectors.sparse(9, {2: (1 + k % 100) / 1e6, 5: 1.0 + k % 13})
+
+    table = spark.createDataFrame(map(row, range(3_000)), ["id", "held_out", "label", "terms"])
+    assert Boosting(learning_rate=1, max_rounds=1).fit(table).validation_errors[0] < 1e-6
+
+
+def test_overlapping_trees_take_a_pass_a_round_and_their_leaves_fit_the_exact_residuals(spark, monkeypatch):
+    random, passes, search = np.random.default_rng(6), [], binned_rows.BinnedRows.search
+    x, learns = random.normal(size=(2_000, 4)), np.arange(2_000) % 4 > 0
+    y = np.sin(2 * x[:, 0]) + x[:, 1] * (1 + x[:, 2]) + random.normal(0, 0.3, 2_000)
+    table, settings = dense_table(spark, x, y, ~learns), replace(QUICK, max_depth=5, max_rounds=20, row_share=1)
+    one_by_one = settings.fit(table)
+    monkeypatch.setattr(binned_rows.BinnedRows, "search", lambda *arguments: passes.append(1) or search(*arguments))
+    model = replace(settings, overlap=True).fit(table)
+    assert len(passes) == 20 + 5 and min(model.validation_errors) < 1.03 * min(one_by_one.validation_errors)
+
+    residuals, no_terms = y[learns] - model.base, np.zeros(0, int)
+    for leaves in reached_leaves(model.trees, Columns(x[learns].T, no_terms, no_terms, no_terms)):
+        means = np.bincount(leaves, residuals)[leaves] / np.bincount(leaves)[leaves]
+        assert model.trees.value[leaves] == pytest.approx(settings.learning_rate * means, abs=1e-6)
+        residuals -= model.trees.value[leaves]
+
+
+def test_of_110_000_terms_15_models_and_16_bands_only_the_splits_come_back(spark, configure, monkeypatch):
+    terms = "array_sort(array_distinct(transform(sequence(1, 40), k -> int(pmod(xxhash64(id, k), 109999)))))"
+    table = spark.range(16_000).selectExpr(
+        "id", "double(id % 16 = 0) AS label", f"concat({terms}, if(id % 16 = 0, array(109999), array())) AS terms"
+    )
+    weights = F.array_repeat(F.lit(0.2), F.size("terms"))
+    table = table.withColumn("terms", sparse_vector(110_000, F.col("terms"), weights))
+    sizes, reduce_in_a_tree = [], binned_rows.reduce_in_a_tree
+
+    def measure_results(parts, combine):
+        sizes.append(parts.map(lambda part: len(pickle.dumps(part))).collect())
+        return reduce_in_a_tree(parts, combine)
+
+    configure({binned_rows.BAND_SETTING: "510000"})
+    monkeypatch.setattr(binned_rows, "reduce_in_a_tree", measure_results)
+    models = fit_together(table, [Trial(Boosting(max_rounds=1), F.col("id") % 15 == k) for k in range(15)])
+    assert all(model.split_counts() == {109_999: 1} for model in models)
+    assert all(len(of_pass) == 16 and sum(of_pass) < 100_000 for of_pass in sizes)
+
+
+@pytest.mark.parametrize("overlap", [False, True])
+def test_a_fit_that_fails_while_saving_resumes_and_equals_an_unbroken_one(spark, rows, tmp_path, monkeypatch, overlap):
+    settings = replace(QUICK, feature_share=0.8, redraw_every=5, overlap=overlap)
+    trials = [Trial(settings, F.col("held_out")), Trial(replace(settings, max_rounds=2), F.col("id") < 99)]
+    state, passes = TrainingState(str(tmp_path), save_every=4), []
+    search, write_bytes = binned_rows.BinnedRows.search, progress.write_bytes
+
+    def fail_at_the_fourth_record(session, path, content):
+        is_fourth = len(list(tmp_path.glob("*/*.npz"))) == 3
+        write_bytes(session, path, content[:100] if is_fourth else content)
+        if is_fourth:
+            raise ConnectionError
+
+    monkeypatch.setattr(binned_rows.BinnedRows, "search", lambda *arguments: passes.append(1) or search(*arguments))
+    unbroken, unbroken_passes = fit_together(rows, trials), len(passes)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(progress, "write_bytes", fail_at_the_fourth_record)
+        fit_together(rows, trials, state)
+    so_far, _ = best_models_so_far(spark, state.folder)
+    valid = so_far.transform(rows.where("held_out")).select("prediction", "label").toPandas()
+    assert so_far.validation_errors == unbroken[0].validation_errors[:7]
+    assert rmse(valid.prediction, valid.label) == pytest.approx(min(so_far.validation_errors))
+
+    passes.clear()
+    resumed = fit_together(rows.repartition(5), trials, state)
+    assert len(passes) < 0.4 * unbroken_passes
+    for models in (resumed, best_models_so_far(spark, state.folder)):
+        assert all(map(same_trees, models, unbroken)) and models[0].validation_errors == unbroken[0].validation_errors
+
+
+def test_the_folder_of_another_fit_is_refused(rows, tmp_path):
+    state = TrainingState(str(tmp_path), pause_after=1)
+    assert len(QUICK.fit(rows, state).validation_errors) == 1
+    for settings, table in ((replace(QUICK, l2=1), rows), (QUICK, rows.withColumn("label", -F.col("label")))):
+        with pytest.raises(ValueError, match="other rows or settings"):
+            settings.fit(table, state)
 
 
 def test_held_out_labels_do_not_shape_the_trees(rows):
