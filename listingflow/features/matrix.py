@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.features import prices, wording
@@ -14,13 +14,14 @@ from listingflow.features.listing import REPOSTS, derived_columns, flag_features
 from listingflow.fitted import UNSAVED, FittedParts
 from listingflow.functions.numeric import TREE_SENTINEL
 from listingflow.functions.vectors import array_literal, feature_array
-from listingflow.models.boosting import BoostedModel, Boosting, Trial, fit_together
+from listingflow.models.boosting import BoostedModel, Boosting, TrainingState, Trial, fit_together
 from listingflow.models.stacking import FOLD
 from listingflow.operators.encoders import code_columns, with_fold_target_codes
 from listingflow.operators.joins import Lookup, align
 from listingflow.operators.splits import FIT, VALID
 from listingflow.runtime import materialize
 from listingflow.schema import AD_KEY, CATEGORIES, LABEL
+from listingflow.sources.files import read_json, write_json
 
 # The fold of labelled rows that every model learns from.
 NEVER_HELD_OUT = -1
@@ -127,6 +128,17 @@ class FoldMatrix:
             rows = align([rows, terms], AD_KEY)
         return cls(materialize(rows), feature_names(blocks), codes, folds)
 
+    def save(self, path: str) -> None:
+        """Store the rows and the names of their features under ``path``."""
+        self.rows.write.parquet(f"{path}/rows")
+        layout = {"shared": list(self.shared), "codes": list(self.codes), "folds": self.folds}
+        write_json(self.rows.sparkSession, f"{path}/layout.json", layout)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FoldMatrix:
+        """Read a stored matrix."""
+        return cls(spark.read.parquet(f"{path}/rows"), **read_json(spark, f"{path}/layout.json"))
+
     @property
     def input_names(self) -> list[str]:
         """The features that each model gets."""
@@ -154,6 +166,6 @@ class FoldMatrix:
         inputs = [*self.shared, *self._codes_of(fold)] if uses_features else []
         return Trial(settings, F.col(FOLD) == fold, list(map(self.names.index, inputs)), uses_terms)
 
-    def boost(self, trials: Sequence[Trial]) -> list[BoostedModel]:
+    def boost(self, trials: Sequence[Trial], state: TrainingState | None = None) -> list[BoostedModel]:
         """Fit the trials on the labelled rows, in shared passes."""
-        return fit_together(self.rows.where(F.isnotnull(FOLD)).withColumnRenamed("item_id", "id"), trials)
+        return fit_together(self.rows.where(F.isnotnull(FOLD)).withColumnRenamed("item_id", "id"), trials, state)

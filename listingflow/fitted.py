@@ -18,12 +18,14 @@ class FittedParts:
     """Hands out vocabularies, statistics and models by name.
 
     Without a ``folder`` each part is simply fitted. With one it is also saved there. Once ``frozen``, nothing is
-    fitted: every part is loaded, and the rows at hand have no influence on it.
+    fitted: every part is loaded, and the rows at hand have no influence on it. A model that takes many passes keeps
+    its progress in the folder ``training``, and resumes from there.
     """
 
     spark: SparkSession | None = None
     folder: str | None = None
     frozen: bool = False
+    training: str | None = None
 
     def under(self, name: str) -> FittedParts:
         """The parts of one step, in a folder of their own."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +14,12 @@ from listingflow import __version__
 from listingflow.runtime import new_folder
 from listingflow.sources.blocks import BlockStore
 from listingflow.sources.csv import read_csv, write_csv
-from listingflow.sources.files import exists, make_way, require_empty, write_json
+from listingflow.sources.files import OwnFiles, exists, make_way, move, require_empty, write_json
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_listingflow.json"
+_FINISHED = "_finished.json"
 
 
 class JobOutput:
@@ -45,14 +48,35 @@ class JobOutput:
         """Tell whether an earlier run left this artefact."""
         return exists(self.spark, self.path(name))
 
+    @contextmanager
+    def staged(self, name: str) -> Iterator[str]:
+        """Yield a path to write an artefact to. It takes the name over only once the block has ended without error."""
+        own = OwnFiles(self.spark)
+        staging = own.claim(self.path(f"_staging-{uuid.uuid4().hex}"))
+        try:
+            yield f"{staging}/new"
+            move(self.spark, f"{staging}/new", self.new_path(name))
+        finally:
+            own.discard(staging)
+
+    @contextmanager
+    def training(self, name: str = "model") -> Iterator[str]:
+        """Yield the folder for the state of a long fit. If the block does not end, a rerun gets what it left there."""
+        name = f"training/{name}"
+        folder = self.new_path(name) if self.has(f"{name}/{_FINISHED}") else self.path(name)
+        yield folder
+        write_json(self.spark, f"{folder}/{_FINISHED}", {})
+
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        rows.write.partitionBy(*partition_by).parquet(self.new_path(name))
+        with self.staged(name) as path:
+            rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write CSV with a header and return what reads back from it."""
-        write_csv(rows, self.new_path(name), partition_by)
+        with self.staged(name) as path:
+            write_csv(rows, path, partition_by)
         return read_csv(self.spark, self.path(name), rows.schema, null_markers=[""])
 
     def report(self, name: str, **figures: Any) -> None:
