@@ -1,11 +1,12 @@
 """Operators that turn raw documents into training data for language models.
 
-They all take a table with an integer ``doc_id`` and a string ``text``, and they agree on odd input:
+Those on texts take a table with an integer ``doc_id`` and a string ``text``, and they agree on odd input:
 
 * A null text is an empty text, and bytes that are not UTF-8 become U+FFFD. Texts are always read whole.
 * A document is a pair of id and text, so a null id or an id shared by two texts loses nothing.
 * An empty table gives an empty result with the usual columns.
 * Reports ignore other columns, and filters hand them on unchanged, whatever they are called.
 
-Each operator says what it does with repeated rows and with ties.
+Each operator says what it does with repeated rows and with ties. The manifest, which hashes rows exactly as they are,
+and the operators on web pages and embeddings state all their rules themselves.
 """

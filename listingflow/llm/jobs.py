@@ -1,8 +1,9 @@
 """The corpus operators with production settings, as jobs over a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and ``labels`` (doc_id,
-quality, toxic). Each job reports on every document. Where the operator's real output is bulky, the report holds a
-digest of it, so that two runs are cheap to compare.
+quality, toxic), and for two jobs ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Each job
+reports on every row. Where the operator's real output is bulky, the report holds a digest of it, so that two runs are
+cheap to compare.
 """
 
 from __future__ import annotations
@@ -10,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.functions.vectors import array_literal
 from listingflow.llm.decontamination import find_contamination
+from listingflow.llm.html_extraction import extract_main_text
 from listingflow.llm.language import LanguageModel, fit_language_model, identify_languages
 from listingflow.llm.line_dedup import drop_shared_lines
+from listingflow.llm.merkle import build_manifest
 from listingflow.llm.mixing import Mix, plan_mix
 from listingflow.llm.personal_data import RECOGNIZERS, find_personal_data
 from listingflow.llm.quality_classifier import score_documents
@@ -21,7 +25,8 @@ from listingflow.llm.simhash import near_duplicate_groups
 from listingflow.llm.token_counts import count_tokens
 from listingflow.llm.token_files import read_token_files, write_token_files
 from listingflow.llm.tokenizing import tokenizer_path
-from listingflow.runtime import new_folder
+from listingflow.llm.whitening import fit_whitening, is_finite_vector
+from listingflow.runtime import materialize, new_folder
 from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import read_table
 
@@ -29,6 +34,9 @@ TRAINING_MIX = Mix(weights=(3, 1, 2), scale=1.5, max_epochs=2)
 ENCODING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4_096
+WHITENED_COMPONENTS = 8
+# The fixed-point form of an embedding's entries: so many steps to the unit, counted from this origin.
+GRID_STEPS, GRID_ORIGIN = 1_024, 100_000
 
 
 def _digest(parts: Column) -> Column:
@@ -146,3 +154,50 @@ def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that documents share, and report the counts and a digest of each remaining text."""
     cleaned = drop_shared_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit to all documents with one Merkle root, and give each the witness that proves it is among them."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def _exact_deviation(vectors: DataFrame, count: int) -> Column:
+    """Σ(count·x - the dimension's sum)² over the dimensions of ``x``, or null where that exceeds a long."""
+    by_dimension = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum(F.col("col").try_cast("long")))
+    sums = array_literal((total for _, total in sorted(by_dimension.collect())), "long")
+    distances = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x.try_cast("long"), F.lit(count)), s))
+    return F.aggregate(distances, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """Whiten the embeddings in fixed-point form, with one row per vector and leading component.
+
+    ``deviation`` is n² times a vector's squared distance from the mean, exactly, which ranks outliers.
+    ``identity_error`` is measured on the result. Vectors that :func:`fit_whitening` leaves out have no rows.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = entry.cast("double") * GRID_STEPS
+        return F.when(F.abs(steps) < 2.0**53, F.floor(steps)).otherwise(steps) + GRID_ORIGIN
+
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    vectors = finite.select("vec_id", F.transform("embedding", on_grid).alias("x"))
+    model = fit_whitening(vectors, components, "x")
+    fitted = vectors.where(F.size("x") == len(model.mean))
+    deviation = _exact_deviation(fitted, model.count).alias("deviation")
+    rows = materialize(fitted.select("vec_id", deviation, model.whitened("x").alias("components")))
+    return rows.select("vec_id", "deviation", F.posexplode("components").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(array_literal(model.explained.tolist(), "double"), "place").alias("explained"),
+        F.lit(model.identity_error(rows, "components")).alias("identity_error"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without the furniture and the template of its site."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_words")

@@ -90,6 +90,12 @@ def _shared_with_previous(words: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(ends)[order] - order
 
 
+def equal_windows(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted suffixes, with a rising number that is the same for those that share their first ``length`` words."""
+    order = sort_suffixes(words)
+    return order, np.cumsum(_shared_with_previous(words, order) < length) if len(order) else order
+
+
 def _last_marked(shared: np.ndarray, is_marked: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each slot, the words that it shares with the nearest marked slot before it, and the place of that."""
     drop = (int(shared.max()) + 1) * np.cumsum(np.append(False, is_marked[:-1]))
