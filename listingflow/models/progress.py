@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import io
 import uuid
-import zipfile
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -16,6 +15,18 @@ from listingflow.sources.files import OwnFiles, matching_names, move, read_bytes
 type Record = dict[str, np.ndarray]
 
 
+def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, ArrayLike]) -> None:
+    """Store named arrays as one file in NumPy's format."""
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    write_bytes(spark, path, content.getvalue())
+
+
+def read_arrays(spark: SparkSession, path: str) -> Record:
+    """Read what :func:`write_arrays` stored."""
+    return dict(np.load(io.BytesIO(read_bytes(spark, path))))
+
+
 class Progress:
     """A folder of numbered records of named arrays, on any file system that Spark can reach.
 
@@ -28,10 +39,7 @@ class Progress:
         self._names = matching_names(spark, f"{folder}/[0-9]*.npz") if folder else []
 
     def _read(self, name: str) -> Record:
-        try:
-            return dict(np.load(io.BytesIO(read_bytes(self._spark, f"{self._folder}/{name}"))))
-        except (EOFError, ValueError, zipfile.BadZipFile) as error:
-            raise OSError(f"the training record {self._folder}/{name} is damaged") from error
+        return read_arrays(self._spark, f"{self._folder}/{name}")
 
     def records(self) -> Iterator[Record]:
         """Read all records, oldest first."""
@@ -45,11 +53,9 @@ class Progress:
         """Store a record that adds to the earlier ones."""
         if not self._folder:
             return
-        content = io.BytesIO()
-        np.savez(content, **record)
         name = f"{int(self._names[-1].removesuffix('.npz')) + 1 if self._names else 0:08d}.npz"
         unfinished = f"{self._folder}/_unfinished-{uuid.uuid4().hex}"
-        write_bytes(self._spark, unfinished, content.getvalue())
+        write_arrays(self._spark, unfinished, record)
         move(self._spark, unfinished, self._own.claim(f"{self._folder}/{name}"))
         self._names.append(name)
 

@@ -22,6 +22,7 @@ from listingflow.operators.ordering import BLOCK, POSITION, rank_rows, with_earl
 from listingflow.sources.files import read_json, write_json
 
 COLUMN, VALUE = CATEGORY = ("column_name", "category_value")
+MAX_SLOTS = 1 << 20
 
 
 def code_columns(columns: Sequence[str]) -> list[str]:
@@ -82,6 +83,42 @@ def fit_label_encoder(rows: DataFrame, columns: Sequence[str]) -> CategoryEncode
     return CategoryEncoder(columns, Lookup.of(codes))
 
 
+@dataclass(frozen=True)
+class CategorySlots:
+    """Gives the values of all columns their rows in one weight table of ``count`` rows."""
+
+    encoder: CategoryEncoder
+    count: int
+
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: Sequence[str], limit: int = MAX_SLOTS) -> CategorySlots:
+        """Number the values by falling count.
+
+        Beyond ``limit`` values the rarer ones share the later half of the slots. So every value has weights, and the
+        size of a model is bounded whatever the data.
+        """
+        ranking = rank_rows(_known_categories(rows, columns).groupBy(*CATEGORY).count(), F.desc("count"), *CATEGORY)
+        rank = F.col(POSITION)
+        slot = F.when(rank < limit, rank).otherwise(limit - 1 - rank % (limit // 2)).cast("int").alias("code")
+        codes = Lookup.of_stored(ranking.rows.select(*CATEGORY, slot))
+        return cls(CategoryEncoder(columns, codes), max(1, min(ranking.count, limit)))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``slots``: the distinct slots of the row's known values, in rising order."""
+        slots = F.array_sort(F.array_distinct(F.array_compact(F.array(*code_columns(self.encoder.columns)))))
+        return self.encoder.transform(rows).select(*rows.columns, slots.alias("slots"))
+
+    def save(self, path: str) -> None:
+        """Store the slots under ``path``."""
+        self.encoder.save(path)
+        write_json(self.encoder.codes.rows.sparkSession, f"{path}/count.json", self.count)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CategorySlots:
+        """Read stored slots."""
+        return cls(CategoryEncoder.load(spark, path), read_json(spark, f"{path}/count.json"))
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """How far a category's mean label is trusted over the prior (Micci-Barreca, 2001).

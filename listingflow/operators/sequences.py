@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions.tokens import pad_left
@@ -54,13 +54,13 @@ class WordIndex:
         """The word and word_id of the words whose id is below ``id_limit``."""
         return self.words.where(F.col("word_id") < id_limit).select("word", "word_id")
 
-    def sequences(self, docs: DataFrame, words: str, id_limit: int, length: int) -> DataFrame:
-        """Replace ``words`` by ``word_ids``: the last ``length`` ids below ``id_limit``, padded on the left.
+    def ids(self, words: str, id_limit: int) -> Column:
+        """The ids below ``id_limit`` of a column of word lists, in their order; other words are left out.
 
         The fewer than ``id_limit`` words are broadcast, so the documents are neither exploded nor shuffled.
         """
         by_id = self.commonest(id_limit).toArrow().sort_by("word_id")["word"].combine_chunks()
-        shared = docs.sparkSession.sparkContext.broadcast(by_id)
+        shared = self.words.sparkSession.sparkContext.broadcast(by_id)
 
         @F.arrow_udf("array<int>")
         def known_ids(texts: pa.Array) -> pa.Array:
@@ -68,7 +68,11 @@ class WordIndex:
             counts = np.bincount(pc.list_parent_indices(texts).filter(places.is_valid()), minlength=len(texts))
             return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), places.drop_null().to_numpy() + 1)
 
-        numbered = docs.withColumn("word_ids", known_ids(words)).drop(words)
+        return known_ids(words)
+
+    def sequences(self, docs: DataFrame, words: str, id_limit: int, length: int) -> DataFrame:
+        """Replace ``words`` by ``word_ids``: the last ``length`` ids below ``id_limit``, padded on the left."""
+        numbered = docs.withColumn("word_ids", self.ids(words, id_limit)).drop(words)
         return numbered.withColumn("word_ids", pad_left(F.col("word_ids"), length))
 
     def embedding_matrix(self, vectors: DataFrame, id_limit: int, width: int, spare_rows: int = 2) -> DataFrame:

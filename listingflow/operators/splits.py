@@ -7,7 +7,7 @@ It can be applied to any table with those key columns, with no join and no shuff
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,15 +24,24 @@ def holdout_role(rows: DataFrame, keys: Sequence[str], share: float, seed: int)
 
     The rows with the smallest seeded hash of their unique key are drawn, so storage order does not matter.
     """
+    return _first_share(rows, {"_lot": F.xxhash64(F.lit(seed), *keys)} | {key: F.col(key) for key in keys}, share)
+
+
+def latest_role(rows: DataFrame, order: Sequence[Column], share: float) -> Column:
+    """'valid' for the last ``share`` of ``rows``, rounded up, by whole numbers that identify a row; else 'fit'."""
+    return _first_share(rows, {f"_order_{k}": F.bitwise_not(number) for k, number in enumerate(order)}, share)
+
+
+def _first_share(rows: DataFrame, order: Mapping[str, Column], share: float) -> Column:
     if not 0 < share < 1:
         raise ValueError(f"the validation share must lie between 0 and 1, not {share}")
-    lot = F.xxhash64(F.lit(seed), *keys).alias("_lot")
-    ranking = rank_rows(rows.select(lot, *keys), "_lot", *keys)
+    named = [column.alias(name) for name, column in order.items()]
+    ranking = rank_rows(rows.select(*named), *order)
     if ranking.count == 0:
         return F.lit(FIT)
     (last,) = ranking.rows_at([math.ceil(Fraction(str(share)) * ranking.count) - 1])
-    cut = F.struct(*(F.lit(last[name]).alias(name) for name in ("_lot", *keys)))
-    return F.when(F.struct(lot, *keys) <= cut, VALID).otherwise(FIT)
+    cut = F.struct(*(F.lit(last[name]).alias(name) for name in order))
+    return F.when(F.struct(*named) <= cut, VALID).otherwise(FIT)
 
 
 class ContiguousFolds:

@@ -9,12 +9,16 @@ from listingflow.features.validation import NETWORK_HOLDOUT
 from listingflow.features.wording import NO_TEXT
 from listingflow.features.words import WORD_ID_LIMIT, ad_words
 from listingflow.functions.numeric import clip
+from listingflow.models.calibration import Calibration
 from listingflow.models.linear import Ridge
 from listingflow.models.word_votes import WordVotes
-from listingflow.operators.splits import FIT, holdout_role
+from listingflow.operators.sequences import WordIndex
+from listingflow.operators.splits import FIT, VALID, holdout_role
 from listingflow.operators.tfidf import TextField, Tfidf
+from listingflow.plans.networks import CLASS_TRAINING
 from listingflow.runtime import materialize, materialize_for_passes, spread
 from listingflow.schema import AD_KEY, MODEL_SPLITS
+from listingflow.sources.files import write_json
 from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import read_ads
 
@@ -22,6 +26,7 @@ from listingflow.sources.tables import read_ads
 MIN_CONFIDENCE = 0.1
 MIN_PRICE = 0.1
 
+_CLASS_MODEL = "models/image_class"
 _PRICE_TERMS = TextField("words", max_terms=WORD_ID_LIMIT, longest=1, min_docs=2, max_doc_share=1.0)
 
 
@@ -39,14 +44,43 @@ def _publish(output: JobOutput, filled: DataFrame, column: str, name: str) -> Da
     return result
 
 
-def impute_image_class_from_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the picture class from the text, and fill missing classes where the model is confident."""
-    output = JobOutput(spark, output_dir)
-    docs = _documents(spark, data_dir, "image_top_1")
+def _by_softmax(output: JobOutput, docs: DataFrame) -> DataFrame:
+    """A tenth of the fit rows stops the training and calibrates the confidence, so the valid rows stay a true test."""
+    docs = materialize(docs)
+    fit_rows = docs.where(F.col("role") == FIT)
+    held_out = holdout_role(fit_rows, AD_KEY, *NETWORK_HOLDOUT) == VALID
+    known = fit_rows.withColumns({"id": F.xxhash64(*AD_KEY), "held_out": held_out, "label": F.col("image_top_1")})
+    with output.training() as folder:
+        model = CLASS_TRAINING.fit(known, WordIndex.fit(known.where("NOT held_out"), "words", ["id"]), folder)
+    tried, confidence = model.transform(known.where("held_out"), "words"), F.col("confidence")
+    calibration = Calibration.fit(tried, confidence, F.col("predicted_class") == F.col("label"))
+    with output.staged(_CLASS_MODEL) as path:
+        model.save(path)
+        write_json(output.spark, f"{path}/calibration.json", vars(calibration))
+    output.report("validation", log_loss_by_epoch=model.validation_losses)
+    return model.transform(docs, "words").withColumn("confidence", calibration.of(confidence))
+
+
+def _by_votes(output: JobOutput, docs: DataFrame) -> DataFrame:
     model = WordVotes.fit(docs.where(F.col("role") == FIT), "words", "image_top_1")
-    model.save(output.new_path("models/image_class"))
+    model.save(output.new_path(_CLASS_MODEL))
+    return model.transform(docs, "words")
+
+
+def impute_image_class_from_text(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, classifier: str = "softmax"
+) -> DataFrame:
+    """Learn the picture class from the text, and fill missing classes where the model is confident.
+
+    The 'softmax' is trained, and its confidence is a calibrated probability. Counting 'votes' takes only one pass.
+    """
+    classifiers = {"softmax": _by_softmax, "votes": _by_votes}
+    if classifier not in classifiers:
+        raise ValueError(f"the classifier must be one of {list(classifiers)}, not {classifier!r}")
+    output = JobOutput(spark, output_dir)
+    classified = classifiers[classifier](output, _documents(spark, data_dir, "image_top_1"))
     trusted = F.when(F.col("confidence") > MIN_CONFIDENCE, F.col("predicted_class").cast("double"))
-    filled = model.transform(docs, "words").withColumn("filled_class", F.coalesce("image_top_1", trusted))
+    filled = classified.withColumn("filled_class", F.coalesce("image_top_1", trusted))
     return _publish(output, filled, "filled_class", "image_top_1")
 
 

@@ -6,11 +6,12 @@ import gc
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import numpy as np
-from pyspark import RDD, inheritable_thread_target
+from pyspark import RDD, Broadcast, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,8 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Below this many bytes per core, an input has too few row groups to keep every core busy.
 _SMALL_BYTES_PER_CORE = 64 << 20
 _MAX_CONCURRENT_JOBS = 16
-# How many partial sums one task, or the application itself, adds up.
-_FAN_IN = 16
+# How many partial sums one task, or the application itself, adds up, and how large they may be together.
+_FAN_IN, _RECEIVED_BYTES = 16, 256 << 20
 # A worker that has imported NumPy holds more objects than this, and a short task makes far fewer.
 _MANY_OBJECTS = 20_000
 
@@ -99,16 +100,26 @@ def _with_imports_frozen[T](partition: Iterable[T]) -> Iterable[T]:
     return partition
 
 
-def reduce_in_a_tree[T](parts: RDD[T], combine: Callable[[T, T], T]) -> T:
-    """Combine partial results, in as many stages as keep each receiver's share bounded."""
-    depth = math.ceil(math.log(parts.getNumPartitions(), _FAN_IN))
+def reduce_in_a_tree[T](parts: RDD[T], combine: Callable[[T, T], T], part_bytes: int = 1) -> T:
+    """Combine partial results of up to ``part_bytes``, in as many stages as keep each receiver's share bounded."""
+    depth = math.ceil(math.log(parts.getNumPartitions(), np.clip(_RECEIVED_BYTES // part_bytes, 2, _FAN_IN)))
     parts = parts.mapPartitions(_with_imports_frozen)
     return parts.treeReduce(combine, depth) if depth > 1 else parts.reduce(combine)
 
 
-def add_in_a_tree(arrays: RDD[np.ndarray]) -> np.ndarray:
+def add_in_a_tree(arrays: RDD[np.ndarray], part_bytes: int = 1) -> np.ndarray:
     """Add up equally shaped arrays."""
-    return reduce_in_a_tree(arrays, np.add)
+    return reduce_in_a_tree(arrays, np.add, part_bytes)
+
+
+@contextmanager
+def shared_value[T](context: SparkContext, value: T) -> Iterator[Broadcast[T]]:
+    """Broadcast a value for the jobs of a ``with`` block, and release all its copies afterwards."""
+    shared = context.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
 
 
 def map_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -26,6 +26,7 @@ CATEGORIES = (
 # The category value that stands for a missing param, and the picture class that stands for a missing one.
 NO_PARAM = "-1"
 NO_IMAGE_CLASS = -1.0
+IMAGE_CLASSES = 3_067
 
 AD_SCHEMA = (
     T.StructType()

@@ -4,7 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from listingflow.models.calibration import Calibration
 from listingflow.models.word_votes import WordVotes
 from listingflow.operators.joins import BROADCAST_SETTING
 from listingflow.plans import text_imputation
@@ -31,6 +33,26 @@ def test_classes(spark, data_dir, tmp_path):
     assert written.columns == ["item_id", "image_top_1"] and written.count() == (result.split == "test").sum()
 
 
+def test_the_softmax_beats_the_votes_and_its_confidence_is_its_accuracy(spark, large_dir):
+    softmax, votes = (
+        text_imputation.impute_image_class_from_text(spark, large_dir, classifier=name)
+        .where("role = 'valid'")
+        .orderBy("confidence", "item_id")
+        .selectExpr("confidence", "double(predicted_class = image_top_1) AS is_right")
+        .toPandas()
+        for name in ("softmax", "votes")
+    )
+    assert softmax.is_right.mean() > votes.is_right.mean()
+    fifths = softmax.groupby(softmax.index * 5 // len(softmax)).mean()
+    assert (fifths.confidence - fifths.is_right).abs().max() < 0.1
+
+
+def test_calibration_pools_the_steps_that_are_out_of_order(spark):
+    rows = spark.range(300).selectExpr("if(id < 100, 0.31D, 0.36D) AS raw", "id % 100 < if(id < 100, 80, 20) AS ok")
+    chances = Calibration.fit(rows, F.col("raw"), F.col("ok")).chances
+    assert chances[6] == chances[7] == pytest.approx(120.7 / 302) and chances == sorted(chances) and chances[0] == 0.025
+
+
 def test_prices(spark, data_dir):
     result = text_imputation.impute_price_from_text(spark, data_dir).toPandas()
     fit, valid, missing = split_by_role(result, data_dir, "price")
