@@ -44,14 +44,14 @@ def feature_names(blocks: Sequence[DataFrame]) -> list[str]:
     return [column for block in blocks for column in block.columns if column not in AD_KEY]
 
 
-def with_features(rows: DataFrame, blocks: Sequence[DataFrame]) -> DataFrame:
+def with_features(rows: DataFrame, blocks: Sequence[DataFrame], keys: Sequence[str] = AD_KEY) -> DataFrame:
     """Add the array ``features`` with the numbers of all blocks, matched by key; every gap becomes -999."""
     packed, parts = [], []
     for number, block in enumerate(blocks):
         names, part = feature_names([block]), f"_block_{number}"
-        packed.append(block.select(*AD_KEY, feature_array(names, TREE_SENTINEL).alias(part)))
+        packed.append(block.select(*keys, feature_array(names, TREE_SENTINEL).alias(part)))
         parts.append(F.coalesce(part, F.array_repeat(F.lit(TREE_SENTINEL), len(names))))
-    return align([rows, *packed], AD_KEY).select(*rows.columns, F.concat(*parts).alias("features"))
+    return align([rows, *packed], keys).select(*rows.columns, F.concat(*parts).alias("features"))
 
 
 def choose_features(names: Sequence[str], wanted: Sequence[str]) -> Column:

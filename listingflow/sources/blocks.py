@@ -3,56 +3,110 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingflow.operators.joins import align, require_unique
-from listingflow.runtime import materialize
 from listingflow.schema import AD_KEY
-from listingflow.sources.files import OwnFiles, make_way, matching_names, move, read_json, write_json
+from listingflow.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from listingflow.sources.files import OwnFiles, exists, make_way, matching_names, move, read_json, write_json
 
 _SCHEMA = "_schema.json"
+# What Spark calls the folder of a null value.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+type Combine = Callable[[list[DataFrame]], DataFrame]
 
 
 class BlockStore:
-    """A folder with one Parquet table per block, partitioned by the first key column."""
+    """A folder with one Parquet table per block, divided by the first key column and bucketed by the others.
+
+    All blocks of a store have the same buckets. A block is shuffled once, when it is written, and from then on any
+    number of blocks line up without a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = AD_KEY):
         self.spark = spark
         self.folder = str(folder)
         self.keys = list(keys)
 
+    @cached_property
+    def buckets(self) -> int:
+        """As many as the stored blocks have, and in a new store as many as there are shuffle partitions."""
+        paths = (f"{self.folder}/{name}" for name in self.names())
+        counts = (bucket_count(self.spark, f"{path}/{part}") for path in paths for part in self._parts(path))
+        return next(filter(None, counts), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def _parts(self, path: str) -> list[str]:
+        return matching_names(self.spark, f"{path}/*=*")
+
+    def _per_split(self, paths: Sequence[str], combine: Combine = lambda blocks: blocks[0]) -> DataFrame:
+        split = self.keys[0]
+        schemas = [T.StructType.fromJson(read_json(self.spark, f"{path}/{_SCHEMA}")) for path in paths]
+
+        def read(folder: str, schema: T.StructType) -> DataFrame:
+            stored = T.StructType([field for field in schema if field.name != split])
+            if exists(self.spark, folder):
+                return read_bucketed(self.spark, folder, stored)
+            return self.spark.createDataFrame([], stored).limit(0)
+
+        def of_split(part: str) -> DataFrame:
+            value = part.partition("=")[2]
+            constant = F.lit(None if value == _NULL_PART else unquote(value)).cast(schemas[0][split].dataType)
+            blocks = [read(f"{path}/{part}", schema) for path, schema in zip(paths, schemas)]
+            return combine(blocks).select(constant.alias(split), "*")
+
+        parts = sorted({part for path in paths for part in self._parts(path)}) or [f"{split}={_NULL_PART}"]
+        return reduce(DataFrame.union, map(of_split, parts))
+
     def write(self, name: str, block: DataFrame) -> DataFrame:
         """Store the splits that ``block`` holds, leave its other splits alone, and return the stored block.
 
-        The block is computed once. If it holds a key twice, it is rejected before anything is written. A split
-        takes its place only when it is complete, and the version it replaces is kept in ``_earlier``.
+        The block is computed once. If it holds a key twice, it is rejected and nothing is stored. A split takes its
+        place only when it is complete, and the version it replaces is kept in ``_earlier``.
         """
-        block = materialize(block)
-        require_unique(block, self.keys, f"block {name!r}")
         own = OwnFiles(self.spark)
         staging = own.claim(f"{self.folder}/_staging-{uuid.uuid4().hex}")
-        block.write.partitionBy(self.keys[0]).parquet(staging)
-        write_json(self.spark, f"{staging}/{_SCHEMA}", block.schema.jsonValue())
-        for part in (*matching_names(self.spark, f"{staging}/*=*"), _SCHEMA):
-            move(self.spark, f"{staging}/{part}", make_way(self.spark, self.folder, f"{name}/{part}"))
-        own.discard(staging)
+        staged = f"{staging}/block"
+        try:
+            write_bucketed(block, staged, self.keys[0], self.keys[1:], self.buckets)
+            write_json(self.spark, f"{staged}/{_SCHEMA}", block.schema.jsonValue())
+            require_unique(self._per_split([staged]), self.keys, f"block {name!r}")
+            for part in (*self._parts(staged), _SCHEMA):
+                move(self.spark, f"{staged}/{part}", make_way(self.spark, self.folder, f"{name}/{part}"))
+        finally:
+            own.discard(staging)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         """Read one block with the columns and types it was written with, even if it has no rows."""
-        schema = T.StructType.fromJson(read_json(self.spark, f"{self.folder}/{name}/{_SCHEMA}"))
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").select(*schema.names)
+        return self._per_split([f"{self.folder}/{name}"])
 
     def names(self, pattern: str = "*") -> list[str]:
         """List the blocks whose name matches a glob pattern, in name order."""
         return [name for name in matching_names(self.spark, f"{self.folder}/{pattern}") if not name.startswith("_")]
 
+    def combined(self, names: Sequence[str], combine: Combine) -> DataFrame:
+        """Apply ``combine`` to the named blocks of each split, and stack the results.
+
+        It gets the blocks without their first key column, and its joins on the others shuffle nothing.
+        """
+        return self._per_split([f"{self.folder}/{name}" for name in names], combine)
+
     def load(self, pattern: str = "*") -> DataFrame:
         """Put the matching blocks side by side: one row per key in any of them, null where one lacks it."""
         names = self.names(pattern)
         if not names:
             raise FileNotFoundError(f"no block in {self.folder} matches {pattern!r}")
-        return align([self.read(name) for name in names], self.keys, how="full")
+
+        def side_by_side(blocks: list[DataFrame]) -> DataFrame:
+            # A full join would make the planner forget the buckets; a union of the keys and left joins do not.
+            keys = reduce(DataFrame.union, (block.select(*self.keys[1:]) for block in blocks)).distinct()
+            return align([keys, *blocks], self.keys[1:])
+
+        return self.combined(names, side_by_side)

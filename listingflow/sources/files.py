@@ -37,6 +37,12 @@ def version_of(spark: SparkSession, path: str) -> list[int]:
     return [status.getLen(), status.getModificationTime()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its file system, so that it means the same wherever it is used."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def store_and_path(spark: SparkSession, path: str) -> tuple[str, str]:
     """Split a path into the address of its file system and the path from the root of that."""
     file_system, location = _locate(spark, path)

@@ -3,17 +3,20 @@
 import json
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from listingflow import cli
 from listingflow.demand import fit_run
+from listingflow.models.progress import Progress
 from listingflow.operators.joins import Lookup
 from listingflow.plans import encodings, predictions, text
 from listingflow.runtime import materialize, shared_folder
 from listingflow.sources.blocks import BlockStore
 from listingflow.sources.outputs import JobOutput
+from tests.helpers import plan_of
 
 
 @pytest.fixture
@@ -36,6 +39,49 @@ def test_rewriting_one_split_of_one_block_leaves_the_rest_alone(spark, block, tm
     assert spark.read.parquet(str(replaced)).collect() == [("1", 2)] and not list(tmp_path.glob("_staging*"))
 
 
+def test_stored_blocks_line_up_without_a_shuffle_in_any_session(spark, tmp_path):
+    def numbers(session, step):
+        rows = session.range(0, 300, step).selectExpr("if(id < 200, 'train', 'a/b') AS split", "string(id) AS item_id")
+        return rows.withColumn(f"x{step}", F.col("item_id").cast("int"))
+
+    folder, later = tmp_path / "it's here", spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", "3")
+    for session, step in ((spark, 2), (spark, 3), (later, 5)):
+        BlockStore(session, folder).write(f"every_{step}", numbers(session, step))
+    loaded = BlockStore(later, folder).load()
+    assert "Exchange" not in plan_of(loaded) and plan_of(loaded).count("SortMergeJoin") == 2 * 3
+    values = {k: [None if k % step else k for step in (2, 3, 5)] for k in range(300)}
+    expected = [("train" if k < 200 else "a/b", str(k), *own) for k, own in values.items() if k in own]
+    assert sorted(loaded.collect()) == sorted(expected)
+    assert sorted(loaded.where("item_id = '30'").collect()) == [("train", "30", 30, 30, 30)]
+    files = [pq.read_table(part)["item_id"].to_pylist() for part in folder.glob("every_5/split=train/*.parquet")]
+    assert len(files) == 8 and all(keys == sorted(keys) for keys in files)
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+def test_a_stored_block_is_grouped_and_joined_rightly_across_its_splits(spark, block, tmp_path):
+    stored = BlockStore(spark, tmp_path).write("a", block)
+    assert stored.groupBy("item_id").sum("x").collect() == [("1", 3)]
+    assert stored.select("item_id").join(block.hint("merge"), "item_id", "left").count() == 4
+
+
+def test_a_failed_rerun_leaves_the_earlier_table_in_place(spark, block, tmp_path):
+    output = JobOutput(spark, tmp_path)
+    output.table("result", block)
+    with pytest.raises(Exception, match="no luck"):
+        output.table("result", block.withColumn("x", F.raise_error("no luck").cast("int")))
+    assert sorted(spark.read.parquet(output.path("result")).collect()) == sorted(block.collect())
+
+
+def test_only_an_interrupted_training_hands_its_state_to_the_next_run(spark, tmp_path):
+    with pytest.raises(ConnectionError), JobOutput(spark, tmp_path).training() as folder:
+        Progress(spark, folder).append({"round": 3})
+        raise ConnectionError
+    for expected in ({"round": 3}, None):
+        with JobOutput(spark, tmp_path).training() as folder:
+            assert Progress(spark, folder).latest() == expected
+
+
 def test_a_repeated_key_is_rejected_and_nothing_is_written(spark, block, tmp_path):
     store = BlockStore(spark, tmp_path)
     with pytest.raises(ValueError, match="more than once"):
