@@ -8,6 +8,7 @@ partition multiplies its rows with the current directions, and Spark adds the pr
 
 from __future__ import annotations
 
+import logging
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple, Self
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from listingflow.arrays import to_matrix
 from listingflow.runtime import add_in_a_tree
 
+log = logging.getLogger(__name__)
+
 
 class Block(NamedTuple):
     """Some rows in compressed sparse form; column 0 is the intercept. ``weights`` is problems × rows."""
@@ -74,9 +77,9 @@ class SharedRows:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def total(self, part: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """One pass: the sum of ``part`` over all blocks."""
-        return add_in_a_tree(self._blocks.map(lambda arrays: part(Block(*arrays))))
+    def total(self, part: Callable[[Block], np.ndarray], part_bytes: int = 1) -> np.ndarray:
+        """One pass: the sum of ``part`` over all blocks. Large parts should tell their size."""
+        return add_in_a_tree(self._blocks.map(lambda arrays: part(Block(*arrays))), part_bytes)
 
     def solve(
         self,
@@ -120,6 +123,8 @@ class SharedRows:
             solution, residual = solution + step * direction, residual - step * effect
             previous, size = size, np.vecdot(residual, scaling * residual)
             direction = scaling * residual + _ratio(unfinished * size, previous)[:, None] * direction
+        if (size > goal).any():
+            log.warning("%d of %d fits stopped at the limit of %d passes", (size > goal).sum(), problems, max_passes)
         return solution
 
 

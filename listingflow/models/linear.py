@@ -6,6 +6,7 @@ and return a :class:`LinearModel`.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from listingflow.functions.vectors import array_literal, vector_parts
 from listingflow.models.least_squares import Block, SharedRows
 from listingflow.models.quasi_newton import minimise_together
 
+log = logging.getLogger(__name__)
+
 # Huber's scale tends to 0 where the rows can be fitted exactly.
 _SMALLEST_SCALE = 1e-9
 
@@ -61,8 +64,8 @@ def load_linear_models(spark: SparkSession, path: str) -> list[LinearModel]:
     return list(map(LinearModel, table["intercept"].to_pylist(), coefficients, table["scale"].to_pylist()))
 
 
-def linear_outputs(models: Sequence[LinearModel]) -> Column:
-    """An array with every model's prediction for the vector ``features``."""
+def linear_outputs(models: Sequence[LinearModel], vector: str = "features") -> Column:
+    """An array with every model's prediction for a vector."""
     weights = [(model.intercept, model.coefficients) for model in models]
 
     @F.arrow_udf("array<double>")
@@ -72,7 +75,7 @@ def linear_outputs(models: Sequence[LinearModel]) -> Column:
         outputs = [intercept + np.bincount(rows, amounts * own[columns], len(values)) for intercept, own in weights]
         return to_lists(np.column_stack(outputs))
 
-    return predict(*vector_parts("features"))
+    return predict(*vector_parts(vector))
 
 
 def _as_model(solution: np.ndarray, scale: float = 1.0) -> LinearModel:
@@ -81,6 +84,8 @@ def _as_model(solution: np.ndarray, scale: float = 1.0) -> LinearModel:
 
 def _fit_with_mllib(regression: LinearRegression, rows: DataFrame) -> LinearModel:
     fitted = regression.setStandardization(False).fit(rows)
+    if fitted.summary.totalIterations >= regression.getMaxIter():
+        log.warning("the fit stopped at the limit of %d iterations", regression.getMaxIter())
     return LinearModel(fitted.intercept, fitted.coefficients.toArray())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listingflow.features.terms import DESCRIPTION_TERMS
 from listingflow.features.text_scores import TEXT_MODELS
-from listingflow.models.linear import Huber, LinearModel, Ridge
+from listingflow.models.linear import Huber, Lasso, LinearModel, Ridge
 from listingflow.models.stacking import out_of_fold
 from listingflow.operators.tfidf import Tfidf
 from listingflow.plans import linear_models, text_sql, tuning
@@ -140,6 +140,13 @@ def test_huber_shrugs_off_outliers_and_finds_the_minimum_that_mllib_finds(spark)
     assert ours.scale == pytest.approx(theirs.scale, rel=0.02) and ours.intercept == pytest.approx(3, abs=0.05)
 
 
+@pytest.mark.parametrize("regressor", [Ridge(max_passes=3), Lasso(alpha=1e-4, max_iterations=1)])
+def test_a_solver_that_reaches_its_limit_says_so(spark, caplog, regressor):
+    table = [(k * k / 100, Vectors.dense(k, k % 4, k % 7)) for k in range(30)]
+    regressor.fit(spark.createDataFrame(table, ["label", "features"]).coalesce(1))
+    assert "stopped at the limit" in caplog.text
+
+
 def test_tabular_stack_is_exact(spark, data_dir, ads):
     lengths = [ads[name].fillna("").str.len() for name in ("title", "description")]
     logs = np.log1p([ads.price.fillna(0), ads.item_seq_number, *lengths])
