@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.features.listing import REPOSTS, first_copies, with_repost_count
-from listingflow.runtime import core_count, map_concurrently, materialize, run_concurrently, spread
+from listingflow.runtime import map_concurrently, materialize, run_concurrently, spread
 from listingflow.schema import AD_KEY, AD_SCHEMA, LABEL, MODEL_SPLITS, ROW_KEY
 from listingflow.sources import archives
 from listingflow.sources.outputs import JobOutput
@@ -45,7 +45,7 @@ def load_deliveries(
 
 def load_delivery_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Do :func:`load_deliveries` for the files under a folder, such as whole tables dumped as '<split>.csv.zip'."""
-    return load_deliveries(archives.read_deliveries(spark, folder).repartition(core_count(spark), "path"), output_dir)
+    return load_deliveries(archives.read_deliveries(spark, folder), output_dir)
 
 
 def ingest_listing_archives(

@@ -10,7 +10,7 @@ import io
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, groupby
 from typing import IO
 
 import pyarrow as pa
@@ -20,13 +20,16 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from listingflow.sources.csv import NULL_MARKERS, unless_marker
-from listingflow.sources.task_files import list_files, open_store
+from listingflow.sources.records import Record, in_ranges, open_file, records, records_in_range
+from listingflow.sources.task_files import list_files
 
 FILE_SCHEMA = "file_name string, content binary"
 
 # A record has the first of these faults that applies.
 RECORD_FAULTS = WRONG_WIDTH, MISSING_ID, BAD_VALUE = ("wrong_width", "missing_id", "bad_value")
 UNREADABLE = "unreadable_archive"
+# A record too long to hold, whose fields are not counted. Reports list it among those of the wrong width.
+OVERLONG = "overlong_record"
 
 _CHUNK_BYTES = 1 << 19
 _CHUNK_SCHEMA = (
@@ -51,7 +54,7 @@ _VALUE_FORMS = {
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """List the .csv and .csv.zip files under a folder. Tasks stream them from there, so they may be of any size."""
     files = list_files(spark, [str(folder)]).where(F.col("path").rlike(r"\.csv(\.zip)?\z"))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "store", "path")
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "store", "path", "size_bytes")
 
 
 def _open_csv(file_name: str, stream: IO[bytes], broken: tuple[type[Exception], ...]) -> IO[bytes] | None:
@@ -67,31 +70,32 @@ def _open_csv(file_name: str, stream: IO[bytes], broken: tuple[type[Exception],
         return None
 
 
-def _records(lines: Iterable[bytes]) -> Iterator[str]:
-    """Gather lines into records: a line break ends one only after an even number of quotes."""
-    pending, quotes = [], 0
-    for line in lines:
-        pending.append(line.decode(errors="replace"))
-        quotes += line.count(b'"')
-        if quotes % 2 == 0 and line.endswith(b"\n"):
-            yield "".join(pending)[:-1].removesuffix("\r")
-            pending = []
-    if pending:
-        yield "".join(pending)
+def _unpack(
+    file_name: str,
+    content: bytes | None = None,
+    store: str | None = None,
+    path: str = "",
+    first_byte: int = 0,
+    end: int | None = None,
+    first_no: int = 0,
+) -> Iterator[dict]:
+    """Yield the records of a file, or of one range of it, in chunks.
 
-
-def _unpack(file_name: str, content: bytes | None = None, store: str | None = None, path: str = "") -> Iterator[dict]:
-    """Yield a file's records in chunks. Record 0 is null and stands for the file; an unreadable one has no header."""
+    Record 0 is null and stands for the file. An unreadable file and an overlong record have no header.
+    """
     # An error of the store says nothing about the archive, and must fail the task so that it is retried.
     broken = _BROKEN_ZIP if store else (*_BROKEN_ZIP, OSError)
-    with io.BufferedReader(open_store(store).open_input_file(path)) if store else io.BytesIO(content) as file:
+    with open_file(store, path) if store else io.BytesIO(content) as file:
         stream = _open_csv(file_name, file, broken)
-        records = _records(stream or ())
-        header = next(records, "").removeprefix("\N{BYTE ORDER MARK}") if stream else None
-        first_no = 0
-        for chunk in _in_chunks(chain([None], records), lambda record: len(record or "")):
-            yield {"file_name": file_name, "first_no": first_no, "header": header, "records": chunk}
-            first_no += len(chunk)
+        own = records(stream or io.BytesIO()) if end is None else records_in_range(stream, 0, end)
+        first = next(own, Record("", 0, bool(stream)))
+        header = first.text.removeprefix("\N{BYTE ORDER MARK}") if first.is_whole else None
+        own = records_in_range(stream, first_byte, end) if first_byte else chain([first._replace(text=None)], own)
+        for is_whole, run in groupby(own, lambda record: record.is_whole):
+            for chunk in _in_chunks((record.text for record in run), lambda text: len(text or "")):
+                known_header = header if is_whole else None
+                yield {"file_name": file_name, "first_no": first_no, "header": known_header, "records": chunk}
+                first_no += len(chunk)
 
 
 def _in_chunks[I](items: Iterable[I], size_of: Callable[[I], int]) -> Iterator[list[I]]:
@@ -138,13 +142,16 @@ def check_records(
     ``files`` have a file_name and either their ``content`` or, from :func:`read_deliveries`, their place.
     The header names a file's columns in any order; absent ones are null. Records count from 1, bad ones
     included. Each file also has a row with record_no 0, whose fault says whether it could be opened.
+    A large plain file is read in place by many tasks, with the same numbers and faults as by one.
     """
-    in_place = "content" not in files.columns
-    origin = ["store", "path"] if in_place else ["content"]
-    chunks = files.select("file_name", *origin).mapInArrow(_unpack_batches, _CHUNK_SCHEMA)
-    if in_place:
+    if "content" in files.columns:
+        chunks = files.select("file_name", "content").mapInArrow(_unpack_batches, _CHUNK_SCHEMA)
+    else:
+        is_plain = ~F.col("file_name").endswith(".zip")
+        ranges = in_ranges(files.select("file_name", "store", "path", "size_bytes"), is_plain).drop("size_bytes")
+        plain, zipped = (ranges.where(own).mapInArrow(_unpack_batches, _CHUNK_SCHEMA) for own in (is_plain, ~is_plain))
         # Only inflating a file must happen in one task. Its chunks are parsed everywhere.
-        chunks = chunks.repartition("file_name", "first_no")
+        chunks = plain.union(zipped.repartition("file_name", "first_no"))
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
     headed = chunks.withColumn("header", _fields("header"))
     headed = headed.withColumns({"places": places, "width": F.array_size("header")})
@@ -159,6 +166,7 @@ def check_records(
     invalid = [F.col("texts")[name].isNotNull() & F.isnull(name) for name in schema.names]
     fault = (
         F.when(F.col("record_no") == 0, F.when(F.isnull("width"), UNREADABLE))
+        .when(F.isnull("width"), OVERLONG)
         .when(F.size("fields") != F.col("width"), WRONG_WIDTH)
         .when(F.isnull(id_column), MISSING_ID)
         .when(F.array_contains(F.array(*invalid), True), BAD_VALUE)
@@ -175,6 +183,14 @@ def good_records(checked: DataFrame) -> DataFrame:
     return checked.where(_is_good()).drop("record", "fault")
 
 
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType, id_column: str) -> DataFrame:
+    """Read a trusted CSV file of any size, or all under a folder, in parallel; a bad record is an error."""
+    checked = check_records(read_deliveries(spark, path), schema, id_column)
+    complaint = F.format_string("record %d of %s: %s", "record_no", "file_name", "fault")
+    is_data = F.when(F.isnull("fault"), F.col("record_no") > 0).otherwise(F.raise_error(complaint))
+    return checked.where(is_data).drop("record", "fault")
+
+
 def quarantined(checked: DataFrame) -> DataFrame:
     """The bad records as they were delivered, and the unreadable files, each with its ``reason``."""
     faulty = checked.where(F.isnotnull("fault"))
@@ -183,7 +199,7 @@ def quarantined(checked: DataFrame) -> DataFrame:
 
 def load_report(checked: DataFrame) -> DataFrame:
     """One row per file: whether it is readable, and its records by outcome."""
-    return checked.groupBy("file_name").agg(
+    return checked.replace(OVERLONG, WRONG_WIDTH, "fault").groupBy("file_name").agg(
         (F.count_if(F.col("fault") == UNREADABLE) == 0).alias("readable"),
         F.count("record").alias("records"),
         F.count_if(_is_good()).alias("good"),

@@ -2,16 +2,18 @@
 
 import csv
 import io
+import random
 import zipfile
 from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingflow.plans import ingest, streams
 from listingflow.schema import AD_SCHEMA
-from listingflow.sources import archives
+from listingflow.sources import archives, records
 from listingflow.sources.csv import NULL_MARKERS, read_csv, write_csv
 from tests.helpers import read_pandas
 
@@ -95,6 +97,49 @@ def test_a_dump_is_streamed_in_chunks_and_keeps_its_record_numbers(spark, tmp_pa
     assert sorted(loaded) == [("train_active", k, str(k), "a\nb") for k in range(1, 901)]
 
 
+def checked_in_place_and_serially(spark, folder):
+    contents = [(path.name, path.read_bytes()) for path in folder.glob("*.csv*")]
+    origins = archives.read_deliveries(spark, folder), spark.createDataFrame(contents, archives.FILE_SCHEMA)
+    return [sorted(ingest.check_ads(files).collect(), key=lambda row: row[:2]) for files in origins]
+
+
+@pytest.mark.parametrize("range_bytes", ["7", "100"])
+def test_byte_ranges_give_the_numbers_and_faults_of_a_serial_read(spark, files, tmp_path, configure, range_bytes):
+    draw, symbols = random.Random(1), ["\n", "\r\n", '"', '""', ",", "я", "😀", "1"]
+    texts = ["", "item_id", "\n\n", '"item\n_id",item_id\n1,2\n']
+    texts += ["title,item_id\n" + "".join(draw.choices(symbols, k=150)) for _ in range(4)]
+    for number, text in enumerate(texts, 10):
+        (tmp_path / f"in/train_{number}.csv").write_bytes(text.encode())
+    configure({records.RANGE_SETTING: range_bytes})
+    in_place, serially = checked_in_place_and_serially(spark, tmp_path / "in")
+    assert in_place == serially and len(serially) > 80
+
+
+def test_one_plain_file_is_read_by_many_tasks(spark, tmp_path):
+    ads = [(str(k), f'line\r\n"{k}",\n' * (k % 9 + 1)) for k in range(1, 15_001)]
+    with (tmp_path / "train.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("item_id", "title"), *ads])
+    schema = T.StructType([AD_SCHEMA["item_id"], AD_SCHEMA["title"]])
+    rows = archives.scan_csv(spark, tmp_path / "train.csv", schema, "item_id")
+    found = sorted(rows.select("record_no", "item_id", "title", F.spark_partition_id()).collect())
+    assert [row[:3] for row in found] == [(number, *ad) for number, ad in enumerate(ads, 1)]
+    assert len({row[3] for row in found}) >= min(8, spark.sparkContext.defaultParallelism)
+
+    (tmp_path / "test.csv").write_text("item_id,title\n1,a\n2\n")
+    with pytest.raises(Exception, match="record 2 of test.csv: wrong_width"):
+        archives.scan_csv(spark, tmp_path / "test.csv", schema, "item_id").collect()
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 50)
+    monkeypatch.setattr(records, "_READ_BYTES", 8)
+    configure({records.RANGE_SETTING: "90"})
+    (tmp_path / "train.csv").write_text('item_id,title\n1,яяяяя\n2,5" disk\n' + "3,x\n" * 99 + '4,7" disk\n5,last')
+    in_place, serially = checked_in_place_and_serially(spark, tmp_path)
+    assert in_place == serially and in_place[2].record.startswith('2,5" disk') and len(in_place[2].record) <= 50
+    assert [row.fault or row.title for row in in_place[1:]] == ["яяяяя", archives.OVERLONG, "last"]
+
+
 def good_records_by_csv_module(data_dir):
     parsers = {T.DoubleType(): float, T.IntegerType(): int, T.DateType(): date.fromisoformat, T.StringType(): str}
     for name, content in read_pandas(data_dir, "ad_archives").itertuples(index=False):
