@@ -28,6 +28,9 @@ from listingflow.operators.pooling import pool_vectors
 from listingflow.operators.tfidf import term_counts
 from listingflow.runtime import materialize, run_concurrently
 
+# The training of pieces converges for any step below 2.
+_PIECE_STEP = 1.5
+
 
 @dataclass(frozen=True)
 class VectorTraining:
@@ -124,10 +127,24 @@ def _next_vector(evening_map: np.ndarray) -> Column:
     return step("total", "start", "anchored")
 
 
-def piece_vectors(word_vectors: DataFrame) -> DataFrame:
-    """The vector of each ``piece``: the mean vector of the words that contain it."""
-    pieces = word_vectors.select(F.explode(word_pieces("word")).alias("piece"), "embedding")
-    return pieces.groupBy("piece").agg(array_mean("embedding").alias("embedding"))
+def _mean_over_words(word_vectors: DataFrame) -> DataFrame:
+    pieces = word_vectors.select(F.explode(word_pieces("word")).alias("piece"), "target")
+    return materialize(pieces.groupBy("piece").agg(array_mean("target").alias("embedding")))
+
+
+def piece_vectors(word_vectors: DataFrame, passes: int = 2) -> DataFrame:
+    """Train a vector for each ``piece``, so that the mean of a word's pieces predicts the word's contexts.
+
+    A word's own vector is the one that predicts them best, and any other errs the more the farther it lies from that.
+    So this is least squares with one equation per word. A piece starts as the mean of its words, which blurs it with
+    every word that shares it by chance; each pass then moves it by the mean of what its words still miss.
+    """
+    words = word_vectors.select("word", F.col("embedding").alias("wanted"), F.col("embedding").alias("target"))
+    for _ in range(passes):
+        composed = compose_from_pieces(words, _mean_over_words(words))
+        target = F.expr(f"transform(target, (own, k) -> float(own + {_PIECE_STEP}D * (wanted[k] - embedding[k])))")
+        words = materialize(composed.select("word", "wanted", target.alias("target")))
+    return _mean_over_words(words)
 
 
 def compose_from_pieces(words: DataFrame, pieces: DataFrame) -> DataFrame:

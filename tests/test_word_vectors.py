@@ -58,6 +58,11 @@ def test_subword_vectors_serve_rare_and_unseen_words(spark, data_dir, occurrence
     to_stem = (rare * unit_vectors(known[list(stems.values())])).sum(axis=1).mean()
     assert to_stem > (rare @ unit_vectors(known).T).mean() + 0.2
 
+    inflections = spark.createDataFrame([(word,) for word in stems], "word string")
+    untrained = model.piece_vectors(spark.read.parquet(f"{tmp_path}/word_vectors"), passes=0)
+    blurred = model.compose_from_pieces(inflections, untrained).toPandas().set_index("word").embedding[list(stems)]
+    assert to_stem > (unit_vectors(blurred) * unit_vectors(known[list(stems.values())])).sum(axis=1).mean() + 0.03
+
     unseen = spark.createDataFrame([(next(iter(stems.values())) + "ъъ",), ("ωωω",)], "word string")
     composed = dict(model.compose_from_pieces(unseen, spark.read.parquet(f"{tmp_path}/piece_vectors")).collect())
     assert composed.pop("ωωω") is None and [len(vector) for vector in composed.values()] == [64]
