@@ -67,9 +67,13 @@ def keypoints_per_ad(ads: DataFrame, file_counts: DataFrame) -> DataFrame:
     return matched.select(*AD_KEY, "files", "keypoints").fillna(0)
 
 
-def measurements_per_ad(ads: DataFrame, pictures: DataFrame) -> DataFrame:
+def measures_per_file(pictures: DataFrame) -> DataFrame:
+    """The file_path, and the size and colours as ``measures``; null if it is not readable."""
+    return pictures.select("file_path", colour_measures("content").alias("measures"))
+
+
+def measurements_per_ad(ads: DataFrame, measured: DataFrame) -> DataFrame:
     """The file_path and the ten size and colour measurements of each ad's first readable file; else null and 0."""
-    measured = pictures.select("file_path", colour_measures("content").alias("measures"))
     first = F.min(F.when(F.isnotnull("measures"), F.struct("file_path", "measures"))).alias("first")
     numbers = [F.coalesce(f"first.measures.{_MEASURES[name]}", F.lit(0.0)).alias(name) for name in IMAGE_MEASURES]
     return _per_ad(ads, measured, first).select(*AD_KEY, "first.file_path", *numbers)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +12,14 @@ from pyspark.sql import functions as F
 from listingflow.functions.paths import file_key
 from listingflow.operators.images import INPUT_SIDE, PictureModel, picture_scores, scale_input
 from listingflow.operators.joins import Lookup
-from listingflow.runtime import core_count, spread
+from listingflow.runtime import spread
 from listingflow.sources.files import exists, matching_names, read_bytes
+from listingflow.sources.pictures import decodable, instalments
 
 SCORE_SCHEMA = "file_path string, file_key string, scores array<double>, model_name string"
 GRID_SIDE = 7
 GRID_FEATURES = GRID_SIDE * GRID_SIDE * 3
 
-_PICTURES_PER_CORE_AND_SAVE = 5_000
 _FEWEST_SAVES = 4
 
 
@@ -83,18 +81,6 @@ def load_onnx_models(spark: SparkSession, folder: str) -> dict[str, OnnxModel]:
     return {name.removesuffix(".onnx"): OnnxModel(spark, read_bytes(spark, f"{folder}/{name}")) for name in file_names}
 
 
-def _instalments(pictures: DataFrame, pictures_per_save: int | None) -> Iterator[DataFrame]:
-    """Cut pictures into about equal parts: by source file, on which Spark prunes, and by path if those are few."""
-    size = pictures_per_save or _PICTURES_PER_CORE_AND_SAVE * core_count(pictures.sparkSession)
-    count, sources = pictures.agg(F.count("*"), F.approx_count_distinct("source_file")).first()
-    parts = max(_FEWEST_SAVES, math.ceil(count / size))
-    groups = max(1, min(parts, sources // _FEWEST_SAVES))
-    slices = math.ceil(parts / groups)
-    for group, own in product(range(groups), range(slices)):
-        in_group = pictures.where(F.pmod(F.hash("source_file"), groups) == group)
-        yield in_group.where(F.pmod(F.xxhash64("file_path"), slices) == own)
-
-
 def score_and_store(
     pictures: DataFrame, models: Mapping[str, PictureModel], path: str, pictures_per_save: int | None = None
 ) -> DataFrame:
@@ -112,16 +98,20 @@ def score_and_store(
     if exists(spark, path):
         finished = Lookup.of(stored().groupBy("file_path").agg(F.collect_set("model_name").alias("scored_by")))
 
-    for batch in _instalments(pictures, pictures_per_save):
+    def still_due(batch: DataFrame) -> DataFrame:
         batch = batch.withColumn("due", F.lit(list(models)))
-        if finished:
-            due = F.coalesce(F.array_except("due", "scored_by"), "due")
-            batch = finished.attach(batch, ["file_path"]).withColumn("due", due).where(F.size("due") > 0)
-        scored = spread(batch, "file_path").withColumn("by_model", picture_scores("content", models))
-        scored.withColumn("model_name", F.explode("due")).select(
-            "file_path",
-            file_key("file_path").alias("file_key"),
-            F.col("by_model")[F.col("model_name")].alias("scores"),
-            "model_name",
-        ).write.partitionBy("model_name").parquet(path, mode="append")
+        if not finished:
+            return batch
+        due = F.coalesce(F.array_except("due", "scored_by"), "due")
+        return finished.attach(batch, ["file_path"]).withColumn("due", due).where(F.size("due") > 0)
+
+    for batch in instalments(pictures, pictures_per_save, _FEWEST_SAVES):
+        with decodable(still_due(batch).select(*batch.columns)) as decoded:
+            scored = spread(still_due(decoded), "file_path").withColumn("by_model", picture_scores("content", models))
+            scored.withColumn("model_name", F.explode("due")).select(
+                "file_path",
+                file_key("file_path").alias("file_key"),
+                F.col("by_model")[F.col("model_name")].alias("scores"),
+                "model_name",
+            ).write.partitionBy("model_name").parquet(path, mode="append")
     return stored().where(F.col("model_name").isin(*models)).select("model_name", "file_path", "file_key", "scores")

@@ -7,50 +7,50 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.features.pictures import keypoints_per_ad, keypoints_per_file, measurements_per_ad, side_features
+from listingflow.features.pictures import (
+    keypoints_per_ad,
+    keypoints_per_file,
+    measurements_per_ad,
+    measures_per_file,
+    side_features,
+)
 from listingflow.functions.numeric import confident_class
 from listingflow.functions.paths import file_key, folder_name
 from listingflow.models.picture_quality import load_grid_models, score_and_store
 from listingflow.operators.images import PictureModel, model_inputs, picture_shape
-from listingflow.runtime import spread
 from listingflow.schema import IMAGE_SCORES, MODEL_SPLITS
 from listingflow.sources.outputs import JobOutput
-from listingflow.sources.pictures import read_picture_files, read_picture_table
+from listingflow.sources.pictures import measured, read_picture_files, read_picture_table
 from listingflow.sources.tables import read_ads, read_table
 
 QUALITY_MODELS = ("quality_a", "quality_b", "quality_c")
 
 
 def _inventory(pictures: DataFrame) -> DataFrame:
-    return (
-        spread(pictures, "file_path")
-        .withColumn("shape", picture_shape("content"))
-        .select(
-            "file_path",
-            folder_name("file_path").alias("folder"),
-            file_key("file_path").alias("file_key"),
-            "size_bytes",
-            F.isnotnull("shape").alias("readable"),
-            "shape.*",
-        )
+    return pictures.withColumn("shape", picture_shape("content")).select(
+        "file_path",
+        folder_name("file_path").alias("folder"),
+        file_key("file_path").alias("file_key"),
+        "size_bytes",
+        F.isnotnull("shape").alias("readable"),
+        "shape.*",
     )
 
 
 def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pictures in image_files with their keys, sizes and shapes, and mark the broken ones."""
-    return _inventory(read_picture_table(spark, data_dir))
+    return measured(read_picture_table(spark, data_dir), _inventory)
 
 
 def scan_picture_files(
     spark: SparkSession, folder: str | None = None, paths: Sequence[str] | None = None
 ) -> DataFrame:
     """Do :func:`image_folder_scan` for a folder of loose files or, without one, for a list of paths."""
-    return _inventory(read_picture_files(spark, folder, paths))
+    return measured(read_picture_files(spark, folder, paths), _inventory)
 
 
-def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resize every readable picture into a model's input, and report its digest and channel means."""
-    return model_inputs(spread(read_picture_table(spark, data_dir), "file_path")).select(
+def _input_summary(pictures: DataFrame) -> DataFrame:
+    return model_inputs(pictures).select(
         "file_path",
         "height",
         "width",
@@ -59,23 +59,28 @@ def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resize every readable picture into a model's input, and report its digest and channel means."""
+    return measured(read_picture_table(spark, data_dir), _input_summary)
+
+
 def image_keypoint_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the corner points of every picture and store them per folder; a broken file counts 0."""
-    counts = keypoints_per_file(spread(read_picture_table(spark, data_dir), "file_path"))
+    counts = measured(read_picture_table(spark, data_dir), keypoints_per_file)
     by_folder = counts.withColumn("folder", folder_name("file_path"))
     return JobOutput(spark, output_dir).table("keypoints", by_folder, ["folder"]).drop("folder")
 
 
 def ad_keypoint_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the corner count of its picture to each ad."""
-    counts = keypoints_per_file(spread(read_picture_table(spark, data_dir), "file_path"))
+    counts = measured(read_picture_table(spark, data_dir), keypoints_per_file)
     return keypoints_per_ad(read_ads(spark, data_dir, MODEL_SPLITS), counts)
 
 
 def ad_picture_measurements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure the size and the colours of each ad's picture, and store them as a feature block."""
-    pictures = spread(read_picture_table(spark, data_dir), "file_path")
-    measurements = measurements_per_ad(read_ads(spark, data_dir, MODEL_SPLITS), pictures)
+    files = measured(read_picture_table(spark, data_dir), measures_per_file)
+    measurements = measurements_per_ad(read_ads(spark, data_dir, MODEL_SPLITS), files)
     return JobOutput(spark, output_dir).blocks.write("picture_measurements", measurements)
 
 

@@ -135,7 +135,7 @@ def stream_image_keypoints(spark: SparkSession, data_dir: str, output_dir: str |
     files = _arriving(output, data_dir, "image_files", pictures.FILE_SCHEMA, name).where(pictures.is_picture())
 
     def count(batch: DataFrame) -> DataFrame:
-        counts = keypoints_per_file(pictures.made_decodable(batch))
+        counts = pictures.measured(pictures.as_pictures(batch, F.lit(name)), keypoints_per_file)
         return counts.select("file_path", file_key("file_path").alias("file_key"), "keypoints")
 
     return route_stream(files, output.path(name), {"counts": count})["counts"]

@@ -1,25 +1,37 @@
-"""Picture files as rows of file_path, content, size_bytes and source_file, the stored file that a row is read from."""
+"""Picture files as rows of file_path, content, size_bytes, needs_codec and source_file, which a row is read from.
+
+Without Pillow, Spark's image source turns the pictures that need a codec into raw pixels. It reads only loose files.
+Those are decoded where they lie, while packed ones pass through the shared folder, one instalment at a time.
+"""
 
 from __future__ import annotations
 
 import importlib.util
+import math
 import posixpath
 import textwrap
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.runtime import new_folder
+from listingflow.operators.joins import Lookup
+from listingflow.runtime import core_count, materialize, new_folder, spread
 from listingflow.sources import decoding
-from listingflow.sources.files import store_and_path
+from listingflow.sources.files import OwnFiles, store_and_path
 from listingflow.sources.tables import read_table
 from listingflow.sources.task_files import list_files, open_store
 
 FILE_SCHEMA = "file_path string, content binary"
 
+_PICTURES_PER_CORE_AND_INSTALMENT = 5_000
+# An instalment takes whole source files where it can have so many, which evens its size out.
+_SOURCES_PER_INSTALMENT = 4
+
 
 def is_picture(path: str = "file_path") -> Column:
     """Whether a path ends in .png, .jpg or .jpeg, in any case."""
@@ -27,23 +39,45 @@ def is_picture(path: str = "file_path") -> Column:
 
 
 def _needs_a_codec() -> Column:
-    """JPEG, and PNG whose header does not say 8 bits, no palette and not interlaced."""
+    """JPEG, and PNG whose header does not say 8 bits, no palette and not interlaced; with Pillow, nothing."""
+    if importlib.util.find_spec("PIL"):
+        return F.lit(False)
     is_plain = F.hex(F.substring("content", 25, 5)).rlike("^080[0246]000000")
     is_jpeg, is_png = (F.startswith("content", F.lit(own)) for own in (decoding.JPEG_SIGNATURE, decoding.PNG_SIGNATURE))
-    return is_jpeg | is_png & ~is_plain
+    return F.coalesce(is_jpeg | is_png & ~is_plain, F.lit(False))
+
+
+def as_pictures(files: DataFrame, source_file: Column) -> DataFrame:
+    """Complete rows of file_path and content."""
+    added = F.octet_length("content").cast("long").alias("size_bytes"), _needs_a_codec().alias("needs_codec")
+    return files.select("file_path", "content", *added, source_file.alias("source_file"))
+
+
+def _decoded_by_spark(spark: SparkSession, sources: Sequence[str], file_path: Column) -> DataFrame:
+    images = spark.read.format("image").option("recursiveFileLookup", True).load(list(sources))
+    shape = [F.unhex(F.lpad(F.hex(f"image.{side}"), 16, "0")) for side in ("height", "width", "nChannels")]
+    return images.select(
+        file_path.alias("file_path"),
+        F.concat(F.lit(decoding.RAW_SIGNATURE), *shape, "image.data").alias("content"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.lit(False).alias("needs_codec"),
+        F.col("_metadata.file_path").alias("source_file"),
+    )
 
 
-def made_decodable(pictures: DataFrame) -> DataFrame:
-    """Without Pillow, have Spark's image source turn the pictures that need a codec into raw pixels.
+@contextmanager
+def decodable(pictures: DataFrame) -> Iterator[DataFrame]:
+    """Yield the pictures with none that still needs a codec. The copies that this takes last for the ``with`` block.
 
-    That source reads only loose files, so tasks first write those pictures to the shared folder. A file's name
-    there spells its file_path, which spares joining, and so shuffling, the pixels.
+    The name of a copy spells its file_path, which spares joining, and so shuffling, the pixels.
     """
-    coded = pictures.where(_needs_a_codec()).select("file_path", "content")
-    if importlib.util.find_spec("PIL") or coded.isEmpty():
-        return pictures
-    folder = new_folder(pictures.sparkSession, "pictures")
-    store, root = store_and_path(pictures.sparkSession, folder)
+    spark, coded = pictures.sparkSession, pictures.where("needs_codec").select("file_path", "content")
+    if coded.isEmpty():
+        yield pictures
+        return
+    own = OwnFiles(spark)
+    folder = own.claim(new_folder(spark, "pictures"))
+    store, root = store_and_path(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system = open_store(store)
@@ -56,44 +90,74 @@ def made_decodable(pictures: DataFrame) -> DataFrame:
                     stream.write(content if decoding.is_complete(content) else bytes(len(content)))
             yield batch.select(["file_path"])
 
-    coded.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
-    images = pictures.sparkSession.read.format("image").option("recursiveFileLookup", True).load(folder)
-    spelled_path = F.replace(F.regexp_extract("image.origin", r"\.part/([0-9a-f/]*)\.picture\z", 1), F.lit("/"))
-    shape = [F.unhex(F.lpad(F.hex(f"image.{side}"), 16, "0")) for side in ("height", "width", "nChannels")]
-    columns = {
-        "file_path": F.unhex(spelled_path).cast("string"),
-        "content": F.concat(F.lit(decoding.RAW_SIGNATURE), *shape, "image.data"),
-        "size_bytes": F.col("_metadata.file_size"),
-        "source_file": F.col("_metadata.file_path"),
-    }
-    decoded = images.select(*(columns[name].alias(name) for name in pictures.columns))
-    return pictures.where(~F.coalesce(_needs_a_codec(), F.lit(False))).union(decoded)
-
-
-def _with_origin(scan: DataFrame, file_path: Column) -> DataFrame:
-    size, source = F.octet_length("content").cast("long"), F.col("_metadata.file_path")
-    return scan.select(file_path.alias("file_path"), "content", size.alias("size_bytes"), source.alias("source_file"))
+    try:
+        coded.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
+        spelled_path = F.replace(F.regexp_extract("image.origin", r"\.part/([0-9a-f/]*)\.picture\z", 1), F.lit("/"))
+        decoded = _decoded_by_spark(spark, [folder], F.unhex(spelled_path).cast("string"))
+        yield pictures.where("NOT needs_codec").unionByName(decoded)
+    finally:
+        own.discard(folder)
+
+
+def instalments(pictures: DataFrame, size: int | None = None, fewest: int = 0) -> Iterator[DataFrame]:
+    """Cut pictures into parts of about ``size``: by source file, on which Spark prunes, or else by path."""
+    size = size or _PICTURES_PER_CORE_AND_INSTALMENT * core_count(pictures.sparkSession)
+    count, sources = pictures.agg(F.count("*"), F.approx_count_distinct("source_file")).first()
+    parts = max(fewest, math.ceil(count / size))
+    groups = max(1, min(parts, sources // _SOURCES_PER_INSTALMENT))
+    slices = math.ceil(parts / groups)
+    for group, own in product(range(groups), range(slices)):
+        in_group = pictures.where(F.pmod(F.hash("source_file"), groups) == group)
+        yield in_group.where(F.pmod(F.xxhash64("file_path"), slices) == own)
+
+
+def measured(pictures: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that treats every picture on its own, with no more than an instalment of copies at any time."""
+    spark, plain = pictures.sparkSession, measure(spread(pictures.where("NOT needs_codec"), "file_path"))
+    results, parts = new_folder(spark, "measures"), list(instalments(pictures.where("needs_codec")))
+    for part in parts:
+        with decodable(part) as decoded:
+            measure(decoded).write.parquet(results, mode="append")
+    return plain.union(spark.read.schema(plain.schema).parquet(results)) if parts else plain
 
 
 def read_picture_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the pictures that are packed into the table image_files, the layout that suits many small files."""
-    files = _with_origin(read_table(spark, data_dir, "image_files"), F.col("file_path"))
-    return made_decodable(files.where(is_picture()))
+    return as_pictures(read_table(spark, data_dir, "image_files"), F.col("_metadata.file_path")).where(is_picture())
+
+
+def _decoded_in_place(files: DataFrame, sources: Sequence[str], file_path: Column) -> DataFrame:
+    """Take the loose files that need a codec from the image source. The pixels meet only the shorter list of names."""
+
+    @F.arrow_udf("boolean")
+    def is_complete(contents: pa.Array) -> pa.Array:
+        return pa.array([content.is_valid and decoding.is_complete(content.as_py()) for content in contents])
+
+    is_sound = is_complete(F.when(F.col("needs_codec"), F.col("content"))).alias("is_sound")
+    listed = materialize(files.select(*files.drop("content").columns, is_sound))
+    sound, others = Lookup.of_parts(listed.select("is_sound", "file_path"), "is_sound", (True, False))
+    names, how = (sound, "left_semi") if sound.size_bytes < others.size_bytes else (others, "left_anti")
+    decoded = names.attach(_decoded_by_spark(files.sparkSession, sources, file_path), ["file_path"], how, listed)
+    cut_off = listed.where("needs_codec AND NOT is_sound").drop("is_sound").withColumn("content", F.lit(b""))
+    return files.where("NOT needs_codec").unionByName(decoded).unionByName(cut_off)
 
 
 def read_picture_files(
     spark: SparkSession, folder: str | None = None, paths: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read the pictures under ``folder``, with paths relative to it, or else the files in ``paths``."""
+    """Read the pictures under ``folder``, with paths relative to it, or else the files in ``paths``. None is copied."""
     if folder is None and not paths:
         raise ValueError("pass a folder or a list of picture paths")
-    sources = list(map(str, [folder] if folder is not None else paths))
+    sources, address = list(map(str, [folder] if folder is not None else paths)), F.col("_metadata.file_path")
+    file_path = F.url_decode(F.replace(F.regexp_replace(address, r"\A\w+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sources)
-    files = _with_origin(scan, F.regexp_replace("path", r"\A\w+:(//[^/]*)?", ""))
+    files = as_pictures(scan.withColumn("file_path", file_path), address)
+    if not files.where("needs_codec").isEmpty():
+        files = _decoded_in_place(files, sources, file_path)
     # Spark gives no row for an empty file, but that is a broken picture and must be reported.
     empty = list_files(spark, sources).where("size_bytes = 0")
-    files = files.union(empty.select("path", F.lit(b""), "size_bytes", F.concat("store", "path")))
+    files = files.union(empty.select("path", F.lit(b""), "size_bytes", F.lit(False), F.concat("store", "path")))
     if folder is not None:
         prefix = store_and_path(spark, folder)[1].rstrip("/") + "/"
         files = files.withColumn("file_path", F.substr("file_path", F.lit(len(prefix) + 1))).where(is_picture())
-    return made_decodable(files)
+    return files.withColumn("needs_codec", F.lit(False))

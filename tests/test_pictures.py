@@ -2,6 +2,7 @@
 
 import hashlib
 import shutil
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from listingflow.models import picture_quality
 from listingflow.models.picture_quality import load_onnx_models, score_and_store
 from listingflow.operators.images import count_corners, model_inputs, scaled_tensor
 from listingflow.plans import pictures, streams
+from listingflow.sources import pictures as picture_sources
 from listingflow.sources.decoding import decode_picture
 from listingflow.sources.pictures import read_picture_files, read_picture_table
 from tests.helpers import read_pandas
@@ -236,6 +238,38 @@ def test_jpeg_is_read_from_folders_tables_and_streams(spark, tmp_path):
     assert by_path(streams.stream_image_keypoints(spark, tmp_path)).keys() == files.keys()
 
 
+@pytest.fixture
+def copies(spark, monkeypatch):
+    """How many copies of pictures lie in the shared folder each time that Spark is asked to decode some."""
+    counts, decode = [], picture_sources._decoded_by_spark
+
+    def count_and_decode(*arguments):
+        counts.append(len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("pictures-*/**/*.picture"))))
+        return decode(*arguments)
+
+    monkeypatch.setattr(picture_sources, "_decoded_by_spark", count_and_decode)
+    return counts
+
+
+def test_a_folder_of_jpegs_is_decoded_where_it_lies(spark, tmp_path, copies):
+    for side in (8, 9, 10):
+        (tmp_path / f"{side} +%41.jpg").write_bytes(encode_jpeg(spark, np.full((side, 8, 3), 90, np.uint8)))
+    (tmp_path / "plain.png").write_bytes(FILES["train_img/aa.png"])
+    found = dict(pictures.scan_picture_files(spark, str(tmp_path)).select("file_path", "height").collect())
+    assert found == {"plain.png": 20, **{f"{side} +%41.jpg": side for side in (8, 9, 10)}} and not any(copies)
+
+
+def test_packed_jpegs_are_copied_in_instalments_and_a_restart_copies_only_unscored_ones(spark, tmp_path, copies):
+    content = encode_jpeg(spark, np.full((8, 8, 3), 90, np.uint8))
+    models = {"red": lambda batch: batch[:, 0, :1, 0].astype(float)}
+    table = pa.table({"file_path": [f"train_img/{k:02}.jpg" for k in range(20)], "content": [content] * 20})
+    pq.write_table(table, tmp_path / "image_files.parquet")
+    files = read_picture_table(spark, tmp_path)
+    score_and_store(files.where("file_path < 'train_img/12'"), models, f"{tmp_path}/scores")
+    scores = [row.scores[0] for row in score_and_store(files, models, f"{tmp_path}/scores").collect()]
+    assert scores == pytest.approx([90] * 20, abs=2) and sum(copies) <= 20 and max(copies, default=0) < 8
+
+
 def test_onnx_networks_get_the_scaled_picture(spark, loose_dir, tmp_path):
     pytest.importorskip("onnxruntime")
     with pytest.raises(FileNotFoundError):
