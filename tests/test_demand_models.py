@@ -22,6 +22,7 @@ from listingflow.plans import (
     encodings_sql,
     ensembles,
     linear_models_sql,
+    resumption,
     tabular_sql,
     tuning,
     vector_models,
@@ -224,6 +225,20 @@ def test_the_search_over_tree_settings_marks_the_lowest_error(spark, data_dir):
     assert summary.most_leaves["stumps"] == 2 < summary.most_leaves["share_85"] <= 32
 
 
+def test_a_paused_fit_shows_its_best_model_and_finishes_like_an_unbroken_one(spark, data_dir, tmp_path):
+    result = resumption.resume_boosted_fit(spark, data_dir, tmp_path, pause_after=5, max_rounds=ROUNDS).toPandas()
+    assert list(result.columns) == "stage item_id role label prediction last_round best_round rmse".split()
+    stages = dict(list(result.set_index("item_id").sort_index().groupby("stage")))
+    curve = report(tmp_path / "run", "validation")["validation_rmse_by_round"]
+    assert len(curve) == ROUNDS and stages["stopped"].role.equals(stages["finished"].role)
+    for rows, rounds in ((stages["stopped"], 5), (stages["finished"], ROUNDS)):
+        valid, (figures,) = rows[rows.role == "valid"], set(zip(rows.last_round, rows.best_round, rows.rmse))
+        assert figures == pytest.approx((rounds, 1 + np.argmin(curve[:rounds]), rmse(valid.prediction, valid.label)))
+    settings = {"leaves_256": tuning.TREE_SETTINGS["leaves_256"]}
+    unbroken = tuning.tree_settings_search(spark, data_dir, None, ROUNDS, settings).orderBy("item_id").toPandas()
+    np.testing.assert_allclose(stages["finished"].prediction, unbroken.prediction, rtol=0, atol=1e-9)
+
+
 def test_ablation_errors_equal_an_exact_ridge_in_numpy(spark, tiny_dir):
     ads = ads_in_pandas(tiny_dir, ["train"]).sort_values("row_no").set_index(KEY)
     y, fold = ads.deal_probability, np.arange(len(ads)) // 30
