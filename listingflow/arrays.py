@@ -28,3 +28,8 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     differs = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=differs[1:])
     return np.flatnonzero(differs)
+
+
+def dot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Dot products along the last axis, without BLAS, whose threads would take longer to wake than to work."""
+    return np.einsum("...k,...k->...", first, second)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from listingflow.arrays import to_lists, to_matrix
 from listingflow.functions.vectors import vector_parts
 from listingflow.models.least_squares import SharedRows
-from listingflow.runtime import shared_value
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +56,10 @@ class Components:
         return cls(to_matrix(loadings, len(loadings[0])))
 
 
-def _gram_times(rows: SharedRows, spark: SparkSession, basis: np.ndarray) -> np.ndarray:
+def _gram_times(rows: SharedRows, basis: np.ndarray) -> np.ndarray:
     """One pass: Xᵀ·X·basis. The cached rows begin with the 1 of an intercept, which gets no weight."""
-    with shared_value(spark.sparkContext, np.pad(basis, ((1, 0), (0, 0))).T.copy()) as shared:
-        width = len(basis) + 1
-        return rows.total(lambda block: block.column_sums(block.outputs(shared.value), width), basis.nbytes).T[1:]
+    padded = np.pad(basis, ((1, 0), (0, 0))).T.copy()
+    return rows.total_at(padded, lambda own, block: block.column_sums(block.outputs(own), own.shape[1])).T[1:]
 
 
 def fit_components(rows: DataFrame, count: int, tolerance: float = 2e-4, seed: int = 5) -> Components:
@@ -77,7 +75,7 @@ def fit_components(rows: DataFrame, count: int, tolerance: float = 2e-4, seed: i
         images, totals = np.random.default_rng(seed).normal(size=(width, min(width, 2 * count + 10))), [-np.inf]
         while len(totals) < 3 or totals[-1] - totals[-2] > tolerance * totals[-1]:
             basis = np.linalg.qr(images).Q
-            images = _gram_times(cached, rows.sparkSession, basis)
+            images = _gram_times(cached, basis)
             energies, turns = np.linalg.eigh(basis.T @ images)
             totals.append(energies[-count:].sum())
             log.debug("pass %d: energy %.6g", len(totals) - 1, totals[-1])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,11 +20,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.arrays import to_matrix
-from listingflow.runtime import add_in_a_tree
+from listingflow.arrays import dot, to_matrix
+from listingflow.runtime import add_in_a_tree, shared_value
 
 log = logging.getLogger(__name__)
 
+_BYTES_SENT_WITH_A_TASK = 1 << 18
+
 
 class Block(NamedTuple):
     """Some rows in compressed sparse form; column 0 is the intercept. ``weights`` is problems × rows."""
@@ -78,9 +81,16 @@ class SharedRows:
         self._blocks.unpersist()
 
     def total(self, part: Callable[[Block], np.ndarray], part_bytes: int = 1) -> np.ndarray:
-        """One pass: the sum of ``part`` over all blocks. Large parts should tell their size."""
+        """One pass: the sum of ``part`` over all blocks."""
         return add_in_a_tree(self._blocks.map(lambda arrays: part(Block(*arrays))), part_bytes)
 
+    def total_at(self, points: np.ndarray, part: Callable[[np.ndarray, Block], np.ndarray]) -> np.ndarray:
+        """The same for a part of about the size of ``points``. Unless they are few, a broadcast brings them faster."""
+        if points.nbytes <= _BYTES_SENT_WITH_A_TASK:
+            return self.total(partial(part, points))
+        with shared_value(self._blocks.context, points) as shared:
+            return self.total(lambda block: part(shared.value, block), points.nbytes)
+
     def solve(
         self,
         alphas: np.ndarray | float,
@@ -105,23 +115,23 @@ class SharedRows:
             misses = weights * (block.labels - block.outputs(start))
             return np.stack([block.column_sums(misses, width), squared.column_sums(weights, width)])
 
-        def effect_of(move: np.ndarray) -> np.ndarray:
-            return penalty * move + self.total(lambda b: b.column_sums(weights_of(b) * b.outputs(move), width))
+        def effect_of(move: np.ndarray, block: Block) -> np.ndarray:
+            return block.column_sums(weights_of(block) * block.outputs(move), width)
 
         slope, curvature = self.total(slope_and_curvature)
         # Scaling by the bare diagonal would blow up rare terms, which mostly occur together; hence the damping.
         scaling = 1 / (curvature + penalty + 30 * np.median(curvature[curvature > 0]))
         solution, residual = start, slope - penalty * start
-        direction, size = scaling * residual, np.vecdot(residual, scaling * residual)
+        direction, size = scaling * residual, dot(residual, scaling * residual)
         goal = tolerance**2 * size
         for _ in range(max_passes - 2):
             unfinished = size > goal
             if not unfinished.any():
                 break
-            effect = effect_of(direction)
-            step = _ratio(unfinished * size, np.vecdot(direction, effect))[:, None]
+            effect = penalty * direction + self.total_at(direction, effect_of)
+            step = _ratio(unfinished * size, dot(direction, effect))[:, None]
             solution, residual = solution + step * direction, residual - step * effect
-            previous, size = size, np.vecdot(residual, scaling * residual)
+            previous, size = size, dot(residual, scaling * residual)
             direction = scaling * residual + _ratio(unfinished * size, previous)[:, None] * direction
         if (size > goal).any():
             log.warning("%d of %d fits stopped at the limit of %d passes", (size > goal).sum(), problems, max_passes)

@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.arrays import to_lists, to_matrix
+from listingflow.arrays import dot, to_lists, to_matrix
 from listingflow.functions.vectors import array_literal, vector_parts
 from listingflow.models.least_squares import Block, SharedRows
 from listingflow.models.quasi_newton import minimise_together
@@ -161,8 +161,8 @@ class Huber(SharedPassRegressor):
         scalings = deviations[:, None] / (2 * np.column_stack((damped, sizes)))
 
         def evaluate(active: list[int], points: np.ndarray) -> np.ndarray:
-            answers, weights = shared.total(partial(_huber_loss, active, points, self.threshold)), points[:, 1:-1]
-            answers[:, 0] += self.alpha * np.vecdot(weights, weights)
+            answers, weights = shared.total_at(points, partial(_huber_loss, active, self.threshold)), points[:, 1:-1]
+            answers[:, 0] += self.alpha * dot(weights, weights)
             answers[:, 2:-1] += 2 * self.alpha * weights
             return answers
 
@@ -174,7 +174,7 @@ class Huber(SharedPassRegressor):
         return [_as_model(point[:-1], np.exp(point[-1]) + _SMALLEST_SCALE) for point in best]
 
 
-def _huber_loss(problems: list[int], points: np.ndarray, threshold: float, block: Block) -> np.ndarray:
+def _huber_loss(problems: list[int], threshold: float, points: np.ndarray, block: Block) -> np.ndarray:
     """Per problem, a block's part of the loss and then of its gradient."""
     weights, free_scales = block.weights[problems], np.exp(points[:, -1].clip(max=100))
     scales = free_scales + _SMALLEST_SCALE

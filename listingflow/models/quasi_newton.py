@@ -7,6 +7,8 @@ from collections.abc import Callable, Generator
 
 import numpy as np
 
+from listingflow.arrays import dot
+
 # How many steps are remembered, and over how many the gain is measured.
 _MEMORY = 10
 _SMALLEST_STEP = 1e-6
@@ -26,23 +28,23 @@ def _search(
     values, slope, memory = [answer[0]], answer[1:], deque(maxlen=_MEMORY)
     while not _has_settled(values, tolerance):
         direction, shares = -slope, []
-        for move, change in reversed(memory):
-            shares.append(move @ direction / (move @ change))
-            direction = direction - shares[-1] * change
-        direction = scaling * direction
-        for move, change in memory:
-            direction += (shares.pop() - change @ direction / (move @ change)) * move
-        if -slope @ direction <= _ROUNDING * values[-1]:
+        for move, change, curvature in reversed(memory):
+            shares.append(dot(move, direction) / curvature)
+            direction -= shares[-1] * change
+        direction *= scaling
+        for move, change, curvature in memory:
+            direction += (shares.pop() - dot(change, direction) / curvature) * move
+        if (descent := -dot(slope, direction)) <= _ROUNDING * values[-1]:
             break
 
         step = 1 / max(1, (np.abs(direction) / max_moves).max())
-        while not (answer := (yield point + step * direction))[0] < values[-1] + 1e-4 * step * (slope @ direction):
+        while not (answer := (yield point + step * direction))[0] < values[-1] - 1e-4 * step * descent:
             if (step := step / 2) < _SMALLEST_STEP:
                 return point
         move, change = step * direction, answer[1:] - slope
-        if move @ change > 0:
-            memory.append((move, change))
-            scaling = scaling * (move @ change) / (change @ (scaling * change))
+        if (curvature := dot(move, change)) > 0:
+            memory.append((move, change, curvature))
+            scaling = scaling * curvature / dot(change, scaling * change)
         point, slope = point + move, answer[1:]
         values.append(answer[0])
     return point
