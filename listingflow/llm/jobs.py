@@ -58,6 +58,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
         _digest(spelled(of_kinds(*certain))).alias("base_sha256"),
         F.array_join(spelled("spans"), ",").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

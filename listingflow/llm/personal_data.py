@@ -40,6 +40,16 @@ IBAN_COUNTRIES = {
     32: "LC",
     33: "RU",
 }
+# Access tokens that announce themselves by a published prefix: of cloud accounts, code hosts, chat and payment
+# services, and signed web tokens.
+TOKEN_FORMATS = (
+    r"A[KS]IA[A-Z0-9]{16}",
+    r"AIza[A-Za-z0-9_-]{35}",
+    r"(?:gh[opsur]_|github_pat_|glpat-)[A-Za-z0-9_-]{20,}+",
+    r"xox[abprs]-[A-Za-z0-9-]{10,}+",
+    r"sk(?:_live_|_test_|-)(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+",
+    r"eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++",
+)
 
 _SPANS_TYPE = "array<struct<start:int,precedence:int,end:int,kind:string,score:double>>"
 
@@ -107,6 +117,12 @@ def _is_address(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _is_ipv6(match: Column) -> Column:
+    """Eight groups, or fewer around one '::'. A digit tells it from a name in a program, such as 'face::add'."""
+    groups = "[0-9A-Fa-f]+(?::[0-9A-Fa-f]+)"
+    return match.rlike(f"^(?:{groups}{{7}}|(?:{groups}*)?::(?:{groups}*)?)$") & match.rlike("(?=.*[0-9]).*[^:]{3}")
+
+
 def _is_phone(match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15)
 
@@ -177,11 +193,32 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="secret",
-        pattern=r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{24,}+",
+        pattern=r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{16,}+",
         score=0.25,
         context_words=("api_key", "apikey", "bearer", "key", "password", "secret", "token"),
         is_valid=_mixes_letters_and_digits,
     ),
+    Recognizer(
+        kind="access_token",
+        pattern=rf"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{{15}})(?:{'|'.join(TOKEN_FORMATS)})(?![A-Za-z0-9])",
+        score=0.9,
+        context_words=("bearer", "key", "secret", "token"),
+    ),
+    Recognizer(
+        kind="private_key",
+        pattern=r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----(?:[^-]*+-----END [A-Z0-9 ]{11,40}-----)?",
+        score=0.9,
+        context_words=(),
+        marks="-",
+    ),
+    Recognizer(
+        kind="ipv6",
+        pattern=r"(?<![A-Za-z0-9:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{0,4}+(?![A-Za-z0-9:])",
+        score=0.6,
+        context_words=("address", "client", "host", "ip", "login"),
+        is_valid=_is_ipv6,
+        marks=":",
+    ),
 )
 
 
@@ -197,13 +234,16 @@ def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Co
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    reach = F.lit(CONTEXT_CHARACTERS)
-    nearby = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+    """The nearest telling word before a match moves its score. Without one, a context word after it raises it."""
 
-    def mentions(words: Sequence[str]) -> Column:
-        return nearby.rlike(rf"(?i)(?<!\p{{L}})(?:{'|'.join(words) or '(?!)'})(?!\p{{L}})").cast("int")
+    def among(side: Column, words: Sequence[str]) -> Column:
+        return F.regexp_extract_all(side, F.lit(rf"(?i)(?<!\p{{L}})(?:{'|'.join(words) or '(?!)'})(?!\p{{L}})"), 0)
 
-    score = recognizer.score + CONTEXT_WEIGHT * (mentions(recognizer.context_words) - mentions(IMPERSONAL_WORDS))
+    reach = F.lit(CONTEXT_CHARACTERS)
+    earlier = among(F.right(before, reach), (*recognizer.context_words, *IMPERSONAL_WORDS))
+    nearest = F.get(F.concat(F.reverse(earlier), among(F.left(after, reach), recognizer.context_words)), 0)
+    is_impersonal = F.lower(nearest).isin(*IMPERSONAL_WORDS).cast("int")
+    score = recognizer.score + CONTEXT_WEIGHT * F.coalesce(1 - 2 * is_impersonal, F.lit(0))
     return F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)), 6)
 
 

@@ -3,11 +3,12 @@
 import hashlib
 import random
 import re
+import string
 
 from listingflow.llm.jobs import personal_data_report
 from listingflow.llm.personal_data import find_personal_data, redact_personal_data
 from tests.helpers import plan_of, read_pandas
-from tests.llm.corpora import as_tuples, in_order, odd_rows, table
+from tests.llm.corpora import as_tuples, in_order, odd_rows, prose, table
 
 
 def digits(match):
@@ -71,6 +72,34 @@ def test_checksums_confirm_and_context_decides(spark):
     assert [[kind for kind, _, _ in spans] for spans in spans_of(spark, *texts)] == list(texts.values())
 
 
+def test_planted_spans_of_every_added_kind_are_found_and_look_alikes_are_not(spark):
+    draw = random.Random(3)
+
+    def some(alphabet, count):
+        return "".join(draw.choices(alphabet, k=count))
+
+    def iban():
+        account = some(string.digits, 18)
+        return f"DE{98 - int(f'{account}131400') % 97:02}{account}"
+
+    mixed = string.ascii_letters + string.digits
+    makers = {
+        "iban": lambda: ("", iban()),
+        "ssn": lambda: ("ssn ", f"{draw.randint(100, 665)}-{draw.randint(10, 99)}-{draw.randint(1_000, 9_999)}"),
+        "local_phone": lambda: ("call ", f"{draw.randint(200, 999)}-555-01{some(string.digits, 2)}"),
+        "secret": lambda: (draw.choice(["key ", "password="]), f"{some(mixed, draw.randint(15, 40))}7"),
+        "access_token": lambda: ("", draw.choice([f"ghp_{some(mixed, 35)}1", f"AKIA{some(mixed.upper(), 15)}2"])),
+        "private_key": lambda: ("", f"-----BEGIN {draw.choice(['', 'RSA ', 'OPENSSH '])}PRIVATE KEY-----"),
+        "ipv6": lambda: ("", "2001:db8:" + draw.choice([":", "0:a:b:c:d:"]) + some("0123456789abcdef", 4)),
+    }
+    planted = [(kind, *make()) for kind, make in makers.items() for _ in range(40)]
+    endings = ["", ".", " for the order", " to order", ", version two"]
+    texts = [f"{prose(k, 9)} {cue}{span}{draw.choice(endings)}" for k, (_, cue, span) in enumerate(planted)]
+    harmless = ["at 12:30:45 face::add a[1::2]", "0a:1b:2c:3d:4e:5f", "sk-learn-style-estimators 2", "key ---- 1"]
+    found = [[span[:2] for span in spans] for spans in spans_of(spark, *texts, *harmless)]
+    assert found == [[(kind, span)] for kind, _, span in planted] + [[]] * len(harmless)
+
+
 def test_context_moves_the_score_of_a_certain_span_but_never_drops_it(spark):
     raised, plain, lowered = spans_of(spark, "host 10.0.0.1", "at 10.0.0.1", "version 10.0.0.1")
     assert [spans[0][2] for spans in (raised, plain, lowered)] == [0.95, 0.6, 0.25]
