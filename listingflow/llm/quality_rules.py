@@ -41,14 +41,15 @@ class Guarantee:
     """With probability ``confidence``, in all strata at once, the calibrated rules reject no more than
     ``max_false_rejection`` of the good documents that pass the base rules.
 
-    Strata are the values of the column ``stratum``. Null, and all values with fewer than ``min_labels`` good
-    held-out documents, form one stratum together.
+    Strata are the values of the column ``stratum``, null included. Each is certified on its own labels, and one with
+    too few to prove anything gets only the base rules. Only on request are the values with fewer than ``min_labels``
+    good held-out documents pooled with null; the guarantee then holds for that pool and not for each of them.
     """
 
     max_false_rejection: float = 0.05
     confidence: float = 0.95
     stratum: str = "lang"
-    min_labels: int = 200
+    min_labels: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.max_false_rejection < 1 and 0 < self.confidence < 1):
@@ -60,7 +61,7 @@ class RuleVerdicts:
     """The outcome of :func:`apply_quality_rules`.
 
     ``rows`` has ``doc_id``, the counts, ``base_failed``, ``failed_rules`` and ``kept``. ``certificates`` has a row
-    per ``stratum`` (null for the pooled one): its ``step``, and the ``n_good`` and ``n_rejected`` that justify it.
+    per ``stratum`` (null also for a pool): its ``step``, and the ``n_good`` and ``n_rejected`` that justify it.
     """
 
     rows: DataFrame
@@ -111,7 +112,11 @@ def _certify(good: DataFrame, guarantee: Guarantee) -> Lookup:
     cells = good.groupBy("stratum", "first_step").count()
     sizes = cells.where(F.col("stratum").isNotNull()).groupBy("stratum").agg(F.sum("count").alias("size"))
     large = Lookup.of(sizes.where(F.col("size") >= guarantee.min_labels))
-    significance = (1 - guarantee.confidence) / (large.rows.count() + 1)
+    pooled = large.attach(cells, ["stratum"]).withColumn("stratum", F.when(F.isnotnull("size"), F.col("stratum")))
+    # A stratum that could not pass even alone and without a rejection is never certified, so it needs no share.
+    fewest = math.log(1 - guarantee.confidence) / math.log(1 - guarantee.max_false_rejection)
+    tested = pooled.groupBy("stratum").agg(F.sum("count").alias("total")).where(F.col("total") >= fewest).count()
+    significance = (1 - guarantee.confidence) / max(tested, 1)
 
     def test_steps(stratum: pa.Table) -> pa.Table:
         first_steps, counts = stratum["first_step"].fill_null(STEPS + 1).to_numpy(), stratum["count"].to_numpy()
@@ -121,7 +126,6 @@ def _certify(good: DataFrame, guarantee: Guarantee) -> Lookup:
         figures = {"step": [int(step)], "n_good": rejected[-1:], "n_rejected": rejected[step : step + 1]}
         return pa.table({"stratum": stratum["stratum"][:1], **figures})
 
-    pooled = large.attach(cells, ["stratum"]).withColumn("stratum", F.when(F.isnotnull("size"), F.col("stratum")))
     histograms = pooled.groupBy("stratum", "first_step").agg(F.sum("count").alias("count")).groupBy("stratum")
     return Lookup.of(histograms.applyInArrow(test_steps, "stratum string, step long, n_good long, n_rejected long"))
 
@@ -151,7 +155,8 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame, guarantee: Guar
     certificates = _certify(held_out, guarantee)
 
     pooled = certificates.rows.where(F.isnull("stratum")).first()
-    step = F.coalesce("step", F.lit(pooled.step if pooled else 0))
+    is_pooled = F.isnull("stratum") | F.lit(guarantee.min_labels > 0)
+    step = F.coalesce("step", F.when(is_pooled, pooled.step if pooled else 0), F.lit(0))
     failed = F.array_compact(F.array(*(F.when(first <= step, rule) for rule, first in first_steps.items())))
     kept = ~F.col("base_failed") & (F.size(failed) == 0)
     rows = certificates.attach(measured, ["stratum"]).select(

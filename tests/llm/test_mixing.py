@@ -1,10 +1,12 @@
 """Targets by hand, and the properties of the sample."""
 
+import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from listingflow.llm.documents import document_key, uniform
 from listingflow.llm.jobs import TRAINING_MIX, source_mix_report
 from listingflow.llm.mixing import Mix, mix_sources, plan_mix
 from tests.helpers import read_pandas
@@ -66,3 +68,16 @@ def test_the_report(spark, data_dir):
     assert report["size"].equals(sizes.sort_index()) and report.taken.equals(report["size"] * report.copies)
     assert report.groupby("source").target.first().sum() == pytest.approx(1.5 * sizes.sum())
     assert_near_targets(report)
+
+
+def test_the_documents_taken_are_those_with_the_smallest_keys_and_ties_go_by_id(spark):
+    documents = table(spark, [(k, prose(k, 5 + k % 9), "aa", "ab"[k % 2]) for k in range(120)])
+    documents = documents.withColumn("q", F.expr("if(source = 'a', 1 + doc_id % 7, double('inf'))"))
+    lots = dict(documents.select("doc_id", uniform(F.lit(0), document_key())).collect())
+    expected, total = {}, sum(5 + k % 9 for k in range(120))
+    for own, weight in ((range(0, 120, 2), 2), (range(1, 120, 2), 1)):
+        epochs, left = divmod(1.2 * total * weight / 3, sum(5 + k % 9 for k in own))
+        for k in sorted(own, key=lambda k: (0 if k % 2 else -math.log(lots[k]) / (1 + k % 7), k)):
+            expected[k], left = epochs + ((5 + k % 9) / 2 < left), left - (5 + k % 9)
+    plan = plan_mix(documents, Mix({"a": 2, "b": 1}, scale=1.2, max_epochs=2, quality="q"))
+    assert dict(plan.select("doc_id", "copies").collect()) == expected

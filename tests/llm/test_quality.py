@@ -5,12 +5,17 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from listingflow.llm.documents import uniform
 from listingflow.llm.jobs import quality_rule_verdicts, quality_scores
 from listingflow.llm.quality_classifier import score_documents, url_host, url_section, with_site_scores
 from listingflow.llm.quality_rules import STEPS, Guarantee, allowed_rejections, apply_quality_rules
+from listingflow.llm.text_shape import SHARES, measure_shape
 from listingflow.sources.tables import read_table
 from tests.helpers import read_pandas
 from tests.llm.corpora import as_tuples, in_order, odd_rows, prose, table
@@ -69,15 +74,60 @@ def test_a_stratum_whose_good_documents_look_like_junk_gets_looser_cutoffs(spark
     assert sum(k < 400 for k in lost) <= 20 and sum(k >= 1_200 for k in lost) <= 15
 
 
-def test_the_rule_verdicts(spark, data_dir):
+def test_the_rule_verdicts(spark, data_dir, large_dir):
     verdicts = quality_rule_verdicts(spark, data_dir)
     documents = read_pandas(data_dir, "documents")
     expected = [(doc_id, *base_by_loops(text)) for doc_id, text in zip(documents.doc_id, documents.text)]
     assert as_tuples(verdicts, "doc_id", *BASE) == in_order(expected)
-    kept = verdicts.where("NOT base_failed").toPandas().merge(
-        read_pandas(data_dir, "labels")
-    ).groupby("quality").kept.mean()
-    assert kept[1] > 0.97 and kept[0] < 0.2
+    labels = read_table(spark, data_dir, "labels")
+    pooled = apply_quality_rules(read_table(spark, data_dir, "documents"), labels, Guarantee(min_labels=200)).rows
+    for rows, folder in ((pooled, data_dir), (quality_rule_verdicts(spark, large_dir), large_dir)):
+        kept = rows.where("NOT base_failed").toPandas().merge(read_pandas(folder, "labels")).groupby("quality").kept
+        assert kept.mean()[1] > 0.97 and kept.mean()[0] < 0.2
+
+
+def test_each_stratum_is_certified_on_its_own_labels_or_gets_only_the_base_rules(spark):
+    sizes, draw = {"large": 900, "small": 60, None: 500}, random.Random(2)
+    strata = [name for name, size in sizes.items() for _ in range(size)]
+    marks = [draw.randint(0, 30) if k % 3 else draw.randint(15, 79) for k in range(len(strata))]
+    rows = [(k, prose(k).replace(" ", "# ", marks[k]), name) for k, name in enumerate(strata)]
+    documents = table(spark, [*rows, (-1, junk(0), "unlabelled")])
+    verdicts = apply_quality_rules(documents, label_table(spark, [(k, min(k % 3, 1)) for k in range(len(rows))]))
+    known = documents.select("doc_id", "text", "lang", (uniform(F.col("doc_id")) >= 1 / 3).alias("tests")).toPandas()
+    shape = measure_shape(pa.array(list(known.text)))
+
+    def rejected(step):
+        cutoffs = {rule: 1 - (1 - own) * step / STEPS for rule, own in verdicts.proposed_cutoffs.items()}
+        shares = {rule: shape[part] / np.maximum(shape[whole], 1) for rule, (part, whole) in SHARES.items()}
+        return np.any([shares[rule] > cutoffs[rule] + 1e-12 for rule in SHARES], axis=0)
+
+    expected = {}
+    for name, own in known.groupby("lang", dropna=False):
+        good = own.index[own.tests & (own.doc_id % 3 > 0) & (own.doc_id > 0)]
+        allowed = allowed_rejections(len(good), 0.05, 0.05 / 2)
+        step = sum(rejected(step)[good].sum() <= allowed for step in range(1, STEPS + 1))
+        expected |= dict(zip(own.doc_id, ~rejected(step)[own.index]))
+        assert rejected(step)[own.index].any() == (name not in ("small", "unlabelled"))
+    assert dict(verdicts.rows.select("doc_id", "kept").collect()) == expected
+
+
+def test_site_posteriors_equal_plain_arithmetic(spark):
+    draw, rows = np.random.default_rng(1), []
+    for host, lean in enumerate(draw.normal(size=6)):
+        for path, own in enumerate(lean + draw.normal(size=3)):
+            rows += [(f"h{host}", f"p{path}", own + noise) for noise in draw.normal(size=draw.integers(1, 20))]
+    known = pd.DataFrame(rows, columns=["host", "path", "quality_log_odds"])
+    chance = 1 / (1 + np.exp(-known.quality_log_odds))
+    prior, parents = chance.mean(), chance.groupby(np.zeros(len(known)))
+    for groups in (chance.groupby(known.host), chance.groupby([known.host, known.path])):
+        size, mean = groups.transform("size"), groups.transform("mean")
+        noise = ((chance - mean) ** 2).sum() / (len(known) - groups.ngroups)
+        between = ((mean - parents.transform("mean")) ** 2).sum() - (groups.ngroups - parents.ngroups) * noise
+        strength = max(1, noise / between * (len(known) - (size / parents.transform("size")).sum()))
+        prior, parents = (size * mean - chance + strength * prior) / (size - 1 + strength), groups
+    odds = np.exp(known.quality_log_odds) * prior / (1 - prior) * (1 / chance.mean() - 1)
+    found = known.merge(with_site_scores(spark.createDataFrame(known), ["quality"]).toPandas())
+    np.testing.assert_allclose(found[["quality_prior", "quality_score"]].T, [prior, odds / (1 + odds)])
 
 
 def test_sites_speak_in_proportion_to_their_size(spark, at_any_size):
