@@ -2,29 +2,37 @@
 
 Each task cuts its documents into shards, sorts the suffixes of a shard, and binary-searches every suffix of the
 benchmark in it. A match that reaches the length of a window is then followed to its end. Words are compared exactly,
-never by hash, and no text is shuffled.
+never by hash, and no text is shuffled. A suffix whose opening words the shard provably lacks needs no search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.llm import blocks
 from listingflow.llm.documents import DOCUMENT, document_key, texts_of, whole_text, without_documents
 from listingflow.llm.suffix_array import longest_matches, matching_ranges, sort_suffixes
+from listingflow.runtime import new_folder
+from listingflow.sources.files import matching_names, store_and_path
+from listingflow.sources.task_files import open_store
 
 _WORD_BYTES = blocks.folding_table(bytes.isalnum)
 _FINDINGS = "n_words long, items array<string>, matches array<struct<start:long,end:long,item:string,item_start:long>>"
 _BYTES_PER_ITEM = 64
 _FINDINGS_AT_ONCE = 1 << 19
+_OPENING_WORDS, _OPENING_BITS = 4, 25
+# A larger benchmark reaches the tasks through the shared folder.
+_BROADCAST_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -38,19 +46,26 @@ class Search:
     window: int = 13
     one_word_in: int = 20
     shard_bytes: int = 4 << 20
-    benchmark_block_bytes: int = 8 << 20
+    benchmark_block_bytes: int = 32 << 20
 
 
 class _BenchmarkBlock:
     """Benchmark items as numbered words, ready to be searched in shard after shard."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
-        self.item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-        words, bounds = blocks.split_words(pa.array([text for _, text in items], pa.string()), _WORD_BYTES)
+    def __init__(self, items: pa.Table, window: int):
+        items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        self.item_ids = items["item_id"].combine_chunks()
+        words, bounds = blocks.split_words(items["text"].combine_chunks(), _WORD_BYTES)
         numbers, self.vocabulary = blocks.number_values(words)
         self.words, self.bounds = _close_rows(numbers + 1, bounds)
         self.item_at = blocks.owners(self.bounds)
         self.window, self.window_at = window, np.minimum(np.diff(bounds), window)[self.item_at]
+        self.opening, words_left = min(window, _OPENING_WORDS), self.bounds[self.item_at + 1] - 1
+        words_left -= np.arange(len(self.words))
+        starts = np.flatnonzero((words_left >= self.window_at) & (self.words > 0))
+        is_short = self.window_at[starts] < self.opening
+        self.short_starts, self.starts = starts[is_short], starts[~is_short]
+        self.openings = _opening_marks(self.words, self.opening)[self.starts]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text of a shard: its word count, the items with a window in it, and its longest matches."""
@@ -62,7 +77,10 @@ class _BenchmarkBlock:
 
         longest, origin = np.zeros(len(shard), np.int32), np.zeros(len(shard), np.int32)
         findings = [np.empty(0, np.int64)]
-        for length, starts, low, high in matching_ranges(shard, order, self.words, self.window):
+        occurs = np.zeros(1 << _OPENING_BITS, bool)
+        occurs[_opening_marks(shard, self.opening)] = True
+        possible = np.sort(np.append(self.short_starts, self.starts[occurs[self.openings]]))
+        for length, starts, low, high in matching_ranges(shard, order, self.words, possible, self.window):
             holds_window = self.window_at[starts] <= length
             starts, low, high = starts[holds_window], low[holds_window], high[holds_window]
             lows, firsts, phrase_of = np.unique(low, return_index=True, return_inverse=True)
@@ -125,22 +143,36 @@ class _BenchmarkBlock:
         return blocks.lists_of(matches, np.searchsorted(positions, bounds))
 
 
+def _opening_marks(words: np.ndarray, length: int) -> np.ndarray:
+    """For each position, a short digest of the ``length`` words from there."""
+    digests = np.zeros(len(words), np.uint32)
+    for step in range(min(length, len(words))):
+        digests[: len(words) - step] += words[step:].astype(np.uint32)
+        digests = (digests ^ digests >> 15) * 0x9E3779B1
+    return digests >> 32 - _OPENING_BITS
+
+
 def _close_rows(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds[1:], 0), bounds + np.arange(len(bounds))
 
 
-def _benchmark_blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """Cut the items into at least one block; each has at most ``max_bytes``, or else a single item."""
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    block, size = [], 0
-    for item, text in benchmark.select(item_id, whole_text()).toLocalIterator():
-        item_bytes = _BYTES_PER_ITEM + len(item) + len(text.encode())
-        if block and size + item_bytes > max_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item, text))
-        size += item_bytes
-    yield block
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[Callable[[], pa.Table]]:
+    """Deal the items into at least one block of about ``block_bytes``, and say how a task gets each."""
+    spark, item_id = benchmark.sparkSession, F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    items = benchmark.select(item_id.alias("item_id"), whole_text().alias("text"))
+    size = F.sum(_BYTES_PER_ITEM + F.octet_length("item_id") + F.octet_length("text"))
+    count, size = items.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    if size <= min(block_bytes, _BROADCAST_BYTES):
+        shared = spark.sparkContext.broadcast(items.toArrow())
+        return [lambda: shared.value]
+    folder = new_folder(spark, "benchmark")
+    items.repartition(min(count, math.ceil(size / block_bytes))).write.parquet(folder)
+    store, root = store_and_path(spark, folder)
+
+    def read(name: str) -> pa.Table:
+        return pq.read_table(f"{root}/{name}", filesystem=open_store(store), partitioning=None)
+
+    return [partial(read, name) for name in matching_names(spark, f"{folder}/*.parquet")]
 
 
 def _covered_words(matches: Column) -> Column:
@@ -170,15 +202,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Searc
     that holds the passage and its offset there.
 
     A null or empty text has no words, on either side. A null item id is ''. Repeated rows of either table count
-    once. A large benchmark is broadcast block by block, at the cost of one scan of the documents for each.
+    once. Tasks read a large benchmark from the shared folder, and each block of it costs one scan of the documents.
     """
     texts = texts_of(documents)
 
-    def search_block(items: list[tuple[str, str]]) -> DataFrame:
-        shared = documents.sparkSession.sparkContext.broadcast(sorted(items))
-
+    def search_block(read_items: Callable[[], pa.Table]) -> DataFrame:
         def start_task() -> blocks.BlockFunction:
-            return _BenchmarkBlock(shared.value, search.window).search
+            return _BenchmarkBlock(read_items(), search.window).search
 
         findings = blocks.over_blocks("text", _FINDINGS, start_task, search.shard_bytes)
         return texts.select(document_key().alias(DOCUMENT), findings.alias("findings")).select(DOCUMENT, "findings.*")

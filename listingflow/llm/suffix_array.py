@@ -52,14 +52,13 @@ def _first_reaching(
 
 
 def matching_ranges(
-    words: np.ndarray, order: np.ndarray, patterns: np.ndarray, depth: int
+    words: np.ndarray, order: np.ndarray, patterns: np.ndarray, starts: np.ndarray, depth: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Search the first ``depth`` words of every suffix of ``patterns``, word by word.
+    """Search the first ``depth`` words of the suffixes of ``patterns`` at ``starts``, word by word.
 
     Yields, for each length from 1, the starts of the pattern suffixes whose first words occur, with the range of
     slots in ``order`` (low, high) that holds all their occurrences.
     """
-    starts = np.flatnonzero(patterns)
     low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(order))
     length = 0
     while len(starts) and length < depth:
