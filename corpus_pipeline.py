@@ -18,35 +18,58 @@ from listingflow.runtime import materialize_columns
 from listingflow.session import build_session
 from listingflow.sources.tables import read_table
 
-
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop every row whose text gets none.
-
-    Null, empty and letterless texts go. A null ``lang`` is no reason to, and repeated rows stay.
+# Foreign scripts and gibberish score below this, and clean text in a known language well above it.
+MIN_LANGUAGE_SCORE = 0.1
+
+
+def identify_language(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    languages: list[str] | None = None,
+    min_score: float = MIN_LANGUAGE_SCORE,
+) -> DataFrame:
+    """Learn the languages from the labelled documents, and keep the rows that fit one of them, or of ``languages``.
+
+    Null, empty and letterless texts go, as do foreign scripts and gibberish. A null ``lang`` is no reason to, repeated
+    rows stay, and a tie goes to the first language by name. Long texts are parsed whole, other columns pass through
+    whatever their names, and an empty table stays empty.
     """
-    return keep_languages(docs, learn_languages(docs))
+    return keep_languages(docs, learn_languages(docs), languages, min_score)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row for each SimHash group: that of the smallest id, with null ids last."""
+    """Keep one row for each SimHash group: that of the smallest id, with null ids last.
+
+    Null and empty texts are one group, and repeated rows leave one. Long texts are fingerprinted whole, other columns
+    pass through whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row of which a twentieth or more repeats the folder's benchmark. Texts without words stay."""
+    """Drop every row of which a twentieth or more repeats the folder's benchmark.
+
+    Null texts and others without words stay, and repeated rows share their fate. Long texts are searched whole, other
+    columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document not at all, once or twice, under its own id, so that the sources meet their targets.
 
-    The null source is a source, and repeated input rows are one document.
+    The null source is a source, a null text has no words, repeated input rows are one document, and equal draws go by
+    id. Long texts are taken whole, other columns pass through whatever their names, and an empty table stays empty.
     """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row, copies and null texts included, to token files, and return their index."""
+    """Write every row, copies and null texts included, to token files, and return their index.
+
+    Long texts are encoded whole, other columns are ignored, and an empty table gives an empty index.
+    """
     return write_and_verify_tokens(docs, folder)
 
 
