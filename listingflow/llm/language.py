@@ -3,11 +3,13 @@
 A text is cut greedily into the longest phrases that occur in a language's reference text. Its own language offers
 long matches and so needs few phrases. Each phrase is priced at the bits of a pointer into that reference plus a
 byte, which makes references of different sizes comparable, and the cheapest language wins.
+
+A text in none of the languages still has a cheapest one, but its phrases are far shorter than that language's own. The
+score shows this.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +22,12 @@ from pyspark.sql import functions as F
 from listingflow.llm import blocks
 from listingflow.llm.documents import texts_of, uniform, unused_name, whole_text
 from listingflow.llm.suffix_automaton import FILLER, build_automaton, count_phrases
-from listingflow.runtime import spread
+from listingflow.operators.joins import Lookup
+from listingflow.runtime import core_count, spread
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# The reference texts of all languages together. An automaton takes up to 27 bytes per byte of its reference.
+MAX_REFERENCE_BYTES = 8 << 20
 # Texts are parsed in segments of this many bytes, all side by side. Phrases run on across their borders.
 SEGMENT_BYTES = 256
 
@@ -32,7 +36,7 @@ _LETTER_BYTES = blocks.folding_table(bytes.isalpha)
 _BLOCK_BYTES = 4 << 20
 # Phrase costs overstate the evidence; this many bits of advantage make a language twice as likely.
 _BITS_PER_DOUBLING = 8
-_AUTOMATA = "lang string, reference_bytes long, automaton binary"
+_AUTOMATA = "lang string, reference_bytes long, usual_phrase double, automaton binary"
 
 
 def _segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,11 +50,24 @@ def _segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return filled.reshape(-1, SEGMENT_BYTES), blocks.bounds_of(-(-lengths // SEGMENT_BYTES))
 
 
+def _characters(content: np.ndarray) -> np.ndarray:
+    """Count the bytes that begin a character, along the last axis."""
+    return np.count_nonzero((content & 0xC0 != 0x80) & (content != FILLER), axis=-1)
+
+
+def _usual_phrase(reference: bytes) -> float:
+    """The characters per phrase of new text in a language: of one half of its reference, parsed with the other."""
+    half = (len(reference) + 1) // 2
+    rest = np.frombuffer(reference[-half:], np.uint8)
+    (phrases,) = count_phrases(build_automaton(reference[:half]), rest[:, None], np.zeros(1, bool))
+    return max(1.0, float(_characters(rest) / max(1, phrases)))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, in order: its name, the size of its reference text, and that text's automaton."""
+    """For each language, in order: its name, the size of its reference, its usual phrase length, and its automaton."""
 
-    automata: tuple[tuple[str, int, bytes], ...]
+    automata: tuple[tuple[str, int, float, bytes], ...]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a Parquet table."""
@@ -64,7 +81,8 @@ class LanguageModel:
     @classmethod
     def of(cls, automata: DataFrame) -> LanguageModel:
         """Gather a table with one row per language."""
-        return cls(tuple(sorted((lang, size, bytes(automaton)) for lang, size, automaton in automata.collect())))
+        rows = automata.fillna(1.0, "usual_phrase").collect()
+        return cls(tuple(sorted((*figures, bytes(automaton)) for *figures, automaton in rows)))
 
     def predict(self, spark: SparkSession, text: Column) -> Column:
         """A struct of ``lang_pred`` and ``score`` for a text that is not null."""
@@ -74,20 +92,19 @@ class LanguageModel:
         )
 
 
-def _predict(automata: tuple[tuple[str, int, bytes], ...], texts: pa.Array) -> pa.Array:
+def _predict(automata: tuple[tuple[str, int, float, bytes], ...], texts: pa.Array) -> pa.Array:
     if not automata:
         return blocks.struct_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
     segments, bounds = _segments(texts)
     side_by_side = np.ascontiguousarray(segments.T)
     continues = ~blocks.starts_run(blocks.owners(bounds))
-    bits = np.array(
-        [
-            blocks.row_sums(count_phrases(automaton, side_by_side, continues), bounds) * (8 + math.log2(1 + size))
-            for _, size, automaton in automata
-        ]
-    )
-    winners = pa.array([lang for lang, _, _ in automata]).take(bits.argmin(axis=0))
-    scores = 1 / np.exp2((bits.min(axis=0) - bits) / _BITS_PER_DOUBLING).sum(axis=0)
+    names, sizes, usual_phrases, packed = zip(*automata)
+    phrases = np.array([blocks.row_sums(count_phrases(own, side_by_side, continues), bounds) for own in packed])
+    bits = phrases * (8 + np.log2(1 + np.array(sizes)))[:, None]
+    best = bits.argmin(axis=0)
+    expected = np.maximum(blocks.row_sums(_characters(segments), bounds) / np.array(usual_phrases)[best], 1)
+    fits = (expected / np.maximum(phrases[best, np.arange(len(texts))], expected)) ** 2
+    winners, scores = pa.array(names).take(best), fits / np.exp2((bits.min(axis=0) - bits) / _BITS_PER_DOUBLING).sum(0)
     has_letter = pc.match_substring_regex(texts, _LETTER)
     return blocks.struct_of(
         lang_pred=pc.if_else(has_letter, winners, UNDETERMINED), score=pc.if_else(has_letter, scores, 0.0)
@@ -98,32 +115,34 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 200, reference_by
     """Learn from ``text`` and ``lang``; rows without a language or a letter teach nothing, and copies count once.
 
     About ``sample_rows`` texts of each language are drawn by their hash, and the reference is a draw of
-    ``reference_bytes`` from all their segments, so that no long text crowds out the others. That bounds the model
-    at 27 bytes per reference byte. Raises ``ValueError`` for more than ``MAX_LANGUAGES`` languages.
+    ``reference_bytes`` from all their segments, so that no long text crowds out the others. Any number of languages
+    fit, since their references share ``MAX_REFERENCE_BYTES``, which bounds the model.
     """
     examples = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     examples = examples.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER))
-    sizes = examples.groupBy("lang").agg(F.approx_count_distinct("text"), F.min(uniform(F.col("text"))))
-    rates = {lang: max(sample_rows / size, lowest) for lang, size, lowest in sizes.take(MAX_LANGUAGES + 1)}
-    if len(rates) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    if not rates:
+    rate = F.greatest(sample_rows / F.approx_count_distinct("text"), F.min(uniform(F.col("text"))))
+    rates = Lookup.of(examples.groupBy("lang").agg(rate.alias("rate")))
+    if not (count := rates.rows.count()):
         return LanguageModel(())
+    reference_bytes = min(reference_bytes, max(1, MAX_REFERENCE_BYTES // count))
 
     def build(sample: pa.Table) -> pa.Table:
         segments, _ = _segments(sample["text"].combine_chunks())
         distinct = {segment.tobytes().rstrip(bytes([FILLER])) for segment in segments}
         reference = bytes([FILLER]).join(sorted(distinct, key=xxhash.xxh64_intdigest))[:reference_bytes]
-        model = {"reference_bytes": [len(reference)], "automaton": [build_automaton(reference)]}
-        return pa.table({"lang": sample["lang"][:1], **model})
+        figures = {"reference_bytes": [len(reference)], "usual_phrase": [_usual_phrase(reference)]}
+        return pa.table({"lang": sample["lang"][:1], **figures, "automaton": [build_automaton(reference)]})
 
-    rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("lang")]
-    sample = examples.where(uniform(F.col("text")) <= rate).distinct()
-    return LanguageModel.of(sample.repartition(len(rates), "lang").groupBy("lang").applyInArrow(build, _AUTOMATA))
+    sample = rates.attach(examples, ["lang"]).where(uniform(F.col("text")) <= F.col("rate")).distinct()
+    by_language = sample.repartition(min(count, core_count(labelled.sparkSession)), "lang").groupBy("lang")
+    return LanguageModel.of(by_language.applyInArrow(build, _AUTOMATA))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Return ``doc_id``, ``lang_pred`` and ``score``, the winner's share of the evidence, for every row.
+    """Return ``doc_id``, ``lang_pred`` and ``score`` for every row.
+
+    The score is the winner's share of the evidence. Where the text's phrases are shorter than is usual for the winner
+    (and than the text), it is multiplied by the square of that ratio. Foreign scripts and gibberish so end near 0.
 
     Only the text decides, and a tie goes to the first language by name. A text that is null or has no letter is
     'und' with score 0, as is every text if the model knows no language. Repeated rows and rows without an id are

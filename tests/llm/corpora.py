@@ -40,6 +40,10 @@ def prose(seed, words=80, lang="aa"):
     return "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1])[0] for word in made).strip()
 
 
+# Larger than any operator's block of texts.
+HUGE_TEXT = " ".join([prose("huge", 40_000)] * 18)
+
+
 def table(spark, rows, partitions=3):
     """Documents from tuples of id, text and optionally language and source, with extra columns that clash."""
     filled = [dict(zip(SCHEMA.names, (*row, *(None, None, "aa", "web")[len(row) :]))) for row in rows]

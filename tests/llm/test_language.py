@@ -1,10 +1,15 @@
 """Cross-parsing against substring search, and accuracy on documents that were not learned from."""
 
+import random
+import re
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from listingflow.llm import language
 from listingflow.llm.jobs import is_held_out, language_report, learn_languages
 from listingflow.llm.language import LanguageModel, fit_language_model, identify_languages, keep_languages
 from listingflow.llm.suffix_automaton import FILLER, build_automaton, count_phrases
@@ -60,6 +65,34 @@ def test_whole_texts_decide_whatever_their_case_and_the_size_of_the_references(s
     assert column(predicted, "lang_pred", "doc_id") == [*LANGUAGES, "bb"]
 
 
+def test_winner_and_score_equal_plain_substring_search(spark):
+    def spaced(text):
+        return "".join(f" {word}" for word in re.findall(r"[^\W\d]+", text.lower()))
+
+    references = {lang: spaced(prose(lang, 12 + 2 * k, lang)).encode() for k, lang in enumerate(LANGUAGES)}
+    model = fit_language_model(table(spark, [(1, text.decode(), lang) for lang, text in references.items()]))
+    usual = {lang: length for lang, _, length, _ in model.automata}
+    texts = [f"{prose(k, 1 + k % 5, LANGUAGES[k % 3])} {prose(k, k % 4, LANGUAGES[k // 3 % 3])}" for k in range(40)]
+    for row in identify_languages(table(spark, list(enumerate(texts))), model).collect():
+        text = spaced(texts[row.doc_id])
+        phrases = {lang: phrases_by_search(own, text.encode()) for lang, own in references.items()}
+        bits = {lang: count * (8 + np.log2(1 + len(references[lang]))) for lang, count in phrases.items()}
+        best = min(bits, key=bits.get)
+        fit = min(1, max(1, len(text) / usual[best]) / phrases[best]) ** 2
+        assert row[1:] == (best, pytest.approx(fit / sum(2 ** ((bits[best] - own) / 8) for own in bits.values())))
+
+
+def test_three_hundred_languages_share_the_bounded_model(spark, monkeypatch):
+    def text(number, seed):
+        return "".join(random.Random(seed).choices([chr(0x4E00 + 3 * number + k) for k in range(3)], k=60))
+
+    monkeypatch.setattr(language, "MAX_REFERENCE_BYTES", 30_000)
+    model = fit_language_model(table(spark, [(k, text(k, 1), f"l{k}") for k in range(300)]))
+    predicted = identify_languages(table(spark, [(k, text(k, 2)) for k in range(300)]), model)
+    assert column(predicted, "lang_pred", "doc_id") == [f"l{k}" for k in range(300)]
+    assert sum(size for _, size, _, _ in model.automata) == 30_000
+
+
 def test_odd_rows(spark):
     documents = table(spark, odd_rows())
     model = fit_language_model(table(spark, EXAMPLES + odd_rows()))

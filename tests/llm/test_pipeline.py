@@ -5,14 +5,14 @@ import pytest
 import corpus_pipeline
 from listingflow.llm.token_files import read_token_files
 from listingflow.runtime import materialize_columns
-from tests.llm.corpora import as_tuples, odd_rows, prose, table
+from tests.llm.corpora import HUGE_TEXT, as_tuples, odd_rows, prose, table
 
 LEAK = prose("benchmark item", 40)
 CLEAN = [(k, prose(k, 120, lang), lang, f"source{k % 4}") for k, lang in enumerate(["aa", "bb"] * 20)]
 LONG = (40, prose("long", 3_000), "aa", "source0")
 # Each of these is there for one stage to drop.
 PLANTED = {
-    "language_id": [(50, None), (51, "12 34 !!!")],
+    "language_id": [(50, None), (51, "12 34 !!!"), (55, "ภาษาไทย " * 30, None), (56, "xqzv wjfy pdox " * 9, None)],
     "near_dedup": [(52, CLEAN[0][1].upper()), (53, f"{LONG[1]} ka")],
     "decontamination": [(54, f"{prose('before')} {LEAK} {prose('after')}")],
 }
@@ -34,7 +34,7 @@ def test_each_stage_drops_its_own_cases_and_run_chains_them(spark, folder, tmp_p
         before, docs = docs, materialize_columns(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
         if name in PLANTED:
-            assert as_tuples(before.exceptAll(docs), "doc_id", "text") == PLANTED[name]
+            assert as_tuples(before.exceptAll(docs), "doc_id", "text") == [row[:2] for row in PLANTED[name]]
     assert docs.count() > docs.distinct().count()
 
     index = corpus_pipeline.run(spark, folder, str(tmp_path))
@@ -52,3 +52,12 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage)
     else:
         assert result.count() >= 10 and result.subtract(documents).isEmpty()
     assert stage(spark, table(spark, []), folder).collect() == []
+
+
+def test_a_text_larger_than_any_block_passes_through_every_stage_whole(spark, folder):
+    docs = table(spark, [(7, HUGE_TEXT)])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize_columns(stage(spark, docs, folder))
+        assert {row.text for row in docs.collect()} == {HUGE_TEXT}
+    assert len(HUGE_TEXT) > 4 << 20
+    assert corpus_pipeline.write_tokens(spark, docs, folder).first().n_tokens > len(HUGE_TEXT.split())
