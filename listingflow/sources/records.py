@@ -64,7 +64,7 @@ def records_in_range(file: IO[bytes], first_byte: int, end: int) -> Iterator[Rec
             return
 
 
-def _survey(store: str, path: str, start: int, end: int) -> dict:
+def _tally(store: str, path: str, start: int, end: int) -> dict:
     """A range's quotes; and by the parity of the quotes before it, its record ends and the byte after the first."""
     quotes, ends, first_bytes = 0, [0, 0], [None, None]
     with open_file(store, path) as file:
@@ -80,8 +80,8 @@ def _survey(store: str, path: str, start: int, end: int) -> dict:
     return {"quotes": quotes, "ends": ends, "first_bytes": first_bytes}
 
 
-def _surveys(*columns: pa.Array) -> pa.Array:
-    found = [None if end is None else _survey(*place, end) for *place, end in zip(*map(pa.Array.to_pylist, columns))]
+def _tallies(*columns: pa.Array) -> pa.Array:
+    found = [None if end is None else _tally(*place, end) for *place, end in zip(*map(pa.Array.to_pylist, columns))]
     pair = pa.list_(pa.int64())
     return pa.array(found, pa.struct({"quotes": pa.int64(), "ends": pair, "first_bytes": pair}))
 
@@ -100,16 +100,16 @@ def in_ranges(files: DataFrame, can_split: Column) -> DataFrame:
     ranges = files.withColumn("start", F.explode(starts))
     ranges = materialize(ranges.withColumn("end", F.when(is_split, F.least(F.col("start") + step, size))))
     tasks = max(core_count(spark), ranges.agg(F.ceil(F.sum(F.least(size, step) / longest))).first()[0] or 0)
-    survey = F.arrow_udf(_surveys, "quotes long, ends array<long>, first_bytes array<long>")
-    surveyed = materialize(ranges.repartition(tasks).withColumn("survey", survey("store", "path", "start", "end")))
+    tally = F.arrow_udf(_tallies, "quotes long, ends array<long>, first_bytes array<long>")
+    tallied = materialize(ranges.repartition(tasks).withColumn("tally", tally("store", "path", "start", "end")))
 
     # A window holds one small row for each range of one file.
     earlier = Window.partitionBy("store", "path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    parity = F.coalesce(F.sum("survey.quotes").over(earlier) % 2, F.lit(0)).cast("int")
+    parity = F.coalesce(F.sum("tally.quotes").over(earlier) % 2, F.lit(0)).cast("int")
     is_first = F.col("start") == 0
     places = {
-        "first_byte": F.when(is_first, 0).otherwise(F.get("survey.first_bytes", "parity")),
-        "first_no": F.when(is_first, 0).otherwise(F.sum(F.get("survey.ends", "parity")).over(earlier) + 1),
+        "first_byte": F.when(is_first, 0).otherwise(F.get("tally.first_bytes", "parity")),
+        "first_no": F.when(is_first, 0).otherwise(F.sum(F.get("tally.ends", "parity")).over(earlier) + 1),
     }
-    placed = surveyed.withColumn("parity", parity).withColumns(places).where(F.isnotnull("first_byte"))
+    placed = tallied.withColumn("parity", parity).withColumns(places).where(F.isnotnull("first_byte"))
     return placed.select(*files.columns, "first_byte", "end", "first_no").repartition(tasks)

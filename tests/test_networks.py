@@ -4,7 +4,6 @@ import json
 import math
 import re
 import string
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
