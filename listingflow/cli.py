@@ -14,6 +14,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from listingflow import plans
+from listingflow.runtime import scratch_scope
 from listingflow.session import build_session
 from listingflow.sources.outputs import JobOutput
 
@@ -47,7 +48,7 @@ def _parameter(assignment: str) -> tuple[str, object]:
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
-    """Run the job that the command line names, and store what it returns as the table 'result'."""
+    """Run the job that the command line names, store what it returns as 'result', and remove its intermediates."""
     jobs = jobs or available_jobs()
     purposes = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
@@ -72,4 +73,5 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("listingflow").setLevel(logging.INFO)
     spark = build_session(options.master)
-    JobOutput(spark, options.output).table("result", job(spark, options.data, **parameters))
+    with scratch_scope(spark):
+        JobOutput(spark, options.output).table("result", job(spark, options.data, **parameters))

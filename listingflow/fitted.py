@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from listingflow.runtime import new_folder
+from listingflow.runtime import scratch_folder
 from listingflow.sources.files import read_json, write_json
 
 
@@ -60,7 +60,7 @@ class FittedParts:
         spark, path = self.spark, f"{self.folder}/{name}"
         if not self.frozen:
             rows = fit()
-            spark, path = rows.sparkSession, path if self.folder else new_folder(rows.sparkSession, name)
+            spark, path = rows.sparkSession, path if self.folder else scratch_folder(rows.sparkSession, name)
             rows.write.partitionBy(column).parquet(path)
             write_json(spark, f"{path}/_schema.json", rows.schema.jsonValue())
         return spark.read.schema(T.StructType.fromJson(read_json(spark, f"{path}/_schema.json"))).parquet(path)

@@ -14,6 +14,8 @@ import numpy as np
 from pyspark import RDD, Broadcast, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from listingflow.sources.files import OwnFiles
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Below this many bytes per core, an input has too few row groups to keep every core busy.
@@ -24,6 +26,10 @@ _FAN_IN, _RECEIVED_BYTES = 16, 256 << 20
 # A worker that has imported NumPy holds more objects than this, and a short task makes far fewer.
 _MANY_OBJECTS = 20_000
 
+# A thread's innermost scratch scope is a Spark local property, which the threads that it starts inherit.
+_SCOPE_PROPERTY = "listingflow.scratchScope"
+_made_in_scope: dict[str, set[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make it the checkpoint folder.
@@ -42,23 +48,77 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """Return an unused path in the shared folder."""
+    """Return an unused path in the shared folder, for something that is to stay."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, even by an error, remove the intermediate tables and checkpoints that were made in it.
+
+    A DataFrame built in the block may read those, so write what is to stay before leaving it. Scopes may be nested,
+    and those of different threads do not touch each other. What is made outside any scope is never removed.
+    """
+    context, scope, own = spark.sparkContext, uuid.uuid4().hex, OwnFiles(spark)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    _made_in_scope[scope] = own.made
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        del _made_in_scope[scope]
+        own.discard_all()
+
+
+def _scratch_paths(spark: SparkSession) -> set[str] | None:
+    return _made_in_scope.get(spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY))
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Return an unused path in the shared folder, for something that may go with the current :func:`scratch_scope`."""
+    path = new_folder(spark, name)
+    if (made := _scratch_paths(spark)) is not None:
+        made.add(path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _scratch_paths(rows.sparkSession)) is not None:
+        made.add(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: for a wide table of which most readers need few columns."""
-    path = new_folder(rows.sparkSession, "table")
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for a wide table of which most readers need few columns."""
+    return _stored_at(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+def through_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply stages in turn, with each one's result written as Parquet to the shared folder and read again.
+
+    Once a result is written, the stage's intermediates and the result before it are removed. However many stages
+    there are, the folder thus holds two results at most.
+    """
+    spark, earlier = rows.sparkSession, OwnFiles(rows.sparkSession)
+    for stage in stages:
+        current = OwnFiles(spark)
+        path = current.claim(scratch_folder(spark, "stage"))
+        with scratch_scope(spark):
+            rows = _stored_at(path, stage(rows))
+        earlier.discard_all()
+        earlier = current
+    return rows
+
+
 def core_count(spark: SparkSession) -> int:
     """Return the number of tasks that can run at once."""
     return spark.sparkContext.defaultParallelism

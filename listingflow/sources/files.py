@@ -55,21 +55,26 @@ class OwnFiles:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._made: set[str] = set()
+        self.made: set[str] = set()
 
     def claim(self, path: str) -> str:
         """Note a path that is about to be written. If something is there already, it is not this run's."""
         if not exists(self._spark, path):
-            self._made.add(path)
+            self.made.add(path)
         return path
 
     def discard(self, path: str) -> None:
         """Remove a path if this run made it."""
-        if path in self._made:
-            self._made.remove(path)
+        if path in self.made:
+            self.made.remove(path)
             file_system, location = _locate(self._spark, path)
             file_system.delete(location, True)
 
+    def discard_all(self) -> None:
+        """Remove all that this run made."""
+        for path in list(self.made):
+            self.discard(path)
+
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """Return the sorted base names of the paths that match a glob pattern."""

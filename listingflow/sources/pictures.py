@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.operators.joins import Lookup
-from listingflow.runtime import core_count, materialize, new_folder, spread
+from listingflow.runtime import core_count, materialize, new_folder, scratch_folder, spread
 from listingflow.sources import decoding
 from listingflow.sources.files import OwnFiles, store_and_path
 from listingflow.sources.tables import read_table
@@ -114,7 +114,7 @@ def instalments(pictures: DataFrame, size: int | None = None, fewest: int = 0) -
 def measured(pictures: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that treats every picture on its own, with no more than an instalment of copies at any time."""
     spark, plain = pictures.sparkSession, measure(spread(pictures.where("NOT needs_codec"), "file_path"))
-    results, parts = new_folder(spark, "measures"), list(instalments(pictures.where("needs_codec")))
+    results, parts = scratch_folder(spark, "measures"), list(instalments(pictures.where("needs_codec")))
     for part in parts:
         with decodable(part) as decoded:
             measure(decoded).write.parquet(results, mode="append")
