@@ -16,12 +16,12 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.arrays import dot, to_matrix
-from listingflow.runtime import add_in_a_tree, shared_value
+from listingflow.runtime import reduce_in_a_tree, shared_value
 
 log = logging.getLogger(__name__)
 
@@ -80,9 +80,13 @@ class SharedRows:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def total(self, part: Callable[[Block], np.ndarray], part_bytes: int = 1) -> np.ndarray:
-        """One pass: the sum of ``part`` over all blocks."""
-        return add_in_a_tree(self._blocks.map(lambda arrays: part(Block(*arrays))), part_bytes)
+    def total(self, part: Callable[[Block], np.ndarray], part_bytes: int = 1, combine: np.ufunc = np.add) -> np.ndarray:
+        """One pass: the sum of ``part`` over all blocks, or what ``combine`` makes of the parts."""
+        return reduce_in_a_tree(self._blocks.map(lambda arrays: part(Block(*arrays))), combine, part_bytes)
+
+    def totals_by_key[K](self, parts: Callable[[Block], Iterator[tuple[K, np.ndarray]]]) -> RDD[tuple[K, np.ndarray]]:
+        """The sums of keyed ``parts`` over all blocks, left on the executors."""
+        return self._blocks.flatMap(lambda arrays: parts(Block(*arrays))).reduceByKey(np.add)
 
     def total_at(self, points: np.ndarray, part: Callable[[np.ndarray, Block], np.ndarray]) -> np.ndarray:
         """The same for a part of about the size of ``points``. Unless they are few, a broadcast brings them faster."""

@@ -20,13 +20,18 @@ from pyspark.sql import functions as F
 
 from listingflow.arrays import dot, to_lists, to_matrix
 from listingflow.functions.vectors import array_literal, vector_parts
+from listingflow.models.curvature import InverseHessian, group_features, inverse_hessians
 from listingflow.models.least_squares import Block, SharedRows
-from listingflow.models.quasi_newton import minimise_together
+from listingflow.models.quasi_newton import Preconditioner, minimise_together
 
 log = logging.getLogger(__name__)
 
 # Huber's scale tends to 0 where the rows can be fitted exactly.
 _SMALLEST_SCALE = 1e-9
+# The scale is held back, because a small one puts kinks into the loss on which the weights would get stuck.
+_SCALE_PACE = 0.1
+# Errors are binned over so many doublings on either side of 1.
+_OCTAVES, _BINS_PER_OCTAVE = 40, 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -134,31 +139,24 @@ class WeakRidge(SharedPassRegressor):
 class Huber(SharedPassRegressor):
     """Minimises Σ(s + s·H(error / s)) + alpha·Σweight², together with its scale s (Owen, 2007).
 
-    H is quadratic up to ``threshold`` and linear beyond it, so outlying labels pull less. There is no budget of
+    H is quadratic up to ``threshold`` and linear beyond it, so outlying labels pull less. Steps follow the measured
+    curvature among terms that occur together (see :mod:`listingflow.models.curvature`). There is no budget of
     passes: a fit goes on until ten steps lower its objective by less than the share ``tolerance``. The scale,
-    which lags behind the weights, is then fitted once more on its own.
+    which lags behind the weights, is then set to the best one for them.
     """
 
     threshold: float = 1.35
     alpha: float = 1e-4
-    tolerance: float = 1e-3
+    tolerance: float = 4e-3
 
     def _fit(self, shared: SharedRows) -> list[LinearModel]:
         """A point is the intercept, the weights and the logarithm of the scale."""
         problems, width = shared.shape
-
-        def moments(block: Block) -> np.ndarray:
-            squares = block._replace(values=block.values**2).column_sums(block.weights, width)
-            return np.column_stack((squares, block.weights @ block.labels, block.weights @ block.labels**2))
-
-        totals = shared.total(moments)
-        squares, sizes = totals[:, :width], np.maximum(totals[:, :1], 1)
-        means, mean_squares = (totals[:, width:] / sizes).T
-        deviations = np.sqrt(np.maximum(mean_squares - means**2, _SMALLEST_SCALE**2))
-        starts = np.column_stack((means, np.zeros((problems, width - 1)), np.log(deviations)))
-        # Scaling by the bare squares would blow up rare terms, which mostly occur together; hence the damping.
-        damped = squares + 3 * np.median(squares[squares > 0])
-        scalings = deviations[:, None] / (2 * np.column_stack((damped, sizes)))
+        counts, sums, squares = shared.total(lambda block: block.weights @ np.vander(block.labels, 3, True)).T
+        sizes = np.maximum(counts, 1)
+        deviations = np.sqrt(np.maximum(squares / sizes - (sums / sizes) ** 2, _SMALLEST_SCALE**2))
+        starts = np.column_stack((sums / sizes, np.zeros((problems, width - 1)), np.log(deviations)))
+        groups = group_features(shared)
 
         def evaluate(active: list[int], points: np.ndarray) -> np.ndarray:
             answers, weights = shared.total_at(points, partial(_huber_loss, active, self.threshold)), points[:, 1:-1]
@@ -166,12 +164,42 @@ class Huber(SharedPassRegressor):
             answers[:, 2:-1] += 2 * self.alpha * weights
             return answers
 
+        def preconditioners_at(active: list[int], points: np.ndarray) -> list[Preconditioner]:
+            curvatures = partial(_huber_curvatures, active, self.threshold, points)
+            hessians = inverse_hessians(shared, groups, curvatures, 2 * self.alpha)
+            return [partial(_huber_step, *own) for own in zip(hessians, (_SCALE_PACE / (sizes * deviations))[active])]
+
         # A scale that has jumped far too low hardly moves the objective any more, and would never come back.
         max_moves = np.append(np.full(width, np.inf), 0.5)
-        best = minimise_together(evaluate, starts, scalings, max_moves, self.tolerance)
-        only_the_scale = (np.arange(width + 1) == width) / (2 * sizes * (np.exp(best[:, -1:]) + _SMALLEST_SCALE))
-        best = minimise_together(evaluate, best, only_the_scale, max_moves, self.tolerance)
-        return [_as_model(point[:-1], np.exp(point[-1]) + _SMALLEST_SCALE) for point in best]
+        best = minimise_together(evaluate, preconditioners_at, starts, max_moves, self.tolerance)[:, :-1]
+        return list(map(_as_model, best, _best_scales(self.threshold, *shared.total_at(best, _error_histograms))))
+
+
+def _huber_step(hessian: InverseHessian, scale_step: float, slope: np.ndarray) -> np.ndarray:
+    return np.append(hessian.times(slope[:-1]), scale_step * slope[-1])
+
+
+def _huber_curvatures(problems: list[int], threshold: float, points: np.ndarray, block: Block) -> np.ndarray:
+    """Per problem and row, the curvature of the flattest parabola that touches the loss from above."""
+    scales = np.exp(points[:, -1:]) + _SMALLEST_SCALE
+    misses = np.abs(block.outputs(points[:, :-1]) - block.labels)
+    return 2 * block.weights[problems] / np.maximum(scales, misses / threshold)
+
+
+def _error_histograms(solutions: np.ndarray, block: Block) -> np.ndarray:
+    """The number of errors and the sum of their squares, per problem and logarithmic bin of their size."""
+    misses, length = np.abs(block.outputs(solutions) - block.labels), 2 * _OCTAVES * _BINS_PER_OCTAVE + 1
+    bins = (_BINS_PER_OCTAVE * (np.log2(misses.clip(2.0**-_OCTAVES, 2.0**_OCTAVES)) + _OCTAVES)).astype(np.intp)
+    amounts = block.weights, block.weights * misses**2
+    return np.array([[np.bincount(*own, length) for own in zip(bins, amount)] for amount in amounts])
+
+
+def _best_scales(threshold: float, counts: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Solve Σmin(error², (threshold·s)²) = n·s². Every guess of where the outliers begin gives an upper bound of s."""
+    sizes = counts.sum(axis=1, keepdims=True)
+    room = sizes - threshold**2 * (sizes - counts.cumsum(axis=1))
+    bounds = np.divide(squares.cumsum(axis=1), room, out=np.full(room.shape, np.inf), where=room > 0)
+    return np.sqrt(np.nan_to_num(bounds.min(axis=1), posinf=0)) + _SMALLEST_SCALE
 
 
 def _huber_loss(problems: list[int], threshold: float, points: np.ndarray, block: Block) -> np.ndarray:

@@ -1,40 +1,47 @@
-"""Limited-memory BFGS (Liu and Nocedal, 1989) for several problems whose evaluations share Spark passes."""
+"""Limited-memory BFGS (Liu and Nocedal, 1989) for several problems whose evaluations share Spark passes.
+
+Each step starts from a Newton step under a measured, approximate Hessian, and the remembered steps correct what that
+approximation misses. The Hessian is measured anew at growing intervals, as it changes less and less.
+"""
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Generator
+from collections.abc import Callable, Generator, Sequence
+from functools import partial
 
 import numpy as np
 
 from listingflow.arrays import dot
 
+type Preconditioner = Callable[[np.ndarray], np.ndarray]
+
 # How many steps are remembered, and over how many the gain is measured.
 _MEMORY = 10
 _SMALLEST_STEP = 1e-6
 _ROUNDING = 1e-12
-
-
-def _has_settled(values: list[float], tolerance: float) -> bool:
-    gains = np.diff(values[::-_MEMORY][:3])
-    return len(gains) == 2 and gains.max() <= tolerance * values[-1]
+# The evaluations between two measurements of the Hessians: this many, plus a fifth of all so far.
+_FIRST_INTERVAL = 20
 
 
 def _search(
-    point: np.ndarray, scaling: np.ndarray, max_moves: np.ndarray, tolerance: float
+    point: np.ndarray, precondition: Preconditioner, max_moves: np.ndarray, tolerance: float
 ) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
     """Yield the points to evaluate, receive each one's value followed by its gradient, and return the best."""
     answer = yield point
-    values, slope, memory = [answer[0]], answer[1:], deque(maxlen=_MEMORY)
-    while not _has_settled(values, tolerance):
+    values, slope, memory = deque([answer[0]], _MEMORY + 1), answer[1:], deque(maxlen=_MEMORY)
+    while len(values) <= _MEMORY or values[0] - values[-1] > tolerance * values[-1]:
         direction, shares = -slope, []
         for move, change, curvature in reversed(memory):
             shares.append(dot(move, direction) / curvature)
             direction -= shares[-1] * change
-        direction *= scaling
+        direction = precondition(direction)
+        if memory:
+            _, change, curvature = memory[-1]
+            direction *= curvature / dot(change, precondition(change))
         for move, change, curvature in memory:
             direction += (shares.pop() - dot(change, direction) / curvature) * move
-        if (descent := -dot(slope, direction)) <= _ROUNDING * values[-1]:
+        if not (descent := -dot(slope, direction)) > _ROUNDING * values[-1]:
             break
 
         step = 1 / max(1, (np.abs(direction) / max_moves).max())
@@ -44,7 +51,6 @@ def _search(
         move, change = step * direction, answer[1:] - slope
         if (curvature := dot(move, change)) > 0:
             memory.append((move, change, curvature))
-            scaling = scaling * curvature / dot(change, scaling * change)
         point, slope = point + move, answer[1:]
         values.append(answer[0])
     return point
@@ -52,20 +58,31 @@ def _search(
 
 def minimise_together(
     evaluate: Callable[[list[int], np.ndarray], np.ndarray],
+    preconditioners_at: Callable[[list[int], np.ndarray], Sequence[Preconditioner]],
     starts: np.ndarray,
-    scalings: np.ndarray,
     max_moves: np.ndarray,
     tolerance: float,
 ) -> np.ndarray:
-    """Minimise positive objectives, each until ten steps twice in a row gain under the share ``tolerance``.
+    """Minimise positive objectives, each until ten steps gain under the share ``tolerance``.
 
-    ``evaluate`` takes the numbers of the unfinished problems and a point for each, and returns for each a row of
-    the value and then the gradient. ``scalings`` are first guesses of the inverse curvatures, and
-    ``max_moves`` limits what one step may change in each coordinate.
+    Both functions take the numbers of the unfinished problems and a point for each. ``evaluate`` returns for each a
+    row of the value and then the gradient, and ``preconditioners_at`` a function that multiplies a vector by about
+    the inverse Hessian. ``max_moves`` limits what one step may change in each coordinate.
     """
-    searches = {problem: _search(*own, max_moves, tolerance) for problem, own in enumerate(zip(starts, scalings))}
+    preconditioners: dict[int, Preconditioner] = {}
+
+    def precondition(problem: int, vector: np.ndarray) -> np.ndarray:
+        return preconditioners[problem](vector)
+
+    searches = {k: _search(start, partial(precondition, k), max_moves, tolerance) for k, start in enumerate(starts)}
     points = np.stack([next(search) for search in searches.values()])
+    evaluations = next_measurement = 0
     while problems := list(searches):
+        if evaluations == next_measurement:
+            preconditioners.clear()
+            preconditioners.update(zip(problems, preconditioners_at(problems, points[problems])))
+            next_measurement += _FIRST_INTERVAL + evaluations // 5
+        evaluations += 1
         for problem, answer in zip(problems, evaluate(problems, points[problems])):
             try:
                 points[problem] = searches[problem].send(answer)

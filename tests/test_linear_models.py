@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from listingflow.features.terms import DESCRIPTION_TERMS
 from listingflow.features.text_scores import TEXT_MODELS
+from listingflow.models.least_squares import SharedRows
 from listingflow.models.linear import Huber, Lasso, LinearModel, Ridge
 from listingflow.models.stacking import out_of_fold
 from listingflow.operators.tfidf import Tfidf
@@ -114,7 +115,20 @@ def test_lasso_matches_coordinate_descent(spark, data_dir, problem):
     assert np.mean((small[0] == 0) == (exact == 0)) > 0.95
 
 
-def test_huber_beats_ridge_on_its_own_objective_and_has_settled(spark, data_dir, problem, tmp_path):
+@pytest.fixture
+def passes(monkeypatch):
+    """Gets an entry for every pass over shared rows."""
+    made = []
+
+    def counted(method):
+        return lambda *arguments: made.append(method.__name__) or method(*arguments)
+
+    for method in (SharedRows.total, SharedRows.totals_by_key):
+        monkeypatch.setattr(SharedRows, method.__name__, counted(method))
+    return made
+
+
+def test_huber_beats_ridge_on_its_own_objective_and_has_settled(spark, data_dir, problem, tmp_path, passes):
     x, y = problem
 
     def objective(weights, intercept, scale):
@@ -127,6 +141,8 @@ def test_huber_beats_ridge_on_its_own_objective_and_has_settled(spark, data_dir,
     model = fitted(result, x.columns)
     assert objective(*model, scale) < 0.55 * min(objective(*ridge, s) for s in np.geomspace(1e-3, 1, 200))
     assert objective(*model, scale) < 1.001 * min(objective(*model, s) for s in np.geomspace(1e-4, 1, 200))
+    # Without the curvature among terms, reaching this objective takes over three times as many passes.
+    assert objective(*model, scale) < 183.3 and len(passes) <= 136
     assert_reloads(spark, data_dir, tmp_path, x, *model)
 
 
