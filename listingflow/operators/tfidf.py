@@ -96,6 +96,16 @@ class Tfidf:
     def _terms(self) -> pa.Table:
         return self.vocabulary.toArrow().sort_by("column_no")
 
+    @cached_property
+    def _counters(self) -> dict[str, CountVectorizerModel]:
+        """Per field that has terms. They are kept, because handing a vocabulary to the JVM takes a call per term."""
+        terms = {field.name: self._terms.filter(pc.field("field") == field.name)["term"] for field in self.fields}
+        return {
+            name: CountVectorizerModel.from_vocabulary(own.to_pylist(), "_terms", "_counts")
+            for name, own in terms.items()
+            if len(own)
+        }
+
     @property
     def term_count(self) -> int:
         """The number of terms in all fields."""
@@ -120,7 +130,7 @@ class Tfidf:
         return docs.select(*carried, vector.alias(output, metadata=vector_metadata(self.width)))
 
     def _with_field_vector(self, docs: DataFrame, field: TextField, terms: pa.Table, output: str) -> DataFrame:
-        counter = CountVectorizerModel.from_vocabulary(terms["term"].to_pylist(), "_terms", "_counts")
+        counter = self._counters[field.name]
         counted = counter.transform(docs.withColumn("_terms", ngrams(field.name, field.shortest, field.longest)))
         counts = F.col("_counts")
         if self.sublinear:
