@@ -11,6 +11,7 @@ Hamming code on 31 bits with the 32nd free. That takes 33 copies, gives 2^28 anc
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
@@ -47,29 +48,46 @@ def _syndrome(half: Column) -> Column:
     return sum(F.bit_count(half.bitwiseAND(check)) % 2 * (1 << bit) for bit, check in enumerate(checks))
 
 
-def anchor_copies(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Copy each ``fingerprint`` to every ``anchor`` within reach of one of its halves, marking the two homes."""
-    moves = _moves_by_syndrome(_COVERING_RADIUS + max_distance // 2)
-    moves_table = F.from_json(F.lit(str(moves)), "array<array<long>>")
+def _reach(max_distance: int) -> int:
+    return _COVERING_RADIUS + max_distance // 2
+
+
+def _halves(fingerprints: DataFrame) -> DataFrame:
     both = F.array(F.pmod("fingerprint", F.lit(1 << _HALF_BITS)), F.shiftrightunsigned("fingerprint", _HALF_BITS))
-    halves = fingerprints.select("fingerprint", F.posexplode(both).alias("side", "half"))
+    return fingerprints.select("fingerprint", F.posexplode(both).alias("side", "half"))
+
+
+def _sent_to_anchors(halves: DataFrame, cargo: str, max_distance: int) -> DataFrame:
+    moves_table = F.from_json(F.lit(str(_moves_by_syndrome(_reach(max_distance)))), "array<array<long>>")
     moved = halves.select("*", F.posexplode(moves_table[_syndrome(F.col("half"))]).alias("nearness", "move"))
     anchor = 2 * F.col("half").bitwiseXOR(F.col("move")) + F.col("side")
-    return moved.select(anchor.alias("anchor"), "fingerprint", (F.col("nearness") == 0).alias("at_home"))
+    return moved.select(anchor.alias("anchor"), cargo, (F.col("nearness") == 0).alias("at_home"))
 
 
-def _tiled(copies: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal the comparisons of a crowded anchor out to a grid of tiles, each with a bounded number of rows.
+def anchor_copies(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Copy each ``fingerprint`` to every ``anchor`` within reach of one of its halves, marking the two homes."""
+    return _sent_to_anchors(_halves(fingerprints), "fingerprint", max_distance)
 
-    A row of the grid holds a slice of those at home, and a column holds a slice of all who came.
+
+def crowded_anchors(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """The ``rows`` and ``columns`` of tiles for every ``anchor`` that needs more than one.
+
+    Only the halves that many fingerprints share are copied for this count. An anchor reaches a fixed number of halves,
+    so all the rarer ones together bring it at most another ``tile_rows`` visitors.
     """
+    within_reach = sum(math.comb(_HALF_BITS, bits) for bits in range(_reach(max_distance) + 1))
+    common = _halves(fingerprints).groupBy("side", "half").count().where(F.col("count") > tile_rows // within_reach)
+    at_home = F.greatest(F.sum(F.when(F.col("at_home"), F.col("count"))), F.lit(1))
+    shape = F.ceil(at_home / tile_rows).alias("rows"), F.ceil(F.sum("count") / tile_rows).alias("columns")
+    return _sent_to_anchors(common, "count", max_distance).groupBy("anchor").agg(*shape).where(F.col("columns") > 1)
 
-    def slices(count: Column) -> Column:
-        return F.ceil(count / tile_rows)
 
-    shape = [slices(F.count_if("at_home")).alias("rows"), slices(F.count("*")).alias("columns")]
-    grids = copies.groupBy("anchor").agg(*shape)
-    sized = Lookup.of(grids.where(F.col("columns") > 1)).attach(copies, ["anchor"])
+def _tiled(copies: DataFrame, grids: DataFrame) -> DataFrame:
+    """Deal the comparisons of a crowded anchor out to a grid of tiles, each with a bounded number of rows.
+
+    A row of the grid holds a slice of those at home, and a column holds a slice of all who came.
+    """
+    sized = Lookup.of(grids).attach(copies, ["anchor"])
     rows, columns = F.col("rows"), F.col("columns")
     own_row, own_column = (F.pmod(F.xxhash64("fingerprint"), count) for count in (rows, columns))
 
@@ -81,7 +99,7 @@ def _tiled(copies: DataFrame, tile_rows: int) -> DataFrame:
     seats = (
         F.when(columns.isNull(), F.array(seat(F.lit(0), F.col("at_home"), True)))
         .when(F.col("at_home"), F.concat(as_visitor, as_host))
-        .when(rows > 0, as_visitor)
+        .otherwise(as_visitor)
     )
     return sized.select("anchor", "fingerprint", F.inline(seats))
 
@@ -124,6 +142,6 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3, tile_rows: in
         found = (links for tiles in _whole_tiles(batches) for links in _links_in_tiles(*tiles, max_distance))
         return spanning_forest(found)
 
-    tiles = _tiled(anchor_copies(fingerprints, max_distance), tile_rows)
+    tiles = _tiled(anchor_copies(fingerprints, max_distance), crowded_anchors(fingerprints, max_distance, tile_rows))
     gathered = tiles.repartition("anchor", "tile").sortWithinPartitions("anchor", "tile")
     return gathered.mapInArrow(compare, "node long, other long")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import repeat
 
 import numpy as np
@@ -15,12 +16,14 @@ from listingflow.llm.blocks import as_bytes, over_blocks, owners, ranges, split_
 from listingflow.llm.components import component_roots
 from listingflow.llm.documents import DOCUMENT, document_key, take_documents, texts_of
 from listingflow.operators.joins import Lookup
-from listingflow.runtime import materialize, materialize_columns
+from listingflow.runtime import core_count, materialize, materialize_columns
 
 HASH_SEED = 42
 
 _LOWER_CASE = bytes(range(256)).lower()
 _SHINGLES_AT_ONCE = 1 << 15
+# Spark would size these tasks by their input, of which they make dozens of copies.
+_FINGERPRINTS_PER_TASK = 250_000
 
 
 def _block_fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -73,7 +76,9 @@ def near_duplicate_groups(
     """
     own_print = fingerprint("text", shingle_words).alias("fingerprint")
     prints = materialize_columns(texts_of(documents).select(document_key().alias(DOCUMENT), own_print))
-    links = spanning_links(materialize(prints.select("fingerprint").distinct()), max_distance, tile_rows)
+    tasks = max(core_count(documents.sparkSession), math.ceil(prints.count() / _FINGERPRINTS_PER_TASK))
+    distinct = materialize(prints.select("fingerprint").distinct().repartition(tasks, "fingerprint"))
+    links = spanning_links(distinct, max_distance, tile_rows)
     rooted = component_roots(links).renamed("fingerprint", "root").attach(prints, ["fingerprint"])
     members = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from listingflow.llm import components
-from listingflow.llm.anchors import anchor_copies, spanning_links
+from listingflow.llm.anchors import anchor_copies, crowded_anchors, spanning_links
 from listingflow.llm.components import component_roots
 from listingflow.llm.documents import DOCUMENT, document_key, take_documents
 from listingflow.llm.jobs import near_duplicate_report
@@ -80,6 +80,16 @@ def test_a_crowd_yields_far_fewer_links_than_pairs(spark):
     assert set(smallest_reachable(values, links).values()) == {0} and len(links) < 10 * len(values)
 
 
+def test_a_rare_half_finds_its_link_at_an_anchor_that_a_common_one_crowds(spark):
+    crowd = [upper << 32 | 0b110 for upper in random.Random(5).sample(range(1 << 31), 1_200)]
+    loner = crowd[0] ^ (0b11 << 32 | 0b100)
+    prints = fingerprints(spark, [*crowd, loner])
+    grids = {row.anchor: (row.rows, row.columns) for row in crowded_anchors(prints, 3, 1_000).collect()}
+    assert grids[0] == (1, 2) and all(anchor % 2 == 0 for anchor in grids)
+    roots = smallest_reachable([*crowd, loner], spanning_links(prints, 3, 1_000).collect())
+    assert roots[loner] == roots[crowd[0]]
+
+
 def test_a_forest_in_bounded_memory_connects_the_same(monkeypatch):
     monkeypatch.setattr(components, "_LINKS_IN_MEMORY", 20)
     links = np.random.default_rng(0).integers(-150, 150, (200, 2))
