@@ -6,6 +6,7 @@ Each stage works on all that the one before it kept. All but the last return the
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from listingflow.llm.jobs import TRAINING_MIX, learn_languages, write_and_verify
 from listingflow.llm.language import keep_languages
 from listingflow.llm.mixing import mix_sources
 from listingflow.llm.simhash import drop_near_duplicates
-from listingflow.runtime import materialize_columns
+from listingflow.runtime import scratch_scope, through_stages
 from listingflow.session import build_session
 from listingflow.sources.tables import read_table
 
@@ -86,13 +87,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents and return the index of the token files in ``output_dir``.
 
     Every stage's result is written as Parquet to the shared folder and read again, so the loss of an executor
-    never reaches back past the current stage.
+    never reaches back past the current stage. It is removed as soon as the next stage's result is written.
     """
-    *cleaning, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in cleaning:
-        docs = materialize_columns(stage(spark, docs, sf_dir))
-    return materialize_columns(last(spark, docs, sf_dir, output_dir))
+    *cleaning, last = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return through_stages(read_table(spark, sf_dir, "documents"), [*cleaning, partial(last, folder=output_dir)])
 
 
 if __name__ == "__main__":
@@ -100,4 +98,6 @@ if __name__ == "__main__":
     parser.add_argument("data", help="the folder with the tables documents and benchmark")
     parser.add_argument("output", help="a new folder for the token files")
     options = parser.parse_args()
-    run(build_session(), options.data, options.output)
+    session = build_session()
+    with scratch_scope(session):
+        run(session, options.data, options.output)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from listingflow.llm import blocks
 from listingflow.llm.documents import DOCUMENT, document_key, texts_of, whole_text, without_documents
 from listingflow.llm.suffix_array import longest_matches, matching_ranges, sort_suffixes
-from listingflow.runtime import new_folder
+from listingflow.runtime import scratch_folder
 from listingflow.sources.files import matching_names, store_and_path
 from listingflow.sources.task_files import open_store
 
@@ -165,7 +165,7 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[Callable[[
     if size <= min(block_bytes, _BROADCAST_BYTES):
         shared = spark.sparkContext.broadcast(items.toArrow())
         return [lambda: shared.value]
-    folder = new_folder(spark, "benchmark")
+    folder = scratch_folder(spark, "benchmark")
     items.repartition(min(count, math.ceil(size / block_bytes))).write.parquet(folder)
     store, root = store_and_path(spark, folder)
 

@@ -26,7 +26,7 @@ from listingflow.llm import stream_vbyte
 from listingflow.llm.blocks import BlockFunction, as_bytes, bounds_of, from_bytes, lists_of, over_blocks, runs_within
 from listingflow.llm.documents import texts_of
 from listingflow.llm.tokenizing import Merger, TokenizerFile
-from listingflow.runtime import core_count, new_folder
+from listingflow.runtime import core_count, scratch_folder
 from listingflow.sources.files import read_json, require_empty, write_json
 
 FORMAT = "ranked-stream-vbyte-1"
@@ -55,7 +55,7 @@ def _tokenize(documents: DataFrame, file: TokenizerFile, end_id: int, id_type: n
 
     ids = over_blocks("text", "binary", start_task, _TEXT_BLOCK_BYTES)
     tokenized = texts_of(documents).select("doc_id", ids.alias("ids"))
-    path = new_folder(documents.sparkSession, "token-ids")
+    path = scratch_folder(documents.sparkSession, "token-ids")
     tokenized.write.parquet(path, compression="zstd")
     return documents.sparkSession.read.schema(tokenized.schema).parquet(path)
 

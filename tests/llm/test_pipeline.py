@@ -1,10 +1,12 @@
 """The stages, one at a time and in a row."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from listingflow.llm.token_files import read_token_files
-from listingflow.runtime import materialize_columns
+from listingflow.runtime import materialize_columns, shared_folder
 from tests.llm.corpora import HUGE_TEXT, as_tuples, odd_rows, prose, table
 
 LEAK = prose("benchmark item", 40)
@@ -43,6 +45,14 @@ def test_each_stage_drops_its_own_cases_and_run_chains_them(spark, folder, tmp_p
     )
 
 
+def test_a_run_leaves_only_its_index_in_the_shared_folder(spark, folder, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    index = corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert {part.as_uri() for part in set(shared.rglob("part-*")) - before} == set(index.inputFiles())
+    assert index.count() == read_token_files(spark, tmp_path).count() > 0
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     documents = table(spark, odd_rows())
