@@ -34,7 +34,8 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 2, min_length:
     smallest of those ids. A null or empty text is one empty line. Rows with the same id count once and are each
     returned. Rows without an id count for nothing and lose nothing.
 
-    Only hashes and positions are counted and joined, with common lines salted; each text is shuffled once.
+    Only hashes and positions are counted and joined, with common lines salted. The texts stay where they are read
+    while the dropped positions are few enough to broadcast, and are shuffled once beyond that.
     """
     texts = texts_of(documents).withColumn(DOCUMENT, document_key())
     lines = materialize_columns(_hashed_lines(texts, min_length))
@@ -52,7 +53,7 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 2, min_length:
         .groupBy(DOCUMENT)
         .agg(F.collect_set("position").alias("dropped"))
     )
-    marked = texts.join(losses.hint("shuffle_hash"), DOCUMENT, "left").select(
+    marked = Lookup.of(losses).attach(texts, [DOCUMENT], hot_keys_from=lines).select(
         "doc_id",
         F.split("text", "\n").alias("lines"),
         F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),
