@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.vectors import array_literal
 from listingflow.llm.decontamination import find_contamination
+from listingflow.llm.fixed_point import exact_deviation, on_grid
 from listingflow.llm.html_extraction import extract_main_text
 from listingflow.llm.language import LanguageModel, fit_language_model, identify_languages
 from listingflow.llm.line_dedup import drop_shared_lines
@@ -26,7 +27,7 @@ from listingflow.llm.token_counts import count_tokens
 from listingflow.llm.token_files import read_token_files, write_token_files
 from listingflow.llm.tokenizing import tokenizer_path
 from listingflow.llm.whitening import fit_whitening, is_finite_vector
-from listingflow.runtime import materialize, new_folder
+from listingflow.runtime import materialize, materialize_columns, new_folder
 from listingflow.sources.outputs import JobOutput
 from listingflow.sources.tables import read_table
 
@@ -162,30 +163,17 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_manifest(read_table(spark, data_dir, "documents"))
 
 
-def _exact_deviation(vectors: DataFrame, count: int) -> Column:
-    """Σ(count·x - the dimension's sum)² over the dimensions of ``x``, or null where that exceeds a long."""
-    by_dimension = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum(F.col("col").try_cast("long")))
-    sums = array_literal((total for _, total in sorted(by_dimension.collect())), "long")
-    distances = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x.try_cast("long"), F.lit(count)), s))
-    return F.aggregate(distances, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
-
-
 def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = WHITENED_COMPONENTS) -> DataFrame:
     """Whiten the embeddings in fixed-point form, with one row per vector and leading component.
 
     ``deviation`` is n² times a vector's squared distance from the mean, exactly, which ranks outliers.
     ``identity_error`` is measured on the result. Vectors that :func:`fit_whitening` leaves out have no rows.
     """
-
-    def on_grid(entry: Column) -> Column:
-        steps = entry.cast("double") * GRID_STEPS
-        return F.when(F.abs(steps) < 2.0**53, F.floor(steps)).otherwise(steps) + GRID_ORIGIN
-
     finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
-    vectors = finite.select("vec_id", F.transform("embedding", on_grid).alias("x"))
+    vectors = materialize_columns(finite.select("vec_id", on_grid("embedding", GRID_STEPS, GRID_ORIGIN).alias("x")))
     model = fit_whitening(vectors, components, "x")
     fitted = vectors.where(F.size("x") == len(model.mean))
-    deviation = _exact_deviation(fitted, model.count).alias("deviation")
+    deviation = exact_deviation(fitted, "x", model.count).alias("deviation")
     rows = materialize(fitted.select("vec_id", deviation, model.whitened("x").alias("components")))
     return rows.select("vec_id", "deviation", F.posexplode("components").alias("place", "whitened")).select(
         "vec_id",

@@ -31,9 +31,11 @@ _NEGLIGIBLE = 1e-12
 
 
 def is_finite_vector(vector: str) -> Column:
-    """Whether a vector is there and holds no null, NaN or infinity."""
-    is_finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return F.coalesce(is_finite, F.lit(False))
+    """Whether a vector has entries, and none of them is null, NaN or infinite."""
+    entries = F.col(vector).cast("array<double>")
+    # Unlike a lambda over the entries, these compile. A search that finds nothing is null if an entry is.
+    is_bounded = (F.array_min(entries) > -np.inf) & (F.array_max(entries) < np.inf)
+    return F.coalesce(is_bounded & ~F.array_contains(entries, np.nan), F.lit(False))
 
 
 def _usable(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,9 +6,10 @@ from functools import reduce
 import numpy as np
 import pytest
 
+from listingflow.llm.fixed_point import scaled_squared_distances
 from listingflow.llm.jobs import whitened_embeddings
 from listingflow.llm.spectrum import combined, empty_spectrum, rank_one_update, with_rows
-from listingflow.llm.whitening import Whitening, fit_whitening
+from listingflow.llm.whitening import Whitening, fit_whitening, is_finite_vector
 
 SCHEMA = "vec_id long, embedding array<float>, x string, n string, width string, count string"
 UNUSABLE = [None, [], [1.0], [None] * 24, [math.nan] * 24, [0.5] * 23 + [-math.inf]]
@@ -68,6 +69,21 @@ def test_the_job_equals_exact_arithmetic_with_a_hot_vector_and_odd_rows(spark, t
     assert 0 <= found["identity_error"].max() < 1e-11
 
 
+def test_one_bad_entry_anywhere_makes_a_vector_unusable(spark):
+    spoilt = [[*[0.5] * k, bad, *[0.5] * (2 - k)] for bad in (None, math.nan, math.inf, -math.inf) for k in range(3)]
+    usable = embeddings(spark, [*spoilt, None, [], [0.0, -2.0, 4.0]]).where(is_finite_vector("embedding"))
+    assert [row.embedding for row in usable.collect()] == [[0.0, -2.0, 4.0]]
+
+
+def test_deviations_are_exact_up_to_the_largest_long_and_null_beyond():
+    root = math.isqrt(2**63 - 1)
+    points = [[root + 7, 76_996], [root + 7, 76_997], [7 - root, 0], [2**32 + 7, 1], [2**62, 0], [10**40, 0], [7, 0]]
+    exact = [(first - 7) ** 2 + second**2 for first, second in points]
+    found = scaled_squared_distances(np.array(points, float), 1, np.array([7, 0]))
+    assert exact[0] < 2**63 <= exact[1]
+    assert found.to_pylist() == [total if total < 2**63 else None for total in exact]
+
+
 def test_partitions_do_not_matter_and_a_saved_whitening_gives_the_same(spark, tmp_path):
     vectors = [*stretched(200).tolist(), *UNUSABLE]
     one, many = (fit_whitening(embeddings(spark, vectors, partitions), 5) for partitions in (1, 20))
