@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingflow.operators.joins import Lookup
-from listingflow.runtime import spread
+from listingflow.runtime import materialize, spread
 
 DOCUMENT = "document"
 
@@ -42,12 +42,30 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def _filtered(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    key = unused_name(documents, DOCUMENT)
+    measured = Lookup.of(listed.select(F.col(DOCUMENT).alias(key)))
+    keys = measured.rows.hint("broadcast" if measured.is_small else "merge")
+    return documents.withColumn(key, document_key()).join(keys, key, how).drop(key)
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Drop every row of the documents in ``unwanted``. While those are few, no text is shuffled."""
-    key = unused_name(documents, DOCUMENT)
-    listed = Lookup.of(unwanted.select(F.col(DOCUMENT).alias(key)))
-    keys = listed.rows.hint("broadcast" if listed.is_small else "merge")
-    return documents.withColumn(key, document_key()).join(keys, key, "left_anti").drop(key)
+    return _filtered(documents, unwanted, "left_anti")
+
+
+def keep_once(documents: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
+    """Keep one row of each document that ``stays``, according to ``verdicts``, which has a row for each of its rows.
+
+    Only the exceptions are joined back: the documents that go and those with several rows. While those are few, the
+    other texts stay where they are read.
+    """
+    counted = verdicts.groupBy(DOCUMENT, stays).count()
+    exceptions = materialize(counted.where(~F.col(stays) | (F.col("count") > 1)))
+    single, repeated = without_documents(documents, exceptions), exceptions.where(stays).withColumn("copies", F.lit(1))
+    if repeated.isEmpty():
+        return single
+    return single.union(take_documents(_filtered(documents, repeated, "left_semi"), repeated))
 
 
 def take_documents(documents: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from listingflow.llm.anchors import spanning_links
 from listingflow.llm.blocks import as_bytes, over_blocks, owners, ranges, split_words
 from listingflow.llm.components import component_roots
-from listingflow.llm.documents import DOCUMENT, document_key, take_documents, texts_of
+from listingflow.llm.documents import DOCUMENT, document_key, keep_once, texts_of
 from listingflow.operators.joins import Lookup
 from listingflow.runtime import core_count, materialize, materialize_columns
 
@@ -97,5 +97,4 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep one row of the first document of each group of :func:`near_duplicate_groups`."""
-    firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first")
-    return take_documents(documents, firsts.select(DOCUMENT).distinct().withColumn("copies", F.lit(1)))
+    return keep_once(documents, near_duplicate_groups(documents, shingle_words, max_distance), "is_first")

@@ -116,7 +116,7 @@ def test_odd_rows_have_their_fingerprints_and_groups(spark, at_any_size):
     assert in_order((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups) == in_order(expected)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, at_any_size):
     long = prose("long", 3_000)
     rows = [(5, long), (5, long), (9, long + " ka"), (None, long), (None, prose(1)), (7, prose(2)), (7, prose(3))]
     documents = table(spark, [*rows, (12, None), (11, " ")])
@@ -134,6 +134,13 @@ def test_the_texts_are_shuffled_only_once(spark, configure):
     assert plan_of(take_documents(documents, wanted)).count("Exchange") == 2
 
 
+def test_a_few_copies_are_dropped_without_shuffling_any_text(spark):
+    documents = materialize_columns(table(spark, [(k, prose(k % 20)) for k in range(23)]))
+    kept = drop_near_duplicates(documents)
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
 
