@@ -17,6 +17,9 @@ from listingflow.operators.joins import Lookup
 
 POOLS = ("mean", "max")
 
+# About so many word vectors are gathered at a time, however long a text is.
+_WORDS_AT_ONCE = 1 << 13
+
 
 def pool_vectors(
     docs: DataFrame, tokens: str, vectors: DataFrame, pools: Sequence[str] = ("mean",), output: str = "pooled"
@@ -36,6 +39,20 @@ def pool_vectors(
     return pool(docs, tokens, table, pools).withColumnRenamed("_pooled", output)
 
 
+def _sums_and_maxima(matrix: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce the rows ``words`` of a matrix in runs of ``counts``. All runs of one length share a reduction."""
+    shape, starts = (len(counts), matrix.shape[1]), counts.cumsum() - counts
+    sums, maxima = np.zeros(shape), np.full(shape, -np.inf)
+    for length in np.unique(counts):
+        texts = np.flatnonzero(counts == length)
+        at_once = max(1, _WORDS_AT_ONCE // len(texts))
+        for first in range(0, length, at_once):
+            vectors = matrix[words[starts[texts] + np.arange(first, min(first + at_once, length))[:, None]]]
+            sums[texts] += vectors.sum(axis=0, dtype=np.float64)
+            maxima[texts] = np.maximum(maxima[texts], vectors.max(axis=0))
+    return sums, maxima
+
+
 def _pool_by_matrix(docs: DataFrame, tokens: str, table: Lookup, pools: Sequence[str]) -> DataFrame:
     known, vectors = table.rows.toArrow().columns
     width = len(vectors[0]) if len(vectors) else 0
@@ -47,12 +64,9 @@ def _pool_by_matrix(docs: DataFrame, tokens: str, table: Lookup, pools: Sequence
         found = pc.index_in(pc.list_flatten(texts), value_set=words)
         owners = pc.list_parent_indices(texts).filter(found.is_valid())
         counts = np.bincount(owners.to_numpy(), minlength=len(texts))
-        pooled = np.zeros((len(texts), len(pools), width))
-        for target, rows in zip(pooled, np.split(found.drop_null().to_numpy(), np.cumsum(counts))):
-            if len(rows):
-                block = matrix[rows]
-                target[:] = [block.mean(0, dtype=np.float64) if p == "mean" else block.max(0) for p in pools]
-        lists = to_lists(pooled.reshape(len(texts), len(pools) * width), missing=counts == 0)
+        sums, maxima = _sums_and_maxima(matrix, found.drop_null().to_numpy(), counts)
+        pooled = [sums / counts.clip(1)[:, None] if name == "mean" else maxima for name in pools]
+        lists = to_lists(np.hstack(pooled), missing=counts == 0)
         return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), lists], ["known_words", "_pooled"])
 
     return docs.withColumn(tokens, pool(tokens)).select("*", f"{tokens}.*").drop(tokens)
