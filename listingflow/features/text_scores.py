@@ -47,7 +47,7 @@ def stacked_text_scores(matrix: DataFrame, folds: int = STACKING_FOLDS, parts: F
     rows = matrix if parts.frozen else materialize_for_passes(matrix)
 
     def fold_models(name: str) -> list[Predictor]:
-        fit = partial(fit_folds, rows, TEXT_MODELS[name], folds)
+        fit = partial(fit_folds, rows, TEXT_MODELS[name], folds, parts.under(name).training)
         return parts.part(name, fit, save_linear_models, load_linear_models)
 
     models = dict(zip(TEXT_MODELS, map_concurrently(rows.sparkSession, fold_models, TEXT_MODELS)))

@@ -28,8 +28,9 @@ class FittedParts:
     training: str | None = None
 
     def under(self, name: str) -> FittedParts:
-        """The parts of one step, in a folder of their own."""
-        return replace(self, folder=self.folder and f"{self.folder}/{name}")
+        """The parts and the progress of one step, in folders of their own."""
+        folder, training = (path and f"{path}/{name}" for path in (self.folder, self.training))
+        return replace(self, folder=folder, training=training)
 
     def part[P](
         self,

@@ -8,10 +8,11 @@ partition multiplies its rows with the current directions, and Spark adds the pr
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.arrays import dot, to_matrix
+from listingflow.models.progress import Snapshots
 from listingflow.runtime import reduce_in_a_tree, shared_value
 
 log = logging.getLogger(__name__)
 
 _BYTES_SENT_WITH_A_TASK = 1 << 18
+_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class Block(NamedTuple):
@@ -48,6 +51,58 @@ class Block(NamedTuple):
         return np.stack([np.bincount(columns, self.values * own.repeat(self.lengths), width) for own in amounts])
 
 
+class Summary(NamedTuple):
+    """Per problem, the weighted sums of 1, the label and its square; and a checksum that ignores the rows' order."""
+
+    sizes: np.ndarray
+    label_sums: np.ndarray
+    label_squares: np.ndarray
+    checksum: str
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        numbers = (numbers ^ numbers >> 32) * _ODD_MULTIPLIER
+    return numbers ^ numbers >> 32
+
+
+def _hashed_with(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Single precision hides the rounding by which the sums behind a feature may differ between sessions."""
+    return _scrambled(hashes + values.astype(np.float32).view(np.uint32))
+
+
+def _summarise(block: Block) -> np.ndarray:
+    """Per problem, the three sums and then those of the quarters of each row's hash, which doubles add exactly."""
+    entries = _hashed_with(_scrambled(block.columns.astype(np.uint64)), block.values)
+    rows = _hashed_with(np.add.reduceat(entries, block.lengths.cumsum() - block.lengths), block.labels)
+    quarters = _hashed_with(rows, block.weights).view(np.uint16).reshape(len(block.weights), -1, 4)
+    return np.column_stack((block.weights @ np.vander(block.labels, 3, True), quarters.sum(axis=1)))
+
+
+class _Gradients(NamedTuple):
+    """Where conjugate gradients stand for every problem, after so many ``passes``."""
+
+    solutions: np.ndarray
+    residual: np.ndarray
+    direction: np.ndarray
+    scaling: np.ndarray
+    size: np.ndarray
+    goal: np.ndarray
+    passes: int
+
+    @property
+    def unfinished(self) -> np.ndarray:
+        return self.size > self.goal
+
+    def advanced(self, effect: np.ndarray) -> _Gradients:
+        """One step, given the Hessian times the direction."""
+        step = _ratio(self.unfinished * self.size, dot(self.direction, effect))[:, None]
+        solutions, residual = self.solutions + step * self.direction, self.residual - step * effect
+        size = dot(residual, self.scaling * residual)
+        direction = self.scaling * residual + _ratio(self.unfinished * size, self.size)[:, None] * self.direction
+        return _Gradients(solutions, residual, direction, self.scaling, size, self.goal, self.passes + 1)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns, values, labels, weights = batch.columns
@@ -95,51 +150,47 @@ class SharedRows:
         with shared_value(self._blocks.context, points) as shared:
             return self.total(lambda block: part(shared.value, block), points.nbytes)
 
-    def solve(
-        self,
-        alphas: np.ndarray | float,
-        max_passes: int,
-        tolerance: float,
-        start: np.ndarray | None = None,
-        weights_of: Callable[[Block], np.ndarray] = lambda block: block.weights,
-    ) -> np.ndarray:
+    @cached_property
+    def summary(self) -> Summary:
+        """One pass, the first time it is asked for."""
+        totals = self.total(_summarise)
+        return Summary(*totals[:, :3].T, hashlib.sha256(totals[:, 3:].tobytes()).hexdigest())
+
+    def _first_gradients(self, penalty: np.ndarray, tolerance: float) -> _Gradients:
+        width = self.shape[1]
+        start = np.outer(_ratio(self.summary.label_sums, self.summary.sizes), np.arange(width) == 0)
+
+        def slope_and_curvature(block: Block) -> np.ndarray:
+            misses = block.weights * (block.labels - block.outputs(start))
+            squared = block._replace(values=block.values**2)
+            return np.stack([block.column_sums(misses, width), squared.column_sums(block.weights, width)])
+
+        slope, curvature = self.total(slope_and_curvature, 2 * start.nbytes)
+        # Scaling by the bare diagonal would blow up rare terms, which mostly occur together; hence the damping.
+        scaling = 1 / (curvature + penalty + 30 * np.median(curvature[curvature > 0]))
+        size = dot(slope, scaling * slope)
+        return _Gradients(start, slope, scaling * slope, scaling, size, tolerance**2 * size, passes=2)
+
+    def solve(self, alphas: np.ndarray | float, max_passes: int, tolerance: float, snapshots: Snapshots) -> np.ndarray:
         """Minimise Σweight·error² + alpha·Σcoefficient² per problem; return the coefficients, intercept first.
 
-        A problem is done once its gradient has shrunk to the share ``tolerance`` of that at the ``start``,
-        which by default is the best constant model.
+        A problem is done once its gradient has shrunk to the share ``tolerance`` of that of the best constant model.
+        The passes of an earlier session count towards ``max_passes``.
         """
         problems, width = self.shape
         penalty = np.outer(np.broadcast_to(alphas, problems), np.arange(width) > 0)
-        if start is None:
-            label_sum, size = self.total(lambda b: np.stack([weights_of(b) @ b.labels, weights_of(b).sum(axis=1)]))
-            start = np.outer(_ratio(label_sum, size), np.arange(width) == 0)
-
-        def slope_and_curvature(block: Block) -> np.ndarray:
-            weights, squared = weights_of(block), block._replace(values=block.values**2)
-            misses = weights * (block.labels - block.outputs(start))
-            return np.stack([block.column_sums(misses, width), squared.column_sums(weights, width)])
 
         def effect_of(move: np.ndarray, block: Block) -> np.ndarray:
-            return block.column_sums(weights_of(block) * block.outputs(move), width)
-
-        slope, curvature = self.total(slope_and_curvature)
-        # Scaling by the bare diagonal would blow up rare terms, which mostly occur together; hence the damping.
-        scaling = 1 / (curvature + penalty + 30 * np.median(curvature[curvature > 0]))
-        solution, residual = start, slope - penalty * start
-        direction, size = scaling * residual, dot(residual, scaling * residual)
-        goal = tolerance**2 * size
-        for _ in range(max_passes - 2):
-            unfinished = size > goal
-            if not unfinished.any():
-                break
-            effect = penalty * direction + self.total_at(direction, effect_of)
-            step = _ratio(unfinished * size, dot(direction, effect))[:, None]
-            solution, residual = solution + step * direction, residual - step * effect
-            previous, size = size, dot(residual, scaling * residual)
-            direction = scaling * residual + _ratio(unfinished * size, previous)[:, None] * direction
-        if (size > goal).any():
-            log.warning("%d of %d fits stopped at the limit of %d passes", (size > goal).sum(), problems, max_passes)
-        return solution
+            return block.column_sums(block.weights * block.outputs(move), width)
+
+        state = _Gradients(**snapshots.restored) if snapshots.restored else self._first_gradients(penalty, tolerance)
+        while state.unfinished.any() and state.passes < max_passes:
+            state = state.advanced(penalty * state.direction + self.total_at(state.direction, effect_of))
+            if snapshots.is_due:
+                snapshots.store(state._asdict())
+        if stopped := state.unfinished.sum():
+            log.warning("%d of %d fits stopped at the limit of %d passes", stopped, problems, max_passes)
+        return state.solutions
 
 
 def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from listingflow.arrays import dot, to_lists, to_matrix
 from listingflow.functions.vectors import array_literal, vector_parts
 from listingflow.models.curvature import InverseHessian, group_features, inverse_hessians
 from listingflow.models.least_squares import Block, SharedRows
+from listingflow.models.progress import Progress, Record, Snapshots
 from listingflow.models.quasi_newton import Preconditioner, minimise_together
 
 log = logging.getLogger(__name__)
@@ -83,8 +84,16 @@ def linear_outputs(models: Sequence[LinearModel], vector: str = "features") -> C
     return predict(*vector_parts(vector))
 
 
-def _as_model(solution: np.ndarray, scale: float = 1.0) -> LinearModel:
-    return LinearModel(float(solution[0]), solution[1:], float(scale))
+def _models_of(record: Record) -> list[LinearModel]:
+    """From ``solutions``, whose rows begin with the intercept, and from ``scales`` if there are any."""
+    scales = record.get("scales", np.ones(len(record["solutions"])))
+    return [LinearModel(float(own[0]), own[1:], float(scale)) for own, scale in zip(record["solutions"], scales)]
+
+
+def linear_models_so_far(spark: SparkSession, folder: str) -> list[LinearModel]:
+    """The best models that a running, interrupted or finished fit has stored in ``folder``; none before the first."""
+    record = Progress(spark, folder).latest()
+    return _models_of(record) if record else []
 
 
 def _fit_with_mllib(regression: LinearRegression, rows: DataFrame) -> LinearModel:
@@ -97,17 +106,26 @@ def _fit_with_mllib(regression: LinearRegression, rows: DataFrame) -> LinearMode
 class SharedPassRegressor(ABC):
     """A regressor that can fit several subsets of the same rows in the passes that one fit takes."""
 
-    def fit(self, rows: DataFrame) -> LinearModel:
+    def fit(self, rows: DataFrame, folder: str | None = None) -> LinearModel:
         """Fit one model on all rows."""
-        return self.fit_each(rows, [F.lit(True)])[0]
+        return self.fit_each(rows, [F.lit(True)], folder)[0]
 
-    def fit_each(self, rows: DataFrame, subsets: Sequence[Column]) -> list[LinearModel]:
-        """Fit one model per condition, on the rows that meet it."""
+    def fit_each(self, rows: DataFrame, subsets: Sequence[Column], folder: str | None = None) -> list[LinearModel]:
+        """Fit one model per condition, on the rows that meet it.
+
+        The solver keeps its state in ``folder``. Given the same rows and settings again, in any partitioning, it goes
+        on from there to the result of an unbroken fit; a fit that had finished takes one pass.
+        """
         with SharedRows(rows, subsets) as shared:
-            return self._fit(shared)
+            snapshots = Snapshots(rows.sparkSession, folder, f"{self} on {shared.shape}, {shared.summary.checksum}")
+            if "is_finished" in snapshots.restored:
+                return _models_of(snapshots.restored)
+            fitted = self._fit(shared, snapshots)
+        snapshots.store(fitted | {"is_finished": True})
+        return _models_of(fitted)
 
     @abstractmethod
-    def _fit(self, shared: SharedRows) -> list[LinearModel]: ...
+    def _fit(self, shared: SharedRows, snapshots: Snapshots) -> Record: ...
 
 
 @dataclass(frozen=True)
@@ -118,8 +136,8 @@ class Ridge(SharedPassRegressor):
     tolerance: float = 1e-4
     max_passes: int = 1_000
 
-    def _fit(self, shared: SharedRows) -> list[LinearModel]:
-        return list(map(_as_model, shared.solve(np.asarray(self.alpha), self.max_passes, self.tolerance)))
+    def _fit(self, shared: SharedRows, snapshots: Snapshots) -> Record:
+        return {"solutions": shared.solve(np.asarray(self.alpha), self.max_passes, self.tolerance, snapshots)}
 
 
 @dataclass(frozen=True)
@@ -130,9 +148,9 @@ class WeakRidge(SharedPassRegressor):
     tolerance: float = 1e-2
     max_passes: int = 100
 
-    def _fit(self, shared: SharedRows) -> list[LinearModel]:
-        sizes = shared.total(lambda block: block.weights.sum(axis=1))
-        return list(map(_as_model, shared.solve(self.alpha * sizes, self.max_passes - 1, self.tolerance)))
+    def _fit(self, shared: SharedRows, snapshots: Snapshots) -> Record:
+        alphas = self.alpha * shared.summary.sizes
+        return {"solutions": shared.solve(alphas, self.max_passes, self.tolerance, snapshots)}
 
 
 @dataclass(frozen=True)
@@ -149,10 +167,10 @@ class Huber(SharedPassRegressor):
     alpha: float = 1e-4
     tolerance: float = 4e-3
 
-    def _fit(self, shared: SharedRows) -> list[LinearModel]:
+    def _fit(self, shared: SharedRows, snapshots: Snapshots) -> Record:
         """A point is the intercept, the weights and the logarithm of the scale."""
         problems, width = shared.shape
-        counts, sums, squares = shared.total(lambda block: block.weights @ np.vander(block.labels, 3, True)).T
+        counts, sums, squares, _ = shared.summary
         sizes = np.maximum(counts, 1)
         deviations = np.sqrt(np.maximum(squares / sizes - (sums / sizes) ** 2, _SMALLEST_SCALE**2))
         starts = np.column_stack((sums / sizes, np.zeros((problems, width - 1)), np.log(deviations)))
@@ -171,8 +189,13 @@ class Huber(SharedPassRegressor):
 
         # A scale that has jumped far too low hardly moves the objective any more, and would never come back.
         max_moves = np.append(np.full(width, np.inf), 0.5)
-        best = minimise_together(evaluate, preconditioners_at, starts, max_moves, self.tolerance)[:, :-1]
-        return list(map(_as_model, best, _best_scales(self.threshold, *shared.total_at(best, _error_histograms))))
+        best = minimise_together(evaluate, preconditioners_at, starts, max_moves, self.tolerance, snapshots, _unpacked)
+        scales = _best_scales(self.threshold, *shared.total_at(best[:, :-1], _error_histograms))
+        return {"solutions": best[:, :-1], "scales": scales}
+
+
+def _unpacked(points: np.ndarray) -> Record:
+    return {"solutions": points[:, :-1], "scales": np.exp(points[:, -1]) + _SMALLEST_SCALE}
 
 
 def _huber_step(hessian: InverseHessian, scale_step: float, slope: np.ndarray) -> np.ndarray:

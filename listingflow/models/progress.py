@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import logging
+import time
 import uuid
 from collections.abc import Iterator, Mapping
 
@@ -12,8 +14,13 @@ from pyspark.sql import SparkSession
 
 from listingflow.sources.files import OwnFiles, matching_names, move, read_bytes, write_bytes
 
+log = logging.getLogger(__name__)
+
 type Record = dict[str, np.ndarray]
 
+SNAPSHOT_SETTING = "spark.listingflow.snapshotSeconds"
+DEFAULT_SNAPSHOT_SECONDS = 60
+
 
 def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, ArrayLike]) -> None:
     """Store named arrays as one file in NumPy's format."""
@@ -66,6 +73,32 @@ class Progress:
             self._own.discard(f"{self._folder}/{self._names.pop(-2)}")
 
 
+class Snapshots:
+    """The whole state of one solver, which it stores about every ``spark.listingflow.snapshotSeconds``.
+
+    ``problem`` describes the settings and the rows. ``restored`` is what an earlier session stored for the same
+    problem, or else empty: the state of any other problem is passed over. Without a ``folder``, nothing is ever due.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None, problem: str):
+        self._progress, self._problem, self._stored_at = Progress(spark, folder), problem, time.monotonic()
+        self._seconds = float(spark.conf.get(SNAPSHOT_SETTING, str(DEFAULT_SNAPSHOT_SECONDS))) if folder else np.inf
+        self.restored = self._progress.latest() or {}
+        if self.restored and self.restored.pop("problem", None) != problem:
+            log.warning("%s holds the state of other rows or settings, so this fit starts anew", folder)
+            self.restored = {}
+
+    @property
+    def is_due(self) -> bool:
+        """Whether enough work has been done since the last snapshot to be worth another."""
+        return time.monotonic() - self._stored_at >= self._seconds
+
+    def store(self, state: Mapping[str, ArrayLike]) -> None:
+        """Replace the stored state."""
+        self._progress.supersede({**state, "problem": self._problem})
+        self._stored_at = time.monotonic()
+
+
 def prefixed(prefix: str, arrays: Mapping[str, ArrayLike]) -> dict[str, ArrayLike]:
     """Name arrays as one part of a record."""
     return {f"{prefix}.{name}": array for name, array in arrays.items()}

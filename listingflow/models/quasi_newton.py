@@ -1,18 +1,20 @@
 """Limited-memory BFGS (Liu and Nocedal, 1989) for several problems whose evaluations share Spark passes.
 
 Each step starts from a Newton step under a measured, approximate Hessian, and the remembered steps correct what that
-approximation misses. The Hessian is measured anew at growing intervals, as it changes less and less.
+approximation misses. The Hessian is measured anew at growing intervals, as it changes less and less. Snapshots
+are taken just before a measurement, so they need not hold the Hessian.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Generator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from listingflow.arrays import dot
+from listingflow.models.progress import Record, Snapshots, part_of, prefixed
 
 type Preconditioner = Callable[[np.ndarray], np.ndarray]
 
@@ -24,36 +26,63 @@ _ROUNDING = 1e-12
 _FIRST_INTERVAL = 20
 
 
-def _search(
-    point: np.ndarray, precondition: Preconditioner, max_moves: np.ndarray, tolerance: float
-) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
-    """Yield the points to evaluate, receive each one's value followed by its gradient, and return the best."""
-    answer = yield point
-    values, slope, memory = deque([answer[0]], _MEMORY + 1), answer[1:], deque(maxlen=_MEMORY)
-    while len(values) <= _MEMORY or values[0] - values[-1] > tolerance * values[-1]:
-        direction, shares = -slope, []
+@dataclass
+class _Search:
+    """One problem: its best ``point`` and the ``slope`` there, its last values and steps, and the line it tries."""
+
+    point: np.ndarray
+    slope: np.ndarray
+    direction: np.ndarray
+    step: float = 0.0
+    is_done: bool = False
+    values: list[float] = field(default_factory=list)
+    moves: list[np.ndarray] = field(default_factory=list)
+    changes: list[np.ndarray] = field(default_factory=list)
+    curvatures: list[float] = field(default_factory=list)
+
+    @classmethod
+    def starting_at(cls, point: np.ndarray) -> _Search:
+        return cls(point, np.zeros_like(point), np.zeros_like(point))
+
+    @classmethod
+    def restored(cls, record: Record) -> _Search:
+        lists = {name: list(record[name]) for name in ("values", "moves", "changes", "curvatures")}
+        return cls(**record | lists | {"step": float(record["step"]), "is_done": bool(record["is_done"])})
+
+    @property
+    def trial(self) -> np.ndarray:
+        """The point to evaluate next."""
+        return self.point + self.step * self.direction
+
+    def accept(self, value: float, slope: np.ndarray) -> bool:
+        """Move to the trial point if its value is low enough, and otherwise halve the step."""
+        if self.values and not value < self.values[-1] + 1e-4 * self.step * dot(self.slope, self.direction):
+            self.step /= 2
+            self.is_done = self.step < _SMALLEST_STEP
+            return False
+        move, change = self.step * self.direction, slope - self.slope
+        if (curvature := dot(move, change)) > 0:
+            self.moves, self.changes = [*self.moves, move][-_MEMORY:], [*self.changes, change][-_MEMORY:]
+            self.curvatures = [*self.curvatures, curvature][-_MEMORY:]
+        self.point, self.slope, self.values = self.point + move, slope, [*self.values[-_MEMORY:], value]
+        return True
+
+    def aim(self, precondition: Preconditioner, max_moves: np.ndarray, tolerance: float) -> None:
+        """Choose the next line, unless there is too little left to gain."""
+        if len(self.values) > _MEMORY and not self.values[0] - self.values[-1] > tolerance * self.values[-1]:
+            self.is_done = True
+            return
+        direction, shares, memory = -self.slope, [], list(zip(self.moves, self.changes, self.curvatures))
         for move, change, curvature in reversed(memory):
             shares.append(dot(move, direction) / curvature)
             direction -= shares[-1] * change
         direction = precondition(direction)
         if memory:
-            _, change, curvature = memory[-1]
-            direction *= curvature / dot(change, precondition(change))
+            direction *= self.curvatures[-1] / dot(self.changes[-1], precondition(self.changes[-1]))
         for move, change, curvature in memory:
             direction += (shares.pop() - dot(change, direction) / curvature) * move
-        if not (descent := -dot(slope, direction)) > _ROUNDING * values[-1]:
-            break
-
-        step = 1 / max(1, (np.abs(direction) / max_moves).max())
-        while not (answer := (yield point + step * direction))[0] < values[-1] - 1e-4 * step * descent:
-            if (step := step / 2) < _SMALLEST_STEP:
-                return point
-        move, change = step * direction, answer[1:] - slope
-        if (curvature := dot(move, change)) > 0:
-            memory.append((move, change, curvature))
-        point, slope = point + move, answer[1:]
-        values.append(answer[0])
-    return point
+        self.is_done = not -dot(self.slope, direction) > _ROUNDING * self.values[-1]
+        self.direction, self.step = direction, 1 / max(1, (np.abs(direction) / max_moves).max())
 
 
 def minimise_together(
@@ -62,31 +91,39 @@ def minimise_together(
     starts: np.ndarray,
     max_moves: np.ndarray,
     tolerance: float,
+    snapshots: Snapshots,
+    for_readers: Callable[[np.ndarray], dict[str, ArrayLike]],
 ) -> np.ndarray:
     """Minimise positive objectives, each until ten steps gain under the share ``tolerance``.
 
-    Both functions take the numbers of the unfinished problems and a point for each. ``evaluate`` returns for each a
-    row of the value and then the gradient, and ``preconditioners_at`` a function that multiplies a vector by about
-    the inverse Hessian. ``max_moves`` limits what one step may change in each coordinate.
+    The first two functions take the numbers of the unfinished problems and a point for each. ``evaluate`` returns for
+    each a row of the value and then the gradient, and ``preconditioners_at`` a function that multiplies a vector by
+    about the inverse Hessian. ``max_moves`` limits what one step may change in each coordinate. A snapshot also holds
+    what ``for_readers`` makes of the best points so far.
     """
-    preconditioners: dict[int, Preconditioner] = {}
+    searches, evaluations = list(map(_Search.starting_at, starts)), 0
+    if snapshots.restored:
+        searches = [_Search.restored(part_of(snapshots.restored, str(k))) for k in range(len(starts))]
+        evaluations = int(snapshots.restored["evaluations"])
 
-    def precondition(problem: int, vector: np.ndarray) -> np.ndarray:
-        return preconditioners[problem](vector)
+    def best_points() -> np.ndarray:
+        return np.stack([search.point for search in searches])
 
-    searches = {k: _search(start, partial(precondition, k), max_moves, tolerance) for k, start in enumerate(starts)}
-    points = np.stack([next(search) for search in searches.values()])
-    evaluations = next_measurement = 0
-    while problems := list(searches):
+    preconditioners: dict[int, Preconditioner] = {}
+    next_measurement = evaluations
+    while problems := [k for k, search in enumerate(searches) if not search.is_done]:
+        trials = np.stack([searches[k].trial for k in problems])
         if evaluations == next_measurement:
+            if snapshots.is_due:
+                state = for_readers(best_points()) | {"evaluations": evaluations}
+                for k, search in enumerate(searches):
+                    state |= prefixed(str(k), vars(search))
+                snapshots.store(state)
             preconditioners.clear()
-            preconditioners.update(zip(problems, preconditioners_at(problems, points[problems])))
+            preconditioners.update(zip(problems, preconditioners_at(problems, trials)))
             next_measurement += _FIRST_INTERVAL + evaluations // 5
         evaluations += 1
-        for problem, answer in zip(problems, evaluate(problems, points[problems])):
-            try:
-                points[problem] = searches[problem].send(answer)
-            except StopIteration as finished:
-                points[problem] = finished.value
-                del searches[problem]
-    return points
+        for k, answer in zip(problems, evaluate(problems, trials)):
+            if searches[k].accept(answer[0], answer[1:]):
+                searches[k].aim(preconditioners[k], max_moves, tolerance)
+    return best_points()

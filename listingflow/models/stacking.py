@@ -45,11 +45,14 @@ def with_predictions(rows: DataFrame, models: Sequence[Predictor], name: str) ->
     return rows.withColumn(name, F.array(*columns)).drop(*columns)
 
 
-def fit_folds(rows: DataFrame, regressor: Regressor, folds: int) -> list[Predictor]:
-    """Fit model k on the labelled rows outside fold k: in shared passes if the regressor can, else side by side."""
+def fit_folds(rows: DataFrame, regressor: Regressor, folds: int, folder: str | None = None) -> list[Predictor]:
+    """Fit model k on the labelled rows outside fold k: in shared passes if the regressor can, else side by side.
+
+    Shared passes keep their progress in ``folder``, and go on from there after an interruption.
+    """
     labelled, outside = rows.where(F.isnotnull(FOLD)), [F.col(FOLD) != k for k in range(folds)]
     if isinstance(regressor, SharedPassRegressor):
-        return regressor.fit_each(labelled, outside)
+        return regressor.fit_each(labelled, outside, folder)
     return map_concurrently(rows.sparkSession, lambda subset: regressor.fit(labelled.where(subset)), outside)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 # Spark's readers pass over names that begin with an underscore.
 EARLIER_VERSIONS = "_earlier"
+# Bytes pass to and from the JVM as text, so whole files would take several times their size there.
+_BYTES_AT_ONCE = 4 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -105,10 +107,11 @@ def make_way(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write one small file whole."""
+    """Write one file that fits in memory."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(content)
+        for start in range(0, len(content), _BYTES_AT_ONCE):
+            stream.write(content[start : start + _BYTES_AT_ONCE])
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
@@ -117,10 +120,10 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """Read one small file whole."""
+    """Read one file that fits in memory."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: stream.readNBytes(_BYTES_AT_ONCE), b""))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
