@@ -24,7 +24,10 @@ _BLOCKS = set(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody "
     "td tfoot th thead tr ul".split()
 )
+_HEADINGS = "h1 h2 h3 h4 h5 h6".split()
 _ENDS_SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDS_SIBLINGS |= dict.fromkeys(_HEADINGS, " ".join(_HEADINGS))
+_NEVER_NESTED = {"a", "button", "select"}
 
 # The elements, roles and words of a class or id that stand for the furniture of a site.
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer label menu nav object select svg template video".split())
@@ -39,7 +42,8 @@ _FURNITURE_WORDS = set(
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:(?<=--)>|\Z)|(?:[!?]|/(?![a-z]))[^>]*+>?|({'|'.join(_RAW_TEXT)})(?=[\s/>]).*?(?:</\1\b[^>]*+>?|\Z)"
+    rf"<(?:!--.*?(?:(?<=--)>|\Z)|(?:[!?]|/(?![a-z]))[^>]*+>?"
+    rf"|({'|'.join(_RAW_TEXT)})(?=[\s/>])(?:[^>]*+(?<=/)>|.*?(?:</\1\b[^>]*+>?|\Z))"
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
@@ -53,7 +57,10 @@ _MIN_ARTICLE_SHARE = 0.25
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits. ``suspect`` numbers the innermost one that looks like furniture."""
+    """An open element, with what it inherits.
+
+    ``suspect`` numbers the innermost one that looks like furniture, and ``region`` the one that opened its ``scope``.
+    """
 
     name: str = ""
     block_depth: int = 0
@@ -62,6 +69,7 @@ class _Element(NamedTuple):
     scope: int = _ANYWHERE
     in_link: bool = False
     in_headline: bool = False
+    region: int = 0
 
 
 class _Piece(NamedTuple):
@@ -76,7 +84,8 @@ def _declared(name: str, attributes: str, scope: int) -> tuple[str, bool, bool,
     """A start tag's token, whether it is furniture for certain or only by its looks, and the scope inside it."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     role, classes = values.get("role", "").lower(), values.get("class", "").split()
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+    style = values.get("style", "").replace(" ", "").lower()
+    is_hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
     words = {name} & {"form", "header"}
     for label in (*classes, values.get("id", "")):
         parts = {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", label)}
@@ -99,7 +108,8 @@ class PageReader:
     def tokens(self, html: str) -> tuple[str, bool]:
         """The tokens with a space between them, and whether the page declares them to be its main content."""
         self._open, self._open_names, self._pieces = [_Element()], Counter(), []
-        self._outer_suspects, self._cleared, position = [0], {0}, 0
+        self._outer_suspects, self._cleared, self._has_headline = [0], {0}, [False]
+        html, position = html.removeprefix("\N{BYTE ORDER MARK}"), 0
         for match in _MARKUP.finditer(html):
             self._text(html[position : match.start()])
             position, (_, is_end, name, attributes) = match.end(), match.groups()
@@ -123,6 +133,8 @@ class PageReader:
         return name
 
     def _end(self, name: str) -> None:
+        if name in _HEADINGS and (block := self._open[self._open[-1].block_depth].name) in _HEADINGS:
+            name = block
         if not self._open_names[name]:
             self._text(" " if name in _BLOCKS else "")
         while self._open_names[name] and (name in _BLOCKS or name in _FURNITURE_TAGS or self._is_in_inline()):
@@ -138,6 +150,8 @@ class PageReader:
             ended = ("p", *_ENDS_SIBLINGS.get(name, "").split())
             while self._open[self._open[-1].block_depth].name in ended:
                 self._close()
+        elif name in _NEVER_NESTED and self._open_names[name]:
+            self._end(name)
         parent = self._open[-1]
         block_depth = len(self._open) if is_block else parent.block_depth
         if parent.is_furniture:
@@ -146,18 +160,28 @@ class PageReader:
             token, is_furniture, is_suspect, scope = self._declared(name, attributes, parent.scope)
             if is_block:
                 self._pieces.append(_Piece(token, True, parent))
-            if scope == _MAIN > parent.scope or name == "h1" and (scope or self._open_names["form"]):
+            region = self._new_region() if scope > parent.scope else parent.region
+            if scope == _MAIN > parent.scope or name == "h1" and self._takes_headline(region):
                 self._clear(parent.suspect)
             if is_suspect:
                 self._outer_suspects.append(parent.suspect)
             suspect = len(self._outer_suspects) - 1 if is_suspect else parent.suspect
             in_link = parent.in_link or name == "a" and "href" in attributes.lower()
             in_headline = parent.in_headline or name == "h1"
-            element = _Element(name, block_depth, is_furniture, suspect, scope, in_link, in_headline)
+            element = _Element(name, block_depth, is_furniture, suspect, scope, in_link, in_headline, region)
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             self._open.append(element)
             self._open_names[name] += 1
 
+    def _new_region(self) -> int:
+        self._has_headline.append(False)
+        return len(self._has_headline) - 1
+
+    def _takes_headline(self, region: int) -> bool:
+        """Whether a top heading marks the main content: the first in a declared region, or else one inside a form."""
+        is_first, self._has_headline[region] = not self._has_headline[region], True
+        return is_first if region else self._open_names["form"] > 0
+
     def _clear(self, suspect: int) -> None:
         """Whatever surrounds the main content is layout, however it is named."""
         while suspect not in self._cleared:

@@ -46,6 +46,14 @@ def undeclared_page(site, *paragraphs, day=1):
         ("<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul><p>see <a href=/c>it</a> here", "see it here"),
         ("<table><tr><td class=menu>m<td>k<tr><td>l</table></div></b>", "k l"),
         ("<p>the story is told out here</p><article>tease</article>", "the story is told out here tease"),
+        ("<script src='a.js'/><svg><title/><style /></svg><iframe src=/x/></iframe><p>k", "k"),
+        ("<script>a = '<br/>'; b</script>k", "k"),
+        ("<a href=/>Home<a href=/b>News</a><p>the story</p>", "the story"),
+        ("<button>a<button>b</button><p>k<i style='visibility: hidden'>h</i>", "k"),
+        ("<h2 class=widget>w<h1>T</h1><h3 class=widget>w</h4><p>k", "T k"),
+        ("\ufeff<!doctype html><p>k", "k"),
+        ("<article><h1>T</h1>k<section class=comments><h1>Replies</h1><article><h1>c</h1></section>l", "T k l"),
+        ("<main><h1>Blog</h1><div class=sidebar-right><article><h1>T</h1>k</article></div></main>", "T k"),
         ("&#" + "9" * 5_000 + "; &#" + "0" * 5_000 + "65;", "� A"),
         ("<div>" * 20_000 + "k" + "</i>" * 20_000 + "<a b='" * 20_000, "k"),
     ],
