@@ -19,19 +19,26 @@ type BlockFunction = Callable[[pa.Array], pa.Array]
 
 
 def over_blocks(
-    values: Column | str, result_type: str, start_task: Callable[[], BlockFunction], block_bytes: int = BLOCK_BYTES
+    values: Column | str,
+    result_type: str,
+    start_task: Callable[[], BlockFunction],
+    block_bytes: int = BLOCK_BYTES,
+    has_copies: bool = False,
 ) -> Column:
     """Compute one result for each string or byte string of a column without nulls, a block at a time.
 
     ``start_task`` runs once in every task that has rows and returns the function for its blocks. A block holds
-    at most ``block_bytes``, or else a single value, which bounds the working memory.
+    at most ``block_bytes``, or else a single value, which bounds the working memory. With ``has_copies``, the equal
+    values of a batch are computed once.
     """
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or start_task()
-            yield pa.concat_arrays([function(batch[run]) for run in runs_within(as_bytes(batch)[1], block_bytes)])
+            places, own = number_values(batch) if has_copies else (None, batch)
+            results = pa.concat_arrays([function(own[run]) for run in runs_within(as_bytes(own)[1], block_bytes)])
+            yield results if len(own) == len(batch) else results.take(places)
 
     # The results are repeatable. The flag keeps Spark from copying the call into filters, where it would run twice.
     return F.arrow_udf(evaluate, result_type).asNondeterministic()(values)

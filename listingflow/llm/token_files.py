@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from listingflow.llm import stream_vbyte
 from listingflow.llm.blocks import BlockFunction, as_bytes, bounds_of, from_bytes, lists_of, over_blocks, runs_within
 from listingflow.llm.documents import texts_of
 from listingflow.llm.tokenizing import Merger, TokenizerFile
-from listingflow.runtime import core_count, scratch_folder
+from listingflow.runtime import core_count, scratch_folder, shared_value
 from listingflow.sources.files import read_json, require_empty, write_json
 
 FORMAT = "ranked-stream-vbyte-1"
@@ -36,28 +37,28 @@ _TEXT_BLOCK_BYTES = 4 << 20
 _BLOCK_TOKENS = 1 << 17
 
 
+def _encode(merger: Merger, end_id: int, id_type: np.dtype, texts: pa.Array) -> pa.Array:
+    pre_tokens, pre_token_bounds = merger.tokenizer.split(texts)
+    table, rows = merger.merge(pre_tokens)
+    merged = table.take(rows)
+    bounds = merged.offsets.to_numpy()[pre_token_bounds]
+    ids = np.insert(merged.values.to_numpy().astype(id_type), bounds[1:], end_id)
+    return from_bytes(ids, (bounds + np.arange(len(bounds))) * id_type.itemsize, pa.binary())
+
+
 def _tokenize(documents: DataFrame, file: TokenizerFile, end_id: int, id_type: np.dtype) -> DataFrame:
     """Store ``doc_id`` and fixed-width ``ids`` in the shared folder, so that texts are tokenized only once."""
+    spark = documents.sparkSession
+    path = scratch_folder(spark, "token-ids")
+    with shared_value(spark.sparkContext, file) as shared:
+
+        def start_task() -> BlockFunction:
+            return partial(_encode, shared.value.merger, end_id, id_type)
 
-    def start_task() -> BlockFunction:
-        tokenizer = file.load()
-        merger = Merger(tokenizer)
-
-        def encode(texts: pa.Array) -> pa.Array:
-            pre_tokens, pre_token_bounds = tokenizer.split(texts)
-            table, rows = merger.merge(pre_tokens)
-            merged = table.take(rows)
-            bounds = merged.offsets.to_numpy()[pre_token_bounds]
-            ids = np.insert(merged.values.to_numpy().astype(id_type), bounds[1:], end_id)
-            return from_bytes(ids, (bounds + np.arange(len(bounds))) * id_type.itemsize, pa.binary())
-
-        return encode
-
-    ids = over_blocks("text", "binary", start_task, _TEXT_BLOCK_BYTES)
-    tokenized = texts_of(documents).select("doc_id", ids.alias("ids"))
-    path = scratch_folder(documents.sparkSession, "token-ids")
-    tokenized.write.parquet(path, compression="zstd")
-    return documents.sparkSession.read.schema(tokenized.schema).parquet(path)
+        ids = over_blocks("text", "binary", start_task, _TEXT_BLOCK_BYTES, has_copies=True)
+        tokenized = texts_of(documents).select("doc_id", ids.alias("ids"))
+        tokenized.write.parquet(path, compression="zstd")
+    return spark.read.schema(tokenized.schema).parquet(path)
 
 
 def _id_counts(tokenized: DataFrame, id_count: int, id_type: np.dtype) -> np.ndarray:

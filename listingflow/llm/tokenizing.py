@@ -11,6 +11,7 @@ import json
 import os
 import string
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -36,6 +37,8 @@ _PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ϡЀ-ҁ]+$"
 _DIVIDER = b"\xff"
 _PRE_TOKENS_PER_CALL = 8_000
 _WORDS_PER_CALL = 64
+# A full memory of merged pre-tokens shrinks to this share of its limit.
+_KEPT_SHARE = 0.75
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -212,15 +215,21 @@ class TokenizerFile:
         """Start the tokenizer."""
         return _KINDS[self.suffix](self.content, self.can_split)
 
+    @cached_property
+    def merger(self) -> Merger:
+        """One merger for this object's lifetime. That of a broadcast file serves all of a worker's tasks in a stage."""
+        return Merger(self.load())
+
 
 class Merger:
-    """Has the library merge each distinct pre-token once, and remembers the answers up to ``memory_bytes``."""
+    """Has the library merge each distinct pre-token once, and remembers the latest used up to ``memory_bytes``."""
 
     def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 24 << 20):
-        self._tokenizer = tokenizer
+        self.tokenizer = tokenizer
         self._memory_bytes = memory_bytes
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._idle_calls = np.zeros(0, np.int32)
 
     def merge(self, pre_tokens: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Return the ids of the distinct pre-tokens, and for each pre-token its place among those."""
@@ -232,7 +241,17 @@ class Merger:
         rows[rows < 0] = len(self._known) + np.arange(len(new))
 
         calls = (new.slice(start, _PRE_TOKENS_PER_CALL) for start in range(0, len(new), _PRE_TOKENS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *map(self._tokenizer.encode, calls)])
-        if self._known.nbytes + new.nbytes + ids.nbytes <= self._memory_bytes:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        ids = pa.concat_arrays([self._known_ids, *map(self.tokenizer.encode, calls)])
+        self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        self._idle_calls = np.pad(self._idle_calls + 1, (0, len(new)))
+        self._idle_calls[rows] = 0
+        if self._known.nbytes + ids.nbytes > self._memory_bytes:
+            self._forget_idlest()
         return ids.take(rows), places
+
+    def _forget_idlest(self) -> None:
+        sizes = 8 + pc.binary_length(self._known).to_numpy() + 4 * self._known_ids.value_lengths().to_numpy()
+        order = self._idle_calls.argsort(kind="stable")
+        kept = np.sort(order[sizes[order].cumsum() <= _KEPT_SHARE * self._memory_bytes])
+        self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+        self._idle_calls = self._idle_calls[kept]

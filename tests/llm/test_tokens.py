@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from listingflow.llm import stream_vbyte
-from listingflow.llm.blocks import bounds_of
+from listingflow.llm.blocks import bounds_of, over_blocks
 from listingflow.llm.jobs import COUNTING_TOKENIZER, ENCODING_TOKENIZER, token_count_report, token_file_index
 from listingflow.llm.token_counts import count_tokens, whole_tokens
 from listingflow.llm.token_files import read_token_files, write_token_files
@@ -126,3 +126,23 @@ def test_the_file_index(spark, tiny_dir):
     assert as_tuples(
         token_file_index(spark, tiny_dir), "doc_id", "start", "n_tokens", "ids_crc32"
     ) == in_order(expected)
+
+
+def test_the_copies_in_a_batch_are_computed_once(spark):
+    def start_task():
+        return lambda texts: pa.array([f"{text} of {len(texts)}" for text in texts.to_pylist()])
+
+    texts = spark.createDataFrame([(text,) for text in ("a", "a", "", "b", "a", "")], "text string").coalesce(1)
+    found = texts.select("text", over_blocks("text", "string", start_task, has_copies=True)).collect()
+    assert len(found) == 6 and all(result == f"{text} of 3" for text, result in found)
+
+
+def test_a_full_memory_makes_room_for_the_words_now_in_use(monkeypatch):
+    tokenizer = TokenizerFile.read(tokenizer_path(ENCODING_TOKENIZER)).load()
+    merger = Merger(tokenizer, 20_000)
+    for block in range(30):
+        words = pa.array([f" {block}w{k}" for k in range(100)])
+        expected = merger.merge(words)[0]
+    monkeypatch.setattr(tokenizer, "encode", lambda _: pytest.fail("the latest words were merged again"))
+    assert merger.merge(words)[0] == expected
+    assert merger._known.nbytes + merger._known_ids.nbytes <= 20_000
