@@ -171,7 +171,9 @@ def check_records(
         .when(F.isnull(id_column), MISSING_ID)
         .when(F.array_contains(F.array(*invalid), True), BAD_VALUE)
     )
-    return typed.select("file_name", "record_no", "record", fault.alias("fault"), *schema.names)
+    # No filter can be pushed through a generator. Below it, one would split the record anew for every use of a field.
+    parsed = F.inline(F.array(F.struct(fault.alias("fault"), *schema.names)))
+    return typed.select("file_name", "record_no", "record", parsed)
 
 
 def _is_good() -> Column:

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import types as T
 
 from listingflow import runtime
 from listingflow.features import words
 from listingflow.operators.joins import BROADCAST_SETTING
 from listingflow.plans import encodings, pictures, predictions, tabular, text
+from listingflow.sources.archives import scan_csv
 from listingflow.sources.tables import read_ads
 from tests.helpers import plan_of
 
@@ -67,6 +69,14 @@ def test_word_ids_are_looked_up_in_place(spark, tiny_dir):
     assert not shuffles(plan_of(words.description_sequences(ads, words.fit_word_index(ads))))
 
 
+def test_a_filter_does_not_make_a_csv_scan_split_its_records_again(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text("item,price\na,1.5\nb,7\n")
+    dear = scan_csv(spark, str(tmp_path), T.StructType.fromDDL("item string, price double"), "item").where("price > 2")
+    # Once for the header and once for the records.
+    assert str(dear._jdf.queryExecution().optimizedPlan()).count("regexp_extract_all(") == 2
+    assert dear.select("record_no", "item", "price").collect() == [(2, "b", 7.0)]
+
+
 def test_a_row_range_is_pushed_into_the_scan(spark, tiny_dir):
     assert "GreaterThanOrEqual(row_no" in plan_of(text.corpus_row_range(spark, tiny_dir))
 
