@@ -22,6 +22,7 @@ from listingflow.arrays import dot, to_lists, to_matrix
 from listingflow.functions.vectors import array_literal, vector_parts
 from listingflow.models.cross_products import MAX_PRODUCT_BYTES, CrossProducts, product_bytes
 from listingflow.models.curvature import InverseHessian, group_features, inverse_hessians
+from listingflow.models.descent import small_batches
 from listingflow.models.least_squares import Block, RidgeProblems, SharedRows, feature_count
 from listingflow.models.progress import Progress, Record, Snapshots
 from listingflow.models.quasi_newton import Preconditioner, minimise_together
@@ -76,13 +77,16 @@ def linear_outputs(models: Sequence[LinearModel], vector: str = "features") -> C
     """An array with every model's prediction for a vector."""
     weights = [(model.intercept, model.coefficients) for model in models]
 
-    @F.arrow_udf("array<double>")
-    def predict(positions: pa.Array, values: pa.Array) -> pa.Array:
+    def outputs_of(positions: pa.Array, values: pa.Array) -> pa.Array:
         rows = np.repeat(np.arange(len(values)), values.value_lengths())
         columns, amounts = positions.flatten().to_numpy(), values.flatten().to_numpy()
         outputs = [intercept + np.bincount(rows, amounts * own[columns], len(values)) for intercept, own in weights]
         return to_lists(np.column_stack(outputs))
 
+    @F.arrow_udf("array<double>")
+    def predict(positions: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(outputs_of, small_batches(positions), small_batches(values))))
+
     return predict(*vector_parts(vector))
 
 

@@ -1,10 +1,13 @@
 """Regressions on rows with many dense features, which are neither cached nor scanned again and again."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from listingflow.arrays import to_lists
 from listingflow.models import linear
 from listingflow.models.least_squares import SharedRows
 from listingflow.models.linear import Ridge
@@ -35,3 +38,18 @@ def test_mixed_inputs_are_fitted_without_passes_over_cached_vectors(spark, monke
     rows = spark.createDataFrame(made, ["text", "city", "label", "role"]).coalesce(2)
     model = MixedInputRegression(2, ["city"], penalties=(0.01, 1_000.0)).fit(rows)
     assert model.transform(rows).agg(F.max(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 0.01
+
+
+def test_scoring_needs_far_less_memory_than_its_batch(monkeypatch):
+    values = np.random.default_rng(5).normal(size=(5_000, 600))
+    batch = to_lists(np.tile(np.arange(600, dtype=np.int32), (5_000, 1))), to_lists(values)
+    monkeypatch.setattr(linear, "vector_parts", lambda _: batch)
+    monkeypatch.setattr(linear.F, "arrow_udf", lambda _: lambda function: function)
+    tracemalloc.start()
+    try:
+        outputs = linear.linear_outputs([linear.LinearModel(1.0, np.ones(600))])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(outputs.flatten(), 1 + values.sum(axis=1))
+    assert peak < values.nbytes / 3
