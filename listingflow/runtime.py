@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 from pyspark import RDD, Broadcast, SparkContext, inheritable_thread_target
@@ -23,6 +25,8 @@ _SMALL_BYTES_PER_CORE = 64 << 20
 _MAX_CONCURRENT_JOBS = 16
 # How many partial sums one task, or the application itself, adds up, and how large they may be together.
 _FAN_IN, _RECEIVED_BYTES = 16, 256 << 20
+# Partial results that are larger than this together are combined by executors, and only their total is returned.
+_RETURNED_BYTES = 1 << 20
 # A worker that has imported NumPy holds more objects than this, and a short task makes far fewer.
 _MANY_OBJECTS = 20_000
 
@@ -160,11 +164,34 @@ def _with_imports_frozen[T](partition: Iterable[T]) -> Iterable[T]:
     return partition
 
 
+def _folded[T](combine: Callable[[T, T], T], partition: Iterable[T]) -> Iterator[T]:
+    """The total of a partition, or nothing if it is empty."""
+    parts = iter(partition)
+    for first in parts:
+        yield reduce(combine, parts, first)
+
+
+def _delivered[T](parts: RDD[T], address: Callable[[int, T], Iterable[tuple[int, T]]], receivers: int) -> RDD[T]:
+    """Send pieces to the partitions that ``address`` names. They arrive in their senders' order, so sums repeat."""
+
+    def send(sender: int, own: Iterable[T]) -> Iterator[tuple[int, tuple[int, T]]]:
+        return ((receiver, (sender, piece)) for part in own for receiver, piece in address(sender, part))
+
+    arrived = parts.mapPartitionsWithIndex(send).partitionBy(receivers, int).values()
+    return arrived.mapPartitions(lambda own: map(itemgetter(1), sorted(_with_imports_frozen(own), key=itemgetter(0))))
+
+
 def reduce_in_a_tree[T](parts: RDD[T], combine: Callable[[T, T], T], part_bytes: int = 1) -> T:
-    """Combine partial results of up to ``part_bytes``, in as many stages as keep each receiver's share bounded."""
-    depth = math.ceil(math.log(parts.getNumPartitions(), np.clip(_RECEIVED_BYTES // part_bytes, 2, _FAN_IN)))
+    """Combine partial results of up to ``part_bytes``, in as many stages as keep each receiver's share bounded.
+
+    Of large ones the application receives only the total, however many partitions there are.
+    """
+    fan_in = int(np.clip(_RECEIVED_BYTES // part_bytes, 2, _FAN_IN))
     parts = parts.mapPartitions(_with_imports_frozen)
-    return parts.treeReduce(combine, depth) if depth > 1 else parts.reduce(combine)
+    while (count := parts.getNumPartitions()) > np.clip(_RETURNED_BYTES // part_bytes, 1, _FAN_IN):
+        totals = parts.mapPartitions(partial(_folded, combine))
+        parts = _delivered(totals, lambda sender, total: [(sender // fan_in, total)], math.ceil(count / fan_in))
+    return parts.reduce(combine)
 
 
 def add_in_a_tree(arrays: RDD[np.ndarray], part_bytes: int = 1) -> np.ndarray:
