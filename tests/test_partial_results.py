@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from listingflow import runtime
+from listingflow.models.least_squares import SharedRows
 
 
 @pytest.fixture
@@ -26,3 +29,14 @@ def test_only_the_total_of_large_parts_is_returned(spark, received, partitions):
     parts = spark.sparkContext.parallelize(range(12), partitions).map(lambda k: np.full(100_000, k))
     total = runtime.reduce_in_a_tree(parts, np.add, 800_000)
     assert (total == 66).all() and received == [total.nbytes]
+
+
+def test_the_wide_sums_of_a_pass_are_shuffled_once_and_returned_once(spark, received, monkeypatch):
+    made = [(1.0, Vectors.sparse(1_000, [k * 100], [k + 1.0])) for k in range(10)]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(made, 6), ["label", "features"])
+    shuffles, partition_by = [], RDD.partitionBy
+    monkeypatch.setattr(RDD, "partitionBy", lambda *arguments: shuffles.append(1) or partition_by(*arguments))
+    with SharedRows(rows, [F.lit(True)]) as shared:
+        total = shared.total(lambda block: block.column_sums(block.weights, 1_001), part_bytes=100 << 20)
+    assert total[0, 1::100].tolist() == list(range(1, 11)) and total.sum() == 65
+    assert sum(received) == total.nbytes and len(shuffles) == 1
