@@ -5,6 +5,7 @@ Fitting is one aggregation by term. Its result is bounded by ``max_terms``, so a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from listingflow.functions.tokens import ngrams
 from listingflow.functions.vectors import array_literal, sparse_entries, sparse_vector, vector_metadata
 from listingflow.operators.combine import stack
-from listingflow.runtime import materialize
+from listingflow.runtime import core_count, materialize
 from listingflow.sources.files import read_json, write_json
 
 # Every task sends its best max_terms to one final task, so there must not be arbitrarily many of them.
 _MAX_TOP_K_TASKS = 512
+# A task holds every distinct term that it counts. It gets so many documents, divided by the number of n-gram lengths.
+_DOCUMENTS_PER_COUNT = 400_000
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,18 @@ def term_counts(docs: DataFrame, terms: str) -> DataFrame:
     return by_term.agg(F.expr("count_if(term != previous)").alias("doc_count"), F.count("*").alias("total_count"))
 
 
+def _in_bounded_parts(docs: DataFrame, field: TextField, doc_total: int) -> DataFrame:
+    """Deal a large corpus out anew, because the n-grams of a scanned split are many times its size."""
+    parts = math.ceil(doc_total * (field.longest - field.shortest + 1) / _DOCUMENTS_PER_COUNT)
+    if parts <= core_count(docs.sparkSession):
+        return docs
+    # The origin keeps the copies of one text from all meeting in one task.
+    return docs.select(field.name, F.spark_partition_id().alias("_origin")).repartition(parts, field.name, "_origin")
+
+
 def top_terms(docs: DataFrame, field: TextField, doc_total: int) -> DataFrame:
     """Select a field's vocabulary: term, term_index in code-point order, doc_count and total_count."""
+    docs = _in_bounded_parts(docs, field, doc_total)
     counts = term_counts(docs.select(ngrams(field.name, field.shortest, field.longest).alias("terms")), "terms")
     eligible = counts.where(F.col("doc_count").between(field.min_docs, field.max_doc_share * doc_total))
     if int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_TOP_K_TASKS:
