@@ -8,6 +8,7 @@ what travels is bounded by the vocabulary.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 from listingflow.arrays import to_lists, to_matrix
 from listingflow.functions.vectors import vector_parts
 from listingflow.models.least_squares import SharedRows
+from listingflow.runtime import core_count
 
 log = logging.getLogger(__name__)
 
 # An energy below this share of the largest is rounding.
 _NEGLIGIBLE = 1e-12
+# A partition sends a product as large as all directions however few rows it has, so it should have about so many.
+_ROWS_PER_PRODUCT = 500_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,6 +74,7 @@ def fit_components(rows: DataFrame, count: int, tolerance: float = 2e-4, seed: i
     """
     if count < 1:
         raise ValueError("at least one component must be asked for")
+    rows = rows.coalesce(max(core_count(rows.sparkSession), math.ceil(rows.count() / _ROWS_PER_PRODUCT)))
     with SharedRows(rows.withColumn("label", F.lit(0.0)), [F.lit(True)]) as cached:
         width = cached.shape[1] - 1
         images, totals = np.random.default_rng(seed).normal(size=(width, min(width, 2 * count + 10))), [-np.inf]

@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from listingflow import runtime
+from listingflow.models import components
 from listingflow.models.least_squares import SharedRows
 
 
@@ -40,3 +42,16 @@ def test_the_wide_sums_of_a_pass_are_shuffled_once_and_returned_once(spark, rece
         total = shared.total(lambda block: block.column_sums(block.weights, 1_001), part_bytes=100 << 20)
     assert total[0, 1::100].tolist() == list(range(1, 11)) and total.sum() == 65
     assert sum(received) == total.nbytes and len(shuffles) == 1
+
+
+def test_small_partitions_share_their_products_with_the_directions(spark, monkeypatch):
+    cores, senders, gram_times = runtime.core_count(spark), [], components._gram_times
+
+    def counted(cached, basis):
+        senders.append(cached._blocks.getNumPartitions())
+        return gram_times(cached, basis)
+
+    monkeypatch.setattr(components, "_gram_times", counted)
+    rows = spark.range(200, numPartitions=3 * cores).select(array_to_vector(F.expr("array(0D, id)")).alias("features"))
+    np.testing.assert_allclose(components.fit_components(rows, 1).directions, [[0], [1]], atol=1e-9)
+    assert set(senders) == {cores}
