@@ -72,8 +72,7 @@ def test_word_ids_are_looked_up_in_place(spark, tiny_dir):
 def test_a_filter_does_not_make_a_csv_scan_split_its_records_again(spark, tmp_path):
     (tmp_path / "prices.csv").write_text("item,price\na,1.5\nb,7\n")
     dear = scan_csv(spark, str(tmp_path), T.StructType.fromDDL("item string, price double"), "item").where("price > 2")
-    # Once for the header and once for the records.
-    assert str(dear._jdf.queryExecution().optimizedPlan()).count("regexp_extract_all(") == 2
+    assert str(dear._jdf.queryExecution().optimizedPlan()).count("regexp_extract_all(concat(record#") == 1
     assert dear.select("record_no", "item", "price").collect() == [(2, "b", 7.0)]
 
 
