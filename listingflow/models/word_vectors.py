@@ -25,8 +25,7 @@ from listingflow.functions.vectors import array_mean, array_sum
 from listingflow.operators.joins import Lookup, align
 from listingflow.operators.neighbours import TiledMatrix, associations, neighbour_counts, word_id
 from listingflow.operators.pooling import pool_vectors
-from listingflow.operators.tfidf import term_counts
-from listingflow.runtime import materialize, run_concurrently
+from listingflow.runtime import materialize, materialize_columns, run_concurrently
 
 # The training of pieces converges for any step below 2.
 _PIECE_STEP = 1.5
@@ -49,13 +48,15 @@ class VectorTraining:
         word is trained however rare it is and stays tied to its old vector and length, or keeps that vector
         exactly if it does not occur. New words get the stored words' mean length, or else length 1.
         """
+        sentences = materialize_columns(sentences.select("words"))
         words = materialize(_word_table(sentences, stored))
         trained = words.where(F.col("word_count") >= F.when(F.isnull("old"), self.min_count).otherwise(1))
         start = F.arrow_udf(self._start_vectors, "array<float>")("id", "old")
+        among = Lookup.of_stored(trained.select("id"))
         starts, pairs = run_concurrently(
             sentences.sparkSession,
             lambda: materialize(trained.select("id", start.alias("start"), F.isnotnull("old").alias("anchored"))),
-            lambda: materialize(neighbour_counts(sentences, self.window, Lookup.of_stored(trained.select("id")))),
+            lambda: materialize_columns(neighbour_counts(sentences, self.window, among)),
         )
         vectors = starts.select("id", F.col("start").alias("vector"))
         with TiledMatrix(associations(pairs, trained), trained.count() * self.width) as matrix:
@@ -78,7 +79,8 @@ class VectorTraining:
 
 def _word_table(sentences: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Every word that occurs or is stored: its word_count, its id, and its ``old`` vector with that one's length."""
-    counts = term_counts(sentences, "words").select("term", "total_count").toDF("word", "word_count")
+    occurrences = sentences.select(F.explode("words").alias("word")).where(F.isnotnull("word"))
+    counts = occurrences.groupBy("word").agg(F.count("*").alias("word_count"))
     if stored is None:
         words = counts.withColumn("old", F.lit(None).cast("array<float>"))
     else:

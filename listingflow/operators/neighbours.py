@@ -6,23 +6,31 @@ Words are known here by their ``id``, a 64-bit hash, so that the corpus never ha
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.arrays import to_lists, to_matrix
+from listingflow.arrays import run_starts, to_lists, to_matrix
 from listingflow.functions.vectors import array_sum
 from listingflow.operators.joins import Lookup
-from listingflow.runtime import core_count, materialize
+from listingflow.runtime import core_count, materialize_columns
 
 # What one tile may hold: entries of the matrix, and numbers of the vectors that it multiplies.
 _LINKS_PER_TILE = 4_000_000
 _VECTOR_NUMBERS_PER_TILE = 16_000_000
 _LINKS_WORTH_A_TASK = 200_000
 _TILE = ("row_band", "column_band")
+# A task counts the pairs of about so many words together, and cuts so many batches of links into tiles together.
+_WORDS_AT_ONCE, _BATCHES_AT_ONCE = 500_000, 50
+# Links travel and are cached as bytes, which the JVM passes on without converting each number.
+_LINK = np.dtype([("id", "<i8"), ("neighbour", "<i8"), ("weight", "<f4")])
 
 
 def word_id(word: Column | str) -> Column:
@@ -30,25 +38,60 @@ def word_id(word: Column | str) -> Column:
     return F.xxhash64(word)
 
 
+def _runs_of_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """Regroup whole sentences into runs of about ``_WORDS_AT_ONCE`` words."""
+    held, room = [], _WORDS_AT_ONCE
+    for batch in batches:
+        rest = batch["ids"]
+        while len(rest):
+            ends = rest.offsets.to_numpy()[1:] - rest.offsets[0].as_py()
+            taken = min(int(ends.searchsorted(room)) + 1, len(rest))
+            held, rest, room = [*held, rest[:taken]], rest[taken:], room - int(ends[taken - 1])
+            if room <= 0:
+                yield pa.concat_arrays(held)
+                held, room = [], _WORDS_AT_ONCE
+    if held:
+        yield pa.concat_arrays(held)
+
+
+def _count_pairs(sentences: pa.Array, window: int, among: np.ndarray | None) -> pa.RecordBatch:
+    """Number the words by rising id, so that a pair is one number and a sort brings its copies together."""
+    coded = pc.list_flatten(sentences).dictionary_encode()
+    ids, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    words, owners = ranks.take(coded.indices), pc.list_parent_indices(sentences).to_numpy()
+    is_wanted = np.ones(len(words), bool) if among is None else np.isin(ids, among).take(words)
+    found = []
+    for gap in range(1, window + 1):
+        first, second = words[:-gap], words[gap:]
+        counts = (owners[:-gap] == owners[gap:]) & (first != second) & is_wanted[:-gap] & is_wanted[gap:]
+        found.append((np.minimum(first, second) << 32 | np.maximum(first, second))[counts])
+    found = np.concatenate(found)
+    found.sort()
+    firsts = run_starts(found)
+    lows, highs = ids.take(found.take(firsts) >> 32), ids.take(found.take(firsts) & (1 << 32) - 1)
+    return pa.record_batch({"low": lows, "high": highs, "count": np.diff(firsts, append=len(found))})
+
+
 def neighbour_counts(sentences: DataFrame, window: int, among: Lookup | None = None) -> DataFrame:
     """How often two different ``words`` stand at most ``window`` apart: their ids ``low`` and ``high``, and count.
 
     Only pairs ``among`` a table of ids count. If that can be broadcast, the others go before anything is shuffled.
     """
-    hashed = sentences.select(F.transform("words", word_id).alias("ids"))
-    shifted = [F.slice("ids", gap + 1, F.size("ids")).alias(f"at_{gap}") for gap in range(window + 1)]
-    following = F.explode(F.array(*(f"at_{gap}" for gap in range(1, window + 1)))).alias("other")
-    pairs = hashed.select(F.inline(F.arrays_zip(*shifted))).select("at_0", following).where("at_0 != other")
-    pairs = pairs.select(F.least("at_0", "other").alias("low"), F.greatest("at_0", "other").alias("high"))
+    known = among.rows.toArrow()[0].drop_null().to_numpy() if among and among.is_small else None
+    shared = sentences.sparkSession.sparkContext.broadcast([known])
 
-    def wanted(rows: DataFrame) -> DataFrame:
-        for side in ("low", "high") if among else ():
-            rows = among.renamed(side).attach(rows, [side], "left_semi")
-        return rows
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _runs_of_sentences(batches):
+            yield _count_pairs(some, window, *shared.value)
 
+    hashed = sentences.select(F.transform("words", word_id).alias("ids"))
+    partial_counts = hashed.mapInArrow(count, "low long, high long, count long")
+    pairs = partial_counts.groupBy("low", "high").agg(F.sum("count").alias("count"))
     if among and not among.is_small:
-        return wanted(materialize(pairs.groupBy("low", "high").count())).select("low", "high", "count")
-    return wanted(pairs).groupBy("low", "high").count()
+        pairs = materialize_columns(pairs)
+        for side in ("low", "high"):
+            pairs = among.renamed(side).attach(pairs, [side], "left_semi")
+    return pairs.select("low", "high", "count")
 
 
 def associations(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -75,16 +118,17 @@ class TiledMatrix:
     """
 
     def __init__(self, links: DataFrame, vector_numbers: int):
-        links = materialize(links)
+        links = materialize_columns(links.select(*_LINK.names))
         size = links.count()
         for_speed = min(size / _LINKS_WORTH_A_TASK, 2 * core_count(links.sparkSession))
         tiles = max(size / _LINKS_PER_TILE, for_speed, 1)
         self._bands = math.ceil(max(math.sqrt(tiles), vector_numbers / _VECTOR_NUMBERS_PER_TILE))
 
-        by_word = links.groupBy(self._band("id", "row_band"), self._band("neighbour", "column_band"), "id")
-        rows = by_word.agg(F.sort_array(F.collect_list(F.struct("neighbour", "weight"))).alias("links"))
-        tiles = rows.select(*_TILE, "id", "links.neighbour", "links.weight").repartition(self._bands**2, *_TILE)
-        self._tiles = tiles.sortWithinPartitions(*_TILE)
+        tile = "row_band int, column_band int"
+        pieces = links.mapInArrow(partial(_cut_into_tiles, self._bands), f"{tile}, links binary")
+        by_tile = pieces.repartition(self._bands**2, *_TILE).groupBy(*_TILE)
+        rows = by_tile.applyInArrow(_rows_of_tile, f"{tile}, id long, neighbours binary, weights binary")
+        self._tiles = rows.repartition(self._bands**2, *_TILE).sortWithinPartitions(*_TILE)
 
     def __enter__(self) -> Self:
         self._tiles.persist().count()
@@ -105,11 +149,37 @@ class TiledMatrix:
         return F.pmod(ids, self._bands).cast("int").alias(name)
 
 
+def _bytes_of_runs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, (offsets, values.tobytes()))])
+
+
+def _cut_into_tiles(bands: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        links = np.rec.fromarrays([column.to_numpy() for column in pa.Table.from_batches(some).columns], _LINK)
+        tiles = links["id"] % bands * bands + links["neighbour"] % bands
+        order = tiles.argsort()
+        starts = run_starts(tiles.take(order))
+        places = np.divmod(tiles[order[starts]].astype(np.int32), bands)
+        yield pa.record_batch([*places, _bytes_of_runs(links.take(order), starts)], [*_TILE, "links"])
+
+
+def _rows_of_tile(pieces: pa.Table) -> pa.Table:
+    """One row per word, with its rising neighbours and their weights."""
+    links = np.frombuffer(b"".join(pieces["links"].to_pylist()), _LINK)
+    links = links.take(np.lexsort((links["neighbour"], links["id"])))
+    starts = run_starts(links["id"])
+    tile = {name: pa.repeat(pieces[name][0], len(starts)) for name in _TILE}
+    lists = {f"{name}s": _bytes_of_runs(links[name], starts) for name in ("neighbour", "weight")}
+    return pa.table({**tile, "id": links["id"][starts], **lists})
+
+
 def _multiply_tile(rows: pa.Table, vectors: pa.Table) -> pa.Table:
-    vectors = vectors.sort_by("id")
-    ids, width = vectors["id"].to_numpy(), len(vectors["vector"][0])
-    matrix = to_matrix(vectors["vector"], width)
+    width = len(vectors["vector"][0])
+    matrix, weights = to_matrix(vectors["vector"], width), rows["weights"].to_pylist()
+    neighbours = np.frombuffer(b"".join(rows["neighbours"].to_pylist()), _LINK["neighbour"])
+    places = pc.index_in(neighbours, value_set=vectors["id"]).to_numpy()
     parts = np.empty((len(rows), width), np.float32)
-    for part, neighbours, weights in zip(parts, rows["neighbour"], rows["weight"]):
-        part[:] = weights.values.to_numpy() @ matrix[ids.searchsorted(neighbours.values.to_numpy())]
+    for part, own in zip(parts, map(partial(np.frombuffer, dtype=_LINK["weight"]), weights)):
+        part[:], places = own @ matrix.take(places[: len(own)], axis=0), places[len(own) :]
     return pa.table({"id": rows["id"], "part": to_lists(parts)})

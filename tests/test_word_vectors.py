@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +129,12 @@ def test_tiling_does_not_change_the_vectors_and_a_word_without_neighbours_gets_o
     monkeypatch.setattr(neighbours, "_LINKS_PER_TILE", 20)
     assert whole.shape == (49, 6) and whole.any(axis=1).all()
     np.testing.assert_allclose(train(), whole, atol=1e-3)
+
+
+def test_a_task_adds_up_its_pairs_in_bounded_runs_of_whole_sentences(monkeypatch):
+    monkeypatch.setattr(neighbours, "_WORDS_AT_ONCE", 10)
+    batch = pa.record_batch({"ids": [[7, -2, 5], None, []] * 3})
+    runs = list(neighbours._runs_of_sentences(iter([batch, batch])))
+    assert [len(run.flatten()) for run in runs] == [12, 6]
+    counted = [neighbours._count_pairs(run, 10, np.array([7, 5])).to_pylist() for run in runs]
+    assert counted == [[{"low": 5, "high": 7, "count": count}] for count in (4, 2)]
