@@ -28,11 +28,6 @@ def array_sum(arrays: str) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(arrays)), "float32")
 
 
-def array_mean(arrays: str) -> Column:
-    """The aggregate element-wise mean of equally long arrays, as floats."""
-    return vector_to_array(Summarizer.mean(array_to_vector(arrays)), "float32")
-
-
 def vector_metadata(size: int) -> dict:
     """Column metadata that tells MLlib the length of a vector, which it would otherwise run a job to find."""
     return {"ml_attr": {"num_attrs": size}}

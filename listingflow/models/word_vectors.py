@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from listingflow.arrays import to_lists, to_matrix
 from listingflow.functions.tokens import word_pieces
-from listingflow.functions.vectors import array_mean, array_sum
+from listingflow.functions.vectors import array_sum
 from listingflow.operators.joins import Lookup, align
 from listingflow.operators.neighbours import TiledMatrix, associations, neighbour_counts, word_id
-from listingflow.operators.pooling import pool_vectors
+from listingflow.operators.pooling import mean_per_token, pool_vectors
 from listingflow.runtime import materialize, materialize_columns, run_concurrently
 
 # The training of pieces converges for any step below 2.
@@ -130,8 +130,8 @@ def _next_vector(evening_map: np.ndarray) -> Column:
 
 
 def _mean_over_words(word_vectors: DataFrame) -> DataFrame:
-    pieces = word_vectors.select(F.explode(word_pieces("word")).alias("piece"), "target")
-    return materialize(pieces.groupBy("piece").agg(array_mean("target").alias("embedding")))
+    words = word_vectors.select(word_pieces("word").alias("pieces"), "target")
+    return materialize(mean_per_token(words, "pieces", "target").toDF("piece", "embedding"))
 
 
 def piece_vectors(word_vectors: DataFrame, passes: int = 2) -> DataFrame:

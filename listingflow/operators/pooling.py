@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listingflow.arrays import to_lists, to_matrix
 from listingflow.operators.joins import Lookup
+from listingflow.runtime import core_count, materialize
 
 POOLS = ("mean", "max")
 
 # About so many word vectors are gathered at a time, however long a text is.
 _WORDS_AT_ONCE = 1 << 13
+# The vectors of a group of texts or tokens have about so many numbers at most, even if no token repeats.
+_NUMBERS_PER_GROUP = 32_000_000
 
 
 def pool_vectors(
@@ -30,7 +33,7 @@ def pool_vectors(
     output is null if no token is known. The other columns of ``docs`` must identify a document.
 
     A small vector table is sent to the executors as a matrix, which spares copying a vector per token.
-    A large one is joined and aggregated.
+    Of a large one, each group of documents gets one copy of the vectors that it needs.
     """
     if not pools or not set(pools) <= set(POOLS):
         raise ValueError(f"pools must be among {POOLS}, not {pools}")
@@ -53,33 +56,81 @@ def _sums_and_maxima(matrix: np.ndarray, words: np.ndarray, counts: np.ndarray)
     return sums, maxima
 
 
+def _pooled(texts: pa.Array, words: pa.Array, matrix: np.ndarray, pools: Sequence[str]) -> dict[str, pa.Array]:
+    found = pc.index_in(pc.list_flatten(texts), value_set=words)
+    owners = pc.list_parent_indices(texts).filter(found.is_valid())
+    counts = np.bincount(owners.to_numpy(), minlength=len(texts))
+    sums, maxima = _sums_and_maxima(matrix, found.drop_null().to_numpy(), counts)
+    pooled = [sums / counts.clip(1)[:, None] if name == "mean" else maxima for name in pools]
+    return {"known_words": pa.array(counts, pa.int32()), "_pooled": to_lists(np.hstack(pooled), missing=counts == 0)}
+
+
+def _words_and_matrix(vectors: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    width = len(vectors["_vector"][0]) if len(vectors) else 0
+    return vectors["_token"].combine_chunks(), to_matrix(vectors["_vector"], width)
+
+
 def _pool_by_matrix(docs: DataFrame, tokens: str, table: Lookup, pools: Sequence[str]) -> DataFrame:
-    known, vectors = table.rows.toArrow().columns
-    width = len(vectors[0]) if len(vectors) else 0
-    shared = docs.sparkSession.sparkContext.broadcast((known.combine_chunks(), to_matrix(vectors, width)))
+    shared = docs.sparkSession.sparkContext.broadcast(_words_and_matrix(table.rows.toArrow()))
 
     @F.arrow_udf("known_words int, _pooled array<double>")
     def pool(texts: pa.Array) -> pa.Array:
-        words, matrix = shared.value
-        found = pc.index_in(pc.list_flatten(texts), value_set=words)
-        owners = pc.list_parent_indices(texts).filter(found.is_valid())
-        counts = np.bincount(owners.to_numpy(), minlength=len(texts))
-        sums, maxima = _sums_and_maxima(matrix, found.drop_null().to_numpy(), counts)
-        pooled = [sums / counts.clip(1)[:, None] if name == "mean" else maxima for name in pools]
-        lists = to_lists(np.hstack(pooled), missing=counts == 0)
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), lists], ["known_words", "_pooled"])
+        return pa.record_batch(_pooled(texts, *shared.value, pools)).to_struct_array()
 
     return docs.withColumn(tokens, pool(tokens)).select("*", f"{tokens}.*").drop(tokens)
 
 
+def _group_count(docs: DataFrame, numbers: Column) -> int:
+    total = docs.agg(F.sum(numbers)).first()[0] or 0
+    return max(core_count(docs.sparkSession), math.ceil(total / _NUMBERS_PER_GROUP))
+
+
 def _pool_by_join(docs: DataFrame, tokens: str, table: Lookup, pools: Sequence[str]) -> DataFrame:
-    carried = [column for column in docs.columns if column != tokens]
-    keyed = docs.select(F.struct(*carried).alias("_doc"), tokens)
-    found = table.attach(keyed.select("_doc", F.explode(tokens).alias("_token")), ["_token"], "inner")
-    summaries = found.groupBy("_doc").agg(
-        F.count("*").cast("int").alias("known_words"),
-        Summarizer.metrics(*pools).summary(array_to_vector("_vector")).alias("summary"),
-    )
-    pooled = F.concat(*(vector_to_array(F.col(f"summary.{pool}")) for pool in pools)).alias("_pooled")
-    every_doc = keyed.select("_doc").join(summaries.select("_doc", "known_words", pooled), "_doc", "left")
-    return every_doc.select("_doc.*", F.coalesce("known_words", F.lit(0)).alias("known_words"), "_pooled")
+    carried, docs = docs.drop(tokens).schema, materialize(docs)
+    [width] = table.rows.select(F.size("_vector")).first() or [0]
+    groups = _group_count(docs, F.array_size(tokens).cast("long") * width)
+    group = F.pmod(F.xxhash64(*carried.names), groups)
+    needed = docs.select(group.alias("_needed_by"), F.explode(tokens).alias("_token")).distinct()
+    # A token is needed once per group at most, so none is a hot key.
+    copies = needed.join(table.rows.hint("merge"), "_token").select("_needed_by", "_token", "_vector")
+
+    def pool(own: pa.Table, vectors: pa.Table) -> pa.Table:
+        pooled = _pooled(own[tokens].combine_chunks(), *_words_and_matrix(vectors), pools)
+        return pa.table({name: own[name] for name in carried.names} | pooled)
+
+    by_group = docs.select(group.alias("_group"), "*").repartition(groups, "_group").groupBy("_group")
+    layout = T.StructType([T.StructField(field.name, field.dataType) for field in carried])
+    layout = layout.add("known_words", T.IntegerType()).add("_pooled", T.ArrayType(T.DoubleType()))
+    return by_group.cogroup(copies.repartition(groups, "_needed_by").groupBy("_needed_by")).applyInArrow(pool, layout)
+
+
+def _sums_by_token(tokens: pa.Array, matrix: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct tokens, and for each the sum of the ``rows`` of a matrix that stand beside it."""
+    coded = tokens.dictionary_encode()
+    codes = coded.indices.to_numpy()
+    return coded.dictionary, _sums_and_maxima(matrix, rows[codes.argsort(kind="stable")], np.bincount(codes))[0]
+
+
+def mean_per_token(docs: DataFrame, tokens: str, vector: str) -> DataFrame:
+    """The reverse of pooling: each ``token`` with the ``mean`` of the ``vector`` of the documents that list it.
+
+    ``docs`` should be cheap to read. Tasks send one sum per token and batch, and a vector is never copied per token.
+    """
+    docs = docs.select(tokens, vector)
+    groups = _group_count(docs, F.array_size(tokens).cast("long") * F.array_size(vector))
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists, vectors in (batch.columns for batch in batches):
+            # The last number of a sum counts its documents.
+            matrix = np.pad(to_matrix(vectors, len(vectors[0])), [(0, 0), (0, 1)], constant_values=1)
+            found, sums = _sums_by_token(lists.flatten(), matrix, pc.list_parent_indices(lists).to_numpy())
+            yield pa.record_batch({"token": found, "sums": pa.array(map(np.ndarray.tobytes, sums), pa.binary())})
+
+    def means(parts: pa.Table) -> pa.Table:
+        matrix = np.frombuffer(b"".join(parts["sums"].to_pylist())).reshape(len(parts), -1)
+        found, sums = _sums_by_token(parts["token"].combine_chunks(), matrix, np.arange(len(parts)))
+        return pa.table({"token": found, "mean": to_lists((sums[:, :-1] / sums[:, -1:]).astype(np.float32))})
+
+    parts = docs.mapInArrow(partial_sums, "token string, sums binary")
+    grouped = parts.select(F.pmod(F.xxhash64("token"), 4 * groups).alias("_group"), "*").repartition(groups, "_group")
+    return grouped.groupBy("_group").applyInArrow(means, "token string, mean array<float>")
