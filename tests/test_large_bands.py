@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from listingflow.models import histograms
+from listingflow.models import binned_rows, histograms
+from listingflow.models.bins import Bins
 from listingflow.models.histograms import Band, Request, measure
 from listingflow.models.trees import LEAF, Columns, Trees, join_trees, reached_leaves
 
@@ -37,3 +38,12 @@ def test_histograms_are_exact_and_visit_only_the_rows_that_are_learned_from(monk
     np.testing.assert_array_equal(counts, np.bincount(places))
     np.testing.assert_array_equal(sums, np.bincount(places, (residuals - TREE.value[leaves])[learns]))
     assert visits == [learns.sum()]
+
+
+def test_every_stretch_of_the_ranges_has_its_share_of_the_terms():
+    width, terms = 120, 40
+    bins = Bins(2 * np.arange(width + terms + 1), np.zeros(2 * (width + terms)), np.full(width + terms, ROWS))
+    ranges = list(binned_rows._feature_ranges(bins, width, 1))
+    assert sorted(ranges) == [(feature, feature + 1) for feature in range(width + terms)]
+    terms_per_task = (np.array(ranges)[:, 0] >= width).reshape(8, -1).sum(axis=1)
+    assert 4 <= terms_per_task.min() and terms_per_task.max() <= 6
