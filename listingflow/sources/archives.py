@@ -7,6 +7,7 @@ typing and validating them is done by Spark expressions, and works on batches an
 from __future__ import annotations
 
 import io
+import math
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from listingflow.runtime import core_count
 from listingflow.sources.csv import NULL_MARKERS, unless_marker
 from listingflow.sources.records import Record, in_ranges, open_file, records, records_in_range
 from listingflow.sources.task_files import list_files
@@ -32,6 +34,8 @@ UNREADABLE = "unreadable_archive"
 OVERLONG = "overlong_record"
 
 _CHUNK_BYTES = 1 << 19
+# A task parses the records of so many compressed bytes.
+_ZIPPED_BYTES_PER_TASK = 16 << 20
 _CHUNK_SCHEMA = (
     T.StructType()
     .add("file_name", T.StringType())
@@ -151,7 +155,9 @@ def check_records(
         ranges = in_ranges(files.select("file_name", "store", "path", "size_bytes"), is_plain).drop("size_bytes")
         plain, zipped = (ranges.where(own).mapInArrow(_unpack_batches, _CHUNK_SCHEMA) for own in (is_plain, ~is_plain))
         # Only inflating a file must happen in one task. Its chunks are parsed everywhere.
-        chunks = plain.union(zipped.repartition("file_name", "first_no"))
+        zipped_bytes = files.where(~is_plain).agg(F.sum("size_bytes")).first()[0] or 0
+        tasks = max(core_count(files.sparkSession), math.ceil(zipped_bytes / _ZIPPED_BYTES_PER_TASK))
+        chunks = plain.union(zipped.repartition(tasks if zipped_bytes else 1, "file_name", "first_no"))
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
     headed = chunks.withColumn("header", _fields("header"))
     headed = headed.withColumns({"places": places, "width": F.array_size("header")})

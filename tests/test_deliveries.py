@@ -181,3 +181,11 @@ def test_plain_csv_round_trip(spark, tmp_path):
     write_csv(table, tmp_path / "out")
     assert sorted(read_csv(spark, tmp_path / "out", table.schema, null_markers=[""]).collect()) == rows
     assert sorted(read_csv(spark, tmp_path / "out", table.schema).collect())[2].text is None
+
+
+def test_a_larger_archive_is_parsed_by_more_tasks(spark, tmp_path, monkeypatch):
+    with zipfile.ZipFile(tmp_path / "prices.csv.zip", "w") as archive:
+        archive.writestr("prices.csv", "item,price\n" + "a,1.5\n" * 1_000)
+    monkeypatch.setattr(archives, "_ZIPPED_BYTES_PER_TASK", 100)
+    rows = archives.scan_csv(spark, str(tmp_path), T.StructType.fromDDL("item string, price double"), "item")
+    assert rows.rdd.getNumPartitions() >= 60 and rows.count() == 1_000
