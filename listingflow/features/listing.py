@@ -34,9 +34,9 @@ def with_repost_count(ads: DataFrame, parts: FittedParts = UNSAVED) -> DataFrame
     return with_copy_count(ads, ["user_id", "description"], "price", REPOSTS, parts)
 
 
-def first_copies(ads: DataFrame) -> DataFrame:
-    """Keep the first row of each ad and price, by split and then by row_no."""
-    return keep_first(ads, COPY_KEY, F.struct(split_rank(), "row_no"))
+def first_copies(ads: DataFrame, beside: DataFrame | None = None) -> DataFrame:
+    """Keep the first row of each ad and price, by split and then by row_no, with its further columns in ``beside``."""
+    return keep_first(ads, COPY_KEY, F.struct(split_rank(), "row_no"), beside)
 
 
 def flag_features() -> dict[str, Column]:
@@ -66,9 +66,10 @@ def listing_features(
     }
     inputs = [*ROW_KEY, *CATEGORIES, "user_id", "activation_date", "price", "image_top_1"]
     texts = wording.with_stop_word_count(wording.with_clean_texts(spread(ads)), stop_words)
-    measured = texts.withColumns(per_row).select(*inputs, "description", *per_row)
+    measured = texts.withColumns(per_row).select(*inputs, *per_row)
     measured, unpacked = pack_numbers(measured, [name for name in per_row if name not in _LENGTHS], "own")
-    base = materialize_columns(first_copies(with_repost_count(measured, parts).drop("description")))
+    reposts = with_repost_count(ads.select(*dict.fromkeys([*ROW_KEY, *COPY_KEY]), "description"), parts)
+    base = materialize_columns(first_copies(measured, reposts.drop("description")))
 
     price = F.log1p("filled_price") if log_price else F.col("filled_price")
     filled = prices.with_filled_price(base, parts=parts).withColumn(prices.PRICE_VALUE, price)

@@ -18,14 +18,21 @@ def stack(tables: Mapping[str | int, DataFrame], origin: str) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), labelled)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Column, beside: DataFrame | None = None) -> DataFrame:
     """Keep the row with the smallest ``order`` per key; null keys are equal.
 
-    This is an aggregate, so each task sends one row per key however many copies it holds.
+    This is an aggregate, so each task sends one row per key however many copies it holds. ``beside`` may hold further
+    columns of the same rows, with the keys and what ``order`` needs. They are added in the same shuffle.
     """
     others = [column for column in rows.columns if column not in keys]
-    firsts = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
-    return firsts.select(*keys, "_first.*").select(*rows.columns)
+    if beside is None:
+        firsts = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
+        return firsts.select(*keys, "_first.*").select(*rows.columns)
+    further = [column for column in beside.columns if column not in rows.columns]
+    own = rows.select(*keys, order.alias("_order"), F.struct(*others).alias("_own"))
+    both = own.unionByName(beside.select(*keys, order.alias("_order"), F.struct(*further).alias("_further")), True)
+    firsts = (F.min_by(part, F.when(F.isnotnull(part), F.col("_order"))).alias(part) for part in ("_own", "_further"))
+    return both.groupBy(*keys).agg(*firsts).select(*keys, "_own.*", "_further.*").select(*rows.columns, *further)
 
 
 def with_copy_count(
@@ -40,5 +47,5 @@ def with_copy_count(
     keyed = rows.withColumn("_digest", F.when(complete, F.unhex(F.sha2(F.to_json(F.struct(*keys)), 256))))
     counts = keyed.groupBy("_digest").agg(F.count("_digest").alias("_rows"), F.count(counted).alias(name))
     repeated = parts.table(name, Lookup, lambda: Lookup.of(counts.where(F.col("_rows") > 1).drop("_rows")))
-    on_its_own = F.when(complete, F.isnotnull(counted).cast("long"))
+    on_its_own = F.when(F.isnotnull("_digest"), F.isnotnull(counted).cast("long"))
     return repeated.attach(keyed, ["_digest"]).select(*rows.columns, F.coalesce(name, on_its_own).alias(name))

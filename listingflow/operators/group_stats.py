@@ -2,23 +2,28 @@
 
 A window would send each group through one task, once per grouping. Here all groupings share one
 aggregation with map-side combining. Its result is stored by set of keys, and each set is joined back once.
+Sets that are too large to broadcast and begin with the same key, such as a seller's, share one join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingflow.fitted import UNSAVED, FittedParts
+from listingflow.operators.combine import stack
 from listingflow.operators.joins import Lookup, look_up_each
 from listingflow.operators.medians import LEVEL, WEIGHT, clamp_large_groups, counted_median, has_many_levels
 
 SUMMARY = ("mean", "median", "max", "sum")
 
+# Sets share a join only if no value of their first key has more groups than this, since a row searches them all.
+_MAX_NESTED_GROUPS = 5_000
 # How each statistic follows from the partial totals of a numbered column.
 _FROM_TOTALS = {
     "mean": "try_divide(sum(sum_{0}), sum(count_{0}))",
@@ -86,6 +91,40 @@ def _statistics_table(
     return counts.groupBy("group", "key_set").agg(own_array.alias("statistics"))
 
 
+def _nested(sets: Mapping[str, tuple[tuple[str, ...], Lookup]]) -> Lookup | None:
+    """One table for sets with the same first key: per value of that, a map for each set by the text of its other keys."""
+    after_length = "substr(`group`, instr(`group`, ':') + 1)"
+    length = "int(substring_index(`group`, ':', 1))"
+    of_one_key = "`group` AS head", "'' AS rest"
+    of_several = f"left({after_length}, {length}) AS head", f"substr({after_length}, {length} + 1) AS rest"
+    tables = {
+        name: lookup.rows.selectExpr(*(of_several if keys[1:] else of_one_key), "statistics")
+        for name, (keys, lookup) in sets.items()
+    }
+    by_head = stack(tables, "set").groupBy("head")
+    if not by_head.count().where(F.col("count") > _MAX_NESTED_GROUPS).isEmpty():
+        return None
+    entries = {name: F.collect_list(F.when(F.col("set") == name, F.struct("rest", "statistics"))) for name in sets}
+    maps = F.struct(*(F.map_from_entries(own).alias(name) for name, own in entries.items()))
+    return Lookup(by_head.agg(maps), sum(lookup.size_bytes for _, lookup in sets.values()))
+
+
+def _with_sets(rows: DataFrame, sets: Mapping[str, tuple[tuple[str, ...], Lookup]]) -> DataFrame:
+    """Add the array of statistics of each named set of keys."""
+    lookups, unnested = {name: (_group_text(keys), lookup) for name, (keys, lookup) in sets.items()}, {}
+    large = sorted((keys[0], name) for name, (keys, lookup) in sets.items() if not lookup.is_small)
+    for head, run in groupby(large, lambda pair: pair[0]):
+        related = {name: sets[name] for _, name in run}
+        if len(related) > 1 and (nested := _nested(related)):
+            holder = f"_nest_{len(unnested)}"
+            lookups[holder] = _group_text([head]), nested
+            for name, ((_, *others), _) in related.items():
+                del lookups[name]
+                rest = _group_text(others) if others else F.lit("")
+                unnested.setdefault(holder, {})[name] = F.try_element_at(F.col(holder)[name], rest)
+    return look_up_each(rows, lookups, unnested)
+
+
 def with_group_stats(
     rows: DataFrame, value: str, groupings: Sequence[Grouping], parts: FittedParts = UNSAVED
 ) -> DataFrame:
@@ -106,5 +145,5 @@ def with_group_stats(
             pairs.append((column, statistic))
 
     stored = parts.partitioned("group_statistics", "key_set", lambda: _statistics_table(rows, value, wanted))
-    lookups = zip(map(_group_text, wanted), Lookup.of_parts(stored, "key_set", range(len(wanted))))
-    return look_up_each(rows, {f"_set_{k}": lookup for k, lookup in enumerate(lookups)}).select(*rows.columns, *outputs)
+    sets = zip(wanted, Lookup.of_parts(stored, "key_set", range(len(wanted))))
+    return _with_sets(rows, {f"_set_{k}": own for k, own in enumerate(sets)}).select(*rows.columns, *outputs)

@@ -109,19 +109,29 @@ def _bytes_sql(value: str, data_type: T.DataType) -> str:
     return f"16L + 8L * coalesce(length(string({value})), 0)"
 
 
-def look_up_each(facts: DataFrame, lookups: Mapping[str, tuple[Column, Lookup]]) -> DataFrame:
+def look_up_each(
+    facts: DataFrame,
+    lookups: Mapping[str, tuple[Column, Lookup]],
+    extracts: Mapping[str, Mapping[str, Column]] | None = None,
+) -> DataFrame:
     """Add a column per entry: what a table of (key, value) holds for the row's key expression, or null.
 
     One scan finds the hot keys for all large tables, which are joined first, while the rows are narrow.
+    A column named in ``extracts`` gives way to the columns listed there right after its join, so no shuffle carries it.
     """
+
+    def extracted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumns(extracts[name]).drop(name) if name in (extracts or {}) else rows
+
     large = [name for name, (_, lookup) in lookups.items() if not lookup.is_small]
     result = facts
     for name, hot_hashes in zip(large, _hot_hashes(facts, [[lookups[name][0]] for name in large])):
         key, lookup = lookups[name]
         result = _salted_join(result.withColumn(_KEY, key), lookup.rows.toDF(_KEY, name), [_KEY], "left", hot_hashes)
+        result = extracted(result, name)
     for name, (key, lookup) in lookups.items():
         if name not in large:
-            result = lookup.renamed(_KEY, name).attach(result.withColumn(_KEY, key), [_KEY])
+            result = extracted(lookup.renamed(_KEY, name).attach(result.withColumn(_KEY, key), [_KEY]), name)
     return result.drop(_KEY)
 
 
