@@ -31,6 +31,9 @@ _TILE = ("row_band", "column_band")
 _WORDS_AT_ONCE, _BATCHES_AT_ONCE = 500_000, 50
 # Links travel and are cached as bytes, which the JVM passes on without converting each number.
 _LINK = np.dtype([("id", "<i8"), ("neighbour", "<i8"), ("weight", "<f4")])
+_PAIR = np.dtype([("low", "<i8"), ("high", "<i8"), ("count", "<i8")])
+# The counts of pairs are added up in groups, each of which stands for about so many occurrences at most.
+_PAIRS_PER_GROUP, _GROUPS_PER_TASK = 2_000_000, 8
 
 
 def word_id(word: Column | str) -> Column:
@@ -72,11 +75,33 @@ def _count_pairs(sentences: pa.Array, window: int, among: np.ndarray | None) ->
     return pa.record_batch({"low": lows, "high": highs, "count": np.diff(firsts, append=len(found))})
 
 
+def _cut_into_groups(groups: int, counted: pa.RecordBatch) -> pa.RecordBatch:
+    """Both words decide the group, so the pairs of a very frequent word are spread over all groups."""
+    pairs = np.rec.fromarrays([column.to_numpy() for column in counted.columns], _PAIR)
+    numbers = (pairs["low"] ^ pairs["high"]) % groups
+    order = numbers.astype(np.min_scalar_type(groups)).argsort(kind="stable")
+    starts = run_starts(numbers.take(order))
+    return pa.record_batch({"group": numbers[order[starts]], "pairs": _bytes_of_runs(pairs.take(order), starts)})
+
+
+def _added_pairs(pieces: pa.Table) -> pa.Table:
+    pairs = np.frombuffer(b"".join(pieces["pairs"].to_pylist()), _PAIR)
+    lows, highs = (pa.array(pairs[side]).dictionary_encode().indices.to_numpy() for side in ("low", "high"))
+    keys = lows.astype(np.int64) << 32 | highs
+    order = keys.argsort()
+    firsts = run_starts(keys.take(order))
+    distinct, counts = pairs.take(order.take(firsts)), np.add.reduceat(pairs["count"].take(order), firsts)
+    return pa.table({"low": distinct["low"], "high": distinct["high"], "count": counts})
+
+
 def neighbour_counts(sentences: DataFrame, window: int, among: Lookup | None = None) -> DataFrame:
     """How often two different ``words`` stand at most ``window`` apart: their ids ``low`` and ``high``, and count.
 
     Only pairs ``among`` a table of ids count. If that can be broadcast, the others go before anything is shuffled.
+    ``sentences`` should be cheap to read.
     """
+    occurrences = window * (sentences.agg(F.sum(F.array_size("words"))).first()[0] or 1)
+    groups = max(1, math.ceil(occurrences / _PAIRS_PER_GROUP))
     known = among.rows.toArrow()[0].drop_null().to_numpy() if among and among.is_small else None
     shared = sentences.sparkSession.sparkContext.broadcast([known])
 
@@ -85,8 +110,14 @@ def neighbour_counts(sentences: DataFrame, window: int, among: Lookup | None = N
             yield _count_pairs(some, window, *shared.value)
 
     hashed = sentences.select(F.transform("words", word_id).alias("ids"))
-    partial_counts = hashed.mapInArrow(count, "low long, high long, count long")
-    pairs = partial_counts.groupBy("low", "high").agg(F.sum("count").alias("count"))
+    layout = "low long, high long, count long"
+    if groups > core_count(sentences.sparkSession):
+        cut = partial(_cut_into_groups, groups)
+        pieces = hashed.mapInArrow(lambda batches: map(cut, count(batches)), "group long, pairs binary")
+        tasks = max(core_count(sentences.sparkSession), groups // _GROUPS_PER_TASK)
+        pairs = pieces.repartition(tasks, "group").groupBy("group").applyInArrow(_added_pairs, layout)
+    else:
+        pairs = hashed.mapInArrow(count, layout).groupBy("low", "high").agg(F.sum("count").alias("count"))
     if among and not among.is_small:
         pairs = materialize_columns(pairs)
         for side in ("low", "high"):
@@ -115,10 +146,11 @@ class TiledMatrix:
     A task multiplies one tile with one band of the vectors. Even a word that neighbours every other word is
     thus divided among as many tasks as there are bands, and their number grows with the matrix. Within a
     ``with`` block the tiles stay cached where they are, and only the vectors are shuffled for a product.
+    ``links`` are read twice, and should be cheap to read.
     """
 
     def __init__(self, links: DataFrame, vector_numbers: int):
-        links = materialize_columns(links.select(*_LINK.names))
+        links = links.select(*_LINK.names)
         size = links.count()
         for_speed = min(size / _LINKS_WORTH_A_TASK, 2 * core_count(links.sparkSession))
         tiles = max(size / _LINKS_PER_TILE, for_speed, 1)
