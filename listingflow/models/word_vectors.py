@@ -71,9 +71,10 @@ class VectorTraining:
 
     def _start_vectors(self, ids: pa.Array, stored: pa.Array) -> pa.Array:
         """The stored direction of a word, or a random one that depends only on the word and the seed."""
-        matrix = np.empty((len(ids), self.width), np.float32)
-        for row, own_id, old in zip(matrix, ids.to_numpy().view(np.uint64), stored):
-            row[:] = old.values if old.is_valid else np.random.default_rng([self.seed, own_id]).normal(size=self.width)
+        matrix, is_stored = np.empty((len(ids), self.width), np.float32), np.asarray(stored.is_valid())
+        matrix[is_stored] = to_matrix(stored.drop_null(), self.width)
+        for place, own_id in zip(np.flatnonzero(~is_stored), ids.to_numpy().view(np.uint64)[~is_stored]):
+            matrix[place] = np.random.default_rng([self.seed, own_id]).normal(size=self.width)
         return to_lists(_unit_rows(matrix))
 
 

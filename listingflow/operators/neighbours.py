@@ -152,6 +152,7 @@ class TiledMatrix:
     def __init__(self, links: DataFrame, vector_numbers: int):
         links = links.select(*_LINK.names)
         size = links.count()
+        self._is_large = size > _LINKS_PER_TILE
         for_speed = min(size / _LINKS_WORTH_A_TASK, 2 * core_count(links.sparkSession))
         tiles = max(size / _LINKS_PER_TILE, for_speed, 1)
         self._bands = math.ceil(max(math.sqrt(tiles), vector_numbers / _VECTOR_NUMBERS_PER_TILE))
@@ -174,8 +175,18 @@ class TiledMatrix:
         every_band = F.explode(F.sequence(F.lit(0), F.lit(self._bands - 1))).alias("row_band")
         copies = vectors.select(every_band, self._band("id", "column_band"), "id", "vector")
         by_tile = self._tiles.groupBy(*_TILE).cogroup(copies.repartition(self._bands**2, *_TILE).groupBy(*_TILE))
-        parts = by_tile.applyInArrow(_multiply_tile, "id long, part array<float>")
-        return parts.groupBy("id").agg(array_sum("part").alias("total"))
+        if not self._is_large:
+            parts = by_tile.applyInArrow(_multiply_tile, "id long, part array<float>")
+            return parts.groupBy("id").agg(array_sum("part").alias("total"))
+        groups = self._bands**2
+
+        def multiply(rows: pa.Table, own: pa.Table) -> pa.Table:
+            return _cut_parts(groups, _multiply_tile(rows, own))
+
+        pieces = by_tile.applyInArrow(multiply, "group long, ids binary, parts binary")
+        tasks = max(core_count(vectors.sparkSession), self._bands)
+        by_group = pieces.repartition(tasks, "group").groupBy("group")
+        return by_group.applyInArrow(_added_parts, "id long, total array<float>")
 
     def _band(self, ids: str, name: str) -> Column:
         return F.pmod(ids, self._bands).cast("int").alias(name)
@@ -215,3 +226,23 @@ def _multiply_tile(rows: pa.Table, vectors: pa.Table) -> pa.Table:
     for part, own in zip(parts, map(partial(np.frombuffer, dtype=_LINK["weight"]), weights)):
         part[:], places = own @ matrix.take(places[: len(own)], axis=0), places[len(own) :]
     return pa.table({"id": rows["id"], "part": to_lists(parts)})
+
+
+def _cut_parts(groups: int, parts: pa.Table) -> pa.Table:
+    """A word has a part per band. With a group of words per tile, each group gets as many parts as one tile gives."""
+    ids, matrix = parts["id"].to_numpy(), to_matrix(parts["part"], len(parts["part"][0]))
+    order = (ids % groups).argsort()
+    ids, matrix = ids.take(order), matrix.take(order, axis=0)
+    starts = run_starts(ids % groups)
+    runs = _bytes_of_runs(ids, starts), _bytes_of_runs(matrix.ravel(), starts * matrix.shape[1])
+    return pa.table([ids[starts] % groups, *runs], ["group", "ids", "parts"])
+
+
+def _added_parts(pieces: pa.Table) -> pa.Table:
+    owners = [np.frombuffer(ids, _LINK["id"]) for ids in pieces["ids"].to_pylist()]
+    parts = [np.frombuffer(own.as_buffer(), np.float32) for own in pieces["parts"]]
+    words = np.unique(np.concatenate(owners))
+    totals = np.zeros((len(words), len(parts[0]) // len(owners[0])))
+    for ids, own in zip(owners, parts):
+        totals[words.searchsorted(ids)] += own.reshape(len(ids), -1)
+    return pa.table({"id": words, "total": to_lists(totals.astype(np.float32))})
